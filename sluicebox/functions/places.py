@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.base import ColumnLike, or_else
 
 UNKNOWN_PLACE = "N/A"
-STATE_PREFIX = "State of "
+STATE_PREFIX = "State of"
 PLACE_PARTS = ("city", "state", "country")
 
 
@@ -24,7 +24,7 @@ def place_parts(pieces: ColumnLike) -> Column:
     city = F.when((count >= 2) & ~state_first, head)
     state = F.when(count >= 3, F.get(pieces, 1)).when(state_first, head)
     country = F.get(pieces, F.least(count, F.lit(3)) - 1)
-    parts = (city, F.regexp_replace(state, rf"\A{STATE_PREFIX}", ""), country)
+    parts = (city, F.regexp_replace(state, rf"\A{STATE_PREFIX} ", ""), country)
     return F.struct(
         *(or_else(part, UNKNOWN_PLACE).alias(name) for name, part in zip(PLACE_PARTS, parts))
     )
