@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluicebox.functions.base import ColumnLike, or_else
+from sluicebox.functions.base import ColumnLike, as_column, or_else
 
 
 def length(array: ColumnLike) -> Column:
@@ -20,6 +20,12 @@ def first(array: ColumnLike) -> Column:
     return F.get(array, 0)
 
 
+def find(structs: ColumnLike, field: str, wanted: object) -> Column:
+    """The first struct whose ``field`` equals ``wanted``, or null."""
+    position = F.array_position(as_column(structs)[field], wanted)
+    return F.get(structs, position.cast("int") - 1)
+
+
 def first_where(array: ColumnLike, condition: Callable[[Column], Column]) -> Column:
     """The first element that meets the condition, or null."""
     return first(F.filter(array, condition))

@@ -21,11 +21,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.functions import numbers
-from sluicebox.functions.text import matches
+from sluicebox.functions.text import SPACE_CLASS, matches
 
 MARK = ":"
 
 
+def from_string(text: Column) -> Column:
+    """The cell of a string."""
+    return F.concat(F.lit(MARK), text)
+
+
+def from_number(spelling: Column) -> Column:
+    """The cell of a number, given as text."""
+    return F.concat(spelling, F.lit(MARK))
+
+
 def as_cell(cell: Column) -> Column:
     """The cell itself, for a member whose type is examined later."""
     return cell
@@ -71,6 +81,11 @@ def display(cell: Column) -> Column:
     return F.when(_is_string(cell), _string(cell)).otherwise(_spelling(cell))
 
 
+def is_filled(cell: Column) -> Column:
+    """Whether the cell shows anything but white space."""
+    return ~matches(cell, f"{MARK}[{SPACE_CLASS}]*")
+
+
 def is_number(cell: Column) -> Column:
     """Whether the cell is a JSON number."""
     return cell.endswith(MARK) & ~_is_string(cell)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.functions.base import ColumnLike, as_column
-from sluicebox.functions.text import matches, trim_to_null
+from sluicebox.functions.text import matches
 
 SECONDS_PER_DAY = 86_400
 
@@ -41,15 +41,14 @@ def utc_date(timestamp: ColumnLike) -> Column:
 
 def iso_date(text: ColumnLike) -> Column:
     """'YYYY-MM-DD' as a date; null for any other text or a day that does not exist."""
-    return F.regexp_substr(text, F.lit(rf"\A(?!0000){ISO_DATE}\z")).try_cast("date")
+    return F.when(matches(text, f"(?!0000){ISO_DATE}"), as_column(text).try_cast("date"))
 
 
 def iso_timestamp(text: ColumnLike) -> Column:
     """A year-first timestamp as an instant, in UTC unless it names a zone; else null."""
-    checked = F.regexp_substr(text, F.lit(rf"\A(?!0000){ISO_TIMESTAMP}\z"))
-    with_seconds = F.regexp_replace(checked, r"\A(.{11}[0-9]+:[0-9]{2})(?!:)", "$1:00")
+    with_seconds = F.regexp_replace(text, r"\A(.{11}[0-9]+:[0-9]{2})(?!:)", "$1:00")
     with_zone = F.regexp_replace(with_seconds, r"\A.{11}[0-9:.]+\z", "$0Z")
-    return with_zone.try_cast("timestamp")
+    return F.when(matches(text, f"(?!0000){ISO_TIMESTAMP}"), with_zone.try_cast("timestamp"))
 
 
 def zoned_timestamp(text: ColumnLike) -> Column:
@@ -79,26 +78,25 @@ def cut_timestamp_to_date(text: ColumnLike) -> Column:
     return F.when(is_timestamp & iso_date(day).isNotNull(), day).otherwise(as_column(text))
 
 
-def repair_date(text: ColumnLike) -> Column:
-    """Trim, and rewrite 'D/MM/YYYY' year first, or as null when a piece is out of range."""
-    value = trim_to_null(text)
-    in_range = matches(value, f"{DAY}/{MONTH}/{YEAR}")
+def repair_date(trimmed: ColumnLike) -> Column:
+    """Rewrite a trimmed 'D/MM/YYYY' year first, or as null when a piece is out of range."""
+    value = as_column(trimmed)
     return (
-        F.when(~matches(value, "[0-9]{1,2}/[0-9]{2}/[0-9]{4}"), value)
-        .when(in_range, _year_first(value, day_first=True))
+        F.when(~matches(value, "|[0-9]{1,2}/[0-9]{2}/[0-9]{4}"), value)
+        .when(matches(value, f"{DAY}/{MONTH}/{YEAR}"), _year_first(value, day_first=True))
     )
 
 
-def repair_timestamp(text: ColumnLike) -> Column:
-    """Trim, rewrite slash timestamps year first, and drop a zone suffix without moving the clock.
+def repair_timestamp(trimmed: ColumnLike) -> Column:
+    """Rewrite a trimmed slash timestamp year first, or drop a zone suffix without moving the clock.
 
     An ambiguous '05/06/2024 ...' is read day first; month first is tried only when that fails.
     """
-    value = trim_to_null(text)
+    value = as_column(trimmed)
     return (
         F.when(matches(value, f"{DAY}/{MONTH}/{YEAR} {CLOCK}"), _year_first(value, day_first=True))
         .when(matches(value, f"{MONTH}/{DAY}/{YEAR} {CLOCK}"), _year_first(value, day_first=False))
-        .otherwise(F.regexp_replace(value, rf"\A({ISO_DATE} {ANY_CLOCK}) {ZONE}\z", "$1"))
+        .when(value != "", F.regexp_replace(value, rf"\A({ISO_DATE} {ANY_CLOCK}) {ZONE}\z", "$1"))
     )
 
 
@@ -134,8 +132,8 @@ def long_english_date(text: ColumnLike) -> Column:
         rf"(?i)\A(?:{'|'.join(WEEKDAY_NAMES)}), ({'|'.join(MONTH_NAMES)}) "
         r"([0-9]{1,2})(?:st|nd|rd|th)? (?!0000)([0-9]{4})\z"
     )
-    bare = F.regexp_replace(F.regexp_substr(text, F.lit(spelling)), spelling, "$1 $2 $3")
-    return F.try_to_date(bare, "MMMM d yyyy")
+    bare = F.regexp_replace(text, spelling, "$1 $2 $3")
+    return F.when(matches(text, spelling), F.try_to_date(bare, "MMMM d yyyy"))
 
 
 def unpadded_date(date: ColumnLike) -> Column:

@@ -44,6 +44,7 @@ class FlattenStyle:
         keep_empty_lists: An empty list gives a null cell instead of none.
         max_depth: Values this many levels down are kept whole.
         single_line: Line breaks in top-level strings become spaces.
+        embedded_json: A top-level string that holds a JSON object or list is flattened as one.
     """
 
     key: Callable[[str], str] = str
@@ -53,6 +54,7 @@ class FlattenStyle:
     keep_empty_lists: bool = False
     max_depth: float = math.inf
     single_line: bool = False
+    embedded_json: bool = False
 
     def __post_init__(self) -> None:
         if self.lists not in LIST_MODES:
@@ -108,7 +110,11 @@ def to_cell(value: object) -> str | None:
 def flattener(style: FlattenStyle) -> Callable[[object], dict[str, str | None] | None]:
     """A function from a parsed object to its cells by column name; None for anything else."""
     rename = lru_cache(maxsize=65_536)(style.key)
-    whole = style.max_depth
+    parse, whole = json_parser(), style.max_depth
+
+    def opened(value: object) -> object:
+        inner = parse(value) if type(value) is str and value.startswith(("{", "[")) else None
+        return value if inner is None else inner
 
     def below_list(name: str, items: list, depth: int) -> list[tuple]:
         if not items and style.keep_empty_lists:
@@ -126,6 +132,8 @@ def flattener(style: FlattenStyle) -> Callable[[object], dict[str, str | None] |
     def flatten(record: object) -> dict[str, str | None] | None:
         if type(record) is not dict:
             return None
+        if style.embedded_json:
+            record = {key: opened(value) for key, value in record.items()}
         cells = {}
         pending = [(rename(key), value, 1) for key, value in reversed(record.items())]
         while pending:

@@ -64,8 +64,9 @@ def squeezed_name(label: str) -> str:
 
 
 def compact_name(label: str) -> str:
-    """The squeezed name without repeated or outer underscores."""
-    return _join_words(squeezed_name(label))
+    """Like :func:`squeezed_name`, but every word leaves its '_' even if nothing else is left of it."""
+    joined = "_".join(unicodedata.normalize("NFD", label).lower().split())
+    return re.sub("[^a-z0-9_]", "", joined)
 
 
 def rename(label: ColumnLike, rule: NameRule) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.functions.base import ColumnLike, as_column, or_else
-from sluicebox.functions.text import is_filled, matches, trim
+from sluicebox.functions.text import SPACE_CLASS, is_filled, matches
 
 INTEGER = "-?[0-9]+"
 PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
@@ -84,7 +84,8 @@ def money_is_suspect(text: ColumnLike) -> Column:
 
 def is_long_decimal(text: ColumnLike) -> Column:
     """Whether the trimmed text is a decimal with more places than are kept."""
-    return matches(trim(text), LONG_DECIMAL)
+    padded = f"{SPACE_CLASS}*{LONG_DECIMAL}{SPACE_CLASS}*"
+    return as_column(text).contains(".") & matches(text, padded)
 
 
 def round_long_decimal(text: ColumnLike) -> Column:

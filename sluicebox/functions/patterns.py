@@ -38,25 +38,23 @@ _REAL_DATE = "|".join(
 )
 
 
-def value_pattern(trimmed: ColumnLike) -> Column:
+def value_pattern(trimmed: ColumnLike, tell_numeric: bool = True) -> Column:
     """The first of WAREHOUSE_TYPES' patterns that a trimmed, non-missing value fits.
 
     Timestamps are recognised by shape alone, while a date must be a real day of 1900-2100, written
-    year first or with slashes in either order.
+    year first or with slashes in either order. Without ``tell_numeric`` long decimals are floats.
     """
     value = as_column(trimmed)
-    fits_numeric = F.length(F.translate(value, "-.", "")) <= NUMERIC_DIGITS
-    number = (
-        F.when(numbers.integer(value).isNotNull(), "integer")
-        .when(matches(value, numbers.LONG_DECIMAL) & fits_numeric, "numeric")
-        .otherwise("float")
-    )
+    number = F.when(numbers.integer(value).isNotNull(), "integer")
+    if tell_numeric:
+        fits = F.length(F.translate(value, "-.", "")) <= NUMERIC_DIGITS
+        number = number.when(matches(value, numbers.LONG_DECIMAL) & fits, "numeric")
     word = F.when(matches(value, BOOLEAN), "boolean").otherwise("string")
     timestamp = f"{dates.ISO_TIMESTAMP}|{dates.SLASH_DATE} {dates.ANY_CLOCK}"
     # Letters sort after ':' and digits before it, so one comparison spares words the other tests.
     return (
         F.when(value >= ":", word)
-        .when(matches(value, numbers.FLOAT), number)
+        .when(matches(value, numbers.FLOAT), number.otherwise("float"))
         .when(matches(value, timestamp), "timestamp")
         .when(matches(value, TIME), "time")
         .when(matches(value, _REAL_DATE), "date")

@@ -16,6 +16,8 @@ _SPACE_CODE_POINTS = (
 WHITE_SPACE = "".join(map(chr, _SPACE_CODE_POINTS))
 # The same characters, as the inside of a regular expression's character class.
 SPACE_CLASS = r"\p{IsWhite_Space}"
+_NOT_SPACE = r"\P{IsWhite_Space}"
+_TRIMMED = f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?"
 
 # Cells that stand for "no value" in an exported text table.
 MISSING_WORDS = ("", "null", "NULL", "None", "NA", "N/A", "n/a", "NaN", "nan")
@@ -34,12 +36,12 @@ def matches(text: ColumnLike, pattern: str) -> Column:
 
 def trim(text: ColumnLike) -> Column:
     """Text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _TRIMMED, 0)
 
 
 def is_filled(text: ColumnLike) -> Column:
     """True unless the text is null, empty or only white space."""
-    return or_else(trim(text) != "", False)
+    return or_else(F.rlike(text, F.lit(_NOT_SPACE)), False)
 
 
 def empty_to_null(text: ColumnLike) -> Column:
@@ -90,7 +92,9 @@ def export_text(text: ColumnLike) -> Column:
 
 def delimiter_safe(text: ColumnLike) -> Column:
     """Text that cannot break an unquoted ';' record; null becomes ''."""
-    return or_else(trim(F.translate(text, ';\r\n"', ",  '")), "")
+    for unsafe, stand_in in {";": ",", "\r": " ", "\n": " ", '"': "'"}.items():
+        text = F.replace(text, F.lit(unsafe), F.lit(stand_in))
+    return or_else(trim(text), "")
 
 
 def warehouse_text(text: ColumnLike) -> Column:

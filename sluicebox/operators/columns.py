@@ -13,12 +13,20 @@ from sluicebox.functions.base import named, or_else
 from sluicebox.functions.names import NameRule, camel_name
 from sluicebox.functions.text import is_filled, trim
 
+# 'id' as a word of a column name, so that 'cidade' is no id.
+ID_COLUMN = "(?i)(?:^|_)id(?:_|$)"
+
 
 def other_columns(df: DataFrame, *excluded: str) -> list[str]:
     """The table's column names, in order, without the ``excluded`` ones."""
     return [name for name in df.columns if name not in excluded]
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters cannot be pushed below it and repeat its work."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def to_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column, as ``column_name`` and the text ``cell``.
 
@@ -79,6 +87,21 @@ def drop_empty_columns(df: DataFrame, blank_is_empty: bool = True) -> DataFrame:
     return df.select(*map(named, kept))
 
 
+def narrow_to_integers(df: DataFrame, zero_filled: str | None = None) -> DataFrame:
+    """Make bigints of the floating-point columns that hold only whole numbers.
+
+    Among those, columns whose name matches the pattern ``zero_filled`` (see ID_COLUMN) get 0 for null.
+    """
+    floats = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
+    if not floats:
+        return df
+    integers = {name: named(name).try_cast("bigint") for name in floats}
+    verdicts = df.agg(*(F.bool_and(named(name).eqNullSafe(integers[name])) for name in floats)).first()
+    narrowed = {name: integers[name] for name, is_whole in zip(floats, verdicts) if is_whole}
+    ids = [name for name in narrowed if zero_filled and re.search(zero_filled, name)]
+    return df.withColumns(narrowed | {name: or_else(narrowed[name], 0) for name in ids})
+
+
 def conform(df: DataFrame, types: Mapping[str, str], zero_filled: Sequence[str] = ()) -> DataFrame:
     """Exactly the columns of ``types``, in that order and of those Spark types.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
 from sluicebox.functions.base import ColumnLike
+from sluicebox.operators.columns import computed_once
 
 TEXT = cells.as_text
 STRING = cells.as_string
@@ -98,11 +99,6 @@ def with_json(df: DataFrame, name: str, text: ColumnLike, shape: Shape) -> DataF
     return extracted.withColumn(name, decode(F.col(name), shape))
 
 
-def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters cannot be pushed below it and repeat its work."""
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
 def _cell_type(shape: Shape) -> str:
     if isinstance(shape, dict):
         members = (f"`{key}`: {_cell_type(member)}" for key, member in shape.items())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions import dates
 from sluicebox.functions.base import ColumnLike, first_match
 from sluicebox.functions.text import matches
-from sluicebox.operators.documents import computed_once
+from sluicebox.operators.columns import computed_once
 
 PORTUGUESE_MONTHS = (
     "janeiro", "fevereiro", "março", "abril", "maio", "junho",

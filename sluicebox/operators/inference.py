@@ -12,56 +12,42 @@ from sluicebox.functions.numbers import percent
 from sluicebox.functions.patterns import value_pattern, warehouse_type
 from sluicebox.functions.text import MISSING_WORDS, trim, words_to_null
 from sluicebox.operators.aggregates import ordered_list
-from sluicebox.operators.columns import to_cells
+from sluicebox.operators.columns import computed_once, to_cells
 from sluicebox.operators.ranking import top_rows
 
 NULL_PATTERN = "null"
 SAMPLE_SIZE = 20
 
 
-def classify_cells(
-    df: DataFrame,
-    columns: Sequence[str],
-    keep: Sequence[str] = (),
-    detector: Callable[[Column], Column] = value_pattern,
-) -> DataFrame:
-    """One row per cell with its ``column_name``, its trimmed ``value`` and its ``pattern``."""
+def classify(cells: DataFrame, detector: Callable[[Column], Column] = value_pattern) -> DataFrame:
+    """Add to rows with a text ``cell`` its trimmed ``value`` (null if missing) and its ``pattern``."""
     value = F.col("value")
-    return (
-        to_cells(df, columns, keep)
-        .withColumn("value", trim(words_to_null("cell", MISSING_WORDS)))
-        .withColumn("pattern", F.when(value.isNull(), NULL_PATTERN).otherwise(detector(value)))
-    )
+    trimmed = cells.withColumn("value", trim(words_to_null("cell", MISSING_WORDS)))
+    return trimmed.withColumn("pattern", F.when(value.isNull(), NULL_PATTERN).otherwise(detector(value)))
 
 
 def loaded_pattern(value: Column) -> Column:
     """A value's pattern once it is loaded: long decimals are cut first, so they are floats."""
-    return F.replace(value_pattern(value), F.lit("numeric"), F.lit("float"))
+    return value_pattern(value, tell_numeric=False)
 
 
-def infer_types(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), order_by: str | None = None
-) -> DataFrame:
-    """One row per group and column with its dominant ``pattern`` and the type that follows.
+def infer_types(cells: DataFrame, by: Sequence[str] = (), order_by: str | None = None) -> DataFrame:
+    """From rows of ``column_name`` and ``cell``, each column's dominant ``pattern`` and its type.
 
     ``suggested_type`` names the most frequent pattern; a tie goes to the one seen first by
     ``order_by``. ``final_type`` is that type only if no cell is ``inconsistent``, else STRING.
     """
-    cells = classify_cells(df, columns, [*by, *filter(None, [order_by])], loaded_pattern)
-    counts = cells.groupBy(*by, "column_name", "pattern").agg(
-        F.count("*").alias("cells"), F.min(order_by or F.lit(0)).alias("first_seen")
+    counts = (
+        classify(cells, loaded_pattern)
+        .groupBy(*by, "column_name", "pattern")
+        .agg(F.count("*").alias("cells"), F.min(order_by or F.lit(0)).alias("first_seen"))
     )
-    return choose_types(counts, by)
-
-
-def choose_types(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`infer_types` from ``cells`` and ``first_seen`` per group, column and pattern."""
-    cells = F.when(F.col("pattern") != NULL_PATTERN, F.col("cells"))
-    rank = F.when(cells.isNotNull(), F.struct(-cells, "first_seen", "pattern"))
+    values = F.when(F.col("pattern") != NULL_PATTERN, F.col("cells"))
+    rank = F.when(values.isNotNull(), F.struct(-values, "first_seen", "pattern"))
     columns = counts.groupBy(*by, "column_name").agg(
         F.sum("cells").alias("total"),
-        or_else(F.sum(cells), 0).alias("non_null"),
-        or_else(F.max(cells), 0).alias("dominant"),
+        or_else(F.sum(values), 0).alias("non_null"),
+        or_else(F.max(values), 0).alias("dominant"),
         F.min(rank)["pattern"].alias("pattern"),
     )
     suggested = warehouse_type("pattern")
@@ -81,19 +67,17 @@ def choose_types(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def infer_schema(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The warehouse type of each column, in the order given."""
-    found = dict(infer_types(df, columns).select("column_name", "final_type").collect())
+    found = dict(infer_types(to_cells(df, columns)).select("column_name", "final_type").collect())
     return {name: found.get(name, "STRING") for name in columns}
 
 
-def with_samples(
-    types: DataFrame, df: DataFrame, columns: Sequence[str], by: Sequence[str], order_by: str
-) -> DataFrame:
+def with_samples(types: DataFrame, cells: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
     """Add to a stored result of :func:`infer_types` the first values that do not fit, as a list."""
     keys = [*by, "column_name"]
     mixed = types.where(F.col("inconsistent") > 0).select(*keys, F.col("pattern").alias("expected"))
     # Joining first leaves only the cells of mixed columns to be classified again.
-    cells = to_cells(df, columns, [*by, order_by]).where(~F.col("cell").isin(*MISSING_WORDS))
-    values = cells.join(mixed, keys).withColumn("value", F.explode(F.array(trim("cell"))))
+    candidates = cells.where(~F.col("cell").isin(*MISSING_WORDS)).join(mixed, keys)
+    values = computed_once(candidates, "value", trim("cell"))
     misfits = values.where(loaded_pattern(F.col("value")) != F.col("expected"))
     first = top_rows(misfits.select(*keys, order_by, "value"), keys, [order_by], SAMPLE_SIZE, "_nth")
     samples = first.groupBy(*keys).agg(ordered_list("value", "_nth").alias("samples"))

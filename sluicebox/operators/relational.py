@@ -51,7 +51,7 @@ def split_records(pages: DataFrame, endpoint: str, key: str = "id") -> DataFrame
 
     def link(source_id: Column, number: Column) -> Column:
         generated = F.concat_ws("-", F.lit("row"), "page_id", "pos", number)
-        return F.concat(F.lit(cells.MARK), F.coalesce(source_id, generated))
+        return cells.from_string(F.coalesce(source_id, generated))
 
     own = [F.lit("id"), link(row_id, F.col("_no"))]
     parent = [row["parent_column"], link(parent_row_id, row["parent_no"])]

@@ -13,8 +13,7 @@ from sluicebox.functions.base import ColumnLike, as_column, named
 from sluicebox.functions.numbers import round_long_decimal
 from sluicebox.functions.patterns import read_as
 from sluicebox.functions.text import NULL_WORDS, trim
-from sluicebox.operators.columns import map_columns
-from sluicebox.operators.documents import computed_once
+from sluicebox.operators.columns import computed_once, map_columns
 
 # A load is refused when more of its records than this do not fit the schema.
 BAD_RECORD_BUDGET = 10
@@ -34,12 +33,24 @@ def repair_table(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     After :func:`repair_cell`, dates and timestamps are rewritten year first and without zone, and
     other typed values are trimmed. STRING cells are not trimmed.
     """
+    groups = _typed_columns(types)
     repaired = map_columns(df, list(types), repair_cell)
-    for type_name, columns in _typed_columns(types).items():
-        repaired = map_columns(repaired, columns, _REPAIRS_BY_TYPE.get(type_name, trim))
+    repaired = map_columns(repaired, [name for names in groups.values() for name in names], trim)
+    for type_name, rule in _REPAIRS_BY_TYPE.items():
+        repaired = map_columns(repaired, groups[type_name], rule)
     return repaired
 
 
+def bad_rows(df: DataFrame, inferred: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and MISFITS of the rows that do not load under types inferred from them.
+
+    Inference accepts dates and timestamps by their shape, so only those columns need be read.
+    """
+    dated = {name: kind for name, kind in inferred.items() if kind in _REPAIRS_BY_TYPE}
+    rows = apply_types(repair_table(df.select(*keep, *map(named, dated)), dated), dated)
+    return rows.where(has_misfits()).select(*keep, MISFITS)
+
+
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert text columns to their types, and list in MISFITS the values that were lost by it."""
     typed, lost, converted = df, [F.array().cast("array<string>")], {}

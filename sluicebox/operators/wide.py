@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sluicebox.functions import cells
 from sluicebox.functions.base import ColumnLike, named
 from sluicebox.functions.names import NameRule, distinct_names
-from sluicebox.functions.text import is_filled
 from sluicebox.sources.files import text_schema
 
 # The widest table that warehouses accept. Values of further columns are kept together, as JSON.
@@ -97,7 +96,7 @@ def profile_columns(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             F.min("position").alias("position"),
             F.count(cell).alias("present"),
-            F.count_if(is_filled(cells.display(cell))).alias("filled"),
+            F.count_if(cells.is_filled(cell)).alias("filled"),
             F.count_if(cells.is_number(cell)).alias("numbers"),
             F.count_if(cells.is_whole(cell)).alias("whole"),
         )

@@ -9,7 +9,7 @@ from sluicebox.functions import arrays
 from sluicebox.functions.numbers import number_or_zero, plain_decimal
 from sluicebox.functions.text import last_segment
 from sluicebox.operators.aggregates import rollup
-from sluicebox.operators.columns import conform
+from sluicebox.operators.columns import conform, map_columns
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.tables import read_table
 
@@ -57,9 +57,10 @@ def ad_demographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_custom_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and total the custom conversions of each ad, day, age and gender that has any."""
-    insights = read_table(spark, data_dir, "ad_insights").where(F.exists("actions", _is_custom))
+    insights = read_table(spark, data_dir, "ad_insights")
+    converting = insights.where(F.exists("actions.action_type", _is_custom))
     totals = rollup(
-        with_custom_conversion(insights, CodeBook.read(spark, data_dir)),
+        with_custom_conversion(converting, CodeBook.read(spark, data_dir)),
         AUDIENCE_KEYS,
         order_by="row_seq",
         sums=["conversion_count", "conversion_value"],
@@ -84,16 +85,16 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ad_rows(insights: DataFrame, codes: CodeBook) -> DataFrame:
     """Raw insight rows as rows of DAILY_TABLE_TYPES; those without ad, age or gender are dropped."""
-    metrics = {
-        "source_rows": F.lit(1),
-        "totalcost": number_or_zero("spend"),
-        **{name: number_or_zero(name) for name in ("clicks", "impressions", "reach", "ctr", "frequency")},
+    texts = {
+        "totalcost": F.col("spend"),
         **{name: _action_value("actions", kind) for name, kind in _ACTION_COUNTS.items()},
         **{name: _action_value("cost_per_action_type", kind) for name, kind in _ACTION_COSTS.items()},
     }
+    metrics = (*texts, "clicks", "impressions", "reach", "ctr", "frequency")
+    rows = with_custom_conversion(insights, codes).withColumns({**texts, "source_rows": F.lit(1)})
     totals = rollup(
-        with_custom_conversion(insights, codes).withColumns(metrics),
-        ["account_id", *AUDIENCE_KEYS],
+        map_columns(rows, metrics, number_or_zero),
+        ["ad_id", "account_id", "date_start", "age", "gender"],
         order_by="row_seq",
         sums=[*_COUNTS, *_AMOUNTS],
         means=_RATIOS,
@@ -104,26 +105,21 @@ def daily_ad_rows(insights: DataFrame, codes: CodeBook) -> DataFrame:
 
 def with_custom_conversion(insights: DataFrame, codes: CodeBook) -> DataFrame:
     """Add the name, count and worth of each row's first custom conversion; later ones don't count."""
-    action_type = F.col("_conversion.action_type")
-    code = last_segment(action_type, ".")
-    found = insights.withColumn("_conversion", arrays.first_where("actions", _is_custom))
-    return (
-        codes.attach(found, "conversion", code, _label="label")
-        .withColumns(
-            {
-                "conversion_name": F.coalesce("_label", F.concat(F.lit("custom_"), code)),
-                "conversion_count": number_or_zero("_conversion.value", _EXACT),
-                "conversion_value": _action_value("action_values", action_type),
-            }
-        )
-        .drop("_conversion", "_label")
-    )
+    custom = F.col("_custom")
+    code = last_segment(custom, ".")
+    found = insights.withColumn("_custom", arrays.first_where("actions.action_type", _is_custom))
+    conversion = {
+        "conversion_name": F.coalesce("_label", F.concat(F.lit("custom_"), code)),
+        "conversion_count": number_or_zero(_action_value("actions", custom), _EXACT),
+        "conversion_value": number_or_zero(_action_value("action_values", custom)),
+    }
+    named = codes.attach(found, "conversion", code, _label="label")
+    return named.withColumns(conversion).drop("_custom", "_label")
 
 
-def _is_custom(action: Column) -> Column:
-    return action["action_type"].startswith(CUSTOM_CONVERSION_PREFIX)
+def _is_custom(action_type: Column) -> Column:
+    return action_type.startswith(CUSTOM_CONVERSION_PREFIX)
 
 
 def _action_value(actions: str, action_type: Column | str) -> Column:
-    entry = arrays.first_where(actions, lambda action: action["action_type"] == action_type)
-    return number_or_zero(entry["value"])
+    return arrays.find(actions, "action_type", action_type)["value"]

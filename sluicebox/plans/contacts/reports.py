@@ -11,8 +11,8 @@ from sluicebox.functions.base import or_else
 from sluicebox.functions.dates import written_day
 from sluicebox.functions.numbers import percent
 from sluicebox.functions.text import trim
+from sluicebox.operators.columns import computed_once
 from sluicebox.operators.dedupe import keep_first
-from sluicebox.operators.documents import computed_once
 from sluicebox.operators.filters import since_or_undated
 from sluicebox.operators.ranking import number_rows
 from sluicebox.sources.tables import read_table

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from sluicebox.functions import arrays
 from sluicebox.functions.base import or_else
 from sluicebox.functions.text import export_text
+from sluicebox.operators import columns, nested
 from sluicebox.operators.aggregates import longest_list
 from sluicebox.operators.dedupe import keep_first
 from sluicebox.operators.filters import has_id, within_last_months
 from sluicebox.operators.joins import salted_join
 from sluicebox.plans.deals.audits import orphan_codes
+from sluicebox.plans.deals.versions import current_deals
 from sluicebox.session import run_together
 from sluicebox.sinks.output import Output
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.files import QUOTE_ALL
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
+from sluicebox.storage import Scratch, materialize
 
 log = logging.getLogger("sluicebox")
 
@@ -94,12 +96,12 @@ def deal_tags_export(spark: SparkSession, data_dir: str, output_dir: str | None
     deals = codes.attach(deals, "origin_group", "group_id", group_name="label")
     deals = codes.attach(deals, "lost_reason", "lost_reason_id", lost_reason="label")
 
-    columns = ["row_seq", "deal_id", "contact_id", "origin_name", "group_name", "lost_reason"]
-    tagged = materialize(deals.select(*columns, "tags"))
+    fixed = ["row_seq", "deal_id", "contact_id", "origin_name", "group_name", "lost_reason"]
+    tagged = materialize(deals.select(*fixed, "tags"))
 
     def with_tag_columns(count: int) -> DataFrame:
         tags = arrays.numbered_columns("tags", {"tag": None}, count)
-        return tagged.select(*columns, *tags, arrays.length("tags").alias("tag_count"))
+        return tagged.select(*fixed, *tags, arrays.length("tags").alias("tag_count"))
 
     export = with_tag_columns(longest_list(tagged, "tags")).drop("tag_count")
     Output.open(spark, output_dir).csv(export, "deal_tags")
@@ -141,6 +143,20 @@ def deal_products_wide_export(
     )
 
 
+def deal_flat_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unwanted: str = "sdr|row_seq"
+) -> DataFrame:
+    """Export the current deals as one plain table, with all nested lists spread into columns.
+
+    Columns that match ``unwanted`` or are empty are dropped, and whole numbers become integers.
+    """
+    current = current_deals(read_table(spark, data_dir, "deals"))
+    with Scratch(spark) as scratch:
+        deals = scratch.materialize(nested.rename_fields(columns.drop_matching(current, unwanted)))
+        table = columns.narrow_to_integers(columns.drop_empty_columns(nested.flatten(deals)))
+        return Output.open(spark, output_dir).table(table, "deals_flat")
+
+
 def recent_deals_export(
     spark: SparkSession,
     data_dir: str,

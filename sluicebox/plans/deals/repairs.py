@@ -11,7 +11,7 @@ from sluicebox.functions.text import matches, trim
 from sluicebox.operators import wide
 from sluicebox.operators.columns import other_columns
 from sluicebox.sinks.output import Output
-from sluicebox.sources.tables import read_table
+from sluicebox.sources.tables import read_table, spread
 from sluicebox.storage import materialize
 
 # The members of a sales agent that get a typed column.
@@ -32,7 +32,7 @@ def deal_json_column_expand(
 
     Writes the deals with a column for every member found instead of the original text.
     """
-    deals = read_table(spark, data_dir, "deals")
+    deals = spread(read_table(spark, data_dir, "deals"), "row_seq")
     parsed = deals.withColumn("sdr", literal_members(trim("sdr")))
     table = wide.pivot_map(parsed, wide.displayed("sdr"), other_columns(deals, "sdr"), "sdr_{}".format)
     Output.open(spark, output_dir).table(table, "deals")

@@ -85,7 +85,7 @@ def billing_transaction_export(
     out.report("transactions", rows=kept_rows, removed_repeats=fetched_rows - kept_rows)
 
     def readable(name: Column, cell: Column) -> Column:
-        as_time = F.concat(F.lit(cells.MARK), epoch_to_text(cells.as_text(cell)))
+        as_time = cells.from_string(epoch_to_text(cells.as_text(cell)))
         return F.when(name.isin(unix_times), as_time).otherwise(cell)
 
     flat = kept.withColumn("cells", F.transform_values("cells", readable))

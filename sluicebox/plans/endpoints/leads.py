@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from sluicebox.functions import cells
 from sluicebox.functions.base import first_match, or_else
 from sluicebox.functions.dates import cut_timestamp_to_date
+from sluicebox.functions.flatten import FlattenStyle
+from sluicebox.functions.names import slug
 from sluicebox.functions.numbers import MONEY_WORDS, money
 from sluicebox.functions.text import contains_any, warehouse_text
-from sluicebox.operators import wide
+from sluicebox.operators import relational, wide
+from sluicebox.operators.columns import backfill_aliases, map_columns
 from sluicebox.operators.documents import CELL, NUMBER, TEXT, Members, with_json
 from sluicebox.sinks.output import Output, raw_name
-from sluicebox.sources.pages import read_records
-from sluicebox.storage import materialize
+from sluicebox.sources.pages import read_pages, read_records
+from sluicebox.storage import Scratch, materialize
 
 LEAD_VALUES = ("idlead", "nome", "data_cad", "renda_familiar", "profissao")
 LEAD_REFERENCES = ("gestor", "corretor", "situacao")
@@ -26,6 +29,9 @@ OPPORTUNITY_STATUSES = {
     "4": "Cancelada",
     "5": "Prorrogada",
 }
+OPENED_STRINGS = FlattenStyle(key=slug, lists="objects", embedded_json=True)
+# Opportunity columns under the names that reports use.
+REPORT_COLUMNS = ("data_limite", "data_atualizacao", "data_criacao", "valor_total")
 
 _NAMED = {"nome": TEXT}
 _LEAD = {
@@ -49,9 +55,8 @@ def lead_fixed_table_load(
         **{name: record[name]["nome"] for name in LEAD_REFERENCES},
         "empreendimento": F.array_join(record["empreendimento"]["nome"], ", "),
     }
-    leads = read_records(spark, data_dir, "leads", _LEAD).select(
-        "page_id", "pos", "tenant", *(warehouse_text(value).alias(name) for name, value in values.items())
-    )
+    records = read_records(spark, data_dir, "leads", _LEAD).withColumns(values)
+    leads = map_columns(records.select("page_id", "pos", "tenant", *values), list(values), warehouse_text)
     return Output.open(spark, output_dir).publish(leads, raw_name(tool, "leads"))
 
 
@@ -81,6 +86,48 @@ def lead_attribute_money_load(
     )
 
 
+def lead_relational_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split leads into a table per list of objects, with every money column read as a number.
+
+    Returns one row per written table and column, with the total of the money columns.
+    """
+    split = relational.split_records(read_pages(spark, data_dir, "leads"), "leads")
+
+    def converted(name: Column, cell: Column) -> Column:
+        return F.when(_is_money(name), cells.from_number(money_text(cell))).otherwise(cell)
+
+    with_money = split.select("tenant", "table_name", F.transform_values("cells", converted).alias("cells"))
+    rows = materialize(with_money.sortWithinPartitions("table_name"))
+    relational.write_tables(rows, Output.open(spark, output_dir), keep=["tenant"])
+
+    is_money, cell = _is_money(F.col("column_name")), F.col("cell")
+    return (
+        wide.cell_rows(rows, "table_name")
+        .where(cells.is_filled(cell))
+        .groupBy("table_name", "column_name")
+        .agg(F.count("*").alias("filled"), F.sum(cells.as_number(cell)).alias("total"))
+        .withColumns({"total": F.when(is_money, F.col("total")), "is_money": is_money})
+    )
+
+
+def opportunity_wide_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every member of the opportunities, also those of JSON held inside strings.
+
+    Lists of plain values stay whole, timestamps are cut to dates, and the columns that reports
+    expect are filled from their twins without underscores.
+    """
+    records = read_records(spark, data_dir, "oportunidades", style=OPENED_STRINGS)
+
+    def dated(_: Column, cell: Column) -> Column:
+        return F.coalesce(cells.from_string(cut_timestamp_to_date(cells.as_string(cell))), cell)
+
+    stamps = ["page_id", "pos", "tenant"]
+    with Scratch(spark) as scratch:
+        flat = scratch.materialize(records.select(*stamps, F.transform_values("cells", dated).alias("cells")))
+        table = backfill_aliases(wide.flat_table(flat, keep=stamps), REPORT_COLUMNS)
+        return Output.open(spark, output_dir).table(table, "opportunities_wide")
+
+
 def opportunity_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export opportunities with status names, dates instead of timestamps, and embedded JSON opened."""
     records = read_records(spark, data_dir, "oportunidades", _OPPORTUNITY)

@@ -158,7 +158,10 @@ def _load_by_tenant(landed: DataFrame, endpoint: str, out: Output) -> DataFrame:
     folder = F.when(is_plain, F.col("tenant")).otherwise(F.sha2("tenant", 256))
     staged = materialize(pages.flatten_pages(landed).select("tenant", "page_id", "flat"))
     records = pages.flat_records(staged).withColumn("tenant_folder", folder)
-    table = wide.flat_table(records, keep=["tenant_folder", "tenant", "page_id", "pos"])
+    # Rebalancing keeps a tenant's files few, while letting Spark split a tenant that is too large.
+    gathered = records.hint("rebalance", "tenant_folder")
+    stamps = ["tenant_folder", "tenant", "page_id", "pos"]
+    table = wide.flat_table(gathered, stamps, wide.filled_columns(records))
     unwritten = replace_partitions(table, out.path(endpoint), "tenant_folder")
 
     stored = out.spark.read.schema("tenant string").parquet(out.path(endpoint))

@@ -96,7 +96,7 @@ def _publish_flat_file(out: Output, tool: str, run: EndpointRun) -> None:
     out.schema(run.endpoint, types)
 
     rows = repair.apply_types(repair.repair_table(flat, types), types)
-    run.rejected = rows.where(repair.has_misfits()).count()
+    run.rejected = repair.bad_rows(flat, types).count()
     accepted = ~repair.has_misfits() & F.lit(run.rejected <= repair.BAD_RECORD_BUDGET)
     raw = out.publish(rows.where(accepted).drop(repair.MISFITS), raw_name(tool, run.endpoint))
     gold = out.publish(raw, gold_name(tool, run.endpoint))

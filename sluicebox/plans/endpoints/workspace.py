@@ -153,7 +153,7 @@ def card_star_tables(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _cleaned(cell: Column) -> Column:
-    return F.coalesce(F.concat(F.lit(cells.MARK), collapse_controls(cells.as_string(cell))), cell)
+    return F.coalesce(cells.from_string(collapse_controls(cells.as_string(cell))), cell)
 
 
 def _inline_all(lists: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.functions.base import named
 from sluicebox.functions.text import delimiter_safe
+from sluicebox.plans.files.task_board import SOURCE_ROW, read_tasks
 from sluicebox.sinks.output import Output
 from sluicebox.sources.files import QUOTE_ALL, UNQUOTED
 from sluicebox.sources.tables import read_table
@@ -16,7 +17,7 @@ def sanitized_csv_export(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Returns the main columns as they are read back.
     """
-    tasks = read_table(spark, data_dir, "task_rows")
+    tasks = read_tasks(spark, data_dir).drop(SOURCE_ROW)
     safe = tasks.select(*(delimiter_safe(named(name)).alias(name) for name in sorted(tasks.columns)))
     exported = Output.open(spark, output_dir).csv(safe, "tasks", UNQUOTED)
     return exported.select("task_id", "tenant", "task_name", "assignee", "notes").fillna("")

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions import arrays
 from sluicebox.functions.numbers import WHOLE_DECIMAL
 from sluicebox.functions.text import is_filled, matches
 from sluicebox.operators import wide
 from sluicebox.operators.columns import small_table
+from sluicebox.operators.inference import infer_types
 from sluicebox.session import run_each, run_together
 from sluicebox.sinks.output import Output, gold_name, raw_name
 from sluicebox.sources import delimited
@@ -75,7 +75,7 @@ def register_gold_tables(
         landed = landed.where(F.col("folder").isin(*folders))
 
     with Scratch(spark) as scratch:
-        parsed = delimited.parse_files(spread(landed)).sortWithinPartitions("folder")
+        parsed = delimited.parse_files(spread(landed, "file_id")).sortWithinPartitions("folder")
         files, found = run_together(
             spark, lambda: scratch.materialize(parsed), lambda: wide.table_names(landed, "folder")
         )
@@ -110,6 +110,16 @@ def csv_autodetect_load(
     return out.publish(read_csv(spark, out.path(folder), detect_types=True), raw_name(tool, folder))
 
 
+def landed_schema_inference(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Infer a warehouse type for every column of every landed folder, all in one pass, and save them."""
+    files = delimited.parse_files(spread(read_table(spark, data_dir, "landed_files"), "file_id"))
+    cells = delimited.named_records(files).select("folder", F.explode("values").alias("column_name", "cell"))
+    types = infer_types(cells, by=["folder"]).drop("pattern")
+    return Output.open(spark, output_dir).table(types, "column_types")
+
+
 def _header_union(files: DataFrame) -> list[str]:
     """All header names of some parsed files, in the order in which the headers list them."""
     names = delimited.header_names(files).groupBy("column_name").agg(F.min("position").alias("position"))

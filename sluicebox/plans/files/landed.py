@@ -33,7 +33,7 @@ TICKET_COLUMNS = ("id", "assunto", "descricao")
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file for records whose number of fields differs from the header's."""
-    return validation_report(spread(read_table(spark, data_dir, "landed_files")))
+    return validation_report(spread(read_table(spark, data_dir, "landed_files"), "file_id"))
 
 
 def tolerant_typed_load(

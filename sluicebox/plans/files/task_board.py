@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 from sluicebox.functions.base import ColumnLike
 from sluicebox.functions.dates import long_english_date, unpadded_date
 from sluicebox.functions.text import bracketed_labels, trim, unbracket
+from sluicebox.operators.columns import other_columns
 from sluicebox.sinks.output import Output, gold_name
-from sluicebox.sources.tables import read_table
+from sluicebox.sources.tables import read_table, spread
+from sluicebox.storage import Scratch
 
 # The kinds of tool, and the column that lists each.
 TOOL_COLUMNS = {"Ferramentas_Principais": "tools", "Ferramentas_Suporte": "support_tools"}
 # The dashboards expect a time on planned dates; the board has none, so it is always this one.
 PLANNED_TIME = ", 12:13"
+# A row's position in its landed file.
+SOURCE_ROW = "source_row"
 
 
 def task_tools_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tool: str = "board"
 ) -> DataFrame:
     """Publish the tasks with clean labels and dates, one row per task and tool, in task order."""
-    labels = F.create_map(
-        *(part for kind, name in TOOL_COLUMNS.items() for part in (F.lit(kind), bracketed_labels(name)))
-    )
-    tasks = read_table(spark, data_dir, "task_rows").select(
+    cleaned = read_tasks(spark, data_dir).select(
         "task_id",
         "tenant",
         "task_name",
@@ -32,17 +33,26 @@ def task_tools_gold(
         *(trim(unbracket(name)).alias(name) for name in ("assignee", "products")),
         *(F.concat(_day(name), F.lit(PLANNED_TIME)).alias(name) for name in ("due_date", "start_date")),
         *(_day(F.substring_index(name, ",", 2)).alias(name) for name in ("date_created", "date_done")),
-        labels.alias("labels"),
-        F.col("_metadata.row_index").alias("source_row"),
-    )
-    rows = (
-        tasks.select("*", F.explode_outer("labels").alias("label_kind", "tools"))
-        .withColumn("tool", F.explode("tools"))
-        # The source row breaks ties, which lets the sort split the copies of a much-repeated task.
-        .orderBy("task_id", "label_kind", "tool", "source_row")
-        .drop("labels", "tools", "source_row")
+        SOURCE_ROW,
+        *(bracketed_labels(name).alias(kind) for kind, name in TOOL_COLUMNS.items()),
     )
-    return Output.open(spark, output_dir).publish(rows, gold_name(tool, "task_tools"))
+    with Scratch(spark) as scratch:
+        # Stored first, because a global sort reads its input twice.
+        tasks = scratch.materialize(cleaned)
+        rows = (
+            tasks.unpivot(other_columns(tasks, *TOOL_COLUMNS), None, "label_kind", "tool")
+            .withColumn("tool", F.explode("tool"))
+            # The source row breaks ties, so the sort can split the copies of a much-repeated task.
+            .orderBy("task_id", "label_kind", "tool", SOURCE_ROW)
+            .drop(SOURCE_ROW)
+        )
+        return Output.open(spark, output_dir).publish(rows, gold_name(tool, "task_tools"))
+
+
+def read_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed tasks spread over the cores, with SOURCE_ROW, since they have no id of their own."""
+    tasks = read_table(spark, data_dir, "task_rows")
+    return spread(tasks.withColumn(SOURCE_ROW, F.col("_metadata.row_index")), SOURCE_ROW)
 
 
 def _day(text: ColumnLike) -> Column:

@@ -35,7 +35,8 @@ STORED_SCHEMA = {
     "data_publicacao": "TIMESTAMP",
     "fuso": "TIMESTAMP",
 }
-COORDINATE_WORDS = ("latitude", "longitude")
+# A column whose name contains one of these may hold coordinates.
+COORDINATE_WORDS = ("lat", "lng", "lon")
 COORDINATE = "-?0*(?:180(?:[.,]0+)?|(?:1[0-7][0-9]|[0-9]{1,2})(?:[.,][0-9]+)?)"
 YEARLESS_DATE = "[0-9]{1,2}/[0-9]{1,2}"
 BARE_OFFSET = "[+-][0-9]{2}(?:[0-9]{2}|(?::[0-9]{2}){1,2})?"
@@ -44,7 +45,7 @@ BARE_OFFSET = "[+-][0-9]{2}(?:[0-9]{2}|(?::[0-9]{2}){1,2})?"
 def value_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the pattern of every text cell, and count the patterns per column."""
     listings = read_listings(spark, data_dir)
-    cells = inference.classify_cells(listings, text_columns(listings))
+    cells = inference.classify(to_cells(listings, text_columns(listings)))
     return cells.groupBy("column_name", "pattern").agg(F.count("*").alias("cells"))
 
 
@@ -56,15 +57,17 @@ def column_type_inference(spark: SparkSession, data_dir: str, output_dir: str |
     out = Output.open(spark, output_dir)
     listings = read_listings(spark, data_dir)
     columns = text_columns(listings)
-    types = out.table(inference.infer_types(listings, columns, ["tenant"], "row_seq"), "column_types")
+    cells = to_cells(listings, columns, ["tenant", "row_seq"])
+    types = out.table(inference.infer_types(cells, ["tenant"], "row_seq"), "column_types")
     out.table(_tenant_schemas(types, columns), "schemas")
-    return inference.with_samples(types, listings, columns, ["tenant"], "row_seq").drop("pattern")
+    return inference.with_samples(types, cells, ["tenant"], "row_seq").drop("pattern")
 
 
 def type_inconsistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant, the columns that got a strict type or fell back to text, and the types hit most."""
     listings = read_listings(spark, data_dir)
-    types = inference.infer_types(listings, text_columns(listings), ["tenant"], "row_seq")
+    cells = to_cells(listings, text_columns(listings), ["tenant", "row_seq"])
+    types = inference.infer_types(cells, ["tenant"], "row_seq")
     misfits = F.col("inconsistent")
     is_affected = (misfits > 0) & (misfits * REPORTED_ONE_IN >= F.col("non_null"))
     counts = {
@@ -93,7 +96,7 @@ def free_form_date_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     is suggested a date type if most of its values are dates, and gets it if all are, completely.
     """
     listings = read_listings(spark, data_dir)
-    cells = inference.classify_cells(listings, text_columns(listings), ["tenant"])
+    cells = inference.classify(to_cells(listings, text_columns(listings), ["tenant"]))
     pattern, found = F.col("pattern"), F.col("free_date")
     dated = with_free_date(cells, F.when(pattern == "string", F.col("value")), "free_date")
     columns = dated.groupBy("tenant", "column_name").agg(

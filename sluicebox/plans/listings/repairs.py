@@ -23,10 +23,12 @@ DAY_FIRST_PERCENT = 70
 
 def date_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite day-first dates and slash timestamps as ISO text, and strip zone suffixes."""
-    return read_listings(spark, data_dir).select(
-        "row_seq",
-        *(dates.repair_date(name).alias(name) for name in DATE_COLUMNS),
-        *(dates.repair_timestamp(name).alias(name) for name in TIMESTAMP_COLUMNS),
+    columns = [*DATE_COLUMNS, *TIMESTAMP_COLUMNS]
+    return (
+        read_listings(spark, data_dir)
+        .select("row_seq", *(trim(name).alias(name) for name in columns))
+        .transform(map_columns, DATE_COLUMNS, dates.repair_date)
+        .transform(map_columns, TIMESTAMP_COLUMNS, dates.repair_timestamp)
     )
 
 
@@ -87,8 +89,7 @@ def typed_gold_publish(
     types = infer_schema(listings, text_columns(listings))
     out.schema("listings", types)
 
-    rows = repair.apply_types(repair.repair_table(listings, types), types)
-    bad = out.table(rows.where(repair.has_misfits()).select("row_seq", "tenant", repair.MISFITS), "bad_rows")
+    bad = out.table(repair.bad_rows(listings, types, keep=["row_seq", "tenant"]), "bad_rows")
     is_refused = F.col("count") > repair.BAD_RECORD_BUDGET
     budgets = out.table(bad.groupBy("tenant").count(), "bad_rows_per_tenant")
     totals = budgets.agg(
@@ -96,6 +97,7 @@ def typed_gold_publish(
     ).first()
     out.report("listings", **totals.asDict())
 
+    rows = repair.apply_types(repair.repair_table(listings, types), types)
     loaded = rows.where(~repair.has_misfits()).join(budgets.where(is_refused), "tenant", "left_anti")
     raw = out.publish(loaded.select(*map(named, listings.columns)), raw_name(tool, "listings"))
     gold = out.publish(raw, gold_name(tool, "listings"))

@@ -10,7 +10,7 @@ from sluicebox.sources.tables import read_table, spread
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed listings, spread over the cores because every job examines them cell by cell."""
-    return spread(read_table(spark, data_dir, "listings"))
+    return spread(read_table(spark, data_dir, "listings"), "row_seq")
 
 
 def text_columns(listings: DataFrame) -> list[str]:

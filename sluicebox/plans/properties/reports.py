@@ -13,7 +13,7 @@ from sluicebox.functions.numbers import percent
 from sluicebox.functions.text import empty_to_null, is_filled
 from sluicebox.operators.aggregates import ordered_list
 from sluicebox.operators.calendars import day_window_start, day_windows
-from sluicebox.operators.documents import computed_once
+from sluicebox.operators.columns import computed_once
 from sluicebox.operators.ranking import top_rows
 from sluicebox.plans.properties.merge import deal_stages, merged_properties, property_entries
 from sluicebox.sources.codes import CodeBook

@@ -13,7 +13,7 @@ from sluicebox.operators import wide
 from sluicebox.plans.webhooks.events import unique_events
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
+from sluicebox.storage import Scratch, materialize
 
 # The list-numbering conventions that downstream tables expect.
 NUMBERING_DIALECTS = {
@@ -22,6 +22,7 @@ NUMBERING_DIALECTS = {
     "index_last": FlattenStyle(key=str.lower, index_after_key=True),
 }
 ONE_LEVEL = FlattenStyle(lists="json", keep_empty_lists=True, max_depth=2)
+WITH_WHOLE_LISTS = FlattenStyle(first_index=0, lists="both", keep_empty_lists=True)
 
 
 def payload_flatten_dialects(
@@ -59,6 +60,18 @@ def payload_shallow_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payload_full_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export payloads with every leaf in its own column and every list also whole, as ``<name>_json``.
+
+    Spreadsheet users get single values, and programs can still read a list without reassembling it.
+    """
+    events = read_table(spark, data_dir, "webhook_events")
+    with Scratch(spark) as scratch:
+        flat = scratch.materialize(flatten_payloads(events, {"with_lists": WITH_WHOLE_LISTS}))
+        table = wide.pivot_map(flat, wide.displayed(), keep=["event_id"])
+        return Output.open(spark, output_dir).table(table, "payloads_full")
+
+
 def flatten_payloads(events: DataFrame, dialects: Mapping[str, FlattenStyle]) -> DataFrame:
     """``cells`` per ``dialect`` for each distinct event whose payload is a JSON object."""
     forms = flatten_json("payload", *dialects.values())

@@ -134,7 +134,8 @@ class DailyTable:
         pending = sorted(set(days) - self.done_days())
         if not pending:
             return []
-        wanted = rows.where(self._is_one_of(pending))
+        # Rebalancing keeps a day's files few, while letting Spark split a day that is too large.
+        wanted = rows.where(self._is_one_of(pending)).hint("rebalance", self.day_column)
         failed = replace_partitions(wanted, self.path, self.day_column, self.csv)
         entry = "\n".join(day.isoformat() for day in pending if day not in failed)
         storage.write_text(self.spark, f"{self.path}/_ledger/run-{len(self._ledger()) + 1}", entry)
@@ -165,10 +166,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, csv: CsvFormat | N
 
     def written(rows: DataFrame) -> bool:
         options = (csv.write_options() if csv else {}) | {"partitionOverwriteMode": "dynamic"}
-        # Rebalancing keeps the files few while letting Spark split a partition that is too large.
-        writer = rows.hint("rebalance", column).write
         try:
-            writer.save(path, "csv" if csv else "parquet", "overwrite", column, **options)
+            rows.write.save(path, "csv" if csv else "parquet", "overwrite", column, **options)
         except JOB_ERRORS:
             log.exception("could not write to %s", path)
             return False

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions import arrays
 from sluicebox.functions.base import first_match
 from sluicebox.functions.text import is_filled
-from sluicebox.operators.documents import computed_once
+from sluicebox.operators.columns import computed_once
 from sluicebox.sources.tables import read_table, spread
 
 _QUOTED_BODY = '(?>[^"]*)(?:""[^"]*)*+'
@@ -80,7 +80,7 @@ def parse_files(files: DataFrame, layouts: Mapping[str, Layout] = FOLDER_LAYOUTS
 def parse_folder(files: DataFrame, folder: str, layout: Layout | None = None) -> DataFrame:
     """:func:`parse_files` for the files of one folder."""
     layout = layout or FOLDER_LAYOUTS.get(folder, DEFAULT_LAYOUT)
-    chosen = spread(files.where(F.col("folder") == folder))
+    chosen = spread(files.where(F.col("folder") == folder), "file_id")
     return computed_once(chosen, "records", layout.parse(F.col("content"))).drop("content")
 
 

@@ -26,7 +26,9 @@ class CsvFormat:
 
     def read_options(self) -> dict[str, str]:
         """Options for Spark's CSV reader."""
-        return self._options() | {"multiLine": str(not self.single_line)}
+        # Left at its default, the second option makes the reader drop a NUL that follows a quote.
+        reading = {"multiLine": str(not self.single_line), "charToEscapeQuoteEscaping": '"'}
+        return self._options() | reading
 
     def write_options(self) -> dict[str, str]:
         """Options for Spark's CSV writer."""

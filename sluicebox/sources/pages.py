@@ -24,7 +24,9 @@ from sluicebox.functions.batches import map_rows
 from sluicebox.functions.flatten import CELLS_TYPE, FlattenStyle, flattener, json_parser
 from sluicebox.functions.text import matches
 from sluicebox.operators import documents
+from sluicebox.operators.columns import computed_once
 from sluicebox.operators.documents import Members, Shape
+from sluicebox.sources.files import read_whole_files
 from sluicebox.sources.tables import read_table, spread
 
 HTTP_OK = 200
@@ -95,7 +97,21 @@ ENVELOPES = {
 def read_pages(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
     """The landed pages of some endpoints, or of all if none is named, spread over the cores."""
     pages = read_table(spark, data_dir, "api_pages")
-    return spread(pages.where(F.col("endpoint").isin(*endpoints)) if endpoints else pages)
+    return spread(pages.where(F.col("endpoint").isin(*endpoints)) if endpoints else pages, "page_id")
+
+
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Responses saved as files below ``path``, one folder per endpoint, as pages for the readers here.
+
+    Only successful responses are expected to have been saved.
+    """
+    return read_whole_files(spark, path).select(
+        F.col("file_id").alias("page_id"),
+        F.col("folder").alias("endpoint"),
+        "file_name",
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("content").alias("body"),
+    )
 
 
 def envelopes_of(*endpoints: str) -> dict[str, Envelope]:
@@ -130,7 +146,7 @@ def open_pages(
         for envelope, sharing in endpoints.items()
     )
     parsed = documents.with_document(pages, "_document", answered_body())
-    return documents.computed_once(parsed, "elements", elements).drop("_document")
+    return computed_once(parsed, "elements", elements).drop("_document")
 
 
 def map_records(

@@ -69,10 +69,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
 
-    A large table has more splits than the cluster has cores, and is not shuffled.
+    A large table has more splits than the cluster has cores, and is not shuffled. Hashing
+    ``row_id`` spares the sort that a round-robin shuffle needs to be repeatable.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, row_id) if scan.rdd.getNumPartitions() < cores else scan

@@ -46,7 +46,7 @@ class PageSink:
 
     def __call__(self, batch: DataFrame, number: int) -> None:
         is_bad = F.col("flat").isNull()
-        flattened = pages.flatten_pages(spread(batch)).withColumns(
+        flattened = pages.flatten_pages(spread(batch, "page_id")).withColumns(
             {"body": F.when(is_bad, F.col("body")), "records": pages.record_count("flat").cast("bigint")}
         )
         with Scratch(self._spark) as scratch:

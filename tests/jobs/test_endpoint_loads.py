@@ -7,6 +7,7 @@ from decimal import Decimal
 from sluicebox.functions.names import table_identifier
 from sluicebox.plans.endpoints.erp import relational_table_extract
 from sluicebox.plans.endpoints.history import history_append
+from sluicebox.plans.endpoints.leads import lead_relational_load, opportunity_wide_load
 from sluicebox.plans.endpoints.loads import (
     chunked_batch_load,
     endpoint_flatten_load,
@@ -17,7 +18,7 @@ from sluicebox.plans.endpoints.realty import owner_contract_tables
 from sluicebox.plans.endpoints.source_run import BILLING_ENDPOINTS, source_to_gold_run
 from tests.support import plain
 from tests.support.compare import assert_rows
-from tests.support.data import csv_files, csv_table, parquet_rows, report
+from tests.support.data import csv_files, csv_table, land, parquet_rows, report
 from tests.support.plain import Num, listed, match, page_records, pages_of, records, text, trim
 
 
@@ -172,3 +173,50 @@ def test_owner_contract_tables(spark, data, tmp_path):
     header, contracts = csv_table(tmp_path / "proprietarios_contratos")
     assert len(contracts) == sum(row[1] == "proprietarios_contratos" for row in expected)
     assert "aluguel" in header or not contracts
+
+
+def test_lead_relational_load(spark, tmp_path):
+    lead = {"id": 1, "valorTotal": "1.234,50", "tarefa": [{"preco": 2.5}, {"preco": "n/d", "nome": "x"}]}
+    body = json.dumps({"leads": [lead, "junk", {"valorTotal": " ", "nome": "A"}]})
+    land(tmp_path, "api_pages", [{"page_id": 1, "tenant": "t", "endpoint": "leads", "http_status": 200, "body": body}])
+    assert_rows(
+        lead_relational_load(spark, str(tmp_path), str(tmp_path / "out")),
+        [
+            ("leads", "id", 2, None, False),
+            ("leads", "nome", 1, None, False),
+            ("leads", "valor_total", 1, 1234.5, True),
+            ("leads_tarefa", "id", 2, None, False),
+            ("leads_tarefa", "leads_id", 2, None, False),
+            ("leads_tarefa", "nome", 1, None, False),
+            ("leads_tarefa", "preco", 2, 2.5, True),
+        ],
+    )
+    _, tasks = csv_table(tmp_path / "out" / "leads_tarefa")
+    assert sorted((task["leads_id"], task["preco"]) for task in tasks) == [("1", "0"), ("1", "2.5")]
+
+
+def test_lead_relational_load_totals_the_money_attributes(spark, data):
+    totals = Counter()
+    for _, _, lead in records(data, "leads"):
+        attributes = lead.get("attributes")
+        scalars = attributes.items() if isinstance(attributes, dict) else ()
+        cells = {plain.snake(key): value for key, value in scalars if not isinstance(value, dict | list)}
+        for name, value in cells.items():
+            totals[name] += (plain.money(value) if isinstance(value, str) else plain.number(value)) or 0
+    result = lead_relational_load(spark, data.path).where("column_name = 'attributes_price'")
+    assert_rows(result.select("table_name", "total"), [("leads", totals["price"])] if totals else [])
+
+
+def test_opportunity_wide_load(spark, data):
+    def shown(value):
+        found = match(r"(\d{4})-(\d\d)-(\d\d)T\d\d:\d\d:\d\d.*", text(value))
+        return text(value)[:10] if found and plain.real(*found.groups()) else text(value)
+
+    table = {(row.page_id, row.pos): row for row in opportunity_wide_load(spark, data.path).collect()}
+    found = records(data, "oportunidades")
+    assert len(table) == len(found)
+    for page, pos, record in found:
+        row, extras = table[page["page_id"], pos], plain.parse_json(text(record, "extras"))
+        assert row.extras_retorno == shown(plain.get(extras, "retorno"))
+        if not isinstance(record.get("dataLimite"), list):
+            assert row.data_limite == row.datalimite == shown(record.get("dataLimite"))

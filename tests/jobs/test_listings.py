@@ -8,11 +8,7 @@ from sluicebox.plans.listings import inference, profiles, repairs
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.data import land, parquet_rows
-from tests.support.plain import MISSING, grouped, in_order, match, real, trim
-
-ZONE = r"(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?)"
-YEAR_FIRST = rf"(\d{{4}})-(\d\d)-(\d\d)(?:[ T](\d\d?):(\d\d)(?::(\d\d)(?:\.\d+)?)?(?: ?{ZONE})?)?"
-TYPE_NAMES = {"integer": "INT64", "float": "FLOAT64", "numeric": "FLOAT64"}
+from tests.support.plain import MISSING, YEAR_FIRST, ZONE, grouped, in_order, match, pattern, real, trim, type_of
 
 
 def columns_of(rows):
@@ -25,31 +21,6 @@ def tenant_columns(data):
     return [(tenant, name, rows) for tenant, rows in tenants.items() for name in columns_of(rows)]
 
 
-def pattern(cell):
-    if cell in MISSING:
-        return "null"
-    value = trim(cell)
-    if match(r"-?\d+", value) and -(2**63) <= int(value) < 2**63:
-        return "integer"
-    if match(r"-?\d+\.\d{7,}", value) and sum(map(str.isdigit, value)) <= 38:
-        return "numeric"
-    if match(r"-?\d+(\.\d+)?([eE][+-]?\d+)?", value):
-        return "float"
-    if value.lower() in ("true", "false"):
-        return "boolean"
-    if (clock := match(r"(\d\d?):(\d\d):(\d\d)(?:\.\d+)?", value)) and real(1, 1, 1, *clock.groups()):
-        return "time"
-    iso, slashed = match(YEAR_FIRST, value), match(r"(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d:\d\d)?", value)
-    if (iso and iso[4]) or (slashed and slashed[4]):
-        return "timestamp"
-    day = iso and real(*iso.groups()) or slashed and (real(*slashed.group(3, 2, 1)) or real(*slashed.group(3, 1, 2)))
-    return "date" if day and 1900 <= day.year <= 2100 else "string"
-
-
-def type_of(cell):
-    return TYPE_NAMES.get(pattern(cell), pattern(cell).upper())
-
-
 def inferred_types(data):
     for tenant, name, rows in tenant_columns(data):
         cells = [row[name] for row in rows if row[name] not in MISSING]

@@ -1,9 +1,13 @@
 """Payload flattening, against brute-force versions."""
 
-from sluicebox.plans.webhooks.payloads import payload_flatten_dialects, payload_shallow_flatten
+from sluicebox.plans.webhooks.payloads import (
+    payload_flatten_dialects,
+    payload_full_export,
+    payload_shallow_flatten,
+)
 from tests.support.compare import assert_rows, rows_of
 from tests.support.data import csv_table
-from tests.support.plain import parse_json, text_and_number
+from tests.support.plain import parse_json, text, text_and_number
 
 
 def payloads(data):
@@ -50,3 +54,13 @@ def test_payload_shallow_flatten(spark, data):
         ]
     result = rows_of(payload_shallow_flatten(spark, data.path))
     assert_rows([(*row[:4], row[4] and parse_json(row[4])) for row in result], expected)
+
+
+def test_payload_full_export(spark, data):
+    table = {row.event_id: row for row in payload_full_export(spark, data.path).collect()}
+    assert table.keys() == payloads(data).keys()
+    for event_id, payload in payloads(data).items():
+        row, conversions = table[event_id], payload.get("conversions")
+        assert row.conversions_0_form == text(conversions, 0, "form")
+        if isinstance(conversions, list) and conversions:
+            assert parse_json(row.conversions_json) == conversions

@@ -15,6 +15,9 @@ from tests.support.awkward import LIST_PLACES
 SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 MISSING = (None, "", "null", "NULL", "None", "NA", "N/A", "n/a", "NaN", "nan")
 INVALID = object()
+ZONE = r"(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?)"
+YEAR_FIRST = rf"(\d{{4}})-(\d\d)-(\d\d)(?:[ T](\d\d?):(\d\d)(?::(\d\d)(?:\.\d+)?)?(?: ?{ZONE})?)?"
+TYPE_NAMES = {"integer": "INT64", "float": "FLOAT64", "numeric": "FLOAT64"}
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,31 @@ def money(text: str | None) -> float | None:
         return 0.0
 
 
+def pattern(cell: str | None) -> str:
+    if cell in MISSING:
+        return "null"
+    value = trim(cell)
+    if match(r"-?\d+", value) and -(2**63) <= int(value) < 2**63:
+        return "integer"
+    if match(r"-?\d+\.\d{7,}", value) and sum(map(str.isdigit, value)) <= 38:
+        return "numeric"
+    if match(r"-?\d+(\.\d+)?([eE][+-]?\d+)?", value):
+        return "float"
+    if value.lower() in ("true", "false"):
+        return "boolean"
+    if (clock := match(r"(\d\d?):(\d\d):(\d\d)(?:\.\d+)?", value)) and real(1, 1, 1, *clock.groups()):
+        return "time"
+    iso, slashed = match(YEAR_FIRST, value), match(r"(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d:\d\d)?", value)
+    if (iso and iso[4]) or (slashed and slashed[4]):
+        return "timestamp"
+    day = iso and real(*iso.groups()) or slashed and (real(*slashed.group(3, 2, 1)) or real(*slashed.group(3, 1, 2)))
+    return "date" if day and 1900 <= day.year <= 2100 else "string"
+
+
+def type_of(cell: str | None) -> str:
+    return TYPE_NAMES.get(pattern(cell), pattern(cell).upper())
+
+
 def grouped(items: Iterable, key: Callable) -> dict[object, list]:
     groups = defaultdict(list)
     for item in items:
