@@ -9,7 +9,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from sluicebox.jobs import all_jobs
+from sluicebox.jobs import all_jobs, summary
 from sluicebox.session import build_session
 from sluicebox.sinks.output import Output
 
@@ -17,19 +17,27 @@ PREVIEW_ROWS = 20
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Its result is saved below the output folder, or previewed if there is none."""
-    options = vars(_parser().parse_args(arguments))
-    job, output_dir = options.pop("job"), options["output_dir"]
-    accepted = inspect.signature(job).parameters
+    """Run one job. Its result is saved below the output folder, or previewed if there is none.
 
+    A job that went on after a failed endpoint, day or tenant still ends with status 1, so that a
+    scheduler notices.
+    """
+    options = vars(_parser().parse_args(arguments))
+    job, output_dir = options.pop("job"), options.pop("output_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sluicebox").setLevel(logging.INFO)
+
     spark = build_session(f"sluicebox {job.__name__}")
-    result = job(spark, **{name: value for name, value in options.items() if name in accepted})
+    out = Output.open(spark, output_dir)
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = out.root
+    result = job(spark, **options)
     if output_dir:
-        Output.open(spark, output_dir).table(result, f"{job.__name__}_result")
+        out.table(result, f"{job.__name__}_result")
     else:
         result.show(PREVIEW_ROWS)
+    if failures := out.failures():
+        raise SystemExit(f"{job.__name__} failed in part: {failures}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,22 +45,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sluicebox", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job)
+        )
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the landed tables")
         command.add_argument("--output-dir", help="folder for the tables and reports")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, help="default: %(default)s", **_option(parameter.default))
+                command.add_argument(
+                    "--" + parameter.name.replace("_", "-"),
+                    default=parameter.default,
+                    help="default: %(default)s",
+                    **_how_to_read(parameter.default),
+                )
     return parser
 
 
-def _option(default: object) -> dict[str, object]:
+def _how_to_read(default: object) -> dict[str, object]:
     if isinstance(default, tuple):
-        return {"default": default, "nargs": "+"}
+        return {"nargs": "+"}
     if isinstance(default, Mapping):
-        return {"default": default, "type": json.loads, "metavar": "JSON"}
-    return {"default": default, "type": date.fromisoformat if isinstance(default, date) else type(default)}
+        return {"type": json.loads, "metavar": "JSON"}
+    return {"type": date.fromisoformat if isinstance(default, date) else type(default)}

@@ -36,6 +36,12 @@ def last_where(array: ColumnLike, condition: Callable[[Column], Column]) -> Colu
     return F.try_element_at(F.filter(array, condition), F.lit(-1))
 
 
+def last_per_key(structs: ColumnLike, field: str) -> Column:
+    """For each distinct non-null value of ``field``, the last struct that has it."""
+    keys = F.array_distinct(F.array_compact(as_column(structs)[field]))
+    return F.transform(keys, lambda key: find(F.reverse(structs), field, key))
+
+
 def non_empty(texts: ColumnLike) -> Column:
     """The texts that are neither null nor ''."""
     return F.filter(texts, lambda text: text != "")

@@ -1,8 +1,9 @@
-"""Helpers for referring to columns."""
+"""Small building blocks for column expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +33,8 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
 def or_else(value: ColumnLike, default: object) -> Column:
     """``value``, or the literal ``default`` where it is null."""
     return F.coalesce(value, F.lit(default))
+
+
+def literal_map(entries: Mapping[str, object], value_type: str = "string") -> Column:
+    """A small dictionary as a constant map. Looking up a key that it lacks gives null."""
+    return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type} >")

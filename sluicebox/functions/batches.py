@@ -13,7 +13,9 @@ from sluicebox.functions.base import ColumnLike
 ROWS_PER_SLICE = 256
 
 
-def map_rows(make_helper: Callable[[], Callable], result: pa.DataType, *inputs: ColumnLike) -> Column:
+def map_rows(
+    make_helper: Callable[[], Callable], result: pa.DataType, *inputs: ColumnLike
+) -> Column:
     """Apply a Python function to each row of ``inputs``.
 
     ``make_helper`` builds that function inside the task, once per batch, so it may hold parsers

@@ -1,126 +1,84 @@
-"""Cells: JSON values held as text that still tells their type and their exact spelling.
+"""Expressions over the cells of flattened JSON records.
 
-Sources put numbers, strings and objects under the same key, and an id such as ``7.50`` has to
-reach the warehouse as it was written. Spark's JSON types keep either the type or the text, so a
-value travels as a *cell*:
-
-==============  =========================
-string          ``:`` and then the string
-number          the number and then ``:``
-boolean         ``true`` or ``false``
-list or object  its JSON text
-null            null
-==============  =========================
-
-Each reader below gives null for a cell of another type.
+A flattened record is a list of cells. A cell is a struct of ``column_name``, ``text`` and
+``json_type``. The text is the value as it was written (an id such as 7.50 keeps its zero), the JSON
+of a list or object that was kept whole, or null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.functions import numbers
-from sluicebox.functions.text import SPACE_CLASS, matches
-
-MARK = ":"
-
-
-def from_string(text: Column) -> Column:
-    """The cell of a string."""
-    return F.concat(F.lit(MARK), text)
-
+from sluicebox.functions.base import ColumnLike, as_column
+from sluicebox.functions.text import matches
 
-def from_number(spelling: Column) -> Column:
-    """The cell of a number, given as text."""
-    return F.concat(spelling, F.lit(MARK))
+CELLS_TYPE = pa.list_(pa.struct(dict.fromkeys(["column_name", "text", "json_type"], pa.string())))
 
 
-def as_cell(cell: Column) -> Column:
-    """The cell itself, for a member whose type is examined later."""
-    return cell
-
+def new_cell(column_name: Column, text: Column, json_type: str = "string") -> Column:
+    """A cell from its parts."""
+    return F.struct(
+        column_name.alias("column_name"), text.alias("text"), F.lit(json_type).alias("json_type")
+    )
 
-def as_string(cell: Column) -> Column:
-    """A JSON string."""
-    return F.when(_is_string(cell), _string(cell))
 
+def has_type(cell: Column, *json_types: str) -> Column:
+    """Whether a cell is of one of these JSON types."""
+    return cell["json_type"].isin(*json_types)
 
-def as_number(cell: Column) -> Column:
-    """A JSON number as a double."""
-    return F.when(is_number(cell), _spelling(cell).cast("double"))
 
+def text_of(cell: Column, *json_types: str) -> Column:
+    """A cell's text if it is of one of these JSON types, else null."""
+    return F.when(has_type(cell, *json_types), cell["text"])
 
-def as_integer(cell: Column) -> Column:
-    """A JSON number written without fraction or exponent, within 64 bits."""
-    return numbers.integer(_spelling(cell))
 
-
-def as_boolean(cell: Column) -> Column:
-    """A JSON boolean."""
-    return F.when(cell == "true", True).when(cell == "false", False)
+def as_text(cell: Column) -> Column:
+    """A string, number or boolean as it was written."""
+    return text_of(cell, "string", "number", "boolean")
 
 
 def as_word(cell: Column) -> Column:
     """A string, or a boolean as 'true' or 'false'."""
-    return F.when(_is_string(cell), _string(cell)).when(cell.isin("true", "false"), cell)
+    return text_of(cell, "string", "boolean")
 
 
-def as_text(cell: Column) -> Column:
-    """A string as it is, or a number or boolean as it was written."""
-    return F.when(_is_string(cell), _string(cell)).when(~is_nested(cell), _spelling(cell))
-
-
-def as_json(cell: Column) -> Column:
-    """The JSON text of a list or object that flattening kept whole."""
-    return F.when(is_nested(cell), cell)
-
-
-def display(cell: Column) -> Column:
-    """Any cell as it is shown in a flat table."""
-    return F.when(_is_string(cell), _string(cell)).otherwise(_spelling(cell))
-
-
-def is_filled(cell: Column) -> Column:
-    """Whether the cell shows anything but white space."""
-    return ~matches(cell, f"{MARK}[{SPACE_CLASS}]*")
-
-
-def is_number(cell: Column) -> Column:
-    """Whether the cell is a JSON number."""
-    return cell.endswith(MARK) & ~_is_string(cell)
+def as_number(cell: Column) -> Column:
+    """A JSON number as a double."""
+    return text_of(cell, "number").cast("double")
 
 
 def is_whole(cell: Column) -> Column:
-    """Whether the cell holds a whole number, as a JSON number or as plain decimal text."""
-    whole_with_exponent = matches(cell, "[-0-9.]+[eE].*") & (as_number(cell) % 1 == 0)
-    return matches(cell, f":{numbers.WHOLE_DECIMAL}|{numbers.WHOLE_DECIMAL}:") | whole_with_exponent
+    """Whether a cell holds a whole number, as a JSON number or as plain decimal text."""
+    has_exponent = has_type(cell, "number") & cell["text"].rlike("[eE]")
+    return matches(cell["text"], numbers.WHOLE_DECIMAL) | has_exponent & (as_number(cell) % 1 == 0)
 
 
-def is_nested(cell: Column) -> Column:
-    """Whether the cell is a list or an object."""
-    return cell.startswith("{") | cell.startswith("[")
-
-
-def json_type(cell: Column) -> Column:
-    """'null', 'string', 'number', 'list', 'object' or 'boolean'."""
-    return (
-        F.when(cell.isNull(), "null")
-        .when(_is_string(cell), "string")
-        .when(cell.endswith(MARK), "number")
-        .when(cell.startswith("["), "list")
-        .when(cell.startswith("{"), "object")
-        .otherwise("boolean")
-    )
+def texts_by_name(cells: ColumnLike = "cells") -> Column:
+    """A record's cells as a map from column name to text."""
+    cells = as_column(cells)
+    return F.map_from_arrays(cells["column_name"], cells["text"])
 
 
-def _is_string(cell: Column) -> Column:
-    return cell.startswith(MARK)
+def rewrite(
+    cells: ColumnLike,
+    applies: Callable[[Column], Column],
+    new_text: Callable[[Column], Column],
+    json_type: str = "string",
+) -> Column:
+    """A record with ``new_text(cell)`` in every cell for which ``applies(cell)`` holds."""
 
+    def rewritten(cell: Column) -> Column:
+        replacement = new_cell(cell["column_name"], new_text(cell), json_type)
+        return F.when(applies(cell), replacement).otherwise(cell)
 
-def _string(cell: Column) -> Column:
-    return F.substr(cell, F.lit(2))
+    return F.transform(cells, rewritten)
 
 
-def _spelling(cell: Column) -> Column:
-    return F.rtrim(cell, F.lit(MARK))
+def rewrite_strings(cells: ColumnLike, rule: Callable[[Column], Column]) -> Column:
+    """A record with a text rule applied to all of its strings."""
+    return rewrite(cells, lambda cell: has_type(cell, "string"), lambda cell: rule(cell["text"]))

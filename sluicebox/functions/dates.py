@@ -102,7 +102,8 @@ def repair_timestamp(trimmed: ColumnLike) -> Column:
 
 def day_first_to_iso(text: ColumnLike) -> Column:
     """A real 'DD/MM/YYYY[ HH:MM[:SS]]' as ISO text with whole seconds; anything else stays."""
-    day = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    year_first = F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)
+    day = F.concat_ws("-", *year_first)
     clock = F.regexp_replace(F.substring(text, 11, 9), r"\A.{6}\z", "$0:00")
     real = matches(text, DAY_FIRST) & matches(clock, f"| {CLOCK}") & iso_date(day).isNotNull()
     return F.when(real, F.concat(day, clock)).otherwise(as_column(text))

@@ -2,17 +2,14 @@
 
 This step runs in Python because it needs recursion and the members' order in the text (the later
 of two colliding names wins), and Spark's JSON functions offer neither. It only turns a record into
-a map of :mod:`~sluicebox.functions.cells`; finding, typing and writing the columns is Spark's work.
+a list of :mod:`~sluicebox.functions.cells`; Spark finds, types and writes the columns.
 """
 
 from __future__ import annotations
 
-import ast
-import json
 import math
 import re
-import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from sluicebox.functions.base import ColumnLike
-from sluicebox.functions.batches import map_distinct, map_rows
-from sluicebox.functions.cells import MARK
+from sluicebox.functions.batches import map_rows
+from sluicebox.functions.cells import CELLS_TYPE
+from sluicebox.functions.json_text import Verbatim, json_parser, scalar_text, to_json
 
-CELLS_TYPE = pa.map_(pa.string(), pa.string())
 LIST_MODES = ("columns", "json", "both", "objects")
 
+Cell = tuple[str, str | None, str]
+Members = Iterator[tuple[str, object]]
+
 _LINE_BREAK = re.compile(r"\r\n?|\n")
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
-_LONE_SURROGATE = re.compile(r"(\\\\|\\ud[89ab]..\\ud[c-f]..)|\\ud[89a-f][0-9a-f]{2}", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -45,6 +43,7 @@ class FlattenStyle:
         max_depth: Values this many levels down are kept whole.
         single_line: Line breaks in top-level strings become spaces.
         embedded_json: A top-level string that holds a JSON object or list is flattened as one.
+        only_member: Flatten the object under this key instead of the record.
     """
 
     key: Callable[[str], str] = str
@@ -55,111 +54,88 @@ class FlattenStyle:
     max_depth: float = math.inf
     single_line: bool = False
     embedded_json: bool = False
+    only_member: str | None = None
 
     def __post_init__(self) -> None:
         if self.lists not in LIST_MODES:
             raise ValueError(f"lists must be one of {LIST_MODES}, not {self.lists!r}")
 
 
-class Number(str):
-    """A JSON number in the spelling it had in the text."""
-
-    __slots__ = ()
-
-
-def json_parser() -> Callable[[str | None], object]:
-    """A strict JSON parser that keeps numbers as written and gives None for invalid text."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def in_text_order(pairs: list[tuple[str, object]]) -> dict:
-        members = dict(pairs)
-        if len(members) < len(pairs):
-            for key, _ in pairs:
-                members[key] = members.pop(key)
-        return members
-
-    decoder = json.JSONDecoder(
-        parse_int=Number, parse_float=Number, parse_constant=refuse, object_pairs_hook=in_text_order
-    )
-
-    def parse(text: str | None) -> object:
-        if text is None:
-            return None
-        if _SURROGATE_ESCAPE.search(text):
-            # Half a surrogate pair has no UTF-8 form; the JVM writes '?' for it too.
-            text = _LONE_SURROGATE.sub(lambda match: match[1] or "?", text)
-        try:
-            return decoder.decode(text)
-        except (ValueError, RecursionError):
-            return None
-
-    return parse
-
-
-def to_cell(value: object) -> str | None:
-    """A parsed JSON value as a cell."""
-    if type(value) is str:
-        return MARK + value
-    if type(value) is Number:
-        return value + MARK
-    return None if value is None else _json_text(value)
+class _WholeList(list):
+    """A list that goes into a single cell."""
 
 
-def flattener(style: FlattenStyle) -> Callable[[object], dict[str, str | None] | None]:
-    """A function from a parsed object to its cells by column name; None for anything else."""
-    rename = lru_cache(maxsize=65_536)(style.key)
-    parse, whole = json_parser(), style.max_depth
+class Flattener:
+    """Turns parsed records into cells. It caches names, so one instance serves a whole batch."""
 
-    def opened(value: object) -> object:
-        inner = parse(value) if type(value) is str and value.startswith(("{", "[")) else None
-        return value if inner is None else inner
+    def __init__(self, style: FlattenStyle):
+        self._style = style
+        self._rename = lru_cache(maxsize=65_536)(style.key)
+        self._parse = json_parser()
 
-    def below_list(name: str, items: list, depth: int) -> list[tuple]:
-        if not items and style.keep_empty_lists:
-            return [(name, None, depth)]
-        if style.lists == "json" or (style.lists == "objects" and dict not in map(type, items)):
-            return [(name, items, whole)]
-        found = []
-        for index, item in enumerate(items, style.first_index):
-            if style.index_after_key and type(item) is dict:
-                found += [(f"{name}_{rename(k)}_{index}", v, depth + 1) for k, v in item.items()]
-            else:
-                found.append((f"{name}_{index}", item, depth))
-        return found + [(f"{name}_json", items, whole)] if style.lists == "both" else found
-
-    def flatten(record: object) -> dict[str, str | None] | None:
+    def __call__(self, record: object) -> list[Cell] | None:
+        """The cells of an object; None for any other value."""
+        if self._style.only_member and type(record) is dict:
+            record = record.get(self._style.only_member)
         if type(record) is not dict:
             return None
-        if style.embedded_json:
-            record = {key: opened(value) for key, value in record.items()}
-        cells = {}
-        pending = [(rename(key), value, 1) for key, value in reversed(record.items())]
-        while pending:
-            name, value, depth = pending.pop()
-            kind = type(value)
-            if kind is str:
-                if depth == 1 and style.single_line and not value.isprintable():
-                    value = _LINE_BREAK.sub(" ", value)
-                cells[name] = MARK + value
-            elif kind is dict and depth < whole:
-                for key, member in reversed(value.items()):
-                    pending.append((f"{name}_{rename(key)}", member, depth + 1))
-            elif kind is list and depth < whole:
-                pending += reversed(below_list(name, value, depth + 1))
+        cells, stack = {}, [self._top_level(record)]
+        while stack:
+            for name, value in stack[-1]:
+                kind = type(value)
+                if kind is str:
+                    cells[name] = name, value, "string"
+                elif kind is Verbatim:
+                    cells[name] = name, value, "number"
+                elif value is None:
+                    cells[name] = name, None, "null"
+                elif kind is bool:
+                    cells[name] = name, scalar_text(value), "boolean"
+                elif kind is _WholeList or len(stack) >= self._style.max_depth:
+                    cells[name] = name, to_json(value), "object" if kind is dict else "list"
+                else:
+                    stack.append((self._object if kind is dict else self._list)(name, value))
+                    break
             else:
-                cells[name] = to_cell(value)
-        return cells
+                stack.pop()
+        return list(cells.values())
+
+    def _top_level(self, record: dict) -> Members:
+        style, rename = self._style, self._rename
+        for key, value in record.items():
+            if type(value) is str:
+                if style.single_line and not value.isprintable():
+                    value = _LINE_BREAK.sub(" ", value)
+                if style.embedded_json and value.startswith(("{", "[")):
+                    opened = self._parse(value)
+                    value = value if opened is None else opened
+            yield rename(key), value
 
-    return flatten
+    def _object(self, name: str, members: dict, suffix: str = "") -> Members:
+        for key, value in members.items():
+            yield f"{name}_{self._rename(key)}{suffix}", value
+
+    def _list(self, name: str, items: list) -> Members:
+        style = self._style
+        if not items and style.keep_empty_lists:
+            yield name, None
+        elif style.lists == "json" or (style.lists == "objects" and dict not in map(type, items)):
+            yield name, _WholeList(items)
+        else:
+            for index, item in enumerate(items, style.first_index):
+                if style.index_after_key and type(item) is dict:
+                    yield from self._object(name, item, f"_{index}")
+                else:
+                    yield f"{name}_{index}", item
+            if style.lists == "both":
+                yield f"{name}_json", _WholeList(items)
 
 
 def flatten_json(text: ColumnLike, *styles: FlattenStyle) -> Column:
-    """A JSON object as a list of cell maps, one per style; null for any other text."""
+    """A JSON object as a list of its flattened forms, one per style; null for any other text."""
 
     def make_helper() -> Callable:
-        parse, flatteners = json_parser(), [flattener(style) for style in styles]
+        parse, flatteners = json_parser(), [Flattener(style) for style in styles]
 
         def helper(value: str | None) -> list | None:
             record = parse(value)
@@ -168,46 +144,3 @@ def flatten_json(text: ColumnLike, *styles: FlattenStyle) -> Column:
         return helper
 
     return map_rows(make_helper, pa.list_(CELLS_TYPE), text)
-
-
-def literal_members(text: ColumnLike) -> Column:
-    """The members, as cells, of an object written as JSON or as a Python literal; else null."""
-
-    def helper(value: str) -> dict | None:
-        if not (value.startswith("{") and value.endswith("}")):
-            return None
-        parse = json_parser()
-        members = parse(value)
-        if members is None:
-            members = parse(_literal_as_json(value))
-        return {key: to_cell(item) for key, item in members.items()} if members is not None else None
-
-    return map_distinct(helper, CELLS_TYPE, text)
-
-
-def _literal_as_json(text: str) -> str | None:
-    try:
-        with warnings.catch_warnings():
-            warnings.simplefilter("ignore")
-            return json.dumps(ast.literal_eval(text))
-    except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
-        return None
-
-
-def _json_text(value: object) -> str:
-    """Compact JSON with numbers as they were written; a loop, so that depth does not matter."""
-    parts, pending = [], [value]
-    while pending:
-        item = pending.pop()
-        if type(item) is dict or type(item) is list:
-            is_object = type(item) is dict
-            inside = []
-            for entry in item:
-                inside += [(",",), entry, (":",), item[entry]] if is_object else [(",",), entry]
-            opening, closing = "{}" if is_object else "[]"
-            pending += [(closing,), *reversed(inside[1:]), (opening,)]
-        elif type(item) is tuple:
-            parts += item
-        else:
-            parts.append(item if type(item) is Number else json.dumps(item, ensure_ascii=False))
-    return "".join(parts)

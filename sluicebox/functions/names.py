@@ -43,7 +43,7 @@ def plain_name(label: str) -> str:
 
 
 def camel_name(label: str) -> str:
-    """The plain name of a possibly quoted label, with camelCase split if it starts in lower case."""
+    """The plain name without outer quotes, with camelCase split if it starts in lower case."""
     return plain_name(_split_camel(label.strip("\"'")))
 
 
@@ -64,7 +64,7 @@ def squeezed_name(label: str) -> str:
 
 
 def compact_name(label: str) -> str:
-    """Like :func:`squeezed_name`, but every word leaves its '_' even if nothing else is left of it."""
+    """Like :func:`squeezed_name`, but a word of only punctuation still leaves its '_'."""
     joined = "_".join(unicodedata.normalize("NFD", label).lower().split())
     return re.sub("[^a-z0-9_]", "", joined)
 

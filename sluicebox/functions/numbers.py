@@ -106,6 +106,12 @@ def round_long_decimal(text: ColumnLike) -> Column:
     return F.when(is_long_decimal(text), signed).otherwise(as_column(text))
 
 
+def decimal_text(number: ColumnLike) -> Column:
+    """A double as plain decimal text of at most six places, never with an exponent."""
+    fixed = as_column(number).try_cast(f"decimal(38,{KEPT_DECIMALS})").cast("string")
+    return F.regexp_replace(fixed, r"\.?0+\z", "")
+
+
 def two_decimals(number: ColumnLike) -> Column:
     """A double rounded half away from zero as it prints (2.675 is 2.68); missing is 0."""
     return or_else(finite(number), 0.0).try_cast("decimal(18,2)")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.functions import dates, numbers
-from sluicebox.functions.base import ColumnLike, as_column, first_match
+from sluicebox.functions.base import ColumnLike, as_column, literal_map, or_else
 from sluicebox.functions.text import matches
 
 # The warehouse type that a column of one pattern gets.
@@ -45,27 +45,27 @@ def value_pattern(trimmed: ColumnLike, tell_numeric: bool = True) -> Column:
     year first or with slashes in either order. Without ``tell_numeric`` long decimals are floats.
     """
     value = as_column(trimmed)
-    number = F.when(numbers.integer(value).isNotNull(), "integer")
+    number = F.when(~value.contains(".") & numbers.integer(value).isNotNull(), "integer")
     if tell_numeric:
         fits = F.length(F.translate(value, "-.", "")) <= NUMERIC_DIGITS
         number = number.when(matches(value, numbers.LONG_DECIMAL) & fits, "numeric")
-    word = F.when(matches(value, BOOLEAN), "boolean").otherwise("string")
+    word = F.when((F.octet_length(value) <= len("false")) & matches(value, BOOLEAN), "boolean")
     timestamp = f"{dates.ISO_TIMESTAMP}|{dates.SLASH_DATE} {dates.ANY_CLOCK}"
-    # Letters sort after ':' and digits before it, so one comparison spares words the other tests.
-    return (
+    with_clock = F.when(matches(value, timestamp), "timestamp").when(matches(value, TIME), "time")
+    # Two cheap tests sort the values first, so that most meet one regular expression or none.
+    # Letters come after ':' and digits before it.
+    pattern = (
         F.when(value >= ":", word)
+        .when(value.contains(":"), with_clock)
         .when(matches(value, numbers.FLOAT), number.otherwise("float"))
-        .when(matches(value, timestamp), "timestamp")
-        .when(matches(value, TIME), "time")
         .when(matches(value, _REAL_DATE), "date")
-        .otherwise("string")
     )
+    return or_else(pattern, "string")
 
 
 def warehouse_type(pattern: ColumnLike) -> Column:
     """The warehouse type of a pattern; STRING when there is none."""
-    pattern = as_column(pattern)
-    return first_match(((pattern == name, type_) for name, type_ in WAREHOUSE_TYPES.items()), "STRING")
+    return or_else(literal_map(WAREHOUSE_TYPES)[as_column(pattern)], "STRING")
 
 
 def boolean(text: ColumnLike) -> Column:

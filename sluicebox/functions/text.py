@@ -39,9 +39,15 @@ def trim(text: ColumnLike) -> Column:
     return F.regexp_extract(text, _TRIMMED, 0)
 
 
+def trim_cell(column: str) -> Column:
+    """:func:`trim` for a column whose values are seldom padded; most cost only a comparison."""
+    ends_are_visible = _starts_visibly(column) & _starts_visibly(F.substring(column, -1, 1))
+    return F.when(ends_are_visible, F.col(column)).otherwise(trim(column))
+
+
 def is_filled(text: ColumnLike) -> Column:
     """True unless the text is null, empty or only white space."""
-    return or_else(F.rlike(text, F.lit(_NOT_SPACE)), False)
+    return or_else(_starts_visibly(text) | F.rlike(text, F.lit(_NOT_SPACE)), False)
 
 
 def empty_to_null(text: ColumnLike) -> Column:
@@ -54,10 +60,15 @@ def trim_to_null(text: ColumnLike) -> Column:
     return empty_to_null(trim(text))
 
 
+def is_one_of(text: ColumnLike, words: Sequence[str]) -> Column:
+    """Whether the text is exactly one of some short words; longer texts are not even compared."""
+    longest = max(len(word.encode()) for word in words)
+    return (F.octet_length(text) <= longest) & as_column(text).isin(*words)
+
+
 def words_to_null(text: ColumnLike, words: Sequence[str] = NULL_WORDS) -> Column:
     """Null where the cell is exactly one of ``words``."""
-    text = as_column(text)
-    return F.when(~text.isin(*words), text)
+    return F.when(~is_one_of(text, words), as_column(text))
 
 
 def first_filled(*texts: ColumnLike) -> Column:
@@ -157,6 +168,11 @@ def flag_to_int(text: ColumnLike) -> Column:
     return F.when(as_column(text).isin(*TRUE_WORDS), 1).otherwise(0)
 
 
+def _starts_visibly(text: ColumnLike) -> Column:
+    """True only if the first character is visible ASCII. Far cheaper than a regular expression."""
+    return as_column(text).between("!", "~")
+
+
 def _collapse(text: ColumnLike, characters: str) -> Column:
     # A lone plain space is by far the commonest run, and skipping it saves the replacement.
     run = f"[{characters}](?:[{characters}]+|(?<! ))"

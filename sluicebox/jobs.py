@@ -27,7 +27,12 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def reference_sql(job: Job) -> str | None:
+def summary(job: Job) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement beside a job's code that states its result, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -16,7 +16,7 @@ def days_between(first: date, last: date) -> list[date]:
 
 
 def missing_days(df: DataFrame, keys: list[str], day: str, first: date, last: date) -> DataFrame:
-    """For each key that occurs at all, the days from ``first`` through ``last`` it has no row on."""
+    """For each key that occurs, the days from ``first`` through ``last`` it has no row on."""
     in_range = F.when(F.col(day).between(first, last), F.col(day)).alias(day)
     # A key's set holds at most the days of the range.
     seen = df.select(*keys, in_range).distinct().groupBy(*keys).agg(F.collect_set(day).alias(day))

@@ -7,9 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from sluicebox.functions import numbers
-from sluicebox.functions.base import named, or_else
+from sluicebox.functions.base import ColumnLike, named, or_else
 from sluicebox.functions.names import NameRule, camel_name
 from sluicebox.functions.text import is_filled, trim
 
@@ -22,7 +23,7 @@ def other_columns(df: DataFrame, *excluded: str) -> list[str]:
     return [name for name in df.columns if name not in excluded]
 
 
-def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+def computed_once(df: DataFrame, name: str, value: ColumnLike) -> DataFrame:
     """Like ``withColumn``, but later filters cannot be pushed below it and repeat its work."""
     return df.withColumn(name, F.explode(F.array(value)))
 
@@ -33,30 +34,34 @@ def to_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     A rule written once for ``cell`` then serves any number of columns in a single pass.
     """
     # Not unpivot: Spark generates code that does not compile when a large expression follows it.
-    values = F.array(*(named(name).cast("string") for name in columns))
+    names = F.lit(list(columns)).cast("array<string>")
+    values = F.array(*(named(name).cast("string") for name in columns)).cast("array<string>")
     cells = df.select(*keep, F.posexplode(values).alias("_index", "cell"))
-    return cells.select(*keep, F.get(F.lit(list(columns)), "_index").alias("column_name"), "cell")
+    return cells.select(*keep, F.get(names, "_index").alias("column_name"), "cell")
 
 
-def map_columns(df: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column]) -> DataFrame:
-    """Apply one rule to many columns of the same type.
+def map_columns(
+    df: DataFrame, columns: Sequence[str], *rules: Callable[[Column], Column]
+) -> DataFrame:
+    """Apply some rules, one after the other, to many columns of the same type.
 
-    The rule enters the plan once. A copy per column would make a wide table's generated code too
+    Each rule enters the plan once. A copy per column would make a wide table's generated code too
     large for the JVM to compile.
     """
     if not columns:
         return df
-    results = F.transform(F.array(*map(named, columns)), lambda value: rule(value))
+    results = F.array(*map(named, columns))
+    for rule in rules:
+        results = _transform(results, rule)
     unpacked = {name: F.get("_results", index) for index, name in enumerate(columns)}
     return df.withColumn("_results", results).withColumns(unpacked).drop("_results")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of run figures or settings as a DataFrame that needs no Python worker."""
-    structs = [F.struct(*map(F.lit, row)) for row in rows]
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.array(*structs).cast(f"array<struct<{schema}> >"))
-    )
+    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    typed = structs.cast(ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def normalise_names(df: DataFrame, rule: NameRule = camel_name) -> DataFrame:
@@ -74,7 +79,7 @@ def drop_matching(df: DataFrame, pattern: str) -> DataFrame:
 
 
 def drop_empty_columns(df: DataFrame, blank_is_empty: bool = True) -> DataFrame:
-    """Drop the columns that are null, or blank, in every row. A table without rows stays as it is."""
+    """Drop the columns that are null, or blank, in every row. A table without rows keeps all."""
 
     def has_value(name: str, data_type: str) -> Column:
         is_text = blank_is_empty and data_type == "string"
@@ -90,13 +95,14 @@ def drop_empty_columns(df: DataFrame, blank_is_empty: bool = True) -> DataFrame:
 def narrow_to_integers(df: DataFrame, zero_filled: str | None = None) -> DataFrame:
     """Make bigints of the floating-point columns that hold only whole numbers.
 
-    Among those, columns whose name matches the pattern ``zero_filled`` (see ID_COLUMN) get 0 for null.
+    Those whose name matches the pattern ``zero_filled`` (see ID_COLUMN) get 0 for null.
     """
     floats = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
     if not floats:
         return df
     integers = {name: named(name).try_cast("bigint") for name in floats}
-    verdicts = df.agg(*(F.bool_and(named(name).eqNullSafe(integers[name])) for name in floats)).first()
+    unchanged = (F.bool_and(named(name).eqNullSafe(integers[name])) for name in floats)
+    verdicts = df.agg(*unchanged).first()
     narrowed = {name: integers[name] for name, is_whole in zip(floats, verdicts) if is_whole}
     ids = [name for name in narrowed if zero_filled and re.search(zero_filled, name)]
     return df.withColumns(narrowed | {name: or_else(narrowed[name], 0) for name in ids})
@@ -137,3 +143,8 @@ def union_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     for table in rest:
         first = first.unionByName(table, allowMissingColumns=True)
     return first
+
+
+def _transform(values: Column, rule: Callable[[Column], Column]) -> Column:
+    # Spark would take a rule's optional second parameter for the element's index.
+    return F.transform(values, lambda value: rule(value))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import salted_join
-from sluicebox.storage import Scratch, materialize
+from sluicebox.storage import materialize
 
 # A task merges at most about this many edges at once, which bounds its memory.
 EDGES_PER_MERGE = 2_000_000
@@ -28,11 +28,10 @@ def connected_components(edges: DataFrame, scope: str, left: str, right: str) ->
     links = edges.where(F.col(left) != F.col(right)).select(
         scope, F.greatest(left, right).alias("node"), F.least(left, right).alias("component")
     )
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.materialize(_merge_within_tasks(links, scope))
-        while not _is_settled(links, scope):
-            links = scratch.materialize(_merge_within_tasks(_skip_a_hop(links, scope), scope))
-        return materialize(links)
+    links = materialize(_merge_within_tasks(links, scope))
+    while not _is_settled(links, scope):
+        links = materialize(_merge_within_tasks(_skip_a_hop(links, scope), scope))
+    return links
 
 
 def _skip_a_hop(links: DataFrame, scope: str) -> DataFrame:
@@ -46,8 +45,8 @@ def _skip_a_hop(links: DataFrame, scope: str) -> DataFrame:
 def _is_settled(links: DataFrame, scope: str) -> bool:
     """Whether the links form stars: a node that points somewhere has no other link at all."""
     ends = links.select(scope, F.posexplode(F.array("node", "component")).alias("end", "node"))
-    unsettled = (F.min("end") == 0) & (F.count("*") > 1)
-    return ends.groupBy(scope, "node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    unsettled = ((F.min("end") == 0) & (F.count("*") > 1)).alias("unsettled")
+    return ends.groupBy(scope, "node").agg(unsettled).where("unsettled").isEmpty()
 
 
 def _merge_within_tasks(links: DataFrame, scope: str) -> DataFrame:

@@ -15,30 +15,49 @@ from sluicebox.functions.base import ColumnLike, named
 
 
 def keep_first(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], null_is_key: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnLike],
+    null_is_key: bool = False,
+    count_as: str | None = None,
 ) -> DataFrame:
     """The row of each key that sorts first by ``order_by``, where null sorts before any value.
 
     Rows with a null key are dropped, unless ``null_is_key`` makes null a key like any other.
+    ``count_as`` names a further column that tells how many rows the key had.
     """
-    return _keep(df, keys, order_by, null_is_key, F.min_by)
+    return _keep(F.min_by, df, keys, order_by, null_is_key, count_as)
 
 
 def keep_last(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], null_is_key: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnLike],
+    null_is_key: bool = False,
+    count_as: str | None = None,
 ) -> DataFrame:
     """The row of each key that sorts last; otherwise like :func:`keep_first`."""
-    return _keep(df, keys, order_by, null_is_key, F.max_by)
+    return _keep(F.max_by, df, keys, order_by, null_is_key, count_as)
+
+
+def distinct_then_select(df: DataFrame, *columns: str) -> DataFrame:
+    """``df.distinct().select(*columns)``, with only a SHA-256 digest of each row being shuffled."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return df.select(*columns, digest).distinct().select(*columns)
 
 
 def _keep(
+    pick: Callable[[Column, Column], Column],
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[ColumnLike],
     null_is_key: bool,
-    pick: Callable[[Column, Column], Column],
+    count_as: str | None,
 ) -> DataFrame:
     rows = df if null_is_key else df.dropna(subset=list(keys))
     others = F.struct(*(named(name) for name in df.columns if name not in keys))
-    kept = rows.groupBy(*keys).agg(pick(others, F.struct(*order_by)).alias("_kept"))
-    return kept.select(*keys, "_kept.*").select(*map(named, df.columns))
+    aggregates = {"_kept": pick(others, F.struct(*order_by))}
+    if count_as:
+        aggregates[count_as] = F.count("*")
+    kept = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return kept.select("*", "_kept.*").select(*map(named, df.columns), *aggregates).drop("_kept")

@@ -2,34 +2,38 @@
 
 A *shape* says what to read and mirrors the document::
 
-    {"id": TEXT, "lead": {"score": NUMBER}, "tags": [STRING], "extras": Members(CELL)}
+    {"id": TEXT, "lead": {"score": NUMBER}, "tags": [STRING], "extras": Members(ANY)}
 
-Whatever is missing or of another type than declared is null, element by element, so one odd value
-never costs its neighbours. Keys are case-sensitive, and of a repeated key the last counts.
+Whatever is missing or of another type than declared is null, element by element. That is why the
+text goes through VARIANT: ``from_json`` gives up a whole list for one odd element. Keys are
+case-sensitive, and of a repeated key the last counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions import cells
-from sluicebox.functions.base import ColumnLike
+from sluicebox.functions import variants
+from sluicebox.functions.base import ColumnLike, as_column
 from sluicebox.operators.columns import computed_once
+from sluicebox.session import configure
 
-TEXT = cells.as_text
-STRING = cells.as_string
-NUMBER = cells.as_number
-INTEGER = cells.as_integer
-CELL = cells.as_cell
+TEXT = variants.as_text
+STRING = variants.as_string
+NUMBER = variants.as_number
+INTEGER = variants.as_integer
+BOOLEAN = variants.as_boolean
+ANY = variants.as_variant
 
 
 @dataclass(frozen=True)
 class Members:
-    """An object with any keys, read as a map; this also tells a null member from a missing one."""
+    """An object with any keys, read as a map."""
 
     shape: Shape
 
@@ -41,50 +45,63 @@ class OneOrMany:
     shape: Shape
 
 
-Shape = dict | list | Members | OneOrMany | Callable[[Column], Column]
+@dataclass(frozen=True)
+class Given:
+    """A member whose absence matters: null if it is missing, else a struct with its ``value``."""
+
+    shape: Shape
+
 
-_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+Reader = Callable[[Column], Column]
+Shape = dict | list | Members | OneOrMany | Given | Reader
+
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-# From the end of the previous match: punctuation, constants and keys, then one string or number.
-_NEXT_SCALAR = (
-    rf'\G((?:[^"0-9-]+|"{_STRING_BODY}"\s*:)*+)'
-    rf'(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*:))'
-)
+_END_MARK = "end of document"
 
 
-def with_document(df: DataFrame, name: str, text: ColumnLike) -> DataFrame:
-    """Add the parsed form of a JSON text, for :func:`extract`; null if the text is not valid JSON.
+def with_json(df: DataFrame, name: str, text: ColumnLike, shape: Shape) -> DataFrame:
+    """Add a column that holds a JSON text read as ``shape``; null if it is invalid or unlike it."""
+    extracted = with_document(df, name, text, shape).withColumn(name, extract(name, shape))
+    return extracted.withColumn(name, decode(F.col(name), shape))
 
-    Scalars are rewritten as cells before parsing, because VARIANT would respell numbers. The parser
-    also ignores whatever follows the first value, so the text is put in a list before a bare 0,
+
+def with_document(df: DataFrame, name: str, text: ColumnLike, shape: Shape = ANY) -> DataFrame:
+    """Add a JSON text in parsed form, to :func:`extract` ``shape`` from; null if it is invalid.
+
+    Spark ignores whatever follows the first value, so the text is put in a list before a mark,
     which only an intact document leaves in second place.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    with_cells = F.regexp_replace(text, _NEXT_SCALAR, f'$1"$3{cells.MARK}$2"')
-    parsed = F.try_parse_json(F.concat(F.lit("["), with_cells, F.lit(",0]")))
-    intact = F.try_variant_get(name, "$[1]", "string") == "0"
-    return computed_once(df, name, parsed).withColumn(name, F.when(intact, F.col(name)))
+    configure(df.sparkSession)
+    marked = F.concat(F.lit("["), _quote_numbers(text, shape), F.lit(f',"{_END_MARK}"]'))
+    is_intact = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    parsed = computed_once(df, name, F.try_parse_json(marked))
+    return parsed.withColumn(name, F.when(is_intact, F.col(name)))
 
 
-def extract(document: ColumnLike, shape: Shape, path: tuple[str, ...] = ()) -> Column:
-    """The part of a parsed document below ``path`` in the form of ``shape``, its leaves as cells."""
+def extract(document: ColumnLike, shape: Shape, path: Sequence[str] = ()) -> Column:
+    """The part of a parsed document below ``path`` in the form of ``shape``, its leaves unread."""
     place = "$[0]" + "".join(f'["{key}"]' for key in path)
-    return F.try_variant_get(document, place, _cell_type(shape))
+    return F.try_variant_get(document, place, _unread_type(shape))
 
 
 def decode(value: Column, shape: Shape) -> Column:
-    """Turn the cells of an extracted value into the types that ``shape`` declares."""
-    if isinstance(shape, dict):
-        return F.when(value.isNotNull(), decode_members(value, shape))
-    if isinstance(shape, list):
-        return F.transform(value, lambda element: decode(element, shape[0]))
-    if isinstance(shape, Members):
-        if shape.shape is CELL:
+    """Turn the leaves of an extracted value into the types that ``shape`` declares."""
+    match shape:
+        case dict():
+            return F.when(value.isNotNull(), decode_members(value, shape))
+        case [inner]:
+            return F.transform(value, lambda element: decode(element, inner))
+        case Members(inner) if inner is ANY:
             return value
-        return F.transform_values(value, lambda _, member: decode(member, shape.shape))
-    if isinstance(shape, OneOrMany):
-        one, many = (value.try_cast(_cell_type(form)) for form in (shape.shape, [shape.shape]))
-        return decode(F.coalesce(many, F.array(one)), [shape.shape])
+        case Members(inner):
+            return F.transform_values(value, lambda _, member: decode(member, inner))
+        case OneOrMany(inner):
+            one, many = (value.try_cast(_unread_type(form)) for form in (inner, [inner]))
+            return decode(F.coalesce(many, F.array(one)), [inner])
+        case Given(inner):
+            read = decode(value.try_cast(_unread_type(inner)), inner)
+            return F.when(value.isNotNull(), F.struct(read.alias("value")))
     return shape(value)
 
 
@@ -93,18 +110,43 @@ def decode_members(value: Column, shape: dict) -> Column:
     return F.struct(*(decode(value[key], member).alias(key) for key, member in shape.items()))
 
 
-def with_json(df: DataFrame, name: str, text: ColumnLike, shape: Shape) -> DataFrame:
-    """Add a column that holds a JSON text read as ``shape``; null if it is invalid or unlike it."""
-    extracted = with_document(df, name, text).withColumn(name, extract(name, shape))
-    return extracted.withColumn(name, decode(F.col(name), shape))
-
-
-def _cell_type(shape: Shape) -> str:
-    if isinstance(shape, dict):
-        members = (f"`{key}`: {_cell_type(member)}" for key, member in shape.items())
-        return f"struct<{', '.join(members)}>"
-    if isinstance(shape, list):
-        return f"array<{_cell_type(shape[0])} >"
-    if isinstance(shape, Members):
-        return f"map<string, {_cell_type(shape.shape)} >"
-    return "variant" if isinstance(shape, OneOrMany) else "string"
+def _unread_type(shape: Shape) -> str:
+    match shape:
+        case dict():
+            members = (f"`{key}`: {_unread_type(member)}" for key, member in shape.items())
+            return f"struct<{', '.join(members)}>"
+        case [inner]:
+            return f"array<{_unread_type(inner)} >"
+        case Members(inner):
+            return f"map<string, {_unread_type(inner)} >"
+    return "variant"
+
+
+def _quote_numbers(text: ColumnLike, shape: Shape) -> Column:
+    """Put the numbers that are read as TEXT in quotes, since VARIANT would turn 7.50 into 7.5."""
+    leaves = list(_leaves(shape))
+    text_keys = {key for key, reader in leaves if reader is TEXT}
+    other_keys = {key for key, reader in leaves if reader is not TEXT}
+    if text_keys & other_keys or (None in text_keys and other_keys):
+        raise ValueError("a shape that has other readers too needs separate keys for TEXT")
+    if not text_keys:
+        return as_column(text)
+    if None in text_keys:
+        before = rf'\G(?:[^"0-9-]+|{_STRING})*+'
+    else:
+        before = '"(?:' + "|".join(map(re.escape, sorted(text_keys))) + r')"\s*:\s*'
+    return F.regexp_replace(text, rf"({before})({_NUMBER})(?!\s*:)", '$1"$2"')
+
+
+def _leaves(shape: Shape, key: str | None = None) -> Iterator[tuple[str | None, Reader]]:
+    """Each reader in a shape, with the key it stands directly under if that is a fixed one."""
+    match shape:
+        case dict():
+            for member_key, member in shape.items():
+                yield from _leaves(member, member_key)
+        case [inner] | Members(inner) | OneOrMany(inner):
+            yield from _leaves(inner)
+        case Given(inner):
+            yield from _leaves(inner, key)
+        case _:
+            yield key, shape

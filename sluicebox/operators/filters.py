@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ def since_or_undated(day: ColumnLike, cut: date) -> Column:
 
 def within_days(timestamp: ColumnLike, first: date, last: date) -> Column:
     """Whether an instant falls on a UTC day from ``first`` through ``last``."""
-    start, end = (datetime.combine(day, time(), timezone.utc) for day in (first, last + timedelta(1)))
+    start, end = (datetime.combine(day, time(), UTC) for day in (first, last + timedelta(1)))
     timestamp = as_column(timestamp)
     return (timestamp >= start) & (timestamp < end)
 
 
 def within_last_months(timestamp: ColumnLike, months: int, today: date, zone: str = "Z") -> Column:
-    """Whether an instant is later than midnight, in ``zone``, ``months`` months before ``today``."""
+    """Whether an instant is after midnight, in ``zone``, ``months`` months before ``today``."""
     first_day = F.add_months(F.lit(today), -months).cast("string")
     return as_column(timestamp) > F.concat(first_day, F.lit(f"T00:00:00{zone}")).cast("timestamp")
 
@@ -37,4 +37,5 @@ def within_last_months(timestamp: ColumnLike, months: int, today: date, zone: st
 def page_after(df: DataFrame, id_column: str, after_id: int | None, size: int) -> DataFrame:
     """The ``size`` rows with the smallest ids above ``after_id``, from which an export resumes."""
     ids = F.col(id_column)
-    return df.where(ids.isNotNull() if after_id is None else ids > after_id).orderBy(ids).limit(size)
+    is_pending = ids.isNotNull() if after_id is None else ids > after_id
+    return df.where(is_pending).orderBy(ids).limit(size)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions import dates
-from sluicebox.functions.base import ColumnLike, first_match
-from sluicebox.functions.text import matches
+from sluicebox.functions.base import ColumnLike, first_match, literal_map
+from sluicebox.functions.text import empty_to_null, matches
 from sluicebox.operators.columns import computed_once
 
 PORTUGUESE_MONTHS = (
@@ -72,21 +72,23 @@ def with_free_date(df: DataFrame, text: ColumnLike, name: str) -> DataFrame:
     """
     could_start = F.rlike(text, F.lit(rf"(?iu)\A(?:[0-9]|{_MONTH}\b|{_WEEKDAY})"))
     lowered = computed_once(df, "_text", F.when(could_start, F.lower(text)))
-    bare = lowered.withColumn("_bare", F.regexp_replace("_text", f"{_WEEKDAY}|{_TIME}|{_FILLER}", ""))
+    trimmings = f"{_WEEKDAY}|{_TIME}|{_FILLER}"
+    bare = lowered.withColumn("_bare", F.regexp_replace("_text", trimmings, ""))
     in_order = first_match(
         (matches("_bare", order), F.regexp_replace("_bare", rf"\A{order}\z", pieces))
         for order, pieces in _ORDERS
     )
     split = bare.withColumn("_pieces", F.split(in_order, " "))
-    return split.withColumn(name, _checked_date("_pieces", "_text")).drop("_text", "_bare", "_pieces")
+    dated = split.withColumn(name, _checked_date("_pieces", "_text"))
+    return dated.drop("_text", "_bare", "_pieces")
 
 
 def _checked_date(pieces: str, text: str) -> Column:
-    year_text, month_text, day_text = (F.nullif(F.get(pieces, index), F.lit("")) for index in range(3))
+    year_text, month_text, day_text = (empty_to_null(F.get(pieces, index)) for index in range(3))
     written_year, day = year_text.cast("int"), day_text.cast("int")
     century = F.when(written_year < CENTURY_PIVOT, 2000).otherwise(1900)
     year = F.when(F.length(year_text) == 2, written_year + century).otherwise(written_year)
-    month_numbers = F.create_map(*(F.lit(item) for pair in _MONTH_NUMBERS.items() for item in pair))
+    month_numbers = literal_map(_MONTH_NUMBERS, "int")
     month = F.coalesce(month_numbers[F.substring(month_text, 1, 3)], month_text.try_cast("int"))
 
     some_year = F.coalesce(year, F.lit(_ANY_YEAR))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.base import or_else
 from sluicebox.functions.numbers import percent
 from sluicebox.functions.patterns import value_pattern, warehouse_type
-from sluicebox.functions.text import MISSING_WORDS, trim, words_to_null
+from sluicebox.functions.text import MISSING_WORDS, is_one_of, trim_cell
 from sluicebox.operators.aggregates import ordered_list
 from sluicebox.operators.columns import computed_once, to_cells
 from sluicebox.operators.ranking import top_rows
@@ -20,10 +20,11 @@ SAMPLE_SIZE = 20
 
 
 def classify(cells: DataFrame, detector: Callable[[Column], Column] = value_pattern) -> DataFrame:
-    """Add to rows with a text ``cell`` its trimmed ``value`` (null if missing) and its ``pattern``."""
+    """Add to each text ``cell`` its trimmed ``value`` (null if missing) and its ``pattern``."""
     value = F.col("value")
-    trimmed = cells.withColumn("value", trim(words_to_null("cell", MISSING_WORDS)))
-    return trimmed.withColumn("pattern", F.when(value.isNull(), NULL_PATTERN).otherwise(detector(value)))
+    present = F.when(~is_one_of("cell", MISSING_WORDS), trim_cell("cell"))
+    pattern = F.when(value.isNull(), NULL_PATTERN).otherwise(detector(value))
+    return cells.withColumn("value", present).withColumn("pattern", pattern)
 
 
 def loaded_pattern(value: Column) -> Column:
@@ -67,18 +68,26 @@ def infer_types(cells: DataFrame, by: Sequence[str] = (), order_by: str | None =
 
 def infer_schema(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The warehouse type of each column, in the order given."""
-    found = dict(infer_types(to_cells(df, columns)).select("column_name", "final_type").collect())
+    types = infer_types(to_cells(df, columns).dropna(subset="cell"))
+    found = dict(types.select("column_name", "final_type").collect())
     return {name: found.get(name, "STRING") for name in columns}
 
 
+def schemas(types: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group with ``fields``: its columns' names and final types, in the order given."""
+    field = F.struct(F.col("column_name").alias("name"), F.col("final_type").alias("type"))
+    position = F.array_position(F.lit(list(columns)), F.col("column_name"))
+    return types.groupBy(*by).agg(ordered_list(field, position).alias("fields"))
+
+
 def with_samples(types: DataFrame, cells: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
     """Add to a stored result of :func:`infer_types` the first values that do not fit, as a list."""
     keys = [*by, "column_name"]
     mixed = types.where(F.col("inconsistent") > 0).select(*keys, F.col("pattern").alias("expected"))
     # Joining first leaves only the cells of mixed columns to be classified again.
-    candidates = cells.where(~F.col("cell").isin(*MISSING_WORDS)).join(mixed, keys)
-    values = computed_once(candidates, "value", trim("cell"))
+    candidates = cells.where(~is_one_of("cell", MISSING_WORDS)).join(mixed, keys)
+    values = computed_once(candidates, "value", trim_cell("cell"))
     misfits = values.where(loaded_pattern(F.col("value")) != F.col("expected"))
-    first = top_rows(misfits.select(*keys, order_by, "value"), keys, [order_by], SAMPLE_SIZE, "_nth")
+    first = top_rows(misfits, keys, [order_by], SAMPLE_SIZE, "_nth")
     samples = first.groupBy(*keys).agg(ordered_list("value", "_nth").alias("samples"))
     return types.join(samples, keys, "left").withColumn("samples", F.coalesce("samples", F.array()))

@@ -40,7 +40,9 @@ def flatten(df: DataFrame, first_index: int = 1, spread_lists: bool = True) -> D
     return df
 
 
-def _parts(field: StructField, lengths: dict[str, int], first_index: int) -> Iterator[tuple[str, Column]]:
+def _parts(
+    field: StructField, lengths: dict[str, int], first_index: int
+) -> Iterator[tuple[str, Column]]:
     name, value = field.name, named(field.name)
     if isinstance(field.dataType, StructType):
         yield from ((f"{name}_{member}", value[member]) for member in field.dataType.names)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.base import named, or_else
 from sluicebox.functions.numbers import finite, floating, percent
-from sluicebox.functions.text import is_filled, trim
+from sluicebox.functions.text import is_filled, trim_cell
 from sluicebox.operators.columns import to_cells
 from sluicebox.operators.ranking import running, top_rows
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint, materialize
 
 # Fill rates, in percent, from which a column is rated 'good' and 'warn'.
 GOOD_FILL = 90
@@ -23,13 +23,15 @@ SKETCH_BITS = 14
 
 def cell_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """How many ``rows`` of each group hold each ``cell``, null included, in each column."""
-    return to_cells(df, columns, by).groupBy(*by, "column_name", "cell").agg(F.count("*").alias("rows"))
+    cells = to_cells(df, columns, by)
+    return cells.groupBy(*by, "column_name", "cell").agg(F.count("*").alias("rows"))
 
 
 def column_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fill rate with its band and rank, exact distinct values, duplicates and emptiness."""
     has_value = F.col("cell").isNotNull()
-    totals = cell_counts(df, columns, by).groupBy(*by, "column_name").agg(
+    counts = cell_counts(df, columns, by)
+    totals = counts.groupBy(*by, "column_name").agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(has_value, F.col("rows")).otherwise(0)).alias("filled"),
         F.count("cell").alias("distinct_values"),
@@ -55,7 +57,9 @@ def column_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     )
 
 
-def frequent_values(df: DataFrame, columns: Sequence[str], by: Sequence[str], count: int) -> DataFrame:
+def frequent_values(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], count: int
+) -> DataFrame:
     """Each column's ``count`` most frequent values, with ``place``, ``rows`` and ``share``.
 
     Null is no value, but its rows count in the share.
@@ -69,9 +73,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], by: Sequence[str], co
 def numeric_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Count, share, mean, exact median, extremes and total of the cells that are finite numbers."""
     keys = [*by, "column_name"]
-    cells = to_cells(df, columns, by).withColumn("cell", trim("cell"))
+    cells = to_cells(df, columns, by).withColumn("cell", trim_cell("cell"))
     read = cells.withColumn("number", floating("cell"))
-    histogram = materialize(read.groupBy(*keys, finite("number").alias("number")).count())
+    histogram = checkpoint(read.groupBy(*keys, finite("number").alias("number")).count())
     weight = F.when(F.col("number").isNotNull(), F.col("count"))
     totals = materialize(
         histogram.groupBy(*keys).agg(
@@ -82,7 +86,8 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
             F.sum(F.col("number") * weight).alias("total"),
         )
     )
-    return totals.join(_medians(histogram.dropna(subset="number"), totals, keys), keys, "left").select(
+    medians = _medians(histogram.dropna(subset="number"), totals, keys)
+    return totals.join(medians, keys, "left").select(
         *keys,
         "numbers",
         percent("numbers", "rows").alias("share"),
@@ -95,7 +100,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
 
 
 def estimate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column the non-null cells and an estimate of the distinct ones, without shuffling rows."""
+    """Per column the non-null cells and an estimate of the distinct ones. No row is shuffled."""
 
     def measure(name: str) -> Column:
         cell = named(name)
@@ -113,7 +118,8 @@ def estimate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _medians(histogram: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The mean of the one or two numbers whose run of ranks covers the middle of their group."""
     ranked = running(histogram, keys, ["number"], sums={"last_rank": "count"})
-    first_rank = F.col("last_rank") - F.col("count") + 1
-    is_middle = (F.col("last_rank") * 2 >= F.col("numbers")) & (first_rank * 2 <= F.col("numbers") + 2)
+    last_rank, size = F.col("last_rank"), F.col("numbers")
+    first_rank = last_rank - F.col("count") + 1
+    is_middle = (last_rank * 2 >= size) & (first_rank * 2 <= size + 2)
     middle = ranked.join(totals.select(*keys, "numbers"), list(keys)).where(is_middle)
     return middle.groupBy(*keys).agg(F.avg("number").alias("median_value"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.base import ColumnLike, or_else
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint
 
 
 def running(
@@ -22,29 +22,13 @@ def running(
 
     A window over the keys would sort a whole group in one task. Here the table is cut into ordered
     slices of even size, each slice is scanned on its own, and a group that crosses a cut gets the
-    total of its earlier slices carried in. Each cut carries at most one row, which bounds the
-    broadcast. The slices are stored, so that both readers and any retried task see the same cuts.
+    total of its earlier slices carried in. The slices are stored, so that every reader and any
+    retried task see the same cuts.
     """
     sums, maxima = sums or {}, maxima or {}
     in_order = df.repartitionByRange(*keys, *order_by)
-    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
-    piece = F.struct("_slice", *keys).alias("_piece")
-
-    piece_totals = sliced.groupBy("_slice", *keys).agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.max(value).alias(name) for name, value in maxima.items()),
-    )
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in sums),
-        *(F.max(name).over(earlier).alias(name) for name in maxima),
-    )
-    carries = (
-        piece_totals.select(piece, carried.alias("_carry"), F.rank().over(by_slice).alias("_nth"))
-        .where(F.col("_nth") > 1)
-        .drop("_nth")
-    )
+    sliced = checkpoint(in_order.withColumn("_slice", F.spark_partition_id()))
+    pieces = sliced.withColumn("_group", F.struct(*keys))
 
     so_far = (
         Window.partitionBy("_slice", *keys)
@@ -59,8 +43,8 @@ def running(
     results |= {
         name: F.greatest(F.max(value).over(so_far), carry[name]) for name, value in maxima.items()
     }
-    with_carries = sliced.select("*", piece).join(F.broadcast(carries), "_piece", "left")
-    return with_carries.withColumns(results).drop("_slice", "_piece", "_carry")
+    carried = pieces.join(_carries(pieces, sums, maxima), ["_slice", "_group"], "left")
+    return carried.withColumns(results).drop("_slice", "_group", "_carry")
 
 
 def number_rows(
@@ -80,3 +64,28 @@ def top_rows(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return df.withColumn(name, place).where(F.col(name) <= count)
+
+
+def _carries(
+    pieces: DataFrame, sums: Mapping[str, ColumnLike], maxima: Mapping[str, ColumnLike]
+) -> DataFrame:
+    """What each slice inherits. Only a slice's last group can continue in the next one.
+
+    Both broadcasts and both windows have one row per slice, whatever the size of the table.
+    """
+    last_groups = pieces.groupBy("_slice").agg(F.max("_group").alias("_group"))
+    tails = (
+        pieces.join(F.broadcast(last_groups), ["_slice", "_group"], "left_semi")
+        .groupBy("_slice", "_group")
+        .agg(
+            *(F.sum(value).alias(name) for name, value in sums.items()),
+            *(F.max(value).alias(name) for name, value in maxima.items()),
+        )
+    )
+    through_here = Window.partitionBy("_group").orderBy("_slice")
+    totals = F.struct(
+        *(F.sum(name).over(through_here).alias(name) for name in sums),
+        *(F.max(name).over(through_here).alias(name) for name in maxima),
+    )
+    linked = tails.withColumn("_next", F.lead("_slice").over(Window.orderBy("_slice")))
+    return F.broadcast(linked.select("_next", "_group", totals).toDF("_slice", "_group", "_carry"))

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions import cells
-from sluicebox.functions.flatten import CELLS_TYPE, Number, flattener, to_cell
+from sluicebox.functions.cells import CELLS_TYPE, new_cell
+from sluicebox.functions.flatten import Flattener
+from sluicebox.functions.json_text import Verbatim, scalar_text
 from sluicebox.functions.names import slug
 from sluicebox.operators import wide
 from sluicebox.session import run_each
 from sluicebox.sinks.output import Output
 from sluicebox.sources.pages import Envelope, envelopes_of, explode_records, map_records
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint
 
 _ROW_TYPE = pa.struct(
     {
         "table_name": pa.string(),
         "positions": pa.list_(pa.int32()),
-        "id_cell": pa.string(),
+        "row_id": pa.string(),
         "parent_no": pa.int32(),
         "parent_column": pa.string(),
-        "parent_id_cell": pa.string(),
+        "parent_row_id": pa.string(),
         "cells": CELLS_TYPE,
     }
 )
@@ -39,33 +41,36 @@ def split_records(pages: DataFrame, endpoint: str, key: str = "id") -> DataFrame
     where that is empty or 0); and ``cells``, its flattened members. Those include an id and a
     ``<owner's table>_id``, made from the row's place in its page where the source gave none.
     """
-    rows_of = map_records(
-        lambda envelope: _splitter(envelope, endpoint, key), pa.list_(_ROW_TYPE), envelopes_of(endpoint)
+    trees = map_records(
+        lambda envelope: _splitter(envelope, endpoint, key),
+        pa.list_(_ROW_TYPE),
+        envelopes_of(endpoint),
     )
-    records = explode_records(pages.withColumn("_records", rows_of), "_records", "_rows")
     page_columns = [name for name in pages.columns if name != "body"]
-    rows = records.select(*page_columns, "pos", F.posexplode("_rows").alias("_no", "_row"))
-
-    row = F.col("_row")
-    row_id, parent_row_id = cells.as_text(row["id_cell"]), cells.as_text(row["parent_id_cell"])
+    rows = (
+        explode_records(pages.withColumn("_trees", trees), "_trees", "_tree")
+        .select(*page_columns, "pos", F.posexplode("_tree").alias("row_no", "_row"))
+        .select(*page_columns, "pos", "row_no", "_row.*")
+    )
 
-    def link(source_id: Column, number: Column) -> Column:
+    def link(column_name: Column, source_id: str, number: str) -> Column:
         generated = F.concat_ws("-", F.lit("row"), "page_id", "pos", number)
-        return cells.from_string(F.coalesce(source_id, generated))
+        return new_cell(column_name, F.coalesce(source_id, generated))
 
-    own = [F.lit("id"), link(row_id, F.col("_no"))]
-    parent = [row["parent_column"], link(parent_row_id, row["parent_no"])]
-    links = F.when(F.col("_no") == 0, F.create_map(*own)).otherwise(F.create_map(*own, *parent))
-    members = F.map_filter(
-        row["cells"], lambda name, _: (name != "id") & ~name.eqNullSafe(row["parent_column"])
-    )
+    def is_no_link(cell: Column) -> Column:
+        name = cell["column_name"]
+        return (name != "id") & ~name.eqNullSafe(F.col("parent_column"))
+
+    own = link(F.lit("id"), "row_id", "row_no")
+    parent = link(F.col("parent_column"), "parent_row_id", "parent_no")
+    links = F.when(F.col("row_no") == 0, F.array(own)).otherwise(F.array(own, parent))
     return rows.select(
         *page_columns,
-        row["table_name"].alias("table_name"),
-        F.concat_ws(".", "pos", row["positions"].cast("array<string>")).alias("row_path"),
-        row_id.alias("row_id"),
-        parent_row_id.alias("parent_row_id"),
-        F.map_concat(links, members).alias("cells"),
+        "table_name",
+        F.concat_ws(".", "pos", F.col("positions").cast("array<string>")).alias("row_path"),
+        "row_id",
+        "parent_row_id",
+        F.concat(links, F.filter("cells", is_no_link)).alias("cells"),
     )
 
 
@@ -74,56 +79,64 @@ def write_tables(
 ) -> None:
     """Write stored rows as one flat ';' CSV table per ``table_name``, or per one of ``tables``.
 
-    The columns of all tables are found in a single pass.
+    The columns of all tables are found in a single pass. If ``rows`` is stored in table order,
+    each write reads only its own part of them.
     """
-    columns = materialize(wide.filled_columns(rows, by=["table_name"]))
+    columns = checkpoint(wide.filled_columns(rows, by=["table_name"]))
 
     def write(table: str) -> None:
         belongs = F.col("table_name") == table
         out.csv(wide.flat_table(rows.where(belongs), keep, columns.where(belongs)), table)
 
-    run_each(out.spark, write, tables or wide.table_names(rows, "table_name"))
+    run_each(out.spark, write, tables or wide.table_sizes(columns, "table_name"))
 
 
 def _splitter(envelope: Envelope, root_table: str, key: str) -> Callable[[object], list | None]:
-    flatten = flattener(envelope.style)
+    """A function from a record to its rows, as tuples of _ROW_TYPE with the record's own first."""
+    flatten, link_column = Flattener(envelope.style), cache(lambda table: f"{slug(table)}_id")
 
     def split(record: object) -> list[tuple] | None:
         if type(record) is not dict:
             return None
-        record_id = record.get(key)
-        if record_id in (None, "") or (type(record_id) is Number and float(record_id) == 0):
-            record_id = record.get("id")
-        elif key != "id" and isinstance(record.get("id"), str):
-            # The id column is about to hold the key, so the source's own id moves aside.
-            record.setdefault("source_id", record["id"])
         rows = []
         # The queue grows while it is read: each row appends the rows found inside it.
-        queue = [(record, root_table, (), to_cell(record_id), (None, None, None))]
-        for number, (body, table, positions, id_cell, parent) in enumerate(queue):
+        queue = [(record, root_table, (), _take_id(record, key), (None, None, None))]
+        for number, (body, table, positions, row_id, parent) in enumerate(queue):
+            owner = (number, link_column(table), row_id)
             for member, below, child in _detach_children(body):
                 suffix = member.lower().replace(" ", "_").replace("-", "_")
-                owner = (number, f"{slug(table)}_id", id_cell)
-                child_id = to_cell(child.get("id"))
+                child_id = scalar_text(child.get("id"))
                 queue.append((child, f"{table}_{suffix}", positions + below, child_id, owner))
-            rows.append((table, positions, id_cell, *parent, flatten(body)))
+            rows.append((table, positions, row_id, *parent, flatten(body)))
         return rows
 
     return split
 
 
+def _take_id(record: dict, key: str) -> str | None:
+    """The record's ``key``, or its id where that is empty or 0. A displaced id moves aside."""
+    value = record.get(key)
+    if key == "id" or value in (None, "") or (type(value) is Verbatim and float(value) == 0):
+        return scalar_text(record.get("id"))
+    if isinstance(record.get("id"), str):
+        record.setdefault("source_id", record["id"])
+    return scalar_text(value)
+
+
 def _detach_children(body: dict) -> list[tuple[str, tuple[int, ...], dict]]:
-    """Take the lists of objects out of a row; return each object with its key and list positions."""
+    """Take the lists of objects out of a row; return each object with its key and positions."""
     children, containers = [], [(body, ())]
     for container, positions in containers:
         if type(container) is list:
-            inner = enumerate(container, 1)
-            containers += [(item, (*positions, n)) for n, item in inner if type(item) in (dict, list)]
+            for position, item in enumerate(container, 1):
+                if type(item) in (dict, list):
+                    containers.append((item, (*positions, position)))
             continue
         for key, value in list(container.items()):
             if type(value) is list and dict in map(type, value):
-                listed = enumerate(container.pop(key), 1)
-                children += [(key, (*positions, n), item) for n, item in listed if type(item) is dict]
+                for position, item in enumerate(container.pop(key), 1):
+                    if type(item) is dict:
+                        children.append((key, (*positions, position), item))
             elif type(value) in (dict, list):
                 containers.append((value, positions))
     return children

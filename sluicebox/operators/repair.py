@@ -1,82 +1,78 @@
-"""Repairing the values of a text table and loading them as warehouse types."""
+"""Repairing the values of a text table and loading them as the types inferred from it."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions import dates
-from sluicebox.functions.base import ColumnLike, as_column, named
+from sluicebox.functions.base import ColumnLike, named
 from sluicebox.functions.numbers import round_long_decimal
 from sluicebox.functions.patterns import read_as
-from sluicebox.functions.text import NULL_WORDS, trim
+from sluicebox.functions.text import NULL_WORDS, is_one_of, trim, words_to_null
 from sluicebox.operators.columns import computed_once, map_columns
 
 # A load is refused when more of its records than this do not fit the schema.
 BAD_RECORD_BUDGET = 10
-MISFITS = "_misfits"
+MISFITS = "misfits"
 
-_REPAIRS_BY_TYPE = {"DATE": dates.repair_date, "TIMESTAMP": dates.repair_timestamp}
+# Inference accepts these two types by their shape, so only they can fail to load.
+_DATE_REPAIRS = {"DATE": dates.repair_date, "TIMESTAMP": dates.repair_timestamp}
 
 
 def repair_cell(text: ColumnLike) -> Column:
-    """The repair that every cell gets: null words become null and long decimals are rounded."""
-    return F.when(~as_column(text).isin(*NULL_WORDS), round_long_decimal(text))
+    """The repair that any cell may need: null words become null and long decimals are rounded."""
+    return F.when(~is_one_of(text, NULL_WORDS), round_long_decimal(text))
 
 
-def repair_table(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Repair the cells of the columns in ``types``, which stay text.
+def typed_rows(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The table repaired and converted to its inferred ``types``, without its :func:`bad_rows`.
 
-    After :func:`repair_cell`, dates and timestamps are rewritten year first and without zone, and
-    other typed values are trimmed. STRING cells are not trimmed.
+    Besides :func:`repair_cell`, dates and timestamps are read day first and lose their zone.
+    STRING cells are not trimmed.
     """
-    groups = _typed_columns(types)
-    repaired = map_columns(df, list(types), repair_cell)
-    repaired = map_columns(repaired, [name for names in groups.values() for name in names], trim)
-    for type_name, rule in _REPAIRS_BY_TYPE.items():
-        repaired = map_columns(repaired, groups[type_name], rule)
-    return repaired
+    checked = computed_once(_with_misfits(df, types), "_fits", F.array_size("_misfits") == 0)
+    rows = checked.where("_fits")
+    for type_name, columns in _columns_by_type(types).items():
+        if type_name == "STRING":
+            rows = map_columns(rows, columns, repair_cell)
+        elif type_name not in _DATE_REPAIRS:
+            repair = repair_cell if type_name in ("FLOAT64", "NUMERIC") else words_to_null
+            rows = map_columns(rows, columns, repair, trim, partial(read_as, type_name=type_name))
+    return rows.select(*map(named, df.columns))
 
 
-def bad_rows(df: DataFrame, inferred: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and MISFITS of the rows that do not load under types inferred from them.
+def bad_rows(df: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns of the rows that do not load, and their MISFITS such as '2024-02-31'.
 
-    Inference accepts dates and timestamps by their shape, so only those columns need be read.
+    Only the date and timestamp columns are read.
     """
-    dated = {name: kind for name, kind in inferred.items() if kind in _REPAIRS_BY_TYPE}
-    rows = apply_types(repair_table(df.select(*keep, *map(named, dated)), dated), dated)
-    return rows.where(has_misfits()).select(*keep, MISFITS)
-
-
-def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert text columns to their types, and list in MISFITS the values that were lost by it."""
-    typed, lost, converted = df, [F.array().cast("array<string>")], {}
-    groups = _typed_columns(types)
-    for type_name, columns in groups.items():
-        texts, values = f"_texts_{type_name}", f"_values_{type_name}"
-        typed = typed.withColumn(texts, F.array(*map(named, columns)))
-        typed = computed_once(typed, values, _read_all(texts, type_name))
-        lost.append(F.zip_with(texts, values, lambda text, value: F.when(value.isNull(), text)))
-        converted |= {name: F.get(values, index) for index, name in enumerate(columns)}
-    columns = (converted.get(name, named(name)).alias(name) for name in df.columns)
-    return typed.select(*columns, F.array_compact(F.concat(*lost)).alias(MISFITS))
-
-
-def has_misfits() -> Column:
-    """Whether a row of :func:`apply_types` is bad."""
-    return F.array_size(MISFITS) > 0
-
-
-def _read_all(texts: str, type_name: str) -> Column:
-    return F.transform(texts, lambda text: read_as(text, type_name))
-
-
-def _typed_columns(types: Mapping[str, str]) -> dict[str, Sequence[str]]:
+    checked = computed_once(_with_misfits(df, types).select(*keep, "_misfits"), MISFITS, "_misfits")
+    return checked.where(F.array_size(MISFITS) > 0).select(*keep, MISFITS)
+
+
+def _with_misfits(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert the date and timestamp columns, and list the repaired texts that were lost by it."""
+    rows = df.withColumn("_misfits", F.array().cast("array<string>"))
+    for type_name, columns in _columns_by_type(types).items():
+        if type_name in _DATE_REPAIRS:
+            values = F.array(*map(named, columns))
+            lost = F.zip_with("_texts", values, lambda text, value: F.when(value.isNull(), text))
+            rows = (
+                map_columns(rows, columns, words_to_null, trim, _DATE_REPAIRS[type_name])
+                .withColumn("_texts", values)
+                .transform(map_columns, columns, partial(read_as, type_name=type_name))
+                .withColumn("_misfits", F.concat("_misfits", F.array_compact(lost)))
+            )
+    return rows
+
+
+def _columns_by_type(types: Mapping[str, str]) -> dict[str, list[str]]:
     groups = defaultdict(list)
     for name, type_name in types.items():
-        if type_name != "STRING":
-            groups[type_name].append(name)
+        groups[type_name].append(name)
     return groups

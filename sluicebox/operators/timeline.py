@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.columns import union_tagged
-from sluicebox.operators.joins import salted_join
 from sluicebox.operators.ranking import running
 from sluicebox.session import run_each
-from sluicebox.storage import Scratch
+from sluicebox.storage import materialize
 
 _OWNER = ["scope", "owner"]
 _ADDRESS = ["scope", "address"]
@@ -18,6 +17,14 @@ _ADDRESS = ["scope", "address"]
 def events_so_far(probes: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     """For each probe, count the events up to its time at any address of its owner; find the latest.
 
+    Joining probes to events would pair all probes of a busy owner with all events of a busy
+    address. Instead both are placed on timelines, one per owner and one per address, and read off
+    running aggregates. Over each link only the smaller side travels: the owner's probes visit the
+    address's timeline, or the address's events visit the owner's.
+
+    The inputs should be stored tables. They are read more than once, and Spark splits the skewed
+    partitions of a join only between plain scans.
+
     Args:
         probes: ``scope``, ``owner``, ``at`` and a unique ``probe``.
         links: the distinct pairs of ``owner`` and ``address`` in each ``scope``.
@@ -25,34 +32,26 @@ def events_so_far(probes: DataFrame, links: DataFrame, events: DataFrame) -> Dat
 
     Returns:
         ``probe``, ``events`` and ``latest``, which is null if there is no event.
-
-    Joining probes to events would pair all probes of a busy owner with all events of a busy
-    address. Instead both are placed on timelines, one per owner and one per address, and read off
-    running aggregates. Over each link only the smaller side travels: the owner's probes visit the
-    address's timeline, or the address's events visit the owner's.
     """
-    spark = probes.sparkSession
-    with Scratch(spark) as scratch:
-        probes, links, events = run_each(spark, scratch.materialize, [probes, links, events])
-        routes = scratch.materialize(_routes(probes, links, events))
-        visiting_probes = probes.join(routes.where("probes_travel"), _OWNER).drop("owner")
-        visiting_events = events.join(routes.where("NOT probes_travel"), _ADDRESS).drop("address")
-        # 'event' sorts before 'probe', so an event at the very time of a probe counts.
-        entries = union_tagged(
-            {
-                "event": events.unionByName(visiting_events, allowMissingColumns=True),
-                "probe": probes.unionByName(visiting_probes, allowMissingColumns=True),
-            },
-            "kind",
-        )
-        is_event = F.col("kind") == "event"
-        timelines = running(
-            entries.drop("probes_travel"),
-            keys=["scope", "owner", "address"],
-            order_by=["at", "kind", F.xxhash64("event", "probe")],
-            sums={"events": is_event.cast("int")},
-            maxima={"latest": F.when(is_event, F.struct("at", "event"))},
-        )
+    routes = materialize(_routes(probes, links, events))
+    visiting_probes = probes.join(routes.where("probes_travel"), _OWNER).drop("owner")
+    visiting_events = events.join(routes.where("NOT probes_travel"), _ADDRESS).drop("address")
+    # 'event' sorts before 'probe', so an event at the very time of a probe counts.
+    entries = union_tagged(
+        {
+            "event": events.unionByName(visiting_events, allowMissingColumns=True),
+            "probe": probes.unionByName(visiting_probes, allowMissingColumns=True),
+        },
+        "kind",
+    )
+    is_event = F.col("kind") == "event"
+    timelines = running(
+        entries.drop("probes_travel"),
+        keys=["scope", "owner", "address"],
+        order_by=["at", "kind", F.xxhash64("event", "probe")],
+        sums={"events": is_event.cast("int")},
+        maxima={"latest": F.when(is_event, F.struct("at", "event"))},
+    )
     return (
         timelines.where(~is_event)
         .groupBy("probe")
@@ -62,10 +61,13 @@ def events_so_far(probes: DataFrame, links: DataFrame, events: DataFrame) -> Dat
 
 def _routes(probes: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     """The links that have both probes and events, and which of the two is to travel."""
-    probe_counts = probes.groupBy(*_OWNER).agg(F.count("*").alias("probes"))
-    event_counts = events.groupBy(*_ADDRESS).agg(F.count("*").alias("events"))
-    with_probes = salted_join(links, probe_counts, _OWNER, ["address"])
-    with_events = salted_join(links, event_counts, _ADDRESS, ["owner"])
-    return with_probes.join(with_events, links.columns).select(
-        *links.columns, (F.col("probes") <= F.col("events")).alias("probes_travel")
+    counts = [
+        probes.groupBy(*_OWNER).agg(F.count("*").alias("probes")),
+        events.groupBy(*_ADDRESS).agg(F.count("*").alias("events")),
+    ]
+    per_owner, per_address = run_each(links.sparkSession, materialize, counts)
+    return (
+        links.join(per_owner, _OWNER)
+        .join(per_address, _ADDRESS)
+        .select(*links.columns, (F.col("probes") <= F.col("events")).alias("probes_travel"))
     )

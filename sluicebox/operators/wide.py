@@ -1,19 +1,20 @@
-"""Between maps of named values and wide tables whose columns are discovered from the data.
+"""Wide tables whose columns are discovered from the data.
 
-Rows travel as maps, so no step needs to know the columns, and become wide only at the end. The
-only thing that reaches the planning process is the list of column names.
+Rows travel as maps or lists of cells, so no step needs to know the columns, and become wide only at
+the end. The only thing that is collected is the list of column names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
 from sluicebox.functions.base import ColumnLike, named
 from sluicebox.functions.names import NameRule, distinct_names
+from sluicebox.functions.text import is_filled
 from sluicebox.sources.files import text_schema
 
 # The widest table that warehouses accept. Values of further columns are kept together, as JSON.
@@ -22,23 +23,33 @@ OVERFLOW_COLUMN = "_other_columns"
 MAX_TABLES = 10_000
 
 
-def collect_names(ordered: DataFrame, limit: int = MAX_COLUMNS) -> list[str]:
-    """The first column of a frame as a list for :func:`widen`, one longer than fits at most."""
-    return [row[0] for row in ordered.limit(limit + 1).collect()]
+def collect_columns(ordered: DataFrame) -> list[Row]:
+    """The rows of a frame that describes one column in each: at most one more than will fit."""
+    return ordered.limit(MAX_COLUMNS + 1).collect()
 
 
-def map_keys(df: DataFrame, values: ColumnLike) -> list[str]:
-    """The sorted keys that occur in a map column, for :func:`widen`."""
-    keys = df.select(F.explode(F.map_keys(values)).alias("name"))
-    return collect_names(keys.distinct().orderBy("name"))
+def collect_names(ordered: DataFrame) -> list[str]:
+    """:func:`collect_columns` of a frame whose first column holds the names."""
+    return [row[0] for row in collect_columns(ordered)]
 
 
-def table_names(df: DataFrame, column: str) -> list[str]:
-    """The sorted distinct values of a column that says which table each row belongs to."""
-    found = collect_names(df.select(column).distinct().orderBy(column), MAX_TABLES)
-    if len(found) > MAX_TABLES:
+def distinct_texts(df: DataFrame, names: ColumnLike) -> list[str]:
+    """:func:`collect_names` of all the names in a list column, sorted."""
+    found = df.select(F.explode(names).alias("name"))
+    return collect_names(found.distinct().orderBy("name"))
+
+
+def table_sizes(df: DataFrame, column: str) -> dict[str, int]:
+    """The rows per table, from a column that says which table each row belongs to."""
+    sizes = dict(df.groupBy(column).count().orderBy(column).limit(MAX_TABLES + 1).collect())
+    if len(sizes) > MAX_TABLES:
         raise ValueError(f"{column} names more than {MAX_TABLES} tables")
-    return found
+    return sizes
+
+
+def column_number() -> Column:
+    """In a frame with one row per column, the place of ``column_name`` in sorted order."""
+    return F.row_number().over(Window.orderBy("column_name"))
 
 
 def widen(
@@ -70,42 +81,47 @@ def pivot_map(
     df: DataFrame, values: ColumnLike, keep: Sequence[str] = (), label: NameRule = str
 ) -> DataFrame:
     """:func:`widen` with a column for every key that occurs, in sorted order."""
-    return widen(df, values, map_keys(df, values), keep, label)
+    return widen(df, values, distinct_texts(df, F.map_keys(values)), keep, label)
 
 
-def displayed(cell_map: ColumnLike = "cells") -> Column:
-    """A map of cells as a map of the texts that a flat table shows."""
-    return F.transform_values(cell_map, lambda _, cell: cells.display(cell))
+def pivot_cells(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Flattened records with a column for every name that occurs, even an empty one, sorted."""
+    return widen(records, cells.texts_by_name(), distinct_texts(records, "cells.column_name"), keep)
 
 
 def cell_rows(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per entry of the map ``cells``: ``position``, ``column_name`` and ``cell``."""
-    return records.select(*keep, F.posexplode("cells").alias("position", "column_name", "cell"))
+    """One row per cell of flattened records: ``position``, ``cell`` and its ``column_name``."""
+    rows = records.select(*keep, F.posexplode("cells").alias("position", "cell"))
+    return rows.withColumn("column_name", F.col("cell.column_name"))
 
 
-def profile_columns(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def profile_columns(records: DataFrame, by: Sequence[str] = (), **more: Column) -> DataFrame:
     """One row per column of flattened records, in one pass over all of them.
 
-    ``position`` is its earliest place in a record. The counts are ``present`` (not null), ``filled``
-    (not blank), ``numbers`` (JSON numbers) and ``whole`` (whole numbers, also as text).
+    ``position`` is its earliest place in a record. The counts are ``present`` (not null),
+    ``filled`` (not blank), ``whole_numbers`` (among its JSON numbers) and, for each of ``more``,
+    the cells that meet that condition.
     """
     cell = F.col("cell")
+    counts = {
+        "present": cell["text"].isNotNull(),
+        "filled": is_filled(cell["text"]),
+        "whole_numbers": cells.has_type(cell, "number") & cells.is_whole(cell),
+        **more,
+    }
     return (
         cell_rows(records, *by)
         .groupBy(*by, "column_name")
         .agg(
             F.min("position").alias("position"),
-            F.count(cell).alias("present"),
-            F.count_if(cells.is_filled(cell)).alias("filled"),
-            F.count_if(cells.is_number(cell)).alias("numbers"),
-            F.count_if(cells.is_whole(cell)).alias("whole"),
+            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
         )
     )
 
 
-def filled_columns(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def filled_columns(records: DataFrame, by: Sequence[str] = (), **more: Column) -> DataFrame:
     """:func:`profile_columns` without the columns that are blank in every record."""
-    return profile_columns(records, by).where(F.col("filled") > 0)
+    return profile_columns(records, by, **more).where(F.col("filled") > 0)
 
 
 def flat_table(
@@ -121,14 +137,15 @@ def flat_table(
     is written as integers.
     """
     columns = filled_columns(records) if columns is None else columns
-    all_whole = F.least("numbers", "whole") == F.col("present")
     order = ["column_name"] if sort_by_name else ["position", "column_name"]
-    found = columns.orderBy(*order).select("column_name", all_whole).limit(MAX_COLUMNS + 1).collect()
-    integers = [name for name, is_integer in found if is_integer]
+    found = collect_columns(columns.orderBy(*order))
+    if integers := [row.column_name for row in found if row.whole_numbers == row.present]:
+        rewritten = cells.rewrite(
+            "cells", lambda cell: cell["column_name"].isin(integers), _integer_text, "number"
+        )
+        records = records.withColumn("cells", rewritten)
+    return widen(records, cells.texts_by_name(), [row.column_name for row in found], keep)
 
-    def show(name: Column, cell: Column) -> Column:
-        text = cells.display(cell)
-        as_integer = F.when(name.isin(integers), text.try_cast("decimal(38,0)").cast("string"))
-        return F.coalesce(as_integer, text)
 
-    return widen(records, F.transform_values("cells", show), [name for name, _ in found], keep)
+def _integer_text(cell: Column) -> Column:
+    return F.coalesce(cell["text"].try_cast("decimal(38,0)").cast("string"), cell["text"])

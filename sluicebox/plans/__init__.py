@@ -1,7 +1,7 @@
 """The batch jobs, grouped by the data they work on.
 
-A job is a function ``job(spark, data_dir, ...)`` that reads the landed tables below ``data_dir`` and
-returns a DataFrame. Jobs that also write tables take an ``output_dir``; without one they write to a
-new folder on shared storage. A ``.sql`` file beside a job states its result for DuckDB, and the
-tests compare the two.
+A job is a function ``job(spark, data_dir, ...)`` that reads the landed tables below ``data_dir``
+and returns a DataFrame. Jobs that also write tables take an ``output_dir``; without one they write
+to a new folder on shared storage. A ``.sql`` file beside a job states its result for DuckDB, and
+the tests compare the two.
 """

@@ -8,34 +8,40 @@ from pyspark.sql import functions as F
 from sluicebox.functions.base import or_else
 from sluicebox.functions.numbers import MICROS_PER_UNIT, plain_decimal
 from sluicebox.operators.columns import union_tagged
+from sluicebox.operators.dedupe import distinct_then_select
 from sluicebox.operators.timeline import events_so_far
 from sluicebox.plans.contacts.identity import email_key
 from sluicebox.plans.deals.versions import current_deals
 from sluicebox.plans.webhooks.events import event_day
+from sluicebox.session import run_each
 from sluicebox.sources.tables import read_table
 from sluicebox.storage import materialize
 
 
 def campaign_cost_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly social and search spend, converted leads and cost per lead of each campaign.
+    """Give each campaign its monthly social and search spend, converted leads and cost per lead.
 
-    An ad row that was fetched twice and an event that was delivered twice count once.
+    The sources share nothing but the campaign's name. An ad row that was fetched twice and an event
+    that was delivered twice count once.
     """
 
     def named_campaigns(table: str) -> DataFrame:
-        return read_table(spark, data_dir, table).where(F.col("campaign_name") != "")
+        rows = read_table(spark, data_dir, table).drop("row_seq")
+        return rows.where(F.col("campaign_name") != "")
 
-    social = named_campaigns("ad_insights").drop("row_seq").distinct()
-    search = named_campaigns("search_ad_rows").where(F.col("report") == "campaign")
-    converted = named_campaigns("webhook_events").where(F.col("event_type") == "converted")
+    social = distinct_then_select(
+        named_campaigns("ad_insights"), "campaign_name", "date_start", "spend"
+    )
+    search = named_campaigns("search_ad_rows").where(F.col("report") == "campaign").distinct()
+    leads = named_campaigns("webhook_events").where(F.col("event_type") == "converted")
     sides = {
         "social": social.select(
             "campaign_name", F.col("date_start").alias("day"), plain_decimal("spend").alias("spend")
         ),
-        "search": search.drop("row_seq").distinct().select(
+        "search": search.select(
             "campaign_name", F.col("report_date").alias("day"), F.col("cost_micros").cast("double")
         ),
-        "leads": converted.select("campaign_name", event_day().alias("day"), "event_id").distinct(),
+        "leads": leads.select("campaign_name", event_day().alias("day"), "event_id").distinct(),
     }
     months = (
         union_tagged(sides, "side")
@@ -56,26 +62,35 @@ def campaign_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFram
     A touch is an event of the deal's tenant that names a campaign and one of the contact's e-mails.
     Deals without a touch are kept, so the amounts add up to the won total.
     """
-    deals = read_table(spark, data_dir, "deals")
-    current = current_deals(deals, "tenant", "status", "amount", "contact_id", "close_time")
-    won = materialize(current.where(F.col("status") == "won"))
-    emails = (
-        read_table(spark, data_dir, "contacts")
-        .select("tenant", "contact_id", F.explode("emails").alias("email"))
-        .withColumn("email", email_key("email"))
-    )
-    touches = (
-        read_table(spark, data_dir, "webhook_events")
-        .where(F.col("campaign_name") != "")
-        .select("tenant", email_key("email"), "occurred_at", F.struct("event_id", "campaign_name"))
-    )
+    inputs = [
+        _won_deals(read_table(spark, data_dir, "deals")),
+        _contact_emails(read_table(spark, data_dir, "contacts")),
+        _touches(read_table(spark, data_dir, "webhook_events")),
+    ]
+    won, emails, touches = run_each(spark, materialize, inputs)
+    closings = won.select("tenant", "contact_id", "close_time", "deal_id").dropna()
     credited = events_so_far(
-        probes=won.select("tenant", "contact_id", "close_time", "deal_id")
-        .toDF("scope", "owner", "at", "probe")
-        .dropna(),
-        links=emails.toDF("scope", "owner", "address").dropna().distinct(),
-        events=touches.toDF("scope", "address", "at", "event").dropna().distinct(),
+        probes=closings.toDF("scope", "owner", "at", "probe"),
+        links=emails.toDF("scope", "owner", "address"),
+        events=touches.toDF("scope", "address", "at", "event"),
     )
     return won.join(credited, F.col("deal_id") == F.col("probe"), "left").select(
         "deal_id", "tenant", "amount", "latest.*", or_else("events", 0).alias("touches")
     )
+
+
+def _won_deals(deals: DataFrame) -> DataFrame:
+    current = current_deals(deals, "tenant", "status", "amount", "contact_id", "close_time")
+    return current.where(F.col("status") == "won")
+
+
+def _contact_emails(contacts: DataFrame) -> DataFrame:
+    emails = F.explode(F.transform("emails", email_key)).alias("email")
+    return contacts.select("tenant", "contact_id", emails).dropna().distinct()
+
+
+def _touches(events: DataFrame) -> DataFrame:
+    named = events.where(F.col("campaign_name") != "").dropna(subset=["email", "occurred_at"])
+    touch = F.struct("event_id", "campaign_name").alias("touch")
+    keyed = named.select("tenant", email_key("email").alias("email"), "occurred_at", touch)
+    return keyed.dropna(subset="email").distinct()

@@ -21,14 +21,16 @@ FIRST_AD_DAY = date(2025, 1, 1)
 def ad_day_backlog(
     spark: SparkSession, data_dir: str, start: date = FIRST_AD_DAY, today: date = date(2025, 4, 3)
 ) -> DataFrame:
-    """The days from ``start`` through yesterday on which an ad account has no row yet."""
+    """List the days from ``start`` through yesterday on which an ad account has no row yet.
+
+    This is the work list for the next fetch; today is left out because it is not complete.
+    """
     social = read_table(spark, data_dir, "ad_insights").select("account_id", "date_start")
     search = read_table(spark, data_dir, "search_ad_rows").select("account_id", "report_date")
-    channels = {"social": social, "search": search}
-    days = union_tagged(
-        {name: rows.toDF("account_id", "pending_date") for name, rows in channels.items()}, "channel"
-    )
-    return missing_days(days, ["channel", "account_id"], "pending_date", start, today - timedelta(1))
+    columns = ["account_id", "pending_date"]
+    channels = {"social": social.toDF(*columns), "search": search.toDF(*columns)}
+    days, yesterday = union_tagged(channels, "channel"), today - timedelta(1)
+    return missing_days(days, ["channel", "account_id"], "pending_date", start, yesterday)
 
 
 def ad_incremental_restart(
@@ -48,7 +50,8 @@ def ad_incremental_restart(
     """
     out = Output.open(spark, output_dir)
     insights, codes = read_table(spark, data_dir, "ad_insights"), CodeBook.read(spark, data_dir)
-    cutoff = insights.where(F.col("date_start") > first_run_through).agg(F.min("row_seq")).first()[0]
+    later_days = insights.where(F.col("date_start") > first_run_through)
+    (cutoff,) = later_days.agg(F.min("row_seq")).first()
     early = insights if cutoff is None else insights.where(F.col("row_seq") < cutoff)
 
     load_ad_days(early, codes, out, start, first_run_through, run_no=1)
@@ -67,5 +70,5 @@ def load_ad_days(
     table = DailyTable(out.spark, out.path("ads_daily"), "date_start")
     rows = daily_ad_rows(insights, codes).withColumn("run_no", F.lit(run_no))
     failed = table.load(rows, days_between(start, through))
-    out.report("ads_daily", run_no=run_no, failed_days=failed)
+    out.report("ads_daily", success=not failed, run_no=run_no, failed_days=failed)
     return table.read(rows.schema)

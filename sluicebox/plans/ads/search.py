@@ -15,7 +15,7 @@ from sluicebox.sinks.output import Output
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.files import SEMICOLON
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint
 
 SEARCH_CHANNEL = "SEARCH"
 NO_KEYWORDS = "NO_KEYWORDS"
@@ -24,17 +24,21 @@ PHYSICAL_LOCATION = "LOCATION_OF_PRESENCE"
 _GROUP_DAY = ["account_id", "ad_group_id", "report_date"]
 
 
-def search_keyword_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_keyword_daily(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export non-search campaigns, and search ad groups once per keyword with its top search term.
 
-    An ad group's metrics are repeated, not divided, on each of its keywords' rows.
+    An ad group's metrics are repeated, not divided, on each of its keywords' rows. Writes one CSV
+    partition of ``search_keywords`` per day, and skips the days that are there already.
     """
     rows = read_table(spark, data_dir, "search_ad_rows")
     report, channel = F.col("report"), F.col("channel_type")
     totals = rows.drop("keyword", "search_term")
     campaigns = totals.where((report == "campaign") & (channel != SEARCH_CHANNEL))
     ad_groups = totals.where((report == "ad_group") & (channel == SEARCH_CHANNEL))
-    per_keyword = salted_join(ad_groups, _keywords(rows), _GROUP_DAY, ["row_seq"], "left").withColumns(
+    fanned_out = salted_join(ad_groups, _keywords(rows), _GROUP_DAY, ["row_seq"], "left")
+    per_keyword = fanned_out.withColumns(
         {"keyword": or_else("keyword", NO_KEYWORDS), "campaign_status": F.lit("ACTIVE")}
     )
     export = per_keyword.unionByName(campaigns, allowMissingColumns=True).select(
@@ -63,7 +67,8 @@ def search_location_daily(
 ) -> DataFrame:
     """Export search ad results by where people were, as city, state and country.
 
-    Each part comes from the row's city code, or from its region code where the city's name lacks it.
+    Each part comes from the row's city code, or else from its region code. Writes one CSV partition
+    of ``search_locations`` per day, and skips the days that are there already.
     """
     rows = read_table(spark, data_dir, "search_ad_rows").where(
         (F.col("report") == "geographic_view") & (F.col("location_type") == PHYSICAL_LOCATION)
@@ -77,11 +82,11 @@ def search_location_daily(
             .withColumn(column, place_parts(column))
             .drop("label")
         )
-    parts = (
-        F.coalesce(F.nullif(f"geo_city.{part}", F.lit(UNKNOWN_PLACE)), f"geo_region.{part}").alias(part)
+    parts = {
+        part: F.coalesce(F.nullif(f"geo_city.{part}", F.lit(UNKNOWN_PLACE)), f"geo_region.{part}")
         for part in PLACE_PARTS
-    )
-    export = rows.select(
+    }
+    export = rows.withColumns(parts).select(
         "row_seq",
         "report_date",
         "account_id",
@@ -99,14 +104,12 @@ def _keywords(rows: DataFrame) -> DataFrame:
     """Each ad group's keywords of a day, with the search term that was shown most for each."""
     is_keyword = F.col("report") == "keyword_view"
     most_shown_then_first = F.struct(or_else("impressions", 0), F.bitwise_not("row_seq"))
+    top_term = F.max_by("search_term", F.when(~is_keyword, most_shown_then_first))
     return (
         rows.where(is_keyword | (F.col("report") == "search_term_view"))
         .dropna(subset=[*_GROUP_DAY, "keyword"])
         .groupBy(*_GROUP_DAY, "keyword")
-        .agg(
-            F.bool_or(is_keyword).alias("is_booked"),
-            F.max_by("search_term", F.when(~is_keyword, most_shown_then_first)).alias("search_term"),
-        )
+        .agg(F.bool_or(is_keyword).alias("is_booked"), top_term.alias("search_term"))
         .where("is_booked")
         .drop("is_booked")
     )
@@ -114,8 +117,8 @@ def _keywords(rows: DataFrame) -> DataFrame:
 
 def _export_by_day(export: DataFrame, out: Output, table: str) -> DataFrame:
     """Write one CSV partition per day that has rows and was not exported before."""
-    rows = materialize(export)
+    rows = checkpoint(export)
     days = [row.report_date for row in rows.select("report_date").distinct().collect()]
     failed = DailyTable(out.spark, out.path(table), "report_date", SEMICOLON).load(rows, days)
-    out.report(table, days=len(days), failed_days=failed)
+    out.report(table, success=not failed, days=len(days), failed_days=failed)
     return rows

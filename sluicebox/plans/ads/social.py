@@ -9,7 +9,7 @@ from sluicebox.functions import arrays
 from sluicebox.functions.numbers import number_or_zero, plain_decimal
 from sluicebox.functions.text import last_segment
 from sluicebox.operators.aggregates import rollup
-from sluicebox.operators.columns import conform, map_columns
+from sluicebox.operators.columns import conform
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.tables import read_table
 
@@ -24,14 +24,14 @@ REPORTED_ACTIONS = (
     "post_engagement",
     "post_reaction",
 )
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A rank error of 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1_000
 
-# Counts are summed exactly, so that cutting the sum to an integer cannot lose one to rounding.
-_EXACT = "decimal(38,18)"
 _ATTRIBUTES = ("account_name", "ad_name", "adset_name", "campaign_name", "objective")
-_ACTION_COUNTS = {f"actions_{name.replace('.', '_')}": name for name in REPORTED_ACTIONS}
-_ACTION_COSTS = {f"cost_per_action_type_{name.replace('.', '_')}": name for name in REPORTED_ACTIONS}
+_ACTION_SUFFIXES = {kind.replace(".", "_"): kind for kind in REPORTED_ACTIONS}
+_ACTION_COUNTS = tuple(f"actions_{suffix}" for suffix in _ACTION_SUFFIXES)
+_ACTION_COSTS = tuple(f"cost_per_action_type_{suffix}" for suffix in _ACTION_SUFFIXES)
 _COUNTS = ("source_rows", "clicks", "impressions", "reach", *_ACTION_COUNTS, "conversion_count")
 _AMOUNTS = ("totalcost", "conversion_value")
 _RATIOS = ("ctr", "frequency", *_ACTION_COSTS)
@@ -47,7 +47,7 @@ DAILY_TABLE_TYPES = {
 
 
 def ad_demographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed daily ads table: one row per account, ad, day, age and gender.
+    """Build the typed daily ads table: one row per account, ad, day, age and gender.
 
     Counts and spend are summed, ratios and unit costs averaged, and names come from the first row
     that has them. Metrics that are missing or not numbers count 0.
@@ -56,69 +56,92 @@ def ad_demographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_custom_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name and total the custom conversions of each ad, day, age and gender that has any."""
+    """Name and total the custom conversions of each ad, day, age and gender that has any.
+
+    Only a row's first custom conversion counts. One without a label is called 'custom_<code>'.
+    """
     insights = read_table(spark, data_dir, "ad_insights")
-    converting = insights.where(F.exists("actions.action_type", _is_custom))
+    converting = insights.where(F.exists("actions", _is_custom))
     totals = rollup(
-        with_custom_conversion(converting, CodeBook.read(spark, data_dir)),
+        converting.withColumns(_conversion_texts()).withColumns(_conversion_numbers()),
         AUDIENCE_KEYS,
         order_by="row_seq",
         sums=["conversion_count", "conversion_value"],
-        firsts=["conversion_name"],
+        firsts=["conversion_code"],
+    )
+    return _as_daily_rows(totals, CodeBook.read(spark, data_dir)).select(
+        *AUDIENCE_KEYS, "conversion_name", "conversion_count", "conversion_value"
     )
-    columns = (*AUDIENCE_KEYS, "conversion_name", "conversion_count", "conversion_value")
-    return conform(totals, {name: DAILY_TABLE_TYPES[name] for name in columns})
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of row spend per account, from mergeable sketches."""
+    """Estimate the median and upper quantiles of row spend per ad account.
+
+    Each task reduces its rows to a small sketch, so even the largest account is never sorted.
+    """
     spends = read_table(spark, data_dir, "ad_insights").withColumn("spend", plain_decimal("spend"))
+    estimates = F.percentile_approx("spend", list(QUANTILES.values()), QUANTILE_ACCURACY)
     summary = spends.groupBy("account_id").agg(
         F.count("spend").alias("numbers"),
         F.min("spend").alias("min_spend"),
         F.max("spend").alias("max_spend"),
-        F.percentile_approx("spend", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
+        *(F.get(estimates, index).alias(name) for index, name in enumerate(QUANTILES)),
     )
-    quantiles = {name: F.get("quantiles", index) for index, name in enumerate(["p50", "p90", "p99"])}
-    return summary.where(F.col("numbers") > 0).withColumns(quantiles).drop("quantiles")
+    return summary.where(F.col("numbers") > 0)
 
 
 def daily_ad_rows(insights: DataFrame, codes: CodeBook) -> DataFrame:
-    """Raw insight rows as rows of DAILY_TABLE_TYPES; those without ad, age or gender are dropped."""
+    """Raw insights as rows of DAILY_TABLE_TYPES; those without ad, age or gender are dropped."""
     texts = {
-        "totalcost": F.col("spend"),
-        **{name: _action_value("actions", kind) for name, kind in _ACTION_COUNTS.items()},
-        **{name: _action_value("cost_per_action_type", kind) for name, kind in _ACTION_COSTS.items()},
+        f"{actions}_{suffix}": _action_value(actions, kind)
+        for actions in ("actions", "cost_per_action_type")
+        for suffix, kind in _ACTION_SUFFIXES.items()
     }
-    metrics = (*texts, "clicks", "impressions", "reach", "ctr", "frequency")
-    rows = with_custom_conversion(insights, codes).withColumns({**texts, "source_rows": F.lit(1)})
+    metrics = (*texts, "totalcost", "clicks", "impressions", "reach", "ctr", "frequency")
+    numbers = {name: number_or_zero(name) for name in metrics}
+    rows = (
+        insights.withColumnRenamed("spend", "totalcost")
+        .withColumns(texts | _conversion_texts())
+        .withColumns(numbers | _conversion_numbers() | {"source_rows": F.lit(1)})
+    )
     totals = rollup(
-        map_columns(rows, metrics, number_or_zero),
-        ["ad_id", "account_id", "date_start", "age", "gender"],
+        rows,
+        [*AUDIENCE_KEYS, "account_id"],
         order_by="row_seq",
         sums=[*_COUNTS, *_AMOUNTS],
         means=_RATIOS,
-        firsts=[*_ATTRIBUTES, "conversion_name"],
+        firsts=[*_ATTRIBUTES, "conversion_code"],
     )
-    return conform(totals, DAILY_TABLE_TYPES)
-
-
-def with_custom_conversion(insights: DataFrame, codes: CodeBook) -> DataFrame:
-    """Add the name, count and worth of each row's first custom conversion; later ones don't count."""
-    custom = F.col("_custom")
-    code = last_segment(custom, ".")
-    found = insights.withColumn("_custom", arrays.first_where("actions.action_type", _is_custom))
-    conversion = {
-        "conversion_name": F.coalesce("_label", F.concat(F.lit("custom_"), code)),
-        "conversion_count": number_or_zero(_action_value("actions", custom), _EXACT),
-        "conversion_value": number_or_zero(_action_value("action_values", custom)),
+    return _as_daily_rows(totals, codes)
+
+
+def _as_daily_rows(totals: DataFrame, codes: CodeBook) -> DataFrame:
+    labelled = codes.attach(totals, "conversion", "conversion_code", label="label")
+    name = F.coalesce("label", F.concat(F.lit("custom_"), "conversion_code"))
+    named = labelled.withColumn("conversion_name", name)
+    return conform(named, DAILY_TABLE_TYPES, zero_filled=["conversion_count", "conversion_value"])
+
+
+def _conversion_texts() -> dict[str, Column]:
+    """The code, count and worth of a row's first custom conversion."""
+    custom = arrays.first_where("actions", _is_custom)
+    return {
+        "conversion_code": last_segment(custom["action_type"], "."),
+        "conversion_count": custom["value"],
+        "conversion_value": _action_value("action_values", custom["action_type"]),
+    }
+
+
+def _conversion_numbers() -> dict[str, Column]:
+    # Counts are summed exactly, so that cutting the sum to an integer cannot lose one to rounding.
+    return {
+        "conversion_count": plain_decimal("conversion_count", "decimal(38,18)"),
+        "conversion_value": plain_decimal("conversion_value"),
     }
-    named = codes.attach(found, "conversion", code, _label="label")
-    return named.withColumns(conversion).drop("_custom", "_label")
 
 
-def _is_custom(action_type: Column) -> Column:
-    return action_type.startswith(CUSTOM_CONVERSION_PREFIX)
+def _is_custom(action: Column) -> Column:
+    return action["action_type"].startswith(CUSTOM_CONVERSION_PREFIX)
 
 
 def _action_value(actions: str, action_type: Column | str) -> Column:

@@ -19,15 +19,19 @@ LIST_SEPARATOR = "; "
 
 
 def contact_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each contact once, from its first row, with clean text and its e-mails and phones."""
+    """Export each contact once, from its first row, with clean text and its e-mails and phones.
+
+    No text is null or spans lines, so the table opens cleanly in a spreadsheet. Writes ``contacts``
+    and reports how many rows were removed as repeats or for having no id.
+    """
     out = Output.open(spark, output_dir)
     rows = read_table(spark, data_dir, "contacts").select(
         "contact_id", "row_seq", "tenant", "full_name", "notes", "emails", "phones"
     )
-    contacts = keep_first(rows.where(has_id("contact_id")), ["contact_id"], ["row_seq"]).withColumns(
-        {"addresses": arrays.non_empty("emails"), "numbers": arrays.non_empty("phones.phone")}
-    )
+    contacts = keep_first(rows.where(has_id("contact_id")), ["contact_id"], ["row_seq"])
+    emails, phones = arrays.non_empty("emails"), arrays.non_empty("phones.phone")
     first_phone = arrays.first("phones")
+    chat_phones = F.filter("phones", lambda phone: phone["has_chat"])
     export = contacts.select(
         "contact_id",
         "tenant",
@@ -36,21 +40,26 @@ def contact_export(spark: SparkSession, data_dir: str, output_dir: str | None =
         or_else(arrays.first("emails"), "").alias("primary_email"),
         or_else(first_phone["phone"], "").alias("primary_phone"),
         or_else(first_phone["kind"], "").alias("primary_phone_type"),
-        arrays.joined("addresses", LIST_SEPARATOR).alias("all_emails"),
-        arrays.joined("numbers", LIST_SEPARATOR).alias("all_phones"),
-        arrays.length("addresses").alias("emails_count"),
-        arrays.length("numbers").alias("phones_count"),
-        arrays.length(F.filter("phones", lambda phone: phone["has_chat"])).alias("chat_phones_count"),
+        arrays.joined(emails, LIST_SEPARATOR).alias("all_emails"),
+        arrays.joined(phones, LIST_SEPARATOR).alias("all_phones"),
+        arrays.length(emails).alias("emails_count"),
+        arrays.length(phones).alias("phones_count"),
+        arrays.length(chat_phones).alias("chat_phones_count"),
     )
-    table = out.table(export, "contacts")
-    fetched, kept = run_together(spark, rows.count, table.count)
+    table, fetched = run_together(spark, lambda: out.table(export, "contacts"), rows.count)
+    kept = table.count()
     out.report("contacts", rows=kept, removed_rows=fetched - kept)
     return table
 
 
 def contact_deal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contact's current deals: how many were won, lost, open and closed, and which they are."""
-    deals = current_deals(read_table(spark, data_dir, "deals"), "contact_id", "status", "close_time")
+    """Count each contact's won, lost, open and closed deals, and list their ids and outcomes.
+
+    A deal counts in its latest version, and is open unless that is won or lost. Contacts without
+    deals are kept.
+    """
+    versions = read_table(spark, data_dir, "deals")
+    deals = current_deals(versions, "contact_id", "status", "close_time")
     status = F.col("status")
     outcome = F.when(status == "won", "Won").when(status == "lost", "Lost").otherwise("Open")
     texts = {"deal_ids": F.col("deal_id").cast("string"), "deal_win_statuses": outcome}
@@ -73,7 +82,11 @@ def contact_deal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_value_cleaning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean each contact row's tax id, first phone and client flag, and count the changed tax ids."""
+    """Clean each contact row's tax id, first phone and client flag.
+
+    Punctuation would keep these columns from being compared or typed. Reports how many tax ids
+    changed.
+    """
     out = Output.open(spark, output_dir)
     contacts = read_table(spark, data_dir, "contacts").withColumn("cpf_clean", text.tax_id("cpf"))
     cleaned = contacts.select(

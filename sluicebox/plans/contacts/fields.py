@@ -10,7 +10,7 @@ from sluicebox.operators import wide
 from sluicebox.operators.aggregates import join_in_order
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint, materialize
 
 NAMING_RULES = (
     names.plain_name,
@@ -22,7 +22,10 @@ NAMING_RULES = (
 
 
 def key_name_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the column name that each field label gets under each source's naming rule."""
+    """Show the column name that each field label gets under each source's naming rule.
+
+    Existing tables were named by different rules; this shows where they agree and what collides.
+    """
     labels = read_table(spark, data_dir, "contacts").select(
         F.explode("custom_fields.label").alias("label")
     )
@@ -35,11 +38,13 @@ def key_name_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contact_field_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def contact_field_pivot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pivot label and value pairs into a column per label, joining repeats in arrival order.
 
     Of labels that give the same column name only the first in code point order is used. Writes the
-    wide table and returns its filled cells.
+    wide table ``contact_fields`` and returns its filled cells.
     """
     entries = (
         read_table(spark, data_dir, "contacts")
@@ -54,7 +59,7 @@ def contact_field_pivot(spark: SparkSession, data_dir: str, output_dir: str | No
 
     cell_key = ["contact_id", "column_name"]
     named = entries.join(columns, "label")
-    cells = materialize(
+    cells = checkpoint(
         join_in_order(named, cell_key, ["row_seq", "position"], {"field_value": "value"}, " ")
     )
     fields = F.map_from_entries(F.collect_list(F.struct("column_name", "field_value")))

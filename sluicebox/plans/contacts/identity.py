@@ -11,11 +11,14 @@ from sluicebox.operators.components import connected_components
 from sluicebox.operators.joins import salted_join
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import Scratch
+from sluicebox.storage import checkpoint
 
 # What sales staff type when a form demands an e-mail and they have none.
 PLACEHOLDER_EMAIL = "sem.email@nenhum.example"
 
+_IDENTIFIER = ["tenant", "kind", "identifier"]
+_CLUSTER = ["tenant", "cluster_id"]
+
 
 def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each tenant's contacts into people, following shared e-mails and phones to any length.
@@ -23,22 +26,20 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     A cluster is named after its smallest contact id. Placeholders link nobody.
     """
     contacts = read_table(spark, data_dir, "contacts").dropna(subset="contact_id")
-    with Scratch(spark) as scratch:
-        holdings = scratch.materialize(_identifiers(contacts))
-        # Linking every holder to the first one gives a star per identifier instead of all pairs.
-        shared = (
-            holdings.groupBy("tenant", "kind", "identifier")
-            .agg(F.min("contact_id").alias("first_holder"), F.max("contact_id").alias("last_holder"))
-            .where(F.col("first_holder") < F.col("last_holder"))
-        )
-        edges = salted_join(holdings, shared, ["tenant", "kind", "identifier"], ["row_seq"])
-        followers = connected_components(edges, "tenant", "contact_id", "first_holder")
-
-    followers = followers.toDF("tenant", "contact_id", "cluster_id")
-    sizes = followers.groupBy("tenant", "cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = salted_join(followers, sizes, ["tenant", "cluster_id"], ["contact_id"]).unionByName(
-        sizes.withColumn("contact_id", F.col("cluster_id"))
+    holdings = checkpoint(_identifiers(contacts))
+    # Linking every holder to the first one gives a star per identifier instead of all pairs.
+    shared = (
+        holdings.groupBy(*_IDENTIFIER)
+        .agg(F.min("contact_id").alias("first_holder"), F.max("contact_id").alias("last_holder"))
+        .where(F.col("first_holder") < F.col("last_holder"))
     )
+    edges = salted_join(holdings, shared, _IDENTIFIER, ["row_seq"])
+    components = connected_components(edges, "tenant", "contact_id", "first_holder")
+
+    followers = components.toDF("tenant", "contact_id", "cluster_id")
+    sizes = followers.groupBy(*_CLUSTER).agg((F.count("*") + 1).alias("cluster_size"))
+    leaders = sizes.withColumn("contact_id", F.col("cluster_id"))
+    clustered = salted_join(followers, sizes, _CLUSTER, ["contact_id"]).unionByName(leaders)
     nodes = contacts.select("tenant", "contact_id").distinct()
     return nodes.join(clustered, ["tenant", "contact_id"], "left").select(
         "tenant",
@@ -48,8 +49,14 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def phone_contact_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """For every phone in the incoming events, whether the tenant already has a contact with it."""
+def phone_contact_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check for every phone in the incoming events whether the tenant has a contact with it.
+
+    Sales staff use this to avoid creating a contact twice. Phones compare by their digits, and the
+    earliest matching contact is shown. Writes the table ``phone_checks``.
+    """
     key = ["tenant", "phone_digits"]
     seen = (
         read_table(spark, data_dir, "webhook_events")
@@ -92,8 +99,7 @@ def _identifiers(contacts: DataFrame) -> DataFrame:
     """One row per e-mail and phone of a contact row; ``kind`` keeps the two from matching."""
     lists = F.array(F.transform("emails", email_key), F.transform("phones.phone", phone_key))
     return (
-        contacts.select("tenant", "contact_id", "row_seq", F.posexplode(lists).alias("kind", "list"))
-        .withColumn("identifier", F.explode("list"))
+        contacts.select("*", F.posexplode(lists).alias("kind", "list"))
+        .select("tenant", "contact_id", "row_seq", "kind", F.explode("list").alias("identifier"))
         .dropna(subset="identifier")
-        .drop("list")
     )

@@ -19,18 +19,26 @@ from sluicebox.sources.tables import read_table
 
 
 def duplicate_name_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the names that occur more than once among each tenant's contact rows."""
+    """Rank the names that occur more than once among each tenant's contact rows.
+
+    ``distinct_contacts`` tells a contact that was entered twice from one that was fetched twice.
+    """
     repeated = (
         read_table(spark, data_dir, "contacts")
         .dropna(subset="full_name")
         .groupBy("tenant", "full_name")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("contact_id").alias("distinct_contacts"))
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("contact_id").alias("distinct_contacts"),
+        )
         .where(F.col("occurrences") > 1)
     )
     return number_rows(repeated, ["tenant"], [F.desc("occurrences"), "full_name"], "place")
 
 
-def name_prefix_buckets(spark: SparkSession, data_dir: str, result_limit: int = 10_000) -> DataFrame:
+def name_prefix_buckets(
+    spark: SparkSession, data_dir: str, result_limit: int = 10_000
+) -> DataFrame:
     """Size the two-character name searches that fetch contacts, and flag those the source cuts off.
 
     Names that no such search finds are counted under 'other'.
@@ -54,9 +62,13 @@ def name_prefix_buckets(spark: SparkSession, data_dir: str, result_limit: int =
 def contacts_daily_running_total(
     spark: SparkSession, data_dir: str, since: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """New contact rows per tenant and day with a running total; undated ones come last, as 'unknown'."""
-    contacts = computed_once(read_table(spark, data_dir, "contacts"), "day", written_day("date_added"))
-    days = contacts.where(since_or_undated("day", since)).groupBy("tenant", "day").count()
+    """Count new contact rows per tenant and day from ``since`` on, with a running total.
+
+    Rows without a readable date may be recent, so they are kept and come last, as 'unknown'.
+    """
+    contacts = read_table(spark, data_dir, "contacts")
+    dated = computed_once(contacts, "day", written_day("date_added"))
+    days = dated.where(since_or_undated("day", since)).groupBy("tenant", "day").count()
     # The windows run over a tenant's days, not its contacts.
     tenant = Window.partitionBy("tenant")
     return days.select(

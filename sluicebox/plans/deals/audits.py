@@ -31,7 +31,10 @@ ENOUGH_RATIO = 0.2
 
 
 def orphan_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes and contact ids in deals that their lookup lacks, with the deals affected."""
+    """List the codes and contact ids in deals that their lookup lacks, with the deals affected.
+
+    These are the values that the exports can give no name.
+    """
     deals = read_table(spark, data_dir, "deals")
     contacts = read_table(spark, data_dir, "contacts").select("contact_id").distinct()
     with_contact = deals.dropna(subset="contact_id")
@@ -41,13 +44,20 @@ def orphan_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which column of each tenant's deals holds stages, by its overlap with the stage codes."""
+    """Find which column of each tenant's deals holds stages, by its overlap with the stage codes.
+
+    Tenants rename and reuse fields, so the values decide and the names play no part.
+    """
+    deals = read_table(spark, data_dir, "deals")
     stages = CodeBook.read(spark, data_dir).of("stage").select("code")
-    return find_code_column(read_table(spark, data_dir, "deals"), STAGE_CANDIDATES, stages, "tenant")
+    return find_code_column(deals, STAGE_CANDIDATES, stages, "tenant")
 
 
 def stage_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each funnel's stages in order, with duplicate order numbers, gaps and open deals."""
+    """List each funnel's stages in order, with duplicate order numbers, gaps and open deals.
+
+    The open deals show how much would move if a badly numbered stage were changed.
+    """
     current = current_deals(read_table(spark, data_dir, "deals"), "stage_id", "status", "amount")
     waiting = (
         current.where(F.col("status") == "open")
@@ -78,7 +88,9 @@ def orphan_codes(deals: DataFrame, codes: CodeBook, kinds: Mapping[str, str]) ->
     return _affected_deals(with_kind.join(known, ["kind", "cell"], "left_anti"))
 
 
-def find_code_column(df: DataFrame, candidates: Sequence[str], codes: DataFrame, by: str) -> DataFrame:
+def find_code_column(
+    df: DataFrame, candidates: Sequence[str], codes: DataFrame, by: str
+) -> DataFrame:
     """Per group and candidate column, how its distinct values overlap the distinct ``codes``.
 
     The group's first candidate that ``qualifies`` is ``chosen``.

@@ -23,9 +23,9 @@ from sluicebox.sinks.output import Output
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.files import QUOTE_ALL
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import Scratch, materialize
+from sluicebox.storage import checkpoint
 
-log = logging.getLogger("sluicebox")
+log = logging.getLogger(__name__)
 
 # Deal statuses as the Portuguese reports show them.
 STATUS_NAMES = {"open": "aberto", "won": "ganho", "lost": "perdido", "deleted": "excluido"}
@@ -43,7 +43,8 @@ _PRODUCT_COLUMNS = {
 def deal_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every deal row its funnel, stage, translated status and first five products.
 
-    Also writes the funnel, stage and product tables, and warns of stage codes the lookup lacks.
+    Writes the CSV tables ``deals``, ``deal_products``, ``funnels`` and ``stages``, and warns of
+    stage codes that the lookup lacks.
     """
     out = Output.open(spark, output_dir)
     deals, codes = read_table(spark, data_dir, "deals"), CodeBook.read(spark, data_dir)
@@ -67,7 +68,7 @@ def deal_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None =
     def warn_of_unknown_stages() -> None:
         unknown = out.table(orphan_codes(deals, codes, {"stage_id": "stage"}), "unknown_stages")
         if count := unknown.count():
-            log.warning("%d stage codes are not in the lookup: %s", count, out.path("unknown_stages"))
+            log.warning("%d stage codes are unknown; see %s", count, out.path("unknown_stages"))
 
     run_together(
         spark,
@@ -80,10 +81,13 @@ def deal_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None =
     return enriched
 
 
-def deal_tags_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deal_tags_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export deal rows with origin, origin group, lost reason and their contact's tags.
 
-    The written table has a column for every tag; the result shows the first three and their number.
+    The CSV table ``deal_tags`` has a column for every tag; the result shows the first three and
+    their number.
     """
     codes = CodeBook.read(spark, data_dir)
     contact_key = ["tenant", "contact_id"]
@@ -91,13 +95,14 @@ def deal_tags_export(spark: SparkSession, data_dir: str, output_dir: str | None
         *contact_key, "row_seq", F.array_compact("tags").alias("tags")
     )
     contacts = keep_first(contact_tags, contact_key, ["row_seq"]).drop("row_seq")
-    deals = salted_join(read_table(spark, data_dir, "deals"), contacts, contact_key, ["row_seq"], "left")
+    deals = read_table(spark, data_dir, "deals")
+    deals = salted_join(deals, contacts, contact_key, ["row_seq"], "left")
     deals = codes.attach(deals, "origin", "origin_id", origin_name="label", group_id="parent_code")
     deals = codes.attach(deals, "origin_group", "group_id", group_name="label")
     deals = codes.attach(deals, "lost_reason", "lost_reason_id", lost_reason="label")
 
     fixed = ["row_seq", "deal_id", "contact_id", "origin_name", "group_name", "lost_reason"]
-    tagged = materialize(deals.select(*fixed, "tags"))
+    tagged = checkpoint(deals.select(*fixed, "tags"))
 
     def with_tag_columns(count: int) -> DataFrame:
         tags = arrays.numbered_columns("tags", {"tag": None}, count)
@@ -111,9 +116,10 @@ def deal_tags_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def deal_products_wide_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export each deal once, with a block of columns per product, as many as the longest list needs.
+    """Export each deal once, with a block of columns for each of its products.
 
-    The result is that table block by block: a row per deal and product, or one numbered 0 without.
+    The CSV table ``deal_products`` is as wide as the longest list needs. The result is that table
+    block by block: a row per deal and product, or one numbered 0 without.
     """
     deals = read_table(spark, data_dir, "deals").select("deal_id", "row_seq", "title", "products")
     products = F.transform(
@@ -125,13 +131,13 @@ def deal_products_wide_export(
             product["item_price"].alias("product_price"),
         ),
     )
-    unique = materialize(
+    unique = checkpoint(
         keep_first(deals.where(has_id("deal_id")), ["deal_id"], ["row_seq"]).select(
             "deal_id", export_text("title").alias("deal_name"), products.alias("products")
         )
     )
-    block = ["product_id", *_PRODUCT_COLUMNS]
-    blocks = arrays.numbered_columns("products", dict(zip(block, block)), longest_list(unique, "products"))
+    block = {name: name for name in ("product_id", *_PRODUCT_COLUMNS)}
+    blocks = arrays.numbered_columns("products", block, longest_list(unique, "products"))
     table = unique.select("deal_id", "deal_name", *blocks)
     Output.open(spark, output_dir).csv(table, "deal_products")
     return unique.select("*", F.posexplode_outer("products").alias("index", "product")).select(
@@ -151,10 +157,9 @@ def deal_flat_export(
     Columns that match ``unwanted`` or are empty are dropped, and whole numbers become integers.
     """
     current = current_deals(read_table(spark, data_dir, "deals"))
-    with Scratch(spark) as scratch:
-        deals = scratch.materialize(nested.rename_fields(columns.drop_matching(current, unwanted)))
-        table = columns.narrow_to_integers(columns.drop_empty_columns(nested.flatten(deals)))
-        return Output.open(spark, output_dir).table(table, "deals_flat")
+    deals = checkpoint(nested.rename_fields(columns.drop_matching(current, unwanted)))
+    table = columns.narrow_to_integers(columns.drop_empty_columns(nested.flatten(deals)))
+    return Output.open(spark, output_dir).table(table, "deals_flat")
 
 
 def recent_deals_export(
@@ -167,6 +172,7 @@ def recent_deals_export(
     """Export the deal rows added in the last ``months`` months, with names instead of codes.
 
     A code without a name, or of an inactive user, is shown as it is. The funnel is the stage's.
+    Writes the fully quoted CSV table ``recent_deals``.
     """
     codes = CodeBook.read(spark, data_dir)
     deals = read_table(spark, data_dir, "deals")

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.base import or_else
 from sluicebox.functions.dates import utc_date
 from sluicebox.operators.calendars import month_windows
 from sluicebox.operators.ranking import number_rows
@@ -16,7 +15,10 @@ from sluicebox.storage import materialize
 
 
 def deal_keyset_pages(spark: SparkSession, data_dir: str, page_size: int = 200) -> DataFrame:
-    """Cut each tenant's distinct deal ids into ordered pages, each with the id it resumes after."""
+    """Cut each tenant's distinct deal ids into ordered pages, each with the id it resumes after.
+
+    Unlike an offset, that id stays valid when deals are added or removed during an export.
+    """
     ids = read_table(spark, data_dir, "deals").select("tenant", "deal_id").dropna().distinct()
     numbered = number_rows(ids, ["tenant"], ["deal_id"], "rank")
     own_page = F.floor((F.col("rank") - 1) / page_size) + 1
@@ -39,7 +41,10 @@ def deal_keyset_pages(spark: SparkSession, data_dir: str, page_size: int = 200)
 def month_window_backfill(
     spark: SparkSession, data_dir: str, end: date = date(2025, 3, 31), months: int = 3
 ) -> DataFrame:
-    """Plan each tenant's backfill as chained windows from its first deal, with the deals in each."""
+    """Plan each tenant's backfill as chained windows from its first deal on.
+
+    The source limits the period of a request. Each window comes with the deals it will fetch.
+    """
     added = read_table(spark, data_dir, "deals").select(
         "tenant", "deal_id", utc_date("add_time").alias("day")
     )
@@ -57,4 +62,4 @@ def month_window_backfill(
         .agg(F.count_distinct("deal_id").alias("deals"))
     )
     planned = by_month.where(F.col("month") <= F.col("window_start")).drop("month")
-    return planned.join(counts, ["tenant", "window_no"], "left").withColumn("deals", or_else("deals", 0))
+    return planned.join(counts, ["tenant", "window_no"], "left").fillna({"deals": 0})

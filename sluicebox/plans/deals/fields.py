@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions.base import or_else
 from sluicebox.functions.names import rename, slug
 from sluicebox.functions.text import SPACE_CLASS, matches
 from sluicebox.operators import wide
-from sluicebox.operators.aggregates import ordered_list
+from sluicebox.operators.columns import other_columns
 from sluicebox.operators.dedupe import keep_last
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.options import decode_options
 from sluicebox.session import run_together
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
 
 # The field types whose values are ids of dropdown options.
 OPTION_FIELD_TYPES = ("enum", "set", "status", "varchar_options")
@@ -25,7 +23,11 @@ HASHED_KEY = "[0-9a-f]{40}"
 def field_dictionary_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish which column name each field gets and which label each dropdown option has."""
+    """Publish which column name each field gets and which label each dropdown option has.
+
+    Analysts need these to trace a column back to its field. Writes ``field_mapping`` and
+    ``option_mapping``, and returns them joined.
+    """
     fields = read_table(spark, data_dir, "crm_fields")
     columns, options = _publish_dictionary(fields, Output.open(spark, output_dir))
     return columns.drop("field_name").join(options, "field_id", "left")
@@ -36,27 +38,36 @@ def deal_custom_field_decode(
 ) -> DataFrame:
     """Replace deals' hashed field keys with names, and option ids with labels.
 
-    An id that the field's own options lack is looked up among all fields' options, and otherwise
-    stays. Writes the deals with a column per field, and returns a row per deal row and field.
+    An id that the field's own options lack gets the label from the newest field that has it, and
+    otherwise stays. Writes ``deals`` with a column per field; returns a row per deal row and field.
     """
     out = Output.open(spark, output_dir)
     deals = read_table(spark, data_dir, "deals")
     columns, options = _publish_dictionary(read_table(spark, data_dir, "crm_fields"), out)
-    decoded = materialize(decode_custom_fields(deals, columns, options))
+    deal_fields = columns.where(F.col("entity") == "deal")
+    own = options.join(deal_fields, "field_id")
+    shared = keep_last(options, ["option_id"], ["field_id"])
+    decoded = decode_options(deals, "row_seq", "custom_fields", own, shared)
 
-    in_use = decoded.select("field_key", "column_name").distinct().orderBy("column_name", "field_key")
-    column_of = dict(in_use.limit(wide.MAX_COLUMNS + 1).collect())
-    entries = F.map_from_entries(F.collect_list(F.struct("field_key", "decoded")))
-    base = deals.drop("custom_fields")
-    rows = base.join(decoded.groupBy("row_seq").agg(entries.alias("fields")), "row_seq", "left")
-    out.table(wide.widen(rows, "fields", list(column_of), base.columns, column_of.get), "deals")
-    return decoded.drop("column_name")
+    keys = deals.select(F.explode("custom_fields.field_key").alias("field_key")).dropna().distinct()
+    header = _with_names(keys, deal_fields).orderBy("column_name", "field_key")
+    column_of = {row.field_key: row.column_name for row in wide.collect_columns(header)}
+    standard = other_columns(deals, "custom_fields")
+    table = wide.widen(decoded, "custom_fields", list(column_of), standard, column_of.get)
+    out.table(table, "deals")
+
+    entry = F.explode_outer("custom_fields").alias("field_key", "decoded")
+    named = _with_names(decoded.select("row_seq", entry).dropna(subset="field_key"), deal_fields)
+    return named.select("row_seq", "field_key", "field_name", "decoded")
 
 
 def unmapped_option_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the numeric codes in custom fields, also inside comma lists, that no option explains."""
+    """List the numeric codes in custom fields, also inside comma lists, that no option explains.
+
+    They usually belong to deleted options, and would show as bare numbers in reports.
+    """
     fields = read_table(spark, data_dir, "crm_fields")
-    padded_code = f"[{SPACE_CLASS}]*[0-9]+[{SPACE_CLASS}]*"
+    padded_code = f"{SPACE_CLASS}*[0-9]+{SPACE_CLASS}*"
     codes = (
         read_table(spark, data_dir, "deals")
         .select("row_seq", F.inline("custom_fields"))
@@ -65,14 +76,13 @@ def unmapped_option_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(matches("value", f"[0-9]+|{padded_code}(?:,{padded_code})++"))
         .withColumn("code", F.explode(F.regexp_extract_all("value", F.lit("[0-9]+"), 0)))
     )
-    unmapped = (
+    return (
         codes.join(fields.select(F.explode("field_options.id").alias("code")), "code", "left_anti")
         .groupBy("field_key", "code")
         .agg(F.count("*").alias("occurrences"), F.min("row_seq").alias("first_row_seq"))
+        .join(fields.where(F.col("entity") == "deal"), "field_key", "left")
+        .select("field_key", "code", "field_name", "occurrences", "first_row_seq")
     )
-    deal_fields = fields.where(F.col("entity") == "deal")
-    named = lookup(unmapped, "field_key", deal_fields, "field_key", {"field_name": "field_name"})
-    return named.select("field_key", "code", "field_name", "occurrences", "first_row_seq")
 
 
 def field_columns(fields: DataFrame) -> DataFrame:
@@ -108,40 +118,17 @@ def field_options(fields: DataFrame) -> DataFrame:
     )
 
 
-def decode_custom_fields(deals: DataFrame, columns: DataFrame, options: DataFrame) -> DataFrame:
-    """One row per deal row and field key, with ``field_name``, ``column_name`` and ``decoded``."""
-    entries = (
-        # All grouping below is within a row, so this is the only shuffle of the deals.
-        deals.repartition("row_seq")
-        .select("row_seq", F.posexplode("custom_fields").alias("position", "entry"))
-        .select("row_seq", "position", "entry.*")
-    )
-    dropdowns = options.select("field_id", F.lit(True).alias("has_options")).distinct()
-    known = columns.where(F.col("entity") == "deal").join(dropdowns, "field_id", "left")
-    newest_options = keep_last(options, ["option_id"], ["field_id"])
-    values = (
-        keep_last(entries, ["row_seq", "field_key"], ["position"])
-        .join(known, "field_key", "left")
-        .select("*", F.posexplode_outer("field_values").alias("index", "option_id"))
-        .join(options, ["field_id", "option_id"], "left")
-    )
-    values = lookup(values, "option_id", newest_options, "option_id", {"any_label": "option_label"})
-
-    label = F.coalesce("option_label", F.when(F.col("has_options"), F.col("any_label")), "option_id")
-    unknown_name = F.when(
-        matches("field_key", HASHED_KEY), F.concat(F.lit("campo_"), F.substring("field_key", 1, 6))
-    ).otherwise(F.col("field_key"))
-    labels = F.array_join(ordered_list(label, or_else("index", 0)), ",")
-    return (
-        values.groupBy("row_seq", "field_key", "field_name", "column_name")
-        .agg(F.when(F.count(label) > 0, labels).alias("decoded"))
-        .withColumns({name: F.coalesce(name, unknown_name) for name in ("field_name", "column_name")})
-    )
-
-
 def _publish_dictionary(fields: DataFrame, out: Output) -> list[DataFrame]:
     return run_together(
         out.spark,
         lambda: out.table(field_columns(fields), "field_mapping"),
         lambda: out.table(field_options(fields), "option_mapping"),
     )
+
+
+def _with_names(keys: DataFrame, fields: DataFrame) -> DataFrame:
+    """Add ``field_name`` and ``column_name``; for an unknown key they are made from the key."""
+    shortened = F.concat(F.lit("campo_"), F.substring("field_key", 1, 6))
+    stand_in = F.when(matches("field_key", HASHED_KEY), shortened).otherwise(F.col("field_key"))
+    names = {name: F.coalesce(name, stand_in) for name in ("field_name", "column_name")}
+    return keys.join(fields, "field_key", "left").withColumns(names)

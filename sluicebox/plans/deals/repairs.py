@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions import cells
-from sluicebox.functions.flatten import literal_members
+from sluicebox.functions.base import or_else
+from sluicebox.functions.json_text import literal_to_json
+from sluicebox.functions.names import distinct_names
 from sluicebox.functions.text import matches, trim
 from sluicebox.operators import wide
-from sluicebox.operators.columns import other_columns
+from sluicebox.operators.documents import ANY, BOOLEAN, INTEGER, STRING, Members, with_json
 from sluicebox.sinks.output import Output
-from sluicebox.sources.tables import read_table, spread
+from sluicebox.sources.tables import read_table
 from sluicebox.storage import materialize
 
 # The members of a sales agent that get a typed column.
 AGENT_MEMBERS = {
-    "id": cells.as_integer,
-    "name": cells.as_string,
-    "email": cells.as_string,
-    "pic_hash": cells.as_string,
-    "active_flag": cells.as_boolean,
+    "id": INTEGER,
+    "name": STRING,
+    "email": STRING,
+    "pic_hash": STRING,
+    "active_flag": BOOLEAN,
 }
 NUMERIC_ID = r"[0-9]+(?:\.[0-9]*)?"
 
@@ -30,29 +31,44 @@ def deal_json_column_expand(
 ) -> DataFrame:
     """Expand the sales agent, stored as JSON or as a dictionary literal, into typed columns.
 
-    Writes the deals with a column for every member found instead of the original text.
+    Many deals share an agent, so each distinct text is parsed once and joined back. Writes
+    ``deals`` with a column for every member found instead of the original text.
     """
-    deals = spread(read_table(spark, data_dir, "deals"), "row_seq")
-    parsed = deals.withColumn("sdr", literal_members(trim("sdr")))
-    table = wide.pivot_map(parsed, wide.displayed("sdr"), other_columns(deals, "sdr"), "sdr_{}".format)
-    Output.open(spark, output_dir).table(table, "deals")
+    deals = read_table(spark, data_dir, "deals")
+    agents = materialize(parse_agents(deals.select("sdr").dropna().distinct()))
 
-    agent = F.col("sdr")
+    members = wide.distinct_texts(agents, F.map_keys("members"))
+    labels = distinct_names((f"sdr_{member}" for member in members), reserved=deals.columns)
+    columns = wide.widen(agents, "members", members, ["sdr"], dict(zip(members, labels)).get)
+    Output.open(spark, output_dir).table(deals.join(columns, "sdr", "left").drop("sdr"), "deals")
+
+    expanded = deals.select("row_seq", "sdr").join(agents, "sdr", "left")
+    return expanded.withColumn("parsed", or_else("parsed", False)).drop("sdr", "members")
+
+
+def swapped_column_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swap channel name and channel id back for the tenants whose export inverts them.
+
+    The fault lies in a tenant's field mapping, so the verdict holds for all of its rows.
+    """
+    deals = read_table(spark, data_dir, "deals")
+    channels = deals.select("row_seq", "tenant", "channel", "channel_id")
+    return swap_if_inverted(channels, "channel", "channel_id", by="tenant")
+
+
+def parse_agents(texts: DataFrame) -> DataFrame:
+    """Add to each ``sdr`` text its typed columns, and all of its ``members`` as a map of texts."""
+    agent = F.col("agent")
     extra_keys = F.array_except(F.map_keys(agent), F.lit(list(AGENT_MEMBERS)))
-    return parsed.select(
-        "row_seq",
+    return with_json(texts, "agent", literal_to_json(trim("sdr")), Members(ANY)).select(
+        "sdr",
+        agent.cast("map<string, string>").alias("members"),
         agent.isNotNull().alias("parsed"),
         *(read(agent[member]).alias(f"sdr_{member}") for member, read in AGENT_MEMBERS.items()),
         F.array_join(F.sort_array(extra_keys), ",").alias("sdr_extra_keys"),
     )
 
 
-def swapped_column_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Swap channel name and channel id back for the tenants whose export inverts them."""
-    deals = read_table(spark, data_dir, "deals").select("row_seq", "tenant", "channel", "channel_id")
-    return swap_if_inverted(deals, "channel", "channel_id", by="tenant")
-
-
 def swap_if_inverted(df: DataFrame, name: str, id_column: str, by: str) -> DataFrame:
     """Trade two columns in all rows of a group where most names are numbers and most ids are text.
 

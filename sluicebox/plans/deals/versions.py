@@ -33,22 +33,25 @@ def deal_snapshot_upsert(
     table = MergedTable(spark, out.path("current_deals"), deals.schema, current_deals)
     quarantine = BatchTable(spark, out.path("deals_without_id"))
 
-    for end in _increment_ends(_arrived_after(deals, table.progress()), increments):
-        arrived = deals.where(F.col("row_seq") <= end)
-        unseen = _arrived_after(arrived, max(quarantine.batches(), default=None))
-        quarantine.append(unseen.where(F.col("deal_id").isNull()), end)
-        table.upsert(_arrived_after(arrived, table.progress()), end)
+    ends = _increment_ends(_arrived(deals, after=table.progress()), increments)
+    if ends:
+        unseen = _arrived(deals, after=max(quarantine.batches(), default=None), through=ends[-1])
+        quarantine.append(unseen.where(F.col("deal_id").isNull()), ends[-1])
+    for end in ends:
+        table.upsert(_arrived(deals, after=table.progress(), through=end), end)
     return table.read().select(
         "deal_id", "row_seq", "tenant", "status", "stage_id", "amount", "update_time"
     )
 
 
-def _arrived_after(deals: DataFrame, row_seq: int | None) -> DataFrame:
-    return deals if row_seq is None else deals.where(F.col("row_seq") > row_seq)
+def _arrived(deals: DataFrame, after: int | None, through: int | None = None) -> DataFrame:
+    newer = deals if after is None else deals.where(F.col("row_seq") > after)
+    return newer if through is None else newer.where(F.col("row_seq") <= through)
 
 
 def _increment_ends(deals: DataFrame, increments: int) -> list[int]:
     first, last = deals.agg(F.min("row_seq"), F.max("row_seq")).first()
     if first is None:
         return []
-    return sorted({first + (last - first) * step // increments for step in range(1, increments + 1)})
+    steps = range(1, increments + 1)
+    return sorted({first + (last - first) * step // increments for step in steps})

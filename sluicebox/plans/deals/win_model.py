@@ -22,7 +22,7 @@ from sluicebox.operators.joins import lookup
 from sluicebox.plans.deals.versions import current_deals
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import Scratch
+from sluicebox.storage import checkpoint
 
 FEATURES = ("origin_id", "owner_id", "funnel_id", "channel", "amount_band", "product_band")
 INTERCEPT = "intercept"
@@ -45,13 +45,12 @@ def deal_win_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         .when(F.col("deal_id") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    current = current_deals(with_features(read_table(spark, data_dir, "deals")), "status", *FEATURES)
-    usable = current.where(status.isin("won", "lost", "open"))
-    with Scratch(spark) as scratch:
-        deals = scratch.materialize(usable.withColumns({"data_split": split, "won": status == "won"}))
-        model = out.table(train(deals.where(F.col("data_split") == "train")), "win_model")
-        scored = score(deals, model).select("deal_id", "status", "data_split", "win_probability")
-        scores = out.table(scored, "win_scores")
+    featured = with_features(read_table(spark, data_dir, "deals"))
+    usable = current_deals(featured, "status", *FEATURES).where(status.isin("won", "lost", "open"))
+    deals = checkpoint(usable.withColumns({"data_split": split, "won": status == "won"}))
+    model = out.table(train(deals.where(F.col("data_split") == "train")), "win_model")
+    scored = score(deals, model).select("deal_id", "status", "data_split", "win_probability")
+    scores = out.table(scored, "win_scores")
     held_out = scores.where(F.col("data_split") == "test")
     out.report("win_model", **area_under_roc(held_out, F.col("win_probability"), status == "won"))
     return scores
@@ -68,7 +67,7 @@ def with_features(deals: DataFrame) -> DataFrame:
 
 
 def train(closed: DataFrame) -> DataFrame:
-    """The model for deals with FEATURES and a boolean ``won``: rows of feature, value and weight."""
+    """Rows of feature, value and weight, from deals with FEATURES and a boolean ``won``."""
     deals, wins = closed.agg(F.count("*"), F.count_if("won")).first()
     base = (wins + 1) / (deals + 2)
     chance_variance = base * (1 - base)
@@ -100,12 +99,15 @@ def score(deals: DataFrame, model: DataFrame) -> DataFrame:
     weighted = deals
     for feature in FEATURES:
         weights = model.where(F.col("feature") == feature)
-        weighted = lookup(weighted, feature, weights, "value", {f"_{feature}": "weight"}, null_safe=True)
-        log_odds += or_else(f"_{feature}", 0.0)
+        weight = f"{feature}_weight"
+        weighted = lookup(weighted, feature, weights, "value", {weight: "weight"}, null_safe=True)
+        log_odds += or_else(weight, 0.0)
     return weighted.select(*deals.columns, (1 / (1 + F.exp(-log_odds))).alias("win_probability"))
 
 
-def area_under_roc(scored: DataFrame, probability: Column, outcome: Column) -> dict[str, float | None]:
+def area_under_roc(
+    scored: DataFrame, probability: Column, outcome: Column
+) -> dict[str, float | None]:
     """The number of rows and the area under the ROC curve, which is None without both outcomes."""
     bins = scored.groupBy(F.floor(probability * ROC_BINS).alias("bin")).agg(
         F.count_if(outcome).cast("double").alias("wins"), F.count_if(~outcome).alias("losses")

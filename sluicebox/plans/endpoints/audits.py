@@ -1,63 +1,83 @@
-"""Checks on the extraction itself: did everything arrive, and did its shape change?"""
+"""Checks on the extraction itself: did everything arrive, once, and in the shape it used to?"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions import cells
-from sluicebox.functions.base import or_else
+from sluicebox.functions.base import literal_map, or_else
 from sluicebox.functions.numbers import percent
+from sluicebox.functions.text import empty_to_null
+from sluicebox.functions.variants import json_type
 from sluicebox.operators.aggregates import ordered_list
-from sluicebox.operators.documents import CELL, INTEGER, TEXT, Members, with_json
+from sluicebox.operators.documents import ANY, INTEGER, TEXT, Members, decode, with_json
 from sluicebox.sources import pages
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint
 
 # The endpoints whose pages announce ``totalCount`` and ``limit`` beside their ``data``.
 COUNTED_ENDPOINTS = ("payments", "subscriptions", "subscription_payments", "transactions")
+# Endpoints whose records each have a dependent endpoint to be fetched by their id.
+CHILD_ENDPOINTS = {
+    "subscriptions": "subscription_payments",
+    "teams": "spaces",
+    "spaces": "folders",
+    "folders": "lists",
+    "lists": "tasks",
+}
 # A run's page numbers are compared in blocks of this many, so a long run is shared among tasks.
 PAGES_PER_BLOCK = 10_000
 
-_COUNTED_PAGE = {"totalCount": INTEGER, "limit": INTEGER, "data": [{"id": TEXT}]}
+_IDENTIFIED = {"id": TEXT}
+_COUNTED_PAGE = {"totalCount": INTEGER, "limit": INTEGER, "data": [_IDENTIFIED]}
+_RUN_TOTALS = ("pages", "bad_pages", "records", "elapsed_ms")
 
 
 def page_completeness_audit(
     spark: SparkSession, data_dir: str, endpoints: Sequence[str] = COUNTED_ENDPOINTS
 ) -> DataFrame:
-    """Compare what each fetch landed with the total its first good page announced."""
+    """Compare what each fetch landed with the total that its first good page announced.
+
+    One row per run, with the page numbers to fetch again and the number of records still missing.
+    """
     landed = pages.read_pages(spark, data_dir, *endpoints)
     parsed = with_json(landed, "page", pages.answered_body(), _COUNTED_PAGE)
     ids = F.array_compact("page.data")["id"].alias("ids")
-    staged = materialize(parsed.select("run_id", "page_id", "page_no", "page.totalCount", "page.limit", ids))
+    counted = checkpoint(
+        parsed.select("run_id", "page_id", "page_no", "page.totalCount", "page.limit", ids)
+    )
 
     good_page_id = F.when(F.col("ids").isNotNull(), F.col("page_id"))
     total, limit = (F.min_by(name, good_page_id) for name in ("totalCount", "limit"))
     is_announced = (total >= 0) & (limit >= 1)
-    runs = staged.groupBy("run_id").agg(
+    runs = counted.groupBy("run_id").agg(
         F.when(is_announced, total).alias("announced_records"),
         F.when(is_announced, _divided_up(total, limit)).alias("expected_pages"),
         or_else(F.sum(F.array_size("ids")), 0).alias("records"),
     )
     distinct_ids = (
-        staged.select("run_id", F.explode("ids").alias("id"))
+        counted.select("run_id", F.explode("ids").alias("id"))
         .groupBy("run_id")
         .agg(F.count_distinct("id").alias("distinct_ids"))
     )
-    gaps = _missing_pages(runs, staged.dropna(subset="ids"))
+    gaps = _missing_pages(runs, counted.dropna(subset="ids"))
 
     shortfall = F.col("announced_records") - F.col("records")
     missing_records = F.when(shortfall < 0, 0).otherwise(shortfall)
-    return runs.join(gaps, "run_id", "left").join(distinct_ids, "run_id", "left").select(
-        "run_id",
-        "announced_records",
-        "expected_pages",
-        F.coalesce("missing_pages", F.array()).alias("missing_pages"),
-        "records",
-        or_else("distinct_ids", 0).alias("distinct_ids"),
-        missing_records.alias("missing_records"),
-        (missing_records.eqNullSafe(0) & F.col("missing_pages").isNull()).alias("complete"),
+    return (
+        runs.join(gaps, "run_id", "left")
+        .join(distinct_ids, "run_id", "left")
+        .select(
+            "run_id",
+            "announced_records",
+            "expected_pages",
+            F.coalesce("missing_pages", F.array()).alias("missing_pages"),
+            "records",
+            or_else("distinct_ids", 0).alias("distinct_ids"),
+            missing_records.alias("missing_records"),
+            (missing_records.eqNullSafe(0) & F.col("missing_pages").isNull()).alias("complete"),
+        )
     )
 
 
@@ -67,7 +87,7 @@ def run_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A run failed if one of its page numbers never came back good; a successful retry heals a page.
     """
     opened = pages.open_pages(pages.read_pages(spark, data_dir), shape={})
-    totals = [F.sum(name).alias(name) for name in ("pages", "bad_pages", "records", "elapsed_ms")]
+    totals = [F.sum(name).alias(name) for name in _RUN_TOTALS]
     page_numbers = opened.groupBy("endpoint", "tenant", "run_id", "page_no").agg(
         F.count("*").alias("pages"),
         F.count_if(F.col("elements").isNull()).alias("bad_pages"),
@@ -80,9 +100,10 @@ def run_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tenants = runs.groupBy("endpoint", "tenant").agg(
         F.count("*").alias("runs"), F.count_if("failed").alias("failed_runs"), *totals
     )
+    counts = ("runs", "failed_runs", "pages", "bad_pages", "records")
     affected = F.collect_list(F.when(F.col("failed_runs") > 0, F.col("tenant")))
     return tenants.groupBy("endpoint").agg(
-        *(F.sum(name).alias(name) for name in ("runs", "failed_runs", "pages", "bad_pages", "records")),
+        *(F.sum(name).alias(name) for name in counts),
         (F.sum("elapsed_ms") / 1000).alias("total_seconds"),
         F.count("*").alias("tenants"),
         F.sort_array(affected).alias("failed_tenants"),
@@ -91,14 +112,16 @@ def run_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which members each endpoint's records carry, with which JSON types and since when."""
-    opened = pages.open_pages(pages.read_pages(spark, data_dir), Members(CELL))
+    """Show which members each endpoint's records carry, with which JSON types and since when.
+
+    A member that appears, vanishes or turns ``mixed`` is an early warning for the typed loads.
+    """
+    opened = pages.open_pages(pages.read_pages(spark, data_dir), Members(ANY))
     members = pages.explode_records(opened, "elements", "record").select(
-        "endpoint", "fetched_at", F.posexplode_outer("record").alias("nth", "member_key", "cell")
+        "endpoint", "fetched_at", F.posexplode_outer("record").alias("nth", "member_key", "value")
     )
-    json_type = cells.json_type(F.col("cell")).alias("json_type")
-    seen = materialize(
-        members.groupBy("endpoint", "member_key", json_type).agg(
+    seen = checkpoint(
+        members.groupBy("endpoint", "member_key", json_type(F.col("value")).alias("json_type")).agg(
             F.count("*").alias("records"),
             # Each record is counted at its first member, or at the null row of an empty one.
             F.count_if(or_else("nth", 0) == 0).alias("opened"),
@@ -108,16 +131,81 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # At most one row per known endpoint.
     totals = F.broadcast(seen.groupBy("endpoint").agg(F.sum("opened").alias("total")))
-    types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("endpoint", "member_key"))
-    return seen.dropna(subset="member_key").join(totals, "endpoint").select(
-        "endpoint",
-        "member_key",
-        "json_type",
-        "records",
-        percent("records", "total").alias("share"),
-        "first_seen",
-        "last_seen",
-        (types > 1).alias("mixed"),
+    same_member = Window.partitionBy("endpoint", "member_key")
+    return (
+        seen.dropna(subset="member_key")
+        .join(totals, "endpoint")
+        .select(
+            "endpoint",
+            "member_key",
+            "json_type",
+            "records",
+            percent("records", "total").alias("share"),
+            "first_seen",
+            "last_seen",
+            (F.count_if(F.col("json_type") != "null").over(same_member) > 1).alias("mixed"),
+        )
+    )
+
+
+def record_id_audit(
+    spark: SparkSession, data_dir: str, endpoints: Sequence[str] = COUNTED_ENDPOINTS
+) -> DataFrame:
+    """Count, per endpoint and tenant, the records without an id and the ids that came repeatedly.
+
+    Sources repeat records when they shift between pages during a fetch. ``surplus_records`` is what
+    a table keyed by id would be shorter by.
+    """
+    landed = pages.read_pages(spark, data_dir, *endpoints)
+    per_id = (
+        pages.records(landed, endpoints, _IDENTIFIED)
+        .groupBy("endpoint", "tenant", empty_to_null("record.id").alias("id"))
+        .agg(F.count("*").alias("copies"))
+    )
+    copies = F.when(F.col("id").isNotNull(), F.col("copies")).otherwise(0)
+    return per_id.groupBy("endpoint", "tenant").agg(
+        F.sum("copies").alias("records"),
+        (F.sum("copies") - F.sum(copies)).alias("without_id"),
+        F.count("id").alias("distinct_ids"),
+        F.count_if(copies > 1).alias("repeated_ids"),
+        (F.sum(copies) - F.count("id")).alias("surplus_records"),
+    )
+
+
+def child_fetch_backlog(
+    spark: SparkSession, data_dir: str, children: Mapping[str, str] = CHILD_ENDPOINTS
+) -> DataFrame:
+    """List the parent ids whose dependent endpoint has not returned a good page yet.
+
+    This is the work list for the next extraction. ``failed_pages`` is 0 for a parent that was never
+    asked about. ``children`` maps each parent endpoint to the one that depends on it.
+    """
+    envelopes = pages.envelopes_of(*children, *children.values())
+    opened = pages.open_pages(pages.read_pages(spark, data_dir, *envelopes), _IDENTIFIED, envelopes)
+
+    def mention(endpoint: Column, ids: Column, role: Column) -> Column:
+        return F.struct(endpoint.alias("endpoint"), ids.alias("ids"), role.alias("role"))
+
+    # A page both answers for its own parent and lists new parents, so one pass serves all levels.
+    endpoint = F.col("endpoint")
+    answer = F.when(F.col("elements").isNull(), "failed").otherwise("fetched")
+    listed_ids = decode(F.col("elements"), [_IDENTIFIED])["id"]
+    mentions = F.array(
+        mention(endpoint, F.array("parent_id"), answer),
+        mention(literal_map(children)[endpoint], listed_ids, F.lit("listed")),
+    )
+    role = F.col("role")
+    return (
+        opened.select("tenant", F.inline(mentions))
+        .withColumn("parent_id", F.explode("ids"))
+        .where(endpoint.isNotNull() & (F.col("parent_id") != ""))
+        .groupBy("tenant", "endpoint", "parent_id")
+        .agg(
+            (F.bool_or(role == "listed") & ~F.bool_or(role == "fetched")).alias("is_pending"),
+            F.count_if(role == "failed").alias("failed_pages"),
+        )
+        .where("is_pending")
+        .drop("is_pending")
     )
 
 
@@ -125,11 +213,13 @@ def _missing_pages(runs: DataFrame, good_pages: DataFrame) -> DataFrame:
     """The expected page numbers that no good page has, for the runs that lack any."""
     expected, start = F.col("expected_pages"), F.col("block_start")
     starts = F.sequence(F.lit(1), expected, F.lit(PAGES_PER_BLOCK))
-    blocks = runs.where(expected > 0).select("run_id", expected, F.explode(starts).alias("block_start"))
+    blocks = runs.where(expected > 0).withColumn("block_start", F.explode(starts))
     page_no = F.col("page_no").cast("bigint")
-    arrived = good_pages.groupBy(
-        "run_id", (page_no - F.pmod(page_no - 1, PAGES_PER_BLOCK)).alias("block_start")
-    ).agg(F.collect_set(page_no).alias("arrived"))
+    arrived = (
+        good_pages.withColumn("block_start", page_no - F.pmod(page_no - 1, PAGES_PER_BLOCK))
+        .groupBy("run_id", "block_start")
+        .agg(F.collect_set(page_no).alias("arrived"))
+    )
     wanted = F.sequence(start, F.least(start + PAGES_PER_BLOCK - 1, expected))
     return (
         blocks.join(arrived, ["run_id", "block_start"], "left")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays, cells
+from sluicebox.functions.base import or_else
 from sluicebox.functions.dates import ISO_DATE_OR_TIMESTAMP, epoch_to_text
 from sluicebox.functions.flatten import FlattenStyle
 from sluicebox.functions.names import slug
@@ -16,10 +15,9 @@ from sluicebox.operators import wide
 from sluicebox.operators.columns import other_columns
 from sluicebox.operators.dedupe import keep_first
 from sluicebox.operators.documents import NUMBER, TEXT
-from sluicebox.session import run_together
 from sluicebox.sinks.output import Output
 from sluicebox.sources.pages import explode_records, read_records
-from sluicebox.storage import Scratch, materialize
+from sluicebox.storage import checkpoint
 
 TIME_MEMBERS = ("created_at", "confirmed_at", "expires_at")
 SHOWN_ITEMS = 3
@@ -28,7 +26,12 @@ POSITION_AFTER_KEY = FlattenStyle(key=str.lower, index_after_key=True)
 
 _SUBSCRIPTION = {"id": TEXT, "customer": TEXT, "cycle": TEXT, "value": NUMBER}
 _PAYMENT = {"id": TEXT, "status": TEXT, "dueDate": TEXT, "value": NUMBER}
-_TRANSACTION = {"id": TEXT, "Status": TEXT, "items": [{"name": TEXT}], **dict.fromkeys(TIME_MEMBERS, TEXT)}
+_TRANSACTION = {
+    "id": TEXT,
+    "Status": TEXT,
+    "items": [{"name": TEXT}],
+    **dict.fromkeys(TIME_MEMBERS, TEXT),
+}
 _USER = {
     "name": TEXT,
     "email": TEXT,
@@ -44,11 +47,16 @@ def dependent_endpoint_load(
     """Load the payments fetched per subscription, stamped with their subscription's columns.
 
     Payments of an unknown subscription are left out, and a repeated subscription counts once.
+    Writes ``subscriptions`` and ``subscription_payments``, and returns the latter.
     """
     out = Output.open(spark, output_dir)
-    subscriptions = read_records(spark, data_dir, "subscriptions", _SUBSCRIPTION)
-    listed = subscriptions.select("tenant", "page_id", "pos", "record.*").where(F.col("id") != "")
-    parents = out.table(keep_first(listed, ["tenant", "id"], ["page_id", "pos"]), "subscriptions")
+    subscriptions = (
+        read_records(spark, data_dir, "subscriptions", _SUBSCRIPTION)
+        .select("tenant", "page_id", "pos", "record.*")
+        .where(F.col("id") != "")
+    )
+    unique = keep_first(subscriptions, ["tenant", "id"], ["page_id", "pos"])
+    parents = out.table(unique, "subscriptions")
 
     stamps = parents.select("tenant", F.col("id").alias("parent_id"), "customer", "cycle")
     payments = read_records(spark, data_dir, "subscription_payments", _PAYMENT)
@@ -72,25 +80,31 @@ def billing_transaction_export(
 ) -> DataFrame:
     """Export each tenant's transactions once, though pages overlap, with Unix times made readable.
 
-    Writes all members as a wide table and returns the main ones.
+    A time column that mostly holds dates already is left alone. Writes all members as the wide CSV
+    table ``transactions``, reports how many repeats were removed, and returns the main members.
     """
     out = Output.open(spark, output_dir)
-    landed = read_records(spark, data_dir, "transactions", _TRANSACTION, POSITION_AFTER_KEY)
-    with Scratch(spark) as scratch:
-        fetched = scratch.materialize(landed.select("page_id", "pos", "tenant", "record.*", "cells"))
-        kept = materialize(keep_first(fetched, ["tenant", "id"], ["page_id", "pos"], null_is_key=True))
-        fetched_rows, kept_rows, unix_times = run_together(
-            spark, fetched.count, kept.count, lambda: unix_time_columns(kept, TIME_MEMBERS)
-        )
-    out.report("transactions", rows=kept_rows, removed_repeats=fetched_rows - kept_rows)
-
-    def readable(name: Column, cell: Column) -> Column:
-        as_time = cells.from_string(epoch_to_text(cells.as_text(cell)))
-        return F.when(name.isin(unix_times), as_time).otherwise(cell)
+    records = read_records(spark, data_dir, "transactions", _TRANSACTION, POSITION_AFTER_KEY)
+    fetched = records.select("page_id", "pos", "tenant", "record.*", "cells")
+    kept = checkpoint(
+        keep_first(fetched, ["tenant", "id"], ["page_id", "pos"], null_is_key=True, count_as="seen")
+    )
+    facts = kept.agg(
+        F.count("*").alias("rows"),
+        or_else(F.sum(F.col("seen") - 1), 0).alias("repeats"),
+        *(_mostly_dates(name).alias(name) for name in TIME_MEMBERS),
+    ).first()
+    unix_times = [name for name in TIME_MEMBERS if not facts[name]]
 
-    flat = kept.withColumn("cells", F.transform_values("cells", readable))
+    readable = cells.rewrite(
+        "cells",
+        lambda cell: cell["column_name"].isin(unix_times),
+        lambda cell: epoch_to_text(cell["text"]),
+    )
+    flat = kept.withColumn("cells", readable)
     columns = wide.profile_columns(flat).where(F.col("present") > 0)
     out.csv(wide.flat_table(flat, ["tenant"], columns), "transactions")
+    out.report("transactions", rows=facts.rows, removed_repeats=facts.repeats)
     return kept.withColumns({name: epoch_to_text(name) for name in unix_times}).select(
         "page_id",
         "pos",
@@ -102,27 +116,33 @@ def billing_transaction_export(
     )
 
 
-def sale_user_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export one row per participant of each sale, with a column per type of document.
+def sale_user_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export one row per participant of each sale, with a column per type of identity document.
 
-    Several documents of one type become a JSON list. The result shows the three common types.
+    Several documents of one type become a JSON list. The CSV table ``sale_users`` has every type
+    that occurs; the result shows the three common ones.
     """
-    sales = read_records(spark, data_dir, "sale_users", _SALE)
+    sales = read_records(spark, data_dir, "sale_users", _SALE).select(
+        "page_id", "pos", "tenant", "record.*"
+    )
     user = F.col("participant.user")
     by_type = arrays.group_values(user["documents"], "type", "value")
-    participants = materialize(
-        explode_records(sales, "record.users", "participant", "user_no").select(
+    documents = F.transform_values(by_type, lambda _, values: arrays.one_or_json(values))
+    participants = checkpoint(
+        explode_records(sales, "users", "participant", "user_no").select(
             "page_id",
             "pos",
             "tenant",
             "user_no",
-            F.col("record.transaction").alias("transaction_code"),
-            F.col("record.product.name").alias("product_name"),
+            F.col("transaction").alias("transaction_code"),
+            F.col("product.name").alias("product_name"),
             F.col("participant.role").alias("user_role"),
             user["name"].alias("user_name"),
             user["email"].alias("user_email"),
             user["address"]["city"].alias("user_city"),
-            F.transform_values(by_type, lambda _, values: arrays.one_or_json(values)).alias("documents"),
+            documents.alias("documents"),
         )
     )
     fixed = other_columns(participants, "documents")
@@ -132,12 +152,8 @@ def sale_user_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return participants.select(*fixed, *shown)
 
 
-def unix_time_columns(df: DataFrame, candidates: Sequence[str]) -> list[str]:
-    """The candidates that need converting: those where at most half of the values are dates."""
-    verdicts = df.agg(
-        *(F.count_if(matches(name, ISO_DATE_OR_TIMESTAMP)) * 2 <= F.count(name) for name in candidates)
-    ).first()
-    return [name for name, verdict in zip(candidates, verdicts) if verdict]
+def _mostly_dates(column: str) -> Column:
+    return F.count_if(matches(column, ISO_DATE_OR_TIMESTAMP)) * 2 > F.count(column)
 
 
 def _document_column(document_type: str) -> str:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays
-from sluicebox.operators import documents, relational, wide
+from sluicebox.operators import relational, wide
 from sluicebox.operators.columns import leading_then_sorted, other_columns
-from sluicebox.operators.documents import CELL, NUMBER, TEXT, Members
+from sluicebox.operators.documents import ANY, NUMBER, TEXT, Given, Members
 from sluicebox.sinks.output import Output
 from sluicebox.sources.files import QUOTE_ALL
-from sluicebox.sources.pages import answered_body, read_pages, read_records
-from sluicebox.storage import materialize
+from sluicebox.sources.pages import read_pages, read_records
+from sluicebox.storage import checkpoint, materialize
 
 # Panels that count only when they have content, and the names they are exported under.
 MAIN_PANELS = {"pedidoVenda": "pedido_venda", "faturamentoResumo": "faturamento_resumo"}
@@ -25,8 +25,10 @@ OTHER_PANELS = (
 _ORDER = {
     "cabecalho": {"cliente": TEXT, "emissao": TEXT},
     "ITENS": [{"produto": {"codigo": TEXT, "descricao": TEXT}, "quantidade": NUMBER}],
-    "cobranca": {"parcelas": [Members(CELL)]},
+    "cobranca": {"parcelas": [{"valor": Given(NUMBER), "vencimento": Given(TEXT)}]},
 }
+_PANELS = [*MAIN_PANELS, *OTHER_PANELS]
+_SUMMARY = {"dDataInicio": TEXT, "dDataFim": TEXT, **dict.fromkeys(_PANELS, Given(Members(ANY)))}
 
 
 def relational_table_extract(
@@ -38,65 +40,84 @@ def relational_table_extract(
 ) -> DataFrame:
     """Split nested orders into a parent table and a child table for every list of objects found.
 
-    All tables carry the tenant. Returns one row per written row, with its place and its ids.
+    Items and instalments vary too much in number for numbered columns. Each written CSV table
+    carries the tenant, an id and its owner's id. Returns one row per written row, with its place in
+    the page and the ids that the source gave.
     """
     split = relational.split_records(read_pages(spark, data_dir, endpoint), endpoint, key)
     columns = ["page_id", "tenant", "table_name", "row_path", "row_id", "parent_row_id"]
-    rows = materialize(split.select(*columns, "cells").sortWithinPartitions("table_name", "tenant"))
+    rows = materialize(split.select(*columns, "cells").sortWithinPartitions("table_name"))
     relational.write_tables(rows, Output.open(spark, output_dir), keep=["tenant"])
     return rows.select(*columns)
 
 
-def erp_order_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each order as one flat row: its header, first item, and first and last instalment."""
-    item = arrays.first("record.ITENS")
-    instalments = F.col("record.cobranca.parcelas")
+def erp_order_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export each order as one flat row: its header, first item, and first and last instalment.
+
+    The last amount and the last due date each come from the last instalment that mentions them.
+    Writes the fully quoted CSV table ``orders``.
+    """
+    item = arrays.first("ITENS")
+    first_instalment = arrays.first("cobranca.parcelas")
 
     def last_given(member: str) -> Column:
-        return arrays.last_where(instalments, lambda entry: F.map_contains_key(entry, member))[member]
-
-    orders = read_records(spark, data_dir, "pedidos", _ORDER).select(
-        "page_id",
-        "pos",
-        "tenant",
-        F.col("record.cabecalho.cliente").alias("cabecalho_cliente"),
-        F.col("record.cabecalho.emissao").alias("cabecalho_emissao"),
-        item["produto"]["codigo"].alias("produto_codigo"),
-        item["produto"]["descricao"].alias("produto_descricao"),
-        item["quantidade"].alias("quantidade"),
-        NUMBER(arrays.first(instalments)["valor"]).alias("parcela_valor"),
-        TEXT(arrays.first(instalments)["vencimento"]).alias("parcela_vencimento"),
-        NUMBER(last_given("valor")).alias("ultima_valor"),
-        TEXT(last_given("vencimento")).alias("ultima_vencimento"),
+        mentions = F.col("cobranca.parcelas")[member]
+        return arrays.last_where(mentions, lambda mention: mention.isNotNull())["value"]
+
+    records = read_records(spark, data_dir, "pedidos", _ORDER).select("*", "record.*")
+    orders = checkpoint(
+        records.select(
+            "page_id",
+            "pos",
+            "tenant",
+            F.col("cabecalho.cliente").alias("cabecalho_cliente"),
+            F.col("cabecalho.emissao").alias("cabecalho_emissao"),
+            item["produto"]["codigo"].alias("produto_codigo"),
+            item["produto"]["descricao"].alias("produto_descricao"),
+            item["quantidade"].alias("quantidade"),
+            first_instalment["valor"]["value"].alias("parcela_valor"),
+            first_instalment["vencimento"]["value"].alias("parcela_vencimento"),
+            last_given("valor").alias("ultima_valor"),
+            last_given("vencimento").alias("ultima_vencimento"),
+        )
     )
-    export = materialize(orders)
-    Output.open(spark, output_dir).csv(export, "orders", QUOTE_ALL)
-    return export
+    Output.open(spark, output_dir).csv(orders, "orders", QUOTE_ALL)
+    return orders
+
 
+def summary_panel_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the sibling panels of each sales summary into rows tagged by panel type and period.
 
-def summary_panel_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the sibling panels of each sales summary into rows tagged by panel type and period."""
-    parsed = documents.with_document(read_pages(spark, data_dir, "resumo"), "document", answered_body())
-    period = documents.extract("document", {"dDataInicio": TEXT, "dDataFim": TEXT})
-    members = F.explode(documents.extract("document", Members(Members(CELL))))
+    The CSV table ``sales_summary`` has every member that a panel brings; the result has the count
+    and the total.
+    """
+    by_name = F.map_from_arrays(F.lit(_PANELS), F.array(*(f"record.{name}" for name in _PANELS)))
     kind, panel = F.col("tipo_resumo"), F.col("panel")
-    panels = materialize(
-        parsed.withColumn("period", period)
-        .select("*", members.alias("tipo_resumo", "panel"))
-        .where(kind.isin(*OTHER_PANELS) | (kind.isin(*MAIN_PANELS) & (F.size(panel) > 0)))
+    is_exported = F.when(kind.isin(*MAIN_PANELS), F.size("given.value") > 0).otherwise(
+        F.col("given").isNotNull()
+    )
+    panels = checkpoint(
+        read_records(spark, data_dir, "resumo", _SUMMARY)
+        .select("*", F.explode(by_name).alias("tipo_resumo", "given"))
+        .where(is_exported)
         .replace(MAIN_PANELS, subset="tipo_resumo")
         .select(
             "page_id",
             kind,
             "tenant",
-            TEXT(F.col("period.dDataInicio")).alias("data_inicio"),
-            TEXT(F.col("period.dDataFim")).alias("data_fim"),
+            F.col("record.dDataInicio").alias("data_inicio"),
+            F.col("record.dDataFim").alias("data_fim"),
             F.col("fetched_at").alias("data_coleta"),
-            panel,
+            F.col("given.value").alias("panel"),
         )
     )
     fixed = other_columns(panels, "panel")
-    table = wide.pivot_map(panels, documents.decode(panel, Members(TEXT)), fixed)
+    table = wide.pivot_map(panels, panel.cast("map<string, string>"), fixed)
     ordered = leading_then_sorted(table, "data_inicio", "data_fim", "data_coleta", "tipo_resumo")
     Output.open(spark, output_dir).csv(ordered, "sales_summary", QUOTE_ALL)
-    return panels.select(*fixed, *(NUMBER(panel[name]).alias(name) for name in ("quantidade", "total")))
+    figures = (NUMBER(panel[name]).alias(name) for name in ("quantidade", "total"))
+    return panels.select(*fixed, *figures)

@@ -13,11 +13,12 @@ from sluicebox.functions.dates import utc_date
 from sluicebox.functions.flatten import FlattenStyle
 from sluicebox.functions.names import distinct_names
 from sluicebox.operators import wide
+from sluicebox.operators.columns import small_table
 from sluicebox.operators.filters import within_days
 from sluicebox.sinks.incremental import BatchTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
-from sluicebox.storage import Scratch
+from sluicebox.storage import cached
 
 TOP_LEVEL = FlattenStyle(max_depth=1)
 # The result's columns, and the members they show.
@@ -37,7 +38,7 @@ def history_append(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Append each month's payments to the history table, with one column per top-level member.
 
     A month that is stored already is skipped, so run this once a month's pages have all landed.
-    New members become new columns, which are null in older rows.
+    New members become new columns of ``payments_history``, which are null in older rows.
     """
     history = BatchTable(spark, Output.open(spark, output_dir).path("payments_history"))
     landed = pages.read_pages(spark, data_dir, "payments")
@@ -45,7 +46,7 @@ def history_append(spark: SparkSession, data_dir: str, output_dir: str | None =
     for month in sorted(row[0] for row in months.collect()):
         append_month(history, landed, "payments", month)
 
-    stored = history.read() if history.batches() else spark.createDataFrame([], _STAMP_SCHEMA)
+    stored = history.read() if history.batches() else small_table(spark, [], _STAMP_SCHEMA)
     shown = (_member_text(stored, member).alias(name) for name, member in PAYMENT_MEMBERS.items())
     return stored.select("page_id", "pos", "tenant", "run_month", *shown)
 
@@ -58,15 +59,15 @@ def append_month(history: BatchTable, landed: DataFrame, endpoint: str, month: d
         return
     last_day = (month + timedelta(31)).replace(day=1) - timedelta(1)
     fetched = landed.where(within_days("fetched_at", month, last_day))
-    nested = F.map_keys(F.map_filter("cells", lambda _, cell: cells.is_nested(cell)))
-    with Scratch(history.spark) as scratch:
-        flat = pages.records(fetched, [endpoint], style=TOP_LEVEL)
-        records = scratch.materialize(flat.select("page_id", "pos", "tenant", "cells"))
-        members = wide.map_keys(records, "cells")
+    nested = F.filter("cells", lambda cell: cells.has_type(cell, "list", "object"))
+    stamped = pages.records(fetched, [endpoint], style=TOP_LEVEL).withColumns(
+        {"run_month": F.lit(month), "json_members": nested["column_name"]}
+    )
+    with cached(stamped.select(*_STAMPS, cells.texts_by_name().alias("texts"))) as records:
+        members = wide.distinct_texts(records, F.map_keys("texts"))
         established = history.read().columns if earlier_runs else []
         column_of = dict(zip(members, distinct_names(members, _STAMPS, established)))
-        stamped = records.withColumns({"run_month": F.lit(month), "json_members": nested})
-        history.append(wide.widen(stamped, wide.displayed(), members, _STAMPS, column_of.get), run_no)
+        history.append(wide.widen(records, "texts", members, _STAMPS, column_of.get), run_no)
 
 
 def _member_text(history: DataFrame, member: str) -> Column:

@@ -1,4 +1,4 @@
-"""Leads and opportunities of the sales CRMs."""
+"""Leads of the sales CRMs."""
 
 from __future__ import annotations
 
@@ -6,40 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
-from sluicebox.functions.base import first_match, or_else
-from sluicebox.functions.dates import cut_timestamp_to_date
 from sluicebox.functions.flatten import FlattenStyle
-from sluicebox.functions.names import slug
-from sluicebox.functions.numbers import MONEY_WORDS, money
-from sluicebox.functions.text import contains_any, warehouse_text
+from sluicebox.functions.numbers import MONEY_WORDS, decimal_text, money
+from sluicebox.functions.text import contains_any, is_filled, warehouse_text
 from sluicebox.operators import relational, wide
-from sluicebox.operators.columns import backfill_aliases, map_columns
-from sluicebox.operators.documents import CELL, NUMBER, TEXT, Members, with_json
+from sluicebox.operators.columns import map_columns
+from sluicebox.operators.documents import TEXT
 from sluicebox.sinks.output import Output, raw_name
 from sluicebox.sources.pages import read_pages, read_records
-from sluicebox.storage import Scratch, materialize
+from sluicebox.storage import checkpoint, materialize
 
 LEAD_VALUES = ("idlead", "nome", "data_cad", "renda_familiar", "profissao")
-LEAD_REFERENCES = ("gestor", "corretor", "situacao")
-# The names of the opportunity status codes.
-OPPORTUNITY_STATUSES = {
-    "1": "Em andamento",
-    "2": "Ganha",
-    "3": "Perdida",
-    "4": "Cancelada",
-    "5": "Prorrogada",
-}
-OPENED_STRINGS = FlattenStyle(key=slug, lists="objects", embedded_json=True)
-# Opportunity columns under the names that reports use.
-REPORT_COLUMNS = ("data_limite", "data_atualizacao", "data_criacao", "valor_total")
+# Members that are objects, of which the fixed table shows only the name.
+LEAD_OBJECTS = ("gestor", "corretor", "situacao")
+ATTRIBUTES_ONLY = FlattenStyle(only_member="attributes", max_depth=1)
 
 _NAMED = {"nome": TEXT}
 _LEAD = {
     **dict.fromkeys(LEAD_VALUES, TEXT),
-    **dict.fromkeys(LEAD_REFERENCES, _NAMED),
+    **dict.fromkeys(LEAD_OBJECTS, _NAMED),
     "empreendimento": [_NAMED],
 }
-_OPPORTUNITY = {"id": TEXT, "status": TEXT, "valorTotal": NUMBER, "dataLimite": TEXT, "extras": TEXT}
 
 
 def lead_fixed_table_load(
@@ -47,17 +34,19 @@ def lead_fixed_table_load(
 ) -> DataFrame:
     """Replace the leads table, which has a fixed list of text columns and allows no nulls.
 
-    Nested objects are reduced to their names.
+    Dashboards are built on these exact columns, so members that the source adds are ignored. Nested
+    objects are reduced to their names.
     """
     record = F.col("record")
     values = {
         **{name: record[name] for name in LEAD_VALUES},
-        **{name: record[name]["nome"] for name in LEAD_REFERENCES},
+        **{name: record[name]["nome"] for name in LEAD_OBJECTS},
         "empreendimento": F.array_join(record["empreendimento"]["nome"], ", "),
     }
     records = read_records(spark, data_dir, "leads", _LEAD).withColumns(values)
-    leads = map_columns(records.select("page_id", "pos", "tenant", *values), list(values), warehouse_text)
-    return Output.open(spark, output_dir).publish(leads, raw_name(tool, "leads"))
+    leads = records.select("page_id", "pos", "tenant", *values)
+    cleaned = map_columns(leads, list(values), warehouse_text)
+    return Output.open(spark, output_dir).publish(cleaned, raw_name(tool, "leads"))
 
 
 def lead_attribute_money_load(
@@ -65,102 +54,66 @@ def lead_attribute_money_load(
 ) -> DataFrame:
     """Load the leads' free attributes, reading those whose name suggests money as numbers.
 
-    Writes a column per attribute, and returns a row per lead and attribute.
+    Writes ``lead_attributes`` with a column per attribute; returns a row per lead and attribute.
     """
-    records = read_records(spark, data_dir, "leads", {"attributes": Members(CELL)})
-    leads = materialize(records.select("page_id", "pos", "record.attributes").dropna())
-
-    def shown(name: Column, cell: Column) -> Column:
-        return F.when(_is_money(name), money_text(cell)).otherwise(cells.as_text(cell))
-
-    table = wide.pivot_map(leads, F.transform_values("attributes", shown), keep=["page_id", "pos"])
+    records = read_records(spark, data_dir, "leads", style=ATTRIBUTES_ONLY)
+    leads = checkpoint(records.select("page_id", "pos", "cells"))
+    attributes = wide.distinct_texts(leads, "cells.column_name")
+    table = wide.widen(leads, cells.texts_by_name(read_money()), attributes, ["page_id", "pos"])
     Output.open(spark, output_dir).csv(table, "lead_attributes")
 
-    is_money, cell = F.col("is_money"), F.col("cell")
+    cell, holds_money = F.col("cell"), F.col("is_money")
     return (
-        leads.select("page_id", "pos", F.explode("attributes").alias("attribute", "cell"))
-        .withColumn("is_money", _is_money(F.col("attribute")))
-        .withColumn("amount", F.when(is_money, money_amount(cell)))
-        .withColumn("text_value", F.when(~is_money, cells.as_text(cell)))
-        .drop("cell")
+        wide.cell_rows(leads, "page_id", "pos")
+        .withColumn("is_money", is_money(cell["column_name"]))
+        .select(
+            "page_id",
+            "pos",
+            F.col("column_name").alias("attribute"),
+            holds_money,
+            F.when(holds_money, _amount(cell)).alias("amount"),
+            F.when(~holds_money, cells.as_text(cell)).alias("text_value"),
+        )
     )
 
 
-def lead_relational_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lead_relational_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split leads into a table per list of objects, with every money column read as a number.
 
-    Returns one row per written table and column, with the total of the money columns.
+    Returns one row per written table and column, with the total of the money columns as a check.
     """
     split = relational.split_records(read_pages(spark, data_dir, "leads"), "leads")
-
-    def converted(name: Column, cell: Column) -> Column:
-        return F.when(_is_money(name), cells.from_number(money_text(cell))).otherwise(cell)
-
-    with_money = split.select("tenant", "table_name", F.transform_values("cells", converted).alias("cells"))
-    rows = materialize(with_money.sortWithinPartitions("table_name"))
+    converted = split.select("tenant", "table_name", read_money().alias("cells"))
+    rows = materialize(converted.sortWithinPartitions("table_name"))
     relational.write_tables(rows, Output.open(spark, output_dir), keep=["tenant"])
 
-    is_money, cell = _is_money(F.col("column_name")), F.col("cell")
+    cell, holds_money = F.col("cell"), is_money(F.col("column_name"))
     return (
         wide.cell_rows(rows, "table_name")
-        .where(cells.is_filled(cell))
+        .where(is_filled(cell["text"]))
         .groupBy("table_name", "column_name")
         .agg(F.count("*").alias("filled"), F.sum(cells.as_number(cell)).alias("total"))
-        .withColumns({"total": F.when(is_money, F.col("total")), "is_money": is_money})
+        .withColumns({"total": F.when(holds_money, F.col("total")), "is_money": holds_money})
     )
 
 
-def opportunity_wide_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every member of the opportunities, also those of JSON held inside strings.
-
-    Lists of plain values stay whole, timestamps are cut to dates, and the columns that reports
-    expect are filled from their twins without underscores.
-    """
-    records = read_records(spark, data_dir, "oportunidades", style=OPENED_STRINGS)
-
-    def dated(_: Column, cell: Column) -> Column:
-        return F.coalesce(cells.from_string(cut_timestamp_to_date(cells.as_string(cell))), cell)
-
-    stamps = ["page_id", "pos", "tenant"]
-    with Scratch(spark) as scratch:
-        flat = scratch.materialize(records.select(*stamps, F.transform_values("cells", dated).alias("cells")))
-        table = backfill_aliases(wide.flat_table(flat, keep=stamps), REPORT_COLUMNS)
-        return Output.open(spark, output_dir).table(table, "opportunities_wide")
-
-
-def opportunity_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export opportunities with status names, dates instead of timestamps, and embedded JSON opened."""
-    records = read_records(spark, data_dir, "oportunidades", _OPPORTUNITY)
-    opened = with_json(records, "extras", "record.extras", {"origem": TEXT, "retorno": TEXT})
-    status = F.col("record.status")
-    status_name = first_match(
-        ((status == code, name) for code, name in OPPORTUNITY_STATUSES.items()),
-        F.concat(F.lit("Status "), or_else(status, "None")),
-    )
-    export = opened.select(
-        "page_id",
-        "pos",
-        "tenant",
-        F.col("record.id").alias("opportunity_id"),
-        status_name.alias("status_texto"),
-        F.col("record.valorTotal").alias("valor_total"),
-        cut_timestamp_to_date("record.dataLimite").alias("data_limite"),
-        F.col("extras.origem").alias("extras_origem"),
-        cut_timestamp_to_date("extras.retorno").alias("extras_retorno"),
-        F.when(F.col("extras").isNull(), F.col("record.extras")).alias("extras_text"),
-    )
-    return Output.open(spark, output_dir).table(export, "opportunities")
+def is_money(column_name: Column) -> Column:
+    """Whether a column's name suggests that it holds money."""
+    return contains_any(column_name, MONEY_WORDS)
 
 
-def money_amount(cell: Column) -> Column:
-    """A cell as money: a JSON number as it is, a string by the Brazilian rules, else null."""
-    return F.coalesce(cells.as_number(cell), money(cells.as_string(cell)))
-
-
-def money_text(cell: Column) -> Column:
-    """:func:`money_amount` as plain decimal text for a flat table."""
-    return F.regexp_replace(money_amount(cell).try_cast("decimal(38,6)").cast("string"), r"\.?0+\z", "")
+def read_money(record: str = "cells") -> Column:
+    """A flattened record with plain numbers in its money columns."""
+    return cells.rewrite(
+        record,
+        lambda cell: is_money(cell["column_name"]),
+        lambda cell: decimal_text(_amount(cell)),
+        json_type="number",
+    )
 
 
-def _is_money(name: Column) -> Column:
-    return contains_any(name, MONEY_WORDS)
+def _amount(cell: Column) -> Column:
+    """A JSON number as it is, a string by the Brazilian rules, else null."""
+    return F.coalesce(cells.as_number(cell), money(cells.text_of(cell, "string")))

@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
-from sluicebox.functions.base import or_else
 from sluicebox.functions.text import matches
-from sluicebox.operators import documents, wide
-from sluicebox.operators.columns import union_tagged
-from sluicebox.operators.documents import TEXT, Members
-from sluicebox.session import run_each, run_together
-from sluicebox.sinks.incremental import replace_partitions
+from sluicebox.operators import wide
+from sluicebox.operators.documents import TEXT, Members, with_json
+from sluicebox.session import run_together
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
-from sluicebox.sources.codes import CodeBook
-from sluicebox.sources.tables import read_table
-from sluicebox.storage import Scratch, materialize
+from sluicebox.storage import cached, checkpoint
 
-# How a load ended, in the words of the run reports.
-SUCCEEDED, FAILED = "Sucesso", "Falha"
 # The free-text history of a lead, which would add columns without end.
 LEAD_HISTORY_COLUMNS = "interacao_.*|tarefa_[1-9]_descricao"
-TENANT_ENDPOINTS = ("pedidos", "clientes")
 
 _LISTING = {"Categoria": TEXT, "Cidade": TEXT, "ValorVenda": TEXT}
 
@@ -35,17 +25,19 @@ def endpoint_flatten_load(
 ) -> DataFrame:
     """Write an endpoint's nested records as one wide, validated CSV table without empty columns.
 
-    Returns the table's non-empty cells.
+    The columns are discovered from all records, so a new member needs no change here. Returns the
+    table's non-empty cells.
     """
-    flat = pages.flat_records(pages.flatten_pages(pages.read_pages(spark, data_dir, endpoint)))
-    records = materialize(flat.select("page_id", "pos", "cells"))
-    columns = materialize(wide.filled_columns(records))
-    Output.open(spark, output_dir).validated_csv(wide.flat_table(records, columns=columns), endpoint)
+    out = Output.open(spark, output_dir)
+    flat = pages.read_records(spark, data_dir, endpoint)
+    records = checkpoint(flat.select("page_id", "pos", "cells"))
+    columns = out.table(wide.filled_columns(records), f"{endpoint}_columns")
+    out.validated_csv(wide.flat_table(records, columns=columns), endpoint)
 
     cell = F.col("cell")
     return (
         wide.cell_rows(records, "page_id", "pos")
-        .where(cells.display(cell) != "")
+        .where(cell["text"] != "")
         .join(columns, "column_name", "left_semi")
         .select(
             "page_id",
@@ -67,46 +59,48 @@ def chunked_batch_load(
 ) -> DataFrame:
     """Load a large endpoint as chunk files, then merge them into one table with sorted columns.
 
-    Columns matching ``unwanted`` are left out, and bad pages are listed and skipped. Returns one row
-    per column of the merged table.
+    Columns matching ``unwanted`` are left out. Bad pages are listed in ``bad_pages`` and skipped,
+    and each run replaces all chunks. Returns one row per column of the merged table.
     """
     out = Output.open(spark, output_dir)
-    is_bad = F.col("flat").isNull()
-    landed = pages.flatten_pages(pages.read_pages(spark, data_dir, endpoint))
-    with Scratch(spark) as scratch:
-        staged = scratch.materialize(landed.withColumn("body", F.when(is_bad, F.col("body"))))
-        records = pages.flat_records(staged)
-        wanted = wide.filled_columns(records).where(~matches("column_name", unwanted))
-        columns, table_rows, _ = run_together(
+    flattened = pages.flatten_pages(pages.read_pages(spark, data_dir, endpoint))
+    with cached(pages.with_outcome(flattened)) as landed:
+        records = pages.flat_records(landed)
+        profile = wide.filled_columns(records, whole=cells.is_whole(F.col("cell")))
+        columns = out.table(profile.where(~matches("column_name", unwanted)), f"{endpoint}_columns")
+        table = wide.flat_table(records, columns=columns, sort_by_name=True)
+        bad_pages = landed.where(F.col("outcome") != pages.LOADED).drop("flat")
+        chunks, table_rows, _ = run_together(
             spark,
-            lambda: out.table(wanted, f"{endpoint}_columns"),
+            lambda: out.csv(table, f"{endpoint}_chunks", records_per_file=chunk_size),
             records.count,
-            lambda: out.table(pages.with_failure(staged.where(is_bad).drop("flat")), "bad_pages"),
+            lambda: out.table(bad_pages, "bad_pages"),
         )
-        table = wide.flat_table(records, columns=columns, sort_by_name=True)
-        chunks = out.csv(table, f"{endpoint}_chunks", records_per_file=chunk_size)
     out.csv(chunks, endpoint)
     return columns.select(
         "column_name",
-        F.row_number().over(Window.orderBy("column_name")).alias("column_no"),
+        wide.column_number().alias("column_no"),
         F.lit(table_rows).cast("bigint").alias("table_rows"),
         "filled",
         (F.col("whole") == table_rows).alias("is_integer"),
     )
 
 
-def keyed_envelope_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the listings that arrive as an object keyed by their code, mixed with paging metadata."""
+def keyed_envelope_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the listings that arrive as an object keyed by their code, mixed with paging metadata.
+
+    The key is the listing's code, whatever id the record itself has. Writes the table ``imoveis``.
+    """
     landed = pages.read_pages(spark, data_dir, "imoveis")
-    parsed = documents.with_document(landed, "document", pages.answered_body())
-    members = F.explode(documents.extract("document", Members(_LISTING))).alias("key", "member")
     listings = (
-        parsed.select("page_id", "tenant", members)
-        .where(pages.is_record_key(F.col("key")) & F.col("member").isNotNull())
-        .withColumn("record", documents.decode_members(F.col("member"), _LISTING))
+        with_json(landed, "members", pages.answered_body(), Members(_LISTING))
+        .select("page_id", "tenant", F.explode_outer("members").alias("listing_code", "record"))
+        .where(pages.is_record_key(F.col("listing_code")) & F.col("record").isNotNull())
         .select(
             "page_id",
-            F.col("key").alias("listing_code"),
+            "listing_code",
             "tenant",
             F.col("record.Categoria").alias("categoria"),
             F.col("record.Cidade").alias("cidade"),
@@ -114,58 +108,3 @@ def keyed_envelope_load(spark: SparkSession, data_dir: str, output_dir: str | No
         )
     )
     return Output.open(spark, output_dir).table(listings, "imoveis")
-
-
-def tenant_endpoint_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    endpoints: Sequence[str] = TENANT_ENDPOINTS,
-    tenants: Sequence[str] = (),
-) -> DataFrame:
-    """Load the same endpoints for every tenant, into one partition per tenant.
-
-    Naming ``tenants`` reloads only those and leaves the others' rows alone. Returns one row per
-    endpoint and tenant, also for those without pages.
-    """
-    out = Output.open(spark, output_dir)
-    codes = CodeBook.read(spark, data_dir)
-    is_wanted = F.col("tenant").isin(*tenants) if tenants else F.lit(True)
-
-    def load(endpoint: str) -> DataFrame:
-        return _load_by_tenant(pages.read_pages(spark, data_dir, endpoint).where(is_wanted), endpoint, out)
-
-    loads = union_tagged(dict(zip(endpoints, run_each(spark, load, endpoints))), "endpoint")
-    landed = read_table(spark, data_dir, "api_pages").select("tenant")
-    everyone = landed.union(codes.of("tenant").select("code")).where(is_wanted).distinct()
-    work_list = codes.attach(everyone, "tenant", "tenant", label="label").withColumn(
-        "endpoint", F.explode(F.lit(list(endpoints)))
-    )
-    return work_list.join(loads, ["endpoint", "tenant"], "left").select(
-        "endpoint",
-        "tenant",
-        F.coalesce("label", F.translate("tenant", ",", "_")).alias("tenant_name"),
-        or_else("pages", 0).alias("pages"),
-        or_else("records", 0).alias("records"),
-        F.when(F.col("failed"), FAILED).otherwise(SUCCEEDED).alias("status"),
-    )
-
-
-def _load_by_tenant(landed: DataFrame, endpoint: str, out: Output) -> DataFrame:
-    """Replace the partitions of the tenants that have records; return each tenant's outcome."""
-    # Any tenant name has to give a folder name, and no two the same.
-    is_plain = matches("tenant", "[a-z0-9_]{1,60}")
-    folder = F.when(is_plain, F.col("tenant")).otherwise(F.sha2("tenant", 256))
-    staged = materialize(pages.flatten_pages(landed).select("tenant", "page_id", "flat"))
-    records = pages.flat_records(staged).withColumn("tenant_folder", folder)
-    # Rebalancing keeps a tenant's files few, while letting Spark split a tenant that is too large.
-    gathered = records.hint("rebalance", "tenant_folder")
-    stamps = ["tenant_folder", "tenant", "page_id", "pos"]
-    table = wide.flat_table(gathered, stamps, wide.filled_columns(records))
-    unwritten = replace_partitions(table, out.path(endpoint), "tenant_folder")
-
-    stored = out.spark.read.schema("tenant string").parquet(out.path(endpoint))
-    outcomes = staged.groupBy("tenant").agg(
-        F.count("*").alias("pages"), ((F.count("flat") == 0) | folder.isin(unwritten)).alias("failed")
-    )
-    return outcomes.join(stored.groupBy("tenant").agg(F.count("*").alias("records")), "tenant", "left")

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions import arrays, cells
-from sluicebox.functions.flatten import CELLS_TYPE, FlattenStyle, flattener, to_cell
+from sluicebox.functions import arrays
+from sluicebox.functions.cells import CELLS_TYPE
+from sluicebox.functions.flatten import Flattener, FlattenStyle
+from sluicebox.functions.json_text import scalar_text
+from sluicebox.functions.variants import json_type
 from sluicebox.operators import relational, wide
-from sluicebox.operators.documents import CELL, NUMBER, TEXT, OneOrMany
+from sluicebox.operators.documents import ANY, NUMBER, TEXT, OneOrMany
 from sluicebox.operators.ranking import running
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
-from sluicebox.storage import Scratch, materialize
+from sluicebox.storage import cached, checkpoint
 
 # The purposes, situations and phases whose every combination is exported.
 WORK_LIST = {"finalidade": range(1, 3), "situacao": range(0, 4), "fase": range(1, 7)}
@@ -31,10 +34,10 @@ _SERVICE = {
     "codigo": TEXT,
     **dict.fromkeys(WORK_LIST, NUMBER),
     "lead": {"nome": TEXT},
-    "imoveisnegocio": [{"valorcomissao": CELL}],
+    "imoveisnegocio": [{"valorcomissao": ANY}],
 }
 _ACTIVITIES = {"codigo": TEXT, "atividades": [OneOrMany({"tipo": TEXT, "data": TEXT})]}
-_OWNER_ROWS = pa.list_(pa.struct({"level": pa.int32(), "name": pa.string(), "cells": CELLS_TYPE}))
+_OWNER_ROWS = pa.list_(pa.struct({"level": pa.int32(), "nome": pa.string(), "cells": CELLS_TYPE}))
 
 
 def service_commission_export(
@@ -42,19 +45,13 @@ def service_commission_export(
 ) -> DataFrame:
     """Export the service records on the work list, with the commission of their properties summed.
 
-    A list with anything unreadable in it gives no commission rather than a partial one.
+    Writes the CSV table ``services``, with objects flattened and lists kept whole.
     """
     services = pages.read_records(spark, data_dir, "atendimentos", _SERVICE, LISTS_KEPT_WHOLE)
     record = F.col("record")
     for member, wanted in WORK_LIST.items():
         services = services.where(record[member].isin(*wanted))
-
-    properties = record["imoveisnegocio"]
-    is_unreadable = F.exists(
-        properties, lambda entry: entry.isNull() | ~cells.is_number(entry["valorcomissao"])
-    )
-    commission = arrays.total(F.transform(properties["valorcomissao"], cells.as_number))
-    export = materialize(
+    export = checkpoint(
         services.select(
             "page_id",
             "pos",
@@ -62,7 +59,7 @@ def service_commission_export(
             "record.codigo",
             *(record[member].cast("int").alias(member) for member in WORK_LIST),
             record["lead"]["nome"].alias("lead_nome"),
-            F.when(is_unreadable, 0.0).otherwise(commission).alias("valor_comissao"),
+            _commission(record["imoveisnegocio"]).alias("valor_comissao"),
             "cells",
         )
     )
@@ -74,7 +71,10 @@ def service_commission_export(
 def service_activity_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Gather the activities of all service records, some wrapped in inner lists, into one table."""
+    """Gather the activities of all service records, some wrapped in inner lists, into one table.
+
+    A record's activities are numbered from 1 without gaps. Writes the table ``activities``.
+    """
     services = pages.read_records(spark, data_dir, "atendimentos", _ACTIVITIES)
     in_order = F.array_compact(F.flatten("record.atividades"))
     activities = pages.explode_records(services, in_order, "activity", "activity_no").select(
@@ -89,11 +89,13 @@ def service_activity_export(
     return Output.open(spark, output_dir).table(activities, "activities")
 
 
-def owner_contract_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split owners, their beneficiaries and their contracts into three linked tables.
+def owner_contract_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split owners, their beneficiaries and their contracts into three linked CSV tables.
 
-    Each tenant's rows of a table are numbered from 1 in arrival order. In document order a row's id
-    is the count of its level so far, and its parent's id is the count of the level above.
+    The source gives them no ids, so each tenant's rows of a table are numbered from 1 in arrival
+    order. Returns the rows of all three with their ids and names.
     """
     landed = pages.read_pages(spark, data_dir, "proprietarios")
     trees = pages.map_records(_owner_walker, _OWNER_ROWS, pages.envelopes_of("proprietarios"))
@@ -102,17 +104,19 @@ def owner_contract_tables(spark: SparkSession, data_dir: str, output_dir: str |
         .select("tenant", "page_id", "pos", F.posexplode("tree").alias("step", "node"))
         .select("tenant", "page_id", "pos", "step", "node.*")
     )
+    # In document order a row's id is the count of its level so far, and its parent's id is the
+    # count of the level above. No join is needed.
     level = F.col("level")
     counters = {table: (level == index).cast("int") for index, table in enumerate(OWNER_LEVELS)}
-    with Scratch(spark) as scratch:
-        counted = running(scratch.materialize(nodes), ["tenant"], ["page_id", "pos", "step"], counters)
-    rows = materialize(
+    with cached(nodes):
+        counted = running(nodes, ["tenant"], ["page_id", "pos", "step"], sums=counters)
+    rows = checkpoint(
         counted.select(
             "tenant",
             F.get(F.lit(list(OWNER_LEVELS)), level).alias("table_name"),
             F.get(F.array(*counters), level).alias("row_id"),
             F.get(F.array(*counters), level - 1).alias("parent_row_id"),
-            TEXT(F.col("name")).alias("nome"),
+            "nome",
             "cells",
         )
     )
@@ -121,13 +125,23 @@ def owner_contract_tables(spark: SparkSession, data_dir: str, output_dir: str |
     return rows.drop("cells")
 
 
+def _commission(properties: Column) -> Column:
+    """The summed commission. A list with anything unreadable gives 0 rather than a partial sum."""
+
+    def is_unreadable(entry: Column) -> Column:
+        return entry.isNull() | ~json_type(entry["valorcomissao"]).isin("number", "null")
+
+    total = arrays.total(F.transform(properties["valorcomissao"], NUMBER))
+    return F.when(F.exists(properties, is_unreadable), 0.0).otherwise(total)
+
+
 def _owner_walker(envelope: pages.Envelope) -> Callable[[object], list | None]:
     """A function from an owner to its own row and those below it, in document order."""
-    flatten, child_lists = flattener(envelope.style), list(OWNER_LEVELS.values())
+    flatten, child_lists = Flattener(envelope.style), list(OWNER_LEVELS.values())
 
     def walk(node: dict, level: int) -> Iterator[tuple]:
         children = node.pop(child_lists[level], None)
-        yield level, to_cell(node.get("nome")), flatten(node)
+        yield level, scalar_text(node.get("nome")), flatten(node)
         for child in children if isinstance(children, list) else ():
             if isinstance(child, dict):
                 yield from walk(child, level + 1)

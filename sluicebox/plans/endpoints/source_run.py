@@ -13,17 +13,18 @@ from sluicebox.functions.base import or_else
 from sluicebox.operators import repair, wide
 from sluicebox.operators.columns import small_table
 from sluicebox.operators.inference import infer_schema
-from sluicebox.plans.endpoints.loads import FAILED, SUCCEEDED
 from sluicebox.session import run_each
 from sluicebox.sinks.incremental import JOB_ERRORS
-from sluicebox.sinks.output import Output, gold_name, raw_name
+from sluicebox.sinks.output import FAILED, SUCCEEDED, Output, gold_name, raw_name
 from sluicebox.sources import pages
 from sluicebox.sources.files import read_csv
-from sluicebox.storage import Scratch
+from sluicebox.storage import cached
 
-log = logging.getLogger("sluicebox")
+log = logging.getLogger(__name__)
 
-BILLING_ENDPOINTS = ("payments", "subscriptions", "subscription_payments", "transactions", "clientes")
+BILLING_ENDPOINTS = (
+    "payments", "subscriptions", "subscription_payments", "transactions", "clientes",
+)
 
 _SUMMARY_SCHEMA = """
     endpoint string, pages bigint, bad_pages bigint, records bigint, status string,
@@ -54,8 +55,10 @@ def source_to_gold_run(
 ) -> DataFrame:
     """Flatten, type, repair and publish each of a tool's endpoints, and summarise the run.
 
-    The endpoints run side by side, and one that fails does not stop the others. The run's report
-    says whether all succeeded.
+    An endpoint gets a validated CSV table, a schema file, a typed raw table and a gold copy. If
+    more than ten of its records do not fit the inferred types, none is loaded. The endpoints run
+    side by side, and one that fails does not stop the others; the run's report says whether all
+    succeeded.
     """
     out = Output.open(spark, output_dir)
 
@@ -77,17 +80,16 @@ def source_to_gold_run(
 
 
 def _write_flat_file(landed: DataFrame, out: Output, run: EndpointRun) -> None:
-    with Scratch(out.spark) as scratch:
-        staged = scratch.materialize(pages.flatten_pages(landed).select("flat"))
-        run.pages, run.bad_pages, run.records = staged.agg(
-            F.count("*"),
-            F.count_if(F.col("flat").isNull()),
-            or_else(F.sum(pages.record_count("flat")), 0),
-        ).first()
+    flattened = pages.flatten_pages(landed).select(
+        "flat", F.col("flat").isNull().alias("is_bad"), pages.record_count("flat").alias("records")
+    )
+    with cached(flattened):
+        counts = flattened.agg(F.count("*"), F.count_if("is_bad"), or_else(F.sum("records"), 0))
+        run.pages, run.bad_pages, run.records = counts.first()
         if run.pages and run.bad_pages == run.pages:
             run.status = FAILED
         if run.records:
-            out.validated_csv(wide.flat_table(pages.flat_records(staged)), run.endpoint)
+            out.validated_csv(wide.flat_table(pages.flat_records(flattened)), run.endpoint)
 
 
 def _publish_flat_file(out: Output, tool: str, run: EndpointRun) -> None:
@@ -95,10 +97,12 @@ def _publish_flat_file(out: Output, tool: str, run: EndpointRun) -> None:
     types = infer_schema(flat, flat.columns)
     out.schema(run.endpoint, types)
 
-    rows = repair.apply_types(repair.repair_table(flat, types), types)
     run.rejected = repair.bad_rows(flat, types).count()
-    accepted = ~repair.has_misfits() & F.lit(run.rejected <= repair.BAD_RECORD_BUDGET)
-    raw = out.publish(rows.where(accepted).drop(repair.MISFITS), raw_name(tool, run.endpoint))
+    within_budget = run.rejected <= repair.BAD_RECORD_BUDGET
+    if not within_budget:
+        log.warning("%s is not loaded: %d records do not fit", run.endpoint, run.rejected)
+    rows = repair.typed_rows(flat, types).where(F.lit(within_budget))
+    raw = out.publish(rows, raw_name(tool, run.endpoint))
     gold = out.publish(raw, gold_name(tool, run.endpoint))
     run.gold_table = gold_name(tool, run.endpoint)
     run.gold_rows, run.gold_columns = gold.count(), len(gold.columns)

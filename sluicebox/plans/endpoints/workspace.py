@@ -1,8 +1,8 @@
-"""Teams, tasks and cards of the work management tools."""
+"""Teams and tasks of the work management tool."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays, cells
@@ -11,37 +11,17 @@ from sluicebox.functions.text import collapse_controls
 from sluicebox.operators import relational
 from sluicebox.operators.dedupe import keep_first
 from sluicebox.operators.documents import STRING, TEXT
-from sluicebox.session import run_each, run_together
+from sluicebox.session import run_together
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
-from sluicebox.storage import Scratch, materialize
+from sluicebox.storage import cached, materialize
 
 # The endpoints from the top down, each fetched once per id of the one above, and what they hold.
 LEVELS = {"teams": "team", "spaces": "space", "folders": "folder", "lists": "list", "tasks": "task"}
 NO_MEMBER = "Não especificado"
-# The card tables' fixed headers, after card_id, and the common column that each shows.
-CARD_TABLES = {
-    "cards": {"title": "item_value", "phase_id": "item_id", "phase_name": "item_name"},
-    "card_assignees": {"assignee_id": "item_id", "assignee_name": "item_name"},
-    "card_labels": {"label_id": "item_id", "label_name": "item_name"},
-    "card_fields": {
-        "field_id": "item_id",
-        "field_name": "item_name",
-        "native_value": "item_value",
-        "array_value": "array_value",
-    },
-}
 
-_NAMED = {"id": TEXT, "name": TEXT}
-_TEAM = {**_NAMED, "members": [{"id": TEXT, "username": TEXT, "email": TEXT}], "user_ids": [STRING]}
-_CARD = {
-    "id": TEXT,
-    "title": TEXT,
-    "current_phase": _NAMED,
-    "assignees": [_NAMED],
-    "labels": [_NAMED],
-    "fields": [{**_NAMED, "native_value": TEXT, "array_value": [STRING]}],
-}
+_NODE = {"id": TEXT, "name": TEXT}
+_TEAM = {**_NODE, "members": [{"id": TEXT, "username": TEXT, "email": TEXT}], "user_ids": [STRING]}
 
 
 def workspace_hierarchy_load(
@@ -49,11 +29,12 @@ def workspace_hierarchy_load(
 ) -> DataFrame:
     """Write a cleaned flat table per level, and give every task its list, folder, space and team.
 
-    A task below an ancestor that was never fetched is left out of the result.
+    A task below an ancestor that was never fetched is left out of the result;
+    ``child_fetch_backlog`` lists what is still to be fetched.
     """
     out = Output.open(spark, output_dir)
     landed = pages.read_pages(spark, data_dir, *LEVELS)
-    fetched = pages.records(landed, list(LEVELS), _NAMED, pages.SNAKE_CASE).select(
+    fetched = pages.records(landed, list(LEVELS), _NODE, pages.SNAKE_CASE).select(
         F.col("endpoint").alias("table_name"),
         "tenant",
         "parent_id",
@@ -61,31 +42,27 @@ def workspace_hierarchy_load(
         "pos",
         "record.id",
         collapse_controls("record.name").alias("name"),
-        F.transform_values("cells", lambda _, cell: _cleaned(cell)).alias("cells"),
+        cells.rewrite_strings("cells", collapse_controls).alias("cells"),
     )
-    with Scratch(spark) as scratch:
-        records = scratch.materialize(fetched.sortWithinPartitions("table_name"))
-        unique = keep_first(records.drop("cells"), ["table_name", "tenant", "id"], ["page_id", "pos"])
+    with cached(fetched.sortWithinPartitions("table_name")) as records:
+        node_key = ["table_name", "tenant", "id"]
         nodes, _ = run_together(
             spark,
-            lambda: materialize(unique),
+            lambda: materialize(keep_first(records.drop("cells"), node_key, ["page_id", "pos"])),
             lambda: relational.write_tables(records, out, ["tenant", "parent_id"], list(LEVELS)),
         )
+    return _task_ancestry(nodes)
 
-    chain, above = None, "root"
-    for endpoint, noun in LEVELS.items():
-        level = nodes.where(F.col("table_name") == endpoint).select("tenant", "parent_id", "id", "name")
-        level = level.toDF("tenant", f"{above}_id", f"{noun}_id", f"{noun}_name")
-        chain = level if chain is None else level.join(chain, ["tenant", f"{above}_id"])
-        above = noun
-    upward = reversed(LEVELS.values())
-    return chain.select("tenant", *(f"{noun}_{part}" for noun in upward for part in _NAMED))
 
+def team_member_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export one row per team member, keeping teams that have none, and the team-to-user links.
 
-def team_member_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export one row per team member, keeping teams that have none, and the team-to-user links."""
+    Writes ``team_members`` and ``team_users``, and returns the former.
+    """
     out = Output.open(spark, output_dir)
-    numbered = F.transform("record.members", lambda member, index: member.withField("no", index + 1))
+    numbered = F.transform("record.members", lambda member, at: member.withField("no", at + 1))
     fetched = pages.read_records(spark, data_dir, "teams", _TEAM).select(
         "page_id",
         "pos",
@@ -93,13 +70,11 @@ def team_member_export(spark: SparkSession, data_dir: str, output_dir: str | Non
         collapse_controls("record.id").alias("team_id"),
         collapse_controls("record.name").alias("team_name"),
         F.array_compact(numbered).alias("members"),
-        "record.user_ids",
+        F.array_compact("record.user_ids").alias("user_ids"),
     )
     member = F.col("member")
     username = F.when(member.isNull(), NO_MEMBER).otherwise(collapse_controls(member["username"]))
-    with Scratch(spark) as scratch:
-        teams = scratch.materialize(fetched)
-        links = teams.select("tenant", "team_id", F.explode(F.array_compact("user_ids")).alias("user_id"))
+    with cached(fetched) as teams:
         members = teams.withColumn("member", F.explode_outer("members")).select(
             "page_id",
             "pos",
@@ -112,66 +87,21 @@ def team_member_export(spark: SparkSession, data_dir: str, output_dir: str | Non
             collapse_controls(member["email"]).alias("member_email"),
             arrays.joined("user_ids", ", ").alias("user_ids"),
         )
-        table, _ = run_together(
-            spark, lambda: out.table(members, "team_members"), lambda: out.table(links, "team_users")
-        )
-    return table
-
+        links = teams.select("tenant", "team_id", F.explode("user_ids").alias("user_id"))
+        out.table(links, "team_users")
+        return out.table(members, "team_members")
 
-def card_star_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split workflow cards into a header table and assignee, label and field tables.
 
-    Returns the rows of all four in common columns, told apart by ``table_name``.
-    """
-    out = Output.open(spark, output_dir)
-    card = F.col("record")
-    parts = F.array(
-        F.array(_card_row("cards", F.lit(0), card["current_phase"], card["title"])),
-        F.transform(card["assignees"], lambda item, i: _listed_row("card_assignees", i, item)),
-        F.transform(card["labels"], lambda item, i: _listed_row("card_labels", i, item)),
-        F.transform(
-            card["fields"],
-            lambda item, i: _listed_row(
-                "card_fields", i, item, item["native_value"], arrays.joined(item["array_value"], "|")
-            ),
-        ),
-    )
-    cards = pages.read_records(spark, data_dir, "cards", _CARD)
-    rows = materialize(
-        cards.select("page_id", "pos", card["id"].alias("card_id"), _inline_all(parts)).select(
-            "page_id", "pos", "table_name", "item_no", "card_id", *CARD_TABLES["card_fields"].values()
+def _task_ancestry(nodes: DataFrame) -> DataFrame:
+    """Join the levels from the top down, so that the many tasks take part in only one join."""
+    chain, above = None, "root"
+    for endpoint, noun in LEVELS.items():
+        level = (
+            nodes.where(F.col("table_name") == endpoint)
+            .select("tenant", "parent_id", "id", "name")
+            .toDF("tenant", f"{above}_id", f"{noun}_id", f"{noun}_name")
         )
-    )
-
-    def write(table: str) -> None:
-        header = CARD_TABLES[table]
-        own_rows = rows.where(F.col("table_name") == table)
-        out.csv(own_rows.select("card_id", *header.values()).toDF("card_id", *header), table)
-
-    run_each(spark, write, CARD_TABLES)
-    return rows
-
-
-def _cleaned(cell: Column) -> Column:
-    return F.coalesce(cells.from_string(collapse_controls(cells.as_string(cell))), cell)
-
-
-def _inline_all(lists: Column) -> Column:
-    return F.inline(F.array_compact(F.flatten(F.array_compact(lists))))
-
-
-def _listed_row(table: str, index: Column, item: Column, *values: Column) -> Column:
-    return F.when(item.isNotNull(), _card_row(table, index + 1, item, *values))
-
-
-def _card_row(
-    table: str, number: Column, item: Column, value: Column | None = None, choices: Column | None = None
-) -> Column:
-    return F.struct(
-        F.lit(table).alias("table_name"),
-        number.alias("item_no"),
-        item["id"].alias("item_id"),
-        item["name"].alias("item_name"),
-        F.lit(value).cast("string").alias("item_value"),
-        F.lit(choices).cast("string").alias("array_value"),
-    )
+        chain = level if chain is None else level.join(chain, ["tenant", f"{above}_id"])
+        above = noun
+    upward = reversed(LEVELS.values())
+    return chain.select("tenant", *(f"{noun}_{part}" for noun in upward for part in _NODE))

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.functions.base import named
 from sluicebox.functions.text import delimiter_safe
+from sluicebox.operators.columns import leading_then_sorted, map_columns
 from sluicebox.plans.files.task_board import SOURCE_ROW, read_tasks
 from sluicebox.sinks.output import Output
 from sluicebox.sources.files import QUOTE_ALL, UNQUOTED
 from sluicebox.sources.tables import read_table
 
 
-def sanitized_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sanitized_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the task board as unquoted ';' text, replacing every character that would break it.
 
-    Returns the main columns as they are read back.
+    This is for consumers that split lines and know no quoting. Writes ``tasks`` with a sorted
+    header, and returns the main columns as they are read back.
     """
     tasks = read_tasks(spark, data_dir).drop(SOURCE_ROW)
-    safe = tasks.select(*(delimiter_safe(named(name)).alias(name) for name in sorted(tasks.columns)))
+    safe = map_columns(leading_then_sorted(tasks), tasks.columns, delimiter_safe)
     exported = Output.open(spark, output_dir).csv(safe, "tasks", UNQUOTED)
     return exported.select("task_id", "tenant", "task_name", "assignee", "notes").fillna("")
 
 
-def quote_all_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quote_all_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export contacts with every field quoted, which keeps any text intact, and read them back.
 
     Null and '' both come back as null.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import WHOLE_DECIMAL
@@ -12,12 +12,12 @@ from sluicebox.functions.text import is_filled, matches
 from sluicebox.operators import wide
 from sluicebox.operators.columns import small_table
 from sluicebox.operators.inference import infer_types
-from sluicebox.session import run_each, run_together
+from sluicebox.session import run_each
 from sluicebox.sinks.output import Output, gold_name, raw_name
 from sluicebox.sources import delimited
 from sluicebox.sources.files import read_csv
 from sluicebox.sources.tables import read_table, spread
-from sluicebox.storage import Scratch
+from sluicebox.storage import cached, checkpoint
 
 _REGISTERED_SCHEMA = """
     folder string, gold_table string, file_count bigint, gold_columns int, gold_rows bigint"""
@@ -31,24 +31,23 @@ def chunk_files_merge(
     Columns of nothing but whole numbers lose their '.0'. Returns one row per column.
     """
     out = Output.open(spark, output_dir)
-    with Scratch(spark) as scratch:
-        files = scratch.materialize(delimited.read_folder(spark, data_dir, folder))
+    with cached(delimited.read_folder(spark, data_dir, folder)) as files:
         records = delimited.named_records(files)
-        table_rows, columns = run_together(
-            spark, records.count, lambda: out.table(_filled_columns(files), f"{folder}_columns")
-        )
+        table_rows = records.count()
+        columns = out.table(_filled_columns(files), f"{folder}_columns")
         is_integer = (F.col("whole") == table_rows).alias("is_integer")
         header = columns.orderBy("column_name").select("column_name", is_integer)
-        integer_flags = dict(header.limit(wide.MAX_COLUMNS + 1).collect())
+        integer_flags = dict(wide.collect_columns(header))
         integers = [name for name, flag in integer_flags.items() if flag]
 
         def shown(name: Column, text: Column) -> Column:
             return F.when(name.isin(integers), F.substring_index(text, ".", 1)).otherwise(text)
 
-        out.csv(wide.widen(records, F.transform_values("values", shown), list(integer_flags)), folder)
+        merged = wide.widen(records, F.transform_values("values", shown), list(integer_flags))
+        out.csv(merged, folder)
     return columns.select(
         "column_name",
-        F.row_number().over(Window.orderBy("column_name")).alias("column_no"),
+        wide.column_number().alias("column_no"),
         "file_count",
         F.lit(table_rows).cast("bigint").alias("table_rows"),
         "filled",
@@ -74,22 +73,21 @@ def register_gold_tables(
     if folders:
         landed = landed.where(F.col("folder").isin(*folders))
 
-    with Scratch(spark) as scratch:
-        parsed = delimited.parse_files(spread(landed, "file_id")).sortWithinPartitions("folder")
-        files, found = run_together(
-            spark, lambda: scratch.materialize(parsed), lambda: wide.table_names(landed, "folder")
-        )
+    file_counts = wide.table_sizes(landed, "folder")
+    by_folder = spread(landed, "file_id").sortWithinPartitions("folder")
+    with cached(delimited.parse_files(by_folder)) as files:
+        headers = checkpoint(_header_names(files))
 
         def register(folder: str) -> tuple:
-            own_files = files.where(F.col("folder") == folder)
-            names, file_count = run_together(spark, lambda: _header_union(own_files), own_files.count)
-            if not names:
-                return folder, gold_name(tool, folder), file_count, 0, 0
-            table = wide.widen(delimited.named_records(own_files), "values", names)
-            gold = out.publish(out.publish_csv(table, raw_name(tool, folder)), gold_name(tool, folder))
-            return folder, gold_name(tool, folder), file_count, len(gold.columns), gold.count()
+            belongs, name = F.col("folder") == folder, gold_name(tool, folder)
+            columns = _in_header_order(headers.where(belongs))
+            if not columns:
+                return folder, name, file_counts[folder], 0, 0
+            table = wide.widen(delimited.named_records(files.where(belongs)), "values", columns)
+            gold = out.publish(out.publish_csv(table, raw_name(tool, folder)), name)
+            return folder, name, file_counts[folder], len(gold.columns), gold.count()
 
-        return small_table(spark, run_each(spark, register, found), _REGISTERED_SCHEMA)
+        return small_table(spark, run_each(spark, register, file_counts), _REGISTERED_SCHEMA)
 
 
 def csv_autodetect_load(
@@ -106,23 +104,32 @@ def csv_autodetect_load(
     """
     out = Output.open(spark, output_dir)
     files = delimited.read_folder(spark, data_dir, folder)
-    out.csv(wide.widen(delimited.named_records(files), "values", _header_union(files)), folder)
+    names = _in_header_order(_header_names(files))
+    out.csv(wide.widen(delimited.named_records(files), "values", names), folder)
     return out.publish(read_csv(spark, out.path(folder), detect_types=True), raw_name(tool, folder))
 
 
 def landed_schema_inference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Infer a warehouse type for every column of every landed folder, all in one pass, and save them."""
+    """Infer a warehouse type for every column of every landed folder, all in one pass.
+
+    Writes ``column_types``, from which a folder's declared schema can be taken.
+    """
     files = delimited.parse_files(spread(read_table(spark, data_dir, "landed_files"), "file_id"))
-    cells = delimited.named_records(files).select("folder", F.explode("values").alias("column_name", "cell"))
+    records = delimited.named_records(files)
+    cells = records.select("folder", F.explode("values").alias("column_name", "cell"))
     types = infer_types(cells, by=["folder"]).drop("pattern")
     return Output.open(spark, output_dir).table(types, "column_types")
 
 
-def _header_union(files: DataFrame) -> list[str]:
-    """All header names of some parsed files, in the order in which the headers list them."""
-    names = delimited.header_names(files).groupBy("column_name").agg(F.min("position").alias("position"))
+def _header_names(files: DataFrame) -> DataFrame:
+    """Each folder's header names, with the earliest position that any of its files gives them."""
+    names = delimited.header_names(files).groupBy("column_name", "folder")
+    return names.agg(F.min("position").alias("position"))
+
+
+def _in_header_order(names: DataFrame) -> list[str]:
     return wide.collect_names(names.orderBy("position", "column_name"))
 
 
@@ -138,5 +145,5 @@ def _filled_columns(files: DataFrame) -> DataFrame:
             F.count_if(matches("text", WHOLE_DECIMAL)).alias("whole"),
         )
     )
-    headers = delimited.header_names(files).groupBy("column_name").agg(F.count("*").alias("file_count"))
-    return contents.join(headers, "column_name")
+    headers = delimited.header_names(files).groupBy("column_name")
+    return contents.join(headers.agg(F.count("*").alias("file_count")), "column_name")

@@ -13,12 +13,11 @@ from sluicebox.functions.numbers import plain_decimal
 from sluicebox.functions.patterns import read_as
 from sluicebox.functions.text import empty_to_null, single_line, words_to_null
 from sluicebox.operators.repair import BAD_RECORD_BUDGET
-from sluicebox.session import run_together
 from sluicebox.sinks.output import Output, raw_name
 from sluicebox.sources import delimited
 from sluicebox.sources.files import CsvFormat
 from sluicebox.sources.tables import read_table, spread
-from sluicebox.storage import Scratch
+from sluicebox.storage import cached
 
 RECEIPT_TYPES = {
     "id": "INT64",
@@ -57,14 +56,11 @@ def tolerant_typed_load(
     for name, text in texts.items():
         is_bad |= F.col(name).isNull() & text.isNotNull()
 
-    with Scratch(spark) as scratch:
-        bad_fields = F.when(is_bad, F.col("fields")).alias("bad_fields")
-        checked = scratch.materialize(typed.select("file_id", "line_no", *types, bad_fields))
-        bad = checked.select("file_id", "line_no", "bad_fields").dropna()
+    bad_fields = F.when(is_bad, F.col("fields")).alias("bad_fields")
+    with cached(typed.select("file_id", "line_no", *types, bad_fields)) as checked:
+        bad = out.table(checked.select("file_id", "line_no", "bad_fields").dropna(), "bad_records")
         over_budget = bad.groupBy("file_id").count().where(F.col("count") > BAD_RECORD_BUDGET)
-        _, refused = run_together(
-            spark, lambda: out.table(bad, "bad_records"), lambda: out.table(over_budget, "refused_files")
-        )
+        refused = out.table(over_budget, "refused_files")
         good = checked.where(F.col("bad_fields").isNull()).drop("bad_fields")
         return out.publish(good.join(refused, "file_id", "left_anti"), raw_name(tool, folder))
 
@@ -118,7 +114,9 @@ def _read_field(text: Column, type_name: str) -> Column:
     return plain_decimal(text) if type_name == "FLOAT64" else read_as(text, type_name)
 
 
-def _by_position(files: DataFrame, names: Sequence[str], clean: Callable[[Column], Column]) -> DataFrame:
+def _by_position(
+    files: DataFrame, names: Sequence[str], clean: Callable[[Column], Column]
+) -> DataFrame:
     fields = (clean(F.get("fields", index)).alias(name) for index, name in enumerate(names))
     return delimited.data_records(files).select("file_id", "line_no", *fields)
 

@@ -11,10 +11,13 @@ from sluicebox.functions.text import bracketed_labels, trim, unbracket
 from sluicebox.operators.columns import other_columns
 from sluicebox.sinks.output import Output, gold_name
 from sluicebox.sources.tables import read_table, spread
-from sluicebox.storage import Scratch
+from sluicebox.storage import cached
 
 # The kinds of tool, and the column that lists each.
 TOOL_COLUMNS = {"Ferramentas_Principais": "tools", "Ferramentas_Suporte": "support_tools"}
+PLANNED_DATES = ("due_date", "start_date")
+# Dates that are followed by a time of day, which is dropped.
+CLOCKED_DATES = ("date_created", "date_done")
 # The dashboards expect a time on planned dates; the board has none, so it is always this one.
 PLANNED_TIME = ", 12:13"
 # A row's position in its landed file.
@@ -24,21 +27,23 @@ SOURCE_ROW = "source_row"
 def task_tools_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tool: str = "board"
 ) -> DataFrame:
-    """Publish the tasks with clean labels and dates, one row per task and tool, in task order."""
+    """Publish the tasks with clean labels and dates, one row per task and tool, in task order.
+
+    A row per tool lets a dashboard count tasks by tool. Tasks that name no tool give no row.
+    """
     cleaned = read_tasks(spark, data_dir).select(
         "task_id",
         "tenant",
         "task_name",
         "status",
         *(trim(unbracket(name)).alias(name) for name in ("assignee", "products")),
-        *(F.concat(_day(name), F.lit(PLANNED_TIME)).alias(name) for name in ("due_date", "start_date")),
-        *(_day(F.substring_index(name, ",", 2)).alias(name) for name in ("date_created", "date_done")),
+        *(F.concat(_day(name), F.lit(PLANNED_TIME)).alias(name) for name in PLANNED_DATES),
+        *(_day(F.substring_index(name, ",", 2)).alias(name) for name in CLOCKED_DATES),
         SOURCE_ROW,
         *(bracketed_labels(name).alias(kind) for kind, name in TOOL_COLUMNS.items()),
     )
-    with Scratch(spark) as scratch:
-        # Stored first, because a global sort reads its input twice.
-        tasks = scratch.materialize(cleaned)
+    # A global sort reads its input twice.
+    with cached(cleaned) as tasks:
         rows = (
             tasks.unpivot(other_columns(tasks, *TOOL_COLUMNS), None, "label_kind", "tool")
             .withColumn("tool", F.explode("tool"))
@@ -50,7 +55,7 @@ def task_tools_gold(
 
 
 def read_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed tasks spread over the cores, with SOURCE_ROW, since they have no id of their own."""
+    """The landed tasks spread over the cores, with SOURCE_ROW since rows have no id."""
     tasks = read_table(spark, data_dir, "task_rows")
     return spread(tasks.withColumn(SOURCE_ROW, F.col("_metadata.row_index")), SOURCE_ROW)
 

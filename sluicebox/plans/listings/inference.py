@@ -2,69 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions import dates
-from sluicebox.functions.numbers import whole_number
-from sluicebox.functions.text import MISSING_WORDS, contains_any, matches, trim, trim_to_null, words_to_null
 from sluicebox.operators import inference
 from sluicebox.operators.aggregates import ordered_list
 from sluicebox.operators.columns import to_cells
-from sluicebox.operators.free_dates import with_free_date
 from sluicebox.plans.listings.table import read_listings, text_columns
 from sluicebox.sinks.output import Output
 
-ID_AND_COUNT_COLUMNS = (
-    "codigo", "corretor_id", "agencia_id", "externo_id", "matricula", "dormitorios", "area",
-)
-# The share of an id column's cells, or of a supposed date column's, that decides its type.
-DECIDING_PERCENT = 80
 # A column is reported from one inconsistent cell in this many.
 REPORTED_ONE_IN = 10_000
 MOST_AFFECTED_TYPES = 3
 
-# The schema that an earlier, more credulous detector left behind.
-STORED_SCHEMA = {
-    "data_cadastro": "DATE",
-    "data_entrega": "DATE",
-    "latitude": "DATE",
-    "longitude": "DATE",
-    "data_publicacao": "TIMESTAMP",
-    "fuso": "TIMESTAMP",
-}
-# A column whose name contains one of these may hold coordinates.
-COORDINATE_WORDS = ("lat", "lng", "lon")
-COORDINATE = "-?0*(?:180(?:[.,]0+)?|(?:1[0-7][0-9]|[0-9]{1,2})(?:[.,][0-9]+)?)"
-YEARLESS_DATE = "[0-9]{1,2}/[0-9]{1,2}"
-BARE_OFFSET = "[+-][0-9]{2}(?:[0-9]{2}|(?::[0-9]{2}){1,2})?"
-
 
 def value_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the pattern of every text cell, and count the patterns per column."""
+    """Detect the pattern of every text cell, and count the patterns per column.
+
+    This shows what keeps a column from a strict type before any type is chosen.
+    """
     listings = read_listings(spark, data_dir)
     cells = inference.classify(to_cells(listings, text_columns(listings)))
     return cells.groupBy("column_name", "pattern").agg(F.count("*").alias("cells"))
 
 
-def column_type_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def column_type_inference(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Infer each tenant's column types, with confidence and samples of the values that do not fit.
 
-    Saves each tenant's schema.
+    One value that does not fit makes a column text, so that no load fails on it. Writes the
+    findings as ``column_types`` and each tenant's schema as ``schemas``.
     """
     out = Output.open(spark, output_dir)
     listings = read_listings(spark, data_dir)
     columns = text_columns(listings)
     cells = to_cells(listings, columns, ["tenant", "row_seq"])
     types = out.table(inference.infer_types(cells, ["tenant"], "row_seq"), "column_types")
-    out.table(_tenant_schemas(types, columns), "schemas")
+    out.table(inference.schemas(types, columns, ["tenant"]), "schemas")
     return inference.with_samples(types, cells, ["tenant"], "row_seq").drop("pattern")
 
 
 def type_inconsistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tenant, the columns that got a strict type or fell back to text, and the types hit most."""
+    """Count per tenant the columns that got a strict type or fell back to text.
+
+    ``most_affected`` names the types that lost the most columns, which is where cleaning pays.
+    """
     listings = read_listings(spark, data_dir)
     cells = to_cells(listings, text_columns(listings), ["tenant", "row_seq"])
     types = inference.infer_types(cells, ["tenant"], "row_seq")
@@ -84,113 +67,6 @@ def type_inconsistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     entry = F.when(affected > 0, F.format_string("%s (%d)", "suggested_type", affected))
     worst = F.slice(ordered_list(entry, -affected, "suggested_type"), 1, MOST_AFFECTED_TYPES)
     return per_type.groupBy("tenant").agg(
-        *(F.sum(name).alias(name) for name in counts), F.array_join(worst, ", ").alias("most_affected")
+        *(F.sum(name).alias(name) for name in counts),
+        F.array_join(worst, ", ").alias("most_affected"),
     )
-
-
-def free_form_date_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type each tenant's columns while also recognising dates that people spelled their own way.
-
-    Counts the ``standard`` dates and timestamps, those found only in ``free_form`` ('3 Jan 2024',
-    '06/01/2024 04:30'), and the ``incomplete`` ones among these that lack a year or a day. A column
-    is suggested a date type if most of its values are dates, and gets it if all are, completely.
-    """
-    listings = read_listings(spark, data_dir)
-    cells = inference.classify(to_cells(listings, text_columns(listings), ["tenant"]))
-    pattern, found = F.col("pattern"), F.col("free_date")
-    dated = with_free_date(cells, F.when(pattern == "string", F.col("value")), "free_date")
-    columns = dated.groupBy("tenant", "column_name").agg(
-        F.count("value").alias("non_null"),
-        F.count_if(pattern.isin("date", "timestamp")).alias("standard"),
-        F.count(found).alias("free_form"),
-        F.count_if(found.isNotNull() & found["date"].isNull()).alias("incomplete"),
-        F.count_if((pattern == "timestamp") | found["has_time"]).alias("with_time"),
-    )
-    recognised = F.col("standard") + F.col("free_form")
-    date_type = F.when(F.col("with_time") > 0, "TIMESTAMP").otherwise("DATE")
-    suggested = F.when(recognised * 2 > F.col("non_null"), date_type).otherwise("STRING")
-    all_complete = recognised - F.col("incomplete") == F.col("non_null")
-    return columns.withColumns(
-        {"suggested_type": suggested, "final_type": F.when(all_complete, suggested).otherwise("STRING")}
-    )
-
-
-def id_column_typing(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = ID_AND_COUNT_COLUMNS
-) -> DataFrame:
-    """Decide per tenant which id and count columns become 64-bit integers.
-
-    A column ending in '_id' may lose up to a fifth of its values as junk; any other may lose none.
-    """
-    cells = to_cells(read_listings(spark, data_dir), columns, ["tenant"])
-    counts = (
-        cells.withColumn("cell", trim(words_to_null("cell", MISSING_WORDS)))
-        .withColumn("number", whole_number("cell"))
-        .groupBy("tenant", "column_name")
-        .agg(
-            F.count("cell").alias("filled"),
-            F.count("number").alias("whole"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-        )
-    )
-    filled, whole = F.col("filled"), F.col("whole")
-    needed_percent = F.when(F.col("column_name").endswith("_id"), DECIDING_PERCENT).otherwise(100)
-    converted = (filled > 0) & (whole * 100 >= filled * needed_percent)
-    return counts.select(
-        "tenant",
-        "column_name",
-        filled,
-        whole,
-        converted.alias("converted"),
-        F.when(converted, filled - whole).otherwise(0).alias("nulled"),
-        *(F.when(converted, F.col(name)).alias(name) for name in ("min_value", "max_value")),
-    )
-
-
-def schema_type_corrections(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    stored_schema: Mapping[str, str] = STORED_SCHEMA,
-) -> DataFrame:
-    """Correct, per tenant, stored DATE and TIMESTAMP types that the values contradict.
-
-    Yearless dates and bare zone offsets make a column STRING, and coordinates make it FLOAT64.
-    """
-    out = Output.open(spark, output_dir)
-    cells = to_cells(read_listings(spark, data_dir), list(stored_schema), ["tenant"])
-    typed = cells.withColumns({"cell": trim_to_null("cell"), "stored_type": F.col("column_name")})
-    typed = typed.replace(dict(stored_schema), subset="stored_type")
-
-    is_date, is_timestamp = (F.col("stored_type") == name for name in ("DATE", "TIMESTAMP"))
-    is_coordinate = is_date & contains_any("column_name", COORDINATE_WORDS)
-    is_hit = (
-        F.when(is_coordinate, matches("cell", COORDINATE))
-        .when(is_date, matches("cell", YEARLESS_DATE))
-        .when(is_timestamp, matches("cell", BARE_OFFSET))
-    )
-    starts_as_timestamp = F.col("cell").rlike(rf"\A{dates.ISO_DATE}[ T]{dates.ANY_CLOCK}")
-    evidence = typed.groupBy("tenant", "column_name", "stored_type").agg(
-        F.count("cell").alias("checked"),
-        F.count_if(is_hit).alias("hits"),
-        F.count_if(is_timestamp & starts_as_timestamp).alias("timestamps"),
-    )
-    hits = F.col("hits")
-    final_type = (
-        F.when((hits == 0) | (F.col("timestamps") > 0), F.col("stored_type"))
-        .when(~is_coordinate, "STRING")
-        .when(hits * 100 >= F.col("checked") * DECIDING_PERCENT, "FLOAT64")
-        .otherwise(F.col("stored_type"))
-    )
-    verdicts = evidence.select("tenant", "column_name", "checked", hits, final_type.alias("final_type"))
-    corrections = out.table(verdicts, "corrections")
-    out.table(_tenant_schemas(corrections, list(stored_schema)), "schemas")
-    return corrections
-
-
-def _tenant_schemas(types: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per tenant with its columns' names and final types, in column order."""
-    field = F.struct(F.col("column_name").alias("name"), F.col("final_type").alias("type"))
-    position = F.array_position(F.lit(list(columns)), F.col("column_name"))
-    return types.groupBy("tenant").agg(ordered_list(field, position).alias("fields"))

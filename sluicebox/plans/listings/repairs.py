@@ -1,18 +1,18 @@
-"""Repairing the listings' values, and publishing them as a typed table."""
+"""Repairing the listings' values. The columns stay text, so that nothing unreadable is lost."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import dates, numbers
-from sluicebox.functions.base import named, or_else
-from sluicebox.functions.text import NULL_WORDS, matches, trim
-from sluicebox.operators import repair
+from sluicebox.functions.text import NULL_WORDS, matches, trim_cell
 from sluicebox.operators.columns import map_columns, to_cells
-from sluicebox.operators.inference import infer_schema
+from sluicebox.operators.repair import repair_cell
 from sluicebox.plans.listings.table import read_listings, text_columns
-from sluicebox.sinks.output import Output, gold_name, raw_name
+from sluicebox.sinks.output import Output
 from sluicebox.storage import materialize
 
 DATE_COLUMNS = ("data_cadastro", "data_entrega")
@@ -21,39 +21,56 @@ TIMESTAMP_COLUMNS = ("data_atualizacao", "data_publicacao", "data_visita")
 DAY_FIRST_PERCENT = 70
 
 
-def date_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite day-first dates and slash timestamps as ISO text, and strip zone suffixes."""
-    columns = [*DATE_COLUMNS, *TIMESTAMP_COLUMNS]
+def date_text_repair(
+    spark: SparkSession,
+    data_dir: str,
+    date_columns: Sequence[str] = DATE_COLUMNS,
+    timestamp_columns: Sequence[str] = TIMESTAMP_COLUMNS,
+) -> DataFrame:
+    """Rewrite day-first dates and slash timestamps as ISO text, and strip zone suffixes.
+
+    The clock is never shifted, and text that no rule matches is only trimmed.
+    """
+    trimmed = (trim_cell(name).alias(name) for name in (*date_columns, *timestamp_columns))
     return (
         read_listings(spark, data_dir)
-        .select("row_seq", *(trim(name).alias(name) for name in columns))
-        .transform(map_columns, DATE_COLUMNS, dates.repair_date)
-        .transform(map_columns, TIMESTAMP_COLUMNS, dates.repair_timestamp)
+        .select("row_seq", *trimmed)
+        .transform(map_columns, date_columns, dates.repair_date)
+        .transform(map_columns, timestamp_columns, dates.repair_timestamp)
     )
 
 
 def decimal_and_null_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the listings with null words cleared and long decimals rounded; return each change."""
+    """Turn null words into real nulls and round long decimals to six places, in every column.
+
+    Writes the repaired table ``listings``, and returns each change as a log.
+    """
     listings = read_listings(spark, data_dir)
     columns = text_columns(listings)
-    Output.open(spark, output_dir).table(map_columns(listings, columns, repair.repair_cell), "listings")
+    Output.open(spark, output_dir).table(map_columns(listings, columns, repair_cell), "listings")
 
     cell = F.col("cell")
     is_null_word = cell.isin(*NULL_WORDS)
-    changed = to_cells(listings, columns, ["row_seq"]).where(is_null_word | numbers.is_long_decimal(cell))
-    return changed.select(
-        "row_seq",
-        "column_name",
-        F.when(is_null_word, "null_word").otherwise("decimal").alias("rule_name"),
-        cell.alias("old_value"),
-        repair.repair_cell(cell).alias("new_value"),
+    return (
+        to_cells(listings, columns, ["row_seq"])
+        .where(is_null_word | numbers.is_long_decimal(cell))
+        .select(
+            "row_seq",
+            "column_name",
+            F.when(is_null_word, "null_word").otherwise("decimal").alias("rule_name"),
+            cell.alias("old_value"),
+            repair_cell(cell).alias("new_value"),
+        )
     )
 
 
 def money_text_parse(spark: SparkSession, data_dir: str, column: str = "valor_venda") -> DataFrame:
-    """Read a column of Brazilian money text as numbers, flagging the doubtful readings."""
+    """Read a column of Brazilian money text as numbers, flagging the doubtful readings.
+
+    A value like '1500.00' is ``suspect``: its dot is taken for a thousands mark.
+    """
     return read_listings(spark, data_dir).select(
         "row_seq",
         numbers.money(column).alias("amount"),
@@ -62,53 +79,24 @@ def money_text_parse(spark: SparkSession, data_dir: str, column: str = "valor_ve
 
 
 def day_first_column_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each tenant's columns that mostly hold day-first dates, and give their cells as ISO text."""
-    listings = read_listings(spark, data_dir)
-    cells = (
-        to_cells(listings, text_columns(listings), ["row_seq", "tenant"])
-        .dropna(subset="cell")
-        .withColumn("cell", trim("cell"))
-    )
-    mostly = F.count_if(matches("cell", dates.DAY_FIRST)) * 100 >= F.count("*") * DAY_FIRST_PERCENT
-    date_columns = cells.groupBy("tenant", "column_name").agg(mostly.alias("mostly")).where("mostly")
-    return cells.join(materialize(date_columns), ["tenant", "column_name"], "left_semi").select(
-        "row_seq", "column_name", "tenant", dates.day_first_to_iso("cell").alias("new_value")
-    )
-
+    """Find each tenant's columns that mostly hold day-first dates, and give them as ISO text.
 
-def typed_gold_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tool: str = "realty"
-) -> DataFrame:
-    """Infer the listings' types, repair them, and publish a typed raw table and its gold copy.
-
-    Rows that do not fit the types are set aside, and a tenant with more than ten loads nothing.
-    Returns each column's type and filled cells, with the table's totals.
+    This needs no schema: the values themselves decide. Returns one row per cell of those columns.
     """
-    out = Output.open(spark, output_dir)
     listings = read_listings(spark, data_dir)
-    types = infer_schema(listings, text_columns(listings))
-    out.schema("listings", types)
-
-    bad = out.table(repair.bad_rows(listings, types, keep=["row_seq", "tenant"]), "bad_rows")
-    is_refused = F.col("count") > repair.BAD_RECORD_BUDGET
-    budgets = out.table(bad.groupBy("tenant").count(), "bad_rows_per_tenant")
-    totals = budgets.agg(
-        or_else(F.sum("count"), 0).alias("bad_rows"), F.count_if(is_refused).alias("refused_tenants")
-    ).first()
-    out.report("listings", **totals.asDict())
-
-    rows = repair.apply_types(repair.repair_table(listings, types), types)
-    loaded = rows.where(~repair.has_misfits()).join(budgets.where(is_refused), "tenant", "left_anti")
-    raw = out.publish(loaded.select(*map(named, listings.columns)), raw_name(tool, "listings"))
-    gold = out.publish(raw, gold_name(tool, "listings"))
-    summaries = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(type_name).alias("final_type"),
-            *(F.lit(count).cast("bigint").alias(total) for total, count in totals.asDict().items()),
-            F.count("*").alias("gold_rows"),
-            F.count(named(name)).alias("filled"),
-        )
-        for name, type_name in types.items()
+    column = ["tenant", "column_name"]
+    cells = to_cells(listings, text_columns(listings), ["row_seq", "tenant"]).dropna(subset="cell")
+    day_first = F.count_if(matches(trim_cell("cell"), dates.DAY_FIRST))
+    is_date = (day_first * 100 >= F.count("*") * DAY_FIRST_PERCENT).alias("is_date")
+    date_columns = materialize(cells.groupBy(*column).agg(is_date).where("is_date"))
+
+    # Only the columns that qualified for some tenant are read again.
+    names = [row.column_name for row in date_columns.select("column_name").distinct().collect()]
+    return (
+        to_cells(listings, names, ["row_seq", "tenant"])
+        .dropna(subset="cell")
+        .join(date_columns, column, "left_semi")
+        .withColumn("cell", trim_cell("cell"))
+        .withColumn("new_value", dates.day_first_to_iso("cell"))
+        .select("row_seq", "column_name", "tenant", "new_value")
     )
-    return gold.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))

@@ -18,16 +18,22 @@ from sluicebox.operators import wide
 from sluicebox.sinks.output import Output
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint
 
 MAIN_PROPERTIES = ("dealname", "amount", "createdate", "dealstage", "owner_id", "utm_source")
 # The properties that may hold a deal's stage, the most trusted first.
 STAGE_PROPERTIES = ("deal_stage_id", "dealstage", "funnel_stage")
-UNKNOWN_STAGE = {"stage_label": "Unknown Stage", "funnel_id": "Unknown", "funnel_name": "Unknown Pipeline"}
+UNKNOWN_STAGE = {
+    "stage_label": "Unknown Stage",
+    "funnel_id": "Unknown",
+    "funnel_name": "Unknown Pipeline",
+}
 STAGE_DEFAULTS = {"display_order": 0, "is_closed": False, "probability": 0.0}
 
 
-def deal_property_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deal_property_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the fragments into one row per deal.
 
     Writes a column for every property found, and returns the main ones with a few counts.
@@ -38,7 +44,7 @@ def deal_property_merge(spark: SparkSession, data_dir: str, output_dir: str | No
         last_entry.alias("last"), F.count_if(or_else("position", 0) == 0).alias("fragments")
     )
     named_value = F.when(F.col("name").isNotNull(), F.struct("name", "last.value"))
-    deals = materialize(
+    deals = checkpoint(
         properties.groupBy("object_id").agg(
             F.max_by("last.tenant", "last.row_seq").alias("tenant"),
             F.sum("fragments").alias("fragments"),
@@ -52,7 +58,9 @@ def deal_property_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return deals.withColumns(main).drop("properties")
 
 
-def deal_stage_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deal_stage_enrichment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give each merged deal a readable stage and funnel, and fill a blank ``dealstage`` from them.
 
     Also writes the stages with their funnel's columns.
@@ -60,7 +68,8 @@ def deal_stage_enrichment(spark: SparkSession, data_dir: str, output_dir: str |
     out = Output.open(spark, output_dir)
     stages = out.table(stages_with_funnels(CodeBook.read(spark, data_dir)), "stages")
     source = first_match(((is_filled(name), name) for name in STAGE_PROPERTIES), "No Source")
-    deals = deal_stages(read_table(spark, data_dir, "deal_fragments")).fillna({"stage_id": "No Stage"})
+    fragments = read_table(spark, data_dir, "deal_fragments")
+    deals = deal_stages(fragments).fillna({"stage_id": "No Stage"})
 
     is_known = F.col("stage_code").isNotNull()
     stand_in = F.when(is_known, F.col("stage_label")).otherwise(F.col("stage_id"))
@@ -68,7 +77,10 @@ def deal_stage_enrichment(spark: SparkSession, data_dir: str, output_dir: str |
         "object_id",
         "stage_id",
         source.alias("stage_source"),
-        *(F.when(is_known, F.col(name)).otherwise(text).alias(name) for name, text in UNKNOWN_STAGE.items()),
+        *(
+            F.when(is_known, F.col(name)).otherwise(text).alias(name)
+            for name, text in UNKNOWN_STAGE.items()
+        ),
         *(or_else(name, default).alias(name) for name, default in STAGE_DEFAULTS.items()),
         F.when(is_filled("dealstage"), F.col("dealstage")).otherwise(stand_in).alias("dealstage"),
     )
@@ -76,13 +88,13 @@ def deal_stage_enrichment(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def property_entries(fragments: DataFrame) -> DataFrame:
-    """One row per entry, with ``position``, ``name`` and ``value``; all null for an empty fragment."""
+    """One row per entry: ``position``, ``name`` and ``value``, all null for an empty fragment."""
     entries = fragments.select("*", F.posexplode_outer("props").alias("position", "entry"))
     return entries.select("*", "entry.*").drop("props", "entry")
 
 
 def merged_properties(fragments: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per deal with its latest tenant and the named properties, without exploding the rest."""
+    """One row per deal with its latest tenant and the named properties. Nothing is exploded."""
 
     def last_entry(name: str) -> Column:
         return arrays.last_where("props", lambda entry: entry["name"] == name).alias(name)

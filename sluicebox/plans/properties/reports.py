@@ -18,7 +18,7 @@ from sluicebox.operators.ranking import top_rows
 from sluicebox.plans.properties.merge import deal_stages, merged_properties, property_entries
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
+from sluicebox.storage import checkpoint
 
 STAGE_ALERT_PERCENT = 80
 TOP_STAGES = 5
@@ -31,14 +31,17 @@ REQUESTED_PROPERTIES = (
 
 
 def stage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tenant, how many deals have a stage and a label for it, with an alert below 80%."""
+    """Report per tenant how many deals have a stage and a label for it, with an alert below 80%.
+
+    Below that share a tenant's funnel charts mislead. Also lists its most frequent stages.
+    """
     per_stage = (
         deal_stages(read_table(spark, data_dir, "deal_fragments"))
         .groupBy("tenant", "stage_id")
         .agg(F.count("*").alias("deals"), F.count_if(~is_filled("dealstage")).alias("blank"))
     )
     codes = CodeBook.read(spark, data_dir)
-    stages = materialize(codes.attach(per_stage, "stage", "stage_id", label=empty_to_null("label")))
+    stages = checkpoint(codes.attach(per_stage, "stage", "stage_id", label=empty_to_null("label")))
 
     def total(count: str, required: str) -> Column:
         return F.sum(F.when(F.col(required).isNotNull(), F.col(count)).otherwise(0))
@@ -50,7 +53,8 @@ def stage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("stage_id").alias("distinct_stages"),
         total("blank", "label").alias("filled_from_empty"),
     )
-    labels = stages.dropna(subset="label").groupBy("tenant", "label").agg(F.sum("deals").alias("deals"))
+    labelled = stages.dropna(subset="label")
+    labels = labelled.groupBy("tenant", "label").agg(F.sum("deals").alias("deals"))
     top = (
         top_rows(labels, ["tenant"], [F.desc("deals"), "label"], TOP_STAGES, "place")
         .groupBy("tenant")
@@ -64,7 +68,10 @@ def stage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def property_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tenant, the deals with campaign tracking, and the requested properties that never arrive."""
+    """Report per tenant the deals with campaign tracking, and the properties that never arrive.
+
+    A requested property that the source never delivers does not exist in that tenant's account.
+    """
     fragments = read_table(spark, data_dir, "deal_fragments")
     tracking = F.filter("props", lambda entry: entry["name"].startswith(TRACKING_PREFIX))
     last_is_set = F.max_by(F.col("value") != "", F.struct("row_seq", "position"))

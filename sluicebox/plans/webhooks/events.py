@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.functions.dates import utc_date
 
-
-def unique_events(events: DataFrame) -> DataFrame:
-    """Each event once. Redeliveries are exact copies, so it does not matter which one is kept."""
-    return events.dropDuplicates(["event_id"])
+LATE_AFTER = timedelta(hours=24)
 
 
 def event_day() -> Column:
     """The UTC day on which an event occurred, or was received if it does not say."""
     return utc_date(F.coalesce("occurred_at", "received_at"))
+
+
+def is_late() -> Column:
+    """Whether an event was received more than LATE_AFTER after it occurred."""
+    # In microseconds, because subtracting timestamps follows the session's daylight saving.
+    delay = F.unix_micros("received_at") - F.unix_micros("occurred_at")
+    return delay > LATE_AFTER // timedelta(microseconds=1)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from sluicebox.functions import cells
 from sluicebox.functions.flatten import FlattenStyle, flatten_json
 from sluicebox.operators import wide
-from sluicebox.plans.webhooks.events import unique_events
 from sluicebox.sinks.output import Output
-from sluicebox.sources.tables import read_table
-from sluicebox.storage import Scratch, materialize
+from sluicebox.sources.tables import read_table, spread
+from sluicebox.storage import cached, checkpoint
 
 # The list-numbering conventions that downstream tables expect.
 NUMBERING_DIALECTS = {
@@ -30,12 +29,11 @@ def payload_flatten_dialects(
 ) -> DataFrame:
     """Flatten every payload to its leaves under each of the three list-numbering conventions.
 
-    The 'keep_empty' form is also written as a wide CSV table.
+    Each payload is parsed once for all three. The 'keep_empty' form is also written as the wide CSV
+    table ``payloads``.
     """
-    events = read_table(spark, data_dir, "webhook_events")
-    flat = materialize(flatten_payloads(events, NUMBERING_DIALECTS))
-    exported = flat.where(F.col("dialect") == "keep_empty")
-    table = wide.pivot_map(exported, wide.displayed(), keep=["event_id"])
+    flat = checkpoint(flatten_payloads(read_payloads(spark, data_dir), NUMBERING_DIALECTS))
+    table = wide.pivot_cells(flat.where(F.col("dialect") == "keep_empty"), keep=["event_id"])
     Output.open(spark, output_dir).csv(table, "payloads")
     cell = F.col("cell")
     return wide.cell_rows(flat, "event_id", "dialect").select(
@@ -48,34 +46,44 @@ def payload_flatten_dialects(
 
 
 def payload_shallow_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten every payload one level, keeping deeper objects and all lists as JSON text."""
-    flat = flatten_payloads(read_table(spark, data_dir, "webhook_events"), {"one_level": ONE_LEVEL})
+    """Flatten every payload one level, keeping deeper objects and all lists as JSON text.
+
+    The set of columns then stays small and stable, however long the senders' lists get.
+    """
+    flat = flatten_payloads(read_payloads(spark, data_dir), {"one_level": ONE_LEVEL})
     cell = F.col("cell")
     return wide.cell_rows(flat, "event_id").select(
         "event_id",
         "column_name",
-        F.when(cell.isNull(), "").otherwise(cells.as_word(cell)).alias("text_value"),
+        F.when(cells.has_type(cell, "null"), "").otherwise(cells.as_word(cell)).alias("text_value"),
         cells.as_number(cell).alias("number_value"),
-        cells.as_json(cell).alias("json_value"),
+        cells.text_of(cell, "list", "object").alias("json_value"),
     )
 
 
-def payload_full_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export payloads with every leaf in its own column and every list also whole, as ``<name>_json``.
+def payload_full_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export payloads with every leaf in its own column, and every list also whole as JSON.
 
-    Spreadsheet users get single values, and programs can still read a list without reassembling it.
+    Spreadsheet users get single values, and programs can still read a list from ``<name>_json``
+    without reassembling it. Writes the table ``payloads_full``.
     """
-    events = read_table(spark, data_dir, "webhook_events")
-    with Scratch(spark) as scratch:
-        flat = scratch.materialize(flatten_payloads(events, {"with_lists": WITH_WHOLE_LISTS}))
-        table = wide.pivot_map(flat, wide.displayed(), keep=["event_id"])
+    flat = flatten_payloads(read_payloads(spark, data_dir), {"with_lists": WITH_WHOLE_LISTS})
+    with cached(flat):
+        table = wide.pivot_cells(flat, keep=["event_id"])
         return Output.open(spark, output_dir).table(table, "payloads_full")
 
 
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed event's id and payload, once; a redelivery is an exact copy."""
+    events = read_table(spark, data_dir, "webhook_events").select("event_id", "payload")
+    return spread(events, "event_id").distinct()
+
+
 def flatten_payloads(events: DataFrame, dialects: Mapping[str, FlattenStyle]) -> DataFrame:
-    """``cells`` per ``dialect`` for each distinct event whose payload is a JSON object."""
-    forms = flatten_json("payload", *dialects.values())
-    flat = unique_events(events.select("event_id", "payload")).withColumn("forms", forms)
+    """``cells`` per ``dialect`` for each event whose payload is a JSON object."""
+    flat = events.withColumn("forms", flatten_json("payload", *dialects.values()))
     return flat.select("event_id", F.posexplode("forms").alias("index", "cells")).select(
         "event_id", F.get(F.lit(list(dialects)), "index").alias("dialect"), "cells"
     )

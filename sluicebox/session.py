@@ -1,4 +1,4 @@
-"""Spark session defaults, and running independent actions side by side."""
+"""Spark session settings, and running independent actions side by side."""
 
 from __future__ import annotations
 
@@ -12,15 +12,21 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SQL_DEFAULTS = {
+    # Of a key written twice in a JSON object the last counts; Spark would refuse the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM only interprets larger methods, and tables of 50 to 100 columns generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a skewed join even where the next step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 CONCURRENT_ACTIONS = 8
 
 
@@ -33,7 +39,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a session those of SQL_DEFAULTS that its owner has not set."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_each(

@@ -14,15 +14,16 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox import storage
+from sluicebox.functions.base import named
 from sluicebox.functions.dates import ISO_DATE
 from sluicebox.sources.files import CsvFormat
 
-log = logging.getLogger("sluicebox")
+log = logging.getLogger(__name__)
 
 # What a Spark action raises when its job fails.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
@@ -127,15 +128,14 @@ class DailyTable:
 
     def done_days(self) -> set[date]:
         """The days that were loaded completely."""
-        return {date.fromisoformat(day) for day in re.findall(ISO_DATE, "\n".join(self._ledger()))}
+        return set(map(date.fromisoformat, re.findall(ISO_DATE, "\n".join(self._ledger()))))
 
     def load(self, rows: DataFrame, days: Iterable[date]) -> list[date]:
         """Write those of ``days`` that are not done yet, and return the ones that failed."""
         pending = sorted(set(days) - self.done_days())
         if not pending:
             return []
-        # Rebalancing keeps a day's files few, while letting Spark split a day that is too large.
-        wanted = rows.where(self._is_one_of(pending)).hint("rebalance", self.day_column)
+        wanted = rows.where(self._is_one_of(pending))
         failed = replace_partitions(wanted, self.path, self.day_column, self.csv)
         entry = "\n".join(day.isoformat() for day in pending if day not in failed)
         storage.write_text(self.spark, f"{self.path}/_ledger/run-{len(self._ledger()) + 1}", entry)
@@ -153,8 +153,8 @@ class DailyTable:
     def _ledger(self) -> list[str]:
         return storage.read_texts(self.spark, f"{self.path}/_ledger/run-*")
 
-    def _is_one_of(self, days: Iterable[date]) -> str:
-        return f"`{self.day_column}` IN ({', '.join(f'DATE {str(day)!r}' for day in days)})"
+    def _is_one_of(self, days: Iterable[date]) -> Column:
+        return named(self.day_column).isin(list(days))
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, csv: CsvFormat | None = None) -> list:
@@ -166,8 +166,10 @@ def replace_partitions(df: DataFrame, path: str, column: str, csv: CsvFormat | N
 
     def written(rows: DataFrame) -> bool:
         options = (csv.write_options() if csv else {}) | {"partitionOverwriteMode": "dynamic"}
+        # Rebalancing keeps a partition's files few, while letting Spark split one that is large.
+        writer = rows.hint("rebalance", column).write
         try:
-            rows.write.save(path, "csv" if csv else "parquet", "overwrite", column, **options)
+            writer.save(path, "csv" if csv else "parquet", "overwrite", column, **options)
         except JOB_ERRORS:
             log.exception("could not write to %s", path)
             return False

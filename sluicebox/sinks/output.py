@@ -13,7 +13,10 @@ from sluicebox import storage
 from sluicebox.functions.names import table_identifier
 from sluicebox.sources.files import SEMICOLON, CsvFormat, read_csv, validate_csv
 
-log = logging.getLogger("sluicebox")
+log = logging.getLogger(__name__)
+
+# How a load ended, in the words of the run summaries.
+SUCCEEDED, FAILED = "Sucesso", "Falha"
 
 
 @dataclass(frozen=True)
@@ -71,13 +74,25 @@ class Output:
     def schema(self, table: str, types: Mapping[str, str]) -> None:
         """Save a table's schema as an ordered JSON list of names and warehouse types."""
         fields = [{"name": name, "type": type_name} for name, type_name in types.items()]
-        storage.write_text(self.spark, f"{self.path(table)}.schema.json", json.dumps(fields, indent=1))
+        self._write_json(table, "schema", fields)
 
     def report(self, table: str, **facts: object) -> None:
-        """Log a few figures about a table and save them beside it."""
-        log.info("%s: %s", table, facts)
-        text = json.dumps(facts, indent=1, default=str)
-        storage.write_text(self.spark, f"{self.path(table)}.report.json", text)
+        """Log a few figures about a table and save them beside it.
+
+        A job that goes on after a failure says so with ``success=False``.
+        """
+        level = logging.INFO if facts.get("success", True) else logging.ERROR
+        log.log(level, "%s: %s", table, facts)
+        self._write_json(table, "report", facts)
+
+    def failures(self) -> list[dict]:
+        """The saved reports that tell of a failure."""
+        reports = map(json.loads, storage.read_texts(self.spark, f"{self.root}/*.report.json"))
+        return [facts for facts in reports if not facts.get("success", True)]
+
+    def _write_json(self, table: str, kind: str, content: object) -> None:
+        text = json.dumps(content, indent=1, default=str)
+        storage.write_text(self.spark, f"{self.path(table)}.{kind}.json", text)
 
     def _save_as_table(
         self, df: DataFrame, table: str, file_format: str, options: Mapping[str, str]

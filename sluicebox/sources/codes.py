@@ -31,6 +31,8 @@ class CodeBook:
         """One code list."""
         return self.rows.where(F.col("kind") == kind).drop("kind")
 
-    def attach(self, df: DataFrame, kind: str, code: ColumnLike, /, **take: ColumnLike) -> DataFrame:
+    def attach(
+        self, df: DataFrame, kind: str, code: ColumnLike, /, **take: ColumnLike
+    ) -> DataFrame:
         """Add columns of the ``kind`` entry that ``code`` names; they are null without one."""
         return lookup(df, code, self.of(kind), "code", take)

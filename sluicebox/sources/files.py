@@ -77,7 +77,7 @@ def read_csv(
 def validate_csv(
     spark: SparkSession, path: str, columns: Sequence[str], csv: CsvFormat = SEMICOLON
 ) -> int:
-    """Count a CSV table's records, and fail if any has another number of fields than ``columns``."""
+    """Count a CSV table's records, and fail if any has more or fewer fields than ``columns``."""
     scan = (
         spark.read.options(**csv.read_options(), columnPruning="false")
         .option("columnNameOfCorruptRecord", _MALFORMED)

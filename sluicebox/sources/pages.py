@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from sluicebox.functions import arrays, names
 from sluicebox.functions.base import first_match
 from sluicebox.functions.batches import map_rows
-from sluicebox.functions.flatten import CELLS_TYPE, FlattenStyle, flattener, json_parser
+from sluicebox.functions.cells import CELLS_TYPE
+from sluicebox.functions.flatten import Flattener, FlattenStyle
+from sluicebox.functions.json_text import json_parser
 from sluicebox.functions.text import matches
 from sluicebox.operators import documents
 from sluicebox.operators.columns import computed_once
@@ -30,6 +32,9 @@ from sluicebox.sources.files import read_whole_files
 from sluicebox.sources.tables import read_table, spread
 
 HTTP_OK = 200
+LOADED = "loaded"
+# The place of records that no member wraps.
+WHOLE_BODY = ""
 SNAKE_CASE = FlattenStyle(key=names.snake_key, single_line=True)
 PASCAL_CASE = replace(SNAKE_CASE, key=names.pascal_name)
 
@@ -38,37 +43,50 @@ PASCAL_CASE = replace(SNAKE_CASE, key=names.pascal_name)
 class Envelope:
     """Where an endpoint puts its records, and how their keys become column names.
 
-    ``form`` is 'list' for a list at ``path``, 'keyed' for an object there whose all-digit keys
-    hold the records, and 'single' when the object there is the only record.
+    Attributes:
+        places: Dotted paths into the body. The first at which ``form`` is found counts.
+        form: 'list' for a list of records, 'keyed' for an object whose all-digit keys hold them,
+            and 'single' for an object that is the only record.
+        style: How records are flattened unless a job asks otherwise.
     """
 
-    path: tuple[str, ...] = ()
+    places: tuple[str, ...] = (WHOLE_BODY,)
     form: str = "list"
     style: FlattenStyle = SNAKE_CASE
 
     def extract(self, document: str, shape: Shape) -> Column:
         """The page's elements as ``shape``, with null for non-objects; null for a bad page."""
-        if self.form == "list":
-            return documents.extract(document, [shape], self.path)
-        if self.form == "keyed":
-            members = documents.extract(document, Members(shape), self.path)
-            return F.map_values(F.map_filter(members, lambda key, _: is_record_key(key)))
-        record = documents.extract(document, shape, self.path)
-        return F.when(record.isNotNull(), F.array(record))
+        return F.coalesce(*(self._extract_at(document, shape, path) for path in self._paths()))
 
     def elements(self, body: object) -> list | None:
         """:meth:`extract` for a body parsed in Python. A keyed record gets its key as its id."""
-        for key in self.path:
-            body = body.get(key) if isinstance(body, dict) else None
-        if not isinstance(body, list if self.form == "list" else dict):
-            return None
+        for path in self._paths():
+            found = body
+            for key in path:
+                found = found.get(key) if isinstance(found, dict) else None
+            if self.form == "list" and isinstance(found, list):
+                return found
+            if self.form == "single" and isinstance(found, dict):
+                return [found]
+            if self.form == "keyed" and isinstance(found, dict):
+                return [
+                    {**value, "id": key} if isinstance(value, dict) else None
+                    for key, value in sorted(found.items())
+                    if key.isascii() and key.isdigit()
+                ]
+        return None
+
+    def _paths(self) -> list[list[str]]:
+        return [place.split(".") if place else [] for place in self.places]
+
+    def _extract_at(self, document: str, shape: Shape, path: Sequence[str]) -> Column:
+        if self.form == "list":
+            return documents.extract(document, [shape], path)
         if self.form == "keyed":
-            return [
-                {**value, "id": key} if isinstance(value, dict) else None
-                for key, value in sorted(body.items())
-                if key.isascii() and key.isdigit()
-            ]
-        return body if self.form == "list" else [body]
+            members = documents.extract(document, Members(shape), path)
+            return F.map_values(F.map_filter(members, lambda key, _: is_record_key(key)))
+        record = documents.extract(document, shape, path)
+        return F.when(record.isNotNull(), F.array(record))
 
 
 ENVELOPES = {
@@ -86,7 +104,7 @@ ENVELOPES = {
     "cards": Envelope(("cards",)),
     "sale_users": Envelope(("items",)),
     "atendimentos": Envelope(("lista",)),
-    "clientes": Envelope(("data", "itens"), style=PASCAL_CASE),
+    "clientes": Envelope(("data.itens",), style=PASCAL_CASE),
     "proprietarios": Envelope(),
     "oportunidades": Envelope(),
     "imoveis": Envelope(form="keyed"),
@@ -97,11 +115,13 @@ ENVELOPES = {
 def read_pages(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
     """The landed pages of some endpoints, or of all if none is named, spread over the cores."""
     pages = read_table(spark, data_dir, "api_pages")
-    return spread(pages.where(F.col("endpoint").isin(*endpoints)) if endpoints else pages, "page_id")
+    if endpoints:
+        pages = pages.where(F.col("endpoint").isin(*endpoints))
+    return spread(pages, "page_id")
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Responses saved as files below ``path``, one folder per endpoint, as pages for the readers here.
+    """Responses saved as files below ``path``, one folder per endpoint, in the form of pages.
 
     Only successful responses are expected to have been saved.
     """
@@ -114,8 +134,49 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_records(
+    spark: SparkSession,
+    data_dir: str,
+    endpoint: str,
+    shape: dict | None = None,
+    style: FlattenStyle | None = None,
+) -> DataFrame:
+    """:func:`records` of the pages landed below ``data_dir``."""
+    return records(read_pages(spark, data_dir, endpoint), [endpoint], shape, style)
+
+
+def records(
+    pages: DataFrame,
+    endpoints: Sequence[str],
+    shape: dict | None = None,
+    style: FlattenStyle | None = None,
+) -> DataFrame:
+    """One row per record of the endpoints' good pages, with the page's columns and ``pos``.
+
+    The members that ``shape`` declares are in the struct ``record``. With ``style``, or without a
+    shape, all members are flattened into ``cells``.
+    """
+    envelopes = envelopes_of(*endpoints)
+    if style:
+        envelopes = {name: replace(envelope, style=style) for name, envelope in envelopes.items()}
+    if shape is None:
+        return flat_records(flatten_pages(pages, envelopes))
+
+    if style:
+        opened = open_pages(flatten_pages(pages, envelopes), shape, envelopes)
+        pairs = explode_records(opened, F.arrays_zip("elements", "flat"), "record")
+        unzipped = {"cells": F.col("record.flat"), "record": F.col("record.elements")}
+        rows = pairs.withColumns(unzipped).where(F.col("record").isNotNull())
+    else:
+        rows = explode_records(open_pages(pages, shape, envelopes), "elements", "record")
+    decoded = rows.withColumn("record", documents.decode_members(F.col("record"), shape))
+    return decoded.drop("body", "elements", "flat")
+
+
 def envelopes_of(*endpoints: str) -> dict[str, Envelope]:
     """The known envelopes of the named endpoints."""
+    if unknown := [endpoint for endpoint in endpoints if endpoint not in ENVELOPES]:
+        raise ValueError(f"no envelope is known for {', '.join(unknown)}")
     return {endpoint: ENVELOPES[endpoint] for endpoint in endpoints}
 
 
@@ -137,7 +198,7 @@ def record_count(elements: str) -> Column:
 def open_pages(
     pages: DataFrame, shape: Shape, envelopes: Mapping[str, Envelope] = ENVELOPES
 ) -> DataFrame:
-    """Add ``elements``: each page's list extracted as ``shape``, or null if the page is not good."""
+    """Add ``elements``: each page's list extracted as ``shape``, or null for a bad page."""
     endpoints = defaultdict(list)
     for endpoint, envelope in envelopes.items():
         endpoints[envelope].append(endpoint)
@@ -145,7 +206,7 @@ def open_pages(
         (F.col("endpoint").isin(sharing), envelope.extract("_document", shape))
         for envelope, sharing in endpoints.items()
     )
-    parsed = documents.with_document(pages, "_document", answered_body())
+    parsed = documents.with_document(pages, "_document", answered_body(), shape)
     return computed_once(parsed, "elements", elements).drop("_document")
 
 
@@ -154,7 +215,7 @@ def map_records(
     result: pa.DataType,
     envelopes: Mapping[str, Envelope] = ENVELOPES,
 ) -> Column:
-    """A Python helper's result for each element of a page's list; null if the page is not good."""
+    """A Python helper's result for each element of a page's list; null for a bad page."""
     envelopes = dict(envelopes)
 
     def make_page_helper() -> Callable:
@@ -171,12 +232,14 @@ def map_records(
 
 
 def flatten_pages(pages: DataFrame, envelopes: Mapping[str, Envelope] = ENVELOPES) -> DataFrame:
-    """Add ``flat``: the cells of each element of the page's list, or null if the page is not good."""
-    flat = map_records(lambda envelope: flattener(envelope.style), CELLS_TYPE, envelopes)
+    """Add ``flat``: the cells of each element of the page's list, or null for a bad page."""
+    flat = map_records(lambda envelope: Flattener(envelope.style), CELLS_TYPE, envelopes)
     return pages.withColumn("flat", flat)
 
 
-def explode_records(df: DataFrame, elements: Column | str, name: str, pos: str = "pos") -> DataFrame:
+def explode_records(
+    df: DataFrame, elements: Column | str, name: str, pos: str = "pos"
+) -> DataFrame:
     """One row per non-null element of a list, with its position from 1."""
     # The outer form keeps Spark from adding a size filter that would compute the list again.
     exploded = df.select("*", F.posexplode_outer(elements).alias(pos, name))
@@ -188,48 +251,18 @@ def flat_records(flattened_pages: DataFrame) -> DataFrame:
     return explode_records(flattened_pages, "flat", "cells").drop("flat", "body")
 
 
-def records(
-    pages: DataFrame,
-    endpoints: Sequence[str],
-    shape: dict | None = None,
-    style: FlattenStyle | None = None,
-) -> DataFrame:
-    """One row per record of the endpoints' good pages, with the page's columns and ``pos``.
+def with_outcome(flattened_pages: DataFrame) -> DataFrame:
+    """Add ``outcome``: LOADED, 'http_error', 'bad_json' or 'bad_shape'.
 
-    With ``shape`` the declared members are in the struct ``record``; with ``style`` all members,
-    flattened, are in the map ``cells``. At least one of the two must be given.
+    Only bad pages keep their ``body``, for whoever looks into the failure.
     """
-    envelopes = {name: replace(ENVELOPES[name], style=style or SNAKE_CASE) for name in endpoints}
-    if style:
-        pages = flatten_pages(pages, envelopes)
-    if shape is None:
-        return flat_records(pages)
-    lists = ["elements", "flat"] if style else ["elements"]
-    entries = explode_records(open_pages(pages, shape, envelopes), F.arrays_zip(*lists), "_entry")
-    element = F.col("_entry.elements")
-    found = {"record": documents.decode_members(element, shape)}
-    if style:
-        found["cells"] = F.col("_entry.flat")
-    return entries.where(element.isNotNull()).withColumns(found).drop("_entry", "body", *lists)
-
-
-def read_records(
-    spark: SparkSession,
-    data_dir: str,
-    endpoint: str,
-    shape: dict | None = None,
-    style: FlattenStyle | None = None,
-) -> DataFrame:
-    """:func:`records` of the pages landed below ``data_dir``."""
-    return records(read_pages(spark, data_dir, endpoint), [endpoint], shape, style)
-
-
-def with_failure(bad_pages: DataFrame) -> DataFrame:
-    """Add ``outcome`` to pages that are not good: 'http_error', 'bad_json' or 'bad_shape'."""
+    is_good = F.col("flat").isNotNull()
     outcome = (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
+        F.when(is_good, LOADED)
+        .when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
         .when(F.col("_document").isNull(), "bad_json")
         .otherwise("bad_shape")
     )
-    parsed = documents.with_document(bad_pages, "_document", answered_body())
+    slimmed = flattened_pages.withColumn("body", F.when(~is_good, F.col("body")))
+    parsed = documents.with_document(slimmed, "_document", answered_body())
     return parsed.withColumn("outcome", outcome).drop("_document")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.session import configure
+
 _ACTIONS = "array<struct<action_type: string, value: string>>"
 
 # Tables whose columns the jobs rely on. Free-form exports are read with the schema they carry.
@@ -55,7 +57,8 @@ BYTES_PER_TRIGGER = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a landed table."""
+    """Scan a landed table. Every job starts here, so this is where its session is configured."""
+    configure(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -64,6 +67,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Read a landed table as a stream of its files, oldest first."""
+    configure(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
     # A file stream accepts a single file only when a glob names it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

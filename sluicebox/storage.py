@@ -1,4 +1,11 @@
-"""Shared storage: where intermediate tables go, and the few file operations the jobs need.
+"""Keeping intermediate results, and the few file operations that the jobs need.
+
+A result that is read more than once is kept in one of three ways, all of which survive the loss of
+an executor:
+
+* :func:`cached`, if it is needed only while the job runs;
+* :func:`checkpoint`, if the DataFrame that the job returns still reads it;
+* :func:`materialize`, if Spark should know its size before a join, or read only parts of it.
 
 Paths are handled through Hadoop's file system API, so any scheme the cluster can read will do.
 """
@@ -7,7 +14,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,32 +39,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/sluicebox/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and return a scan of the result.
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors until the block ends. Spark recomputes any part it loses."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
 
-    The result survives the loss of any executor. Spark also knows its real size, so a later join
-    broadcasts it only when it is small, and can split skewed partitions when it is not.
-    """
-    return _write_and_scan(df, new_folder(df.sparkSession, "stage"))
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into shared storage. For nested rows this costs less than Parquet."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
 
-class Scratch:
-    """Intermediate tables that are needed only inside a ``with`` block and removed after it."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        file_system, folder = _resolve(self._spark, self._folder)
-        file_system.delete(folder, True)
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table on shared storage and return a scan of it.
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Like :func:`materialize`, but the result is readable only until the block ends."""
-        return _write_and_scan(df, f"{self._folder}/{uuid.uuid4().hex}")
+    Spark then knows its real size, so a later join broadcasts it only when it is small, and can
+    split skewed partitions when it is not.
+    """
+    path = new_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -89,11 +97,6 @@ def read_texts(spark: SparkSession, pattern: str) -> list[str]:
     return texts
 
 
-def _write_and_scan(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

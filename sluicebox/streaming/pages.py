@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicebox.functions import cells
 from sluicebox.operators import wide
-from sluicebox.session import run_together
 from sluicebox.sinks.incremental import BatchTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
 from sluicebox.sources.tables import spread, stream_table
-from sluicebox.storage import Scratch
 from sluicebox.streaming.runner import catch_up
 
-_STAMPS = ["tenant", "page_id", "pos"]
-_RECORD_SCHEMA = "endpoint string, tenant string, page_id bigint, pos int, cells map<string, string>"
-_OUTCOME_SCHEMA = "page_id bigint, endpoint string, outcome string, records bigint"
+# The destinations besides the endpoints' own.
+QUARANTINE = "quarantine"
+EMPTY_PAGES = "empty_pages"
 
+_SCHEMA = """
+    tenant string, page_id bigint, endpoint string, outcome string, pos int,
+    fields map<string, string>, http_status int, body string, destination string"""
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Flatten newly landed pages into their endpoint's records, and quarantine the bad pages.
 
-    Returns what became of every page.
+    Returns what became of every page, with the number of records that are stored from it.
     """
     out = Output.open(spark, output_dir)
     sink = PageSink(out)
@@ -32,41 +37,47 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 class PageSink:
-    """Appends each batch's records, partitioned by endpoint, and its bad pages with their body.
+    """Appends each batch to one table, partitioned by where its rows belong.
 
-    Records are stored with their flattened members in a map, so a new member needs no change of
-    schema in mid-stream; :meth:`endpoint_table` gives the wide form.
+    Records go to their endpoint's partition, bad pages with their body to QUARANTINE, and good
+    pages without records to EMPTY_PAGES. A single write parses each page once and commits all
+    destinations together. A record's flattened members are stored as a map, so a new member needs
+    no change of schema in mid-stream.
     """
 
     def __init__(self, out: Output):
-        self._spark = out.spark
-        self._records = BatchTable(out.spark, out.path("records"))
-        self._loaded = BatchTable(out.spark, out.path("loaded_pages"))
-        self._quarantine = BatchTable(out.spark, out.path("quarantine"))
+        self._schema = StructType.fromDDL(_SCHEMA)
+        self._table = BatchTable(out.spark, out.path("ingested"))
 
     def __call__(self, batch: DataFrame, number: int) -> None:
-        is_bad = F.col("flat").isNull()
-        flattened = pages.flatten_pages(spread(batch, "page_id")).withColumns(
-            {"body": F.when(is_bad, F.col("body")), "records": pages.record_count("flat").cast("bigint")}
+        landed = pages.with_outcome(pages.flatten_pages(spread(batch, "page_id")))
+        elements = F.when(pages.record_count("flat") > 0, F.col("flat"))
+        is_record = F.col("cells").isNotNull()
+        destination = (
+            F.when(is_record, F.col("endpoint"))
+            .when(F.col("outcome") == pages.LOADED, EMPTY_PAGES)
+            .otherwise(QUARANTINE)
+        )
+        rows = (
+            landed.select("*", F.posexplode_outer(elements).alias("index", "cells"))
+            .where(is_record | F.col("index").isNull())
+            .withColumn("pos", F.col("index") + 1)
+            .withColumns({"fields": cells.texts_by_name(), "destination": destination})
         )
-        with Scratch(self._spark) as scratch:
-            staged = scratch.materialize(flattened)
-            records = pages.flat_records(staged).select("endpoint", *_STAMPS, "cells")
-            bad = pages.with_failure(staged.where(is_bad).drop("flat"))
-            run_together(
-                self._spark,
-                lambda: self._records.append(records, number, partition_by=["endpoint"]),
-                lambda: self._quarantine.append(bad, number),
-            )
-            loaded = staged.where(~is_bad).withColumn("outcome", F.lit("loaded"))
-            self._loaded.append(loaded.drop("flat", "body"), number)
+        self._table.append(rows.select(*self._schema.names), number, partition_by=["destination"])
 
     def read(self) -> DataFrame:
         """One row per page, with its outcome and the number of records stored from it."""
-        schema = StructType.fromDDL(_OUTCOME_SCHEMA)
-        return self._loaded.read(schema).union(self._quarantine.read(schema))
+        stored = self._table.read(self._schema)
+        return stored.groupBy("page_id", "endpoint", "outcome").agg(F.count("pos").alias("records"))
 
     def endpoint_table(self, endpoint: str) -> DataFrame:
-        """An endpoint's stored records, with a column for each member that any of them fills."""
-        records = self._records.read(StructType.fromDDL(_RECORD_SCHEMA))
-        return wide.flat_table(records.where(F.col("endpoint") == endpoint), keep=_STAMPS)
+        """An endpoint's stored records, with a column for each member that any of them has."""
+        return wide.pivot_map(self._rows(endpoint), "fields", keep=["tenant", "page_id", "pos"])
+
+    def quarantined(self) -> DataFrame:
+        """The bad pages, with their outcome and body."""
+        return self._rows(QUARANTINE).drop("pos", "fields", "destination")
+
+    def _rows(self, destination: str) -> DataFrame:
+        return self._table.read(self._schema).where(F.col("destination") == destination)

@@ -20,7 +20,10 @@ _SCHEMA = """
 def stream_property_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the latest value of each deal's properties; an older fragment never overwrites a newer."""
+    """Keep the current value of each deal's properties in the table ``properties``.
+
+    An older fragment never overwrites a newer one, whichever batch brings it.
+    """
     out = Output.open(spark, output_dir)
     sink = PropertySink(out)
     catch_up(stream_table(spark, data_dir, "deal_fragments"), sink, out.path("properties_progress"))

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 Sink = Callable[[DataFrame, int], None]
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Feed ``sink`` at an interval such as '1 minute', or without one until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.functions import arrays
 from sluicebox.operators.documents import NUMBER, STRING, with_json
-from sluicebox.plans.webhooks.events import event_day, unique_events
+from sluicebox.plans.webhooks.events import event_day, is_late
 from sluicebox.sinks.incremental import BatchTable, MergedTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import stream_table
 from sluicebox.streaming.runner import catch_up
 
-LATE_AFTER = timedelta(hours=24)
-
 _PAYLOAD = {"lead": {"name": STRING, "score": NUMBER}, "conversions": [{"form": STRING}]}
-_ENVELOPE = ["event_id", "tenant", "event_type", "occurred_at", "received_at"]
-_ENVELOPE_SCHEMA = """
-    event_id bigint, tenant string, event_type string, occurred_at timestamp, received_at timestamp"""
-_EVENT_SCHEMA = f"""{_ENVELOPE_SCHEMA},
+_HEADER = ["event_id", "tenant", "event_type", "occurred_at", "received_at"]
+_HEADER_SCHEMA = """
+    event_id bigint, tenant string, event_type string, occurred_at timestamp,
+    received_at timestamp"""
+_EVENT_SCHEMA = f"""{_HEADER_SCHEMA},
     lead_name string, lead_score double, first_form string, payload_ok boolean"""
 _COUNT_SCHEMA = """
     tenant string, event_day date, event_type string, events bigint, late_events bigint,
     last_received timestamp"""
 
 
-def stream_webhook_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each queued event once, however late its redelivery, with its main payload fields."""
+def stream_webhook_dedupe(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each queued event once, however late its redelivery, with its main payload fields.
+
+    An event with an unreadable payload is kept, with ``payload_ok`` false. Appends to ``events``.
+    """
     out = Output.open(spark, output_dir)
     sink = EventSink(out)
     catch_up(stream_table(spark, data_dir, "webhook_events"), sink, out.path("events_progress"))
@@ -40,10 +42,13 @@ def stream_webhook_dedupe(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_daily_lead_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily event counts per tenant and type current; a late event revises its own day."""
+    """Keep daily event counts per tenant and type current; a late event revises its own day.
+
+    Events arrive up to weeks late, so no day is ever closed. Maintains the table ``daily_counts``.
+    """
     out = Output.open(spark, output_dir)
     sink = DailyCountSink(out)
-    stream = stream_table(spark, data_dir, "webhook_events").select(*_ENVELOPE)
+    stream = stream_table(spark, data_dir, "webhook_events").select(*_HEADER)
     catch_up(stream, sink, out.path("daily_counts_progress"))
     return sink.read()
 
@@ -55,16 +60,16 @@ class EventSink:
         self._events = BatchTable(out.spark, out.path("events"))
 
     def __call__(self, batch: DataFrame, number: int) -> None:
-        events = with_json(first_deliveries(batch, self._events), "fields", "payload", _PAYLOAD)
+        # The fields are read first, so that the payloads stay out of the shuffle.
         fields = F.col("fields")
-        extracted = events.select(
-            *_ENVELOPE,
+        events = with_json(batch, "fields", "payload", _PAYLOAD).select(
+            *_HEADER,
             fields["lead"]["name"].alias("lead_name"),
             fields["lead"]["score"].alias("lead_score"),
             arrays.first(fields["conversions"])["form"].alias("first_form"),
             fields.isNotNull().alias("payload_ok"),
         )
-        self._events.append(extracted, number)
+        self._events.append(_first_deliveries(events, batch, self._events), number)
 
     def read(self) -> DataFrame:
         """All stored events."""
@@ -81,16 +86,14 @@ class DailyCountSink:
 
     def __call__(self, batch: DataFrame, number: int) -> None:
         # The counts come from the stored list, so a stop between the two writes loses nothing.
-        self._counted.append(first_deliveries(batch.select(*_ENVELOPE), self._counted), number)
-        is_late = F.col("received_at") > F.timestamp_micros(
-            F.unix_micros("occurred_at") + LATE_AFTER // timedelta(microseconds=1)
-        )
-        ones = self._counted.read(StructType.fromDDL(_ENVELOPE_SCHEMA), [number]).select(
+        new_events = _first_deliveries(batch.select(*_HEADER), batch, self._counted)
+        self._counted.append(new_events, number)
+        ones = self._counted.read(StructType.fromDDL(_HEADER_SCHEMA), [number]).select(
             "tenant",
             event_day().alias("event_day"),
             F.coalesce("event_type", F.lit("unknown")).alias("event_type"),
             F.lit(1).alias("events"),
-            F.when(is_late, 1).otherwise(0).alias("late_events"),
+            F.when(is_late(), 1).otherwise(0).alias("late_events"),
             F.col("received_at").alias("last_received"),
         )
         self._counts.upsert(ones, number)
@@ -100,20 +103,19 @@ class DailyCountSink:
         return self._counts.read()
 
 
-def first_deliveries(batch: DataFrame, stored: BatchTable) -> DataFrame:
-    """The events of a batch that are not stored yet, each once.
+def _first_deliveries(events: DataFrame, batch: DataFrame, stored: BatchTable) -> DataFrame:
+    """Those of a batch's ``events`` that are not stored yet, each once.
 
     A redelivery repeats its ``received_at``, so only stored files from the batch's own period are
     read, however long the history is.
     """
-    events = unique_events(batch)
     if not stored.batches():
-        return events
+        return events.distinct()
     received = F.unix_micros("received_at")
     period = batch.agg(F.min(received), F.max(received)).first()
     in_period = F.col("received_at").between(*(F.timestamp_micros(F.lit(end)) for end in period))
-    known = stored.read(StructType.fromDDL(_ENVELOPE_SCHEMA)).where(in_period)
-    return events.join(known, "event_id", "left_anti")
+    known = stored.read(StructType.fromDDL(_HEADER_SCHEMA)).where(in_period)
+    return events.distinct().join(known, "event_id", "left_anti")
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

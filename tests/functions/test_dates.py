@@ -34,14 +34,23 @@ CASES = [
         lambda text: dates.utc_date(dates.iso_timestamp(text)),
         {"2024-01-02 00:30": date(2024, 1, 2), "1969-12-31 23:59:59.5": date(1969, 12, 31)},
     ),
-    (dates.written_day, {"2024-06-30T23:59:59-03:00": date(2024, 6, 30), "2024-06-30 10:00:00": None}),
+    (
+        dates.written_day,
+        {"2024-06-30T23:59:59-03:00": date(2024, 6, 30), "2024-06-30 10:00:00": None},
+    ),
     (
         dates.cut_timestamp_to_date,
         {"2025-03-01T08:42:50.000Z": "2025-03-01", "2025-02-30T08:42:50": "2025-02-30T08:42:50"},
     ),
     (
         dates.repair_date,
-        {"5/06/2024": "2024-06-05", "31/02/2024": "2024-02-31", "12/25/2024": None, "3/1": "3/1", "": None},
+        {
+            "5/06/2024": "2024-06-05",
+            "31/02/2024": "2024-02-31",
+            "12/25/2024": None,
+            "3/1": "3/1",
+            "": None,
+        },
     ),
     (
         dates.repair_timestamp,
@@ -57,7 +66,11 @@ CASES = [
     ),
     (
         dates.day_first_to_iso,
-        {"01/02/2024": "2024-02-01", "01/02/2024 10:30": "2024-02-01 10:30:00", "30/02/2024": "30/02/2024"},
+        {
+            "01/02/2024": "2024-02-01",
+            "01/02/2024 10:30": "2024-02-01 10:30:00",
+            "30/02/2024": "30/02/2024",
+        },
     ),
     (
         dates.epoch_to_text,
@@ -70,7 +83,11 @@ CASES = [
     (partial(dates.epoch_to_text, layout="day_first"), {"86401": "02/01/1970"}),
     (
         lambda text: dates.unpadded_date(dates.long_english_date(text)),
-        {"Monday, January 6th 2025": "2025-1-6", "FRIDAY, may 30 2024": "2024-5-30", "May 3rd 2024": None},
+        {
+            "Monday, January 6th 2025": "2025-1-6",
+            "FRIDAY, may 30 2024": "2024-5-30",
+            "May 3rd 2024": None,
+        },
     ),
 ]
 

@@ -1,57 +1,76 @@
-"""Flattening single records. The broken JSON here is broken on purpose."""
+"""Flattening single records. The broken JSON here is made up for the tests."""
 
 from dataclasses import replace
 
 import pytest
 
-from sluicebox.functions.flatten import FlattenStyle, flattener, json_parser
+from sluicebox.functions.flatten import Flattener, FlattenStyle
+from sluicebox.functions.json_text import json_parser
 
-RECORD = '{"Id": 1.50, "tags": ["a"], "items": [{"N": true}], "none": [], "void": {}, "x": {"y": null}}'
+RECORD = """
+    {"Id": 1.50, "tags": ["a"], "items": [{"N": true}], "none": [], "void": {}, "x": {"y": null}}"""
+A, TRUE, NULL = ("a", "string"), ("true", "boolean"), (None, "null")
+TAGS, EMPTY = ('["a"]', "list"), ("[]", "list")
 
 
 def flatten(text, **options):
-    return flattener(FlattenStyle(**options))(json_parser()(text))
+    cells = Flattener(FlattenStyle(**options))(json_parser()(text))
+    return cells and {name: (value, json_type) for name, value, json_type in cells}
+
+
+def number(text):
+    return text, "number"
 
 
 @pytest.mark.parametrize(
     ("options", "lists"),
     [
-        ({}, {"tags_1": ":a", "items_1_N": "true"}),
-        ({"first_index": 0}, {"tags_0": ":a", "items_0_N": "true"}),
-        ({"index_after_key": True}, {"tags_1": ":a", "items_N_1": "true"}),
-        ({"keep_empty_lists": True}, {"tags_1": ":a", "items_1_N": "true", "none": None}),
-        ({"lists": "json"}, {"tags": '["a"]', "items": '[{"N":true}]', "none": "[]"}),
-        ({"lists": "objects"}, {"tags": '["a"]', "items_1_N": "true", "none": "[]"}),
+        ({}, {"tags_1": A, "items_1_N": TRUE}),
+        ({"first_index": 0}, {"tags_0": A, "items_0_N": TRUE}),
+        ({"index_after_key": True}, {"tags_1": A, "items_N_1": TRUE}),
+        ({"keep_empty_lists": True}, {"tags_1": A, "items_1_N": TRUE, "none": NULL}),
+        ({"lists": "json"}, {"tags": TAGS, "items": ('[{"N":true}]', "list"), "none": EMPTY}),
+        ({"lists": "objects"}, {"tags": TAGS, "items_1_N": TRUE, "none": EMPTY}),
     ],
 )
 def test_list_styles(options, lists):
-    assert flatten(RECORD, **options) == {"Id": "1.50:", **lists, "x_y": None}
+    assert flatten(RECORD, **options) == {"Id": number("1.50"), **lists, "x_y": NULL}
 
 
 def test_lists_can_be_kept_both_ways():
-    assert flatten('{"a": [2.50]}', lists="both") == {"a_1": "2.50:", "a_json": "[2.50]"}
+    expected = {"a_1": number("2.50"), "a_json": ("[2.50]", "list")}
+    assert flatten('{"a": [2.50]}', lists="both") == expected
 
 
 def test_the_later_of_colliding_names_wins():
-    assert flatten('{"a_b": 1, "a": {"b": 2}}') == {"a_b": "2:"}
-    assert flatten('{"a_b": 1, "a": {"b": 2}, "a_b": 3}') == {"a_b": "3:"}
+    assert flatten('{"a_b": 1, "a": {"b": 2}}') == {"a_b": number("2")}
+    assert flatten('{"a_b": 1, "a": {"b": 2}, "a_b": 3}') == {"a_b": number("3")}
 
 
 def test_only_top_level_strings_lose_their_line_breaks():
-    assert flatten(r'{"a": "x\r\ny", "b": ["x\ny"]}', single_line=True) == {"a": ":x y", "b_1": ":x\ny"}
+    cells = flatten(r'{"a": "x\r\ny", "b": ["x\ny"]}', single_line=True)
+    assert cells == {"a": ("x y", "string"), "b_1": ("x\ny", "string")}
 
 
 def test_json_inside_a_string_is_opened_if_valid():
-    assert flatten(r'{"a": "{\"b\": 1}", "c": "{oops"}', embedded_json=True) == {"a_b": "1:", "c": ":{oops"}
+    cells = flatten(r'{"a": "{\"b\": 1}", "c": "{oops"}', embedded_json=True)
+    assert cells == {"a_b": number("1"), "c": ("{oops", "string")}
+
+
+def test_one_member_can_stand_for_the_record():
+    assert flatten(RECORD, only_member="x") == {"y": NULL}
+    assert flatten(RECORD, only_member="tags") is None
 
 
 def test_depth_is_not_limited_by_recursion():
     deep = '{"a":' * 1500 + "1" + "}" * 1500
-    assert flatten(deep) == {"_".join("a" * 1500): "1:"}
-    assert flatten(deep, max_depth=1) == {"a": deep[5:-1]}
+    assert flatten(deep) == {"_".join("a" * 1500): number("1")}
+    assert flatten(deep, max_depth=1) == {"a": (deep[5:-1], "object")}
 
 
-@pytest.mark.parametrize("text", [None, "", "[1]", '{"a": NaN}', '{"a": 1} x', "{'a': 1}", '{"a": 01}'])
+@pytest.mark.parametrize(
+    "text", [None, "", "[1]", '{"a": NaN}', '{"a": 1} x', "{'a': 1}", '{"a": 01}']
+)
 def test_anything_but_a_json_object_gives_nothing(text):
     assert flatten(text) is None
 

@@ -28,7 +28,9 @@ def test_rule(rule, label, name):
 
 
 def test_a_rule_applies_to_a_column(spark):
-    assert_maps(spark, lambda label: names.rename(label, names.slug), {"Ação": "acao", "?": "", None: None})
+    assert_maps(
+        spark, lambda label: names.rename(label, names.slug), {"Ação": "acao", "?": "", None: None}
+    )
 
 
 def test_distinct_names_differ_in_more_than_case():

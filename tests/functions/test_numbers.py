@@ -8,15 +8,26 @@ from sluicebox.functions import numbers
 from tests.support.compare import assert_maps
 
 CASES = [
-    (numbers.integer, {"-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, " 1": None, "1.0": None}),
+    (
+        numbers.integer,
+        {"-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, " 1": None, "1.0": None},
+    ),
     (numbers.whole_number, {"7.00": 7, "7.5": None, "9007199254740993.0": 9007199254740993}),
     (numbers.plain_decimal, {"1.50": 1.5, "1d": None, "1e3": None, "1.": None, "NaN": None}),
     (numbers.number_or_zero, {None: 0.0, "n/a": 0.0, "-2": -2.0}),
     (
         numbers.money,
         {
-            "R$ 1.234,56": 1234.56, "198.000": 198000.0, "2.100.000,00": 2100000.0, "123.56": 123.56,
-            "1500.00": 150000.0, "1,234": 1234.0, "12,5": 12.5, "-7": 7.0, "1,2,3": 0.0, "free": 0.0,
+            "R$ 1.234,56": 1234.56,
+            "198.000": 198000.0,
+            "2.100.000,00": 2100000.0,
+            "123.56": 123.56,
+            "1500.00": 150000.0,
+            "1,234": 1234.0,
+            "12,5": 12.5,
+            "-7": 7.0,
+            "1,2,3": 0.0,
+            "free": 0.0,
             " ": None, None: None,
         },
     ),
@@ -25,7 +36,10 @@ CASES = [
         numbers.round_long_decimal,
         {
             "12.123456789": "12.123457", "56": "56", "1.500000": "1.500000", " 0.9999995 ": "1",
-            "-0.0000004": "0", "-0.0000005": "-0.000001", "0100.0000000": "100", "x1.1234567": "x1.1234567",
+            "-0.0000004": "0",
+            "-0.0000005": "-0.000001",
+            "0100.0000000": "100",
+            "x1.1234567": "x1.1234567",
             "9" * 50 + ".9999999": "1" + "0" * 50,
         },
     ),

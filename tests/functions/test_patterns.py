@@ -23,7 +23,9 @@ EXAMPLES = {
 
 
 def test_patterns(spark):
-    assert_maps(spark, value_pattern, {text: name for name, texts in EXAMPLES.items() for text in texts})
+    assert_maps(
+        spark, value_pattern, {text: name for name, texts in EXAMPLES.items() for text in texts}
+    )
 
 
 def test_only_real_days_are_dates(spark):

@@ -19,7 +19,9 @@ def check_quantiles(spark, data):
         assert row.p50 <= row.p90 <= row.p99
         for quantile, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = range(bisect_left(spends, estimate) + 1, bisect_right(spends, estimate) + 1)
-            assert min(abs(rank - quantile * len(spends)) for rank in ranks) <= 0.005 * len(spends) + 1
+            assert min(
+                abs(rank - quantile * len(spends)) for rank in ranks
+            ) <= 0.005 * len(spends) + 1
 
 
 def test_spend_quantiles(spark, data):

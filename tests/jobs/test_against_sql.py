@@ -2,16 +2,16 @@
 
 import pytest
 
-from sluicebox.jobs import all_jobs, reference_sql
+from sluicebox.jobs import all_jobs, equivalent_sql
 from tests.support.compare import assert_rows
 
-JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if reference_sql(job)}
+JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_job_matches_its_sql(spark, data, name):
     job = JOBS_WITH_SQL[name]
-    columns, expected = data.sql(reference_sql(job))
+    columns, expected = data.sql(equivalent_sql(job))
     result = job(spark, data.path)
     assert result.columns == columns
     assert_rows(result, expected)

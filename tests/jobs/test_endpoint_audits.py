@@ -1,8 +1,19 @@
 """Audits of the extraction, against brute-force versions."""
 
+from collections import Counter
+
 from sluicebox.plans.endpoints import audits
 from tests.support.compare import assert_rows
-from tests.support.plain import Num, grouped, match, page_records, pages_of, parse_json, text
+from tests.support.plain import (
+    Num,
+    grouped,
+    match,
+    page_records,
+    pages_of,
+    parse_json,
+    records,
+    text,
+)
 
 
 def test_page_completeness_audit(spark, data, monkeypatch):
@@ -25,7 +36,9 @@ def test_page_completeness_audit(spark, data, monkeypatch):
         wanted = range(1, -(-total // limit) + 1)
         missing = sorted({*wanted} - {page["page_no"] for page in good})
         lost = max(total - len(ids), 0)
-        expected.append((run_id, total, len(wanted), missing, *counts, lost, not lost and not missing))
+        expected.append(
+            (run_id, total, len(wanted), missing, *counts, lost, not lost and not missing)
+        )
     assert_rows(audits.page_completeness_audit(spark, data.path), expected)
 
 
@@ -33,12 +46,21 @@ def test_run_audit_summary(spark, data):
     expected = []
     for endpoint, pages in grouped(data.rows("api_pages"), lambda page: page["endpoint"]).items():
         tries = grouped(pages, lambda page: (page["tenant"], page["run_id"], page["page_no"]))
-        failed = {key[:2] for key, tried in tries.items() if all(page_records(page) is None for page in tried)}
+        failed = {
+            key[:2]
+            for key, tried in tries.items()
+            if all(page_records(page) is None for page in tried)
+        }
         found = [page_records(page) for page in pages]
         expected.append(
             (
-                endpoint, len({key[:2] for key in tries}), len(failed), len(pages), found.count(None),
-                sum(len(records or []) for records in found), sum(page["elapsed_ms"] or 0 for page in pages) / 1000,
+                endpoint,
+                len({key[:2] for key in tries}),
+                len(failed),
+                len(pages),
+                found.count(None),
+                sum(len(listed or []) for listed in found),
+                sum(page["elapsed_ms"] or 0 for page in pages) / 1000,
                 len({key[0] for key in tries}), sorted({key[0] for key in failed}), not failed,
             )
         )
@@ -46,14 +68,53 @@ def test_run_audit_summary(spark, data):
 
 
 def test_schema_drift_report(spark, data):
-    names = {type(None): "null", bool: "boolean", Num: "number", str: "string", list: "list", dict: "object"}
+    names = {
+        type(None): "null",
+        bool: "boolean",
+        Num: "number",
+        str: "string",
+        list: "list",
+        dict: "object",
+    }
     expected = []
     for endpoint, pages in grouped(data.rows("api_pages"), lambda page: page["endpoint"]).items():
-        records = [(page["fetched_at"], record) for page in pages for _, record in page_records(page) or []]
-        members = [(key, names[type(value)], at) for at, record in records for key, value in record.items()]
+        dated = [
+            (page["fetched_at"], record) for page in pages for _, record in page_records(page) or []
+        ]
+        members = [
+            (key, names[type(value)], at) for at, record in dated for key, value in record.items()
+        ]
         sightings = grouped(members, lambda member: member[:2])
         for (key, kind), seen in sightings.items():
-            mixed = sum(other == key and other_kind != "null" for other, other_kind in sightings) > 1
-            share = 100 * len(seen) / len(records)
-            expected.append((endpoint, key, kind, len(seen), share, min(seen)[2], max(seen)[2], mixed))
+            mixed = sum(
+                other == key and other_kind != "null" for other, other_kind in sightings
+            ) > 1
+            share = 100 * len(seen) / len(dated)
+            expected.append(
+                (endpoint, key, kind, len(seen), share, min(seen)[2], max(seen)[2], mixed)
+            )
     assert_rows(audits.schema_drift_report(spark, data.path), expected)
+
+
+def test_record_id_audit(spark, data):
+    expected = []
+    for endpoint in audits.COUNTED_ENDPOINTS:
+        by_tenant = grouped(records(data, endpoint), lambda found: found[0]["tenant"])
+        for tenant, found in by_tenant.items():
+            ids = Counter(text(record, "id") for _, _, record in found if text(record, "id"))
+            repeated = sum(copies > 1 for copies in ids.values())
+            counts = len(found) - ids.total(), len(ids), repeated, ids.total() - len(ids)
+            expected.append((endpoint, tenant, len(found), *counts))
+    assert_rows(audits.record_id_audit(spark, data.path), expected)
+
+
+def test_child_fetch_backlog(spark, data):
+    expected = []
+    for parent, child in audits.CHILD_ENDPOINTS.items():
+        asked = grouped(pages_of(data, child), lambda page: (page["tenant"], page["parent_id"]))
+        listed = {(page["tenant"], text(record, "id")) for page, _, record in records(data, parent)}
+        for tenant, parent_id in listed:
+            answers = [page_records(page) for page in asked[tenant, parent_id]]
+            if parent_id and all(answer is None for answer in answers):
+                expected.append((tenant, child, parent_id, len(answers)))
+    assert_rows(audits.child_fetch_backlog(spark, data.path), expected)

@@ -4,7 +4,7 @@ import json
 import re
 from datetime import datetime, timedelta
 
-from sluicebox.plans.endpoints import billing, erp, leads, realty, workspace
+from sluicebox.plans.endpoints import billing, cards, erp, leads, opportunities, realty, workspace
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.data import csv_table, parquet_rows, report
@@ -18,7 +18,9 @@ def place(page, pos):
 def first_records(data, endpoint):
     """The first record of each tenant and id."""
     found = reversed(records(data, endpoint))
-    return {(page["tenant"], text(record, "id")): (page, pos, record) for page, pos, record in found}
+    return {
+        (page["tenant"], text(record, "id")): (page, pos, record) for page, pos, record in found
+    }
 
 
 def tidy(value):
@@ -26,11 +28,16 @@ def tidy(value):
 
 
 def test_dependent_endpoint_load(spark, data, tmp_path):
-    parents = {key: found[2] for key, found in first_records(data, "subscriptions").items() if key[1]}
+    parents = {
+        key: found[2] for key, found in first_records(data, "subscriptions").items() if key[1]
+    }
     expected = [
         (
             *place(page, pos), page["parent_id"], text(child, "id"), text(child, "status"),
-            text(child, "dueDate"), number(child, "value"), text(parent, "customer"), text(parent, "cycle"),
+            text(child, "dueDate"),
+            number(child, "value"),
+            text(parent, "customer"),
+            text(parent, "cycle"),
         )
         for page, pos, child in records(data, "subscription_payments")
         if (parent := parents.get((page["tenant"], page["parent_id"])))
@@ -44,13 +51,19 @@ def test_billing_transaction_export(spark, data, tmp_path):
 
     def shown(record, member):
         values = [value for _, _, other in kept if (value := text(other, member)) is not None]
-        dates = [value for value in values if match(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?)?", value)]
+        dates = [
+            value for value in values if match(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?)?", value)
+        ]
         value = text(record, member)
         if len(dates) > len(values) / 2 or not match(r"\d{0,10}|\d{13}", value):
             return value
         if value in ("", "0"):
             return None
-        return str(datetime(1970, 1, 1) + timedelta(seconds=int(value) // (1000 if len(value) == 13 else 1)))
+        return str(
+            datetime(1970, 1, 1) + timedelta(
+                seconds=int(value) // (1000 if len(value) == 13 else 1)
+            )
+        )
 
     expected = [
         (
@@ -63,13 +76,21 @@ def test_billing_transaction_export(spark, data, tmp_path):
     assert_rows(billing.billing_transaction_export(spark, data.path, str(tmp_path)), expected)
     header, rows = csv_table(tmp_path / "transactions")
     assert len(rows) == len(kept) and ("items_offer_1_code" in header or not kept)
-    assert report(tmp_path, "transactions")["removed_repeats"] == len(records(data, "transactions")) - len(kept)
+    assert report(tmp_path, "transactions")["removed_repeats"] == len(
+        records(data, "transactions")
+    ) - len(kept)
 
 
 def test_sale_user_export(spark, data, tmp_path):
     def document(user, kind):
-        values = [text(entry, "value") for _, entry in listed(user, "documents") if entry.get("type") == kind]
-        return json.dumps(values, separators=(",", ":"), ensure_ascii=False) if values[1:] else get(values, 0)
+        values = [
+            text(entry, "value")
+            for _, entry in listed(user, "documents")
+            if entry.get("type") == kind
+        ]
+        return json.dumps(
+            values, separators=(",", ":"), ensure_ascii=False
+        ) if values[1:] else get(values, 0)
 
     expected = [
         (
@@ -93,9 +114,13 @@ def test_erp_order_export(spark, data, tmp_path):
 
     expected = [
         (
-            *place(page, pos), text(order, "cabecalho", "cliente"), text(order, "cabecalho", "emissao"),
-            text(order, "ITENS", 0, "produto", "codigo"), text(order, "ITENS", 0, "produto", "descricao"),
-            number(order, "ITENS", 0, "quantidade"), number(order, "cobranca", "parcelas", 0, "valor"),
+            *place(page, pos),
+            text(order, "cabecalho", "cliente"),
+            text(order, "cabecalho", "emissao"),
+            text(order, "ITENS", 0, "produto", "codigo"),
+            text(order, "ITENS", 0, "produto", "descricao"),
+            number(order, "ITENS", 0, "quantidade"),
+            number(order, "cobranca", "parcelas", 0, "valor"),
             text(order, "cobranca", "parcelas", 0, "vencimento"),
             number(last_with(order, "valor")), text(last_with(order, "vencimento")),
         )
@@ -108,12 +133,20 @@ def test_erp_order_export(spark, data, tmp_path):
 def test_summary_panel_export(spark, data, tmp_path):
     expected = [
         (
-            page["page_id"], erp.MAIN_PANELS.get(name, name), page["tenant"], text(body, "dDataInicio"),
-            text(body, "dDataFim"), page["fetched_at"], number(panel, "quantidade"), number(panel, "total"),
+            page["page_id"],
+            erp.MAIN_PANELS.get(name, name),
+            page["tenant"],
+            text(body, "dDataInicio"),
+            text(body, "dDataFim"),
+            page["fetched_at"],
+            number(panel, "quantidade"),
+            number(panel, "total"),
         )
         for page, _, body in records(data, "resumo")
         for name, panel in body.items()
-        if name in erp.OTHER_PANELS or (name in erp.MAIN_PANELS and isinstance(panel, dict) and panel)
+        if name in erp.OTHER_PANELS or (
+            name in erp.MAIN_PANELS and isinstance(panel, dict) and panel
+        )
     ]
     assert_rows(erp.summary_panel_export(spark, data.path, str(tmp_path)), expected)
     header, _ = csv_table(tmp_path / "sales_summary")
@@ -129,7 +162,10 @@ def test_lead_fixed_table_load(spark, data):
     for page, pos, lead in records(data, "leads"):
         names = [text(item, "nome") for _, item in listed(lead, "empreendimento")]
         values = [
-            *(text(lead, member) for member in ("idlead", "nome", "data_cad", "renda_familiar", "profissao")),
+            *(
+                text(lead, member)
+                for member in ("idlead", "nome", "data_cad", "renda_familiar", "profissao")
+            ),
             *(text(lead, member, "nome") for member in ("gestor", "corretor", "situacao")),
             ", ".join(name for name in names if name is not None),
         ]
@@ -138,13 +174,19 @@ def test_lead_fixed_table_load(spark, data):
 
 
 def test_lead_attribute_money_load(spark, data, tmp_path):
-    words = "valor|preco|price|value|amount|money|currency|orcamento|budget|gold|venda|receita|revenue"
+    words = (
+        "valor|preco|price|value|amount|money|currency|orcamento|budget|gold|venda|receita|revenue"
+    )
     expected = []
     for page, pos, lead in records(data, "leads"):
         attributes = lead.get("attributes")
         for name, value in attributes.items() if isinstance(attributes, dict) else ():
             amount = plain.money(value) if isinstance(value, str) else number(value)
-            cells = (True, amount, None) if re.search(words, name.lower()) else (False, None, text(value))
+            cells = (True, amount, None) if re.search(words, name.lower()) else (
+                False,
+                None,
+                text(value),
+            )
             expected.append((page["page_id"], pos, name, *cells))
     assert_rows(leads.lead_attribute_money_load(spark, data.path, str(tmp_path)), expected)
     assert len(csv_table(tmp_path / "lead_attributes")[0]) == 2 + len({row[2] for row in expected})
@@ -162,11 +204,14 @@ def test_opportunity_export(spark, data):
         expected.append(
             (
                 *place(page, pos), text(record, "id"), names.get(status, f"Status {status}"),
-                number(record, "valorTotal"), cut(text(record, "dataLimite")), text(extras, "origem"),
-                cut(text(extras, "retorno")), None if isinstance(extras, dict) else text(record, "extras"),
+                number(record, "valorTotal"),
+                cut(text(record, "dataLimite")),
+                text(extras, "origem"),
+                cut(text(extras, "retorno")),
+                None if isinstance(extras, dict) else text(record, "extras"),
             )
         )
-    assert_rows(leads.opportunity_export(spark, data.path), expected)
+    assert_rows(opportunities.opportunity_export(spark, data.path), expected)
 
 
 def test_service_commission_export(spark, data, tmp_path):
@@ -174,15 +219,23 @@ def test_service_commission_export(spark, data, tmp_path):
         if not isinstance(items, list) or len(listed(items)) < len(items):
             return 0.0
         values = [item["valorcomissao"] for item in items if item.get("valorcomissao") is not None]
-        return sum(map(number, values), 0.0) if all(isinstance(value, Num) for value in values) else 0.0
+        return sum(map(number, values), 0.0) if all(
+            isinstance(value, Num) for value in values
+        ) else 0.0
 
     expected = []
     for page, pos, record in records(data, "atendimentos"):
-        purpose, situation, phase = (number(record, name) for name in ("finalidade", "situacao", "fase"))
+        purpose, situation, phase = (
+            number(record, name) for name in ("finalidade", "situacao", "fase")
+        )
         if purpose in (1, 2) and situation in (0, 1, 2, 3) and phase in (1, 2, 3, 4, 5, 6):
             expected.append(
                 (
-                    *place(page, pos), text(record, "codigo"), int(purpose), int(situation), int(phase),
+                    *place(page, pos),
+                    text(record, "codigo"),
+                    int(purpose),
+                    int(situation),
+                    int(phase),
                     text(record, "lead", "nome"), commission(record.get("imoveisnegocio")),
                 )
             )
@@ -194,16 +247,30 @@ def test_service_commission_export(spark, data, tmp_path):
 def test_service_activity_export(spark, data):
     expected = []
     for page, pos, record in records(data, "atendimentos"):
-        wrapped = [item if isinstance(item, list) else [item] for _, item in listed(record, "atividades", of=object)]
-        for activity_no, (_, item) in enumerate((found for inner in wrapped for found in listed(inner)), 1):
+        wrapped = [
+            item if isinstance(item, list) else [item]
+            for _, item in listed(record, "atividades", of=object)
+        ]
+        for activity_no, (_, item) in enumerate(
+            (found for inner in wrapped for found in listed(inner)), 1
+        ):
             expected.append(
-                (*place(page, pos), activity_no, text(record, "codigo"), text(item, "tipo"), text(item, "data"))
+                (
+                    *place(page, pos),
+                    activity_no,
+                    text(record, "codigo"),
+                    text(item, "tipo"),
+                    text(item, "data"),
+                )
             )
     assert_rows(realty.service_activity_export(spark, data.path), expected)
 
 
 def test_workspace_hierarchy_load(spark, data, tmp_path):
-    levels = [first_records(data, endpoint) for endpoint in ("tasks", "lists", "folders", "spaces", "teams")]
+    levels = [
+        first_records(data, endpoint)
+        for endpoint in ("tasks", "lists", "folders", "spaces", "teams")
+    ]
     expected = []
     for tenant, node_id in levels[0]:
         row = [tenant]
@@ -227,7 +294,11 @@ def test_team_member_export(spark, data, tmp_path):
         user_ids = [user_id for _, user_id in listed(team, "user_ids", of=str)]
         links += len(user_ids)
         for member_no, member in listed(team, "members") or [(0, {"username": "Não especificado"})]:
-            values = [text(team, "id"), text(team, "name"), *(text(member, m) for m in ("id", "username", "email"))]
+            values = [
+                text(team, "id"),
+                text(team, "name"),
+                *(text(member, m) for m in ("id", "username", "email")),
+            ]
             expected.append((*place(page, pos), member_no, *map(tidy, values), ", ".join(user_ids)))
     assert_rows(workspace.team_member_export(spark, data.path, str(tmp_path)), expected)
     assert len(parquet_rows(tmp_path / "team_users")) == links
@@ -237,16 +308,29 @@ def test_card_star_tables(spark, data, tmp_path):
     expected = []
     for page, pos, card in records(data, "cards"):
         rows = [("cards", 0, card.get("current_phase"), text(card, "title"), None)]
-        rows += [(f"card_{name}", *found, None, None) for name in ("assignees", "labels") for found in listed(card, name)]
+        rows += [
+            (f"card_{name}", *found, None, None)
+            for name in ("assignees", "labels")
+            for found in listed(card, name)
+        ]
         for item_no, item in listed(card, "fields"):
             choices = "|".join(choice for _, choice in listed(item, "array_value", of=str))
             rows.append(("card_fields", item_no, item, text(item, "native_value"), choices))
         expected += [
-            (page["page_id"], pos, table, item_no, text(card, "id"), text(item, "id"), text(item, "name"), *values)
+            (
+                page["page_id"],
+                pos,
+                table,
+                item_no,
+                text(card, "id"),
+                text(item, "id"),
+                text(item, "name"),
+                *values,
+            )
             for table, item_no, item, *values in rows
         ]
-    assert_rows(workspace.card_star_tables(spark, data.path, str(tmp_path)), expected)
-    for table, columns in workspace.CARD_TABLES.items():
+    assert_rows(cards.card_star_tables(spark, data.path, str(tmp_path)), expected)
+    for table, columns in cards.CARD_TABLES.items():
         header, rows = csv_table(tmp_path / table)
         assert header == ["card_id", *columns]
         assert len(rows) == sum(row[2] == table for row in expected)

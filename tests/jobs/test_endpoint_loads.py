@@ -7,15 +7,16 @@ from decimal import Decimal
 from sluicebox.functions.names import table_identifier
 from sluicebox.plans.endpoints.erp import relational_table_extract
 from sluicebox.plans.endpoints.history import history_append
-from sluicebox.plans.endpoints.leads import lead_relational_load, opportunity_wide_load
+from sluicebox.plans.endpoints.leads import lead_relational_load
 from sluicebox.plans.endpoints.loads import (
     chunked_batch_load,
     endpoint_flatten_load,
     keyed_envelope_load,
-    tenant_endpoint_load,
 )
+from sluicebox.plans.endpoints.opportunities import opportunity_wide_load
 from sluicebox.plans.endpoints.realty import owner_contract_tables
 from sluicebox.plans.endpoints.source_run import BILLING_ENDPOINTS, source_to_gold_run
+from sluicebox.plans.endpoints.tenants import tenant_endpoint_load
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.data import csv_files, csv_table, land, parquet_rows, report
@@ -23,16 +24,22 @@ from tests.support.plain import Num, listed, match, page_records, pages_of, reco
 
 
 def filled_columns(flat_records):
-    return Counter(name for cells in flat_records for name, cell in cells.items() if trim(text(cell)))
+    return Counter(
+        name for cells in flat_records for name, cell in cells.items() if trim(text(cell))
+    )
 
 
 def test_endpoint_flatten_load(spark, data, tmp_path):
     def one_line(value):
         is_text = isinstance(value, str)
-        return value.replace("\r\n", " ").replace("\r", " ").replace("\n", " ") if is_text else value
+        return (
+            value.replace("\r\n", " ").replace("\r", " ").replace("\n", " ") if is_text else value
+        )
 
     flat = {
-        (page["page_id"], pos): dict(plain.leaves({k: one_line(v) for k, v in record.items()}, plain.snake))
+        (page["page_id"], pos): dict(
+            plain.leaves({k: one_line(v) for k, v in record.items()}, plain.snake)
+        )
         for page, pos, record in records(data, "payments")
     }
     kept = filled_columns(flat.values())
@@ -46,7 +53,9 @@ def test_endpoint_flatten_load(spark, data, tmp_path):
     if flat:
         header, rows = csv_table(tmp_path / "payments")
         assert len(header) == len(kept)
-        assert Counter(row["status"] for row in rows) == Counter(text(c, "status") or "" for c in flat.values())
+        assert Counter(row["status"] for row in rows) == Counter(
+            text(c, "status") or "" for c in flat.values()
+        )
 
 
 def test_chunked_batch_load(spark, data, tmp_path):
@@ -56,7 +65,9 @@ def test_chunked_batch_load(spark, data, tmp_path):
 
     flat = [dict(plain.leaves(record, plain.snake)) for _, _, record in records(data, "leads")]
     filled = filled_columns(flat)
-    names = sorted(name for name in filled if not match("interacao_.*|tarefa_[1-9]_descricao", name))
+    names = sorted(
+        name for name in filled if not match("interacao_.*|tarefa_[1-9]_descricao", name)
+    )
     expected = [
         (name, number, len(flat), filled[name], all(is_whole(cells.get(name)) for cells in flat))
         for number, name in enumerate(names, 1)
@@ -74,26 +85,39 @@ def test_chunked_batch_load(spark, data, tmp_path):
 
 def test_keyed_envelope_load(spark, data):
     expected = [
-        (page["page_id"], key, page["tenant"], *(text(record, m) for m in ("Categoria", "Cidade", "ValorVenda")))
+        (
+            page["page_id"],
+            key,
+            page["tenant"],
+            *(text(record, m) for m in ("Categoria", "Cidade", "ValorVenda")),
+        )
         for page, key, record in records(data, "imoveis")
     ]
     assert_rows(keyed_envelope_load(spark, data.path), expected)
 
 
 def test_tenant_endpoint_load(spark, data):
-    labels = {row["code"]: row["label"] for row in data.rows("crm_lookups") if row["kind"] == "tenant"}
+    labels = {
+        row["code"]: row["label"] for row in data.rows("crm_lookups") if row["kind"] == "tenant"
+    }
     expected = []
     for tenant in {*labels, *(page["tenant"] for page in data.rows("api_pages"))}:
         name = tenant.replace(",", "_") if labels.get(tenant) is None else labels[tenant]
         for endpoint in ("pedidos", "clientes"):
-            found = [page_records(page) for page in pages_of(data, endpoint) if page["tenant"] == tenant]
+            found = [
+                page_records(page) for page in pages_of(data, endpoint) if page["tenant"] == tenant
+            ]
             status = "Falha" if found and found.count(None) == len(found) else "Sucesso"
-            expected.append((endpoint, tenant, name, len(found), sum(len(f or []) for f in found), status))
+            expected.append(
+                (endpoint, tenant, name, len(found), sum(len(f or []) for f in found), status)
+            )
     assert_rows(tenant_endpoint_load(spark, data.path), expected)
 
 
 def test_source_to_gold_run(spark, data, tmp_path):
-    summary = {row.endpoint: row for row in source_to_gold_run(spark, data.path, str(tmp_path)).collect()}
+    summary = {
+        row.endpoint: row for row in source_to_gold_run(spark, data.path, str(tmp_path)).collect()
+    }
     assert list(summary) == list(BILLING_ENDPOINTS)
     for endpoint, row in summary.items():
         found = [page_records(page) for page in pages_of(data, endpoint)]
@@ -107,7 +131,9 @@ def test_source_to_gold_run(spark, data, tmp_path):
         if flat:
             schema = json.loads((tmp_path / f"{endpoint}.schema.json").read_text())
             assert spark.table(row.gold_table).columns == [field["name"] for field in schema]
-    assert report(tmp_path, "crm")["success"] == all(row.status == "Sucesso" for row in summary.values())
+    assert report(tmp_path, "crm")["success"] == all(
+        row.status == "Sucesso" for row in summary.values()
+    )
 
 
 def test_history_append(spark, data, tmp_path):
@@ -165,7 +191,9 @@ def test_owner_contract_tables(spark, data, tmp_path):
     for page, _, owner in records(data, "proprietarios"):
         owner_id = add(page["tenant"], "proprietarios", None, owner)
         for _, beneficiary in listed(owner, "proprietarios_beneficiarios"):
-            beneficiary_id = add(page["tenant"], "proprietarios_beneficiarios", owner_id, beneficiary)
+            beneficiary_id = add(
+                page["tenant"], "proprietarios_beneficiarios", owner_id, beneficiary
+            )
             for _, contract in listed(beneficiary, "contratos"):
                 add(page["tenant"], "proprietarios_contratos", beneficiary_id, contract)
     assert_rows(owner_contract_tables(spark, data.path, str(tmp_path)), expected)
@@ -176,9 +204,17 @@ def test_owner_contract_tables(spark, data, tmp_path):
 
 
 def test_lead_relational_load(spark, tmp_path):
-    lead = {"id": 1, "valorTotal": "1.234,50", "tarefa": [{"preco": 2.5}, {"preco": "n/d", "nome": "x"}]}
+    lead = {
+        "id": 1,
+        "valorTotal": "1.234,50",
+        "tarefa": [{"preco": 2.5}, {"preco": "n/d", "nome": "x"}],
+    }
     body = json.dumps({"leads": [lead, "junk", {"valorTotal": " ", "nome": "A"}]})
-    land(tmp_path, "api_pages", [{"page_id": 1, "tenant": "t", "endpoint": "leads", "http_status": 200, "body": body}])
+    land(
+        tmp_path,
+        "api_pages",
+        [{"page_id": 1, "tenant": "t", "endpoint": "leads", "http_status": 200, "body": body}],
+    )
     assert_rows(
         lead_relational_load(spark, str(tmp_path), str(tmp_path / "out")),
         [
@@ -200,11 +236,17 @@ def test_lead_relational_load_totals_the_money_attributes(spark, data):
     for _, _, lead in records(data, "leads"):
         attributes = lead.get("attributes")
         scalars = attributes.items() if isinstance(attributes, dict) else ()
-        cells = {plain.snake(key): value for key, value in scalars if not isinstance(value, dict | list)}
+        cells = {
+            plain.snake(key): value for key, value in scalars if not isinstance(value, dict | list)
+        }
         for name, value in cells.items():
-            totals[name] += (plain.money(value) if isinstance(value, str) else plain.number(value)) or 0
+            totals[name] += (
+                plain.money(value) if isinstance(value, str) else plain.number(value)
+            ) or 0
     result = lead_relational_load(spark, data.path).where("column_name = 'attributes_price'")
-    assert_rows(result.select("table_name", "total"), [("leads", totals["price"])] if totals else [])
+    assert_rows(
+        result.select("table_name", "total"), [("leads", totals["price"])] if totals else []
+    )
 
 
 def test_opportunity_wide_load(spark, data):
@@ -212,7 +254,9 @@ def test_opportunity_wide_load(spark, data):
         found = match(r"(\d{4})-(\d\d)-(\d\d)T\d\d:\d\d:\d\d.*", text(value))
         return text(value)[:10] if found and plain.real(*found.groups()) else text(value)
 
-    table = {(row.page_id, row.pos): row for row in opportunity_wide_load(spark, data.path).collect()}
+    table = {
+        (row.page_id, row.pos): row for row in opportunity_wide_load(spark, data.path).collect()
+    }
     found = records(data, "oportunidades")
     assert len(table) == len(found)
     for page, pos, record in found:

@@ -4,11 +4,22 @@ import json
 from collections import Counter
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-from sluicebox.plans.listings import inference, profiles, repairs
+from sluicebox.plans.listings import corrections, inference, profiles, publish, repairs
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.data import land, parquet_rows
-from tests.support.plain import MISSING, YEAR_FIRST, ZONE, grouped, in_order, match, pattern, real, trim, type_of
+from tests.support.plain import (
+    MISSING,
+    YEAR_FIRST,
+    ZONE,
+    grouped,
+    in_order,
+    match,
+    pattern,
+    real,
+    trim,
+    type_of,
+)
 
 
 def columns_of(rows):
@@ -24,10 +35,14 @@ def tenant_columns(data):
 def inferred_types(data):
     for tenant, name, rows in tenant_columns(data):
         cells = [row[name] for row in rows if row[name] not in MISSING]
-        suggested, count = Counter(map(type_of, cells)).most_common(1)[0] if cells else ("STRING", 0)
+        suggested, count = (
+            Counter(map(type_of, cells)).most_common(1)[0] if cells else ("STRING", 0)
+        )
         misfits = [trim(cell) for cell in cells if type_of(cell) != suggested]
         confidence, final = 100 * count / max(len(cells), 1), "STRING" if misfits else suggested
-        yield tenant, name, len(rows), len(cells), suggested, len(misfits), confidence, final, misfits[:20]
+        yield tenant, name, len(rows), len(cells), suggested, len(
+            misfits
+        ), confidence, final, misfits[:20]
 
 
 def in_range(year, month, day, *clock):
@@ -55,7 +70,9 @@ def repaired_timestamp(cell):
 
 def repaired_cell(cell):
     if match(r"-?\d+\.\d{7,}", trim(cell)):
-        rounded = Decimal(trim(cell)).quantize(Decimal("0.000001"), ROUND_HALF_UP, Context(prec=200))
+        rounded = Decimal(trim(cell)).quantize(
+            Decimal("0.000001"), ROUND_HALF_UP, Context(prec=200)
+        )
         return f"{rounded:f}".rstrip("0").rstrip(".") if rounded else "0"
     return None if cell in (*MISSING, "Null") else cell
 
@@ -63,7 +80,9 @@ def repaired_cell(cell):
 def test_value_pattern_counts(spark, data):
     rows = data.rows("listings")
     counts = Counter((name, pattern(row[name])) for name in columns_of(rows) for row in rows)
-    assert_rows(inference.value_pattern_counts(spark, data.path), [(*key, n) for key, n in counts.items()])
+    assert_rows(
+        inference.value_pattern_counts(spark, data.path), [(*key, n) for key, n in counts.items()]
+    )
 
 
 def test_column_type_inference(spark, data, tmp_path):
@@ -71,7 +90,9 @@ def test_column_type_inference(spark, data, tmp_path):
     assert_rows(inference.column_type_inference(spark, data.path, str(tmp_path)), expected)
     saved = {row["tenant"]: row["fields"] for row in parquet_rows(tmp_path / "schemas")}
     by_tenant = grouped(expected, lambda row: row[0])
-    assert saved == {t: [{"name": row[1], "type": row[7]} for row in rows] for t, rows in by_tenant.items()}
+    assert saved == {
+        t: [{"name": row[1], "type": row[7]} for row in rows] for t, rows in by_tenant.items()
+    }
 
 
 def test_type_inconsistency_report(spark, data):
@@ -82,15 +103,20 @@ def test_type_inconsistency_report(spark, data):
         safe = sum(row[5] > 0 for row in columns)
         expected.append(
             (
-                tenant, len(columns) - safe, safe, sum(row[7] == "STRING" for row in columns), len(affected),
-                sum(row[5] for row in affected), ", ".join(f"{name} ({count})" for name, count in worst),
+                tenant,
+                len(columns) - safe,
+                safe,
+                sum(row[7] == "STRING" for row in columns),
+                len(affected),
+                sum(row[5] for row in affected),
+                ", ".join(f"{name} ({count})" for name, count in worst),
             )
         )
     assert_rows(inference.type_inconsistency_report(spark, data.path), expected)
 
 
 def test_free_form_dates_add_to_the_standard_ones(spark, data):
-    result = inference.free_form_date_detection(spark, data.path).collect()
+    result = corrections.free_form_date_detection(spark, data.path).collect()
     expected = [
         (tenant, name, sum(pattern(row[name]) in ("date", "timestamp") for row in rows))
         for tenant, name, rows in tenant_columns(data)
@@ -106,9 +132,12 @@ def test_free_form_dates_decide_the_type(spark, tmp_path):
         "yearless": ["3/1", "05/06/2024", "7 Feb"],
         "words": ["sábado", "a combinar", "3 Jan 2024"],
     }
-    rows = [{"row_seq": n, "tenant": "t", **{name: cells[n] for name, cells in columns.items()}} for n in range(3)]
+    rows = [
+        {"row_seq": n, "tenant": "t", **{name: cells[n] for name, cells in columns.items()}}
+        for n in range(3)
+    ]
     land(tmp_path, "listings", rows)
-    result = inference.free_form_date_detection(spark, str(tmp_path))
+    result = corrections.free_form_date_detection(spark, str(tmp_path))
     assert_rows(
         result.select("column_name", "free_form", "incomplete", "suggested_type", "final_type"),
         [
@@ -128,7 +157,11 @@ def test_schema_type_corrections(spark, data):
             hits = [value for value in values if match(r"\d\d?/\d\d?", value)]
             final = "STRING" if hits else "DATE"
         elif name in ("latitude", "longitude"):
-            hits = [v for v in values if match(r"-?\d+([.,]\d+)?", v) and abs(Decimal(v.replace(",", "."))) <= 180]
+            hits = [
+                v
+                for v in values
+                if match(r"-?\d+([.,]\d+)?", v) and abs(Decimal(v.replace(",", "."))) <= 180
+            ]
             final = "FLOAT64" if hits and len(hits) * 5 >= len(values) * 4 else "DATE"
         elif name in ("data_publicacao", "fuso"):
             hits = [value for value in values if match(r"[+-]\d\d(\d\d|:\d\d|:\d\d:\d\d)?", value)]
@@ -137,7 +170,7 @@ def test_schema_type_corrections(spark, data):
         else:
             continue
         expected.append((tenant, name, len(values), len(hits), final))
-    assert_rows(inference.schema_type_corrections(spark, data.path), expected)
+    assert_rows(corrections.schema_type_corrections(spark, data.path), expected)
 
 
 def test_date_text_repair(spark, data):
@@ -145,7 +178,10 @@ def test_date_text_repair(spark, data):
         (
             row["row_seq"],
             *(repaired_date(row[name]) for name in ("data_cadastro", "data_entrega")),
-            *(repaired_timestamp(row[name]) for name in ("data_atualizacao", "data_publicacao", "data_visita")),
+            *(
+                repaired_timestamp(row[name])
+                for name in ("data_atualizacao", "data_publicacao", "data_visita")
+            ),
         )
         for row in data.rows("listings")
     ]
@@ -154,9 +190,17 @@ def test_date_text_repair(spark, data):
 
 def test_decimal_and_null_repair(spark, data, tmp_path):
     rows = in_order(data.rows("listings"))
-    repaired = [{**row, **{name: repaired_cell(row[name]) for name in columns_of(rows)}} for row in rows]
+    repaired = [
+        {**row, **{name: repaired_cell(row[name]) for name in columns_of(rows)}} for row in rows
+    ]
     expected = [
-        (old["row_seq"], name, "null_word" if new[name] is None else "decimal", old[name], new[name])
+        (
+            old["row_seq"],
+            name,
+            "null_word" if new[name] is None else "decimal",
+            old[name],
+            new[name],
+        )
         for old, new in zip(rows, repaired)
         for name in old
         if old[name] != new[name]
@@ -178,18 +222,30 @@ def test_day_first_column_convert(spark, data):
     expected = []
     for tenant, name, rows in tenant_columns(data):
         cells = {row["row_seq"]: trim(row[name]) for row in rows if row[name] is not None}
-        shapes = [match(r"(\d\d)/(\d\d)/(\d{4})(?: (\d\d):(\d\d)(?::(\d\d))?)?", cell) for cell in cells.values()]
+        shapes = [
+            match(r"(\d\d)/(\d\d)/(\d{4})(?: (\d\d):(\d\d)(?::(\d\d))?)?", cell)
+            for cell in cells.values()
+        ]
         if sum(map(bool, shapes)) * 10 >= len(cells) * 7:
             for (row_seq, cell), found in zip(cells.items(), shapes):
                 moment = found and real(*found.group(3, 2, 1, 4, 5, 6))
-                expected.append((row_seq, name, tenant, str(moment if found[4] else moment.date()) if moment else cell))
+                expected.append(
+                    (
+                        row_seq,
+                        name,
+                        tenant,
+                        str(moment if found[4] else moment.date()) if moment else cell,
+                    )
+                )
     assert_rows(repairs.day_first_column_convert(spark, data.path), expected)
 
 
 def test_typed_gold_publish(spark, data, tmp_path):
-    result = repairs.typed_gold_publish(spark, data.path, str(tmp_path))
+    result = publish.typed_gold_publish(spark, data.path, str(tmp_path))
     rows, types = data.rows("listings"), {}
-    for name in spark.read.parquet(f"{data.path}/listings.parquet").drop("row_seq", "tenant").columns:
+    for name in spark.read.parquet(
+        f"{data.path}/listings.parquet"
+    ).drop("row_seq", "tenant").columns:
         found = {type_of(row[name]) for row in rows} - {"NULL"}
         types[name] = found.pop() if len(found) == 1 else "STRING"
 
@@ -198,13 +254,20 @@ def test_typed_gold_publish(spark, data, tmp_path):
     for row in rows:
         cells = {name: repaired_cell(row[name]) for name in types}
         dates = {name: rules[kind](cells[name]) for name, kind in types.items() if kind in rules}
-        if all((found := match(YEAR_FIRST, cell)) and real(*found.groups()) for cell in dates.values() if cell):
+        if all(
+            (found := match(YEAR_FIRST, cell)) and real(*found.groups())
+            for cell in dates.values()
+            if cell
+        ):
             good.append((row["tenant"], cells | dates))
         else:
             bad[row["tenant"]] += 1
     loaded = [cells for tenant, cells in good if bad[tenant] <= 10]
     totals = bad.total(), sum(count > 10 for count in bad.values()), len(loaded)
-    assert_rows(result, [(n, kind, *totals, sum(c[n] is not None for c in loaded)) for n, kind in types.items()])
+    assert_rows(
+        result,
+        [(n, kind, *totals, sum(c[n] is not None for c in loaded)) for n, kind in types.items()],
+    )
     saved = json.loads((tmp_path / "listings.schema.json").read_text())
     assert saved == [{"name": name, "type": kind} for name, kind in types.items()]
 

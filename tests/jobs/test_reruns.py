@@ -11,8 +11,9 @@ from sluicebox.plans.ads.search import search_keyword_daily
 from sluicebox.plans.deals.versions import deal_snapshot_upsert
 from sluicebox.plans.endpoints import source_run
 from sluicebox.plans.endpoints.history import history_append
-from sluicebox.plans.endpoints.loads import tenant_endpoint_load
+from sluicebox.plans.endpoints.tenants import tenant_endpoint_load, tenant_table
 from sluicebox.sinks import incremental
+from sluicebox.sinks.output import Output
 from tests.support.awkward import Builder
 from tests.support.compare import assert_rows, rows_of
 from tests.support.data import csv_table, land, report
@@ -20,7 +21,13 @@ from tests.support.faults import Stopped, stop_after_call
 
 
 def page(page_id, endpoint, body, tenant="acme"):
-    return {"page_id": page_id, "tenant": tenant, "endpoint": endpoint, "http_status": 200, "body": json.dumps(body)}
+    return {
+        "page_id": page_id,
+        "tenant": tenant,
+        "endpoint": endpoint,
+        "http_status": 200,
+        "body": json.dumps(body),
+    }
 
 
 @pytest.mark.parametrize(
@@ -58,7 +65,12 @@ def test_deals_without_id_are_set_aside_once(spark, tmp_path):
 
 def test_an_exported_day_is_not_written_again(spark, tmp_path):
     def campaign(row_seq, day):
-        return {"row_seq": row_seq, "report": "campaign", "channel_type": "VIDEO", "report_date": date(2025, 1, day)}
+        return {
+            "row_seq": row_seq,
+            "report": "campaign",
+            "channel_type": "VIDEO",
+            "report_date": date(2025, 1, day),
+        }
 
     for rows in ([campaign(1, 1)], [campaign(2, 1), campaign(3, 2)]):
         land(tmp_path, "search_ad_rows", rows)
@@ -70,15 +82,27 @@ def test_an_exported_day_is_not_written_again(spark, tmp_path):
 def test_reloading_a_tenant_leaves_the_others_alone(spark, tmp_path):
     land(tmp_path, "crm_lookups", [])
     for number, tenants in enumerate([(), ("a",)]):
-        orders = {"PEDIDOS": [{"id": number}]}
-        land(tmp_path, "api_pages", [page(2 * number + n, "pedidos", orders, name) for n, name in enumerate("ab")])
+        orders = {"PEDIDOS": [{"id": number, f"member{number}": "x"}]}
+        land(
+            tmp_path,
+            "api_pages",
+            [page(2 * number + n, "pedidos", orders, name) for n, name in enumerate("ab")],
+        )
         tenant_endpoint_load(spark, str(tmp_path), str(tmp_path / "out"), tenants=tenants)
-    stored = spark.read.parquet(str(tmp_path / "out" / "pedidos")).select("tenant", "id")
-    assert_rows(stored, [("a", "0"), ("a", "1"), ("b", "0")])
+    out = Output(spark, str(tmp_path / "out"))
+    reloaded, other = (tenant_table(out, "pedidos", name).drop("page_id", "pos") for name in "ab")
+    assert_rows(reloaded, [("a", "0", "x", None), ("a", "1", None, "x")])
+    assert_rows(other, [("b", "0", "x")])
 
 
 def test_source_run_types_repairs_and_isolates_its_endpoints(spark, tmp_path):
-    good = {"id": 1.0, "rate": "0.12345678", "due": "5/06/2024", "at": "2024-01-02 03:04:05 -0300", "note": "NULL"}
+    good = {
+        "id": 1.0,
+        "rate": "0.12345678",
+        "due": "5/06/2024",
+        "at": "2024-01-02 03:04:05 -0300",
+        "note": "NULL",
+    }
     impossible = {**good, "at": "31/02/2024 10:00:00"}
     pages = [
         page(1, "payments", {"data": [good] + [impossible] * 10}),
@@ -90,7 +114,9 @@ def test_source_run_types_repairs_and_isolates_its_endpoints(spark, tmp_path):
     infer_schema = source_run.infer_schema
 
     def failing_inference(table, columns):
-        return infer_schema(table, [*columns, "no_such_column"] if "unlucky" in columns else columns)
+        return infer_schema(
+            table, [*columns, "no_such_column"] if "unlucky" in columns else columns
+        )
 
     with mock.patch.object(source_run, "infer_schema", failing_inference):
         summary = source_run.source_to_gold_run(spark, str(tmp_path), str(tmp_path / "out"))
@@ -104,7 +130,9 @@ def test_source_run_types_repairs_and_isolates_its_endpoints(spark, tmp_path):
             ("clientes", "Sucesso", 0, 0),
         ],
     )
-    gold = spark.table("crm_payments_gold").selectExpr("id", "rate", "due", "unix_seconds(at)", "note")
+    gold = spark.table("crm_payments_gold").selectExpr(
+        "id", "rate", "due", "unix_seconds(at)", "note"
+    )
     assert rows_of(gold) == [(1, 0.123457, date(2024, 6, 5), 1704164645, None)]
     assert report(tmp_path / "out", "crm") == {
         "success": False,

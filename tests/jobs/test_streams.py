@@ -20,12 +20,21 @@ def test_stream_page_ingest(spark, data, tmp_path):
     for page in data.rows("api_pages"):
         records = plain.page_records(page)
         failure = "bad_json" if plain.parse_json(page["body"]) is plain.INVALID else "bad_shape"
-        outcome = "http_error" if page["http_status"] != 200 else failure if records is None else "loaded"
+        outcome = (
+            "http_error" if page["http_status"] != 200 else failure if records is None else "loaded"
+        )
         expected.append((page["page_id"], page["endpoint"], outcome, len(records or [])))
     assert_rows(stream_page_ingest(spark, data.path, str(tmp_path)), expected)
 
-    listings = PageSink(Output(spark, str(tmp_path))).endpoint_table("imoveis").collect()
-    stamped = [(page["tenant"], page["page_id"], key) for page, key, _ in plain.records(data, "imoveis")]
+    sink = PageSink(Output(spark, str(tmp_path)))
+    bad = [page for page in data.rows("api_pages") if plain.page_records(page) is None]
+    quarantined = sink.quarantined().select("page_id", "body")
+    assert_rows(quarantined, [(page["page_id"], page["body"]) for page in bad])
+
+    listings = sink.endpoint_table("imoveis").collect()
+    stamped = [
+        (page["tenant"], page["page_id"], key) for page, key, _ in plain.records(data, "imoveis")
+    ]
     assert_rows([(row.tenant, row.page_id, row.id) for row in listings], stamped)
 
 

@@ -11,12 +11,14 @@ from tests.support.plain import parse_json, text, text_and_number
 
 
 def payloads(data):
-    parsed = {event["event_id"]: parse_json(event["payload"]) for event in data.rows("webhook_events")}
+    parsed = {
+        event["event_id"]: parse_json(event["payload"]) for event in data.rows("webhook_events")
+    }
     return {event_id: payload for event_id, payload in parsed.items() if isinstance(payload, dict)}
 
 
 def leaves(value, dialect, path=(), position=()):
-    """Names and leaves; ``position`` is a list position that has not been placed in the path yet."""
+    """Names and leaves; ``position`` is a list position that is not in the path yet."""
     if isinstance(value, dict):
         for key, member in value.items():
             steps = (key.lower(), *position) if dialect == "index_last" else (*position, key)
@@ -47,9 +49,16 @@ def test_payload_shallow_flatten(spark, data):
         cells = {}
         for key, value in payload.items():
             is_object = isinstance(value, dict)
-            cells |= {f"{key}_{k}": v for k, v in value.items()} if is_object else {key: None if value == [] else value}
+            cells |= {
+                f"{key}_{k}": v for k, v in value.items()
+            } if is_object else {key: None if value == [] else value}
         expected += [
-            (event_id, name, *text_and_number("" if cell is None else cell), cell if isinstance(cell, dict | list) else None)
+            (
+                event_id,
+                name,
+                *text_and_number("" if cell is None else cell),
+                cell if isinstance(cell, dict | list) else None,
+            )
             for name, cell in cells.items()
         ]
     result = rows_of(payload_shallow_flatten(spark, data.path))

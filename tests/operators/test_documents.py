@@ -3,12 +3,17 @@
 import json
 import random
 
+import pytest
+
 from sluicebox.functions.flatten import FlattenStyle, flatten_json
+from sluicebox.functions.variants import json_type
 from sluicebox.operators.documents import (
+    BOOLEAN,
     INTEGER,
     NUMBER,
     STRING,
     TEXT,
+    Given,
     Members,
     OneOrMany,
     with_document,
@@ -26,10 +31,33 @@ def read(spark, texts, shape):
 def test_each_reader_takes_only_its_own_types(spark):
     values = '[1.50, 2E3, -7, "7", ":", "{", "true", true, null, [1], {"a": 1}]'
     others = [None] * 3
-    assert read(spark, [values], [TEXT]) == [["1.50", "2E3", "-7", "7", ":", "{", "true", "true", *others]]
+    assert read(spark, [values], [TEXT]) == [
+        ["1.50", "2E3", "-7", "7", ":", "{", "true", "true", *others]
+    ]
     assert read(spark, [values], [STRING]) == [[*others, "7", ":", "{", "true", None, *others]]
     assert read(spark, [values], [NUMBER]) == [[1.5, 2000.0, -7.0, *[None] * 8]]
     assert read(spark, [values], [INTEGER]) == [[None, None, -7, *[None] * 8]]
+    assert read(spark, [values], [BOOLEAN]) == [[*[None] * 7, True, *others]]
+    types = [*["number"] * 3, *["string"] * 4, "boolean", "null", "list", "object"]
+    assert read(spark, [values], [json_type]) == [types]
+
+
+def test_only_numbers_read_as_text_keep_their_spelling(spark):
+    text = r'{"id" : 7.50, "in": [{"id": -0}], "value": 7.50, "note": "\"id\": 1.0"}'
+    shape = {"id": TEXT, "in": [{"id": TEXT}], "value": NUMBER, "note": TEXT}
+    expected = {"id": "7.50", "in": [{"id": "-0"}], "value": 7.5, "note": '"id": 1.0'}
+    assert read(spark, [text], shape) == [expected]
+
+
+@pytest.mark.parametrize("shape", [{"a": TEXT, "b": {"a": NUMBER}}, {"a": [TEXT], "b": NUMBER}])
+def test_a_shape_must_tell_text_from_numbers_by_key(spark, shape):
+    with pytest.raises(ValueError, match="separate keys"):
+        read(spark, ["{}"], shape)
+
+
+def test_a_given_member_tells_null_from_missing(spark):
+    found = read(spark, ['[{"a": 1}, {"a": null}, {}]'], [{"a": Given(NUMBER)}])
+    assert found == [[{"a": {"value": 1.0}}, {"a": {"value": None}}, {"a": None}]]
 
 
 def test_keys_are_case_sensitive_and_the_last_repeat_counts(spark):
@@ -52,18 +80,33 @@ def test_long_strings_and_lists_are_read_whole(spark):
 
 def test_half_a_surrogate_pair_is_the_same_in_both_parsers(spark):
     df = spark.createDataFrame([(json.dumps({"a": "x\ud800"}),)], "text string")
-    both = with_json(df, "value", "text", {"a": TEXT}).select("value.a", flatten_json("text", FlattenStyle()))
-    assert tuple(both.first()) == ("x?", [{"a": ":x?"}])
+    both = with_json(df, "value", "text", {"a": TEXT}).select(
+        "value.a", flatten_json("text", FlattenStyle())
+    )
+    assert tuple(both.first()) == ("x?", [[("a", "x?", "string")]])
 
 
-def test_validity_agrees_with_a_strict_parser(spark):
+@pytest.mark.parametrize("shape", [NUMBER, [TEXT], {"c": TEXT}])
+def test_validity_agrees_with_a_strict_parser(spark, shape):
     draw, texts = random.Random(7), []
+    valid = [
+        '{"a": [1, -2.5e3, "x\\"y"], "b" : {"c": null}}',
+        '{"c": 1.0}',
+        "[true, 0]",
+        '"s"',
+        "12",
+    ]
     for _ in range(5_000):
-        text = list(draw.choice(['{"a": [1, -2.5e3, "x\\"y"], "b" : {"c": null}}', "[true, 0]", '"s"', "12"]))
+        text = list(draw.choice(valid))
         for _ in range(draw.randint(0, 2)):
             at = draw.randrange(len(text) + 1)
-            text[at : at + draw.randint(0, 1)] = draw.choice([*'{}[],:"\\ -+.0e1\n\t\x0b\'', "", ",0]"])
+            text[at : at + draw.randint(0, 1)] = draw.choice(
+                [*'{}[],:"\\ -+.0e1\n\t\x0b\'', "", ",0]"]
+            )
         texts.append("".join(text))
-    df = with_document(spark.createDataFrame([(text,) for text in texts], "text string"), "parsed", "text")
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    df = with_document(df, "parsed", "text", shape)
     verdicts = df.select("text", df.parsed.isNotNull()).collect()
-    assert [text for text, valid in verdicts if valid == (plain.parse_json(text) is plain.INVALID)] == []
+    assert [
+        text for text, valid in verdicts if valid == (plain.parse_json(text) is plain.INVALID)
+    ] == []

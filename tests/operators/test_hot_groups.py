@@ -22,7 +22,9 @@ pytestmark = pytest.mark.usefixtures("cluster_like")
 def skewed(spark):
     """6,000 rows, of which two thirds have key 0 and a sixth no key."""
     key = F.when(F.col("id") % 6 < 4, 0).when(F.col("id") % 6 == 4, F.col("id") % 50)
-    return spark.range(6_000, numPartitions=5).select("id", key.alias("key"), F.hash("id").alias("value"))
+    return spark.range(6_000, numPartitions=5).select(
+        "id", key.alias("key"), F.hash("id").alias("value")
+    )
 
 
 def largest_share(df):
@@ -32,7 +34,9 @@ def largest_share(df):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, skewed, how):
-    right = spark.createDataFrame([(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key bigint, label string")
+    right = spark.createDataFrame(
+        [(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key bigint, label string"
+    )
     salted = salted_join(skewed, right, ["key"], ["id"], how, rows_per_salt=50)
     assert_rows(salted, rows_of(skewed.join(right, "key", how)))
     assert largest_share(salted) < 0.4
@@ -65,7 +69,9 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
 def test_join_in_order_across_pieces(spark):
     ids = random.Random(1).sample(range(-(10**8), 10**8), 500)
     df = spark.createDataFrame([("k", number) for number in ids], "key string, id bigint")
-    joined = join_in_order(df, ["key"], ["id"], {"ids": df.id.cast("string")}, ",", {"above": df.id > 0})
+    joined = join_in_order(
+        df, ["key"], ["id"], {"ids": df.id.cast("string")}, ",", {"above": df.id > 0}
+    )
     assert_rows(joined, [("k", ",".join(map(str, sorted(ids))), sum(number > 0 for number in ids))])
 
 
@@ -82,7 +88,9 @@ def test_components_of_long_chains_and_hubs(spark, monkeypatch):
     edges += [("sorted", number, number + 1) for number in range(1_999)]
     edges += [("hub", number, 1_999) for number in range(2_000)]
     graph = spark.createDataFrame(edges, "scope string, a bigint, b bigint")
-    expected = [(scope, node, 0) for scope in ("shuffled", "sorted", "hub") for node in range(1, 2_000)]
+    expected = [
+        (scope, node, 0) for scope in ("shuffled", "sorted", "hub") for node in range(1, 2_000)
+    ]
     assert_rows(components.connected_components(graph, "scope", "a", "b"), expected)
 
 
@@ -91,10 +99,16 @@ def test_events_so_far_never_pairs_a_busy_owner_with_a_busy_address(spark):
     hot_or_own = F.when(number < size, 0).otherwise(number)
     rows = spark.range(2 * size).select(F.lit("s"), hot_or_own, number % size, number)
     # Owner 0 has every address, and address 0 belongs to every owner: 10 ** 9 pairs in all.
-    links = spark.range(size - 1, 2 * size).select(F.lit("s"), F.lit(0), hot_or_own).toDF("scope", "a", "b")
-    links = links.union(links.select("scope", "b", "a")).distinct().toDF("scope", "owner", "address")
+    links = spark.range(size - 1, 2 * size).select(
+        F.lit("s"), F.lit(0), hot_or_own
+    ).toDF("scope", "a", "b")
+    links = links.union(
+        links.select("scope", "b", "a")
+    ).distinct().toDF("scope", "owner", "address")
     result = events_so_far(
-        rows.toDF("scope", "owner", "at", "probe"), links, rows.toDF("scope", "address", "at", "event")
+        rows.toDF("scope", "owner", "at", "probe"),
+        links,
+        rows.toDF("scope", "address", "at", "event"),
     )
     expected = [(at, 2 * (at + 1), size + at) for at in range(size)]
     assert_rows(result, expected + [(size + at, at + 1, at) for at in range(size)])

@@ -33,12 +33,16 @@ def test_whole_columns_become_integers(spark):
     rows = [(1.0, 2.0, 2.5, 1e30), (None, None, 3.0, float("nan"))]
     df = spark.createDataFrame(rows, "user_id double, cidade double, rate double, huge double")
     narrowed = columns.narrow_to_integers(df, zero_filled=columns.ID_COLUMN)
-    assert [data_type for _, data_type in narrowed.dtypes] == ["bigint", "bigint", "double", "double"]
+    assert [
+        data_type for _, data_type in narrowed.dtypes
+    ] == ["bigint", "bigint", "double", "double"]
     assert_rows(narrowed.select("user_id", "cidade"), [(1, 2), (0, None)])
 
 
 def test_conform_gives_exactly_the_fixed_columns(spark):
-    df = spark.createDataFrame([("3.7", "x", 1), ("n/a", "5", 2)], "clicks string, size string, extra int")
+    df = spark.createDataFrame(
+        [("3.7", "x", 1), ("n/a", "5", 2)], "clicks string, size string, extra int"
+    )
     types = {"size": "int", "clicks": "bigint", "spend": "double", "link": "string"}
     conformed = columns.conform(df, types, zero_filled=["clicks", "spend"])
     assert conformed.dtypes == list(types.items())
@@ -47,48 +51,69 @@ def test_conform_gives_exactly_the_fixed_columns(spark):
 
 def test_columns_are_dropped_ordered_and_backfilled_by_name(spark):
     df = spark.createDataFrame([(1, 2, 3, 4)], ["valortotal", "task_1", "task_10", "id"])
-    shaped = columns.backfill_aliases(columns.drop_matching(df, "task_[1-9]"), ["valor_total", "data_fim"])
+    shaped = columns.backfill_aliases(
+        columns.drop_matching(df, "task_[1-9]"), ["valor_total", "data_fim"]
+    )
     assert rows_of(columns.leading_then_sorted(shaped, "task_10")) == [(3, 4, 1, 1)]
 
 
 def test_nested_fields_are_renamed_and_flattened(spark):
-    schema = "IdPessoa int, Fones array<struct<TipoFone string, Ramais array<int>>>, Vazio array<int>"
+    schema = """
+        IdPessoa int, Fones array<struct<TipoFone string, Ramais array<int>>>, Vazio array<int>"""
     df = spark.createDataFrame([(1, [("casa", [7]), ("loja", None)], []), (2, None, None)], schema)
     renamed = nested.rename_fields(df, pascal_name)
     first, second = as_dicts(nested.flatten(renamed))
     assert first == {
-        "id_pessoa": 1, "fones_1_tipo_fone": "casa", "fones_1_ramais_1": 7, "fones_2_tipo_fone": "loja",
+        "id_pessoa": 1,
+        "fones_1_tipo_fone": "casa",
+        "fones_1_ramais_1": 7,
+        "fones_2_tipo_fone": "loja",
     }
     assert set(second.values()) == {2, None}
     assert "fones_0_ramais_0" in nested.flatten(renamed, first_index=0).columns
 
 
 def test_lists_can_stay_whole(spark, monkeypatch):
-    df = spark.createDataFrame([("early", ([1, 2, 3], "late"))], "a_c string, a struct<b array<int>, c string>")
+    df = spark.createDataFrame(
+        [("early", ([1, 2, 3], "late"))], "a_c string, a struct<b array<int>, c string>"
+    )
     assert as_dicts(nested.flatten(df, spread_lists=False)) == [{"a_c": "late", "a_b": [1, 2, 3]}]
     monkeypatch.setattr(nested, "MAX_LIST_COLUMNS", 2)
     assert as_dicts(nested.flatten(df)) == [{"a_c": "late", "a_b": "[1,2,3]"}]
 
 
 def test_columns_beyond_the_limit_are_kept_as_json(spark):
-    df = spark.createDataFrame([(1, {"a": "1", "b": None, "c": "3"})], "id int, values map<string, string>")
+    df = spark.createDataFrame(
+        [(1, {"a": "1", "b": None, "c": "3"})], "id int, values map<string, string>"
+    )
     (row,) = as_dicts(wide.widen(df, "values", ["a", "b"], keep=["id"], limit=1))
     assert json.loads(row.pop(wide.OVERFLOW_COLUMN)) == {"b": None, "c": "3"}
     assert row == {"id": 1, "a": "1"}
 
 
 def test_flat_table_writes_all_whole_number_columns_as_integers(spark):
-    cells = [{"n": "2.0:", "rate": "2.0:", "code": ":2.0", "void": ": "}, {"n": "1e2:", "rate": "2.5:"}]
-    records = spark.createDataFrame([(row,) for row in cells], "cells map<string, string>")
+    first = [("n", "2.0", "number"), ("rate", "2.0", "number"), ("code", "2.0", "string")]
+    second = [("n", "1e2", "number"), ("rate", "2.5", "number"), ("void", " ", "string")]
+    schema = "cells array<struct<column_name string, text string, json_type string>>"
+    records = spark.createDataFrame([(first,), (second,)], schema)
     table = wide.flat_table(records, sort_by_name=True)
     assert table.columns == ["code", "n", "rate"]
     assert_rows(table, [("2.0", "2", "2.0"), (None, "100", "2.5")])
 
 
 def test_day_range_includes_the_whole_last_day(spark):
-    moments = {"2023-12-31T23:59:59Z": False, "2024-01-01T00:00Z": True, "2024-01-02T23:59:59.9999Z": True}
+    moments = {
+        "2023-12-31T23:59:59Z": False,
+        "2024-01-01T00:00Z": True,
+        "2024-01-02T23:59:59.9999Z": True,
+    }
     cases = {datetime.fromisoformat(text): inside for text, inside in moments.items()}
-    assert_maps(spark, lambda at: filters.within_days(at, date(2024, 1, 1), date(2024, 1, 2)), cases, "timestamp")
+    assert_maps(
+        spark,
+        lambda at: filters.within_days(at, date(2024, 1, 1), date(2024, 1, 2)),
+        cases,
+        "timestamp",
+    )
 
 
 def test_an_export_resumes_after_an_id(spark):

@@ -20,7 +20,22 @@ TEXTS = [
     "{x", "true", "12:",
 ]
 NUMBER_TEXTS = [
-    None, "", "n/a", "1,5", "0", "3", "-2", "0.7", "0.1", "0.2", "12.50", " 4", "1e3", "5.", "7\n", "1d",
+    None,
+    "",
+    "n/a",
+    "1,5",
+    "0",
+    "3",
+    "-2",
+    "0.7",
+    "0.1",
+    "0.2",
+    "12.50",
+    " 4",
+    "1e3",
+    "5.",
+    "7\n",
+    "1d",
 ]
 CODES = [None, "", "1", "1", "2", "3", "4", "5", " 1", "99", "abc"]
 EMAILS = [
@@ -29,20 +44,53 @@ EMAILS = [
 ]
 PHONES = [None, "", "none", "00000000000", "(11) 5550-0001", "1155500001", "5550002", "٣٣", "+0 55"]
 LABELS = [
-    None, "", "???", "Profissão", "profissao", "PROFISSAO", "faixaDeRenda", "'apelidoCurto'", "IDExterno",
-    "cep2Entrega", "Marca™", "Nº de filhos", " a  b\xa0c\x85d ", "Origem::", "contact_id", "a.b`c", "ﬁm",
+    None,
+    "",
+    "???",
+    "Profissão",
+    "profissao",
+    "PROFISSAO",
+    "faixaDeRenda",
+    "'apelidoCurto'",
+    "IDExterno",
+    "cep2Entrega",
+    "Marca™",
+    "Nº de filhos",
+    " a  b\xa0c\x85d ",
+    "Origem::",
+    "contact_id",
+    "a.b`c",
+    "ﬁm",
     "🙂" * 30 + " a rather long label - with hyphens:",
 ]
 HASH_KEYS = ["a" * 40, "b" * 40, "c" * 40, "d" * 40, "E" * 40, "plain", "Title", "", None]
 DATE_TEXTS = [
-    None, "", " ", "2024-02-29", "2023-02-29", "2024-13-01", "1899-12-31", "2100-02-29", "2000-02-29",
-    "5/06/2024", " 05/06/2024 ", "31/02/2024", "12/25/2024", "3/1/2024", "3/1", "00/01/2024", "01/01/2101",
+    None,
+    "",
+    " ",
+    "2024-02-29",
+    "2023-02-29",
+    "2024-13-01",
+    "1899-12-31",
+    "2100-02-29",
+    "2000-02-29",
+    "5/06/2024",
+    " 05/06/2024 ",
+    "31/02/2024",
+    "12/25/2024",
+    "3/1/2024",
+    "3/1",
+    "00/01/2024",
+    "01/01/2101",
     "29/02/1900", "3 Jan 2024", "2024-1-05",
 ]
 TIMESTAMP_TEXTS = [
     None, "25/12/2023 14:30:45", "12/25/2023 4:30:45", "5/6/2024 07:08:09", "31/02/2024 10:00:00",
     "13/13/2024 10:00:00", "01/02/2024 24:00:00", "01/02/2024 10:30", "01/02/2024 10:60",
-    "2024-01-02 3:04:05 -0300", "2024-01-02 03:04:05 UTC", "2024-01-02T03:04:05Z", "2024-01-02 03:04",
+    "2024-01-02 3:04:05 -0300",
+    "2024-01-02 03:04:05 UTC",
+    "2024-01-02T03:04:05Z",
+    "2024-01-02 03:04",
     "2024-01-02T03:04:05.123456789+02:00", "2024-01-02 03:04 GMT", "2024-01-02 03:04:05 -03",
     "2024-02-30 03:04:05", "2024-01-02 25:04:05",
 ]
@@ -54,16 +102,42 @@ CELL_POOLS = {
         "9" * 45 + ".9999999", "N/A", None,
     ],
     "money": [
-        "R$ 1.234,56", "198.000", "123.56", "1500.00", "1500.", "1,234", "12,5", "1,2,3", "1.2,3,4", ",5",
+        "R$ 1.234,56",
+        "198.000",
+        "123.56",
+        "1500.00",
+        "1500.",
+        "1,234",
+        "12,5",
+        "1,2,3",
+        "1.2,3,4",
+        ",5",
         ".", ",", "-7", "abc", " ", None, "1,234.56", "1.234.567", ".5", "5,",
     ],
-    "coordinate": ["-11.5", "180", "180,0", "-180.01", "45,25", "0181", "12", " 3.25 ", "-90.123456789"],
+    "coordinate": [
+        "-11.5",
+        "180",
+        "180,0",
+        "-180.01",
+        "45,25",
+        "0181",
+        "12",
+        " 3.25 ",
+        "-90.123456789",
+    ],
     "boolean": ["true", "FALSE", " True ", None, "None"],
     "time": ["9:05:00", "23:59:59.5", None, "00:00:00"],
     "zone": ["-03:00", "+0200", "-03", "+01:00:00", "Sul/Norte", "-3", None, "24:00:00", "1e999"],
     "date": DATE_TEXTS,
     "good_date": ["05/06/2024"] * 6 + ["2024-02-29", "12/25/2024", "3/1/2024", None],
-    "day_first": ["05/06/2024", "31/02/2024", "01/02/2024 10:30", " 01/02/2024 23:59:60", "01/02/0000", ""],
+    "day_first": [
+        "05/06/2024",
+        "31/02/2024",
+        "01/02/2024 10:30",
+        " 01/02/2024 23:59:60",
+        "01/02/0000",
+        "",
+    ],
     "timestamp": TIMESTAMP_TEXTS,
     "text": [*TEXTS, "Null", " null", "NA"],
     "blank": [None, "", " ", "\xa0"],
@@ -71,7 +145,11 @@ CELL_POOLS = {
 }
 LISTING_POOLS = {
     "codigo": "integer", "corretor_id": "whole", "agencia_id": "integer", "externo_id": "text",
-    "matricula": "whole", "categoria": "text", "situacao": "boolean", "cidade": "text", "uf": "null",
+    "matricula": "whole",
+    "categoria": "text",
+    "situacao": "boolean",
+    "cidade": "text",
+    "uf": "null",
     "descricao": "day_first", "dormitorios": "zone", "area": "float", "valor_venda": "money",
     "valor_locacao": "whole", "latitude": "coordinate", "longitude": "float",
     "aceita_permuta": "boolean", "data_cadastro": "good_date", "data_entrega": "date",
@@ -85,15 +163,33 @@ class Raw(str):
 
 
 JSON_JUNK = [
-    None, True, False, 0, 7, Raw("1.50"), Raw("2E3"), Raw("-0.0"), Raw("4.0"), Raw("1" * 30), [], {},
-    [None], [[1, {"k": [{"id": 5}]}], []], {"nome": "Inner", "id": 1}, Raw('"\\ud83d\\ude42 \\u00e9"'), *TEXTS,
+    None,
+    True,
+    False,
+    0,
+    7,
+    Raw("1.50"),
+    Raw("2E3"),
+    Raw("-0.0"),
+    Raw("4.0"),
+    Raw("1" * 30),
+    [],
+    {},
+    [None],
+    [[1, {"k": [{"id": 5}]}], []],
+    {"nome": "Inner", "id": 1},
+    Raw('"\\ud83d\\ude42 \\u00e9"'),
+    *TEXTS,
 ]
 _NAMED = {"id": "n1", "name": " Some\tname "}
 _NODE = {"id": "1", "name": "  A\x01node\n", "status": {"note": " x\r\ny "}}
 _PAYMENT = {
     "id": "p1", "customer": {"id": "c1", "fullName": "Ana\nB"}, "value": 10.5, "status": "PAID",
     "dueDate": "2024-01-02", "due_date": "02/01/2024", "Status": "x", "installments": Raw("2.0"),
-    "description": "one\r\ntwo", "note": " ", "split": [{"walletId": 1}], "split_1_wallet_id": "late",
+    "description": "one\r\ntwo",
+    "note": " ",
+    "split": [{"walletId": 1}],
+    "split_1_wallet_id": "late",
     "tags": ["a", "b"], "Observação™": "ok", "": "unnamed", "'quotedKey'": 1, "qrCodeId": 7,
     "postalService": False, "tenant": "inner",
 }
@@ -103,24 +199,44 @@ RECORDS = {
     "subscription_payments": {"id": "p", "value": 1.25, "status": "PAID", "dueDate": "2024-05-06"},
     "transactions": {
         "id": 1, "Status": "approved", "status": "shadow", "created_at": 1710036000,
-        "confirmed_at": 1731380399685, "expires_at": "2025-01-07 10:00", "payment": {"Method": "pix"},
+        "confirmed_at": 1731380399685,
+        "expires_at": "2025-01-07 10:00",
+        "payment": {"Method": "pix"},
         "items": [{"name": "one", "offer": {"code": "x"}}, {"name": "two"}], "affiliate": None,
     },
     "pedidos": {
         "C5_NUM": "0001", "id": 9, "cabecalho": {"cliente": "Ana", "emissao": "01/02/2024"},
         "ITENS": [{"id": 1, "produto": {"codigo": "P1", "descricao": "d"}, "quantidade": 2,
                    "Lotes-Serie": [{"lote": "L"}]}],
-        "cobranca": {"parcelas": [{"valor": 1.5, "vencimento": "a"}, {"valor": 2}, {"vencimento": None}]},
+        "cobranca": {
+            "parcelas": [{"valor": 1.5, "vencimento": "a"}, {"valor": 2}, {"vencimento": None}]
+        },
         "outra": {"parcelas": [{"id": "same table"}]}, "Notas Fiscais": ["x", {"id": 3}],
     },
     "leads": {
-        "idlead": 1, "nome": "Ana", "score": Raw("64.0"), "data_cad": "2024-01-01", "gestor": {"nome": "G"},
+        "idlead": 1,
+        "nome": "Ana",
+        "score": Raw("64.0"),
+        "data_cad": "2024-01-01",
+        "gestor": {"nome": "G"},
         "corretor": {"nome": "['C']"}, "situacao": {"nome": "N"}, "renda_familiar": "3900.0",
-        "profissao": ".0", "empreendimento": [{"nome": "E1"}, {"nome": "E2"}], "interacao": [{"id": 1}],
+        "profissao": ".0",
+        "empreendimento": [{"nome": "E1"}, {"nome": "E2"}],
+        "interacao": [{"id": 1}],
         "tarefa": [{"nome": "t", "descricao": "d"}] * 6,
-        "attributes": {"Price": "1.234,56", "valorTotal": 12.5, "rooms": 3, "channel": "Site", "price": " "},
+        "attributes": {
+            "Price": "1.234,56",
+            "valorTotal": 12.5,
+            "rooms": 3,
+            "channel": "Site",
+            "price": " ",
+        },
+    },
+    "teams": {
+        **_NODE,
+        "members": [{"id": 1, "username": " u\n1", "email": "u@x.example"}],
+        "user_ids": ["1", "2"],
     },
-    "teams": {**_NODE, "members": [{"id": 1, "username": " u\n1", "email": "u@x.example"}], "user_ids": ["1", "2"]},
     "spaces": _NODE, "folders": _NODE, "lists": _NODE, "tasks": _NODE,
     "cards": {
         "id": "c", "title": "T", "current_phase": _NAMED, "assignees": [_NAMED], "labels": [_NAMED],
@@ -130,7 +246,9 @@ RECORDS = {
         "transaction": "TX", "product": {"name": "P"},
         "users": [{"role": "BUYER", "user": {
             "name": "U", "email": "u@x.example", "address": {"city": "C"},
-            "documents": [{"type": kind, "value": "12"} for kind in ("CPF", "CPF", "CNPJ", "cpf", "RG")],
+            "documents": [
+                {"type": kind, "value": "12"} for kind in ("CPF", "CPF", "CNPJ", "cpf", "RG")
+            ],
         }}],
     },
     "atendimentos": {
@@ -141,7 +259,9 @@ RECORDS = {
     "clientes": {"IdCliente": 1, "CPFTitular": "000", "DataCadastro": "16/12/2024 11:19:53"},
     "proprietarios": {
         "nome": "O", "Nome": "shadow", "extra": [{"a": 1}],
-        "proprietarios_beneficiarios": [{"nome": "B", "contratos": [{"nome": "C", "aluguel": 1.5}]}],
+        "proprietarios_beneficiarios": [
+            {"nome": "B", "contratos": [{"nome": "C", "aluguel": 1.5}]}
+        ],
     },
     "oportunidades": {
         "id": 1, "status": 2, "dataLimite": "2025-03-01T08:42:50.000-03:00", "valorTotal": 9.5,
@@ -149,20 +269,29 @@ RECORDS = {
     },
     "imoveis": {"Categoria": "Sala", "Cidade": "C", "ValorVenda": "1,00", "id": "old"},
     "resumo": {
-        "dDataInicio": "01/01/2025", "dDataFim": "31/01/2025", "pedidoVenda": {"quantidade": 1, "total": 2.5},
-        "faturamentoResumo": {"outro": 1}, "painelNfce": {"total": 3}, "painelCupom": None, "unknown": {"a": 1},
+        "dDataInicio": "01/01/2025",
+        "dDataFim": "31/01/2025",
+        "pedidoVenda": {"quantidade": 1, "total": 2.5},
+        "faturamentoResumo": {"outro": 1},
+        "painelNfce": {"total": 3},
+        "painelCupom": None,
+        "unknown": {"a": 1},
     },
     "unknown": {"id": 1},
 }
 LIST_PLACES = {
-    **dict.fromkeys(["payments", "subscriptions", "subscription_payments", "transactions"], ["data"]),
+    **dict.fromkeys(
+        ["payments", "subscriptions", "subscription_payments", "transactions"], ["data"]
+    ),
     **{name: [name] for name in ["leads", "teams", "spaces", "folders", "lists", "tasks", "cards"]},
     "pedidos": ["PEDIDOS"], "sale_users": ["items"], "atendimentos": ["lista"],
     "clientes": ["data", "itens"], "proprietarios": [], "oportunidades": [],
 }
 PAYLOAD = {
     "lead": {"name": "Ana", "score": 5, "optIn": True, "tags": ["a"], "none": [], "void": {}},
-    "conversions": [{"form": "f", "Source": {"medium": "m"}}], "lead_score": 88.1, "answers": [[1, 2], []],
+    "conversions": [{"form": "f", "Source": {"medium": "m"}}],
+    "lead_score": 88.1,
+    "answers": [[1, 2], []],
     "empty": [], "Lead": {"Name": "upper"}, "": {"x": 1},
 }
 
@@ -206,14 +335,32 @@ class Builder:
     def instant(self, nullable: bool = True) -> datetime | None:
         if nullable and self.random.random() < 0.15:
             return None
-        day = self.pick([(2023, 11, 30), (2024, 5, 31), (2024, 10, 1), (2025, 1, 31), (2025, 3, 31)])
-        offset = timedelta(hours=self.pick([0, 2, 3, 23, 24, 27]), microseconds=self.pick([0, 0, 1]))
+        day = self.pick(
+            [(2023, 11, 30), (2024, 5, 31), (2024, 10, 1), (2025, 1, 31), (2025, 3, 31)]
+        )
+        offset = timedelta(
+            hours=self.pick([0, 2, 3, 23, 24, 27]), microseconds=self.pick([0, 0, 1])
+        )
         return datetime(*day, tzinfo=timezone.utc) + offset
 
     def ad_insight(self, number: int) -> dict:
-        kinds = ["lead", "post_reaction", None, *(f"offsite_conversion.custom.{c}" for c in ("1", "2", "x.9", ""))]
-        days = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 2, 14), date(2025, 2, 15), date(2025, 4, 2)]
-        row = {"account_id": self.pick([1, 1, 2, number % 9]), "date_start": self.pick(days[: 3 + number // 120])}
+        kinds = [
+            "lead",
+            "post_reaction",
+            None,
+            *(f"offsite_conversion.custom.{c}" for c in ("1", "2", "x.9", "")),
+        ]
+        days = [
+            date(2024, 12, 31),
+            date(2025, 1, 1),
+            date(2025, 2, 14),
+            date(2025, 2, 15),
+            date(2025, 4, 2),
+        ]
+        row = {
+            "account_id": self.pick([1, 1, 2, number % 9]),
+            "date_start": self.pick(days[: 3 + number // 120]),
+        }
         if number % 5 == 0:
             return {**row, "campaign_name": "Ana", "spend": "3"}
         lists = ("actions", "action_values", "cost_per_action_type")
@@ -230,13 +377,18 @@ class Builder:
 
     def action(self, kinds: list) -> dict:
         kind = self.pick(kinds)
-        return {"action_type": kind, "value": self.pick(NUMBER_TEXTS if "." in str(kind) else NUMBER_TEXTS[:7])}
+        return {
+            "action_type": kind,
+            "value": self.pick(NUMBER_TEXTS if "." in str(kind) else NUMBER_TEXTS[:7]),
+        }
 
     def search_row(self, number: int) -> dict:
         places = [None, "", "x,y", "a/", *(f"geoTargetConstants/{code}" for code in range(1, 12))]
         ratios = [None, 0.0, 2.675, 0.12345, 0.00005, -0.00001, 1.005, float("nan"), float("inf")]
         return {
-            "report": self.pick(["campaign", "ad_group", "keyword_view", "search_term_view", "geographic_view"]),
+            "report": self.pick(
+                ["campaign", "ad_group", "keyword_view", "search_term_view", "geographic_view"]
+            ),
             "report_date": self.pick([date(2025, 1, 1), date(2025, 1, 1), date(2025, 5, 1)]),
             "account_id": self.pick([1, 1, 1, 3]),
             "campaign_id": 1,
@@ -257,12 +409,17 @@ class Builder:
 
     def deal(self, number: int) -> dict:
         tenant = self.pick(TENANTS)
-        channel = [self.pick(["Site", "Site", "", "Loja", None, "7"]), self.pick(["1", "2.", "3.5", "4", None, " 1"])]
+        channel = [
+            self.pick(["Site", "Site", "", "Loja", None, "7"]),
+            self.pick(["1", "2.", "3.5", "4", None, " 1"]),
+        ]
         agents = [
             None, "nan", "[]", "{}", " { } ", '{"id": 1, "name": "Fr', '{"id": 1} x', "{1, 2}",
             '{"id": 1.0, "name": 5, "active_flag": "true", "z": [1], "B": null, "id": 7}',
-            "{'id': True, 'name': 'None True', 'email': \"d'A\", 'active_flag': False, 'pic_hash': None}",
-            "\xa0{'id': -3, 'name': 'a\\'b\\xa0\\n', 'é': {'k': 1}, 'pic_hash': ''}", '{"id": 1e2, "name": "\\/"}',
+            "{'id': True, 'name': 'None True', 'email': \"d'A\", 'active_flag': False,"
+            " 'pic_hash': None}",
+            "\xa0{'id': -3, 'name': 'a\\'b\\xa0\\n', 'é': {'k': 1}, 'pic_hash': ''}",
+            '{"id": 1e2, "name": "\\/"}',
         ]
         options = ["1", "2", "3", "77", "1, 88", "1,x", " 5", "7,", "", None]
         return {
@@ -275,14 +432,25 @@ class Builder:
             "lost_reason_id": None if tenant == "007" else self.pick(CODES),
             "contact_id": self.pick([None, 1, 1, number % 40, number % 130]),
             **{f"{name}_time": self.instant() for name in ("add", "update", "close")},
-            **dict(zip(("channel", "channel_id"), reversed(channel) if tenant == "acme" else channel)),
+            **dict(
+                zip(("channel", "channel_id"), reversed(channel) if tenant == "acme" else channel)
+            ),
             "sdr": self.pick(agents),
             "custom_fields": self.some(
-                lambda: {"field_key": self.pick(HASH_KEYS), "field_values": self.some(lambda: self.pick(options))}
+                lambda: {
+                    "field_key": self.pick(HASH_KEYS),
+                    "field_values": self.some(lambda: self.pick(options)),
+                }
             ),
             "products_count": self.pick([None, 0, 1, 9]),
             "products": self.some(
-                lambda: {"product_id": number, "name": self.pick(TEXTS), "quantity": 2, "item_price": 1.5}, 7
+                lambda: {
+                    "product_id": number,
+                    "name": self.pick(TEXTS),
+                    "quantity": 2,
+                    "item_price": 1.5,
+                },
+                7,
             ),
         }
 
@@ -290,12 +458,19 @@ class Builder:
         created = [
             None, "2024-01-16T23:59:59Z", "2024-01-16T23:00:00-03:30", "2024-01-01T01:00:00+0200",
             "2025-03-31T23:59:59.999999Z", "2024-05-05T10:00:00.5Z", "2024-05-05T10:00:00.1234567Z",
-            "2024-05-05T10:00:00.5-03:00", "2024-02-30T10:00:00Z", "2024-05-05", " 2024-05-05T10:00:00Z",
+            "2024-05-05T10:00:00.5-03:00",
+            "2024-02-30T10:00:00Z",
+            "2024-05-05",
+            " 2024-05-05T10:00:00Z",
             "2024-08-05T10:00:00+23:00", "2024-05-05T24:00:00Z", "2024-09-05T10:00:00-00:30",
         ]
         pools = {
-            **dict.fromkeys(["deal_stage_id", "dealstage", "funnel_stage", "DealStage"], [*CODES, " "]),
-            **dict.fromkeys(["utm_source", "utm_x", "UTM_y", "amount", "tenant", "a.b c", "", None], TEXTS[:5]),
+            **dict.fromkeys(
+                ["deal_stage_id", "dealstage", "funnel_stage", "DealStage"], [*CODES, " "]
+            ),
+            **dict.fromkeys(
+                ["utm_source", "utm_x", "UTM_y", "amount", "tenant", "a.b c", "", None], TEXTS[:5]
+            ),
             "createdate": created,
         }
 
@@ -313,34 +488,54 @@ class Builder:
 
     def contact(self, number: int) -> dict:
         added = [
-            None, "2024-07-01", "2024-06-30T23:59:59-03:00", "2024-07-01T00:00:00.5Z", "2024-08-02T10:00:00",
-            "2024-09-31", "2024-08-02T24:00:00", " 2024-08-02", "2024-08-02 10:00:00", "2024-08-02\n",
+            None,
+            "2024-07-01",
+            "2024-06-30T23:59:59-03:00",
+            "2024-07-01T00:00:00.5Z",
+            "2024-08-02T10:00:00",
+            "2024-09-31",
+            "2024-08-02T24:00:00",
+            " 2024-08-02",
+            "2024-08-02 10:00:00",
+            "2024-08-02\n",
         ]
         chained = [f"chain{number // 2}@x.example", f"chain{number // 2 + 1}@x.example"]
         is_chained = number > 170
         return {
-            "contact_id": 1000 - number * 37 % 101 if is_chained else self.pick([None, 0, 1, 1, number % 90]),
+            "contact_id": 1000 - number * 37 % 101 if is_chained else self.pick(
+                [None, 0, 1, 1, number % 90]
+            ),
             "tenant": "acme" if is_chained else self.pick(TENANTS),
             "full_name": self.pick(TEXTS),
-            "cpf": self.pick([None, "", " ", "000.000.000-00", " 123\xa0", "123", "12a", "-.", "1 2", "١٢"]),
+            "cpf": self.pick(
+                [None, "", " ", "000.000.000-00", " 123\xa0", "123", "12a", "-.", "1 2", "١٢"]
+            ),
             "date_added": self.pick(added),
             "is_client": self.pick([None, "True", "true", "TRUE", "1", "0", " 1"]),
             "notes": self.pick([*TEXTS, "long\r\n" * 3000]),
             "emails": chained if is_chained else self.some(lambda: self.pick(EMAILS), 2),
             "phones": None if is_chained else self.some(self.phone, 2),
             "tags": self.some(lambda: self.pick(TEXTS), 5),
-            "custom_fields": self.some(lambda: {"label": self.pick(LABELS), "value": self.pick(TEXTS)}, 5),
+            "custom_fields": self.some(
+                lambda: {"label": self.pick(LABELS), "value": self.pick(TEXTS)}, 5
+            ),
         }
 
     def phone(self) -> dict:
-        return {"phone": self.pick(PHONES), "kind": self.pick([None, "work"]), "has_chat": self.pick([None, True, False])}
+        return {
+            "phone": self.pick(PHONES),
+            "kind": self.pick([None, "work"]),
+            "has_chat": self.pick([None, True, False]),
+        }
 
     def event(self, _: int) -> dict:
         return {
             "tenant": self.pick(TENANTS),
             "received_at": self.instant(nullable=False),
             "occurred_at": self.instant(),
-            "event_type": self.pick([None, "unknown", "converted", "converted", "Converted", "sale"]),
+            "event_type": self.pick(
+                [None, "unknown", "converted", "converted", "Converted", "sale"]
+            ),
             "email": self.pick(EMAILS),
             "phone": self.pick(PHONES),
             "campaign_name": self.pick(TEXTS[:8]),
@@ -352,10 +547,32 @@ class Builder:
         return {"tenant": self.pick(TENANTS) if number else "lonely", **cells}
 
     def task(self) -> dict:
-        labels = [None, "", "[]", " [] ", "nan", "NaN", "null", "[a, b]", "[a,,a ]", " [a]", "[[a]]", "b]", "[", "[a]\n"]
+        labels = [
+            None,
+            "",
+            "[]",
+            " [] ",
+            "nan",
+            "NaN",
+            "null",
+            "[a, b]",
+            "[a,,a ]",
+            " [a]",
+            "[[a]]",
+            "b]",
+            "[",
+            "[a]\n",
+        ]
         days = [
-            None, "nan", "Monday, January 6th 2025", "sunday, MARCH 1 2024", "Friday, February 30th 2024",
-            "Friday, May 02nd 2024, 7:47:23 am -03:00", "Funday, May 2nd 2024", "Friday, Mai 2 2024", "2024-05-02",
+            None,
+            "nan",
+            "Monday, January 6th 2025",
+            "sunday, MARCH 1 2024",
+            "Friday, February 30th 2024",
+            "Friday, May 02nd 2024, 7:47:23 am -03:00",
+            "Funday, May 2nd 2024",
+            "Friday, Mai 2 2024",
+            "2024-05-02",
         ]
         return {
             "task_id": self.pick(["t1", "t2", "", " t;3"]),
@@ -363,7 +580,10 @@ class Builder:
             **{name: self.pick(TEXTS) for name in ("task_name", "status", "notes")},
             "assignee": self.pick(labels + TEXTS),
             **{name: self.pick(labels) for name in ("products", "tools", "support_tools")},
-            **{name: self.pick(days) for name in ("due_date", "start_date", "date_created", "date_done")},
+            **{
+                name: self.pick(days)
+                for name in ("due_date", "start_date", "date_created", "date_done")
+            },
         }
 
     def lookups(self) -> list[dict]:
@@ -383,10 +603,19 @@ class Builder:
             for code in ["1", "2", "3", "4", "5", "10", "11"]
         ]
         places = [
-            None, "", "Brazil", "State of Rio, Brazil", "State ofX,Brazil", " Lima ,\xa0Peru", "A,State of B,C",
+            None,
+            "",
+            "Brazil",
+            "State of Rio, Brazil",
+            "State ofX,Brazil",
+            " Lima ,\xa0Peru",
+            "A,State of B,C",
             "A,B,C,D", ",,", "N/A,S,N/A",
         ]
-        rows += [{"kind": "geo", "code": str(n), "label": label, "active": True} for n, label in enumerate(places, 1)]
+        rows += [
+            {"kind": "geo", "code": str(n), "label": label, "active": True}
+            for n, label in enumerate(places, 1)
+        ]
         rows += [{"kind": "geo", "code": "11", "label": "Retired", "active": False}]
         return rows + [
             {"kind": "tenant", "code": code, "label": label}
@@ -397,7 +626,11 @@ class Builder:
         def option() -> dict:
             return {"id": self.pick([None, "", "1", "2", "3"]), "label": self.pick(LABELS[:8])}
 
-        keys = [(entity, key) for entity in ("deal", "person", "product") for key in HASH_KEYS[:3] + ["plain"]]
+        keys = [
+            (entity, key)
+            for entity in ("deal", "person", "product")
+            for key in HASH_KEYS[:3] + ["plain"]
+        ]
         return [
             {
                 "field_id": 123456780 + number * 7 % 12,
@@ -419,14 +652,30 @@ class Builder:
             members = [item for item in value.items() if self.random.random() >= damage]
             if members and self.random.random() < damage:
                 members.insert(0, (self.pick(members)[0], "overwritten"))
-            return "{" + ", ".join(f"{json.dumps(key)} : {self.json(item, damage)}" for key, item in members) + "}"
+            return "{" + ", ".join(
+                f"{json.dumps(key)} : {self.json(item, damage)}" for key, item in members
+            ) + "}"
         if isinstance(value, list):
             repeats = self.pick([0, 1, 1, 1, 2]) if damage else 1
             return "[" + ",".join(self.json(item, damage) for item in value * repeats) + "]"
-        return value if isinstance(value, Raw) else json.dumps(value, ensure_ascii=self.pick([True, False]))
+        return value if isinstance(value, Raw) else json.dumps(
+            value, ensure_ascii=self.pick([True, False])
+        )
 
     def damaged_text(self, text: str) -> str | None:
-        broken = [None, "", "<html>", "null", "[]", "{}", '"text"', text[:-3], text + "x", text + "]", f"{text},{text}"]
+        broken = [
+            None,
+            "",
+            "<html>",
+            "null",
+            "[]",
+            "{}",
+            '"text"',
+            text[:-3],
+            text + "x",
+            text + "]",
+            f"{text},{text}",
+        ]
         return self.pick(broken) if self.random.random() < 0.12 else self.pick([text, f" {text}\n"])
 
     def page(self, number: int) -> dict:
@@ -434,11 +683,17 @@ class Builder:
         template = RECORDS[endpoint]
         records = []
         for _ in range(self.random.randint(0, 4)):
-            varied = {**template, "id": self.pick([1, "1", "2", "3"])} if "id" in template else template
+            varied = (
+                {**template, "id": self.pick([1, "1", "2", "3"])} if "id" in template else template
+            )
             records.append(Raw(self.json(varied)))
         body: object = records
         for key in reversed(LIST_PLACES.get(endpoint, ["data"])):
-            body = {"totalCount": self.pick([0, 3, 25, 25, -1, "5", 2.5]), "limit": self.pick([10, 10, 10, 0]), key: body}
+            body = {
+                "totalCount": self.pick([0, 3, 25, 25, -1, "5", 2.5]),
+                "limit": self.pick([10, 10, 10, 0]),
+                key: body,
+            }
         if endpoint == "imoveis":
             body = {**dict(zip(["12", "007", "1a", "٣"], records)), "total": 4, "": {}}
         text = self.json(template) if endpoint == "resumo" else self.json(body, damage=0)
@@ -458,19 +713,35 @@ class Builder:
         folders = ["reservas", "recebimentos", "dump", "chamados", "produtos", "Other Folder/.."]
         folder = folders[number % len(folders)]
         delimiter = {"dump": "\t", "chamados": ",", "produtos": "|"}.get(folder, ";")
-        odd = ["", " ", "NULL", "null", "7.0", "x\ry", 'in"side', f'"a{delimiter}""b""\r\n  c"', '"q"tail"', '""', "é\xa0"]
+        odd = [
+            "",
+            " ",
+            "NULL",
+            "null",
+            "7.0",
+            "x\ry",
+            'in"side',
+            f'"a{delimiter}""b""\r\n  c"',
+            '"q"tail"',
+            '""',
+            "é\xa0",
+        ]
         receipts = [
             ["1", "-2", "", "9" * 20], ["Ana", *odd], ["1.5", "-3", "1.5", "", "1e3"],
             ["2024-02-29", "2024-02-29", "", "2023-02-29"], ["true", "FALSE", "", "true", " true"],
         ]
         names = self.random.sample(["a", "A", "b", "b", "", "c.d", "vazio"], 4)
         header = self.random.sample(["inteiro", *names], 5) if number % 4 else ["inteiro", *names]
-        pools = receipts if folder == "recebimentos" else [{"vazio": ["", " "]}.get(name, odd) for name in header]
+        pools = receipts if folder == "recebimentos" else [
+            {"vazio": ["", " "]}.get(name, odd) for name in header
+        ]
         lines = [delimiter.join(header)]
         for _ in range(self.pick([0, 3, 8, 30])):
             fields = [self.pick(pool) for pool in pools] + ["surplus"]
             lines.append(delimiter.join(fields[: self.pick([0, 1, 3, 6, *[5] * 8])]))
-        content = self.pick(["\n", "\r\n"]).join(lines) + self.pick(["", "\n", "\r\n\r\n", "\r", '\n"open\nend'])
+        content = self.pick(["\n", "\r\n"]).join(lines) + self.pick(
+            ["", "\n", "\r\n\r\n", "\r", '\n"open\nend']
+        )
         if number % 17 == 0:
             folder, content = self.pick([folder, "hollow"]), self.pick(["", "\n"])
         return {"folder": folder, "file_name": f"{number}.csv", "content": content}

@@ -26,7 +26,10 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 
 def assert_maps(
-    spark: SparkSession, function: Callable[[Column], Column], cases: dict, data_type: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    cases: dict,
+    data_type: str = "string",
 ) -> None:
     """A column function turns each key of ``cases`` into its value."""
     values = spark.createDataFrame([(value,) for value in cases], f"value {data_type}")

@@ -40,7 +40,9 @@ def land(folder: Path, table: str, rows: list[dict], columns: list[str] | None =
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     else:
         names = columns or list(rows[0])
-        schema = pa.schema({name: pa.int64() if name == "row_seq" else pa.string() for name in names})
+        schema = pa.schema(
+            {name: pa.int64() if name == "row_seq" else pa.string() for name in names}
+        )
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     part = target / f"part-{len(list(target.iterdir()))}.parquet"

@@ -72,7 +72,9 @@ def money(text: str | None) -> float | None:
     else:
         is_decimal = "." not in after and len(before) <= 3 and len(after) <= 2
     try:
-        return float(("." if is_decimal else "").join([before.replace(".", ""), after.replace(".", "")]))
+        return float(
+            ("." if is_decimal else "").join([before.replace(".", ""), after.replace(".", "")])
+        )
     except ValueError:
         return 0.0
 
@@ -89,12 +91,18 @@ def pattern(cell: str | None) -> str:
         return "float"
     if value.lower() in ("true", "false"):
         return "boolean"
-    if (clock := match(r"(\d\d?):(\d\d):(\d\d)(?:\.\d+)?", value)) and real(1, 1, 1, *clock.groups()):
+    if (
+        clock := match(r"(\d\d?):(\d\d):(\d\d)(?:\.\d+)?", value)
+    ) and real(1, 1, 1, *clock.groups()):
         return "time"
-    iso, slashed = match(YEAR_FIRST, value), match(r"(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d:\d\d)?", value)
+    iso, slashed = match(YEAR_FIRST, value), match(
+        r"(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d:\d\d)?", value
+    )
     if (iso and iso[4]) or (slashed and slashed[4]):
         return "timestamp"
-    day = iso and real(*iso.groups()) or slashed and (real(*slashed.group(3, 2, 1)) or real(*slashed.group(3, 1, 2)))
+    day = iso and real(*iso.groups()) or slashed and (
+        real(*slashed.group(3, 2, 1)) or real(*slashed.group(3, 1, 2))
+    )
     return "date" if day and 1900 <= day.year <= 2100 else "string"
 
 
@@ -118,7 +126,9 @@ def parse_json(text: str | None) -> object:
         return {key: value for n, (key, value) in enumerate(pairs, 1) if key not in dict(pairs[n:])}
 
     try:
-        return json.loads(text, parse_int=Num, parse_float=Num, parse_constant=int, object_pairs_hook=last_wins)
+        return json.loads(
+            text, parse_int=Num, parse_float=Num, parse_constant=int, object_pairs_hook=last_wins
+        )
     except (TypeError, ValueError):
         return INVALID
 
@@ -151,10 +161,14 @@ def text_and_number(value: object) -> tuple:
 def listed(value: object, *path: str, of: type = dict) -> list[tuple[int, object]]:
     """The elements of one type in a list, with their positions from 1."""
     value = get(value, *path)
-    return [(n, item) for n, item in enumerate(value, 1) if isinstance(item, of)] if isinstance(value, list) else []
+    return [
+        (n, item) for n, item in enumerate(value, 1) if isinstance(item, of)
+    ] if isinstance(value, list) else []
 
 
-def leaves(value: object, rename: Callable[[str], str], path: tuple = ()) -> Iterator[tuple[str, object]]:
+def leaves(
+    value: object, rename: Callable[[str], str], path: tuple = ()
+) -> Iterator[tuple[str, object]]:
     if isinstance(value, dict):
         for key, member in value.items():
             yield from leaves(member, rename, (*path, rename(key)))
@@ -172,17 +186,27 @@ def page_records(page: dict) -> list[tuple[int | str, dict]] | None:
     if endpoint in LIST_PLACES and isinstance(get(body, *LIST_PLACES[endpoint]), list):
         return listed(body, *LIST_PLACES[endpoint])
     if endpoint == "imoveis" and isinstance(body, dict):
-        return [(key, item) for key, item in body.items() if match(r"\d+", key) and isinstance(item, dict)]
+        return [
+            (key, item)
+            for key, item in body.items()
+            if match(r"\d+", key) and isinstance(item, dict)
+        ]
     return [(1, body)] if endpoint == "resumo" and isinstance(body, dict) else None
 
 
 def pages_of(data, *endpoints: str) -> list[dict]:
-    return [page for page in in_order(data.rows("api_pages"), "page_id") if page["endpoint"] in endpoints]
+    return [
+        page
+        for page in in_order(data.rows("api_pages"), "page_id")
+        if page["endpoint"] in endpoints
+    ]
 
 
 def records(data, endpoint: str) -> list[tuple[dict, int, dict]]:
     """Page, position and record for all records of an endpoint, in arrival order."""
-    return [(page, *found) for page in pages_of(data, endpoint) for found in page_records(page) or []]
+    return [
+        (page, *found) for page in pages_of(data, endpoint) for found in page_records(page) or []
+    ]
 
 
 def file_records(file: dict) -> list[list[str]]:

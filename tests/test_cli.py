@@ -21,3 +21,10 @@ def test_a_job_runs_with_its_options(spark, tmp_path, monkeypatch):
     cli.main(["deal_keyset_pages", *folders, "--page-size", "2"])
     pages = parquet_rows(tmp_path / "out" / "deal_keyset_pages_result")
     assert sorted(page["id_count"] for page in pages) == [1, 2, 2]
+
+
+def test_a_partly_failed_run_ends_with_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    land(tmp_path, "api_pages", [{"page_id": 1, "endpoint": "payments", "http_status": 500}])
+    with pytest.raises(SystemExit, match="failed in part.*payments"):
+        cli.main(["source_to_gold_run", "--data-dir", str(tmp_path), "--endpoints", "payments"])

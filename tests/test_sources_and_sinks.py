@@ -5,6 +5,7 @@ import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from sluicebox import storage
 from sluicebox.operators.dedupe import keep_last
 from sluicebox.operators.documents import TEXT
 from sluicebox.plans.files.landed import validation_report
+from sluicebox.session import configure
 from sluicebox.sinks.incremental import BatchTable, DailyTable, MergedTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources import delimited, files, pages
@@ -24,8 +26,13 @@ from tests.support.compare import assert_rows
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path, csv):
     draw = random.Random(5)
     pieces = [*' \t\r\n";,|\\#\x00\x1a\xa0é🙂a', "\r\n", "null", "\N{ZERO WIDTH NO-BREAK SPACE}"]
-    rows = [tuple("".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in "ab") for _ in range(5_000)]
-    written = Output(spark, str(tmp_path)).csv(spark.createDataFrame(rows, "a string, b string"), "t", csv)
+    rows = [
+        tuple("".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in "ab")
+        for _ in range(5_000)
+    ]
+    written = Output(spark, str(tmp_path)).csv(
+        spark.createDataFrame(rows, "a string, b string"), "t", csv
+    )
     assert_rows(written, rows)
 
 
@@ -48,7 +55,11 @@ def test_landed_files_parse_like_a_character_by_character_reader(spark):
 
 
 def test_files_are_read_by_glob_with_declared_or_detected_types(spark, tmp_path):
-    for name, content in {"p1.csv": 'id,note\n1,"a\nb"\n', "p2.csv": "id,note\n2,\n", "x.csv": "id\n3\n"}.items():
+    for name, content in {
+        "p1.csv": 'id,note\n1,"a\nb"\n',
+        "p2.csv": "id,note\n2,\n",
+        "x.csv": "id\n3\n",
+    }.items():
         (tmp_path / name).write_text(content)
     path, csv = f"{tmp_path}/p*.csv", files.CsvFormat(",")
     assert_rows(files.read_csv(spark, path, csv), [("1", "a\nb"), ("2", None)])
@@ -73,6 +84,16 @@ def test_saved_responses_are_read_as_pages(spark, tmp_path):
     assert_rows(found.select("file_name", "pos", "record.id"), [("1.json", 2, "5")])
 
 
+def test_the_first_place_that_holds_a_list_counts(spark):
+    bodies = ['{"data": 1, "list": [{}]}', '{"data": [], "list": [{}]}', "[{}, 2, {}]", "{}"]
+    schema = "endpoint string, http_status int, body string"
+    landed = spark.createDataFrame([("any", 200, body) for body in bodies], schema)
+    envelopes = {"any": pages.Envelope(("data", "list", pages.WHOLE_BODY))}
+    both = pages.open_pages(pages.flatten_pages(landed, envelopes), {}, envelopes)
+    sizes = both.select("body", F.array_size("elements"), F.array_size("flat"))
+    assert_rows(sizes, [(body, size, size) for body, size in zip(bodies, [1, 0, 3, None])])
+
+
 def test_a_table_name_cannot_reach_outside_the_output(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("stays")
     out = Output(spark, str(tmp_path / "out"))
@@ -94,8 +115,12 @@ def test_an_uncommitted_batch_is_invisible_and_written_again(spark, tmp_path):
 
 
 def test_increments_merge_across_compactions(spark, tmp_path):
-    versions = spark.createDataFrame([(n % 3, 7 * n % 10, n) for n in range(10)], "key int, version int, step int")
-    table = MergedTable(spark, str(tmp_path), versions.schema, lambda df: keep_last(df, ["key"], ["version"]), 2)
+    versions = spark.createDataFrame(
+        [(n % 3, 7 * n % 10, n) for n in range(10)], "key int, version int, step int"
+    )
+    table = MergedTable(
+        spark, str(tmp_path), versions.schema, lambda df: keep_last(df, ["key"], ["version"]), 2
+    )
     for step in range(5):
         table.upsert(versions.where(F.col("step") % 5 == step), step)
     assert table.progress() == 4
@@ -114,17 +139,37 @@ def test_a_failing_day_does_not_stop_the_others(spark, tmp_path):
     assert_rows(table.read(rows.schema), zip(["1", "new", "3"], days))
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_go_away(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path))
-    with storage.Scratch(spark) as scratch:
-        (stored,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
-        assert tmp_path in Path(stored.removeprefix("file://")).parents
-    assert not list(tmp_path.rglob("*.parquet"))
+def test_intermediate_results_lie_in_the_shared_folder(spark):
+    root = Path(urlparse(storage.shared_root(spark)).path)
+    (stored,) = storage.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert root in Path(urlparse(stored).path).parents
+
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
+    assert_rows(storage.checkpoint(spark.range(1)), [(0,)])
+    assert checkpoints.is_relative_to(root) and set(checkpoints.iterdir()) - before
+
+
+def test_a_cache_is_released_even_after_a_failure(spark):
+    with pytest.raises(KeyError), storage.cached(spark.range(3)) as numbers:
+        assert numbers.is_cached
+        raise KeyError
+    assert not numbers.is_cached
+
+
+def test_a_session_keeps_the_settings_that_its_owner_chose(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "20000")
+    configure(session)
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "20000"
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://host/shared/"})
+    named = SimpleNamespace(
+        sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://host/shared/"}
+    )
     assert storage.shared_root(named) == "hdfs://host/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
