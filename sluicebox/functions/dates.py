@@ -23,6 +23,7 @@ ZONE = "(?:Z|UTC|GMT|[+-][0-9]{2}(?::?[0-9]{2})?)"
 ISO_TIMESTAMP = ISO_DATE + r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?" + f"(?: ?{ZONE})?"
 ISO_DATE_OR_TIMESTAMP = ISO_DATE + "(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
 DAY_FIRST = "[0-9]{2}/[0-9]{2}/[0-9]{4}(?: [0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
+EPOCH = "[0-9]{1,10}|[0-9]{13}"
 
 # How a Unix time may be spelled out, from its year ($1), month ($2), day ($3) and clock ($4).
 EPOCH_LAYOUTS = {"timestamp": "$1-$2-$3 $4", "iso": "$1-$2-$3T$4", "day_first": "$3/$2/$1"}
@@ -122,7 +123,7 @@ def epoch_to_text(text: ColumnLike, layout: str = "timestamp") -> Column:
     readable = F.regexp_replace(wall_clock.cast("string"), pieces, EPOCH_LAYOUTS[layout])
     return (
         F.when(text.isin("", "0"), None)
-        .when(matches(text, "[0-9]{1,10}|[0-9]{13}"), readable)
+        .when(matches(text, EPOCH), readable)
         .otherwise(text)
     )
 

@@ -26,6 +26,7 @@ LIST_MODES = ("columns", "json", "both", "objects")
 Cell = tuple[str, str | None, str]
 Members = Iterator[tuple[str, object]]
 
+_CACHE_SIZE = 16_384
 _LINE_BREAK = re.compile(r"\r\n?|\n")
 
 
@@ -70,20 +71,27 @@ class Flattener:
 
     def __init__(self, style: FlattenStyle):
         self._style = style
-        self._rename = lru_cache(maxsize=65_536)(style.key)
         self._parse = json_parser()
+        self._rename = lru_cache(_CACHE_SIZE)(style.key)
+        self._names = lru_cache(_CACHE_SIZE)(self._column_names)
 
     def __call__(self, record: object) -> list[Cell] | None:
         """The cells of an object; None for any other value."""
-        if self._style.only_member and type(record) is dict:
-            record = record.get(self._style.only_member)
+        style = self._style
+        if style.only_member and type(record) is dict:
+            record = record.get(style.only_member)
         if type(record) is not dict:
             return None
-        cells, stack = {}, [self._top_level(record)]
+        if style.embedded_json:
+            record = {key: self._opened(value) for key, value in record.items()}
+
+        cells, stack = {}, [self._object("", record)]
         while stack:
             for name, value in stack[-1]:
                 kind = type(value)
                 if kind is str:
+                    if ("\n" in value or "\r" in value) and style.single_line and len(stack) == 1:
+                        value = _LINE_BREAK.sub(" ", value)
                     cells[name] = name, value, "string"
                 elif kind is Verbatim:
                     cells[name] = name, value, "number"
@@ -91,29 +99,27 @@ class Flattener:
                     cells[name] = name, None, "null"
                 elif kind is bool:
                     cells[name] = name, scalar_text(value), "boolean"
-                elif kind is _WholeList or len(stack) >= self._style.max_depth:
+                elif kind is _WholeList or len(stack) >= style.max_depth:
                     cells[name] = name, to_json(value), "object" if kind is dict else "list"
+                elif kind is dict:
+                    stack.append(self._object(f"{name}_", value))
+                    break
                 else:
-                    stack.append((self._object if kind is dict else self._list)(name, value))
+                    stack.append(self._list(name, value))
                     break
             else:
                 stack.pop()
         return list(cells.values())
 
-    def _top_level(self, record: dict) -> Members:
-        style, rename = self._style, self._rename
-        for key, value in record.items():
-            if type(value) is str:
-                if style.single_line and not value.isprintable():
-                    value = _LINE_BREAK.sub(" ", value)
-                if style.embedded_json and value.startswith(("{", "[")):
-                    opened = self._parse(value)
-                    value = value if opened is None else opened
-            yield rename(key), value
-
-    def _object(self, name: str, members: dict, suffix: str = "") -> Members:
-        for key, value in members.items():
-            yield f"{name}_{self._rename(key)}{suffix}", value
+    def _opened(self, value: object) -> object:
+        inner = self._parse(value) if type(value) is str and value.startswith(("{", "[")) else None
+        return value if inner is None else inner
+
+    def _column_names(self, prefix: str, suffix: str, *keys: str) -> list[str]:
+        return [prefix + self._rename(key) + suffix for key in keys]
+
+    def _object(self, prefix: str, members: dict, suffix: str = "") -> Members:
+        return zip(self._names(prefix, suffix, *members), members.values())
 
     def _list(self, name: str, items: list) -> Members:
         style = self._style
@@ -124,7 +130,7 @@ class Flattener:
         else:
             for index, item in enumerate(items, style.first_index):
                 if style.index_after_key and type(item) is dict:
-                    yield from self._object(name, item, f"_{index}")
+                    yield from self._object(f"{name}_", item, f"_{index}")
                 else:
                     yield f"{name}_{index}", item
             if style.lists == "both":

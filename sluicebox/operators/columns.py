@@ -16,6 +16,8 @@ from sluicebox.functions.text import is_filled, trim
 
 # 'id' as a word of a column name, so that 'cidade' is no id.
 ID_COLUMN = "(?i)(?:^|_)id(?:_|$)"
+# An id column becomes an integer one if this share of its values are whole numbers.
+INTEGER_ID_PERCENT = 80
 
 
 def other_columns(df: DataFrame, *excluded: str) -> list[str]:

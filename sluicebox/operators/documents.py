@@ -56,7 +56,7 @@ Reader = Callable[[Column], Column]
 Shape = dict | list | Members | OneOrMany | Given | Reader
 
 _STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*:)"
 _END_MARK = "end of document"
 
 
@@ -132,10 +132,9 @@ def _quote_numbers(text: ColumnLike, shape: Shape) -> Column:
     if not text_keys:
         return as_column(text)
     if None in text_keys:
-        before = rf'\G(?:[^"0-9-]+|{_STRING})*+'
-    else:
-        before = '"(?:' + "|".join(map(re.escape, sorted(text_keys))) + r')"\s*:\s*'
-    return F.regexp_replace(text, rf"({before})({_NUMBER})(?!\s*:)", '$1"$2"')
+        return F.regexp_replace(text, rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})', '$1"$2"')
+    keys = "|".join(map(re.escape, sorted(text_keys)))
+    return F.regexp_replace(text, rf'"({keys})"\s*:\s*({_NUMBER})', '"$1":"$2"')
 
 
 def _leaves(shape: Shape, key: str | None = None) -> Iterator[tuple[str | None, Reader]]:

@@ -43,7 +43,9 @@ def running(
     results |= {
         name: F.greatest(F.max(value).over(so_far), carry[name]) for name, value in maxima.items()
     }
-    carried = pieces.join(_carries(pieces, sums, maxima), ["_slice", "_group"], "left")
+    # Hashing would put several slices in one task and leave other tasks empty.
+    in_place = pieces.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    carried = in_place.join(_carries(pieces, sums, maxima), ["_slice", "_group"], "left")
     return carried.withColumns(results).drop("_slice", "_group", "_carry")
 
 

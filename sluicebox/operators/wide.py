@@ -91,8 +91,9 @@ def pivot_cells(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def cell_rows(records: DataFrame, *keep: str) -> DataFrame:
     """One row per cell of flattened records: ``position``, ``cell`` and its ``column_name``."""
-    rows = records.select(*keep, F.posexplode("cells").alias("position", "cell"))
-    return rows.withColumn("column_name", F.col("cell.column_name"))
+    # The outer form keeps Spark from adding a size filter that would compute the cells again.
+    rows = records.select(*keep, F.posexplode_outer("cells").alias("position", "cell"))
+    return rows.dropna(subset="position").withColumn("column_name", F.col("cell.column_name"))
 
 
 def profile_columns(records: DataFrame, by: Sequence[str] = (), **more: Column) -> DataFrame:

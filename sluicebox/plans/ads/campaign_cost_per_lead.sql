@@ -1,7 +1,15 @@
-WITH sides AS (
+WITH insights AS (
+    SELECT DISTINCT * EXCLUDE (row_seq) REPLACE (
+        [[a.action_type, a.value] FOR a IN coalesce(actions, [])] AS actions,
+        [[a.action_type, a.value] FOR a IN coalesce(action_values, [])] AS action_values,
+        [[a.action_type, a.value] FOR a IN coalesce(cost_per_action_type, [])]
+            AS cost_per_action_type)
+    FROM ad_insights
+),
+sides AS (
     SELECT campaign_name, date_start AS day,
            TRY_CAST(regexp_extract(spend, '^-?\d+(\.\d+)?$') AS DOUBLE) AS social
-    FROM (SELECT DISTINCT * EXCLUDE (row_seq) FROM ad_insights)
+    FROM insights
     UNION ALL BY NAME
     SELECT campaign_name, report_date AS day, cost_micros / 1e6 AS search
     FROM (SELECT DISTINCT * EXCLUDE (row_seq) FROM search_ad_rows WHERE report = 'campaign')

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.base import or_else
 from sluicebox.functions.numbers import MICROS_PER_UNIT, plain_decimal
-from sluicebox.operators.columns import union_tagged
+from sluicebox.operators.columns import computed_once, union_tagged
 from sluicebox.operators.dedupe import distinct_then_select
 from sluicebox.operators.timeline import events_so_far
 from sluicebox.plans.contacts.identity import email_key
@@ -17,6 +17,8 @@ from sluicebox.session import run_each
 from sluicebox.sources.tables import read_table
 from sluicebox.storage import materialize
 
+ACTION_LISTS = ("actions", "action_values", "cost_per_action_type")
+
 
 def campaign_cost_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each campaign its monthly social and search spend, converted leads and cost per lead.
@@ -29,9 +31,10 @@ def campaign_cost_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_table(spark, data_dir, table).drop("row_seq")
         return rows.where(F.col("campaign_name") != "")
 
-    social = distinct_then_select(
-        named_campaigns("ad_insights"), "campaign_name", "date_start", "spend"
+    insights = named_campaigns("ad_insights").withColumns(
+        {name: _comparable(name) for name in ACTION_LISTS}
     )
+    social = distinct_then_select(insights, "campaign_name", "date_start", "spend")
     search = named_campaigns("search_ad_rows").where(F.col("report") == "campaign").distinct()
     leads = named_campaigns("webhook_events").where(F.col("event_type") == "converted")
     sides = {
@@ -79,6 +82,12 @@ def campaign_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def _comparable(actions: str) -> Column:
+    """A list of actions in a form in which a null list equals an empty one."""
+    parts = (F.col(actions)[field] for field in ("action_type", "value"))
+    return F.array(*(F.coalesce(part, F.array()) for part in parts))
+
+
 def _won_deals(deals: DataFrame) -> DataFrame:
     current = current_deals(deals, "tenant", "status", "amount", "contact_id", "close_time")
     return current.where(F.col("status") == "won")
@@ -92,5 +101,5 @@ def _contact_emails(contacts: DataFrame) -> DataFrame:
 def _touches(events: DataFrame) -> DataFrame:
     named = events.where(F.col("campaign_name") != "").dropna(subset=["email", "occurred_at"])
     touch = F.struct("event_id", "campaign_name").alias("touch")
-    keyed = named.select("tenant", email_key("email").alias("email"), "occurred_at", touch)
-    return keyed.dropna(subset="email").distinct()
+    keyed = computed_once(named, "email", email_key("email")).dropna(subset="email")
+    return keyed.select("tenant", "email", "occurred_at", touch).distinct()

@@ -54,21 +54,13 @@ def ad_incremental_restart(
     (cutoff,) = later_days.agg(F.min("row_seq")).first()
     early = insights if cutoff is None else insights.where(F.col("row_seq") < cutoff)
 
-    load_ad_days(early, codes, out, start, first_run_through, run_no=1)
-    loaded = load_ad_days(insights, codes, out, start, through, run_no=2)
+    table = DailyTable(spark, out.path("ads_daily"), "date_start")
+    for run_no, arrived, last_day in [(1, early, first_run_through), (2, insights, through)]:
+        rows = daily_ad_rows(arrived, codes).withColumn("run_no", F.lit(run_no))
+        failed = table.load(rows, days_between(start, last_day))
+        out.report("ads_daily", success=not failed, run_no=run_no, failed_days=failed)
     return (
-        out.publish(loaded, gold_name("ads", "daily"))
+        out.publish(table.read(rows.schema), gold_name("ads", "daily"))
         .groupBy("date_start", "account_id", "run_no")
         .agg(F.sum("source_rows").alias("source_rows"), F.sum("totalcost").alias("totalcost"))
     )
-
-
-def load_ad_days(
-    insights: DataFrame, codes: CodeBook, out: Output, start: date, through: date, run_no: int
-) -> DataFrame:
-    """One scheduled run: load the period's days that are not done, and return all finished days."""
-    table = DailyTable(out.spark, out.path("ads_daily"), "date_start")
-    rows = daily_ad_rows(insights, codes).withColumn("run_no", F.lit(run_no))
-    failed = table.load(rows, days_between(start, through))
-    out.report("ads_daily", success=not failed, run_no=run_no, failed_days=failed)
-    return table.read(rows.schema)

@@ -1,16 +1,12 @@
-"""Subscriptions, transactions and sales of the billing platforms."""
+"""Subscriptions and sales of the billing platforms."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions import arrays, cells
-from sluicebox.functions.base import or_else
-from sluicebox.functions.dates import ISO_DATE_OR_TIMESTAMP, epoch_to_text
-from sluicebox.functions.flatten import FlattenStyle
+from sluicebox.functions import arrays
 from sluicebox.functions.names import slug
-from sluicebox.functions.text import matches
 from sluicebox.operators import wide
 from sluicebox.operators.columns import other_columns
 from sluicebox.operators.dedupe import keep_first
@@ -19,19 +15,10 @@ from sluicebox.sinks.output import Output
 from sluicebox.sources.pages import explode_records, read_records
 from sluicebox.storage import checkpoint
 
-TIME_MEMBERS = ("created_at", "confirmed_at", "expires_at")
-SHOWN_ITEMS = 3
 SHOWN_DOCUMENTS = ("CPF", "CNPJ", "DOC")
-POSITION_AFTER_KEY = FlattenStyle(key=str.lower, index_after_key=True)
 
 _SUBSCRIPTION = {"id": TEXT, "customer": TEXT, "cycle": TEXT, "value": NUMBER}
 _PAYMENT = {"id": TEXT, "status": TEXT, "dueDate": TEXT, "value": NUMBER}
-_TRANSACTION = {
-    "id": TEXT,
-    "Status": TEXT,
-    "items": [{"name": TEXT}],
-    **dict.fromkeys(TIME_MEMBERS, TEXT),
-}
 _USER = {
     "name": TEXT,
     "email": TEXT,
@@ -75,47 +62,6 @@ def dependent_endpoint_load(
     return out.table(children, "subscription_payments")
 
 
-def billing_transaction_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Export each tenant's transactions once, though pages overlap, with Unix times made readable.
-
-    A time column that mostly holds dates already is left alone. Writes all members as the wide CSV
-    table ``transactions``, reports how many repeats were removed, and returns the main members.
-    """
-    out = Output.open(spark, output_dir)
-    records = read_records(spark, data_dir, "transactions", _TRANSACTION, POSITION_AFTER_KEY)
-    fetched = records.select("page_id", "pos", "tenant", "record.*", "cells")
-    kept = checkpoint(
-        keep_first(fetched, ["tenant", "id"], ["page_id", "pos"], null_is_key=True, count_as="seen")
-    )
-    facts = kept.agg(
-        F.count("*").alias("rows"),
-        or_else(F.sum(F.col("seen") - 1), 0).alias("repeats"),
-        *(_mostly_dates(name).alias(name) for name in TIME_MEMBERS),
-    ).first()
-    unix_times = [name for name in TIME_MEMBERS if not facts[name]]
-
-    readable = cells.rewrite(
-        "cells",
-        lambda cell: cell["column_name"].isin(unix_times),
-        lambda cell: epoch_to_text(cell["text"]),
-    )
-    flat = kept.withColumn("cells", readable)
-    columns = wide.profile_columns(flat).where(F.col("present") > 0)
-    out.csv(wide.flat_table(flat, ["tenant"], columns), "transactions")
-    out.report("transactions", rows=facts.rows, removed_repeats=facts.repeats)
-    return kept.withColumns({name: epoch_to_text(name) for name in unix_times}).select(
-        "page_id",
-        "pos",
-        "tenant",
-        F.col("id").alias("transaction_id"),
-        F.col("Status").alias("status"),
-        *arrays.numbered_columns("items", {"items_name": "name"}, SHOWN_ITEMS),
-        *TIME_MEMBERS,
-    )
-
-
 def sale_user_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -152,9 +98,5 @@ def sale_user_export(
     return participants.select(*fixed, *shown)
 
 
-def _mostly_dates(column: str) -> Column:
-    return F.count_if(matches(column, ISO_DATE_OR_TIMESTAMP)) * 2 > F.count(column)
-
-
 def _document_column(document_type: str) -> str:
     return f"document_{slug(document_type)}"

@@ -117,9 +117,7 @@ def landed_schema_inference(
     Writes ``column_types``, from which a folder's declared schema can be taken.
     """
     files = delimited.parse_files(spread(read_table(spark, data_dir, "landed_files"), "file_id"))
-    records = delimited.named_records(files)
-    cells = records.select("folder", F.explode("values").alias("column_name", "cell"))
-    types = infer_types(cells, by=["folder"]).drop("pattern")
+    types = infer_types(delimited.named_cells(files), by=["folder"]).drop("pattern")
     return Output.open(spark, output_dir).table(types, "column_types")
 
 
@@ -134,15 +132,15 @@ def _in_header_order(names: DataFrame) -> list[str]:
 
 
 def _filled_columns(files: DataFrame) -> DataFrame:
-    cells = delimited.named_records(files).select(F.explode("values").alias("column_name", "text"))
     contents = (
-        cells.where(is_filled("text"))
+        delimited.named_cells(files)
+        .where(is_filled("cell"))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("filled"),
-            F.min("text").alias("min_text"),
-            F.max("text").alias("max_text"),
-            F.count_if(matches("text", WHOLE_DECIMAL)).alias("whole"),
+            F.min("cell").alias("min_text"),
+            F.max("cell").alias("max_text"),
+            F.count_if(matches("cell", WHOLE_DECIMAL)).alias("whole"),
         )
     )
     headers = delimited.header_names(files).groupBy("column_name")

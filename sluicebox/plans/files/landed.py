@@ -31,7 +31,10 @@ TICKET_COLUMNS = ("id", "assunto", "descricao")
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every landed file for records whose number of fields differs from the header's."""
+    """Check every landed file for records whose number of fields differs from the header's.
+
+    Such a record would shift its values into the wrong columns. Returns one row per file.
+    """
     return validation_report(spread(read_table(spark, data_dir, "landed_files"), "file_id"))
 
 
@@ -46,7 +49,8 @@ def tolerant_typed_load(
     """Load a folder's files against a declared schema, by position, and replace the raw table.
 
     Short records are padded. A record that is too long or has a field of the wrong type is set
-    aside, and a file with more than ten of those loads nothing.
+    aside in ``bad_records``. A file with more than ten of those loads nothing, and is listed in
+    ``refused_files``.
     """
     out = Output.open(spark, output_dir)
     lines = delimited.data_records(delimited.read_folder(spark, data_dir, folder))
@@ -71,7 +75,10 @@ def database_dump_to_csv(
     output_dir: str | None = None,
     columns: Sequence[str] = DUMP_COLUMNS,
 ) -> DataFrame:
-    """Convert tab-separated database dumps, where NULL is a word, to CSV, and read that back."""
+    """Convert tab-separated database dumps, where NULL is a word, to CSV, and read that back.
+
+    The dumps know no quoting, so the CSV table ``dump`` adds it where a value needs it.
+    """
     layout = replace(delimited.FOLDER_LAYOUTS["dump"], skip_blank_lines=True)
     files = delimited.read_folder(spark, data_dir, "dump", layout)
     rows = _by_position(files, columns, lambda field: words_to_null(field, ["", "NULL"]))
@@ -85,7 +92,10 @@ def quoted_csv_cleanup(
     folder: str = "chamados",
     columns: Sequence[str] = TICKET_COLUMNS,
 ) -> DataFrame:
-    """Rewrite files whose quoted fields hold line breaks, so that every record is one line."""
+    """Rewrite files whose quoted fields hold line breaks, so that every record is one line.
+
+    Line-based tools can then read the table, and Spark can split its large files.
+    """
     files = delimited.read_folder(spark, data_dir, folder)
     rows = _by_position(files, columns, lambda field: empty_to_null(single_line(field)))
     return Output.open(spark, output_dir).csv(rows, folder, CsvFormat(",", single_line=True))

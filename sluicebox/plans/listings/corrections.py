@@ -11,7 +11,7 @@ from sluicebox.functions import dates, text
 from sluicebox.functions.base import literal_map
 from sluicebox.functions.numbers import whole_number
 from sluicebox.operators import inference
-from sluicebox.operators.columns import to_cells
+from sluicebox.operators.columns import INTEGER_ID_PERCENT, to_cells
 from sluicebox.operators.free_dates import with_free_date
 from sluicebox.plans.listings.table import read_listings, text_columns
 from sluicebox.sinks.output import Output
@@ -19,8 +19,6 @@ from sluicebox.sinks.output import Output
 ID_AND_COUNT_COLUMNS = (
     "codigo", "corretor_id", "agencia_id", "externo_id", "matricula", "dormitorios", "area",
 )
-# The share of an id column's cells, or of a supposed date column's, that decides its type.
-DECIDING_PERCENT = 80
 
 # The schema that an earlier, more credulous detector left behind.
 STORED_SCHEMA = {
@@ -31,8 +29,9 @@ STORED_SCHEMA = {
     "data_publicacao": "TIMESTAMP",
     "fuso": "TIMESTAMP",
 }
-# A column whose name contains one of these may hold coordinates.
+# A column holds coordinates if its name contains one of these and this share of its values fit.
 COORDINATE_WORDS = ("lat", "lng", "lon")
+COORDINATE_PERCENT = 80
 COORDINATE = "-?0*(?:180(?:[.,]0+)?|(?:1[0-7][0-9]|[0-9]{1,2})(?:[.,][0-9]+)?)"
 YEARLESS_DATE = "[0-9]{1,2}/[0-9]{1,2}"
 BARE_OFFSET = "[+-][0-9]{2}(?:[0-9]{2}|(?::[0-9]{2}){1,2})?"
@@ -85,7 +84,7 @@ def id_column_typing(
         )
     )
     filled, whole = F.col("filled"), F.col("whole")
-    needed_percent = F.when(F.col("column_name").endswith("_id"), DECIDING_PERCENT).otherwise(100)
+    needed_percent = F.when(F.col("column_name").endswith("_id"), INTEGER_ID_PERCENT).otherwise(100)
     converted = (filled > 0) & (whole * 100 >= filled * needed_percent)
     return counts.select(
         "tenant",
@@ -133,7 +132,7 @@ def schema_type_corrections(
     final_type = (
         F.when((hits == 0) | (F.col("timestamps") > 0), stored_type)
         .when(~is_coordinate, "STRING")
-        .when(hits * 100 >= F.col("checked") * DECIDING_PERCENT, "FLOAT64")
+        .when(hits * 100 >= F.col("checked") * COORDINATE_PERCENT, "FLOAT64")
         .otherwise(stored_type)
     )
     verdicts = evidence.withColumn("final_type", final_type).drop("timestamps")

@@ -36,7 +36,8 @@ def deal_property_merge(
 ) -> DataFrame:
     """Merge the fragments into one row per deal.
 
-    Writes a column for every property found, and returns the main ones with a few counts.
+    The source limits the properties per request, so a deal arrives in parts. Writes ``deals`` with
+    a column for every property found, and returns the main ones with a few counts.
     """
     entries = property_entries(read_table(spark, data_dir, "deal_fragments"))
     last_entry = F.max(F.struct("row_seq", "position", "tenant", "value"))
@@ -63,7 +64,8 @@ def deal_stage_enrichment(
 ) -> DataFrame:
     """Give each merged deal a readable stage and funnel, and fill a blank ``dealstage`` from them.
 
-    Also writes the stages with their funnel's columns.
+    Tenants keep the stage in one of three properties; the first that is filled counts. Writes
+    ``deals``, and ``stages`` with their funnel's columns.
     """
     out = Output.open(spark, output_dir)
     stages = out.table(stages_with_funnels(CodeBook.read(spark, data_dir)), "stages")
@@ -71,18 +73,17 @@ def deal_stage_enrichment(
     fragments = read_table(spark, data_dir, "deal_fragments")
     deals = deal_stages(fragments).fillna({"stage_id": "No Stage"})
 
-    is_known = F.col("stage_code").isNotNull()
-    stand_in = F.when(is_known, F.col("stage_label")).otherwise(F.col("stage_id"))
+    def if_known(column: str, otherwise: Column | str) -> Column:
+        return F.when(F.col("stage_code").isNotNull(), F.col(column)).otherwise(otherwise)
+
+    readable = if_known("stage_label", F.col("stage_id"))
     enriched = deals.join(stages, F.col("stage_id") == F.col("stage_code"), "left").select(
         "object_id",
         "stage_id",
         source.alias("stage_source"),
-        *(
-            F.when(is_known, F.col(name)).otherwise(text).alias(name)
-            for name, text in UNKNOWN_STAGE.items()
-        ),
+        *(if_known(name, stand_in).alias(name) for name, stand_in in UNKNOWN_STAGE.items()),
         *(or_else(name, default).alias(name) for name, default in STAGE_DEFAULTS.items()),
-        F.when(is_filled("dealstage"), F.col("dealstage")).otherwise(stand_in).alias("dealstage"),
+        F.when(is_filled("dealstage"), F.col("dealstage")).otherwise(readable).alias("dealstage"),
     )
     return out.table(enriched, "deals")
 

@@ -154,7 +154,7 @@ class DailyTable:
         return storage.read_texts(self.spark, f"{self.path}/_ledger/run-*")
 
     def _is_one_of(self, days: Iterable[date]) -> Column:
-        return named(self.day_column).isin(list(days))
+        return named(self.day_column).isin([day.isoformat() for day in days])
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, csv: CsvFormat | None = None) -> list:

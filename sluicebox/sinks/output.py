@@ -59,7 +59,7 @@ class Output:
         return validate_csv(self.spark, self.path(table), df.columns)
 
     def publish(self, df: DataFrame, table: str) -> DataFrame:
-        """Create or replace a Parquet table in the catalog's current database."""
+        """Create or replace a Parquet table in the current database, and save its DDL beside it."""
         return self._save_as_table(df, table, "parquet", {})
 
     def publish_csv(self, df: DataFrame, table: str) -> DataFrame:
@@ -99,6 +99,9 @@ class Output:
     ) -> DataFrame:
         name = f"`{table_identifier(table)}`"
         df.write.saveAsTable(name, file_format, "overwrite", path=self.path(table), **options)
+        # With this statement any other catalog can register the same files.
+        (statement,) = self.spark.sql(f"SHOW CREATE TABLE {name}").first()
+        storage.write_text(self.spark, f"{self.path(table)}.sql", statement)
         return self.spark.table(name)
 
 

@@ -122,6 +122,13 @@ def named_records(parsed: DataFrame) -> DataFrame:
     return lines.withColumn("values", values).drop("_names", "_positions", "fields")
 
 
+def named_cells(parsed: DataFrame) -> DataFrame:
+    """One row per entry of :func:`named_records`: ``folder``, ``column_name`` and ``cell``."""
+    # No map is empty. The outer form keeps Spark from building each again just to check that.
+    entry = F.explode_outer("values").alias("column_name", "cell")
+    return named_records(parsed).select("folder", entry)
+
+
 def _unquote(field: Column) -> Column:
     quoted_then_rest = rf'(?s)\A"({_QUOTED_BODY})"?(.*)'
     inside = F.replace(F.regexp_extract(field, quoted_then_rest, 1), F.lit('""'), F.lit('"'))

@@ -1,9 +1,12 @@
-"""Estimates over the ad tables, against exact answers."""
+"""Ad jobs: estimates against exact answers, and which rows count as fetched twice."""
 
 import random
 from bisect import bisect_left, bisect_right
+from datetime import date
 
+from sluicebox.plans.ads.campaigns import campaign_cost_per_lead
 from sluicebox.plans.ads.social import approx_spend_quantiles
+from tests.support.compare import assert_rows
 from tests.support.data import DataFolder, land
 from tests.support.plain import grouped, match
 
@@ -34,3 +37,20 @@ def test_spend_quantiles_of_an_account_spread_over_many_files(spark, tmp_path):
         spends = (f"{draw.lognormvariate(part, 2):.4f}" for _ in range(10_000))
         land(tmp_path, "ad_insights", [{"account_id": 1, "spend": spend} for spend in spends])
     check_quantiles(spark, DataFolder(tmp_path))
+
+
+def test_only_rows_equal_in_everything_count_once(spark, tmp_path):
+    row = {"campaign_name": "c", "date_start": date(2025, 1, 2), "spend": "1"}
+    variants = [
+        [{}, {"actions": []}],
+        [{"actions": [None]}, {"actions": [{}]}],
+        [{"action_values": [{}]}],
+        [{"age": "x"}],
+        [{"gender": "x"}],
+    ]
+    copies = [row | change for equal in variants for change in equal]
+    land(tmp_path, "ad_insights", [copy | {"row_seq": n} for n, copy in enumerate(copies)])
+    land(tmp_path, "search_ad_rows", [])
+    land(tmp_path, "webhook_events", [])
+    spend = campaign_cost_per_lead(spark, str(tmp_path)).select("social_spend")
+    assert_rows(spend, [(len(variants),)])

@@ -4,10 +4,19 @@ import json
 import re
 from datetime import datetime, timedelta
 
-from sluicebox.plans.endpoints import billing, cards, erp, leads, opportunities, realty, workspace
+from sluicebox.plans.endpoints import (
+    billing,
+    cards,
+    erp,
+    leads,
+    opportunities,
+    realty,
+    transactions,
+    workspace,
+)
 from tests.support import plain
 from tests.support.compare import assert_rows
-from tests.support.data import csv_table, parquet_rows, report
+from tests.support.data import csv_table, land, parquet_rows, report
 from tests.support.plain import Num, get, listed, match, number, records, text, trim
 
 
@@ -73,7 +82,7 @@ def test_billing_transaction_export(spark, data, tmp_path):
         )
         for page, pos, record in kept
     ]
-    assert_rows(billing.billing_transaction_export(spark, data.path, str(tmp_path)), expected)
+    assert_rows(transactions.billing_transaction_export(spark, data.path, str(tmp_path)), expected)
     header, rows = csv_table(tmp_path / "transactions")
     assert len(rows) == len(kept) and ("items_offer_1_code" in header or not kept)
     assert report(tmp_path, "transactions")["removed_repeats"] == len(
@@ -81,6 +90,28 @@ def test_billing_transaction_export(spark, data, tmp_path):
     ) - len(kept)
 
 
+def test_transaction_archive_keeps_every_record_and_its_times(spark, data):
+    archive = transactions.transaction_archive_load(spark, data.path).collect()
+    expected = [
+        (*place(page, pos), text(record, "created_at"), text(record, "items", 0, "name"))
+        for page, pos, record in records(data, "transactions")
+    ]
+    assert_rows([(*row[:3], row.created_at, row.items_0_name) for row in archive], expected)
+
+
+def test_transaction_archive_types_ids_and_spells_out_unix_times(spark, tmp_path):
+    usual = {"buyerId": 7.0, "offerId": "x", "paidAt": 1728000000000, "dueDate": "2024-01-02"}
+    odd = {"buyerId": "n/a", "offerId": 1, "paidAt": 0, "dueDate": 86_400}
+    page = {"page_id": 1, "tenant": "t", "endpoint": "transactions", "http_status": 200}
+    land(tmp_path, "api_pages", [{**page, "body": json.dumps({"data": [usual] * 4 + [odd]})}])
+    archive = transactions.transaction_archive_load(spark, str(tmp_path))
+
+    columns = ["buyer_id", "offer_id", "paid_at", "due_date", "paid_at_readable"]
+    assert archive.columns[3:] == columns
+    typed = (7, "x", "1728000000000", "2024-01-02", "2024-10-04 00:00:00")
+    assert_rows(archive.select(*columns), [typed] * 4 + [(None, "1", "0", "86400", None)])
+
+
 def test_sale_user_export(spark, data, tmp_path):
     def document(user, kind):
         values = [

@@ -103,6 +103,15 @@ def test_a_table_name_cannot_reach_outside_the_output(spark, tmp_path):
     assert len(out.tables()) == 3
 
 
+@pytest.mark.parametrize("publish", [Output.publish, Output.publish_csv])
+def test_the_saved_statement_registers_a_published_table_again(spark, tmp_path, publish):
+    rows = [("a", 'two\nlines; "quoted"')]
+    publish(Output(spark, str(tmp_path)), spark.createDataFrame(rows, ["id", "a note"]), "notes")
+    spark.sql("DROP TABLE notes")
+    spark.sql((tmp_path / "notes.sql").read_text())
+    assert_rows(spark.table("notes"), rows)
+
+
 def test_an_uncommitted_batch_is_invisible_and_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.append(spark.range(2), 1)
