@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 ColumnLike = Column | str
 
@@ -38,3 +39,8 @@ def or_else(value: ColumnLike, default: object) -> Column:
 def literal_map(entries: Mapping[str, object], value_type: str = "string") -> Column:
     """A small dictionary as a constant map. Looking up a key that it lacks gives null."""
     return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type} >")
+
+
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema of nullable text columns."""
+    return StructType([StructField(name, StringType()) for name in names])

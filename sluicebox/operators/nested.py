@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from sluicebox.functions.base import named
+from sluicebox.functions.base import ColumnLike, named
 from sluicebox.functions.names import NameRule, camel_name, distinct_names
 
 # A list longer than this anywhere in the table is kept whole, as JSON, rather than spread.
 MAX_LIST_COLUMNS = 1_000
 
 
+def explode_numbered(df: DataFrame, array: ColumnLike, name: str, pos: str = "pos") -> DataFrame:
+    """One row per non-null element of a list, with its position from 1."""
+    # The outer form keeps Spark from adding a size filter that would compute the list again.
+    exploded = df.select("*", F.posexplode_outer(array).alias(pos, name))
+    return exploded.where(F.col(name).isNotNull()).withColumn(pos, F.col(pos) + 1)
+
+
 def rename_fields(df: DataFrame, rule: NameRule = camel_name) -> DataFrame:
     """Apply a naming rule to the columns and to struct fields at any depth.
 

@@ -10,48 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.cells import CELLS_TYPE, new_cell
-from sluicebox.functions.flatten import Flattener
+from sluicebox.functions.flatten import Flattener, FlattenStyle
 from sluicebox.functions.json_text import Verbatim, scalar_text
 from sluicebox.functions.names import slug
-from sluicebox.operators import wide
-from sluicebox.session import run_each
-from sluicebox.sinks.output import Output
-from sluicebox.sources.pages import Envelope, envelopes_of, explode_records, map_records
-from sluicebox.storage import checkpoint
-
-_ROW_TYPE = pa.struct(
-    {
-        "table_name": pa.string(),
-        "positions": pa.list_(pa.int32()),
-        "row_id": pa.string(),
-        "parent_no": pa.int32(),
-        "parent_column": pa.string(),
-        "parent_row_id": pa.string(),
-        "cells": CELLS_TYPE,
-    }
+
+# The rows that one record gives, its own first. ``parent_no`` is a place in that list.
+TREE_TYPE = pa.list_(
+    pa.struct(
+        {
+            "table_name": pa.string(),
+            "positions": pa.list_(pa.int32()),
+            "row_id": pa.string(),
+            "parent_no": pa.int32(),
+            "parent_column": pa.string(),
+            "parent_row_id": pa.string(),
+            "cells": CELLS_TYPE,
+        }
+    )
 )
 
 
-def split_records(pages: DataFrame, endpoint: str, key: str = "id") -> DataFrame:
-    """One row per record of an endpoint and per object in any of its lists, at any depth.
+def table_rows(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The rows of all tables, from records with ``page_id``, ``pos`` and a ``tree`` of TREE_TYPE.
 
-    A list that holds an object feeds the table ``<owner's table>_<key>`` and leaves its owner.
-    Besides the page's columns a row has ``table_name``; ``row_path``, the list positions that lead
-    to it; ``row_id`` and ``parent_row_id`` as the source gave them (a record's ``key``, or its id
-    where that is empty or 0); and ``cells``, its flattened members. Those include an id and a
-    ``<owner's table>_id``, made from the row's place in its page where the source gave none.
+    Besides the ``keep`` columns a row has ``table_name``; ``row_path``, the list positions that
+    lead to it; ``row_id`` and ``parent_row_id`` as the source gave them; and ``cells``, its
+    flattened members. Those include an id and a ``<owner's table>_id``, made from the row's place
+    in its page where the source gave none.
     """
-    trees = map_records(
-        lambda envelope: _splitter(envelope, endpoint, key),
-        pa.list_(_ROW_TYPE),
-        envelopes_of(endpoint),
-    )
-    page_columns = [name for name in pages.columns if name != "body"]
-    rows = (
-        explode_records(pages.withColumn("_trees", trees), "_trees", "_tree")
-        .select(*page_columns, "pos", F.posexplode("_tree").alias("row_no", "_row"))
-        .select(*page_columns, "pos", "row_no", "_row.*")
-    )
 
     def link(column_name: Column, source_id: str, number: str) -> Column:
         generated = F.concat_ws("-", F.lit("row"), "page_id", "pos", number)
@@ -64,8 +50,9 @@ def split_records(pages: DataFrame, endpoint: str, key: str = "id") -> DataFrame
     own = link(F.lit("id"), "row_id", "row_no")
     parent = link(F.col("parent_column"), "parent_row_id", "parent_no")
     links = F.when(F.col("row_no") == 0, F.array(own)).otherwise(F.array(own, parent))
+    rows = records.select("*", F.posexplode("tree").alias("row_no", "_row")).select("*", "_row.*")
     return rows.select(
-        *page_columns,
+        *keep,
         "table_name",
         F.concat_ws(".", "pos", F.col("positions").cast("array<string>")).alias("row_path"),
         "row_id",
@@ -74,26 +61,13 @@ def split_records(pages: DataFrame, endpoint: str, key: str = "id") -> DataFrame
     )
 
 
-def write_tables(
-    rows: DataFrame, out: Output, keep: Sequence[str], tables: Sequence[str] | None = None
-) -> None:
-    """Write stored rows as one flat ';' CSV table per ``table_name``, or per one of ``tables``.
+def splitter(style: FlattenStyle, root_table: str, key: str) -> Callable[[object], list | None]:
+    """A function from a parsed record to its rows, as TREE_TYPE.
 
-    The columns of all tables are found in a single pass. If ``rows`` is stored in table order,
-    each write reads only its own part of them.
+    A list that holds an object, at any depth, feeds the table ``<owner's table>_<its key>`` and
+    leaves its owner. The record is identified by its member ``key``, and the others by their id.
     """
-    columns = checkpoint(wide.filled_columns(rows, by=["table_name"]))
-
-    def write(table: str) -> None:
-        belongs = F.col("table_name") == table
-        out.csv(wide.flat_table(rows.where(belongs), keep, columns.where(belongs)), table)
-
-    run_each(out.spark, write, tables or wide.table_sizes(columns, "table_name"))
-
-
-def _splitter(envelope: Envelope, root_table: str, key: str) -> Callable[[object], list | None]:
-    """A function from a record to its rows, as tuples of _ROW_TYPE with the record's own first."""
-    flatten, link_column = Flattener(envelope.style), cache(lambda table: f"{slug(table)}_id")
+    flatten, link_column = Flattener(style), cache(lambda table: f"{slug(table)}_id")
 
     def split(record: object) -> list[tuple] | None:
         if type(record) is not dict:

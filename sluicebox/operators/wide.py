@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
-from sluicebox.functions.base import ColumnLike, named
+from sluicebox.functions.base import ColumnLike, named, text_schema
 from sluicebox.functions.names import NameRule, distinct_names
 from sluicebox.functions.text import is_filled
-from sluicebox.sources.files import text_schema
 
 # The widest table that warehouses accept. Values of further columns are kept together, as JSON.
 MAX_COLUMNS = 10_000

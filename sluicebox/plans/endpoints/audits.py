@@ -13,6 +13,7 @@ from sluicebox.functions.text import empty_to_null
 from sluicebox.functions.variants import json_type
 from sluicebox.operators.aggregates import ordered_list
 from sluicebox.operators.documents import ANY, INTEGER, TEXT, Members, decode, with_json
+from sluicebox.operators.nested import explode_numbered
 from sluicebox.sources import pages
 from sluicebox.storage import checkpoint
 
@@ -117,7 +118,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A member that appears, vanishes or turns ``mixed`` is an early warning for the typed loads.
     """
     opened = pages.open_pages(pages.read_pages(spark, data_dir), Members(ANY))
-    members = pages.explode_records(opened, "elements", "record").select(
+    members = explode_numbered(opened, "elements", "record").select(
         "endpoint", "fetched_at", F.posexplode_outer("record").alias("nth", "member_key", "value")
     )
     seen = checkpoint(

@@ -11,8 +11,9 @@ from sluicebox.operators import wide
 from sluicebox.operators.columns import other_columns
 from sluicebox.operators.dedupe import keep_first
 from sluicebox.operators.documents import NUMBER, TEXT
+from sluicebox.operators.nested import explode_numbered
 from sluicebox.sinks.output import Output
-from sluicebox.sources.pages import explode_records, read_records
+from sluicebox.sources.pages import read_records
 from sluicebox.storage import checkpoint
 
 SHOWN_DOCUMENTS = ("CPF", "CNPJ", "DOC")
@@ -77,7 +78,7 @@ def sale_user_export(
     by_type = arrays.group_values(user["documents"], "type", "value")
     documents = F.transform_values(by_type, lambda _, values: arrays.one_or_json(values))
     participants = checkpoint(
-        explode_records(sales, "users", "participant", "user_no").select(
+        explode_numbered(sales, "users", "participant", "user_no").select(
             "page_id",
             "pos",
             "tenant",

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sluicebox.functions import arrays
 from sluicebox.operators.columns import other_columns, union_tagged
 from sluicebox.operators.documents import STRING, TEXT
+from sluicebox.operators.nested import explode_numbered
 from sluicebox.session import run_each
 from sluicebox.sinks.output import Output
-from sluicebox.sources.pages import explode_records, read_records
+from sluicebox.sources.pages import read_records
 from sluicebox.storage import materialize
 
 # The tables' fixed headers, after card_id, and the column of the result that each shows.
@@ -47,7 +48,9 @@ def card_star_tables(
     records = read_records(spark, data_dir, "cards", _CARD)
     cards = materialize(records.select("page_id", "pos", "record.*"))
     phases = cards.withColumns({"item": F.col("current_phase"), "item_no": F.lit(0)})
-    assignees, labels, fields = (explode_records(cards, name, "item", "item_no") for name in _LISTS)
+    assignees, labels, fields = (
+        explode_numbered(cards, name, "item", "item_no") for name in _LISTS
+    )
     choices = arrays.joined("item.array_value", "|")
     tables = {
         "cards": _common_columns(phases, F.col("title")),

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays
-from sluicebox.operators import relational, wide
+from sluicebox.operators import wide
 from sluicebox.operators.columns import leading_then_sorted, other_columns
 from sluicebox.operators.documents import ANY, NUMBER, TEXT, Given, Members
 from sluicebox.sinks.output import Output
 from sluicebox.sources.files import QUOTE_ALL
-from sluicebox.sources.pages import read_pages, read_records
+from sluicebox.sources.pages import read_pages, read_records, split_records
 from sluicebox.storage import checkpoint, materialize
 
 # Panels that count only when they have content, and the names they are exported under.
@@ -44,10 +44,10 @@ def relational_table_extract(
     carries the tenant, an id and its owner's id. Returns one row per written row, with its place in
     the page and the ids that the source gave.
     """
-    split = relational.split_records(read_pages(spark, data_dir, endpoint), endpoint, key)
+    split = split_records(read_pages(spark, data_dir, endpoint), endpoint, key)
     columns = ["page_id", "tenant", "table_name", "row_path", "row_id", "parent_row_id"]
     rows = materialize(split.select(*columns, "cells").sortWithinPartitions("table_name"))
-    relational.write_tables(rows, Output.open(spark, output_dir), keep=["tenant"])
+    Output.open(spark, output_dir).csv_per_table(rows, keep=["tenant"])
     return rows.select(*columns)
 
 

@@ -9,11 +9,11 @@ from sluicebox.functions import cells
 from sluicebox.functions.flatten import FlattenStyle
 from sluicebox.functions.numbers import MONEY_WORDS, decimal_text, money
 from sluicebox.functions.text import contains_any, is_filled, warehouse_text
-from sluicebox.operators import relational, wide
+from sluicebox.operators import wide
 from sluicebox.operators.columns import map_columns
 from sluicebox.operators.documents import TEXT
 from sluicebox.sinks.output import Output, raw_name
-from sluicebox.sources.pages import read_pages, read_records
+from sluicebox.sources.pages import read_pages, read_records, split_records
 from sluicebox.storage import checkpoint, materialize
 
 LEAD_VALUES = ("idlead", "nome", "data_cad", "renda_familiar", "profissao")
@@ -84,10 +84,10 @@ def lead_relational_load(
 
     Returns one row per written table and column, with the total of the money columns as a check.
     """
-    split = relational.split_records(read_pages(spark, data_dir, "leads"), "leads")
+    split = split_records(read_pages(spark, data_dir, "leads"), "leads")
     converted = split.select("tenant", "table_name", read_money().alias("cells"))
     rows = materialize(converted.sortWithinPartitions("table_name"))
-    relational.write_tables(rows, Output.open(spark, output_dir), keep=["tenant"])
+    Output.open(spark, output_dir).csv_per_table(rows, keep=["tenant"])
 
     cell, holds_money = F.col("cell"), is_money(F.col("column_name"))
     return (

@@ -13,8 +13,9 @@ from sluicebox.functions.cells import CELLS_TYPE
 from sluicebox.functions.flatten import Flattener, FlattenStyle
 from sluicebox.functions.json_text import scalar_text
 from sluicebox.functions.variants import json_type
-from sluicebox.operators import relational, wide
+from sluicebox.operators import wide
 from sluicebox.operators.documents import ANY, NUMBER, TEXT, OneOrMany
+from sluicebox.operators.nested import explode_numbered
 from sluicebox.operators.ranking import running
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
@@ -77,7 +78,7 @@ def service_activity_export(
     """
     services = pages.read_records(spark, data_dir, "atendimentos", _ACTIVITIES)
     in_order = F.array_compact(F.flatten("record.atividades"))
-    activities = pages.explode_records(services, in_order, "activity", "activity_no").select(
+    activities = explode_numbered(services, in_order, "activity", "activity_no").select(
         "page_id",
         "pos",
         "tenant",
@@ -100,7 +101,7 @@ def owner_contract_tables(
     landed = pages.read_pages(spark, data_dir, "proprietarios")
     trees = pages.map_records(_owner_walker, _OWNER_ROWS, pages.envelopes_of("proprietarios"))
     nodes = (
-        pages.explode_records(landed.withColumn("trees", trees), "trees", "tree")
+        explode_numbered(landed.withColumn("trees", trees), "trees", "tree")
         .select("tenant", "page_id", "pos", F.posexplode("tree").alias("step", "node"))
         .select("tenant", "page_id", "pos", "step", "node.*")
     )
@@ -121,7 +122,7 @@ def owner_contract_tables(
         )
     )
     out = Output.open(spark, output_dir)
-    relational.write_tables(rows, out, ["tenant", "row_id", "parent_row_id"], list(OWNER_LEVELS))
+    out.csv_per_table(rows, ["tenant", "row_id", "parent_row_id"], list(OWNER_LEVELS))
     return rows.drop("cells")
 
 

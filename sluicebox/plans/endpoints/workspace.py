@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sluicebox.functions import arrays, cells
 from sluicebox.functions.base import or_else
 from sluicebox.functions.text import collapse_controls
-from sluicebox.operators import relational
 from sluicebox.operators.dedupe import keep_first
 from sluicebox.operators.documents import STRING, TEXT
 from sluicebox.session import run_together
@@ -49,7 +48,7 @@ def workspace_hierarchy_load(
         nodes, _ = run_together(
             spark,
             lambda: materialize(keep_first(records.drop("cells"), node_key, ["page_id", "pos"])),
-            lambda: relational.write_tables(records, out, ["tenant", "parent_id"], list(LEVELS)),
+            lambda: out.csv_per_table(records, ["tenant", "parent_id"], list(LEVELS)),
         )
     return _task_ancestry(nodes)
 

@@ -18,7 +18,10 @@ MEASURE_COLUMNS = ("valor_locacao", "area", "dormitorios")
 def listing_value_counts(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = CATEGORY_COLUMNS, top: int = 10
 ) -> DataFrame:
-    """Each tenant's most frequent categories, statuses, cities and states, with their share."""
+    """Show each tenant's most frequent categories, statuses, cities and states, with their share.
+
+    Values compare exactly, so stray spellings such as 'Casa ' show up as values of their own.
+    """
     listings = read_table(spark, data_dir, "listings")
     return profiling.frequent_values(listings, columns, ["tenant"], top).select(
         "tenant",
@@ -33,7 +36,10 @@ def listing_value_counts(
 def listing_numeric_summary(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURE_COLUMNS
 ) -> DataFrame:
-    """Mean, exact median, extremes and total of rent, area and bedrooms per tenant."""
+    """Give the mean, exact median, extremes and total of rent, area and bedrooms per tenant.
+
+    Cells that are no numbers are left out; ``share`` says how many of the rows the figures rest on.
+    """
     return profiling.numeric_summary(read_table(spark, data_dir, "listings"), columns, ["tenant"])
 
 
@@ -44,6 +50,9 @@ def listing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct values of every column, over all tenants."""
+    """Estimate the number of distinct values of every column, over all tenants.
+
+    Use this where the exact counts of ``listing_column_profile`` would shuffle too much.
+    """
     listings = read_table(spark, data_dir, "listings")
     return profiling.estimate_cardinality(listings, text_columns(listings))

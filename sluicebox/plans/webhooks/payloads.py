@@ -78,7 +78,7 @@ def payload_full_export(
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed event's id and payload, once; a redelivery is an exact copy."""
     events = read_table(spark, data_dir, "webhook_events").select("event_id", "payload")
-    return spread(events, "event_id").distinct()
+    return spread(events.distinct(), "event_id", scan=events)
 
 
 def flatten_payloads(events: DataFrame, dialects: Mapping[str, FlattenStyle]) -> DataFrame:

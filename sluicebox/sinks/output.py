@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluicebox import storage
 from sluicebox.functions.names import table_identifier
+from sluicebox.operators import wide
+from sluicebox.session import run_each
 from sluicebox.sources.files import SEMICOLON, CsvFormat, read_csv, validate_csv
 
 log = logging.getLogger(__name__)
@@ -58,6 +61,22 @@ class Output:
         self.csv(df, table)
         return validate_csv(self.spark, self.path(table), df.columns)
 
+    def csv_per_table(
+        self, records: DataFrame, keep: Sequence[str], tables: Sequence[str] = ()
+    ) -> None:
+        """Write flattened records as a ';' CSV table per ``table_name``, or per one of ``tables``.
+
+        The columns of all tables are found in a single pass. The records are then read once per
+        table, so they should be kept, best in table order.
+        """
+        columns = storage.checkpoint(wide.filled_columns(records, by=["table_name"]))
+
+        def write(table: str) -> None:
+            belongs = F.col("table_name") == table
+            self.csv(wide.flat_table(records.where(belongs), keep, columns.where(belongs)), table)
+
+        run_each(self.spark, write, tables or wide.table_sizes(columns, "table_name"))
+
     def publish(self, df: DataFrame, table: str) -> DataFrame:
         """Create or replace a Parquet table in the current database, and save its DDL beside it."""
         return self._save_as_table(df, table, "parquet", {})

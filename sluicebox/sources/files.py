@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from sluicebox.functions.base import text_schema
 
 _MALFORMED = "_malformed_record"
 
@@ -53,11 +55,6 @@ QUOTE_ALL = CsvFormat(quoting="all")
 UNQUOTED = CsvFormat(quoting="none", single_line=True)
 
 
-def text_schema(names: Sequence[str]) -> StructType:
-    """A schema of nullable text columns."""
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 def read_csv(
     spark: SparkSession,
     path: str,

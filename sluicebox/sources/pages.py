@@ -25,9 +25,10 @@ from sluicebox.functions.cells import CELLS_TYPE
 from sluicebox.functions.flatten import Flattener, FlattenStyle
 from sluicebox.functions.json_text import json_parser
 from sluicebox.functions.text import matches
-from sluicebox.operators import documents
-from sluicebox.operators.columns import computed_once
+from sluicebox.operators import documents, relational
+from sluicebox.operators.columns import computed_once, other_columns
 from sluicebox.operators.documents import Members, Shape
+from sluicebox.operators.nested import explode_numbered
 from sluicebox.sources.files import read_whole_files
 from sluicebox.sources.tables import read_table, spread
 
@@ -164,11 +165,11 @@ def records(
 
     if style:
         opened = open_pages(flatten_pages(pages, envelopes), shape, envelopes)
-        pairs = explode_records(opened, F.arrays_zip("elements", "flat"), "record")
+        pairs = explode_numbered(opened, F.arrays_zip("elements", "flat"), "record")
         unzipped = {"cells": F.col("record.flat"), "record": F.col("record.elements")}
         rows = pairs.withColumns(unzipped).where(F.col("record").isNotNull())
     else:
-        rows = explode_records(open_pages(pages, shape, envelopes), "elements", "record")
+        rows = explode_numbered(open_pages(pages, shape, envelopes), "elements", "record")
     decoded = rows.withColumn("record", documents.decode_members(F.col("record"), shape))
     return decoded.drop("body", "elements", "flat")
 
@@ -237,18 +238,20 @@ def flatten_pages(pages: DataFrame, envelopes: Mapping[str, Envelope] = ENVELOPE
     return pages.withColumn("flat", flat)
 
 
-def explode_records(
-    df: DataFrame, elements: Column | str, name: str, pos: str = "pos"
-) -> DataFrame:
-    """One row per non-null element of a list, with its position from 1."""
-    # The outer form keeps Spark from adding a size filter that would compute the list again.
-    exploded = df.select("*", F.posexplode_outer(elements).alias(pos, name))
-    return exploded.where(F.col(name).isNotNull()).withColumn(pos, F.col(pos) + 1)
+def split_records(pages: DataFrame, endpoint: str, key: str = "id") -> DataFrame:
+    """One row per record and per object in its lists; see :mod:`sluicebox.operators.relational`."""
+    trees = map_records(
+        lambda envelope: relational.splitter(envelope.style, endpoint, key),
+        relational.TREE_TYPE,
+        envelopes_of(endpoint),
+    )
+    with_trees = explode_numbered(pages.withColumn("trees", trees), "trees", "tree")
+    return relational.table_rows(with_trees, keep=other_columns(pages, "body"))
 
 
 def flat_records(flattened_pages: DataFrame) -> DataFrame:
     """One row per record of :func:`flatten_pages`: the page's columns, ``pos`` and ``cells``."""
-    return explode_records(flattened_pages, "flat", "cells").drop("flat", "body")
+    return explode_numbered(flattened_pages, "flat", "cells").drop("flat", "body")
 
 
 def with_outcome(flattened_pages: DataFrame) -> DataFrame:

@@ -73,11 +73,13 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def spread(scan: DataFrame, row_id: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
+def spread(rows: DataFrame, row_id: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a small table's rows, ahead of costly per-row work.
 
-    A large table has more splits than the cluster has cores, and is not shuffled. Hashing
-    ``row_id`` spares the sort that a round-robin shuffle needs to be repeatable.
+    A large table has more splits than the cluster has cores, and is not shuffled. Name the ``scan``
+    if ``rows`` is more than a scan itself. Hashing the unique ``row_id`` spares the sort that a
+    round-robin shuffle needs to be repeatable.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, row_id) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, row_id) if splits < cores else rows

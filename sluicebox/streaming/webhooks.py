@@ -106,8 +106,9 @@ class DailyCountSink:
 def _first_deliveries(events: DataFrame, batch: DataFrame, stored: BatchTable) -> DataFrame:
     """Those of a batch's ``events`` that are not stored yet, each once.
 
-    A redelivery repeats its ``received_at``, so only stored files from the batch's own period are
-    read, however long the history is.
+    A redelivery repeats its ``received_at``, so Parquet's statistics skip the stored events
+    outside the batch's own period. Spark's streaming de-duplication would either keep every id as
+    state for ever or, with a watermark, drop late events.
     """
     if not stored.batches():
         return events.distinct()

@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark import SparkContext
 
 from sluicebox.jobs import all_jobs
 from sluicebox.operators import wide
@@ -13,9 +14,10 @@ JOBS = all_jobs()
 
 
 @pytest.fixture
-def plan_of(spark, capsys, settings):
-    """A function from a job's name to the plan of its result."""
+def plan_of(spark, capsys, settings, monkeypatch):
+    """A function from a job's name to the plan of its result, with a split for every core."""
     settings({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
 
     def explain(name: str) -> str:
         JOBS[name](spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").explain("formatted")
