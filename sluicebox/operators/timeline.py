@@ -1,4 +1,9 @@
-"""As-of matching of events to the moments at which someone asks about them."""
+"""As-of matching of events to the moments at which someone asks about them.
+
+A *probe*, such as a deal's closing, belongs to an *owner*; an owner is *linked* to some
+*addresses*; and *events* happen at addresses. A plain join would pair all probes of a busy owner
+with all events of a busy address, so busy links are matched on timelines instead.
+"""
 
 from __future__ import annotations
 
@@ -10,18 +15,17 @@ from sluicebox.operators.ranking import running
 from sluicebox.session import run_each
 from sluicebox.storage import materialize
 
+# A link is busy if its probes times its events exceed this. Both ways give the same result.
+QUIET_LINK_MATCHES = 1_000
+
 _OWNER = ["scope", "owner"]
 _ADDRESS = ["scope", "address"]
+_LINK = ["scope", "owner", "address"]
 
 
 def events_so_far(probes: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     """For each probe, count the events up to its time at any address of its owner; find the latest.
 
-    Joining probes to events would pair all probes of a busy owner with all events of a busy
-    address. Instead both are placed on timelines, one per owner and one per address, and read off
-    running aggregates. Over each link only the smaller side travels: the owner's probes visit the
-    address's timeline, or the address's events visit the owner's.
-
     The inputs should be stored tables. They are read more than once, and Spark splits the skewed
     partitions of a join only between plain scans.
 
@@ -31,43 +35,62 @@ def events_so_far(probes: DataFrame, links: DataFrame, events: DataFrame) -> Dat
         events: ``scope``, ``address``, a non-null ``at`` and a unique ``event``, which breaks ties.
 
     Returns:
-        ``probe``, ``events`` and ``latest``, which is null if there is no event.
+        ``probe``, ``events`` and ``latest``, for the probes that have any event.
     """
-    routes = materialize(_routes(probes, links, events))
-    visiting_probes = probes.join(routes.where("probes_travel"), _OWNER).drop("owner")
-    visiting_events = events.join(routes.where("NOT probes_travel"), _ADDRESS).drop("address")
-    # 'event' sorts before 'probe', so an event at the very time of a probe counts.
-    entries = union_tagged(
-        {
-            "event": events.unionByName(visiting_events, allowMissingColumns=True),
-            "probe": probes.unionByName(visiting_probes, allowMissingColumns=True),
-        },
-        "kind",
-    )
-    is_event = F.col("kind") == "event"
-    timelines = running(
-        entries.drop("probes_travel"),
-        keys=["scope", "owner", "address"],
-        order_by=["at", "kind", F.xxhash64("event", "probe")],
-        sums={"events": is_event.cast("int")},
-        maxima={"latest": F.when(is_event, F.struct("at", "event"))},
-    )
-    return (
-        timelines.where(~is_event)
-        .groupBy("probe")
-        .agg(F.sum("events").alias("events"), F.max("latest")["event"].alias("latest"))
+    sized = materialize(_with_sizes(probes, links, events))
+    is_busy = F.col("probes") > QUIET_LINK_MATCHES / F.col("events")
+    found = _match_by_join(probes, sized.where(~is_busy), events)
+    if not sized.where(is_busy).isEmpty():
+        found = found.unionByName(_match_on_timelines(probes, sized.where(is_busy), events))
+    return found.groupBy("probe").agg(
+        F.sum("events").alias("events"), F.max("latest")["event"].alias("latest")
     )
 
 
-def _routes(probes: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
-    """The links that have both probes and events, and which of the two is to travel."""
+def _with_sizes(probes: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
+    """The links that have both probes and events, with the number of each."""
     counts = [
         probes.groupBy(*_OWNER).agg(F.count("*").alias("probes")),
         events.groupBy(*_ADDRESS).agg(F.count("*").alias("events")),
     ]
     per_owner, per_address = run_each(links.sparkSession, materialize, counts)
+    return links.join(per_owner, _OWNER).join(per_address, _ADDRESS)
+
+
+def _match_by_join(probes: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     return (
-        links.join(per_owner, _OWNER)
-        .join(per_address, _ADDRESS)
-        .select(*links.columns, (F.col("probes") <= F.col("events")).alias("probes_travel"))
+        probes.withColumnRenamed("at", "asked_at")
+        .join(links.select(*_LINK), _OWNER)
+        .join(events, _ADDRESS)
+        .where(F.col("at") <= F.col("asked_at"))
+        .select("probe", F.lit(1).alias("events"), F.struct("at", "event").alias("latest"))
+    )
+
+
+def _match_on_timelines(probes: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
+    """Put probes and events in time order, and read the answers off running aggregates.
+
+    Over each link only the smaller side travels: the owner's probes visit the address's timeline,
+    or the address's events visit the owner's.
+    """
+    to_address = links.where(F.col("probes") <= F.col("events")).select(*_LINK)
+    to_owner = links.where(F.col("probes") > F.col("events")).select(*_LINK)
+    entries = union_tagged(
+        {
+            "event at home": events.join(to_address, _ADDRESS, "left_semi"),
+            "event visiting": events.join(to_owner, _ADDRESS).drop("address"),
+            "probe at home": probes.join(to_owner, _OWNER, "left_semi"),
+            "probe visiting": probes.join(to_address, _OWNER).drop("owner"),
+        },
+        "kind",
+    )
+    is_event = F.col("kind").startswith("event")
+    timelines = running(
+        entries,
+        keys=_LINK,
+        # An event at the very time of a probe counts. The hash lets a run of equal times be cut.
+        order_by=["at", ~is_event, F.xxhash64("event", "probe")],
+        sums={"events": is_event.cast("int")},
+        maxima={"latest": F.when(is_event, F.struct("at", "event"))},
     )
+    return timelines.where(~is_event & (F.col("events") > 0)).select("probe", "events", "latest")

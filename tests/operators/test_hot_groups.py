@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluicebox.operators import components
+from sluicebox.operators import components, timeline
 from sluicebox.operators.aggregates import join_in_order
 from sluicebox.operators.dedupe import keep_first, keep_last
 from sluicebox.operators.joins import lookup, salted_join
@@ -94,6 +94,31 @@ def test_components_of_long_chains_and_hubs(spark, monkeypatch):
     assert_rows(components.connected_components(graph, "scope", "a", "b"), expected)
 
 
+@pytest.mark.parametrize("quiet_matches", [0, 50, 10**6])
+def test_events_so_far_is_the_same_whichever_links_are_busy(spark, monkeypatch, quiet_matches):
+    monkeypatch.setattr(timeline, "QUIET_LINK_MATCHES", quiet_matches)
+    draw = random.Random(8)
+
+    def skewed_id():
+        return int(draw.paretovariate(0.7))
+
+    probes, events = ([("s", skewed_id(), draw.randrange(9), n) for n in range(200)] for _ in "pe")
+    links = {("s", skewed_id(), skewed_id()) for _ in range(120)}
+    expected = []
+    for scope, owner, asked_at, probe in probes:
+        linked = [
+            (at, event) for _, address, at, event in events if (scope, owner, address) in links
+        ]
+        if earlier := [entry for entry in linked if entry[0] <= asked_at]:
+            expected.append((probe, len(earlier), max(earlier)[1]))
+    result = events_so_far(
+        spark.createDataFrame(probes, ["scope", "owner", "at", "probe"]),
+        spark.createDataFrame(sorted(links), ["scope", "owner", "address"]),
+        spark.createDataFrame(events, ["scope", "address", "at", "event"]),
+    )
+    assert_rows(result, expected)
+
+
 def test_events_so_far_never_pairs_a_busy_owner_with_a_busy_address(spark):
     size, number = 20_000, F.col("id")
     hot_or_own = F.when(number < size, 0).otherwise(number)
