@@ -94,16 +94,13 @@ def round_long_decimal(text: ColumnLike) -> Column:
     The rounding works on the digits themselves, so it is exact at any length.
     """
     kept_digits = rf"[0-9]+\.[0-9]{{{KEPT_DECIMALS}}}"
-    kept = F.concat(F.lit("0"), F.regexp_extract(text, kept_digits, 0))
-    carry = r"[0-8][9.]*\z"
-    raised = F.concat(
-        F.regexp_replace(kept, carry, ""),
-        F.translate(F.regexp_extract(kept, carry, 0), "0123456789", "1234567890"),
-    )
-    rounded = F.when(F.rlike(text, F.lit(kept_digits + "[5-9]")), raised).otherwise(kept)
-    shortest = F.regexp_replace(rounded, r"\A0+(?=[0-9])|\.?0+\z", "")
-    signed = F.regexp_replace(F.concat(F.regexp_extract(text, "-", 0), shortest), r"\A-0\z", "0")
-    return F.when(is_long_decimal(text), signed).otherwise(as_column(text))
+    kept = F.regexp_extract(text, kept_digits, 0)
+    rounds_up = F.rlike(text, F.lit(kept_digits + "[5-9]"))
+    rounded = F.when(rounds_up, _raise_last_digit(kept)).otherwise(kept)
+    surplus_zeros = r"\A0+(?=[0-9])|\.?0+\z"
+    signed = F.concat(F.regexp_extract(text, "-", 0), F.regexp_replace(rounded, surplus_zeros, ""))
+    plain = F.regexp_replace(signed, r"\A-0\z", "0")
+    return F.when(is_long_decimal(text), plain).otherwise(as_column(text))
 
 
 def decimal_text(number: ColumnLike) -> Column:
@@ -135,3 +132,10 @@ def _cast_if(text: ColumnLike, pattern: str, data_type: str) -> Column:
 
 def _digits_and_marks(text: ColumnLike) -> Column:
     return F.regexp_replace(text, "[^0-9.,]+", "")
+
+
+def _raise_last_digit(digits: Column) -> Column:
+    """Add one in the last place: final nines turn to 0, and the digit before them goes up."""
+    padded, affected = F.concat(F.lit("0"), digits), r"[0-8][9.]*\z"
+    raised = F.translate(F.regexp_extract(padded, affected, 0), "0123456789", "1234567890")
+    return F.concat(F.regexp_replace(padded, affected, ""), raised)

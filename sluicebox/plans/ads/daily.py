@@ -6,20 +6,22 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluicebox.operators.calendars import days_between, missing_days
 from sluicebox.operators.columns import union_tagged
-from sluicebox.plans.ads.social import daily_ad_rows
+from sluicebox.plans.ads.social import DAILY_TABLE_TYPES, daily_ad_rows
 from sluicebox.sinks.incremental import DailyTable
 from sluicebox.sinks.output import Output, gold_name
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.tables import read_table
 
 FIRST_AD_DAY = date(2025, 1, 1)
+DEFAULT_TODAY = date(2025, 4, 3)
 
 
 def ad_day_backlog(
-    spark: SparkSession, data_dir: str, start: date = FIRST_AD_DAY, today: date = date(2025, 4, 3)
+    spark: SparkSession, data_dir: str, start: date = FIRST_AD_DAY, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """List the days from ``start`` through yesterday on which an ad account has no row yet.
 
@@ -33,6 +35,23 @@ def ad_day_backlog(
     return missing_days(days, ["channel", "account_id"], "pending_date", start, yesterday)
 
 
+def ad_daily_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = FIRST_AD_DAY,
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Add the days through yesterday that the daily ads table lacks, and publish its gold copy.
+
+    This is the job to schedule. A finished day is never written again, and a half-written one is
+    not finished. Returns the table's rows and spend per day and account.
+    """
+    ads = DailyAds(Output.open(spark, output_dir), CodeBook.read(spark, data_dir))
+    ads.load(read_table(spark, data_dir, "ad_insights"), start, today - timedelta(1))
+    return _totals(ads.publish())
+
+
 def ad_incremental_restart(
     spark: SparkSession,
     data_dir: str,
@@ -41,26 +60,48 @@ def ad_incremental_restart(
     first_run_through: date = date(2025, 2, 14),
     through: date = date(2025, 3, 31),
 ) -> DataFrame:
-    """Fill the daily ads table in two runs, publish it, and sum it up per day and account.
+    """Rebuild the daily ads table as two successive runs would have left it, and publish it.
 
     The first run works as of the moment the first row after ``first_run_through`` arrived; the
     second sees everything but leaves finished days alone, so rows that came late for them stay out.
     Calling this again on the same ``output_dir`` finishes an interrupted load and otherwise changes
-    nothing.
+    nothing. Returns the table's rows and spend per day and account.
     """
-    out = Output.open(spark, output_dir)
-    insights, codes = read_table(spark, data_dir, "ad_insights"), CodeBook.read(spark, data_dir)
+    insights = read_table(spark, data_dir, "ad_insights")
     later_days = insights.where(F.col("date_start") > first_run_through)
     (cutoff,) = later_days.agg(F.min("row_seq")).first()
     early = insights if cutoff is None else insights.where(F.col("row_seq") < cutoff)
 
-    table = DailyTable(spark, out.path("ads_daily"), "date_start")
-    for run_no, arrived, last_day in [(1, early, first_run_through), (2, insights, through)]:
-        rows = daily_ad_rows(arrived, codes).withColumn("run_no", F.lit(run_no))
-        failed = table.load(rows, days_between(start, last_day))
-        out.report("ads_daily", success=not failed, run_no=run_no, failed_days=failed)
-    return (
-        out.publish(table.read(rows.schema), gold_name("ads", "daily"))
-        .groupBy("date_start", "account_id", "run_no")
-        .agg(F.sum("source_rows").alias("source_rows"), F.sum("totalcost").alias("totalcost"))
+    ads = DailyAds(Output.open(spark, output_dir), CodeBook.read(spark, data_dir))
+    ads.load(early, start, first_run_through, run_no=1)
+    ads.load(insights, start, through, run_no=2)
+    return _totals(ads.publish("daily_rebuilt"))
+
+
+class DailyAds:
+    """The typed ads table ``ads_daily``, with a partition per day and the run that loaded it."""
+
+    def __init__(self, out: Output, codes: CodeBook):
+        self._out, self._codes = out, codes
+        self._table = DailyTable(out.spark, out.path("ads_daily"), "date_start")
+
+    def load(
+        self, insights: DataFrame, start: date, through: date, run_no: int | None = None
+    ) -> None:
+        """Load the period's days that are not done. Runs are numbered from 1 unless told."""
+        run_no = run_no or self._table.runs() + 1
+        rows = daily_ad_rows(insights, self._codes).withColumn("run_no", F.lit(run_no))
+        failed = self._table.load(rows, days_between(start, through))
+        self._out.report("ads_daily", success=not failed, run_no=run_no, failed_days=failed)
+
+    def publish(self, table: str = "daily") -> DataFrame:
+        """Replace a gold table with all finished days."""
+        types = {**DAILY_TABLE_TYPES, "run_no": "int"}
+        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+        return self._out.publish(self._table.read(schema), gold_name("ads", table))
+
+
+def _totals(gold: DataFrame) -> DataFrame:
+    return gold.groupBy("date_start", "account_id", "run_no").agg(
+        F.sum("source_rows").alias("source_rows"), F.sum("totalcost").alias("totalcost")
     )

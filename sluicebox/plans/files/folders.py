@@ -106,7 +106,8 @@ def csv_autodetect_load(
     files = delimited.read_folder(spark, data_dir, folder)
     names = _in_header_order(_header_names(files))
     out.csv(wide.widen(delimited.named_records(files), "values", names), folder)
-    return out.publish(read_csv(spark, out.path(folder), detect_types=True), raw_name(tool, folder))
+    detected = read_csv(spark, out.path(folder), detect_types=True)
+    return out.publish(detected, raw_name(tool, f"{folder}_detected"))
 
 
 def landed_schema_inference(

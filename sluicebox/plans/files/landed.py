@@ -46,7 +46,7 @@ def tolerant_typed_load(
     folder: str = "recebimentos",
     types: Mapping[str, str] = RECEIPT_TYPES,
 ) -> DataFrame:
-    """Load a folder's files against a declared schema, by position, and replace the raw table.
+    """Load a folder's files against a declared schema, by position, as a typed raw table.
 
     Short records are padded. A record that is too long or has a field of the wrong type is set
     aside in ``bad_records``. A file with more than ten of those loads nothing, and is listed in
@@ -66,7 +66,8 @@ def tolerant_typed_load(
         over_budget = bad.groupBy("file_id").count().where(F.col("count") > BAD_RECORD_BUDGET)
         refused = out.table(over_budget, "refused_files")
         good = checked.where(F.col("bad_fields").isNull()).drop("bad_fields")
-        return out.publish(good.join(refused, "file_id", "left_anti"), raw_name(tool, folder))
+        loaded = good.join(refused, "file_id", "left_anti")
+        return out.publish(loaded, raw_name(tool, f"{folder}_typed"))
 
 
 def database_dump_to_csv(

@@ -130,6 +130,10 @@ class DailyTable:
         """The days that were loaded completely."""
         return set(map(date.fromisoformat, re.findall(ISO_DATE, "\n".join(self._ledger()))))
 
+    def runs(self) -> int:
+        """How many runs have loaded days."""
+        return len(self._ledger())
+
     def load(self, rows: DataFrame, days: Iterable[date]) -> list[date]:
         """Write those of ``days`` that are not done yet, and return the ones that failed."""
         pending = sorted(set(days) - self.done_days())
@@ -138,7 +142,7 @@ class DailyTable:
         wanted = rows.where(self._is_one_of(pending))
         failed = replace_partitions(wanted, self.path, self.day_column, self.csv)
         entry = "\n".join(day.isoformat() for day in pending if day not in failed)
-        storage.write_text(self.spark, f"{self.path}/_ledger/run-{len(self._ledger()) + 1}", entry)
+        storage.write_text(self.spark, f"{self.path}/_ledger/run-{self.runs() + 1}", entry)
         return failed
 
     def read(self, schema: StructType) -> DataFrame:

@@ -20,6 +20,7 @@ from sluicebox.functions.text import is_filled
 from sluicebox.operators.columns import computed_once
 from sluicebox.sources.tables import read_table, spread
 
+# What stands between a field's quotes. Nothing here backtracks, so any length is safe.
 _QUOTED_BODY = '(?>[^"]*)(?:""[^"]*)*+'
 
 
@@ -38,9 +39,11 @@ class Layout:
 
     @property
     def _mark(self) -> str:
+        """The delimiter as it is written in a regular expression."""
         return rf"\x{{{ord(self.delimiter):x}}}"
 
     def _lines(self, content: Column) -> Column:
+        """The text of each record. Only a file with quotes needs more than a split."""
         plain = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
         if not self.quoted:
             return plain
@@ -50,6 +53,7 @@ class Layout:
         return F.when(content.contains('"'), with_quotes).otherwise(plain)
 
     def _fields(self, line: Column) -> Column:
+        """A record's fields, unquoted."""
         # Java splits at an escaped punctuation mark without starting its regular expression engine.
         plain = F.split(line, self._mark if self.delimiter.isalnum() else "\\" + self.delimiter)
         if not self.quoted:

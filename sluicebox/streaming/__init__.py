@@ -4,4 +4,6 @@ Each job is a *sink*, called with every micro-batch and its number, plus a reade
 has stored. Spark may deliver a batch again after a stop; the sinks store by batch number, so the
 repeat changes nothing. All state lies in tables on shared storage, and no watermark ever drops a
 late row.
+
+A job returns once it has caught up. Given an interval as ``every``, it keeps running instead.
 """

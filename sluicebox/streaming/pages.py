@@ -12,7 +12,7 @@ from sluicebox.sinks.incremental import BatchTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
 from sluicebox.sources.tables import spread, stream_table
-from sluicebox.streaming.runner import catch_up
+from sluicebox.streaming import runner
 
 # The destinations besides the endpoints' own.
 QUARANTINE = "quarantine"
@@ -24,7 +24,7 @@ _SCHEMA = """
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
 ) -> DataFrame:
     """Flatten newly landed pages into their endpoint's records, and quarantine the bad pages.
 
@@ -32,7 +32,8 @@ def stream_page_ingest(
     """
     out = Output.open(spark, output_dir)
     sink = PageSink(out)
-    catch_up(stream_table(spark, data_dir, "api_pages"), sink, out.path("pages_progress"))
+    stream = stream_table(spark, data_dir, "api_pages")
+    runner.run(stream, sink, out.path("pages_progress"), every)
     return sink.read()
 
 

@@ -10,7 +10,7 @@ from sluicebox.plans.properties.merge import property_entries
 from sluicebox.sinks.incremental import MergedTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import stream_table
-from sluicebox.streaming.runner import catch_up
+from sluicebox.streaming import runner
 
 _SCHEMA = """
     object_id bigint, property_name string, property_value string, row_seq bigint,
@@ -18,7 +18,7 @@ _SCHEMA = """
 
 
 def stream_property_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
 ) -> DataFrame:
     """Keep the current value of each deal's properties in the table ``properties``.
 
@@ -26,7 +26,8 @@ def stream_property_upsert(
     """
     out = Output.open(spark, output_dir)
     sink = PropertySink(out)
-    catch_up(stream_table(spark, data_dir, "deal_fragments"), sink, out.path("properties_progress"))
+    stream = stream_table(spark, data_dir, "deal_fragments")
+    runner.run(stream, sink, out.path("properties_progress"), every)
     return sink.read()
 
 

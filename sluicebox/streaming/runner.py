@@ -10,15 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 Sink = Callable[[DataFrame, int], None]
 
 
-def start(
-    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Feed ``sink`` at an interval such as '1 minute', or without one until it has caught up."""
+def start(stream: DataFrame, sink: Sink, progress: str, every: str = "") -> StreamingQuery:
+    """Feed ``sink`` what has landed since the state recorded in the folder ``progress``.
+
+    With an interval such as '15 minutes' the query keeps running; without one it ends once it has
+    caught up.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()
 
 
-def catch_up(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
-    """Process everything that has landed since the progress recorded in ``checkpoint``."""
-    start(stream, sink, checkpoint).awaitTermination()
+def run(stream: DataFrame, sink: Sink, progress: str, every: str = "") -> None:
+    """:func:`start` the query and wait until it ends."""
+    start(stream, sink, progress, every).awaitTermination()

@@ -12,7 +12,7 @@ from sluicebox.plans.webhooks.events import event_day, is_late
 from sluicebox.sinks.incremental import BatchTable, MergedTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import stream_table
-from sluicebox.streaming.runner import catch_up
+from sluicebox.streaming import runner
 
 _PAYLOAD = {"lead": {"name": STRING, "score": NUMBER}, "conversions": [{"form": STRING}]}
 _HEADER = ["event_id", "tenant", "event_type", "occurred_at", "received_at"]
@@ -27,7 +27,7 @@ _COUNT_SCHEMA = """
 
 
 def stream_webhook_dedupe(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
 ) -> DataFrame:
     """Store each queued event once, however late its redelivery, with its main payload fields.
 
@@ -35,12 +35,13 @@ def stream_webhook_dedupe(
     """
     out = Output.open(spark, output_dir)
     sink = EventSink(out)
-    catch_up(stream_table(spark, data_dir, "webhook_events"), sink, out.path("events_progress"))
+    stream = stream_table(spark, data_dir, "webhook_events")
+    runner.run(stream, sink, out.path("events_progress"), every)
     return sink.read().drop("received_at")
 
 
 def stream_daily_lead_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str = ""
 ) -> DataFrame:
     """Keep daily event counts per tenant and type current; a late event revises its own day.
 
@@ -49,7 +50,7 @@ def stream_daily_lead_counts(
     out = Output.open(spark, output_dir)
     sink = DailyCountSink(out)
     stream = stream_table(spark, data_dir, "webhook_events").select(*_HEADER)
-    catch_up(stream, sink, out.path("daily_counts_progress"))
+    runner.run(stream, sink, out.path("daily_counts_progress"), every)
     return sink.read()
 
 

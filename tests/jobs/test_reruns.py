@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from sluicebox.plans.ads.daily import ad_incremental_restart
+from sluicebox.plans.ads.daily import ad_daily_load, ad_incremental_restart
 from sluicebox.plans.ads.search import search_keyword_daily
 from sluicebox.plans.deals.versions import deal_snapshot_upsert
 from sluicebox.plans.endpoints import source_run
@@ -63,6 +63,20 @@ def test_deals_without_id_are_set_aside_once(spark, tmp_path):
     assert_rows(set_aside.select("row_seq"), [(n,) for n in range(0, 41, 2)])
 
 
+def test_a_daily_load_adds_only_new_days_and_counts_its_runs(spark, tmp_path):
+    def insight(day):
+        audience = {"account_id": 1, "ad_id": 1, "age": "18-24", "gender": "f"}
+        return {**audience, "date_start": date(2025, 1, day)}
+
+    land(tmp_path, "crm_lookups", [])
+    for days, today in [([1, 3], 3), ([1, 2, 3], 4)]:
+        land(tmp_path, "ad_insights", [insight(day) for day in days])
+        output = str(tmp_path / "out")
+        totals = ad_daily_load(spark, str(tmp_path), output, today=date(2025, 1, today))
+    expected = [(date(2025, 1, 1), 1, 1), (date(2025, 1, 3), 2, 2)]
+    assert_rows(totals.select("date_start", "run_no", "source_rows"), expected)
+
+
 def test_an_exported_day_is_not_written_again(spark, tmp_path):
     def campaign(row_seq, day):
         return {

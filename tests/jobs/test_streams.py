@@ -5,8 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from sluicebox.sinks.incremental import BatchTable
 from sluicebox.sinks.output import Output
+from sluicebox.sources.tables import stream_table
+from sluicebox.streaming import runner
 from sluicebox.streaming.pages import PageSink, stream_page_ingest
-from sluicebox.streaming.properties import stream_property_upsert
+from sluicebox.streaming.properties import PropertySink, stream_property_upsert
 from sluicebox.streaming.webhooks import stream_daily_lead_counts, stream_webhook_dedupe
 from tests.support import plain
 from tests.support.awkward import Builder
@@ -77,3 +79,22 @@ def test_batches_and_stops_do_not_matter(spark, tmp_path, job, table):
     in_one_go = rows_of(job(spark, landed))
     for _ in range(2):
         assert_rows(job(spark, landed, output), in_one_go)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    def land_amount(row_seq, amount):
+        props = [{"name": "amount", "value": amount}]
+        land(tmp_path, "deal_fragments", [{"row_seq": row_seq, "object_id": 1, "props": props}])
+
+    land_amount(2, "first")
+    sink = PropertySink(Output(spark, str(tmp_path / "out")))
+    stream = stream_table(spark, str(tmp_path), "deal_fragments")
+    query = runner.start(stream, sink, str(tmp_path / "progress"), every="1 second")
+    try:
+        for row_seq, amount, current in [(3, "newer", "newer"), (1, "stale", "newer")]:
+            query.processAllAvailable()
+            land_amount(row_seq, amount)
+            query.processAllAvailable()
+            assert_rows(sink.read().select("property_value"), [(current,)])
+    finally:
+        query.stop()

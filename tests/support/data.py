@@ -46,7 +46,10 @@ def land(folder: Path, table: str, rows: list[dict], columns: list[str] | None =
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     part = target / f"part-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), part)
+    # Spark skips hidden files, so a running stream never sees this one half-written.
+    unfinished = target / ".landing"
+    pq.write_table(pa.Table.from_pylist(rows, schema), unfinished)
+    unfinished.rename(part)
 
 
 def csv_files(table: Path, delimiter: str = ";") -> list[list[list[str]]]:
