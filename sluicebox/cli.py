@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from sluicebox.jobs import all_jobs, summary
+from sluicebox.landing import land_files, land_pages
 from sluicebox.session import build_session
 from sluicebox.sinks.output import Output
 
@@ -44,7 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="sluicebox", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    landing = [(step.__name__, step) for step in (land_pages, land_files)]
+    for name, job in [*landing, *sorted(all_jobs().items())]:
         command = commands.add_parser(
             name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job)
         )
@@ -53,18 +55,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", help="folder for the tables and reports")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    default=parameter.default,
-                    help="default: %(default)s",
-                    **_how_to_read(parameter.default),
-                )
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, **_option(parameter.default))
     return parser
 
 
-def _how_to_read(default: object) -> dict[str, object]:
+def _option(default: object) -> dict[str, object]:
+    """How to read a parameter, going by the type of its default."""
+    if default is inspect.Parameter.empty:
+        return {"required": True}
+    option = {"default": default, "help": "default: %(default)s"}
     if isinstance(default, tuple):
-        return {"nargs": "+"}
+        return option | {"nargs": "+"}
     if isinstance(default, Mapping):
-        return {"type": json.loads, "metavar": "JSON"}
-    return {"type": date.fromisoformat if isinstance(default, date) else type(default)}
+        return option | {"type": json.loads, "metavar": "JSON"}
+    return option | {"type": date.fromisoformat if isinstance(default, date) else type(default)}

@@ -118,7 +118,8 @@ def landed_schema_inference(
     Writes ``column_types``, from which a folder's declared schema can be taken.
     """
     files = delimited.parse_files(spread(read_table(spark, data_dir, "landed_files"), "file_id"))
-    types = infer_types(delimited.named_cells(files), by=["folder"]).drop("pattern")
+    cells = delimited.named_columns(files).withColumn("cell", F.explode("values"))
+    types = infer_types(cells, by=["folder"]).drop("pattern")
     return Output.open(spark, output_dir).table(types, "column_types")
 
 
@@ -133,16 +134,25 @@ def _in_header_order(names: DataFrame) -> list[str]:
 
 
 def _filled_columns(files: DataFrame) -> DataFrame:
-    contents = (
-        delimited.named_cells(files)
-        .where(is_filled("cell"))
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("filled"),
-            F.min("cell").alias("min_text"),
-            F.max("cell").alias("max_text"),
-            F.count_if(matches("cell", WHOLE_DECIMAL)).alias("whole"),
+    """Sum up each file's columns within its row first, which spares sorting all the cells."""
+    filled = F.col("filled_values")
+    whole = F.filter(filled, lambda text: matches(text, WHOLE_DECIMAL))
+    per_file = (
+        delimited.named_columns(files)
+        .withColumn("filled_values", F.filter("values", is_filled))
+        .select(
+            "column_name",
+            F.array_size(filled).alias("filled"),
+            F.array_min(filled).alias("min_text"),
+            F.array_max(filled).alias("max_text"),
+            F.array_size(whole).alias("whole"),
         )
     )
-    headers = delimited.header_names(files).groupBy("column_name")
-    return contents.join(headers.agg(F.count("*").alias("file_count")), "column_name")
+    columns = per_file.groupBy("column_name").agg(
+        F.count("*").alias("file_count"),
+        F.sum("filled").alias("filled"),
+        F.min("min_text").alias("min_text"),
+        F.max("max_text").alias("max_text"),
+        F.sum("whole").alias("whole"),
+    )
+    return columns.where(F.col("filled") > 0)

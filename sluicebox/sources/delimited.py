@@ -118,19 +118,29 @@ def named_records(parsed: DataFrame) -> DataFrame:
 
     The first of a repeated name wins, missing fields are null and surplus fields are ignored.
     """
-    names = F.array_distinct(header())
-    positions = F.transform(names, lambda name: (F.array_position(header(), name) - 1).cast("int"))
-    lines = data_records(parsed.withColumns({"_names": names, "_positions": positions}))
+    lines = data_records(_with_header(parsed))
     fields = F.transform("_positions", lambda position: F.get("fields", position))
     values = F.map_from_arrays("_names", fields)
     return lines.withColumn("values", values).drop("_names", "_positions", "fields")
 
 
-def named_cells(parsed: DataFrame) -> DataFrame:
-    """One row per entry of :func:`named_records`: ``folder``, ``column_name`` and ``cell``."""
-    # No map is empty. The outer form keeps Spark from building each again just to check that.
-    entry = F.explode_outer("values").alias("column_name", "cell")
-    return named_records(parsed).select("folder", entry)
+def named_columns(parsed: DataFrame) -> DataFrame:
+    """:func:`named_records` turned around: a row per file and ``column_name``, with ``values``."""
+    body = F.slice("records", 2, F.array_size("records"))
+
+    def column(name: Column, position: Column) -> Column:
+        values = F.transform(body, lambda fields: F.get(fields, position))
+        return F.struct(name.alias("column_name"), values.alias("values"))
+
+    columns = F.inline(F.zip_with("_names", "_positions", column))
+    return _with_header(parsed).select("file_id", "folder", columns)
+
+
+def _with_header(parsed: DataFrame) -> DataFrame:
+    """Add the header's distinct ``_names``, and the ``_positions`` at which they first stand."""
+    names = F.array_distinct(header())
+    positions = F.transform(names, lambda name: (F.array_position(header(), name) - 1).cast("int"))
+    return parsed.withColumns({"_names": names, "_positions": positions})
 
 
 def _unquote(field: Column) -> Column:

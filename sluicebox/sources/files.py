@@ -99,4 +99,5 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
         F.split_part(location, F.lit("/"), F.lit(-2)).alias("folder"),
         F.split_part(location, F.lit("/"), F.lit(-1)).alias("file_name"),
         F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
     )

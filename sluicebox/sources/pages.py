@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays, names
-from sluicebox.functions.base import first_match
+from sluicebox.functions.base import first_match, or_else
 from sluicebox.functions.batches import map_rows
 from sluicebox.functions.cells import CELLS_TYPE
 from sluicebox.functions.flatten import Flattener, FlattenStyle
 from sluicebox.functions.json_text import json_parser
-from sluicebox.functions.text import matches
+from sluicebox.functions.text import empty_to_null, matches
 from sluicebox.operators import documents, relational
 from sluicebox.operators.columns import computed_once, other_columns
 from sluicebox.operators.documents import Members, Shape
@@ -39,6 +39,8 @@ WHOLE_BODY = ""
 SNAKE_CASE = FlattenStyle(key=names.snake_key, single_line=True)
 PASCAL_CASE = replace(SNAKE_CASE, key=names.pascal_name)
 
+_PAGE_FILE_NAME = r"(?:(.+)_)?page_([0-9]+)\.json\z"
+
 
 @dataclass(frozen=True)
 class Envelope:
@@ -124,12 +126,19 @@ def read_pages(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Responses saved as files below ``path``, one folder per endpoint, in the form of pages.
 
-    Only successful responses are expected to have been saved.
+    A file's name gives its page number and any parent id, as in 'sub_7_page_2.json'. Only
+    successful responses are expected to have been saved.
     """
+    parent_id, page_no = (
+        empty_to_null(F.regexp_extract("file_name", _PAGE_FILE_NAME, group)) for group in (1, 2)
+    )
     return read_whole_files(spark, path).select(
         F.col("file_id").alias("page_id"),
         F.col("folder").alias("endpoint"),
         "file_name",
+        parent_id.alias("parent_id"),
+        or_else(page_no.try_cast("int"), 1).alias("page_no"),
+        F.col("modified_at").alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
         F.col("content").alias("body"),
     )

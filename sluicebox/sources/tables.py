@@ -56,11 +56,16 @@ SCHEMAS = {
 BYTES_PER_TRIGGER = 64 * 2**30
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a landed table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a landed table. Every job starts here, so this is where its session is configured."""
     configure(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(

@@ -5,7 +5,8 @@ from dataclasses import replace
 import pytest
 
 from sluicebox.functions.flatten import Flattener, FlattenStyle
-from sluicebox.functions.json_text import json_parser
+from sluicebox.functions.json_text import json_parser, literal_to_json
+from tests.support.compare import assert_maps
 
 RECORD = """
     {"Id": 1.50, "tags": ["a"], "items": [{"N": true}], "none": [], "void": {}, "x": {"y": null}}"""
@@ -78,3 +79,9 @@ def test_anything_but_a_json_object_gives_nothing(text):
 def test_an_unknown_list_mode_is_refused():
     with pytest.raises(ValueError, match="lists must be"):
         replace(FlattenStyle(), lists="rows")
+
+
+def test_python_literals_become_json_and_are_never_run(spark):
+    unchanged = [None, '{"a": "\\/"}', "{'a': 1", "{'a': print(1)}"]
+    cases = {"{'a': None, 'b': 'None'}": '{"a": null, "b": "None"}'}
+    assert_maps(spark, literal_to_json, cases | dict(zip(unchanged, unchanged)))

@@ -58,6 +58,11 @@ def test_doubles_round_as_they_print(spark):
     assert_maps(spark, numbers.percent_text, percents, "double")
 
 
+def test_doubles_are_written_without_an_exponent(spark):
+    cases = {1.5e10: "15000000000", 1e-6: "0.000001", 0.0: "0", -2.5: "-2.5", None: None}
+    assert_maps(spark, numbers.decimal_text, cases, "double")
+
+
 def test_micros_round_half_away_from_zero(spark):
     cases = {5_000: Decimal("0.01"), -5_000: Decimal("-0.01"), 4_999: 0, None: 0}
     assert_maps(spark, numbers.micros_to_currency, cases, "bigint")

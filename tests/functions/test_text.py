@@ -11,6 +11,14 @@ from tests.support.plain import SPACES
 
 CASES = [
     (text.trim, {None: None, "": "", " \t": "", "\xa0a b\n": "a b", "\x1fa": "\x1fa", " 🙂": "🙂"}),
+    (
+        lambda _: text.trim_cell("value"),
+        {None: None, "": "", "a": "a", "~a": "~a", "é\xa0": "é", " a": "a", "a b\n": "a b"},
+    ),
+    (
+        partial(text.is_one_of, words=["não", ""]),
+        {"não": True, "": True, "nãos": False, None: None},
+    ),
     (text.is_filled, {None: False, "": False, "\x85 ": False, "\x00": True, " a": True}),
     (text.words_to_null, {"null": None, "NULL": None, "Null": None, "NA": None, " null": " null"}),
     (text.line_breaks_to_spaces, {"a\r\nb\nc\rd": "a b c d", "a\n\nb": "a  b", None: None}),

@@ -79,6 +79,7 @@ def test_null_keys_are_dropped_or_kept_as_one(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), ("a", None), ("a", 3)], "key string, seq int")
     assert_rows(keep_first(df, ["key"], ["seq"]), [("a", None)])
     assert_rows(keep_last(df, ["key"], ["seq"], null_is_key=True), [(None, 2), ("a", 3)])
+    assert_rows(keep_last(df, ["key"], ["seq"], count_as="rows"), [("a", 3, 2)])
 
 
 def test_components_of_long_chains_and_hubs(spark, monkeypatch):
