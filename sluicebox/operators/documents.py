@@ -57,6 +57,7 @@ Shape = dict | list | Members | OneOrMany | Given | Reader
 
 _STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*:)"
+_COLON = r"[ \t\r\n]*:[ \t\r\n]*"
 _END_MARK = "end of document"
 
 
@@ -134,7 +135,7 @@ def _quote_numbers(text: ColumnLike, shape: Shape) -> Column:
     if None in text_keys:
         return F.regexp_replace(text, rf'\G((?:[^"0-9-]+|{_STRING})*+)({_NUMBER})', '$1"$2"')
     keys = "|".join(map(re.escape, sorted(text_keys)))
-    return F.regexp_replace(text, rf'"({keys})"\s*:\s*({_NUMBER})', '"$1":"$2"')
+    return F.regexp_replace(text, f'"({keys})"{_COLON}({_NUMBER})', '"$1":"$2"')
 
 
 def _leaves(shape: Shape, key: str | None = None) -> Iterator[tuple[str | None, Reader]]:

@@ -107,6 +107,5 @@ def test_validity_agrees_with_a_strict_parser(spark, shape):
     df = spark.createDataFrame([(text,) for text in texts], "text string")
     df = with_document(df, "parsed", "text", shape)
     verdicts = df.select("text", df.parsed.isNotNull()).collect()
-    assert [
-        text for text, valid in verdicts if valid == (plain.parse_json(text) is plain.INVALID)
-    ] == []
+    strict = {text: plain.parse_json(text) is not plain.INVALID for text in texts}
+    assert [text for text, accepted in verdicts if accepted != strict[text]] == []
