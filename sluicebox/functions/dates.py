@@ -49,7 +49,12 @@ def iso_timestamp(text: ColumnLike) -> Column:
     """A year-first timestamp as an instant, in UTC unless it names a zone; else null."""
     with_seconds = F.regexp_replace(text, r"\A(.{11}[0-9]+:[0-9]{2})(?!:)", "$1:00")
     with_zone = F.regexp_replace(with_seconds, r"\A.{11}[0-9:.]+\z", "$0Z")
-    return F.when(matches(text, f"(?!0000){ISO_TIMESTAMP}"), with_zone.try_cast("timestamp"))
+    # The first case is what repair leaves of nearly all values, and it needs no rewriting.
+    complete = (
+        F.when(matches(text, f"(?!0000){ISO_DATE} {ANY_CLOCK}"), F.concat(text, F.lit("Z")))
+        .when(matches(text, f"(?!0000){ISO_TIMESTAMP}"), with_zone)
+    )
+    return complete.try_cast("timestamp")
 
 
 def zoned_timestamp(text: ColumnLike) -> Column:
@@ -146,4 +151,5 @@ def unpadded_date(date: ColumnLike) -> Column:
 def _year_first(text: Column, day_first: bool) -> Column:
     order = "$3-$2-$1" if day_first else "$3-$1-$2"
     reordered = F.regexp_replace(text, r"\A([0-9]+)/([0-9]+)/([0-9]+)", order)
-    return F.regexp_replace(reordered, r"\b[0-9]\b", "0$0")
+    is_padded = F.octet_length(text).isin(len("DD/MM/YYYY"), len("DD/MM/YYYY HH:MM:SS"))
+    return F.when(is_padded, reordered).otherwise(F.regexp_replace(reordered, r"\b[0-9]\b", "0$0"))

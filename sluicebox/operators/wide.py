@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
-from sluicebox.functions.base import ColumnLike, named, text_schema
+from sluicebox.functions.base import ColumnLike, as_column, named, text_schema
 from sluicebox.functions.names import NameRule, distinct_names
 from sluicebox.functions.text import is_filled
 
@@ -20,6 +20,8 @@ from sluicebox.functions.text import is_filled
 MAX_COLUMNS = 10_000
 OVERFLOW_COLUMN = "_other_columns"
 MAX_TABLES = 10_000
+# Each lookup scans the map, so beyond this many columns one cast of the whole map is faster.
+MAX_LOOKUPS = 16
 
 
 def collect_columns(ordered: DataFrame) -> list[Row]:
@@ -64,16 +66,18 @@ def widen(
     Columns are called ``label(name)``, with a suffix where a table could not tell them apart. With
     more than ``limit`` names, or no column at all, OVERFLOW_COLUMN holds the remaining entries.
     """
-    shown = list(names[:limit])
+    shown, entries = list(names[:limit]), F.col("_entries")
     columns, labels = list(map(named, keep)), list(map(label, shown))
-    if shown:
-        # One cast fills all columns, where a lookup per column would scan the map each time.
-        row = F.to_variant_object(values).cast(text_schema(shown))
+    if len(shown) <= MAX_LOOKUPS:
+        columns += [entries[name] for name in shown]
+    else:
+        row = F.to_variant_object(entries).cast(text_schema(shown))
         columns.append(F.inline(F.array(row)))
     if len(names) > limit or not columns:
-        columns.append(F.to_json(F.map_filter(values, lambda name, _: ~name.isin(shown))))
+        columns.append(F.to_json(F.map_filter(entries, lambda name, _: ~name.isin(shown))))
         labels.append(OVERFLOW_COLUMN)
-    return df.select(*columns).toDF(*keep, *distinct_names(labels, reserved=keep))
+    table = df.withColumn("_entries", as_column(values)).select(*columns)
+    return table.toDF(*keep, *distinct_names(labels, reserved=keep))
 
 
 def pivot_map(

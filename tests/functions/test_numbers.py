@@ -18,17 +18,9 @@ CASES = [
     (
         numbers.money,
         {
-            "R$ 1.234,56": 1234.56,
-            "198.000": 198000.0,
-            "2.100.000,00": 2100000.0,
-            "123.56": 123.56,
-            "1500.00": 150000.0,
-            "1,234": 1234.0,
-            "12,5": 12.5,
-            "-7": 7.0,
-            "1,2,3": 0.0,
-            "free": 0.0,
-            " ": None, None: None,
+            "R$ 1.234,56": 1234.56, "198.000": 198000.0, "2.100.000,00": 2100000.0,
+            "123.56": 123.56, "1500.00": 150000.0, "1,234": 1234.0, "12,5": 12.5, "-7": 7.0,
+            "1,2,3": 0.0, "free": 0.0, " ": None, None: None,
         },
     ),
     (numbers.money_is_suspect, {"1500.00": True, "150.00": False, "1500,00": False, None: False}),
@@ -36,11 +28,8 @@ CASES = [
         numbers.round_long_decimal,
         {
             "12.123456789": "12.123457", "56": "56", "1.500000": "1.500000", " 0.9999995 ": "1",
-            "-0.0000004": "0",
-            "-0.0000005": "-0.000001",
-            "0100.0000000": "100",
-            "x1.1234567": "x1.1234567",
-            "9" * 50 + ".9999999": "1" + "0" * 50,
+            "-0.0000004": "0", "-0.0000005": "-0.000001", "0100.0000000": "100",
+            "x1.1234567": "x1.1234567", "9" * 50 + ".9999999": "1" + "0" * 50,
         },
     ),
 ]

@@ -54,12 +54,8 @@ def test_run_audit_summary(spark, data):
         found = [page_records(page) for page in pages]
         expected.append(
             (
-                endpoint,
-                len({key[:2] for key in tries}),
-                len(failed),
-                len(pages),
-                found.count(None),
-                sum(len(listed or []) for listed in found),
+                endpoint, len({key[:2] for key in tries}), len(failed), len(pages),
+                found.count(None), sum(len(listed or []) for listed in found),
                 sum(page["elapsed_ms"] or 0 for page in pages) / 1000,
                 len({key[0] for key in tries}), sorted({key[0] for key in failed}), not failed,
             )

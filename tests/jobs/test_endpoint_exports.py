@@ -43,9 +43,7 @@ def test_dependent_endpoint_load(spark, data, tmp_path):
     expected = [
         (
             *place(page, pos), page["parent_id"], text(child, "id"), text(child, "status"),
-            text(child, "dueDate"),
-            number(child, "value"),
-            text(parent, "customer"),
+            text(child, "dueDate"), number(child, "value"), text(parent, "customer"),
             text(parent, "cycle"),
         )
         for page, pos, child in records(data, "subscription_payments")
@@ -85,9 +83,8 @@ def test_billing_transaction_export(spark, data, tmp_path):
     assert_rows(transactions.billing_transaction_export(spark, data.path, str(tmp_path)), expected)
     header, rows = csv_table(tmp_path / "transactions")
     assert len(rows) == len(kept) and ("items_offer_1_code" in header or not kept)
-    assert report(tmp_path, "transactions")["removed_repeats"] == len(
-        records(data, "transactions")
-    ) - len(kept)
+    repeats = len(records(data, "transactions")) - len(kept)
+    assert report(tmp_path, "transactions")["removed_repeats"] == repeats
 
 
 def test_transaction_archive_keeps_every_record_and_its_times(spark, data):
@@ -119,9 +116,9 @@ def test_sale_user_export(spark, data, tmp_path):
             for _, entry in listed(user, "documents")
             if entry.get("type") == kind
         ]
-        return json.dumps(
-            values, separators=(",", ":"), ensure_ascii=False
-        ) if values[1:] else get(values, 0)
+        if len(values) < 2:
+            return get(values, 0)
+        return json.dumps(values, separators=(",", ":"), ensure_ascii=False)
 
     expected = [
         (
@@ -145,15 +142,13 @@ def test_erp_order_export(spark, data, tmp_path):
 
     expected = [
         (
-            *place(page, pos),
-            text(order, "cabecalho", "cliente"),
-            text(order, "cabecalho", "emissao"),
-            text(order, "ITENS", 0, "produto", "codigo"),
+            *place(page, pos), text(order, "cabecalho", "cliente"),
+            text(order, "cabecalho", "emissao"), text(order, "ITENS", 0, "produto", "codigo"),
             text(order, "ITENS", 0, "produto", "descricao"),
             number(order, "ITENS", 0, "quantidade"),
             number(order, "cobranca", "parcelas", 0, "valor"),
-            text(order, "cobranca", "parcelas", 0, "vencimento"),
-            number(last_with(order, "valor")), text(last_with(order, "vencimento")),
+            text(order, "cobranca", "parcelas", 0, "vencimento"), number(last_with(order, "valor")),
+            text(last_with(order, "vencimento")),
         )
         for page, pos, order in records(data, "pedidos")
     ]
@@ -235,10 +230,8 @@ def test_opportunity_export(spark, data):
         expected.append(
             (
                 *place(page, pos), text(record, "id"), names.get(status, f"Status {status}"),
-                number(record, "valorTotal"),
-                cut(text(record, "dataLimite")),
-                text(extras, "origem"),
-                cut(text(extras, "retorno")),
+                number(record, "valorTotal"), cut(text(record, "dataLimite")),
+                text(extras, "origem"), cut(text(extras, "retorno")),
                 None if isinstance(extras, dict) else text(record, "extras"),
             )
         )
@@ -262,12 +255,9 @@ def test_service_commission_export(spark, data, tmp_path):
         if purpose in (1, 2) and situation in (0, 1, 2, 3) and phase in (1, 2, 3, 4, 5, 6):
             expected.append(
                 (
-                    *place(page, pos),
-                    text(record, "codigo"),
-                    int(purpose),
-                    int(situation),
-                    int(phase),
-                    text(record, "lead", "nome"), commission(record.get("imoveisnegocio")),
+                    *place(page, pos), text(record, "codigo"), int(purpose), int(situation),
+                    int(phase), text(record, "lead", "nome"),
+                    commission(record.get("imoveisnegocio")),
                 )
             )
     assert_rows(realty.service_commission_export(spark, data.path, str(tmp_path)), expected)
@@ -282,9 +272,8 @@ def test_service_activity_export(spark, data):
             item if isinstance(item, list) else [item]
             for _, item in listed(record, "atividades", of=object)
         ]
-        for activity_no, (_, item) in enumerate(
-            (found for inner in wrapped for found in listed(inner)), 1
-        ):
+        activities = [item for inner in wrapped for _, item in listed(inner)]
+        for activity_no, item in enumerate(activities, 1):
             expected.append(
                 (
                     *place(page, pos),

@@ -240,9 +240,8 @@ def test_lead_relational_load_totals_the_money_attributes(spark, data):
             plain.snake(key): value for key, value in scalars if not isinstance(value, dict | list)
         }
         for name, value in cells.items():
-            totals[name] += (
-                plain.money(value) if isinstance(value, str) else plain.number(value)
-            ) or 0
+            amount = plain.money(value) if isinstance(value, str) else plain.number(value)
+            totals[name] += amount or 0
     result = lead_relational_load(spark, data.path).where("column_name = 'attributes_price'")
     assert_rows(
         result.select("table_name", "total"), [("leads", totals["price"])] if totals else []

@@ -40,9 +40,8 @@ def inferred_types(data):
         )
         misfits = [trim(cell) for cell in cells if type_of(cell) != suggested]
         confidence, final = 100 * count / max(len(cells), 1), "STRING" if misfits else suggested
-        yield tenant, name, len(rows), len(cells), suggested, len(
-            misfits
-        ), confidence, final, misfits[:20]
+        counts = len(rows), len(cells)
+        yield tenant, name, *counts, suggested, len(misfits), confidence, final, misfits[:20]
 
 
 def in_range(year, month, day, *clock):
@@ -254,11 +253,8 @@ def test_typed_gold_publish(spark, data, tmp_path):
     for row in rows:
         cells = {name: repaired_cell(row[name]) for name in types}
         dates = {name: rules[kind](cells[name]) for name, kind in types.items() if kind in rules}
-        if all(
-            (found := match(YEAR_FIRST, cell)) and real(*found.groups())
-            for cell in dates.values()
-            if cell
-        ):
+        shapes = [match(YEAR_FIRST, cell) for cell in dates.values() if cell]
+        if all(found and real(*found.groups()) for found in shapes):
             good.append((row["tenant"], cells | dates))
         else:
             bad[row["tenant"]] += 1

@@ -48,10 +48,10 @@ def test_payload_shallow_flatten(spark, data):
     for event_id, payload in payloads(data).items():
         cells = {}
         for key, value in payload.items():
-            is_object = isinstance(value, dict)
-            cells |= {
-                f"{key}_{k}": v for k, v in value.items()
-            } if is_object else {key: None if value == [] else value}
+            if isinstance(value, dict):
+                cells |= {f"{key}_{name}": member for name, member in value.items()}
+            else:
+                cells[key] = None if value == [] else value
         expected += [
             (
                 event_id,

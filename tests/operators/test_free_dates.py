@@ -23,12 +23,7 @@ SPELLINGS = {
 }
 NO_DATES = [
     None, "", "sábado", "may", "a combinar", "14:30", "1.200,00", "12.5", "30 Feb 2024", "1/1/1850",
-    "13/13",
-    "3 Jan 2024 or later",
-    "1/2-2024",
-    "3 quartos",
-    "06/01/2024 25:00",
-    "0/0/2024",
+    "13/13", "3 Jan 2024 or later", "1/2-2024", "3 quartos", "06/01/2024 25:00", "0/0/2024",
     "1.2.3",
 ]
 
@@ -40,9 +35,8 @@ def detect(spark, texts):
 
 def test_spellings(spark):
     found = detect(spark, SPELLINGS)
-    assert {
-        text: d and (d.year, d.month, d.day, d.has_time) for text, d in found.items()
-    } == SPELLINGS
+    pieces = {text: d and (d.year, d.month, d.day, d.has_time) for text, d in found.items()}
+    assert pieces == SPELLINGS
 
 
 def test_other_text_is_no_date(spark):
@@ -51,11 +45,7 @@ def test_other_text_is_no_date(spark):
 
 def test_days_survive_a_round_trip_through_many_formats(spark):
     formats = [
-        "%d %B %Y",
-        "%A, %b %d, %Y",
-        "%d.%m.%Y %H:%M",
-        "%Y/%m/%d",
-        "%a %d-%b-%Y %I:%M %p",
+        "%d %B %Y", "%A, %b %d, %Y", "%d.%m.%Y %H:%M", "%Y/%m/%d", "%a %d-%b-%Y %I:%M %p",
         "%Y %B %d",
     ]
     days = [

@@ -33,9 +33,7 @@ def test_whole_columns_become_integers(spark):
     rows = [(1.0, 2.0, 2.5, 1e30), (None, None, 3.0, float("nan"))]
     df = spark.createDataFrame(rows, "user_id double, cidade double, rate double, huge double")
     narrowed = columns.narrow_to_integers(df, zero_filled=columns.ID_COLUMN)
-    assert [
-        data_type for _, data_type in narrowed.dtypes
-    ] == ["bigint", "bigint", "double", "double"]
+    assert list(dict(narrowed.dtypes).values()) == ["bigint", "bigint", "double", "double"]
     assert_rows(narrowed.select("user_id", "cidade"), [(1, 2), (0, None)])
 
 
@@ -82,6 +80,16 @@ def test_lists_can_stay_whole(spark, monkeypatch):
     assert as_dicts(nested.flatten(df)) == [{"a_c": "late", "a_b": "[1,2,3]"}]
 
 
+@pytest.mark.parametrize("lookups", [0, wide.MAX_LOOKUPS])
+def test_odd_names_get_columns_of_their_own(spark, monkeypatch, lookups):
+    monkeypatch.setattr(wide, "MAX_LOOKUPS", lookups)
+    entries = {"": "1", "A": "2", "a": "3", "a.b`c": "4", "id": None}
+    df = spark.createDataFrame([(1, entries), (2, None)], "id int, values map<string, string>")
+    table = wide.pivot_map(df, "values", keep=["id"])
+    assert len({name.lower() for name in table.columns}) == 6
+    assert_rows(table, [(1, *entries.values()), (2, *[None] * 5)])
+
+
 def test_columns_beyond_the_limit_are_kept_as_json(spark):
     df = spark.createDataFrame(
         [(1, {"a": "1", "b": None, "c": "3"})], "id int, values map<string, string>"

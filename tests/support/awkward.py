@@ -20,21 +20,7 @@ TEXTS = [
     "{x", "true", "12:",
 ]
 NUMBER_TEXTS = [
-    None,
-    "",
-    "n/a",
-    "1,5",
-    "0",
-    "3",
-    "-2",
-    "0.7",
-    "0.1",
-    "0.2",
-    "12.50",
-    " 4",
-    "1e3",
-    "5.",
-    "7\n",
+    None, "", "n/a", "1,5", "0", "3", "-2", "0.7", "0.1", "0.2", "12.50", " 4", "1e3", "5.", "7\n",
     "1d",
 ]
 CODES = [None, "", "1", "1", "2", "3", "4", "5", " 1", "99", "abc"]
@@ -65,34 +51,16 @@ LABELS = [
 ]
 HASH_KEYS = ["a" * 40, "b" * 40, "c" * 40, "d" * 40, "E" * 40, "plain", "Title", "", None]
 DATE_TEXTS = [
-    None,
-    "",
-    " ",
-    "2024-02-29",
-    "2023-02-29",
-    "2024-13-01",
-    "1899-12-31",
-    "2100-02-29",
-    "2000-02-29",
-    "5/06/2024",
-    " 05/06/2024 ",
-    "31/02/2024",
-    "12/25/2024",
-    "3/1/2024",
-    "3/1",
-    "00/01/2024",
-    "01/01/2101",
-    "29/02/1900", "3 Jan 2024", "2024-1-05",
+    None, "", " ", "2024-02-29", "2023-02-29", "2024-13-01", "1899-12-31", "2100-02-29",
+    "2000-02-29", "5/06/2024", " 05/06/2024 ", "31/02/2024", "12/25/2024", "3/1/2024", "3/1",
+    "00/01/2024", "01/01/2101", "29/02/1900", "3 Jan 2024", "2024-1-05",
 ]
 TIMESTAMP_TEXTS = [
     None, "25/12/2023 14:30:45", "12/25/2023 4:30:45", "5/6/2024 07:08:09", "31/02/2024 10:00:00",
     "13/13/2024 10:00:00", "01/02/2024 24:00:00", "01/02/2024 10:30", "01/02/2024 10:60",
-    "2024-01-02 3:04:05 -0300",
-    "2024-01-02 03:04:05 UTC",
-    "2024-01-02T03:04:05Z",
-    "2024-01-02 03:04",
-    "2024-01-02T03:04:05.123456789+02:00", "2024-01-02 03:04 GMT", "2024-01-02 03:04:05 -03",
-    "2024-02-30 03:04:05", "2024-01-02 25:04:05",
+    "2024-01-02 3:04:05 -0300", "2024-01-02 03:04:05 UTC", "2024-01-02T03:04:05Z",
+    "2024-01-02 03:04", "2024-01-02T03:04:05.123456789+02:00", "2024-01-02 03:04 GMT",
+    "2024-01-02 03:04:05 -03", "2024-02-30 03:04:05", "2024-01-02 25:04:05",
 ]
 CELL_POOLS = {
     "integer": ["1", " 22 ", "-007", "9223372036854775807", None, "NULL", ""],
@@ -102,28 +70,11 @@ CELL_POOLS = {
         "9" * 45 + ".9999999", "N/A", None,
     ],
     "money": [
-        "R$ 1.234,56",
-        "198.000",
-        "123.56",
-        "1500.00",
-        "1500.",
-        "1,234",
-        "12,5",
-        "1,2,3",
-        "1.2,3,4",
-        ",5",
-        ".", ",", "-7", "abc", " ", None, "1,234.56", "1.234.567", ".5", "5,",
+        "R$ 1.234,56", "198.000", "123.56", "1500.00", "1500.", "1,234", "12,5", "1,2,3", "1.2,3,4",
+        ",5", ".", ",", "-7", "abc", " ", None, "1,234.56", "1.234.567", ".5", "5,",
     ],
     "coordinate": [
-        "-11.5",
-        "180",
-        "180,0",
-        "-180.01",
-        "45,25",
-        "0181",
-        "12",
-        " 3.25 ",
-        "-90.123456789",
+        "-11.5", "180", "180,0", "-180.01", "45,25", "0181", "12", " 3.25 ", "-90.123456789",
     ],
     "boolean": ["true", "FALSE", " True ", None, "None"],
     "time": ["9:05:00", "23:59:59.5", None, "00:00:00"],
@@ -131,12 +82,7 @@ CELL_POOLS = {
     "date": DATE_TEXTS,
     "good_date": ["05/06/2024"] * 6 + ["2024-02-29", "12/25/2024", "3/1/2024", None],
     "day_first": [
-        "05/06/2024",
-        "31/02/2024",
-        "01/02/2024 10:30",
-        " 01/02/2024 23:59:60",
-        "01/02/0000",
-        "",
+        "05/06/2024", "31/02/2024", "01/02/2024 10:30", " 01/02/2024 23:59:60", "01/02/0000", "",
     ],
     "timestamp": TIMESTAMP_TEXTS,
     "text": [*TEXTS, "Null", " null", "NA"],
@@ -145,16 +91,13 @@ CELL_POOLS = {
 }
 LISTING_POOLS = {
     "codigo": "integer", "corretor_id": "whole", "agencia_id": "integer", "externo_id": "text",
-    "matricula": "whole",
-    "categoria": "text",
-    "situacao": "boolean",
-    "cidade": "text",
-    "uf": "null",
-    "descricao": "day_first", "dormitorios": "zone", "area": "float", "valor_venda": "money",
-    "valor_locacao": "whole", "latitude": "coordinate", "longitude": "float",
-    "aceita_permuta": "boolean", "data_cadastro": "good_date", "data_entrega": "date",
-    "data_atualizacao": "day_first", "data_publicacao": "timestamp", "data_visita": "date",
-    "hora_visita": "time", "fuso": "zone", "obs_interna": "null", "complemento": "blank",
+    "matricula": "whole", "categoria": "text", "situacao": "boolean", "cidade": "text",
+    "uf": "null", "descricao": "day_first", "dormitorios": "zone", "area": "float",
+    "valor_venda": "money", "valor_locacao": "whole", "latitude": "coordinate",
+    "longitude": "float", "aceita_permuta": "boolean", "data_cadastro": "good_date",
+    "data_entrega": "date", "data_atualizacao": "day_first", "data_publicacao": "timestamp",
+    "data_visita": "date", "hora_visita": "time", "fuso": "zone", "obs_interna": "null",
+    "complemento": "blank",
 }
 
 
@@ -186,12 +129,9 @@ _NODE = {"id": "1", "name": "  A\x01node\n", "status": {"note": " x\r\ny "}}
 _PAYMENT = {
     "id": "p1", "customer": {"id": "c1", "fullName": "Ana\nB"}, "value": 10.5, "status": "PAID",
     "dueDate": "2024-01-02", "due_date": "02/01/2024", "Status": "x", "installments": Raw("2.0"),
-    "description": "one\r\ntwo",
-    "note": " ",
-    "split": [{"walletId": 1}],
-    "split_1_wallet_id": "late",
-    "tags": ["a", "b"], "Observação™": "ok", "": "unnamed", "'quotedKey'": 1, "qrCodeId": 7,
-    "postalService": False, "tenant": "inner",
+    "description": "one\r\ntwo", "note": " ", "split": [{"walletId": 1}],
+    "split_1_wallet_id": "late", "tags": ["a", "b"], "Observação™": "ok", "": "unnamed",
+    "'quotedKey'": 1, "qrCodeId": 7, "postalService": False, "tenant": "inner",
 }
 RECORDS = {
     "payments": _PAYMENT,
@@ -199,19 +139,21 @@ RECORDS = {
     "subscription_payments": {"id": "p", "value": 1.25, "status": "PAID", "dueDate": "2024-05-06"},
     "transactions": {
         "id": 1, "Status": "approved", "status": "shadow", "created_at": 1710036000,
-        "confirmed_at": 1731380399685,
-        "expires_at": "2025-01-07 10:00",
+        "confirmed_at": 1731380399685, "expires_at": "2025-01-07 10:00",
         "payment": {"Method": "pix"},
         "items": [{"name": "one", "offer": {"code": "x"}}, {"name": "two"}], "affiliate": None,
     },
     "pedidos": {
-        "C5_NUM": "0001", "id": 9, "cabecalho": {"cliente": "Ana", "emissao": "01/02/2024"},
+        "C5_NUM": "0001",
+        "id": 9,
+        "cabecalho": {"cliente": "Ana", "emissao": "01/02/2024"},
         "ITENS": [{"id": 1, "produto": {"codigo": "P1", "descricao": "d"}, "quantidade": 2,
                    "Lotes-Serie": [{"lote": "L"}]}],
         "cobranca": {
             "parcelas": [{"valor": 1.5, "vencimento": "a"}, {"valor": 2}, {"vencimento": None}]
         },
-        "outra": {"parcelas": [{"id": "same table"}]}, "Notas Fiscais": ["x", {"id": 3}],
+        "outra": {"parcelas": [{"id": "same table"}]},
+        "Notas Fiscais": ["x", {"id": 3}],
     },
     "leads": {
         "idlead": 1,
@@ -219,7 +161,9 @@ RECORDS = {
         "score": Raw("64.0"),
         "data_cad": "2024-01-01",
         "gestor": {"nome": "G"},
-        "corretor": {"nome": "['C']"}, "situacao": {"nome": "N"}, "renda_familiar": "3900.0",
+        "corretor": {"nome": "['C']"},
+        "situacao": {"nome": "N"},
+        "renda_familiar": "3900.0",
         "profissao": ".0",
         "empreendimento": [{"nome": "E1"}, {"nome": "E2"}],
         "interacao": [{"id": 1}],
@@ -237,15 +181,21 @@ RECORDS = {
         "members": [{"id": 1, "username": " u\n1", "email": "u@x.example"}],
         "user_ids": ["1", "2"],
     },
-    "spaces": _NODE, "folders": _NODE, "lists": _NODE, "tasks": _NODE,
+    "spaces": _NODE,
+    "folders": _NODE,
+    "lists": _NODE,
+    "tasks": _NODE,
     "cards": {
         "id": "c", "title": "T", "current_phase": _NAMED, "assignees": [_NAMED], "labels": [_NAMED],
         "fields": [{**_NAMED, "native_value": "v", "array_value": ["a", "b"]}],
     },
     "sale_users": {
-        "transaction": "TX", "product": {"name": "P"},
+        "transaction": "TX",
+        "product": {"name": "P"},
         "users": [{"role": "BUYER", "user": {
-            "name": "U", "email": "u@x.example", "address": {"city": "C"},
+            "name": "U",
+            "email": "u@x.example",
+            "address": {"city": "C"},
             "documents": [
                 {"type": kind, "value": "12"} for kind in ("CPF", "CPF", "CNPJ", "cpf", "RG")
             ],
@@ -258,7 +208,9 @@ RECORDS = {
     },
     "clientes": {"IdCliente": 1, "CPFTitular": "000", "DataCadastro": "16/12/2024 11:19:53"},
     "proprietarios": {
-        "nome": "O", "Nome": "shadow", "extra": [{"a": 1}],
+        "nome": "O",
+        "Nome": "shadow",
+        "extra": [{"a": 1}],
         "proprietarios_beneficiarios": [
             {"nome": "B", "contratos": [{"nome": "C", "aluguel": 1.5}]}
         ],
@@ -284,15 +236,17 @@ LIST_PLACES = {
         ["payments", "subscriptions", "subscription_payments", "transactions"], ["data"]
     ),
     **{name: [name] for name in ["leads", "teams", "spaces", "folders", "lists", "tasks", "cards"]},
-    "pedidos": ["PEDIDOS"], "sale_users": ["items"], "atendimentos": ["lista"],
-    "clientes": ["data", "itens"], "proprietarios": [], "oportunidades": [],
+    "pedidos": ["PEDIDOS"],
+    "sale_users": ["items"],
+    "atendimentos": ["lista"],
+    "clientes": ["data", "itens"],
+    "proprietarios": [],
+    "oportunidades": [],
 }
 PAYLOAD = {
     "lead": {"name": "Ana", "score": 5, "optIn": True, "tags": ["a"], "none": [], "void": {}},
-    "conversions": [{"form": "f", "Source": {"medium": "m"}}],
-    "lead_score": 88.1,
-    "answers": [[1, 2], []],
-    "empty": [], "Lead": {"Name": "upper"}, "": {"x": 1},
+    "conversions": [{"form": "f", "Source": {"medium": "m"}}], "lead_score": 88.1,
+    "answers": [[1, 2], []], "empty": [], "Lead": {"Name": "upper"}, "": {"x": 1},
 }
 
 
@@ -414,7 +368,14 @@ class Builder:
             self.pick(["1", "2.", "3.5", "4", None, " 1"]),
         ]
         agents = [
-            None, "nan", "[]", "{}", " { } ", '{"id": 1, "name": "Fr', '{"id": 1} x', "{1, 2}",
+            None,
+            "nan",
+            "[]",
+            "{}",
+            " { } ",
+            '{"id": 1, "name": "Fr',
+            '{"id": 1} x',
+            "{1, 2}",
             '{"id": 1.0, "name": 5, "active_flag": "true", "z": [1], "B": null, "id": 7}',
             "{'id': True, 'name': 'None True', 'email': \"d'A\", 'active_flag': False,"
             " 'pic_hash': None}",
@@ -458,11 +419,9 @@ class Builder:
         created = [
             None, "2024-01-16T23:59:59Z", "2024-01-16T23:00:00-03:30", "2024-01-01T01:00:00+0200",
             "2025-03-31T23:59:59.999999Z", "2024-05-05T10:00:00.5Z", "2024-05-05T10:00:00.1234567Z",
-            "2024-05-05T10:00:00.5-03:00",
-            "2024-02-30T10:00:00Z",
-            "2024-05-05",
-            " 2024-05-05T10:00:00Z",
-            "2024-08-05T10:00:00+23:00", "2024-05-05T24:00:00Z", "2024-09-05T10:00:00-00:30",
+            "2024-05-05T10:00:00.5-03:00", "2024-02-30T10:00:00Z", "2024-05-05",
+            " 2024-05-05T10:00:00Z", "2024-08-05T10:00:00+23:00", "2024-05-05T24:00:00Z",
+            "2024-09-05T10:00:00-00:30",
         ]
         pools = {
             **dict.fromkeys(
@@ -488,16 +447,9 @@ class Builder:
 
     def contact(self, number: int) -> dict:
         added = [
-            None,
-            "2024-07-01",
-            "2024-06-30T23:59:59-03:00",
-            "2024-07-01T00:00:00.5Z",
-            "2024-08-02T10:00:00",
-            "2024-09-31",
-            "2024-08-02T24:00:00",
-            " 2024-08-02",
-            "2024-08-02 10:00:00",
-            "2024-08-02\n",
+            None, "2024-07-01", "2024-06-30T23:59:59-03:00", "2024-07-01T00:00:00.5Z",
+            "2024-08-02T10:00:00", "2024-09-31", "2024-08-02T24:00:00", " 2024-08-02",
+            "2024-08-02 10:00:00", "2024-08-02\n",
         ]
         chained = [f"chain{number // 2}@x.example", f"chain{number // 2 + 1}@x.example"]
         is_chained = number > 170
@@ -548,31 +500,13 @@ class Builder:
 
     def task(self) -> dict:
         labels = [
-            None,
-            "",
-            "[]",
-            " [] ",
-            "nan",
-            "NaN",
-            "null",
-            "[a, b]",
-            "[a,,a ]",
-            " [a]",
-            "[[a]]",
-            "b]",
-            "[",
-            "[a]\n",
+            None, "", "[]", " [] ", "nan", "NaN", "null", "[a, b]", "[a,,a ]", " [a]", "[[a]]",
+            "b]", "[", "[a]\n",
         ]
         days = [
-            None,
-            "nan",
-            "Monday, January 6th 2025",
-            "sunday, MARCH 1 2024",
-            "Friday, February 30th 2024",
-            "Friday, May 02nd 2024, 7:47:23 am -03:00",
-            "Funday, May 2nd 2024",
-            "Friday, Mai 2 2024",
-            "2024-05-02",
+            None, "nan", "Monday, January 6th 2025", "sunday, MARCH 1 2024",
+            "Friday, February 30th 2024", "Friday, May 02nd 2024, 7:47:23 am -03:00",
+            "Funday, May 2nd 2024", "Friday, Mai 2 2024", "2024-05-02",
         ]
         return {
             "task_id": self.pick(["t1", "t2", "", " t;3"]),
@@ -603,14 +537,8 @@ class Builder:
             for code in ["1", "2", "3", "4", "5", "10", "11"]
         ]
         places = [
-            None,
-            "",
-            "Brazil",
-            "State of Rio, Brazil",
-            "State ofX,Brazil",
-            " Lima ,\xa0Peru",
-            "A,State of B,C",
-            "A,B,C,D", ",,", "N/A,S,N/A",
+            None, "", "Brazil", "State of Rio, Brazil", "State ofX,Brazil", " Lima ,\xa0Peru",
+            "A,State of B,C", "A,B,C,D", ",,", "N/A,S,N/A",
         ]
         rows += [
             {"kind": "geo", "code": str(n), "label": label, "active": True}
@@ -652,9 +580,8 @@ class Builder:
             members = [item for item in value.items() if self.random.random() >= damage]
             if members and self.random.random() < damage:
                 members.insert(0, (self.pick(members)[0], "overwritten"))
-            return "{" + ", ".join(
-                f"{json.dumps(key)} : {self.json(item, damage)}" for key, item in members
-            ) + "}"
+            written = (f"{json.dumps(key)} : {self.json(item, damage)}" for key, item in members)
+            return "{" + ", ".join(written) + "}"
         if isinstance(value, list):
             repeats = self.pick([0, 1, 1, 1, 2]) if damage else 1
             return "[" + ",".join(self.json(item, damage) for item in value * repeats) + "]"

@@ -91,9 +91,8 @@ def pattern(cell: str | None) -> str:
         return "float"
     if value.lower() in ("true", "false"):
         return "boolean"
-    if (
-        clock := match(r"(\d\d?):(\d\d):(\d\d)(?:\.\d+)?", value)
-    ) and real(1, 1, 1, *clock.groups()):
+    clock = match(r"(\d\d?):(\d\d):(\d\d)(?:\.\d+)?", value)
+    if clock and real(1, 1, 1, *clock.groups()):
         return "time"
     iso, slashed = match(YEAR_FIRST, value), match(
         r"(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d:\d\d)?", value
@@ -161,9 +160,8 @@ def text_and_number(value: object) -> tuple:
 def listed(value: object, *path: str, of: type = dict) -> list[tuple[int, object]]:
     """The elements of one type in a list, with their positions from 1."""
     value = get(value, *path)
-    return [
-        (n, item) for n, item in enumerate(value, 1) if isinstance(item, of)
-    ] if isinstance(value, list) else []
+    items = value if isinstance(value, list) else []
+    return [(position, item) for position, item in enumerate(items, 1) if isinstance(item, of)]
 
 
 def leaves(

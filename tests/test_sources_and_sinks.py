@@ -55,11 +55,8 @@ def test_landed_files_parse_like_a_character_by_character_reader(spark):
 
 
 def test_files_are_read_by_glob_with_declared_or_detected_types(spark, tmp_path):
-    for name, content in {
-        "p1.csv": 'id,note\n1,"a\nb"\n',
-        "p2.csv": "id,note\n2,\n",
-        "x.csv": "id\n3\n",
-    }.items():
+    contents = {"p1.csv": 'id,note\n1,"a\nb"\n', "p2.csv": "id,note\n2,\n", "x.csv": "id\n3\n"}
+    for name, content in contents.items():
         (tmp_path / name).write_text(content)
     path, csv = f"{tmp_path}/p*.csv", files.CsvFormat(",")
     assert_rows(files.read_csv(spark, path, csv), [("1", "a\nb"), ("2", None)])
