@@ -55,6 +55,7 @@ def contact_field_pivot(
     column_name = names.rename("label", names.slug).alias("column_name")
     labels = entries.select("label").distinct().select("label", column_name)
     columns = materialize(labels.groupBy("column_name").agg(F.min("label").alias("label")))
+    # Filtered only now: any earlier, Spark would move the naming rule down to every entry.
     columns = columns.where(F.col("column_name") != "")
 
     cell_key = ["contact_id", "column_name"]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
@@ -37,37 +37,44 @@ _STAMPS = ["page_id", "pos", "tenant", "run_month", "json_members"]
 def history_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each month's payments to the history table, with one column per top-level member.
 
-    A month that is stored already is skipped, so run this once a month's pages have all landed.
-    New members become new columns of ``payments_history``, which are null in older rows.
+    Each month of fetching is one run, oldest first, and takes only the pages that landed after its
+    last run, so nothing is appended twice. New members become new columns of ``payments_history``,
+    which are null in older rows.
     """
     history = BatchTable(spark, Output.open(spark, output_dir).path("payments_history"))
     landed = pages.read_pages(spark, data_dir, "payments")
-    months = landed.select(F.trunc(utc_date("fetched_at"), "month")).distinct()
-    for month in sorted(row[0] for row in months.collect()):
-        append_month(history, landed, "payments", month)
+    for month, stored_through, last_page_id in _pending_runs(landed, history.batches()):
+        last_day = (month + timedelta(31)).replace(day=1) - timedelta(1)
+        is_new = within_days("fetched_at", month, last_day) & (F.col("page_id") <= last_page_id)
+        if stored_through is not None:
+            is_new &= F.col("page_id") > stored_through
+        records = pages.records(landed.where(is_new), ["payments"], style=TOP_LEVEL)
+        _append(history, records.withColumn("run_month", F.lit(month)), last_page_id)
 
     stored = history.read() if history.batches() else small_table(spark, [], _STAMP_SCHEMA)
     shown = (_member_text(stored, member).alias(name) for name, member in PAYMENT_MEMBERS.items())
     return stored.select("page_id", "pos", "tenant", "run_month", *shown)
 
 
-def append_month(history: BatchTable, landed: DataFrame, endpoint: str, month: date) -> None:
-    """Append the records that were fetched in the UTC month starting on ``month``, once."""
-    run_no = month.year * 100 + month.month
-    earlier_runs = history.batches()
-    if run_no in earlier_runs:
-        return
-    last_day = (month + timedelta(31)).replace(day=1) - timedelta(1)
-    fetched = landed.where(within_days("fetched_at", month, last_day))
-    nested = F.filter("cells", lambda cell: cells.has_type(cell, "list", "object"))
-    stamped = pages.records(fetched, [endpoint], style=TOP_LEVEL).withColumns(
-        {"run_month": F.lit(month), "json_members": nested["column_name"]}
+def _pending_runs(landed: DataFrame, batches: list[int]) -> list[Row]:
+    """The months that have new pages. A stored batch is numbered by the last page in it."""
+    page_id = F.col("page_id")
+    months = landed.groupBy(F.trunc(utc_date("fetched_at"), "month").alias("month")).agg(
+        F.max(F.when(page_id.isin(batches), page_id)).alias("stored_through"),
+        F.max(page_id).alias("last_page_id"),
     )
-    with cached(stamped.select(*_STAMPS, cells.texts_by_name().alias("texts"))) as records:
-        members = wide.distinct_texts(records, F.map_keys("texts"))
-        established = history.read().columns if earlier_runs else []
+    return sorted(run for run in months.collect() if run.stored_through != run.last_page_id)
+
+
+def _append(history: BatchTable, records: DataFrame, batch: int) -> None:
+    """Store records with a column per member, under the names that earlier batches gave them."""
+    nested = F.filter("cells", lambda cell: cells.has_type(cell, "list", "object"))
+    stamped = records.withColumn("json_members", nested["column_name"])
+    with cached(stamped.select(*_STAMPS, cells.texts_by_name().alias("texts"))) as rows:
+        members = wide.distinct_texts(rows, F.map_keys("texts"))
+        established = history.read().columns if history.batches() else []
         column_of = dict(zip(members, distinct_names(members, _STAMPS, established)))
-        history.append(wide.widen(records, "texts", members, _STAMPS, column_of.get), run_no)
+        history.append(wide.widen(rows, "texts", members, _STAMPS, column_of.get), batch)
 
 
 def _member_text(history: DataFrame, member: str) -> Column:

@@ -33,7 +33,7 @@ def stream_page_ingest(
     out = Output.open(spark, output_dir)
     sink = PageSink(out)
     stream = stream_table(spark, data_dir, "api_pages")
-    runner.run(stream, sink, out.path("pages_progress"), every)
+    runner.run(stream, sink, out.path("ingested"), every)
     return sink.read()
 
 

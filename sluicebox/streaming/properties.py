@@ -27,7 +27,7 @@ def stream_property_upsert(
     out = Output.open(spark, output_dir)
     sink = PropertySink(out)
     stream = stream_table(spark, data_dir, "deal_fragments")
-    runner.run(stream, sink, out.path("properties_progress"), every)
+    runner.run(stream, sink, out.path("properties"), every)
     return sink.read()
 
 

@@ -7,20 +7,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicebox import storage
+
 Sink = Callable[[DataFrame, int], None]
 
 
-def start(stream: DataFrame, sink: Sink, progress: str, every: str = "") -> StreamingQuery:
-    """Feed ``sink`` what has landed since the state recorded in the folder ``progress``.
+def start(stream: DataFrame, sink: Sink, table: str, every: str = "") -> StreamingQuery:
+    """Feed ``sink``, which fills the folder ``table``, whatever has landed since the last run.
 
     With an interval such as '15 minutes' the query keeps running; without one it ends once it has
-    caught up.
+    caught up. Its progress is kept beside the table.
     """
+    spark, progress = stream.sparkSession, f"{table}_progress"
+    # Batch numbers would start again, and the sink would take new batches for ones it has.
+    if storage.exists(spark, table) and not storage.exists(spark, progress):
+        raise RuntimeError(f"{progress} is missing: restore it, or start in a new output folder")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()
 
 
-def run(stream: DataFrame, sink: Sink, progress: str, every: str = "") -> None:
+def run(stream: DataFrame, sink: Sink, table: str, every: str = "") -> None:
     """:func:`start` the query and wait until it ends."""
-    start(stream, sink, progress, every).awaitTermination()
+    start(stream, sink, table, every).awaitTermination()

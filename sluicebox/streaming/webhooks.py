@@ -36,7 +36,7 @@ def stream_webhook_dedupe(
     out = Output.open(spark, output_dir)
     sink = EventSink(out)
     stream = stream_table(spark, data_dir, "webhook_events")
-    runner.run(stream, sink, out.path("events_progress"), every)
+    runner.run(stream, sink, out.path("events"), every)
     return sink.read().drop("received_at")
 
 
@@ -50,7 +50,7 @@ def stream_daily_lead_counts(
     out = Output.open(spark, output_dir)
     sink = DailyCountSink(out)
     stream = stream_table(spark, data_dir, "webhook_events").select(*_HEADER)
-    runner.run(stream, sink, out.path("daily_counts_progress"), every)
+    runner.run(stream, sink, out.path("daily_counts"), every)
     return sink.read()
 
 

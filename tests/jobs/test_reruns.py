@@ -1,7 +1,7 @@
 """Jobs that run again on their own earlier output: after new data, a stop or a failure."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 from unittest import mock
 
 import pytest
@@ -51,6 +51,17 @@ def test_a_stopped_run_is_finished_by_the_next(spark, tmp_path, job, owner, step
         assert_rows(job(spark, landed, output), uninterrupted)
 
 
+def test_pages_that_land_later_join_a_month_that_is_stored_already(spark, tmp_path):
+    for page_id, month, record in [(1, 1, {"id": "a"}), (2, 2, {}), (3, 1, {"qrCodeId": 7})]:
+        fetched = {"fetched_at": datetime(2025, month, 15, tzinfo=UTC)}
+        land(tmp_path, "api_pages", [page(page_id, "payments", {"data": [record]}) | fetched])
+        history = history_append(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(
+        history.selectExpr("page_id", "month(run_month)", "payment_id", "qr_code_id"),
+        [(1, 1, "a", None), (2, 2, None, None), (3, 1, None, "7")],
+    )
+
+
 def test_deals_without_id_are_set_aside_once(spark, tmp_path):
     land(tmp_path, "deals", [{"row_seq": n, "deal_id": n % 2 or None} for n in range(40)])
     with stop_after_call(incremental.BatchTable, "append", 3), pytest.raises(Stopped):

@@ -89,7 +89,7 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     land_amount(2, "first")
     sink = PropertySink(Output(spark, str(tmp_path / "out")))
     stream = stream_table(spark, str(tmp_path), "deal_fragments")
-    query = runner.start(stream, sink, str(tmp_path / "progress"), every="1 second")
+    query = runner.start(stream, sink, str(tmp_path / "out" / "properties"), every="1 second")
     try:
         for row_seq, amount, current in [(3, "newer", "newer"), (1, "stale", "newer")]:
             query.processAllAvailable()
@@ -98,3 +98,10 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
             assert_rows(sink.read().select("property_value"), [(current,)])
     finally:
         query.stop()
+
+
+def test_a_table_without_its_progress_is_refused(spark, tmp_path):
+    land(tmp_path, "webhook_events", [])
+    BatchTable(spark, str(tmp_path / "out" / "events")).append(spark.range(1), 0)
+    with pytest.raises(RuntimeError, match="events_progress is missing"):
+        stream_webhook_dedupe(spark, str(tmp_path), str(tmp_path / "out"))
