@@ -76,7 +76,7 @@ def _stars(links: pa.Table) -> list[pa.RecordBatch]:
     scope_ranks = np.tile(scopes.indices.to_numpy().astype(np.int64), 2)
     nodes, end_nodes = np.unique(scope_ranks * len(ids) + id_ranks, return_inverse=True)
 
-    roots = _smallest_connected(len(nodes), *np.split(end_nodes, 2))
+    roots = smallest_connected(len(nodes), *np.split(end_nodes, 2))
     pointing = np.flatnonzero(roots != np.arange(len(nodes)))
     columns = [
         scopes.dictionary.take(nodes[pointing] // len(ids)),
@@ -86,7 +86,8 @@ def _stars(links: pa.Table) -> list[pa.RecordBatch]:
     return pa.table(columns, names=links.column_names).to_batches()
 
 
-def _smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the smallest node that the edges connect it to."""
     roots = np.arange(size)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
