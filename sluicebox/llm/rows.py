@@ -1,0 +1,50 @@
+"""Taking decisions that were made on narrow tables back to the documents, moving little text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sluicebox.functions.base import named, or_else
+from sluicebox.storage import materialize
+
+# The Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+FILTER_WORDS = 2**22
+# With more of its bits set, the filter would spare too few rows to pay for a second scan.
+FULL_SHARE = 0.9
+
+
+def row_key(id_column: str, text_column: str) -> Column:
+    """What tells documents apart, even where an id is null or is used for several texts."""
+    text_hash = F.xxhash64(or_else(named(text_column), ""))
+    return F.struct(named(id_column).alias("doc_id"), text_hash.alias("text_hash"))
+
+
+def split_by_ids(docs: DataFrame, id_column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into the rows whose id may be in the only column of ``ids``, and the rest.
+
+    The test is a Bloom filter of bounded size, applied in the scan. The first part holds every
+    listed row and some others, so an exact join must follow; the rest needs no shuffle. The more
+    ids there are, the more rows the first part holds, up to all of them.
+    """
+    word, bits = _filter_place(named(ids.columns[0]))
+    words = materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits")))
+    (set_bits,) = words.agg(F.sum(F.bit_count("set_bits"))).first()
+    if (set_bits or 0) > FULL_SHARE * 64 * FILTER_WORDS:
+        return docs, docs.where(F.lit(False))
+
+    word, bits = _filter_place(named(id_column))
+    probes = docs.select(F.struct("*").alias("row"), word.alias("word"), bits.alias("bits"))
+    probed = probes.join(F.broadcast(words), "word", "left")
+    listed = F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    return probed.where(listed).select("row.*"), probed.where(~listed).select("row.*")
+
+
+def _filter_place(value: Column) -> tuple[Column, Column]:
+    """The word of the filter that stands for a value, and three bits in it."""
+    hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 48, 56)
+    )
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
