@@ -10,9 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 
 from sluicebox.functions.base import ColumnLike, named
 from sluicebox.functions.names import NameRule, camel_name, distinct_names
-
-# A list longer than this anywhere in the table is kept whole, as JSON, rather than spread.
-MAX_LIST_COLUMNS = 1_000
+from sluicebox.operators.wide import check_width
 
 
 def explode_numbered(df: DataFrame, array: ColumnLike, name: str, pos: str = "pos") -> DataFrame:
@@ -42,7 +40,9 @@ def flatten(df: DataFrame, first_index: int = 1, spread_lists: bool = True) -> D
     nested_types = (StructType, ArrayType) if spread_lists else StructType
     while any(isinstance(field.dataType, nested_types) for field in df.schema):
         lengths = _list_lengths(df) if spread_lists else {}
+        check_width(sum(lengths.values()))
         parts = dict(part for field in df.schema for part in _parts(field, lengths, first_index))
+        check_width(len(parts))
         df = df.select(*(value.alias(name) for name, value in parts.items()))
     return df
 
@@ -55,8 +55,6 @@ def _parts(
         yield from ((f"{name}_{member}", value[member]) for member in field.dataType.names)
     elif name not in lengths:
         yield name, value
-    elif lengths[name] > MAX_LIST_COLUMNS:
-        yield name, F.to_json(value)
     else:
         yield from ((f"{name}_{n + first_index}", F.get(value, n)) for n in range(lengths[name]))
 

@@ -2,85 +2,39 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays
-from sluicebox.functions.base import literal_map, or_else
+from sluicebox.functions.base import or_else
 from sluicebox.operators.aggregates import ordered_list
-from sluicebox.session import run_each
-
-# Up to this many options become constants of the plan, so that no row is shuffled. Beyond it,
-# searching those constants would cost more than a join.
-MAX_INLINE_OPTIONS = 2_000
 
 
 def decode_options(
     df: DataFrame, row_id: str, column: str, own: DataFrame, shared: DataFrame
 ) -> DataFrame:
-    """Turn a list of ``field_key`` and ``field_values`` into a map from key to joined labels.
+    """One row per ``row_id`` and ``field_key``, with the field's labels joined as ``decoded``.
 
     The last entry of a key counts. In a field that has options, a value becomes the label that the
-    field gives it, else the one that ``shared`` does. All other values stay.
+    field gives it, else the one that ``shared`` does. All other values stay. Spark broadcasts the
+    dictionaries while they are small, and only the entries are shuffled, not the rows around them.
 
     Args:
-        df: rows with the unique ``row_id`` and the list ``column``.
+        df: rows with the unique ``row_id`` and ``column``, a list of field keys and values.
         own: ``field_key``, ``option_id`` and ``option_label``.
         shared: a unique ``option_id`` and its ``option_label``.
     """
     own = own.select("field_key", "option_id", "option_label")
-    shared = shared.select("option_id", F.col("option_label").alias("shared_label"))
-    own_rows, shared_rows = run_each(
-        df.sparkSession, lambda table: table.take(MAX_INLINE_OPTIONS + 1), [own, shared]
-    )
-    rows = df.withColumn(column, arrays.last_per_key(column, "field_key"))
-    if max(len(own_rows), len(shared_rows)) > MAX_INLINE_OPTIONS:
-        return _decode_by_joins(rows, row_id, column, own, shared)
-    return rows.withColumn(column, _decode_in_place(column, own_rows, shared_rows))
-
-
-def _decode_in_place(column: str, own: Sequence[Row], shared: Sequence[Row]) -> Column:
-    by_field = defaultdict(dict)
-    for field_key, option_id, label in own:
-        by_field[field_key][option_id] = label
-    own_labels = literal_map(by_field, "map<string, string>")
-    shared_labels = literal_map(dict(shared))
-
-    def decoded(entry: Column) -> Column:
-        options = own_labels[entry["field_key"]]
-
-        def label(value: Column) -> Column:
-            borrowed = F.when(options.isNotNull(), shared_labels[value])
-            return F.coalesce(options[value], borrowed, value)
-
-        values = entry["field_values"]
-        text = F.array_join(F.transform(values, label), ",")
-        return F.struct(entry["field_key"], F.when(F.exists(values, F.isnotnull), text))
-
-    return F.map_from_entries(F.transform(column, decoded))
-
-
-def _decode_by_joins(
-    df: DataFrame, row_id: str, column: str, own: DataFrame, shared: DataFrame
-) -> DataFrame:
+    shared = shared.select("option_id", F.col("option_label").alias("shared"))
     dropdowns = own.select("field_key", F.lit(True).alias("has_options")).distinct()
     values = (
-        df.select(row_id, F.inline(column))
+        df.select(row_id, F.inline(arrays.last_per_key(column, "field_key")))
         .select(row_id, "field_key", F.posexplode_outer("field_values").alias("index", "option_id"))
         .join(dropdowns, "field_key", "left")
         .join(own, ["field_key", "option_id"], "left")
         .join(shared, "option_id", "left")
     )
-    borrowed = F.when(F.col("has_options"), F.col("shared_label"))
-    label = F.coalesce("option_label", borrowed, "option_id")
+    label = F.coalesce("option_label", F.when(F.col("has_options"), F.col("shared")), "option_id")
     text = F.array_join(ordered_list(label, or_else("index", 0)), ",")
-    decoded = (
-        values.groupBy(row_id, "field_key")
-        .agg(F.when(F.count(label) > 0, text).alias("text"))
-        .groupBy(row_id)
-        .agg(F.map_from_entries(F.collect_list(F.struct("field_key", "text"))).alias(column))
-    )
-    return df.drop(column).join(decoded, row_id, "left")
+    decoded = F.when(F.count(label) > 0, text).alias("decoded")
+    return values.groupBy(row_id, "field_key").agg(decoded)

@@ -16,17 +16,27 @@ from sluicebox.functions.base import ColumnLike, as_column, named, text_schema
 from sluicebox.functions.names import NameRule, distinct_names
 from sluicebox.functions.text import is_filled
 
-# The widest table that warehouses accept. Values of further columns are kept together, as JSON.
-MAX_COLUMNS = 10_000
-OVERFLOW_COLUMN = "_other_columns"
+# Spark's CSV reader could not read a wider table back, so such a table is an error.
+WIDEST_TABLE = 20_000
 MAX_TABLES = 10_000
-# Each lookup scans the map, so beyond this many columns one cast of the whole map is faster.
-MAX_LOOKUPS = 16
+# A table needs a column, so this one stands in where no record has any member.
+EMPTY_RECORD = "_empty_record"
+
+
+def check_width(columns: int) -> None:
+    """Refuse a table that is too wide to be written. No table is ever cut or reshaped instead."""
+    if columns > WIDEST_TABLE:
+        raise ValueError(
+            f"the table would have more than {WIDEST_TABLE} columns; "
+            "keep its long lists whole, or split them off into child tables"
+        )
 
 
 def collect_columns(ordered: DataFrame) -> list[Row]:
-    """The rows of a frame that describes one column in each: at most one more than will fit."""
-    return ordered.limit(MAX_COLUMNS + 1).collect()
+    """All rows of a frame that describes one column in each."""
+    rows = ordered.limit(WIDEST_TABLE + 1).collect()
+    check_width(len(rows))
+    return rows
 
 
 def collect_names(ordered: DataFrame) -> list[str]:
@@ -59,23 +69,18 @@ def widen(
     names: Sequence[str],
     keep: Sequence[str] = (),
     label: NameRule = str,
-    limit: int = MAX_COLUMNS,
 ) -> DataFrame:
     """The ``keep`` columns and one text column for each of ``names`` in the map ``values``.
 
-    Columns are called ``label(name)``, with a suffix where a table could not tell them apart. With
-    more than ``limit`` names, or no column at all, OVERFLOW_COLUMN holds the remaining entries.
+    Columns are called ``label(name)``, with a suffix where a table could not tell them apart.
     """
-    shown, entries = list(names[:limit]), F.col("_entries")
-    columns, labels = list(map(named, keep)), list(map(label, shown))
-    if len(shown) <= MAX_LOOKUPS:
-        columns += [entries[name] for name in shown]
-    else:
-        row = F.to_variant_object(entries).cast(text_schema(shown))
-        columns.append(F.inline(F.array(row)))
-    if len(names) > limit or not columns:
-        columns.append(F.to_json(F.map_filter(entries, lambda name, _: ~name.isin(shown))))
-        labels.append(OVERFLOW_COLUMN)
+    check_width(len(keep) + len(names))
+    columns, labels = list(map(named, keep)), list(map(label, names))
+    if names:
+        # One cast of the whole map; a lookup per column would scan the map each time.
+        columns.append(F.inline(F.array(F.to_variant_object("_entries").cast(text_schema(names)))))
+    elif not keep:
+        return df.select(F.lit("{}").alias(EMPTY_RECORD))
     table = df.withColumn("_entries", as_column(values)).select(*columns)
     return table.toDF(*keep, *distinct_names(labels, reserved=keep))
 

@@ -11,9 +11,10 @@ from sluicebox.operators import wide
 from sluicebox.operators.columns import other_columns
 from sluicebox.operators.dedupe import keep_last
 from sluicebox.operators.options import decode_options
-from sluicebox.session import run_together
+from sluicebox.session import run_each, run_together
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table
+from sluicebox.storage import materialize
 
 # The field types whose values are ids of dropdown options.
 OPTION_FIELD_TYPES = ("enum", "set", "status", "varchar_options")
@@ -45,20 +46,21 @@ def deal_custom_field_decode(
     deals = read_table(spark, data_dir, "deals")
     columns, options = _publish_dictionary(read_table(spark, data_dir, "crm_fields"), out)
     deal_fields = columns.where(F.col("entity") == "deal")
-    own = options.join(deal_fields, "field_id")
-    shared = keep_last(options, ["option_id"], ["field_id"])
-    decoded = decode_options(deals, "row_seq", "custom_fields", own, shared)
+    own, shared = run_each(
+        spark,
+        materialize,
+        [options.join(deal_fields, "field_id"), keep_last(options, ["option_id"], ["field_id"])],
+    )
+    decoded = materialize(decode_options(deals, "row_seq", "custom_fields", own, shared))
 
-    keys = deals.select(F.explode("custom_fields.field_key").alias("field_key")).dropna().distinct()
-    header = _with_names(keys, deal_fields).orderBy("column_name", "field_key")
-    column_of = {row.field_key: row.column_name for row in wide.collect_columns(header)}
+    header = _with_names(decoded.select("field_key").distinct(), deal_fields)
+    header = wide.collect_columns(header.orderBy("column_name", "field_key"))
+    column_of = {row.field_key: row.column_name for row in header}
+    by_key = F.map_from_entries(F.collect_list(F.struct("field_key", "decoded"))).alias("by_key")
+    rows = deals.join(decoded.groupBy("row_seq").agg(by_key), "row_seq", "left")
     standard = other_columns(deals, "custom_fields")
-    table = wide.widen(decoded, "custom_fields", list(column_of), standard, column_of.get)
-    out.table(table, "deals")
-
-    entry = F.explode_outer("custom_fields").alias("field_key", "decoded")
-    named = _with_names(decoded.select("row_seq", entry).dropna(subset="field_key"), deal_fields)
-    return named.select("row_seq", "field_key", "field_name", "decoded")
+    out.table(wide.widen(rows, "by_key", list(column_of), standard, column_of.get), "deals")
+    return _with_names(decoded, deal_fields).select("row_seq", "field_key", "field_name", "decoded")
 
 
 def unmapped_option_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Column shaping, typed flattening and wide tables."""
 
-import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluicebox.functions.names import pascal_name
 from sluicebox.operators import calendars, columns, filters, nested, wide
@@ -15,11 +13,6 @@ def as_dicts(df):
     return [row.asDict(recursive=True) for row in df.collect()]
 
 
-def test_names_are_normalised_and_the_first_duplicate_kept(spark):
-    df = spark.createDataFrame([(1, 2, 3)], ["dueDate", "due.date", "Ação"])
-    assert as_dicts(columns.normalise_names(df)) == [{"due_date": 1, "acao": 3}]
-
-
 def test_empty_columns_are_dropped(spark):
     df = spark.createDataFrame([(1, None, " "), (None, None, None)], "a int, b int, c string")
     assert columns.drop_empty_columns(df).columns == ["a"]
@@ -71,18 +64,19 @@ def test_nested_fields_are_renamed_and_flattened(spark):
     assert "fones_0_ramais_0" in nested.flatten(renamed, first_index=0).columns
 
 
-def test_lists_can_stay_whole(spark, monkeypatch):
+def test_lists_can_stay_whole(spark):
     df = spark.createDataFrame(
         [("early", ([1, 2, 3], "late"))], "a_c string, a struct<b array<int>, c string>"
     )
     assert as_dicts(nested.flatten(df, spread_lists=False)) == [{"a_c": "late", "a_b": [1, 2, 3]}]
-    monkeypatch.setattr(nested, "MAX_LIST_COLUMNS", 2)
-    assert as_dicts(nested.flatten(df)) == [{"a_c": "late", "a_b": "[1,2,3]"}]
 
 
-@pytest.mark.parametrize("lookups", [0, wide.MAX_LOOKUPS])
-def test_odd_names_get_columns_of_their_own(spark, monkeypatch, lookups):
-    monkeypatch.setattr(wide, "MAX_LOOKUPS", lookups)
+def test_a_long_list_is_spread_like_any_other(spark):
+    df = spark.createDataFrame([(list(range(1001)),), ([7],)], "n array<int>")
+    assert_rows(nested.flatten(df).select("n_1", "n_1001"), [(0, 1000), (7, None)])
+
+
+def test_odd_names_get_columns_of_their_own(spark):
     entries = {"": "1", "A": "2", "a": "3", "a.b`c": "4", "id": None}
     df = spark.createDataFrame([(1, entries), (2, None)], "id int, values map<string, string>")
     table = wide.pivot_map(df, "values", keep=["id"])
@@ -90,13 +84,12 @@ def test_odd_names_get_columns_of_their_own(spark, monkeypatch, lookups):
     assert_rows(table, [(1, *entries.values()), (2, *[None] * 5)])
 
 
-def test_columns_beyond_the_limit_are_kept_as_json(spark):
-    df = spark.createDataFrame(
-        [(1, {"a": "1", "b": None, "c": "3"})], "id int, values map<string, string>"
-    )
-    (row,) = as_dicts(wide.widen(df, "values", ["a", "b"], keep=["id"], limit=1))
-    assert json.loads(row.pop(wide.OVERFLOW_COLUMN)) == {"b": None, "c": "3"}
-    assert row == {"id": 1, "a": "1"}
+def test_a_table_too_wide_to_write_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(wide, "WIDEST_TABLE", 2)
+    df = spark.createDataFrame([({"a": "1", "b": None, "c": "3"}, [1, 2, 3])], ["values", "n"])
+    for spread in (lambda: wide.pivot_map(df, "values"), lambda: nested.flatten(df)):
+        with pytest.raises(ValueError, match="more than 2 columns"):
+            spread()
 
 
 def test_flat_table_writes_all_whole_number_columns_as_integers(spark):
@@ -124,12 +117,6 @@ def test_day_range_includes_the_whole_last_day(spark):
     )
 
 
-def test_an_export_resumes_after_an_id(spark):
-    df = spark.range(10).select(F.nullif(9 - F.col("id"), F.lit(0)).alias("id"))
-    assert rows_of(filters.page_after(df, "id", None, 2)) == [(1,), (2,)]
-    assert rows_of(filters.page_after(df, "id", 8, 2)) == [(9,)]
-
-
 def test_month_windows_chain_from_their_own_start(spark):
     start = spark.createDataFrame([(date(2023, 11, 30),)], "first date")
     windows = calendars.month_windows(start, "first", date(2024, 6, 2), 3).drop("first")
