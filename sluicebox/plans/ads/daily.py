@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicebox.functions.text import prefixed_ids
 from sluicebox.operators.calendars import days_between, missing_days
 from sluicebox.operators.columns import union_tagged
+from sluicebox.operators.joins import salted_join
 from sluicebox.plans.ads.social import DAILY_TABLE_TYPES, daily_ad_rows
-from sluicebox.sinks.incremental import DailyTable
+from sluicebox.sinks.incremental import BatchTable, DailyTable
 from sluicebox.sinks.output import Output, gold_name
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.tables import read_table
+from sluicebox.storage import materialize
 
 FIRST_AD_DAY = date(2025, 1, 1)
 DEFAULT_TODAY = date(2025, 4, 3)
+# The ad platform shows account ids with this prefix, and people copy them with or without it.
+ACCOUNT_PREFIX = "act_"
+
+_ACCOUNT_DAY = ["account_id", "date_start"]
 
 
 def ad_day_backlog(
@@ -41,15 +48,34 @@ def ad_daily_load(
     output_dir: str | None = None,
     start: date = FIRST_AD_DAY,
     today: date = DEFAULT_TODAY,
+    accounts: str = "",
 ) -> DataFrame:
     """Add the days through yesterday that the daily ads table lacks, and publish its gold copy.
 
-    This is the job to schedule. A finished day is never written again, and a half-written one is
-    not finished. Returns the table's rows and spend per day and account.
+    This is the job to schedule. An account's day is done only once it has rows in the table, so a
+    day that lands late and a new account's history are loaded by the next run. A done day is never
+    written again. ``accounts`` limits the run to a comma list of ids. Returns the table's rows and
+    spend per day and account.
     """
-    ads = DailyAds(Output.open(spark, output_dir), CodeBook.read(spark, data_dir))
-    ads.load(read_table(spark, data_dir, "ad_insights"), start, today - timedelta(1))
-    return _totals(ads.publish())
+    out = Output.open(spark, output_dir)
+    table = BatchTable(spark, out.path("ads_by_account_day"))
+    insights = read_table(spark, data_dir, "ad_insights")
+    insights = insights.where(F.col("date_start").between(start, today - timedelta(1)))
+    if accounts:
+        account = F.concat(F.lit(ACCOUNT_PREFIX), "account_id")
+        listed = prefixed_ids(F.lit(accounts), ACCOUNT_PREFIX)
+        insights = insights.where(F.array_contains(listed, account))
+
+    done = table.read(_daily_schema()).select(_ACCOUNT_DAY).distinct()
+    pending = materialize(insights.select(_ACCOUNT_DAY).distinct().join(done, _ACCOUNT_DAY, "anti"))
+    if days := [row.date_start for row in pending.select("date_start").distinct().collect()]:
+        run_no = len(table.batches()) + 1
+        in_days = insights.where(F.col("date_start").isin(days))
+        new = salted_join(in_days, pending, _ACCOUNT_DAY, ["row_seq"], "left_semi")
+        rows = daily_ad_rows(new, CodeBook.read(spark, data_dir))
+        table.append(rows.withColumn("run_no", F.lit(run_no)), run_no)
+    out.report("ads_by_account_day", runs=len(table.batches()), loaded_days=sorted(days))
+    return _totals(out.publish(table.read(_daily_schema()), gold_name("ads", "daily")))
 
 
 def ad_incremental_restart(
@@ -75,7 +101,7 @@ def ad_incremental_restart(
     ads = DailyAds(Output.open(spark, output_dir), CodeBook.read(spark, data_dir))
     ads.load(early, start, first_run_through, run_no=1)
     ads.load(insights, start, through, run_no=2)
-    return _totals(ads.publish("daily_rebuilt"))
+    return _totals(ads.publish())
 
 
 class DailyAds:
@@ -85,20 +111,21 @@ class DailyAds:
         self._out, self._codes = out, codes
         self._table = DailyTable(out.spark, out.path("ads_daily"), "date_start")
 
-    def load(
-        self, insights: DataFrame, start: date, through: date, run_no: int | None = None
-    ) -> None:
-        """Load the period's days that are not done. Runs are numbered from 1 unless told."""
-        run_no = run_no or self._table.runs() + 1
+    def load(self, insights: DataFrame, start: date, through: date, run_no: int) -> None:
+        """Load the period's days that are not done. A day without rows is then done too."""
         rows = daily_ad_rows(insights, self._codes).withColumn("run_no", F.lit(run_no))
         failed = self._table.load(rows, days_between(start, through))
         self._out.report("ads_daily", success=not failed, run_no=run_no, failed_days=failed)
 
-    def publish(self, table: str = "daily") -> DataFrame:
-        """Replace a gold table with all finished days."""
-        types = {**DAILY_TABLE_TYPES, "run_no": "int"}
-        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
-        return self._out.publish(self._table.read(schema), gold_name("ads", table))
+    def publish(self) -> DataFrame:
+        """Replace the gold table with all finished days."""
+        finished = self._table.read(_daily_schema())
+        return self._out.publish(finished, gold_name("ads", "daily_rebuilt"))
+
+
+def _daily_schema() -> StructType:
+    types = {**DAILY_TABLE_TYPES, "run_no": "int"}
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
 def _totals(gold: DataFrame) -> DataFrame:

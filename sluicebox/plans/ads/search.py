@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +37,23 @@ def search_keyword_daily(
     partition of ``search_keywords`` per day, and skips the days that are there already.
     """
     rows = read_table(spark, data_dir, "search_ad_rows")
+    return _export_by_day(rows, _keyword_export, Output.open(spark, output_dir), "search_keywords")
+
+
+def search_location_daily(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export search ad results by where people were, as city, state and country.
+
+    Each part comes from the row's city code, or else from its region code. Writes one CSV partition
+    of ``search_locations`` per day, and skips the days that are there already.
+    """
+    rows = read_table(spark, data_dir, "search_ad_rows")
+    export = partial(_location_export, places=CodeBook.read(spark, data_dir).active())
+    return _export_by_day(rows, export, Output.open(spark, output_dir), "search_locations")
+
+
+def _keyword_export(rows: DataFrame) -> DataFrame:
     report, channel = F.col("report"), F.col("channel_type")
     totals = rows.drop("keyword", "search_term")
     campaigns = totals.where((report == "campaign") & (channel != SEARCH_CHANNEL))
@@ -41,7 +62,7 @@ def search_keyword_daily(
     per_keyword = fanned_out.withColumns(
         {"keyword": or_else("keyword", NO_KEYWORDS), "campaign_status": F.lit("ACTIVE")}
     )
-    export = per_keyword.unionByName(campaigns, allowMissingColumns=True).select(
+    return per_keyword.unionByName(campaigns, allowMissingColumns=True).select(
         "row_seq",
         "report_date",
         "account_id",
@@ -59,21 +80,12 @@ def search_keyword_daily(
         two_decimals("conversions").alias("conversions"),
         percent_text("ctr").alias("ctr"),
     )
-    return _export_by_day(export, Output.open(spark, output_dir), "search_keywords")
 
 
-def search_location_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Export search ad results by where people were, as city, state and country.
-
-    Each part comes from the row's city code, or else from its region code. Writes one CSV partition
-    of ``search_locations`` per day, and skips the days that are there already.
-    """
-    rows = read_table(spark, data_dir, "search_ad_rows").where(
+def _location_export(rows: DataFrame, places: CodeBook) -> DataFrame:
+    rows = rows.where(
         (F.col("report") == "geographic_view") & (F.col("location_type") == PHYSICAL_LOCATION)
     )
-    places = CodeBook.read(spark, data_dir).active()
     for column in ("geo_city", "geo_region"):
         name = F.coalesce(empty_to_null("label"), empty_to_null(column), F.lit(UNKNOWN_PLACE))
         rows = (
@@ -86,7 +98,7 @@ def search_location_daily(
         part: F.coalesce(F.nullif(f"geo_city.{part}", F.lit(UNKNOWN_PLACE)), f"geo_region.{part}")
         for part in PLACE_PARTS
     }
-    export = rows.withColumns(parts).select(
+    return rows.withColumns(parts).select(
         "row_seq",
         "report_date",
         "account_id",
@@ -97,7 +109,6 @@ def search_location_daily(
         or_else("clicks", 0).alias("clicks"),
         micros_to_currency("cost_micros").alias("spend"),
     )
-    return _export_by_day(export, Output.open(spark, output_dir), "search_locations")
 
 
 def _keywords(rows: DataFrame) -> DataFrame:
@@ -115,10 +126,22 @@ def _keywords(rows: DataFrame) -> DataFrame:
     )
 
 
-def _export_by_day(export: DataFrame, out: Output, table: str) -> DataFrame:
-    """Write one CSV partition per day that has rows and was not exported before."""
-    rows = checkpoint(export)
-    days = [row.report_date for row in rows.select("report_date").distinct().collect()]
-    failed = DailyTable(out.spark, out.path(table), "report_date", SEMICOLON).load(rows, days)
-    out.report(table, success=not failed, days=len(days), failed_days=failed)
-    return rows
+def _export_by_day(
+    rows: DataFrame, export: Callable[[DataFrame], DataFrame], out: Output, table: str
+) -> DataFrame:
+    """Write one CSV partition per day that has rows and was not exported before.
+
+    The pending days are found first and filter the scan, so a new day costs a day. The result is
+    the export of all days; the earlier ones are computed only if somebody reads it.
+    """
+    days = DailyTable(out.spark, out.path(table), "report_date", SEMICOLON)
+    done, day = days.done_days(), F.col("report_date")
+    new = checkpoint(export(rows.where(day.isin(list(_days(rows) - done))) if done else rows))
+    pending = _days(new)
+    failed = days.load(new, pending)
+    out.report(table, success=not failed, days=len(pending), failed_days=failed)
+    return new.unionByName(export(rows.where(day.isin(list(done))))) if done else new
+
+
+def _days(rows: DataFrame) -> set[date]:
+    return {row.report_date for row in rows.select("report_date").distinct().collect()}

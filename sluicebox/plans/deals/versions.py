@@ -30,7 +30,7 @@ def deal_snapshot_upsert(
     """
     out = Output.open(spark, output_dir)
     deals = read_table(spark, data_dir, "deals")
-    table = MergedTable(spark, out.path("current_deals"), deals.schema, current_deals)
+    table = MergedTable(spark, out.path("current_deals"), deals.schema, ["deal_id"], current_deals)
     quarantine = BatchTable(spark, out.path("deals_without_id"))
 
     ends = _increment_ends(_arrived(deals, after=table.progress()), increments)

@@ -21,12 +21,17 @@ from pyspark.sql.types import StructType
 from sluicebox import storage
 from sluicebox.functions.base import named
 from sluicebox.functions.dates import ISO_DATE
+from sluicebox.operators.bloom import split_by_keys
 from sluicebox.sources.files import CsvFormat
 
 log = logging.getLogger(__name__)
 
 # What a Spark action raises when its job fails.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
+# A snapshot is rewritten only once the changes beside it have this share of its size.
+COMPACT_SHARE = 0.1
+# After this many failed writes the fault is not in a few partitions, and the search for them ends.
+MAX_FAILED_WRITES = 24
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,10 @@ class BatchTable:
         reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
         return reader.parquet(*map(self._folder, batches)).drop("_batch")
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that some batches take."""
+        return sum(storage.size_of(self.spark, self._folder(batch)) for batch in batches)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/_batch={batch}"
 
@@ -65,10 +74,11 @@ class BatchTable:
 class MergedTable:
     """A keyed table that is kept current by increments.
 
-    ``merge`` reduces rows to one per key, and must give the same result however the rows were
-    grouped before (the latest version, or a sum). An increment is reduced and stored on its own, so
-    it costs its own size rather than the table's; every ``compact_after`` increments are folded
-    into a new snapshot.
+    ``merge`` reduces rows to one per value of ``keys``, and must give the same result however the
+    rows were grouped before (the latest version, or a sum). An increment is reduced and stored on
+    its own, and a read merges only the keys that changed; the rest of the snapshot passes through
+    unshuffled. Every ``compact_after`` increments are folded into a new snapshot if they have grown
+    to COMPACT_SHARE of the old one, so rewriting too costs a multiple of the increments.
     """
 
     def __init__(
@@ -76,12 +86,14 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
     ):
         self._changes = BatchTable(spark, f"{path}/changes")
         self._snapshots = BatchTable(spark, f"{path}/snapshots")
         self._schema = schema
+        self._keys = list(keys)
         self._merge = merge
         self._compact_after = compact_after
 
@@ -95,7 +107,9 @@ class MergedTable:
         if progress is not None and number <= progress:
             return
         self._changes.append(self._merge(increment), number)
-        if len(self._parts()[1]) >= self._compact_after:
+        snapshot, changes = self._parts()
+        is_due = len(changes) % self._compact_after == 0
+        if is_due and self._changes.size(changes) >= COMPACT_SHARE * self._snapshots.size(snapshot):
             self._snapshots.append(self.read(), number)
 
     def read(self) -> DataFrame:
@@ -104,9 +118,11 @@ class MergedTable:
         if not changes:
             return self._snapshots.read(self._schema, snapshot)
         rows = self._changes.read(self._schema, changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(self._schema, snapshot))
-        return self._merge(rows) if len(snapshot + changes) > 1 else rows
+        if not snapshot:
+            return self._merge(rows) if len(changes) > 1 else rows
+        stored = self._snapshots.read(self._schema, snapshot)
+        changed, unchanged = split_by_keys(stored, self._keys, rows.select(self._keys))
+        return unchanged.unionByName(self._merge(rows.unionByName(changed)))
 
     def _parts(self) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches()[-1:]
@@ -165,7 +181,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, csv: CsvFormat | N
     """Replace the partitions that ``df`` has rows for, and return the values of those that failed.
 
     Everything is written in one job. If that fails, halves are tried until the failing partitions
-    stand alone, so one bad day or tenant does not hold back the others.
+    stand alone, so one bad day or tenant does not hold back the others. If the target takes no
+    write at all, or MAX_FAILED_WRITES have failed, whatever is still unwritten counts as failed.
     """
 
     def written(rows: DataFrame) -> bool:
@@ -179,13 +196,20 @@ def replace_partitions(df: DataFrame, path: str, column: str, csv: CsvFormat | N
             return False
         return True
 
-    def failures_among(values: list) -> list:
-        if len(values) <= 1:
-            return values
-        halves = values[: len(values) // 2], values[len(values) // 2 :]
-        retried = (half for half in halves if not written(df.where(F.col(column).isin(half))))
-        return [value for half in retried for value in failures_among(half)]
-
     if written(df):
         return []
-    return failures_among(sorted(row[0] for row in df.select(column).distinct().collect()))
+    values = sorted(row[0] for row in df.select(column).distinct().collect())
+    if not written(df.limit(0)):
+        return values
+
+    failed, suspects, attempts_left = [], [values], MAX_FAILED_WRITES
+    while suspects:
+        group = suspects.pop(0)
+        if len(group) <= 1 or attempts_left <= 0:
+            failed += group
+            continue
+        for half in (group[: len(group) // 2], group[len(group) // 2 :]):
+            if not written(df.where(F.col(column).isin(half))):
+                suspects.append(half)
+                attempts_left -= 1
+    return sorted(failed)

@@ -73,6 +73,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders directly below ``path`` whose write was committed."""
     file_system, pattern = _resolve(spark, f"{path}/*/_SUCCESS")

@@ -12,6 +12,7 @@ from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import stream_table
 from sluicebox.streaming import runner
 
+_KEY = ["object_id", "property_name"]
 _SCHEMA = """
     object_id bigint, property_name string, property_value string, row_seq bigint,
     fetched_at timestamp, position int"""
@@ -36,7 +37,7 @@ class PropertySink:
 
     def __init__(self, out: Output):
         self._schema = StructType.fromDDL(_SCHEMA)
-        self._table = MergedTable(out.spark, out.path("properties"), self._schema, _latest)
+        self._table = MergedTable(out.spark, out.path("properties"), self._schema, _KEY, _latest)
 
     def __call__(self, batch: DataFrame, number: int) -> None:
         renamed = {"name": "property_name", "value": "property_value"}
@@ -49,4 +50,4 @@ class PropertySink:
 
 
 def _latest(entries: DataFrame) -> DataFrame:
-    return keep_last(entries, ["object_id", "property_name"], ["row_seq", "position"])
+    return keep_last(entries, _KEY, ["row_seq", "position"])

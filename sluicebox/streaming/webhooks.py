@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicebox import storage
 from sluicebox.functions import arrays
+from sluicebox.functions.dates import utc_date
 from sluicebox.operators.documents import NUMBER, STRING, with_json
 from sluicebox.plans.webhooks.events import event_day, is_late
-from sluicebox.sinks.incremental import BatchTable, MergedTable
+from sluicebox.sinks.incremental import MergedTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import stream_table
 from sluicebox.streaming import runner
@@ -21,6 +23,7 @@ _HEADER_SCHEMA = """
     received_at timestamp"""
 _EVENT_SCHEMA = f"""{_HEADER_SCHEMA},
     lead_name string, lead_score double, first_form string, payload_ok boolean"""
+_COUNT_KEY = ["tenant", "event_day", "event_type"]
 _COUNT_SCHEMA = """
     tenant string, event_day date, event_type string, events bigint, late_events bigint,
     last_received timestamp"""
@@ -54,11 +57,54 @@ def stream_daily_lead_counts(
     return sink.read()
 
 
+class EventStore:
+    """Events, each once, in a folder per day of receipt and within it per batch.
+
+    A redelivery repeats its ``received_at``, so a batch lists and reads only the days that occur in
+    it, however long the history is. Spark's streaming de-duplication would either keep every id as
+    state for ever or, with a watermark, drop late events.
+    """
+
+    def __init__(self, out: Output, table: str, schema: str):
+        self._spark, self._path, self._schema = out.spark, out.path(table), schema
+
+    def append(self, events: DataFrame, batch: DataFrame, number: int) -> list[str]:
+        """Store those of a batch's ``events`` that are new, and return the folders of its days.
+
+        A batch that is replayed ignores and replaces whatever it wrote the first time.
+        """
+        day = utc_date("received_at").alias("received_day")
+        occurring = batch.select(day).distinct().collect()
+        days = [f"{self._path}/received_day={row.received_day}" for row in occurring]
+        new = events.select("*", day).distinct()
+        if storage.exists(self._spark, self._path):
+            known = self._scan(days).where(F.col("_batch") < number)
+            new = new.join(known, "event_id", "left_anti")
+        writer = new.withColumn("_batch", F.lit(number)).hint("rebalance", "received_day").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self._path, mode="overwrite", partitionBy=["received_day", "_batch"]
+        )
+        return days
+
+    def read(self) -> DataFrame:
+        """All stored events."""
+        return self._scan([self._path]).drop("received_day", "_batch")
+
+    def read_batch(self, days: list[str], number: int) -> DataFrame:
+        """The events that one batch stored."""
+        return self._scan(days).where(F.col("_batch") == number)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, received_day date, _batch bigint")
+        present = [folder for folder in folders if storage.exists(self._spark, folder)]
+        return reader.options(**{"basePath": self._path} if present else {}).parquet(*present)
+
+
 class EventSink:
     """Appends the events that no earlier batch brought."""
 
     def __init__(self, out: Output):
-        self._events = BatchTable(out.spark, out.path("events"))
+        self._events = EventStore(out, "events", _EVENT_SCHEMA)
 
     def __call__(self, batch: DataFrame, number: int) -> None:
         # The fields are read first, so that the payloads stay out of the shuffle.
@@ -70,26 +116,25 @@ class EventSink:
             arrays.first(fields["conversions"])["form"].alias("first_form"),
             fields.isNotNull().alias("payload_ok"),
         )
-        self._events.append(_first_deliveries(events, batch, self._events), number)
+        self._events.append(events, batch, number)
 
     def read(self) -> DataFrame:
         """All stored events."""
-        return self._events.read(StructType.fromDDL(_EVENT_SCHEMA))
+        return self._events.read()
 
 
 class DailyCountSink:
     """Adds each batch's new events to the stored counts."""
 
     def __init__(self, out: Output):
-        self._counted = BatchTable(out.spark, out.path("counted_events"))
+        self._counted = EventStore(out, "counted_events", _HEADER_SCHEMA)
         schema = StructType.fromDDL(_COUNT_SCHEMA)
-        self._counts = MergedTable(out.spark, out.path("daily_counts"), schema, _add_up)
+        self._counts = MergedTable(out.spark, out.path("daily_counts"), schema, _COUNT_KEY, _add_up)
 
     def __call__(self, batch: DataFrame, number: int) -> None:
         # The counts come from the stored list, so a stop between the two writes loses nothing.
-        new_events = _first_deliveries(batch.select(*_HEADER), batch, self._counted)
-        self._counted.append(new_events, number)
-        ones = self._counted.read(StructType.fromDDL(_HEADER_SCHEMA), [number]).select(
+        days = self._counted.append(batch.select(*_HEADER), batch, number)
+        ones = self._counted.read_batch(days, number).select(
             "tenant",
             event_day().alias("event_day"),
             F.coalesce("event_type", F.lit("unknown")).alias("event_type"),
@@ -104,24 +149,8 @@ class DailyCountSink:
         return self._counts.read()
 
 
-def _first_deliveries(events: DataFrame, batch: DataFrame, stored: BatchTable) -> DataFrame:
-    """Those of a batch's ``events`` that are not stored yet, each once.
-
-    A redelivery repeats its ``received_at``, so Parquet's statistics skip the stored events
-    outside the batch's own period. Spark's streaming de-duplication would either keep every id as
-    state for ever or, with a watermark, drop late events.
-    """
-    if not stored.batches():
-        return events.distinct()
-    received = F.unix_micros("received_at")
-    period = batch.agg(F.min(received), F.max(received)).first()
-    in_period = F.col("received_at").between(*(F.timestamp_micros(F.lit(end)) for end in period))
-    known = stored.read(StructType.fromDDL(_HEADER_SCHEMA)).where(in_period)
-    return events.distinct().join(known, "event_id", "left_anti")
-
-
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("tenant", "event_day", "event_type").agg(
+    return counts.groupBy(_COUNT_KEY).agg(
         F.sum("events").alias("events"),
         F.sum("late_events").alias("late_events"),
         F.max("last_received").alias("last_received"),

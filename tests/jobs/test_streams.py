@@ -1,5 +1,7 @@
 """The streaming jobs: their results, and that batches, replays and stops do not change them."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +11,7 @@ from sluicebox.sources.tables import stream_table
 from sluicebox.streaming import runner
 from sluicebox.streaming.pages import PageSink, stream_page_ingest
 from sluicebox.streaming.properties import PropertySink, stream_property_upsert
-from sluicebox.streaming.webhooks import stream_daily_lead_counts, stream_webhook_dedupe
+from sluicebox.streaming.webhooks import EventStore, stream_daily_lead_counts, stream_webhook_dedupe
 from tests.support import plain
 from tests.support.awkward import Builder
 from tests.support.compare import assert_rows, rows_of
@@ -72,7 +74,8 @@ def test_batches_and_stops_do_not_matter(spark, tmp_path, job, table):
     job(spark, landed, output)
 
     land(tmp_path, table, rows[1::3])
-    with stop_after_call(BatchTable, "append", 1), pytest.raises(StreamingQueryException):
+    store = EventStore if table == "webhook_events" else BatchTable
+    with stop_after_call(store, "append", 1), pytest.raises(StreamingQueryException):
         job(spark, landed, output)
 
     land(tmp_path, table, rows[2::3])
@@ -81,6 +84,22 @@ def test_batches_and_stops_do_not_matter(spark, tmp_path, job, table):
         assert_rows(job(spark, landed, output), in_one_go)
 
 
+def test_a_batch_reads_only_the_days_that_occur_in_it(spark, tmp_path):
+    def deliver(*days):
+        events = [{"event_id": n, "received_at": datetime(2025, 1, n, tzinfo=UTC)} for n in days]
+        land(tmp_path, "webhook_events", events)
+        return stream_webhook_dedupe(spark, str(tmp_path), str(tmp_path / "out"))
+
+    deliver(1, 2, 3)
+    (between,) = (tmp_path / "out" / "events" / "received_day=2025-01-02").rglob("*.parquet")
+    content = between.read_bytes()
+    # Made unreadable for the test: the next batch would fail if it opened this day.
+    between.write_bytes(bytes(len(content)))
+    stored = deliver(1, 3, 4)
+    between.write_bytes(content)
+    assert_rows(stored.select("event_id"), [(1,), (2,), (3,), (4,)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     def land_amount(row_seq, amount):
         props = [{"name": "amount", "value": amount}]

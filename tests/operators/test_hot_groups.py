@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluicebox.operators import components, timeline
+from sluicebox.operators import bloom, components, timeline
 from sluicebox.operators.aggregates import join_in_order
 from sluicebox.operators.dedupe import keep_first, keep_last
 from sluicebox.operators.joins import lookup, salted_join
@@ -138,3 +138,15 @@ def test_events_so_far_never_pairs_a_busy_owner_with_a_busy_address(spark):
     )
     expected = [(at, 2 * (at + 1), size + at) for at in range(size)]
     assert_rows(result, expected + [(size + at, at + 1, at) for at in range(size)])
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(2**22, 510), (16, 4000), (1, 5000)])
+def test_the_key_filter_misses_no_listed_row_however_full_it_is(
+    spark, monkeypatch, words, most_suspects
+):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", words)
+    listed = spark.range(0, 5000, 10).selectExpr("int(id) AS narrower")
+    parts = bloom.split_by_keys(spark.range(5000), ["id"], listed)
+    suspects, rest = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(suspects + rest) == list(range(5000))
+    assert set(range(0, 5000, 10)) <= set(suspects) and len(suspects) <= most_suspects
