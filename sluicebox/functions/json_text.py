@@ -5,8 +5,11 @@ from __future__ import annotations
 import ast
 import json
 import re
+import sys
 import warnings
 from collections.abc import Callable
+from copy import copy
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -40,8 +43,8 @@ def json_parser() -> Callable[[str | None], object]:
             # Half a surrogate pair has no UTF-8 form; Spark writes '?' for it too.
             text = _LONE_SURROGATE.sub(lambda match: match[1] or "?", text)
         try:
-            return decoder.decode(text)
-        except (ValueError, RecursionError):
+            return _decode_at_any_depth(decoder, text)
+        except ValueError:
             return None
 
     return parse
@@ -85,6 +88,20 @@ def _literal_to_json(text: str) -> str:
         return text
 
 
+def _decode_at_any_depth(decoder: json.JSONDecoder, text: str) -> object:
+    """The C scanner stops at some thousand levels. Its Python twin only needs a higher limit."""
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        patient, usual_limit = copy(decoder), sys.getrecursionlimit()
+    patient.scan_once = py_make_scanner(patient)
+    sys.setrecursionlimit(usual_limit + 2 * (text.count("[") + text.count("{")))
+    try:
+        return patient.decode(text)
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
 def _refuse_constant(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 

@@ -1,4 +1,4 @@
-"""Reading declared members out of JSON text, entirely with Spark expressions.
+"""Reading declared members out of JSON text with Spark expressions.
 
 A *shape* says what to read and mirrors the document::
 
@@ -15,11 +15,14 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions import variants
 from sluicebox.functions.base import ColumnLike, as_column
+from sluicebox.functions.batches import map_distinct
+from sluicebox.functions.json_text import json_parser
 from sluicebox.operators.columns import computed_once
 from sluicebox.session import configure
 
@@ -72,12 +75,17 @@ def with_document(df: DataFrame, name: str, text: ColumnLike, shape: Shape = ANY
 
     Spark ignores whatever follows the first value, so the text is put in a list before a mark,
     which only an intact document leaves in second place.
+
+    Spark's parser also refuses valid JSON beyond its limits. Only the refused texts go to Python
+    for a second opinion, and a valid one fails the job rather than pass for bad data.
     """
     configure(df.sparkSession)
     marked = F.concat(F.lit("["), _quote_numbers(text, shape), F.lit(f',"{_END_MARK}"]'))
     is_intact = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     parsed = computed_once(df, name, F.try_parse_json(marked))
-    return parsed.withColumn(name, F.when(is_intact, F.col(name)))
+    refused = F.when(F.col(name).isNull(), as_column(text))
+    is_invalid = map_distinct(_confirm_invalid, pa.bool_(), refused)
+    return parsed.withColumn(name, F.when(is_invalid.isNull() & is_intact, F.col(name)))
 
 
 def extract(document: ColumnLike, shape: Shape, path: Sequence[str] = ()) -> Column:
@@ -111,6 +119,15 @@ def decode_members(value: Column, shape: dict) -> Column:
     return F.struct(*(decode(value[key], member).alias(key) for key, member in shape.items()))
 
 
+def _confirm_invalid(text: str) -> bool:
+    if json_parser()(text) is not None:
+        raise ValueError(
+            f"valid JSON of {len(text)} characters exceeds what Spark parses (1,000 levels, "
+            "1,000 digits, 20 MB in a string); a flattening job can load it"
+        )
+    return True
+
+
 def _unread_type(shape: Shape) -> str:
     match shape:
         case dict():
