@@ -79,9 +79,14 @@ def short_name(label: ColumnLike, limit: int = 50) -> Column:
     return F.substring(F.translate(F.rtrim(label, F.lit(":")), " -", "__"), 1, limit)
 
 
+def digest(text: str) -> str:
+    """Eight hexadecimal digits that stand for a text."""
+    return hashlib.sha256(text.encode()).hexdigest()[:8]
+
+
 def disambiguated(name: str) -> str:
     """The name with a short digest of itself appended; the same in every run."""
-    return f"{name}_{_digest(name)}"
+    return f"{name}_{digest(name)}"
 
 
 def distinct_names(
@@ -108,7 +113,7 @@ def table_identifier(name: str) -> str:
     """A name that is safe as a folder and in the catalog; different names stay different."""
     if re.fullmatch("[a-z0-9][a-z0-9_]{0,99}", name):
         return name
-    return f"{slug(name)[:80] or 'table'}_{_digest(name)}"
+    return f"{slug(name)[:80] or 'table'}_{digest(name)}"
 
 
 def _split_camel(text: str) -> str:
@@ -117,7 +122,3 @@ def _split_camel(text: str) -> str:
 
 def _join_words(text: str) -> str:
     return "_".join(re.findall("[a-z0-9]+", text))
-
-
-def _digest(name: str) -> str:
-    return hashlib.sha256(name.encode()).hexdigest()[:8]

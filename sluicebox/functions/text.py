@@ -76,11 +76,6 @@ def first_filled(*texts: ColumnLike) -> Column:
     return F.coalesce(*map(trim_to_null, texts))
 
 
-def line_breaks_to_spaces(text: ColumnLike) -> Column:
-    """Each CRLF, LF or CR becomes one space."""
-    return F.regexp_replace(text, r"\r\n?|\n", " ")
-
-
 def single_line(text: ColumnLike) -> Column:
     """Runs of line breaks and plain spaces become one space, and the ends are trimmed."""
     return trim(F.regexp_replace(text, r"[\r\n ]+", " "))

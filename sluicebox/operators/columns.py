@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from sluicebox.functions import numbers
 from sluicebox.functions.base import ColumnLike, named, or_else
-from sluicebox.functions.names import NameRule, camel_name
 from sluicebox.functions.text import is_filled, trim
 
 # 'id' as a word of a column name, so that 'cidade' is no id.
@@ -66,15 +65,6 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
-def normalise_names(df: DataFrame, rule: NameRule = camel_name) -> DataFrame:
-    """Rename every column by ``rule``; of columns that then share a name, the first is kept."""
-    first_of: dict[str, int] = {}
-    for index, name in enumerate(df.columns):
-        first_of.setdefault(rule(name), index)
-    positional = df.toDF(*(f"_{index}" for index in range(len(df.columns))))
-    return positional.select(*(f"_{index}" for index in first_of.values())).toDF(*first_of)
-
-
 def drop_matching(df: DataFrame, pattern: str) -> DataFrame:
     """Drop the columns whose whole name matches a regular expression."""
     return df.select(*(named(name) for name in df.columns if not re.fullmatch(pattern, name)))
@@ -97,17 +87,17 @@ def drop_empty_columns(df: DataFrame, blank_is_empty: bool = True) -> DataFrame:
 def narrow_to_integers(df: DataFrame, zero_filled: str | None = None) -> DataFrame:
     """Make bigints of the floating-point columns that hold only whole numbers.
 
-    Those whose name matches the pattern ``zero_filled`` (see ID_COLUMN) get 0 for null.
+    Integer columns whose name matches the pattern ``zero_filled`` (see ID_COLUMN) get 0 for null.
     """
     floats = [name for name, data_type in df.dtypes if data_type in ("float", "double")]
-    if not floats:
-        return df
     integers = {name: named(name).try_cast("bigint") for name in floats}
     unchanged = (F.bool_and(named(name).eqNullSafe(integers[name])) for name in floats)
-    verdicts = df.agg(*unchanged).first()
+    verdicts = df.agg(*unchanged).first() if floats else ()
     narrowed = {name: integers[name] for name, is_whole in zip(floats, verdicts) if is_whole}
-    ids = [name for name in narrowed if zero_filled and re.search(zero_filled, name)]
-    return df.withColumns(narrowed | {name: or_else(narrowed[name], 0) for name in ids})
+    table = df.withColumns(narrowed)
+    whole = (name for name, data_type in table.dtypes if data_type in ("int", "bigint"))
+    ids = [name for name in whole if zero_filled and re.search(zero_filled, name)]
+    return table.withColumns({name: or_else(named(name), 0) for name in ids})
 
 
 def conform(df: DataFrame, types: Mapping[str, str], zero_filled: Sequence[str] = ()) -> DataFrame:

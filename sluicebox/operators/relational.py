@@ -13,6 +13,7 @@ from sluicebox.functions.cells import CELLS_TYPE, new_cell
 from sluicebox.functions.flatten import Flattener, FlattenStyle
 from sluicebox.functions.json_text import Verbatim, scalar_text
 from sluicebox.functions.names import slug
+from sluicebox.functions.text import is_filled
 
 # The rows that one record gives, its own first. ``parent_no`` is a place in that list.
 TREE_TYPE = pa.list_(
@@ -36,12 +37,13 @@ def table_rows(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     Besides the ``keep`` columns a row has ``table_name``; ``row_path``, the list positions that
     lead to it; ``row_id`` and ``parent_row_id`` as the source gave them; and ``cells``, its
     flattened members. Those include an id and a ``<owner's table>_id``, made from the row's place
-    in its page where the source gave none.
+    in its page where the source gave none or a blank one.
     """
 
     def link(column_name: Column, source_id: str, number: str) -> Column:
         generated = F.concat_ws("-", F.lit("row"), "page_id", "pos", number)
-        return new_cell(column_name, F.coalesce(source_id, generated))
+        given = F.when(is_filled(source_id), F.col(source_id))
+        return new_cell(column_name, given.otherwise(generated))
 
     def is_no_link(cell: Column) -> Column:
         name = cell["column_name"]

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluicebox.functions import dates
@@ -29,13 +29,17 @@ def repair_cell(text: ColumnLike) -> Column:
     return F.when(~is_one_of(text, NULL_WORDS), round_long_decimal(text))
 
 
-def typed_rows(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def typed_rows(
+    df: DataFrame, types: Mapping[str, str], tally: Observation | None = None
+) -> DataFrame:
     """The table repaired and converted to its inferred ``types``, without its :func:`bad_rows`.
 
     Besides :func:`repair_cell`, dates and timestamps are read day first and lose their zone.
-    STRING cells are not trimmed.
+    STRING cells are not trimmed. ``tally`` counts the ``bad_rows`` while the others are written.
     """
     checked = computed_once(_with_misfits(df, types), "_fits", F.array_size("_misfits") == 0)
+    if tally:
+        checked = checked.observe(tally, F.count_if(~F.col("_fits")).alias("bad_rows"))
     rows = checked.where("_fits")
     for type_name, columns in _columns_by_type(types).items():
         if type_name == "STRING":

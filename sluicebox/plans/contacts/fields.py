@@ -19,6 +19,7 @@ NAMING_RULES = (
     names.digit_name,
     names.squeezed_name,
 )
+RULES_BY_NAME = {rule.__name__: rule for rule in (names.slug, names.compact_name, *NAMING_RULES)}
 
 
 def key_name_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +40,21 @@ def key_name_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_field_pivot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, naming: str = "slug"
 ) -> DataFrame:
     """Pivot label and value pairs into a column per label, joining repeats in arrival order.
 
-    Of labels that give the same column name only the first in code point order is used. Writes the
-    wide table ``contact_fields`` and returns its filled cells.
+    ``naming`` is one of RULES_BY_NAME. Of labels that give the same column name only the first in
+    code point order is used. Writes ``contact_fields`` with a row for every contact, also those
+    without fields, and returns its filled cells.
     """
+    landed = read_table(spark, data_dir, "contacts")
     entries = (
-        read_table(spark, data_dir, "contacts")
-        .select("contact_id", "row_seq", F.posexplode("custom_fields").alias("position", "entry"))
+        landed.select("*", F.posexplode("custom_fields").alias("position", "entry"))
         .select("contact_id", "row_seq", "position", "entry.*")
         .dropna()
     )
-    column_name = names.rename("label", names.slug).alias("column_name")
+    column_name = names.rename("label", RULES_BY_NAME[naming]).alias("column_name")
     labels = entries.select("label").distinct().select("label", column_name)
     columns = materialize(labels.groupBy("column_name").agg(F.min("label").alias("label")))
     # Filtered only now: any earlier, Spark would move the naming rule down to every entry.
@@ -64,7 +66,8 @@ def contact_field_pivot(
         join_in_order(named, cell_key, ["row_seq", "position"], {"field_value": "value"}, " ")
     )
     fields = F.map_from_entries(F.collect_list(F.struct("column_name", "field_value")))
-    contacts = cells.groupBy("contact_id").agg(fields.alias("fields"))
+    filled = cells.groupBy("contact_id").agg(fields.alias("fields"))
+    contacts = landed.select("contact_id").dropna().distinct().join(filled, "contact_id", "left")
     header = wide.collect_names(columns.select("column_name").orderBy("column_name"))
     table = wide.widen(contacts, "fields", header, keep=["contact_id"])
     Output.open(spark, output_dir).table(table, "contact_fields")

@@ -150,15 +150,22 @@ def deal_products_wide_export(
 
 
 def deal_flat_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, unwanted: str = "sdr|row_seq"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    unwanted: str = "sdr|row_seq",
+    zero_filled: str = "",
 ) -> DataFrame:
     """Export the current deals as one plain table, with all nested lists spread into columns.
 
     Columns that match ``unwanted`` or are empty are dropped, and whole numbers become integers.
+    For readers that know no missing integer, those that match ``zero_filled``, such as '_id$', get
+    0 for null.
     """
     current = current_deals(read_table(spark, data_dir, "deals"))
     deals = checkpoint(nested.rename_fields(columns.drop_matching(current, unwanted)))
-    table = columns.narrow_to_integers(columns.drop_empty_columns(nested.flatten(deals)))
+    filled = columns.drop_empty_columns(nested.flatten(deals))
+    table = columns.narrow_to_integers(filled, zero_filled)
     return Output.open(spark, output_dir).table(table, "deals_flat")
 
 

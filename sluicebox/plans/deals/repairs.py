@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.base import or_else
 from sluicebox.functions.json_text import literal_to_json
-from sluicebox.functions.names import distinct_names
 from sluicebox.functions.text import matches, trim
 from sluicebox.operators import wide
+from sluicebox.operators.columns import other_columns
 from sluicebox.operators.documents import ANY, BOOLEAN, INTEGER, STRING, Members, with_json
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table
@@ -31,19 +30,16 @@ def deal_json_column_expand(
 ) -> DataFrame:
     """Expand the sales agent, stored as JSON or as a dictionary literal, into typed columns.
 
-    Many deals share an agent, so each distinct text is parsed once and joined back. Writes
-    ``deals`` with a column for every member found instead of the original text.
+    Agents are parsed where the deals are read, so nothing is shuffled on their text, which many
+    deals share. Writes ``deals`` with a column for every member found instead of that text.
     """
     deals = read_table(spark, data_dir, "deals")
-    agents = materialize(parse_agents(deals.select("sdr").dropna().distinct()))
+    expanded = materialize(parse_agents(deals))
 
-    members = wide.distinct_texts(agents, F.map_keys("members"))
-    labels = distinct_names((f"sdr_{member}" for member in members), reserved=deals.columns)
-    columns = wide.widen(agents, "members", members, ["sdr"], dict(zip(members, labels)).get)
-    Output.open(spark, output_dir).table(deals.join(columns, "sdr", "left").drop("sdr"), "deals")
-
-    expanded = deals.select("row_seq", "sdr").join(agents, "sdr", "left")
-    return expanded.withColumn("parsed", or_else("parsed", False)).drop("sdr", "members")
+    kept = other_columns(deals, "sdr")
+    table = wide.pivot_map(expanded, "members", kept, "sdr_{}".format)
+    Output.open(spark, output_dir).table(table, "deals")
+    return expanded.select("row_seq", *other_columns(expanded, *kept, "members"))
 
 
 def swapped_column_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +52,12 @@ def swapped_column_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return swap_if_inverted(channels, "channel", "channel_id", by="tenant")
 
 
-def parse_agents(texts: DataFrame) -> DataFrame:
-    """Add to each ``sdr`` text its typed columns, and all of its ``members`` as a map of texts."""
+def parse_agents(deals: DataFrame) -> DataFrame:
+    """Replace the ``sdr`` text by its typed columns, and all its ``members`` as a map of texts."""
     agent = F.col("agent")
     extra_keys = F.array_except(F.map_keys(agent), F.lit(list(AGENT_MEMBERS)))
-    return with_json(texts, "agent", literal_to_json(trim("sdr")), Members(ANY)).select(
-        "sdr",
+    return with_json(deals, "agent", literal_to_json(trim("sdr")), Members(ANY)).select(
+        *other_columns(deals, "sdr"),
         agent.cast("map<string, string>").alias("members"),
         agent.isNotNull().alias("parsed"),
         *(read(agent[member]).alias(f"sdr_{member}") for member, read in AGENT_MEMBERS.items()),

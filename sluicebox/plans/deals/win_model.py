@@ -108,15 +108,19 @@ def score(deals: DataFrame, model: DataFrame) -> DataFrame:
 def area_under_roc(
     scored: DataFrame, probability: Column, outcome: Column
 ) -> dict[str, float | None]:
-    """The number of rows and the area under the ROC curve, which is None without both outcomes."""
+    """The number of rows and the area under the ROC curve, which is None without both outcomes.
+
+    The area is an estimate: probabilities within one of ROC_BINS bins count as tied.
+    """
     bins = scored.groupBy(F.floor(probability * ROC_BINS).alias("bin")).agg(
         F.count_if(outcome).cast("double").alias("wins"), F.count_if(~outcome).alias("losses")
     )
     wins, losses = F.col("wins"), F.col("losses")
     # The window runs over the bins, not the rows.
     outranked = F.sum(losses).over(Window.orderBy("bin")) - losses / 2
+    area = F.try_divide(F.sum(wins * F.col("outranked")), F.sum(wins) * F.sum(losses))
     quality = bins.withColumn("outranked", outranked).agg(
         or_else(F.sum(wins + losses), 0).cast("bigint").alias("rows"),
-        F.try_divide(F.sum(wins * F.col("outranked")), F.sum(wins) * F.sum(losses)).alias("auc"),
+        area.alias("auc_estimate"),
     )
     return quality.first().asDict()

@@ -13,7 +13,7 @@ from sluicebox.operators.dedupe import keep_first
 from sluicebox.operators.documents import NUMBER, TEXT
 from sluicebox.operators.nested import explode_numbered
 from sluicebox.sinks.output import Output
-from sluicebox.sources.pages import read_records
+from sluicebox.sources.pages import SNAKE_CASE, read_records
 from sluicebox.storage import checkpoint
 
 SHOWN_DOCUMENTS = ("CPF", "CNPJ", "DOC")
@@ -35,19 +35,20 @@ def dependent_endpoint_load(
     """Load the payments fetched per subscription, stamped with their subscription's columns.
 
     Payments of an unknown subscription are left out, and a repeated subscription counts once.
-    Writes ``subscriptions`` and ``subscription_payments``, and returns the latter.
+    Writes ``subscriptions`` and ``subscription_payments`` with every member, and returns the main
+    columns of the latter.
     """
     out = Output.open(spark, output_dir)
     subscriptions = (
-        read_records(spark, data_dir, "subscriptions", _SUBSCRIPTION)
-        .select("tenant", "page_id", "pos", "record.*")
+        read_records(spark, data_dir, "subscriptions", _SUBSCRIPTION, SNAKE_CASE)
+        .select("tenant", "page_id", "pos", "record.*", "cells")
         .where(F.col("id") != "")
     )
     unique = keep_first(subscriptions, ["tenant", "id"], ["page_id", "pos"])
-    parents = out.table(unique, "subscriptions")
+    parents = out.whole_records(unique, "subscriptions")
 
     stamps = parents.select("tenant", F.col("id").alias("parent_id"), "customer", "cycle")
-    payments = read_records(spark, data_dir, "subscription_payments", _PAYMENT)
+    payments = read_records(spark, data_dir, "subscription_payments", _PAYMENT, SNAKE_CASE)
     children = payments.join(stamps, ["tenant", "parent_id"]).select(
         "page_id",
         "pos",
@@ -59,8 +60,9 @@ def dependent_endpoint_load(
         F.col("record.value").alias("amount"),
         "customer",
         F.col("cycle").alias("billing_cycle"),
+        "cells",
     )
-    return out.table(children, "subscription_payments")
+    return out.whole_records(children, "subscription_payments")
 
 
 def sale_user_export(

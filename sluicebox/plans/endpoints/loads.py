@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import cells
 from sluicebox.functions.text import matches
 from sluicebox.operators import wide
-from sluicebox.operators.documents import TEXT, Members, with_json
+from sluicebox.operators.documents import TEXT
 from sluicebox.session import run_together
 from sluicebox.sinks.output import Output
 from sluicebox.sources import pages
@@ -21,18 +23,24 @@ _LISTING = {"Categoria": TEXT, "Cidade": TEXT, "ValorVenda": TEXT}
 
 
 def endpoint_flatten_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, endpoint: str = "payments"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    endpoint: str = "payments",
+    record_paths: Mapping[str, str] = pages.NO_RECORD_PATHS,
+    lineage: Sequence[str] = (),
 ) -> DataFrame:
     """Write an endpoint's nested records as one wide, validated CSV table without empty columns.
 
-    The columns are discovered from all records, so a new member needs no change here. Returns the
-    table's non-empty cells.
+    The columns are discovered from all records, so a new member needs no change here, and a new
+    endpoint only its entry in ``record_paths``. ``lineage`` names page columns, such as 'tenant',
+    to put before the members. Returns the table's non-empty cells.
     """
     out = Output.open(spark, output_dir)
-    flat = pages.read_records(spark, data_dir, endpoint)
-    records = checkpoint(flat.select("page_id", "pos", "cells"))
+    flat = pages.flat_records(pages.read_flattened(spark, data_dir, endpoint, record_paths))
+    records = checkpoint(flat.select(*dict.fromkeys(["page_id", "pos", *lineage]), "cells"))
     columns = out.table(wide.filled_columns(records), f"{endpoint}_columns")
-    out.validated_csv(wide.flat_table(records, columns=columns), endpoint)
+    out.validated_csv(wide.flat_table(records, lineage, columns), endpoint)
 
     cell = F.col("cell")
     return (
@@ -56,19 +64,23 @@ def chunked_batch_load(
     endpoint: str = "leads",
     unwanted: str = LEAD_HISTORY_COLUMNS,
     chunk_size: int = 500,
+    record_paths: Mapping[str, str] = pages.NO_RECORD_PATHS,
+    lineage: Sequence[str] = (),
 ) -> DataFrame:
     """Load a large endpoint as chunk files, then merge them into one table with sorted columns.
 
     Columns matching ``unwanted`` are left out. Bad pages are listed in ``bad_pages`` and skipped,
-    and each run replaces all chunks. Returns one row per column of the merged table.
+    and each run replaces all chunks. ``record_paths`` and ``lineage`` are those of
+    ``endpoint_flatten_load``. Returns one row per column of the merged table.
     """
     out = Output.open(spark, output_dir)
-    flattened = pages.flatten_pages(pages.read_pages(spark, data_dir, endpoint))
+    flattened = pages.read_flattened(spark, data_dir, endpoint, record_paths)
     with cached(pages.with_outcome(flattened)) as landed:
-        records = pages.flat_records(landed)
+        wanted = F.filter("cells", lambda cell: ~matches(cell["column_name"], unwanted))
+        records = pages.flat_records(landed).withColumn("cells", wanted)
         profile = wide.filled_columns(records, whole=cells.is_whole(F.col("cell")))
-        columns = out.table(profile.where(~matches("column_name", unwanted)), f"{endpoint}_columns")
-        table = wide.flat_table(records, columns=columns, sort_by_name=True)
+        columns = out.table(profile, f"{endpoint}_columns")
+        table = wide.flat_table(records, lineage, columns, sort_by_name=True)
         bad_pages = landed.where(F.col("outcome") != pages.LOADED).drop("flat")
         chunks, table_rows, _ = run_together(
             spark,
@@ -91,20 +103,16 @@ def keyed_envelope_load(
 ) -> DataFrame:
     """Load the listings that arrive as an object keyed by their code, mixed with paging metadata.
 
-    The key is the listing's code, whatever id the record itself has. Writes the table ``imoveis``.
+    The key is the listing's code, whatever id the record itself has. Writes the table ``imoveis``
+    with every member, and returns the main ones.
     """
-    landed = pages.read_pages(spark, data_dir, "imoveis")
-    listings = (
-        with_json(landed, "members", pages.answered_body(), Members(_LISTING))
-        .select("page_id", "tenant", F.explode_outer("members").alias("listing_code", "record"))
-        .where(pages.is_record_key(F.col("listing_code")) & F.col("record").isNotNull())
-        .select(
-            "page_id",
-            "listing_code",
-            "tenant",
-            F.col("record.Categoria").alias("categoria"),
-            F.col("record.Cidade").alias("cidade"),
-            F.col("record.ValorVenda").alias("valor_venda"),
-        )
+    listings = pages.read_records(spark, data_dir, "imoveis", _LISTING, pages.SNAKE_CASE).select(
+        "page_id",
+        cells.texts_by_name()["id"].alias("listing_code"),
+        "tenant",
+        F.col("record.Categoria").alias("categoria"),
+        F.col("record.Cidade").alias("cidade"),
+        F.col("record.ValorVenda").alias("valor_venda"),
+        "cells",
     )
-    return Output.open(spark, output_dir).table(listings, "imoveis")
+    return Output.open(spark, output_dir).whole_records(listings, "imoveis")

@@ -45,10 +45,11 @@ def opportunity_export(
 ) -> DataFrame:
     """Export opportunities with status names, dates instead of timestamps, and extras opened.
 
-    Extras that are no JSON object are kept as text. Writes the table ``opportunities``.
+    Extras that are no JSON object are kept as text. Writes the table ``opportunities``, in which
+    all members follow the returned columns.
     """
-    records = read_records(spark, data_dir, "oportunidades", _OPPORTUNITY)
-    opened = with_json(records.select(*_STAMPS, "record.*"), "opened", "extras", _EXTRAS)
+    records = read_records(spark, data_dir, "oportunidades", _OPPORTUNITY, OPENED_STRINGS)
+    opened = with_json(records.select(*_STAMPS, "record.*", "cells"), "opened", "extras", _EXTRAS)
     unknown_status = F.concat(F.lit("Status "), or_else("status", "None"))
     status_name = F.coalesce(literal_map(STATUS_NAMES)[F.col("status")], unknown_status)
     export = opened.select(
@@ -60,8 +61,9 @@ def opportunity_export(
         F.col("opened.origem").alias("extras_origem"),
         cut_timestamp_to_date("opened.retorno").alias("extras_retorno"),
         F.when(F.col("opened").isNull(), F.col("extras")).alias("extras_text"),
+        "cells",
     )
-    return Output.open(spark, output_dir).table(export, "opportunities")
+    return Output.open(spark, output_dir).whole_records(export, "opportunities")
 
 
 def opportunity_wide_load(

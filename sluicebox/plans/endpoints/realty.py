@@ -74,9 +74,12 @@ def service_activity_export(
 ) -> DataFrame:
     """Gather the activities of all service records, some wrapped in inner lists, into one table.
 
-    A record's activities are numbered from 1 without gaps. Writes the table ``activities``.
+    A record's activities are numbered from 1 without gaps. Writes the table ``activities`` with all
+    their members, and returns the main ones.
     """
-    services = pages.read_records(spark, data_dir, "atendimentos", _ACTIVITIES)
+    flat = pages.map_records(_activity_flattener, pa.list_(CELLS_TYPE))
+    landed = pages.read_pages(spark, data_dir, "atendimentos").withColumn("flat", flat)
+    services = pages.zip_records(landed, _ACTIVITIES, pages.envelopes_of("atendimentos"))
     in_order = F.array_compact(F.flatten("record.atividades"))
     activities = explode_numbered(services, in_order, "activity", "activity_no").select(
         "page_id",
@@ -86,8 +89,9 @@ def service_activity_export(
         "record.codigo",
         "activity.tipo",
         F.col("activity.data").alias("activity_date"),
+        F.get("cells", F.col("activity_no") - 1).alias("cells"),
     )
-    return Output.open(spark, output_dir).table(activities, "activities")
+    return Output.open(spark, output_dir).whole_records(activities, "activities")
 
 
 def owner_contract_tables(
@@ -136,6 +140,18 @@ def _commission(properties: Column) -> Column:
     return F.when(F.exists(properties, is_unreadable), 0.0).otherwise(total)
 
 
+def _activity_flattener(envelope: pages.Envelope) -> Callable[[object], list]:
+    """A function from a service record to the cells of each of its activities."""
+    flatten = Flattener(envelope.style)
+
+    def activities(service: object) -> Iterator[object]:
+        listed = service.get("atividades") if isinstance(service, dict) else None
+        for item in listed if isinstance(listed, list) else ():
+            yield from item if isinstance(item, list) else [item]
+
+    return lambda service: [flatten(item) for item in activities(service) if isinstance(item, dict)]
+
+
 def _owner_walker(envelope: pages.Envelope) -> Callable[[object], list | None]:
     """A function from an owner to its own row and those below it, in document order."""
     flatten, child_lists = Flattener(envelope.style), list(OWNER_LEVELS.values())

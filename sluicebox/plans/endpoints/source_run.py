@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.base import or_else
+from sluicebox.functions.base import or_else, text_schema
+from sluicebox.functions.names import table_identifier
 from sluicebox.operators import repair, wide
 from sluicebox.operators.columns import small_table
 from sluicebox.operators.inference import infer_schema
@@ -17,7 +18,7 @@ from sluicebox.session import run_each
 from sluicebox.sinks.incremental import JOB_ERRORS
 from sluicebox.sinks.output import FAILED, SUCCEEDED, Output, gold_name, raw_name
 from sluicebox.sources import pages
-from sluicebox.sources.files import read_csv
+from sluicebox.sources.files import checked_csv, read_csv
 from sluicebox.storage import cached
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,8 @@ def source_to_gold_run(
     output_dir: str | None = None,
     tool: str = "crm",
     endpoints: Sequence[str] = BILLING_ENDPOINTS,
+    record_paths: Mapping[str, str] = pages.NO_RECORD_PATHS,
+    lineage: Sequence[str] = (),
 ) -> DataFrame:
     """Flatten, type, repair and publish each of a tool's endpoints, and summarise the run.
 
@@ -59,15 +62,20 @@ def source_to_gold_run(
     more than ten of its records do not fit the inferred types, none is loaded. The endpoints run
     side by side, and one that fails does not stop the others; the run's report says whether all
     succeeded.
+
+    ``record_paths`` says where a new endpoint has its list, as in {"invoices": "result.items"}.
+    ``lineage`` names page columns to keep as text, such as 'tenant' and 'parent_id', by which the
+    gold tables can be joined.
     """
     out = Output.open(spark, output_dir)
 
     def run_endpoint(endpoint: str) -> EndpointRun:
         run = EndpointRun(endpoint)
         try:
-            _write_flat_file(pages.read_pages(spark, data_dir, endpoint), out, run)
-            if run.records and endpoint in out.tables():
-                _publish_flat_file(out, tool, run)
+            flattened = pages.read_flattened(spark, data_dir, endpoint, record_paths)
+            columns = _write_flat_file(flattened, lineage, out, run)
+            if run.records and table_identifier(endpoint) in out.tables():
+                _publish_flat_file(columns, lineage, out, tool, run)
         except (*JOB_ERRORS, ValueError):
             log.exception("endpoint %s failed", endpoint)
             run.status = FAILED
@@ -79,30 +87,36 @@ def source_to_gold_run(
     return small_table(spark, [astuple(run) for run in runs], _SUMMARY_SCHEMA)
 
 
-def _write_flat_file(landed: DataFrame, out: Output, run: EndpointRun) -> None:
-    flattened = pages.flatten_pages(landed).select(
-        "flat", F.col("flat").isNull().alias("is_bad"), pages.record_count("flat").alias("records")
-    )
-    with cached(flattened):
-        counts = flattened.agg(F.count("*"), F.count_if("is_bad"), or_else(F.sum("records"), 0))
+def _write_flat_file(
+    flattened: DataFrame, lineage: Sequence[str], out: Output, run: EndpointRun
+) -> list[str]:
+    """Count the endpoint's pages, write its records if it has any, and return their columns."""
+    is_bad, records = F.col("flat").isNull(), pages.record_count("flat")
+    landed = flattened.select(*lineage, "flat", is_bad.alias("is_bad"), records.alias("records"))
+    with cached(landed):
+        counts = landed.agg(F.count("*"), F.count_if("is_bad"), or_else(F.sum("records"), 0))
         run.pages, run.bad_pages, run.records = counts.first()
         if run.pages and run.bad_pages == run.pages:
             run.status = FAILED
-        if run.records:
-            out.validated_csv(wide.flat_table(pages.flat_records(flattened)), run.endpoint)
-
-
-def _publish_flat_file(out: Output, tool: str, run: EndpointRun) -> None:
-    flat = read_csv(out.spark, out.path(run.endpoint))
-    types = infer_schema(flat, flat.columns)
-    out.schema(run.endpoint, types)
-
-    run.rejected = repair.bad_rows(flat, types).count()
-    within_budget = run.rejected <= repair.BAD_RECORD_BUDGET
-    if not within_budget:
+        if not run.records:
+            return []
+        return out.csv(wide.flat_table(pages.flat_records(landed), lineage), run.endpoint).columns
+
+
+def _publish_flat_file(
+    columns: list[str], lineage: Sequence[str], out: Output, tool: str, run: EndpointRun
+) -> None:
+    """Read the file twice: to validate it and infer its types, and to convert it and count."""
+    path, tally = out.path(run.endpoint), Observation()
+    types = infer_schema(checked_csv(out.spark, path, columns), columns[len(lineage) :])
+    out.schema(run.endpoint, dict.fromkeys(lineage, "STRING") | types)
+
+    flat = read_csv(out.spark, path, schema=text_schema(columns))
+    raw = out.publish(repair.typed_rows(flat, types, tally), raw_name(tool, run.endpoint))
+    run.rejected = tally.get["bad_rows"]
+    if run.rejected > repair.BAD_RECORD_BUDGET:
         log.warning("%s is not loaded: %d records do not fit", run.endpoint, run.rejected)
-    rows = repair.typed_rows(flat, types).where(F.lit(within_budget))
-    raw = out.publish(rows, raw_name(tool, run.endpoint))
+        raw = out.publish(repair.typed_rows(flat.limit(0), types), raw_name(tool, run.endpoint))
     gold = out.publish(raw, gold_name(tool, run.endpoint))
     run.gold_table = gold_name(tool, run.endpoint)
     run.gold_rows, run.gold_columns = gold.count(), len(gold.columns)

@@ -47,7 +47,7 @@ def tenant_endpoint_load(
 
     def load(endpoint: str) -> DataFrame:
         landed = pages.read_pages(spark, data_dir, endpoint)
-        return _load_by_tenant(landed.where(is_wanted), endpoint, out)
+        return _load_by_tenant(landed, is_wanted, endpoint, out)
 
     loads = union_tagged(dict(zip(endpoints, run_each(spark, load, endpoints))), "endpoint")
     with_pages = read_table(spark, data_dir, "api_pages").select("tenant")
@@ -71,8 +71,9 @@ def tenant_table(out: Output, endpoint: str, tenant: str) -> DataFrame:
     return wide.pivot_map(own, "fields", keep=_STAMPS)
 
 
-def _load_by_tenant(landed: DataFrame, endpoint: str, out: Output) -> DataFrame:
-    """Replace the partitions of the tenants that have records; return each tenant's outcome."""
+def _load_by_tenant(landed: DataFrame, is_wanted: Column, endpoint: str, out: Output) -> DataFrame:
+    """Replace the partition of each wanted tenant that did not fail; return their outcomes."""
+    landed = landed.where(is_wanted)
     folder = _folder(F.col("tenant"))
     with cached(pages.flatten_pages(landed).select("tenant", "page_id", "flat")) as flattened:
         records = pages.flat_records(flattened).select(
@@ -81,8 +82,20 @@ def _load_by_tenant(landed: DataFrame, endpoint: str, out: Output) -> DataFrame:
         unwritten = replace_partitions(records, out.path(endpoint), "tenant_folder")
         failed = (F.count("flat") == 0) | folder.isin(unwritten)
         outcomes = checkpoint(
-            flattened.groupBy("tenant").agg(F.count("*").alias("pages"), failed.alias("failed"))
+            flattened.groupBy("tenant").agg(
+                F.count("*").alias("pages"),
+                failed.alias("failed"),
+                F.bool_or(pages.record_count("flat") > 0).alias("has_records"),
+            )
         )
+
+    # The write above touches only partitions that get rows. These tenants have none any more.
+    holders = _stored(out, endpoint).where(is_wanted).select("tenant", "tenant_folder").distinct()
+    emptied = holders.join(outcomes.where("failed or has_records"), "tenant", "left_anti")
+    nothing = records.drop("tenant_folder").limit(0)
+    for row in emptied.collect():
+        partition = f"{out.path(endpoint)}/tenant_folder={row.tenant_folder}"
+        nothing.write.parquet(partition, mode="overwrite")
     out.report(endpoint, success=not unwritten, unwritten_tenants=unwritten)
     stored = _stored(out, endpoint).groupBy("tenant").agg(F.count("*").alias("records"))
     return outcomes.join(stored, "tenant", "left")

@@ -79,13 +79,14 @@ def billing_transaction_export(
 
 
 def transaction_archive_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: str = "timestamp"
 ) -> DataFrame:
     """Load every fetched transaction with integer ids, and a readable twin beside each Unix time.
 
     This is the copy for reconciling with the source, so repeats and the original times stay. An id
     column becomes a bigint if at least 80% of its values are whole numbers; the others are then
-    null. Writes the table ``transactions_archive``.
+    null. The twins' ``layout`` is 'timestamp', 'iso' or 'day_first'. Writes the table
+    ``transactions_archive``.
     """
     records = read_records(spark, data_dir, "transactions", style=ZERO_BASED)
     text = F.col("cell.text")
@@ -94,17 +95,17 @@ def transaction_archive_load(
         profile = checkpoint(wide.filled_columns(flat, **evidence))
         table = wide.flat_table(flat, _STAMPS, profile)
         shown = profile.where(F.col("column_name").isin(table.columns[len(_STAMPS) :]))
-        derived = dict(pair for column in shown.collect() for pair in _derived_columns(column))
+        derived = dict(pair for row in shown.collect() for pair in _derived_columns(row, layout))
         out = Output.open(spark, output_dir)
         return out.table(table.withColumns(derived), "transactions_archive")
 
 
-def _derived_columns(column: Row) -> Iterator[tuple[str, Column]]:
+def _derived_columns(column: Row, layout: str) -> Iterator[tuple[str, Column]]:
     name = column.column_name
     if re.search(ID_COLUMN, name) and column.integers * 100 >= column.filled * INTEGER_ID_PERCENT:
         yield name, whole_number(name)
     if any(word in name for word in TIME_WORDS) and column.epochs * 2 > column.filled:
-        yield f"{name}_readable", epoch_to_text(name)
+        yield f"{name}_readable", epoch_to_text(name, layout)
 
 
 def _mostly_dates(column: str) -> Column:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays, cells
 from sluicebox.functions.base import or_else
+from sluicebox.functions.flatten import Flattener
 from sluicebox.functions.text import collapse_controls
 from sluicebox.operators.dedupe import keep_first
 from sluicebox.operators.documents import STRING, TEXT
@@ -58,11 +62,14 @@ def team_member_export(
 ) -> DataFrame:
     """Export one row per team member, keeping teams that have none, and the team-to-user links.
 
-    Writes ``team_members`` and ``team_users``, and returns the former.
+    Writes ``team_users``, and ``team_members`` with all that the team and the member carry. Returns
+    the main columns of the latter.
     """
     out = Output.open(spark, output_dir)
     numbered = F.transform("record.members", lambda member, at: member.withField("no", at + 1))
-    fetched = pages.read_records(spark, data_dir, "teams", _TEAM).select(
+    flat = pages.map_records(_member_flattener, pa.list_(cells.CELLS_TYPE))
+    landed = pages.read_pages(spark, data_dir, "teams").withColumn("flat", flat)
+    fetched = pages.zip_records(landed, _TEAM, pages.envelopes_of("teams")).select(
         "page_id",
         "pos",
         "tenant",
@@ -70,11 +77,12 @@ def team_member_export(
         collapse_controls("record.name").alias("team_name"),
         F.array_compact(numbered).alias("members"),
         F.array_compact("record.user_ids").alias("user_ids"),
+        "cells",
     )
     member = F.col("member")
     username = F.when(member.isNull(), NO_MEMBER).otherwise(collapse_controls(member["username"]))
     with cached(fetched) as teams:
-        members = teams.withColumn("member", F.explode_outer("members")).select(
+        members = teams.select("*", F.posexplode_outer("members").alias("index", "member")).select(
             "page_id",
             "pos",
             "tenant",
@@ -85,10 +93,25 @@ def team_member_export(
             username.alias("member_username"),
             collapse_controls(member["email"]).alias("member_email"),
             arrays.joined("user_ids", ", ").alias("user_ids"),
+            F.get("cells", or_else("index", 0)).alias("cells"),
         )
         links = teams.select("tenant", "team_id", F.explode("user_ids").alias("user_id"))
         out.table(links, "team_users")
-        return out.table(members, "team_members")
+        return out.whole_records(members, "team_members")
+
+
+def _member_flattener(envelope: pages.Envelope) -> Callable[[object], list | None]:
+    """A function from a team to its cells beside those of each member, or alone if it has none."""
+    flatten = Flattener(envelope.style)
+
+    def rows(team: object) -> list | None:
+        if not isinstance(team, dict):
+            return None
+        listed = team.pop("members") if isinstance(team.get("members"), list) else []
+        members = [member for member in listed if isinstance(member, dict)] or [{}]
+        return [flatten({"team": team, "member": member}) for member in members]
+
+    return rows
 
 
 def _task_ancestry(nodes: DataFrame) -> DataFrame:

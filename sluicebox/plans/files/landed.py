@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays
+from sluicebox.functions.base import named
+from sluicebox.functions.names import digest, distinct_names
 from sluicebox.functions.numbers import plain_decimal
 from sluicebox.functions.patterns import read_as
 from sluicebox.functions.text import empty_to_null, single_line, words_to_null
+from sluicebox.operators import wide
 from sluicebox.operators.repair import BAD_RECORD_BUDGET
+from sluicebox.session import run_each
 from sluicebox.sinks.output import Output, raw_name
 from sluicebox.sources import delimited
 from sluicebox.sources.files import CsvFormat
@@ -29,6 +35,8 @@ RECEIPT_TYPES = {
 DUMP_COLUMNS = ("id", "nome", "email", "criado_em")
 TICKET_COLUMNS = ("id", "assunto", "descricao")
 
+_STAMPS = ["file_id", "line_no"]
+
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file for records whose number of fields differs from the header's.
@@ -78,12 +86,15 @@ def database_dump_to_csv(
 ) -> DataFrame:
     """Convert tab-separated database dumps, where NULL is a word, to CSV, and read that back.
 
-    The dumps know no quoting, so the CSV table ``dump`` adds it where a value needs it.
+    The dumps know no quoting, so the CSV adds it where a value needs it. Files with the same header
+    make one table, which the report ``dump`` names. The result shows the first fields of all lines
+    as ``columns``.
     """
     layout = replace(delimited.FOLDER_LAYOUTS["dump"], skip_blank_lines=True)
     files = delimited.read_folder(spark, data_dir, "dump", layout)
-    rows = _by_position(files, columns, lambda field: words_to_null(field, ["", "NULL"]))
-    return Output.open(spark, output_dir).csv(rows, "dump", CsvFormat(","))
+    cleaned = _with_clean_fields(files, lambda field: words_to_null(field, ["", "NULL"]))
+    out = Output.open(spark, output_dir)
+    return _write_by_header(cleaned, out, "dump", CsvFormat(","), columns)
 
 
 def quoted_csv_cleanup(
@@ -95,11 +106,14 @@ def quoted_csv_cleanup(
 ) -> DataFrame:
     """Rewrite files whose quoted fields hold line breaks, so that every record is one line.
 
-    Line-based tools can then read the table, and Spark can split its large files.
+    Line-based tools can then read the table, and Spark can split its large files. Files with the
+    same header make one table, which the folder's report names. The result shows the first fields
+    of all records as ``columns``.
     """
     files = delimited.read_folder(spark, data_dir, folder)
-    rows = _by_position(files, columns, lambda field: empty_to_null(single_line(field)))
-    return Output.open(spark, output_dir).csv(rows, folder, CsvFormat(",", single_line=True))
+    cleaned = _with_clean_fields(files, lambda field: empty_to_null(single_line(field)))
+    out = Output.open(spark, output_dir)
+    return _write_by_header(cleaned, out, folder, CsvFormat(",", single_line=True), columns)
 
 
 def validation_report(files: DataFrame) -> DataFrame:
@@ -125,11 +139,45 @@ def _read_field(text: Column, type_name: str) -> Column:
     return plain_decimal(text) if type_name == "FLOAT64" else read_as(text, type_name)
 
 
-def _by_position(
-    files: DataFrame, names: Sequence[str], clean: Callable[[Column], Column]
+def _with_clean_fields(files: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
+    cleaned = F.transform("records", lambda fields: F.transform(fields, clean))
+    return files.select("file_id", cleaned.alias("records"))
+
+
+def _write_by_header(
+    files: DataFrame, out: Output, folder: str, csv: CsvFormat, shown: Sequence[str]
 ) -> DataFrame:
-    fields = (clean(F.get("fields", index)).alias(name) for index, name in enumerate(names))
-    return delimited.data_records(files).select("file_id", "line_no", *fields)
+    """Write every field of every file, as one CSV table per header, and read the tables back.
+
+    A table has its header's columns, then one for each place beyond them that a record fills, then
+    the file and line. Its name ends in a digest of the header, so it is the same in every run.
+    """
+    header = F.transform(delimited.header(), lambda name: F.coalesce(name, F.lit("")))
+    width = F.array_max(F.transform("records", lambda fields: F.array_size(fields)))
+    sized = files.withColumns({"header": header, "width": width})
+
+    def narrowed(rows: DataFrame, fields: Column) -> DataFrame:
+        return rows.select(*_STAMPS, *(F.get(fields, at).alias(x) for at, x in enumerate(shown)))
+
+    def write(table: Row) -> tuple[str, DataFrame]:
+        wide.check_width(table.width)
+        surplus = (f"surplus_{n + 1}" for n in range(table.width - len(table.header)))
+        names = distinct_names([*table.header, *surplus], reserved=_STAMPS)
+        lines = delimited.data_records(sized.where(F.col("header") == F.lit(table.header)))
+        fields = (F.get("fields", at).alias(name) for at, name in enumerate(names))
+        name = f"{folder}_{digest(json.dumps(table.header))}"
+        stored = out.csv(lines.select(*fields, *_STAMPS), name, csv)
+        return name, narrowed(stored, F.array(*map(named, names[: len(shown)])))
+
+    with cached(sized):
+        headers = sized.dropna(subset="header").groupBy("header").agg(F.max("width").alias("width"))
+        tables = headers.take(wide.MAX_TABLES + 1)
+        if len(tables) > wide.MAX_TABLES:
+            raise ValueError(f"the files of {folder} have more than {wide.MAX_TABLES} headers")
+        written = dict(run_each(out.spark, write, tables))
+    out.report(folder, tables={name: table.header for name, table in zip(written, tables)})
+    nothing = narrowed(delimited.data_records(files), F.col("fields")).limit(0)
+    return reduce(DataFrame.union, written.values(), nothing)
 
 
 def _count(array: str, condition: Callable[[Column], Column]) -> Column:

@@ -39,20 +39,7 @@ def deal_property_merge(
     The source limits the properties per request, so a deal arrives in parts. Writes ``deals`` with
     a column for every property found, and returns the main ones with a few counts.
     """
-    entries = property_entries(read_table(spark, data_dir, "deal_fragments"))
-    last_entry = F.max(F.struct("row_seq", "position", "tenant", "value"))
-    properties = entries.groupBy("object_id", "name").agg(
-        last_entry.alias("last"), F.count_if(or_else("position", 0) == 0).alias("fragments")
-    )
-    named_value = F.when(F.col("name").isNotNull(), F.struct("name", "last.value"))
-    deals = checkpoint(
-        properties.groupBy("object_id").agg(
-            F.max_by("last.tenant", "last.row_seq").alias("tenant"),
-            F.sum("fragments").alias("fragments"),
-            F.count("name").alias("property_count"),
-            F.map_from_entries(F.collect_list(named_value)).alias("properties"),
-        )
-    )
+    deals = checkpoint(merged_deals(read_table(spark, data_dir, "deal_fragments")))
     table = wide.pivot_map(deals, "properties", keep=["object_id", "tenant"])
     Output.open(spark, output_dir).table(table, "deals")
     main = {name: F.col("properties")[name] for name in MAIN_PROPERTIES}
@@ -65,13 +52,16 @@ def deal_stage_enrichment(
     """Give each merged deal a readable stage and funnel, and fill a blank ``dealstage`` from them.
 
     Tenants keep the stage in one of three properties; the first that is filled counts. Writes
-    ``deals``, and ``stages`` with their funnel's columns.
+    ``deals`` with their tenant and every property, and ``stages`` with their funnel's columns.
     """
     out = Output.open(spark, output_dir)
     stages = out.table(stages_with_funnels(CodeBook.read(spark, data_dir)), "stages")
     source = first_match(((is_filled(name), name) for name in STAGE_PROPERTIES), "No Source")
-    fragments = read_table(spark, data_dir, "deal_fragments")
-    deals = deal_stages(fragments).fillna({"stage_id": "No Stage"})
+    deals = (
+        merged_deals(read_table(spark, data_dir, "deal_fragments"))
+        .withColumns({name: F.col("properties")[name] for name in STAGE_PROPERTIES})
+        .withColumn("stage_id", or_else(first_filled(*STAGE_PROPERTIES), "No Stage"))
+    )
 
     def if_known(column: str, otherwise: Column | str) -> Column:
         return F.when(F.col("stage_code").isNotNull(), F.col(column)).otherwise(otherwise)
@@ -84,8 +74,10 @@ def deal_stage_enrichment(
         *(if_known(name, stand_in).alias(name) for name, stand_in in UNKNOWN_STAGE.items()),
         *(or_else(name, default).alias(name) for name, default in STAGE_DEFAULTS.items()),
         F.when(is_filled("dealstage"), F.col("dealstage")).otherwise(readable).alias("dealstage"),
+        "tenant",
+        "properties",
     )
-    return out.table(enriched, "deals")
+    return out.whole_records(enriched, "deals", "properties").drop("tenant")
 
 
 def property_entries(fragments: DataFrame) -> DataFrame:
@@ -94,6 +86,22 @@ def property_entries(fragments: DataFrame) -> DataFrame:
     return entries.select("*", "entry.*").drop("props", "entry")
 
 
+def merged_deals(fragments: DataFrame) -> DataFrame:
+    """One row per deal with its latest tenant, a few counts, and the map of all ``properties``."""
+    entries = property_entries(fragments)
+    last_entry = F.max(F.struct("row_seq", "position", "tenant", "value"))
+    properties = entries.groupBy("object_id", "name").agg(
+        last_entry.alias("last"), F.count_if(or_else("position", 0) == 0).alias("fragments")
+    )
+    named_value = F.when(F.col("name").isNotNull(), F.struct("name", "last.value"))
+    return properties.groupBy("object_id").agg(
+        F.max_by("last.tenant", "last.row_seq").alias("tenant"),
+        F.sum("fragments").alias("fragments"),
+        F.count("name").alias("property_count"),
+        F.map_from_entries(F.collect_list(named_value)).alias("properties"),
+    )
+
+
 def merged_properties(fragments: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per deal with its latest tenant and the named properties. Nothing is exploded."""
 

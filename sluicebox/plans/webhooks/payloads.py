@@ -12,7 +12,7 @@ from sluicebox.functions.flatten import FlattenStyle, flatten_json
 from sluicebox.operators import wide
 from sluicebox.sinks.output import Output
 from sluicebox.sources.tables import read_table, spread
-from sluicebox.storage import cached, checkpoint
+from sluicebox.storage import cached
 
 # The list-numbering conventions that downstream tables expect.
 NUMBERING_DIALECTS = {
@@ -29,12 +29,14 @@ def payload_flatten_dialects(
 ) -> DataFrame:
     """Flatten every payload to its leaves under each of the three list-numbering conventions.
 
-    Each payload is parsed once for all three. The 'keep_empty' form is also written as the wide CSV
-    table ``payloads``.
+    Only the 'keep_empty' form is computed here, and written as the wide CSV table ``payloads``.
+    The result parses each payload once for all three, when it is read.
     """
-    flat = checkpoint(flatten_payloads(read_payloads(spark, data_dir), NUMBERING_DIALECTS))
-    table = wide.pivot_cells(flat.where(F.col("dialect") == "keep_empty"), keep=["event_id"])
-    Output.open(spark, output_dir).csv(table, "payloads")
+    payloads = read_payloads(spark, data_dir)
+    with cached(flatten_payloads(payloads, {"": NUMBERING_DIALECTS["keep_empty"]})) as written:
+        table = wide.pivot_cells(written, keep=["event_id"])
+        Output.open(spark, output_dir).csv(table, "payloads")
+    flat = flatten_payloads(payloads, NUMBERING_DIALECTS)
     cell = F.col("cell")
     return wide.cell_rows(flat, "event_id", "dialect").select(
         "event_id",

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox import storage
+from sluicebox.functions import cells
 from sluicebox.functions.names import table_identifier
 from sluicebox.operators import wide
+from sluicebox.operators.columns import other_columns
 from sluicebox.session import run_each
-from sluicebox.sources.files import SEMICOLON, CsvFormat, read_csv, validate_csv
+from sluicebox.sources.files import QUOTE_ALL, SEMICOLON, CsvFormat, read_csv, validate_csv
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +47,24 @@ class Output:
         df.write.mode("overwrite").parquet(self.path(table))
         return self.spark.read.schema(df.schema).parquet(self.path(table))
 
+    def whole_records(self, df: DataFrame, table: str, members: str = "cells") -> DataFrame:
+        """Replace a Parquet table of a job's own columns and every member of its source records.
+
+        ``members`` holds cells or a map of texts. One that is named like a column of the job gets
+        the prefix 'source_'. Returns a scan of the job's own columns.
+        """
+        own = other_columns(df, members)
+        if not dict(df.dtypes)[members].startswith("map"):
+            df = df.withColumn(members, cells.texts_by_name(members))
+        with storage.cached(df):
+            whole = wide.pivot_map(df, members, own, lambda x: f"source_{x}" if x in own else x)
+            return self.table(whole, table).select(own)
+
     def csv(
         self, df: DataFrame, table: str, csv: CsvFormat = SEMICOLON, records_per_file: int = 0
     ) -> DataFrame:
         """Replace a CSV table and return a scan of it. Every file starts with the header."""
-        options = csv.write_options() | {"maxRecordsPerFile": str(records_per_file)}
-        if len(df.columns) == 1 and csv.quoting == "minimal":
-            # A lone empty field would make an empty line, which is no record.
-            options["quoteAll"] = "true"
+        options = _csv_options(df, csv) | {"maxRecordsPerFile": str(records_per_file)}
         df.write.mode("overwrite").options(**options).csv(self.path(table))
         return read_csv(self.spark, self.path(table), csv, df.schema)
 
@@ -81,10 +93,9 @@ class Output:
         """Create or replace a Parquet table in the current database, and save its DDL beside it."""
         return self._save_as_table(df, table, "parquet", {})
 
-    def publish_csv(self, df: DataFrame, table: str) -> DataFrame:
-        """Create or replace a catalog table over ';' CSV files that may hold quoted line breaks."""
-        csv = CsvFormat(quoting="all")
-        return self._save_as_table(df, table, "csv", csv.read_options() | csv.write_options())
+    def publish_csv(self, df: DataFrame, table: str, csv: CsvFormat = QUOTE_ALL) -> DataFrame:
+        """Create or replace a catalog table over CSV files that may hold quoted line breaks."""
+        return self._save_as_table(df, table, "csv", csv.read_options() | _csv_options(df, csv))
 
     def tables(self) -> list[str]:
         """The names of the completely written tables."""
@@ -132,3 +143,9 @@ def raw_name(tool: str, table: str) -> str:
 def gold_name(tool: str, table: str) -> str:
     """The catalog name of the copy that reports read."""
     return f"{tool}_{table}_gold"
+
+
+def _csv_options(df: DataFrame, csv: CsvFormat) -> dict[str, str]:
+    # A lone empty field would make an empty line, which is no record.
+    is_lone = len(df.columns) == 1 and csv.quoting == "minimal"
+    return csv.write_options() | ({"quoteAll": "true"} if is_lone else {})

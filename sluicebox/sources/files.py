@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.functions.base import text_schema
+from sluicebox.operators.columns import computed_once
 
 _MALFORMED = "_malformed_record"
 
@@ -20,16 +23,20 @@ class CsvFormat:
 
     ``quoting`` is 'minimal', 'all', or 'none' for values that were made safe beforehand.
     ``single_line`` promises that no value holds a line break, which lets Spark split large files.
+    Empty text is read as null, unless ``keeps_empty_text`` tells a quoted empty field from none.
     """
 
     delimiter: str = ";"
     quoting: str = "minimal"
     single_line: bool = False
+    keeps_empty_text: bool = False
 
     def read_options(self) -> dict[str, str]:
         """Options for Spark's CSV reader."""
         # Left at its default, the second option makes the reader drop a NUL that follows a quote.
         reading = {"multiLine": str(not self.single_line), "charToEscapeQuoteEscaping": '"'}
+        if self.keeps_empty_text:
+            reading["nullValue"] = uuid.uuid4().hex
         return self._options() | reading
 
     def write_options(self) -> dict[str, str]:
@@ -71,16 +78,24 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=detect_types)
 
 
+def checked_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], csv: CsvFormat = SEMICOLON
+) -> DataFrame:
+    """A scan of text ``columns`` that fails at a record with more or fewer fields than those.
+
+    Any pass over the table can thus validate it on the side.
+    """
+    scan = _with_malformed(spark, path, columns, csv)
+    message = F.format_string("a record in %s does not match the header: %s", F.lit(path), scan[0])
+    sound = F.assert_true(F.col(_MALFORMED).isNull(), message)
+    return computed_once(scan, _MALFORMED, sound).drop(_MALFORMED)
+
+
 def validate_csv(
     spark: SparkSession, path: str, columns: Sequence[str], csv: CsvFormat = SEMICOLON
 ) -> int:
     """Count a CSV table's records, and fail if any has more or fewer fields than ``columns``."""
-    scan = (
-        spark.read.options(**csv.read_options(), columnPruning="false")
-        .option("columnNameOfCorruptRecord", _MALFORMED)
-        .csv(path, schema=text_schema([*columns, _MALFORMED]))
-    )
-    # Spark refuses a scan of nothing but the malformed-record column, hence the third count.
+    scan = _with_malformed(spark, path, columns, csv)
     records, malformed, _ = scan.agg(F.count("*"), F.count(_MALFORMED), F.count(scan[0])).first()
     if malformed:
         raise ValueError(f"{malformed} of {records} records in {path} do not match the header")
@@ -88,16 +103,58 @@ def validate_csv(
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file below ``path``, in the layout of the landed files table.
+    """One row per file below ``path``, in the layout of the landed files table.
 
-    ``folder`` is the name of the file's own folder, and ``file_id`` a hash of its path.
+    ``folder`` is the name of the file's own folder, and ``file_id`` a hash of its path. Spark lists
+    empty files but does not scan them, so their ``modified_at`` is the time of reading.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.xxhash64(location).alias("file_id"),
-        F.split_part(location, F.lit("/"), F.lit(-2)).alias("folder"),
-        F.split_part(location, F.lit("/"), F.lit(-1)).alias("file_name"),
+    scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    filled = scan.select(
+        _location("_metadata.file_path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    # This reader gives the files' names without opening them.
+    non_empty = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    empty = listed.select(_location("uri")).join(
+        non_empty.select(_location("_metadata.file_path")), "location", "left_anti"
+    )
+    return filled.union(empty.select("location", F.lit(""), F.current_timestamp())).select(
+        F.xxhash64("location").alias("file_id"),
+        F.split_part("location", F.lit("/"), F.lit(-2)).alias("folder"),
+        F.split_part("location", F.lit("/"), F.lit(-1)).alias("file_name"),
+        "content",
+        "modified_at",
+    )
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The LF-ended lines of a folder with one file per table, such as 'orders.tsv'.
+
+    Each ``line`` has its ``table_name`` and a ``position`` that sorts as the lines do. A large file
+    is read by many tasks.
+    """
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(path, lineSep="\n").select(
+        F.substring_index("_metadata.file_name", ".", 1).alias("table_name"),
+        position.alias("position"),
+        F.col("value").alias("line"),
+    )
+
+
+def _with_malformed(
+    spark: SparkSession, path: str, columns: Sequence[str], csv: CsvFormat
+) -> DataFrame:
+    """Spark refuses a scan of nothing but the malformed-record column, so read another with it."""
+    return (
+        spark.read.options(**csv.read_options(), columnPruning="false")
+        .option("columnNameOfCorruptRecord", _MALFORMED)
+        .csv(path, schema=text_schema([*columns, _MALFORMED]))
+    )
+
+
+def _location(uri: str) -> Column:
+    """A file's address as plain text, the same whether the URI has an empty authority or none."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^([^:/]+):///", "$1:/").alias("location")

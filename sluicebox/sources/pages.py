@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from types import MappingProxyType
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,7 @@ LOADED = "loaded"
 WHOLE_BODY = ""
 SNAKE_CASE = FlattenStyle(key=names.snake_key, single_line=True)
 PASCAL_CASE = replace(SNAKE_CASE, key=names.pascal_name)
+NO_RECORD_PATHS: Mapping[str, str] = MappingProxyType({})
 
 _PAGE_FILE_NAME = r"(?:(.+)_)?page_([0-9]+)\.json\z"
 
@@ -73,7 +75,7 @@ class Envelope:
                 return [found]
             if self.form == "keyed" and isinstance(found, dict):
                 return [
-                    {**value, "id": key} if isinstance(value, dict) else None
+                    _with_last_member(value, "id", key) if isinstance(value, dict) else None
                     for key, value in sorted(found.items())
                     if key.isascii() and key.isdigit()
                 ]
@@ -155,6 +157,14 @@ def read_records(
     return records(read_pages(spark, data_dir, endpoint), [endpoint], shape, style)
 
 
+def read_flattened(
+    spark: SparkSession, data_dir: str, endpoint: str, record_paths: Mapping[str, str]
+) -> DataFrame:
+    """:func:`flatten_pages` of an endpoint's pages landed below ``data_dir``."""
+    envelopes = envelopes_of(endpoint, record_paths=record_paths)
+    return flatten_pages(read_pages(spark, data_dir, endpoint), envelopes)
+
+
 def records(
     pages: DataFrame,
     endpoints: Sequence[str],
@@ -171,23 +181,36 @@ def records(
         envelopes = {name: replace(envelope, style=style) for name, envelope in envelopes.items()}
     if shape is None:
         return flat_records(flatten_pages(pages, envelopes))
-
     if style:
-        opened = open_pages(flatten_pages(pages, envelopes), shape, envelopes)
-        pairs = explode_numbered(opened, F.arrays_zip("elements", "flat"), "record")
-        unzipped = {"cells": F.col("record.flat"), "record": F.col("record.elements")}
-        rows = pairs.withColumns(unzipped).where(F.col("record").isNotNull())
-    else:
-        rows = explode_numbered(open_pages(pages, shape, envelopes), "elements", "record")
-    decoded = rows.withColumn("record", documents.decode_members(F.col("record"), shape))
-    return decoded.drop("body", "elements", "flat")
+        return zip_records(flatten_pages(pages, envelopes), shape, envelopes)
+    rows = explode_numbered(open_pages(pages, shape, envelopes), "elements", "record")
+    return _decoded(rows, shape)
+
 
+def zip_records(
+    mapped_pages: DataFrame, shape: dict, envelopes: Mapping[str, Envelope] = ENVELOPES
+) -> DataFrame:
+    """:func:`records` of pages with a list ``flat``, whose elements become their ``cells``."""
+    opened = open_pages(mapped_pages, shape, envelopes)
+    pairs = explode_numbered(opened, F.arrays_zip("elements", "flat"), "record")
+    unzipped = {"cells": F.col("record.flat"), "record": F.col("record.elements")}
+    return _decoded(pairs.withColumns(unzipped).where(F.col("record").isNotNull()), shape)
 
-def envelopes_of(*endpoints: str) -> dict[str, Envelope]:
-    """The known envelopes of the named endpoints."""
-    if unknown := [endpoint for endpoint in endpoints if endpoint not in ENVELOPES]:
-        raise ValueError(f"no envelope is known for {', '.join(unknown)}")
-    return {endpoint: ENVELOPES[endpoint] for endpoint in endpoints}
+
+def envelopes_of(
+    *endpoints: str, record_paths: Mapping[str, str] = NO_RECORD_PATHS
+) -> dict[str, Envelope]:
+    """The envelopes of the named endpoints.
+
+    ``record_paths`` gives the dotted path to the list of an endpoint that is new or has moved it.
+    """
+    known = ENVELOPES | {
+        endpoint: replace(ENVELOPES.get(endpoint, Envelope()), places=(path,))
+        for endpoint, path in record_paths.items()
+    }
+    if unknown := [endpoint for endpoint in endpoints if endpoint not in known]:
+        raise ValueError(f"no envelope is known for {', '.join(unknown)}; give its record path")
+    return {endpoint: known[endpoint] for endpoint in endpoints}
 
 
 def answered_body() -> Column:
@@ -278,3 +301,13 @@ def with_outcome(flattened_pages: DataFrame) -> DataFrame:
     slimmed = flattened_pages.withColumn("body", F.when(~is_good, F.col("body")))
     parsed = documents.with_document(slimmed, "_document", answered_body())
     return parsed.withColumn("outcome", outcome).drop("_document")
+
+
+def _decoded(rows: DataFrame, shape: dict) -> DataFrame:
+    decoded = rows.withColumn("record", documents.decode_members(F.col("record"), shape))
+    return decoded.drop("body", "elements", "flat")
+
+
+def _with_last_member(record: dict, key: str, value: object) -> dict:
+    """The last member wins over any other that gets the same column name."""
+    return {name: member for name, member in record.items() if name != key} | {key: value}

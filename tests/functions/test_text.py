@@ -21,7 +21,6 @@ CASES = [
     ),
     (text.is_filled, {None: False, "": False, "\x85 ": False, "\x00": True, " a": True}),
     (text.words_to_null, {"null": None, "NULL": None, "Null": None, "NA": None, " null": " null"}),
-    (text.line_breaks_to_spaces, {"a\r\nb\nc\rd": "a b c d", "a\n\nb": "a  b", None: None}),
     (text.single_line, {" a \r\n  b\tc\xa0": "a b\tc"}),
     (text.collapse_white_space, {" a\tb \xa0c d\n": "a b c d", "a\x01b": "a\x01b"}),
     (text.collapse_controls, {"\x00a\x01 \x7fb\n": "a b", None: None}),

@@ -1,13 +1,12 @@
 """Jobs that run again on their own earlier output: after new data, a stop or a failure."""
 
-import json
 from datetime import UTC, date, datetime
 from unittest import mock
 
 import pytest
 
+from sluicebox.plans.ads import search
 from sluicebox.plans.ads.daily import ad_daily_load, ad_incremental_restart
-from sluicebox.plans.ads.search import search_keyword_daily
 from sluicebox.plans.deals.versions import deal_snapshot_upsert
 from sluicebox.plans.endpoints import source_run
 from sluicebox.plans.endpoints.history import history_append
@@ -16,20 +15,10 @@ from sluicebox.sinks import incremental
 from sluicebox.sinks.output import Output
 from tests.support.awkward import Builder
 from tests.support.compare import assert_rows, rows_of
-from tests.support.data import csv_table, land, report
+from tests.support.data import csv_table, land, page, report
 from tests.support.faults import Stopped, stop_after_call
 
 
-def page(page_id, endpoint, body, tenant="acme"):
-    return {
-        "page_id": page_id,
-        "tenant": tenant,
-        "endpoint": endpoint,
-        "http_status": 200,
-        "body": json.dumps(body),
-    }
-
-
 @pytest.mark.parametrize(
     ("job", "owner", "step", "calls"),
     [
@@ -74,21 +63,24 @@ def test_deals_without_id_are_set_aside_once(spark, tmp_path):
     assert_rows(set_aside.select("row_seq"), [(n,) for n in range(0, 41, 2)])
 
 
-def test_a_daily_load_adds_only_new_days_and_counts_its_runs(spark, tmp_path):
-    def insight(day):
-        audience = {"account_id": 1, "ad_id": 1, "age": "18-24", "gender": "f"}
+def test_a_daily_load_adds_late_days_and_new_accounts_but_no_loaded_day(spark, tmp_path):
+    def insight(account_id, day):
+        audience = {"account_id": account_id, "ad_id": 1, "age": "18-24", "gender": "f"}
         return {**audience, "date_start": date(2025, 1, day)}
 
     land(tmp_path, "crm_lookups", [])
-    for days, today in [([1, 3], 3), ([1, 2, 3], 4)]:
-        land(tmp_path, "ad_insights", [insight(day) for day in days])
-        output = str(tmp_path / "out")
-        totals = ad_daily_load(spark, str(tmp_path), output, today=date(2025, 1, today))
-    expected = [(date(2025, 1, 1), 1, 1), (date(2025, 1, 3), 2, 2)]
-    assert_rows(totals.select("date_start", "run_no", "source_rows"), expected)
+    runs = [([(1, 1), (1, 3), (3, 1)], 3), ([(1, 1), (1, 2), (1, 3), (2, 1)], 4), ([], 4)]
+    for landed, today in runs:
+        land(tmp_path, "ad_insights", [insight(*account_day) for account_day in landed])
+        folders, day = (str(tmp_path), str(tmp_path / "out")), date(2025, 1, today)
+        totals = ad_daily_load(spark, *folders, today=day, accounts="1, act_2")
+    assert_rows(
+        totals.selectExpr("account_id", "day(date_start)", "run_no", "source_rows"),
+        [(1, 1, 1, 1), (1, 2, 2, 1), (1, 3, 2, 2), (2, 1, 2, 1)],
+    )
 
 
-def test_an_exported_day_is_not_written_again(spark, tmp_path):
+def test_an_exported_day_is_neither_scanned_nor_written_again(spark, tmp_path, settings, capsys):
     def campaign(row_seq, day):
         return {
             "row_seq": row_seq,
@@ -99,7 +91,13 @@ def test_an_exported_day_is_not_written_again(spark, tmp_path):
 
     for rows in ([campaign(1, 1)], [campaign(2, 1), campaign(3, 2)]):
         land(tmp_path, "search_ad_rows", rows)
-        search_keyword_daily(spark, str(tmp_path), str(tmp_path / "out"))
+        with mock.patch.object(search, "checkpoint", wraps=search.checkpoint) as computed:
+            export = search.search_keyword_daily(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(export.select("row_seq"), [(1,), (2,), (3,)])
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    computed.call_args.args[0].select("*").explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert scans and all("EqualTo(report_date,2025-01-02)" in scan for scan in scans)
     days = sorted((tmp_path / "out" / "search_keywords").glob("report_date=*"))
     assert [[row["row_seq"] for row in csv_table(day)[1]] for day in days] == [["1"], ["3"]]
 
@@ -120,6 +118,17 @@ def test_reloading_a_tenant_leaves_the_others_alone(spark, tmp_path):
     assert_rows(other, [("b", "0", "x")])
 
 
+def test_a_reload_without_records_empties_a_tenant_unless_it_failed(spark, tmp_path):
+    loads = {"first": [{"PEDIDOS": [{"id": 1}]}] * 2, "second": [{"PEDIDOS": []}, {"error": 1}]}
+    for name, bodies in loads.items():
+        land(tmp_path / name, "crm_lookups", [])
+        landed = [page(n, "pedidos", body, "ab"[n]) for n, body in enumerate(bodies)]
+        land(tmp_path / name, "api_pages", landed)
+        summary = tenant_endpoint_load(spark, str(tmp_path / name), str(tmp_path), ["pedidos"])
+    expected = [("a", 0, "Sucesso"), ("b", 1, "Falha")]
+    assert_rows(summary.select("tenant", "records", "status"), expected)
+
+
 def test_source_run_types_repairs_and_isolates_its_endpoints(spark, tmp_path):
     good = {
         "id": 1.0,

@@ -52,6 +52,12 @@ def land(folder: Path, table: str, rows: list[dict], columns: list[str] | None =
     unfinished.rename(part)
 
 
+def page(page_id: int, endpoint: str, body: object, tenant: str = "acme", **more: object) -> dict:
+    """A successful API response."""
+    stamps = {"page_id": page_id, "tenant": tenant, "endpoint": endpoint, "http_status": 200}
+    return {**stamps, "body": json.dumps(body), **more}
+
+
 def csv_files(table: Path, delimiter: str = ";") -> list[list[list[str]]]:
     """The records of each file of a written CSV table, headers included."""
     files = []

@@ -43,7 +43,8 @@ def test_saved_responses_become_pages_in_order(spark, tmp_path):
 
 def test_files_are_landed_from_the_command_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
-    source = save(tmp_path / "saved", {"produtos/1.csv": "a|b\n1|2\n3\n"})
+    source = save(tmp_path / "saved", {"produtos/1.csv": "a|b\n1|2\n3\n", "a b+c/2.csv": ""})
     cli.main(["land_files", "--data-dir", str(tmp_path / "landed"), "--source-dir", source])
     report = csv_validation_report(spark, str(tmp_path / "landed"))
-    assert_rows(report, [(1, "produtos", 2, 3, 1, 0, [3], False)])
+    expected = [(1, "produtos", 2, 3, 1, 0, [3], False), (2, "a b+c", 0, 0, 0, 0, [], False)]
+    assert_rows(report, expected)

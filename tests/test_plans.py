@@ -8,7 +8,8 @@ from pyspark import SparkContext
 
 from sluicebox.jobs import all_jobs
 from sluicebox.operators import wide
-from sluicebox.sources.tables import spread
+from sluicebox.plans.deals.repairs import parse_agents
+from sluicebox.sources.tables import read_table, spread
 
 JOBS = all_jobs()
 
@@ -53,10 +54,16 @@ def test_a_period_reaches_the_scan_and_unused_columns_are_not_read(plan_of):
 
 
 @pytest.mark.parametrize("name", ["run_audit_summary", "record_id_audit", "child_fetch_backlog"])
-def test_declared_members_are_parsed_once_and_without_python(plan_of, name):
+def test_declared_members_are_parsed_once_and_python_sees_only_refused_texts(plan_of, name):
     plan = plan_of(name)
     assert plan.count("parseJson") == 1
-    assert "Python" not in plan
+    (python_input,) = re.findall(r"Arguments: \[apply\((.*)", plan)
+    assert python_input.startswith("CASE WHEN isnull(_document")
+
+
+def test_agents_are_expanded_without_a_shuffle_or_a_broadcast(spark, cluster_like, capsys):
+    parse_agents(read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "deals")).explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_unknown_shapes_are_flattened_once_in_batches(plan_of):
@@ -80,5 +87,7 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark):
 
 
 def test_the_collected_column_names_are_bounded(spark, monkeypatch):
-    monkeypatch.setattr(wide, "MAX_COLUMNS", 5)
-    assert len(wide.collect_names(spark.range(1_000))) == 6
+    monkeypatch.setattr(wide, "WIDEST_TABLE", 5)
+    assert wide.collect_names(spark.range(5)) == [0, 1, 2, 3, 4]
+    with pytest.raises(ValueError, match="more than 5 columns"):
+        wide.collect_names(spark.range(10**12))

@@ -15,6 +15,7 @@ from sluicebox.operators.dedupe import keep_last
 from sluicebox.operators.documents import TEXT
 from sluicebox.plans.files.landed import validation_report
 from sluicebox.session import configure
+from sluicebox.sinks import incremental
 from sluicebox.sinks.incremental import BatchTable, DailyTable, MergedTable
 from sluicebox.sinks.output import Output
 from sluicebox.sources import delimited, files, pages
@@ -120,13 +121,49 @@ def test_an_uncommitted_batch_is_invisible_and_written_again(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,), (7,)])
 
 
+def latest_versions(df):
+    return keep_last(df, ["key"], ["version"])
+
+
+def test_a_small_increment_neither_merges_nor_rewrites_the_whole_snapshot(spark, tmp_path):
+    merged_sizes = []
+
+    def counting_merge(df):
+        merged_sizes.append(df.count())
+        return latest_versions(df)
+
+    rows = spark.range(50_000).selectExpr("id AS key", "0 AS version")
+    table = MergedTable(spark, str(tmp_path), rows.schema, ["key"], counting_merge, 1)
+    table.upsert(rows, 1)
+    table.upsert(rows.where("key < 3").withColumn("version", F.lit(1)), 2)
+    assert_rows(table.read().groupBy("version").count(), [(0, 49_997), (1, 3)])
+    assert merged_sizes == [50_000, 3, 6]
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["_batch=1"]
+
+
+def test_a_fault_in_every_partition_does_not_start_a_write_for_each(
+    spark, tmp_path, caplog, monkeypatch
+):
+    monkeypatch.setattr(incremental, "MAX_FAILED_WRITES", 4)
+    rows = spark.range(40).selectExpr("id", "raise_error(string(id)) IS NULL AS value")
+    (tmp_path / "file").write_text("not a folder")
+    for target, failed_writes in (("file/table", 2), ("table", 5)):
+        caplog.clear()
+        assert incremental.replace_partitions(rows, str(tmp_path / target), "id") == list(range(40))
+        assert caplog.text.count("could not write to") == failed_writes
+
+
+def test_any_pass_over_a_checked_table_validates_it(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a;b\n1;2\n1;2;3\n")
+    with pytest.raises(incremental.JOB_ERRORS, match="does not match the header"):
+        files.checked_csv(spark, str(tmp_path), ["a", "b"]).select("b").collect()
+
+
 def test_increments_merge_across_compactions(spark, tmp_path):
     versions = spark.createDataFrame(
         [(n % 3, 7 * n % 10, n) for n in range(10)], "key int, version int, step int"
     )
-    table = MergedTable(
-        spark, str(tmp_path), versions.schema, lambda df: keep_last(df, ["key"], ["version"]), 2
-    )
+    table = MergedTable(spark, str(tmp_path), versions.schema, ["key"], latest_versions, 2)
     for step in range(5):
         table.upsert(versions.where(F.col("step") % 5 == step), step)
     assert table.progress() == 4
