@@ -9,21 +9,27 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from sluicebox.jobs import all_jobs, summary
+from sluicebox.jobs import Job, all_jobs, summary
 from sluicebox.landing import land_files, land_pages
+from sluicebox.plans.files.dumps import publish_dump_files
 from sluicebox.session import build_session
 from sluicebox.sinks.output import Output
 
 PREVIEW_ROWS = 20
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. Its result is saved below the output folder, or previewed if there is none.
 
+    A job that writes tables must be given that folder, lest they expire with the intermediate
+    results. ``jobs`` are offered instead of the library's own.
+
     A job that went on after a failed endpoint, day or tenant still ends with status 1, so that a
     scheduler notices.
     """
-    options = vars(_parser().parse_args(arguments))
+    file_steps = {step.__name__: step for step in (land_pages, land_files, publish_dump_files)}
+    offered = jobs or file_steps | dict(sorted(all_jobs().items()))
+    options = vars(_parser(offered).parse_args(arguments))
     job, output_dir = options.pop("job"), options.pop("output_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sluicebox").setLevel(logging.INFO)
@@ -41,19 +47,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{job.__name__} failed in part: {failures}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="sluicebox", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    landing = [(step.__name__, step) for step in (land_pages, land_files)]
-    for name, job in [*landing, *sorted(all_jobs().items())]:
+    for name, job in jobs.items():
         command = commands.add_parser(
             name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job)
         )
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder of the landed tables")
-        command.add_argument("--output-dir", help="folder for the tables and reports")
-        for parameter in inspect.signature(job).parameters.values():
+        parameters = inspect.signature(job).parameters
+        if "data_dir" in parameters:
+            command.add_argument("--data-dir", required=True, help="folder of the landed tables")
+        writes = "output_dir" in parameters
+        command.add_argument("--output-dir", required=writes, help="folder for tables and reports")
+        for parameter in parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, **_option(parameter.default))

@@ -26,5 +26,12 @@ def test_a_job_runs_with_its_options(spark, tmp_path, monkeypatch):
 def test_a_partly_failed_run_ends_with_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     land(tmp_path, "api_pages", [{"page_id": 1, "endpoint": "payments", "http_status": 500}])
+    folders = ["--data-dir", str(tmp_path), "--output-dir", str(tmp_path / "out")]
     with pytest.raises(SystemExit, match="failed in part.*payments"):
-        cli.main(["source_to_gold_run", "--data-dir", str(tmp_path), "--endpoints", "payments"])
+        cli.main(["source_to_gold_run", *folders, "--endpoints", "payments"])
+
+
+def test_a_job_that_writes_tables_needs_an_output_folder(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["ad_daily_load", "--data-dir", str(tmp_path)])
+    assert "required: --output-dir" in capsys.readouterr().err
