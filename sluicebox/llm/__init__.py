@@ -4,8 +4,8 @@ They take DataFrames and the names of the columns to use; ``queries`` applies th
 tables. Three rules hold for all of them:
 
 * A null text counts as an empty one, and an empty table gives an empty result.
-* Columns that an operator is not told about are never read, so they may have any name. Reports leave
-  them out, and filters pass them through.
+* Columns that an operator is not told about may have any name. Reports leave them out, and filters
+  pass them through.
 * What is read twice is first stored below ``spark.checkpoint.dir``, and every random choice is a
   seeded hash, so a retried task gives the same rows.
 

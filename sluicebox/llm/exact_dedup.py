@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.base import named, or_else
-from sluicebox.llm.rows import split_by_ids
+from sluicebox.operators.bloom import split_by_keys
 from sluicebox.operators.joins import salted_join
 from sluicebox.storage import materialize
 
@@ -112,7 +112,7 @@ class ExactDedup:
         """The documents whose hash may be repeated, and those that are surely unique."""
         repeated = digests.groupBy("hash").count().where(F.col("count") > 1)
         suspects = salted_join(digests, repeated, ["hash"], ["doc_id"], "left_semi")
-        return split_by_ids(docs, self.id_column, suspects.select("doc_id"))
+        return split_by_keys(docs, [self.id_column], suspects.select("doc_id"))
 
     def _classes(self, members: DataFrame) -> DataFrame:
         keep_id = F.min("doc_id") if self.keep == "smallest" else F.max("doc_id")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.base import named, or_else
-from sluicebox.llm.rows import row_key, split_by_ids
-from sluicebox.llm.text import SPACES
+from sluicebox.llm.text import SPACES, row_key
+from sluicebox.operators.bloom import split_by_keys
 from sluicebox.operators.joins import salted_join
 from sluicebox.storage import materialize
 
@@ -51,7 +51,7 @@ def remove_boilerplate(
 
     affected, others = (
         part.select(key.alias("key"), text.alias("text"))
-        for part in split_by_ids(docs, id_column, removals.select("key.doc_id"))
+        for part in split_by_keys(docs, [id_column], removals.select("key.doc_id"))
     )
     rows = affected.join(removals, "key", "left").unionByName(others, allowMissingColumns=True)
     rows = rows.select(

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluicebox.functions.base import ColumnLike, named, or_else
-from sluicebox.llm.rows import row_key, split_by_ids
-from sluicebox.llm.text import map_texts
+from sluicebox.llm.text import map_texts, row_key
 from sluicebox.llm.vantage_tree import spanning_links
+from sluicebox.operators.bloom import split_by_keys
 from sluicebox.operators.components import connected_components
 from sluicebox.operators.joins import salted_join
 from sluicebox.storage import materialize
@@ -76,7 +76,7 @@ class SimHashDedup:
         grouped = self._members(docs).where(F.col("group_size") > 1)
         stays = (F.col("key") == F.col("first.key")).alias("stays")
         verdicts = materialize(grouped.select("key", stays).distinct())
-        suspects, single = split_by_ids(docs, self.id_column, verdicts.select("key.doc_id"))
+        suspects, single = split_by_keys(docs, [self.id_column], verdicts.select("key.doc_id"))
 
         key = row_key(self.id_column, self.text_column)
         rows = suspects.select(F.struct("*").alias("row"), key.alias("key"))

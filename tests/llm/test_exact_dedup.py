@@ -6,7 +6,6 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.llm import rows as row_filters
 from sluicebox.llm.exact_dedup import ExactDedup
 from sluicebox.llm.text import ascii_lower
 from tests.llm.corpus import CLASHING, documents, odd_rows
@@ -43,17 +42,6 @@ def test_colliding_hashes_never_merge_different_texts(spark, cluster_like):
     assert_rows(dedup.drop_copies(docs).select("doc_id", "text", "source"), staying)
 
 
-@pytest.mark.parametrize("words, most_suspects", [(2**22, 510), (16, 4000), (1, 5000)])
-def test_the_id_filter_misses_no_listed_row_however_full_it_is(
-    spark, monkeypatch, words, most_suspects
-):
-    monkeypatch.setattr(row_filters, "FILTER_WORDS", words)
-    parts = row_filters.split_by_ids(spark.range(5000), "id", spark.range(0, 5000, 10))
-    suspects, rest = ([row.id for row in part.collect()] for part in parts)
-    assert sorted(suspects + rest) == list(range(5000))
-    assert set(range(0, 5000, 10)) <= set(suspects) and len(suspects) <= most_suspects
-
-
 def test_an_unknown_way_to_keep_is_refused():
     with pytest.raises(ValueError, match="smallest"):
         ExactDedup(keep="newest")
