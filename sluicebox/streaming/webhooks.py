@@ -13,7 +13,7 @@ from sluicebox.operators.documents import NUMBER, STRING, with_json
 from sluicebox.plans.webhooks.events import event_day, is_late
 from sluicebox.sinks.incremental import MergedTable
 from sluicebox.sinks.output import Output
-from sluicebox.sources.tables import stream_table
+from sluicebox.sources.tables import spread, stream_table
 from sluicebox.streaming import runner
 
 _PAYLOAD = {"lead": {"name": STRING, "score": NUMBER}, "conversions": [{"form": STRING}]}
@@ -23,6 +23,7 @@ _HEADER_SCHEMA = """
     received_at timestamp"""
 _EVENT_SCHEMA = f"""{_HEADER_SCHEMA},
     lead_name string, lead_score double, first_form string, payload_ok boolean"""
+_DAY = "received_day"
 _COUNT_KEY = ["tenant", "event_day", "event_type"]
 _COUNT_SCHEMA = """
     tenant string, event_day date, event_type string, events bigint, late_events bigint,
@@ -58,7 +59,7 @@ def stream_daily_lead_counts(
 
 
 class EventStore:
-    """Events, each once, in a folder per day of receipt and within it per batch.
+    """Events, each once, in a folder per day of receipt, with the batch that brought them.
 
     A redelivery repeats its ``received_at``, so a batch lists and reads only the days that occur in
     it, however long the history is. Spark's streaming de-duplication would either keep every id as
@@ -71,31 +72,28 @@ class EventStore:
     def append(self, events: DataFrame, batch: DataFrame, number: int) -> list[str]:
         """Store those of a batch's ``events`` that are new, and return the folders of its days.
 
-        A batch that is replayed ignores and replaces whatever it wrote the first time.
+        A batch that is replayed finds what it wrote the first time, and adds only the rest.
         """
-        day = utc_date("received_at").alias("received_day")
+        day = utc_date("received_at").alias(_DAY)
         occurring = batch.select(day).distinct().collect()
-        days = [f"{self._path}/received_day={row.received_day}" for row in occurring]
+        days = [f"{self._path}/{_DAY}={row[_DAY]}" for row in occurring]
         new = events.select("*", day).distinct()
         if storage.exists(self._spark, self._path):
-            known = self._scan(days).where(F.col("_batch") < number)
-            new = new.join(known, "event_id", "left_anti")
-        writer = new.withColumn("_batch", F.lit(number)).hint("rebalance", "received_day").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self._path, mode="overwrite", partitionBy=["received_day", "_batch"]
-        )
+            new = new.join(self._scan(days), "event_id", "left_anti")
+        by_day = new.withColumn("_batch", F.lit(number).cast("bigint")).hint("rebalance", _DAY)
+        spread(by_day, _DAY, scan=batch).write.parquet(self._path, "append", partitionBy=_DAY)
         return days
 
     def read(self) -> DataFrame:
         """All stored events."""
-        return self._scan([self._path]).drop("received_day", "_batch")
+        return self._scan([self._path]).drop(_DAY, "_batch")
 
     def read_batch(self, days: list[str], number: int) -> DataFrame:
         """The events that one batch stored."""
         return self._scan(days).where(F.col("_batch") == number)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, received_day date, _batch bigint")
+        reader = self._spark.read.schema(f"{self._schema}, _batch bigint, {_DAY} date")
         present = [folder for folder in folders if storage.exists(self._spark, folder)]
         return reader.options(**{"basePath": self._path} if present else {}).parquet(*present)
 
