@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: f for name, f in functions if f.__module__ == module.__name__ and _is_job(f)}
+
+
 def summary(job: Job) -> str:
     """What a job does, in one line."""
     return inspect.getdoc(job).splitlines()[0]
