@@ -40,7 +40,7 @@ def remove_boilerplate(
     count as one site. Repeating a line or a row within a site adds nothing to its spread.
     """
     key, text = row_key(id_column, text_column), or_else(named(text_column), "")
-    keyed = docs.select(key.alias("key"), named(site_column).alias("site"), text.alias("text"))
+    keyed = docs.select(key, named(site_column).cast("string"), text).toDF("key", "site", "text")
     occurrences = _occurrences(keyed)
     boilerplate = _widespread(occurrences, min_sites, sketch_bits)
     removals = materialize(

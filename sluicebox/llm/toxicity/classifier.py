@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,7 +51,7 @@ class ToxicityClassifier:
 
     def _scored(self, docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
         matches = match_terms(valid_text(named(text_column)), self.terms)
-        weights = F.from_json(F.lit(str(list(self.weights))), "array<double>")
+        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
         features = _features(F.col("matches"), len(self.terms))
         log_odds = F.aggregate(features, F.lit(self.intercept), lambda x, at: x + weights[at])
         matched = docs.select(carried, matches.alias("matches"))
@@ -67,7 +68,8 @@ def fit_classifier(examples: DataFrame, terms: Sequence[str]) -> ToxicityClassif
 
     matched = examples.withColumn("matches", match_terms(F.col("text"), terms))
     present = F.sort_array(_features(F.col("matches"), len(terms))).cast("array<string>")
-    # A row whose label is p counts as toxic with weight p, and as clean with weight 1 - p.
+    # A row whose label is p counts as toxic with weight p, and as clean with weight 1 - p. The
+    # sample's distinct feature sets are few, and one sorted partition makes the fit repeatable.
     rows = (
         matched.groupBy(present.alias("present"))
         .agg(F.array(F.round(clean, 6), F.round(toxic, 6)).alias("weights"))

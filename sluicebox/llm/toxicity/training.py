@@ -100,10 +100,7 @@ def _examples(texts: DataFrame, labelled: DataFrame, key: str, per_class: int) -
     is_toxic = F.col("label") >= 0.5
     sizes = dict(labelled.groupBy(is_toxic).count().collect())
     toxic, clean = (
-        labelled.where(is_toxic == side)
-        .orderBy(F.xxhash64(key), key)
-        .limit(per_class)
-        .withColumn("weight", F.lit(max(1.0, sizes.get(side, 0) / per_class)))
+        _lowest_hashes(labelled.where(is_toxic == side), key, per_class, sizes.get(side, 0))
         for side in (True, False)
     )
     picked = texts.select(key, "text").join(F.broadcast(materialize(toxic.union(clean))), key)
@@ -111,6 +108,14 @@ def _examples(texts: DataFrame, labelled: DataFrame, key: str, per_class: int) -
     return _without_echoes(materialize(sample.withColumn("draw", F.xxhash64(key))))
 
 
+def _lowest_hashes(rows: DataFrame, key: str, count: int, total: int) -> DataFrame:
+    """``count`` of the ``total`` rows, each with its ``weight``."""
+    weight, draw = max(1.0, total / count), F.xxhash64(key)
+    # About twice the wanted rows pass. Otherwise every task would send its own best to the limit.
+    likely = rows.where(draw / 2.0**64 + 0.5 <= 2 / weight)
+    return likely.orderBy(draw, key).limit(count).withColumn("weight", F.lit(weight))
+
+
 def _without_echoes(sample: DataFrame) -> DataFrame:
     """Keep one of each family of near copies, whose every word would otherwise look telling."""
     words = F.col("words")

@@ -81,6 +81,7 @@ class Transducer:
 
     def prepare(self, text: str) -> str:
         """Mark the special tokens of a text, and compose the characters between them."""
+        # Python's test is quick, but only the tokenizer's older Unicode tables compose as it does.
         compose = normalizers.NFC().normalize_str
         return SPECIAL.join(
             part if unicodedata.is_normalized("NFC", part) else compose(part)
