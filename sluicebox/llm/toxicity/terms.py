@@ -111,6 +111,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 packed = rows << 32 | terms.indices.to_numpy()[codes]
                 pairs, uses = np.unique(packed, return_counts=True)
                 texts, seen, uses = *np.divmod(pairs, 2**32), uses.clip(max=MAX_USES)
-                sums = [np.bincount(seen, uses * share[texts]) for share in (labels, 1 - labels)]
+                weights = (uses * share[texts] for share in (labels, 1 - labels))
+                sums = (np.bincount(seen, x, len(terms.dictionary)) for x in weights)
                 columns = [terms.dictionary, *(pa.array(x, pa.float64()) for x in sums)]
                 yield pa.record_batch(columns, ["term", "toxic", "clean"]).drop_null()

@@ -61,7 +61,8 @@ def train_toxicity(
     texts = docs.select(doc_id, valid_text(named(text_column)).alias("text"))
     if labels is None:
         labels = docs.select(named(id_column), F.lit(0).alias(label_column)).limit(0)
-    known = labels.select(doc_id, named(label_column).cast("double").alias("label")).dropna()
+    is_toxic = named(label_column).cast("double") >= 0.5
+    known = labels.select(doc_id, is_toxic.cast("double").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     known = materialize(known.join(texts.select("doc_id"), "doc_id", "left_semi"))
     learned = telling_terms(_examples(texts, known, "doc_id", examples_per_class), max_terms)

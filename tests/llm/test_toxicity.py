@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.llm.toxicity.classifier import ToxicityClassifier
 from sluicebox.llm.toxicity.label_model import fit_label_model
-from sluicebox.llm.toxicity.terms import match_terms
+from sluicebox.llm.toxicity.terms import match_terms, telling_terms
 from sluicebox.llm.toxicity.training import train_toxicity
 from tests.llm.corpus import CLASHING, documents, prose
 from tests.support.compare import assert_maps, assert_rows
@@ -90,6 +90,12 @@ def test_with_nothing_to_learn_nothing_is_toxic(spark, docs, rows):
     assert_rows(model.classifier.scores(docs).drop("score"), [(row[0], False) for row in rows])
 
 
+def test_terms_are_learned_where_a_task_has_few_words_or_none(spark):
+    rows = [("Quib quib quib!", 1.0)] * 6 + [("", 0.0), (" ... ", 0.0), ("fine.", 0.0)] * 4
+    examples = spark.createDataFrame(rows, ["text", "label"]).repartition(8, "text")
+    assert telling_terms(examples, 10) == ["quib", "quib*"]
+
+
 def test_each_word_matches_its_first_term(spark):
     cases = {
         "«Grokle», GROKLES—grok  gro": {"terms": [0, 1, 1], "words": 4},
