@@ -2,8 +2,11 @@
 
 Given the true label, the votes follow a forest in which each voter depends on at most one other
 (Chow and Liu, 1968), so voters that repeat each other are not counted twice. The forest and its
-tables are fitted by expectation maximisation on the counts of the distinct vote patterns. Labels
-are not needed; those that are known anchor the fit.
+tables are fitted by expectation maximisation on the counts of the distinct vote patterns.
+
+Labels are not needed, but those that are known anchor all rows with the same votes. No forest fits
+real voters exactly, and the many unlabelled rows could otherwise talk the model out of a whole
+group, such as a language that only one voter knows.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ MAX_PASSES = 200
 SETTLED = 1e-7
 # One imagined row per table: a voter is believed to fire rarely for label 0 and often for label 1.
 BELIEF = np.array([[0.999, 0.001], [0.7, 0.3]])
+# Beside the known labels of a vote pattern, the model's opinion counts as this many labels.
+MODEL_LABELS = 2
 
 
 @dataclass(frozen=True)
@@ -33,24 +38,30 @@ class LabelModel:
     rates: np.ndarray
     dependence: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of 0 and 1 votes."""
+    def posterior(self, votes: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """The probability of label 1 for each row of 0 and 1 votes.
+
+        ``known[label]`` is how many rows with those votes are known to have that label.
+        """
         chance = self.firing[:, np.arange(len(self.parents)), votes[:, self.parents]]
         negative, positive = np.log(np.where(votes, chance, 1 - chance)).sum(axis=2)
-        return 1 / (1 + np.exp(negative - positive) * (1 - self.prior) / self.prior)
+        opinion = 1 / (1 + np.exp(negative - positive) * (1 - self.prior) / self.prior)
+        if known is None:
+            return opinion
+        return (known[1] + MODEL_LABELS * opinion) / (known.sum(axis=0) + MODEL_LABELS)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit to rows of ``votes`` that occur ``counts`` times; ``labels`` is NaN where unknown."""
-    is_known = ~np.isnan(labels)
-    beliefs = np.where(is_known, labels, 1 - 0.5 ** votes.sum(axis=1))
+def fit_label_model(votes: np.ndarray, known: np.ndarray, unknown: np.ndarray) -> LabelModel:
+    """Fit to distinct rows of ``votes``, seen ``known[label]`` times and ``unknown`` more times."""
+    beliefs = 1 - 0.5 ** votes.sum(axis=1)
     # The voters start out independent, so that the label is the first to explain their agreement.
     # A dependence must then pay for its two parameters, by the Bayesian information criterion.
-    rows = counts.sum() + 2
+    rows = known.sum() + unknown.sum() + 2
     for min_dependence in (np.inf, np.log(rows) / rows):
         for _ in range(MAX_PASSES):
-            model = _most_likely(votes, counts * np.array([1 - beliefs, beliefs]), min_dependence)
-            before, beliefs = beliefs, np.where(is_known, labels, model.posterior(votes))
+            weights = known + unknown * np.array([1 - beliefs, beliefs])
+            model = _most_likely(votes, weights, min_dependence)
+            before, beliefs = beliefs, model.posterior(votes, known)
             if np.abs(beliefs - before).max(initial=0) < SETTLED:
                 break
     return model

@@ -84,15 +84,14 @@ def train_toxicity(
 
 def _posteriors(votes: DataFrame, voter_count: int) -> tuple[LabelModel, DataFrame]:
     """The label model, and the ``posterior`` of each pattern of ``votes`` that occurs."""
-    tally = votes.groupBy("votes", "label").count().toArrow()
-    tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
-    patterns, labels, counts = (column.to_numpy() for column in tally.columns)
-
-    def unpacked(packed: np.ndarray) -> np.ndarray:
-        return packed[:, None] >> np.arange(voter_count) & 1
-
-    model, distinct = fit_label_model(unpacked(patterns), counts, labels), np.unique(patterns)
-    posteriors = pa.table({"votes": distinct, "posterior": model.posterior(unpacked(distinct))})
+    label = F.col("label")
+    counts = (F.count_if(rows) for rows in (label == 0, label == 1, label.isNull()))
+    tally = votes.groupBy("votes").agg(*counts).toArrow().sort_by("votes")
+    patterns, clean, toxic, unknown = (column.to_numpy() for column in tally.columns)
+
+    bits, known = patterns[:, None] >> np.arange(voter_count) & 1, np.array([clean, toxic])
+    model = fit_label_model(bits, known, unknown)
+    posteriors = pa.table({"votes": patterns, "posterior": model.posterior(bits, known)})
     return model, votes.sparkSession.createDataFrame(posteriors)
 
 

@@ -30,6 +30,13 @@ def abusive(seed, insults):
     return " ".join(words)
 
 
+def tallied(votes, labels):
+    """The distinct rows of votes, and their counts with each label and with -1 for none."""
+    patterns, which = np.unique(votes, axis=0, return_inverse=True)
+    *known, unknown = (np.bincount(which, labels == label) for label in (0, 1, -1))
+    return patterns, np.array(known), unknown
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     """Trained where a third of the rows are near copies of one abusive text."""
@@ -49,10 +56,8 @@ def test_the_label_model_finds_accuracies_and_an_echoing_voter():
     votes = (chance.random((len(truth), 6)) < rates[truth]).astype(int)
     echo = np.where(chance.random(len(truth)) < 0.97, votes[:, 1], 0)
     labels = np.where(chance.random(len(truth)) < 0.05, truth, -1)
-    patterns, counts = np.unique(np.column_stack([votes, echo, labels]), axis=0, return_counts=True)
-    known = np.where(patterns[:, -1] < 0, np.nan, patterns[:, -1])
 
-    model = fit_label_model(patterns[:, :-1], counts, known)
+    model = fit_label_model(*tallied(np.column_stack([votes, echo]), labels))
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert np.allclose(model.rates[:, :6], rates, atol=0.03)
     assert model.parents[6] == 1 or model.parents[1] == 6
@@ -60,6 +65,21 @@ def test_the_label_model_finds_accuracies_and_an_echoing_voter():
     assert echoed < 0.2 and independent > 0.9
 
 
+def test_unlabelled_rows_do_not_outvote_the_labels_of_a_group_that_few_voters_know():
+    chance = np.random.default_rng(1)
+    # Clean rows, clean ones with a stray match, toxic ones that many voters know, and that group.
+    stray = [[0, 0, 0, 0, 0, 0, 1, 0, 0]] * 1200 + [[0, 0, 0, 0, 0, 0, 1, 1, 0]] * 200
+    well_known = chance.random((20_000, 9)) < [0.7] * 7 + [1, 1]
+    group = [[0, 0, 0, 0, 0, 0, 1, 1, 1]] * 3000
+    votes = np.vstack([np.zeros((200_000, 9), int), stray, well_known, group])
+    labels = np.where(chance.random(len(votes)) < 0.02, np.arange(len(votes)) >= 201_400, -1)
+
+    patterns, known, unknown = tallied(votes, labels)
+    posteriors = fit_label_model(patterns, known, unknown).posterior(patterns, known)
+    found = dict(zip(map(tuple, patterns), posteriors))
+    assert found[tuple(group[0])] > 0.95 and found[tuple(stray[0])] < 0.05
+
+
 def test_unseen_texts_are_judged_by_learned_terms_not_by_a_hot_text(spark, classifier):
     texts = [abusive(n, NEW_INSULTS) for n in range(2000, 2100)]
     texts += [f"{prose(n, n % 900)} harmless weather" for n in range(3000, 3100)]
