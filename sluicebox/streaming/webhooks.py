@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from sluicebox import storage
 from sluicebox.functions import arrays
 from sluicebox.functions.dates import utc_date
+from sluicebox.operators.columns import small_table
 from sluicebox.operators.documents import NUMBER, STRING, with_json
 from sluicebox.plans.webhooks.events import event_day, is_late
 from sluicebox.sinks.incremental import MergedTable
@@ -93,9 +94,11 @@ class EventStore:
         return self._scan(days).where(F.col("_batch") == number)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _batch bigint, {_DAY} date")
+        schema = f"{self._schema}, _batch bigint, {_DAY} date"
         present = [folder for folder in folders if storage.exists(self._spark, folder)]
-        return reader.options(**{"basePath": self._path} if present else {}).parquet(*present)
+        if not present:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*present)
 
 
 class EventSink:

@@ -93,9 +93,10 @@ def test_a_batch_reads_only_the_days_that_occur_in_it(spark, tmp_path):
     deliver(1, 2, 3)
     (between,) = (tmp_path / "out" / "events" / "received_day=2025-01-02").rglob("*.parquet")
     content = between.read_bytes()
-    # Made unreadable for the test: the next batch would fail if it opened this day.
+    # Made unreadable for the test: the next batches would fail if they opened this day.
     between.write_bytes(bytes(len(content)))
-    stored = deliver(1, 3, 4)
+    deliver(1, 3)
+    stored = deliver(4)
     between.write_bytes(content)
     assert_rows(stored.select("event_id"), [(1,), (2,), (3,), (4,)])
 
