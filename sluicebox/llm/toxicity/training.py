@@ -51,8 +51,9 @@ def train_toxicity(
     """Learn from the texts of ``docs``, and from ``labels`` (an id, and 1 for toxic or 0) if any.
 
     Votes and the label model cover every document. Terms and weights are fitted on at most
-    ``examples_per_class`` toxic and as many clean rows, picked by hash, and the classifier knows at
-    most ``max_terms`` terms. Only the terms and the counts of vote patterns are collected.
+    ``examples_per_class`` toxic and as many clean rows, picked by hash. The labels give at most
+    ``max_terms`` terms, and the posteriors as many. Only those and the counts of vote patterns are
+    collected.
 
     A label that is null or has a null id is ignored, and an id with both labels is toxic. Copies
     and near copies make one example. With nothing to learn from, every text gets one low score.
@@ -78,8 +79,8 @@ def train_toxicity(
     )
 
     examples = _examples(hashed, labelled, "text_hash", examples_per_class)
-    classifier = fit_classifier(examples, telling_terms(examples, max_terms))
-    return ToxicityModel(classifier, voters, label_model)
+    terms = list(dict.fromkeys([*telling_terms(examples, max_terms), *learned]))
+    return ToxicityModel(fit_classifier(examples, terms), voters, label_model)
 
 
 def _posteriors(votes: DataFrame, voter_count: int) -> tuple[LabelModel, DataFrame]:
