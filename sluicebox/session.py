@@ -26,6 +26,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch for Python is held several times over outside the heap, and long texts fill 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 CONCURRENT_ACTIONS = 8
 
