@@ -11,7 +11,7 @@ from sluicebox.functions.text import last_segment
 from sluicebox.operators.aggregates import rollup
 from sluicebox.operators.columns import conform
 from sluicebox.sources.codes import CodeBook
-from sluicebox.sources.tables import read_table
+from sluicebox.sources.tables import read_table, spread
 
 AUDIENCE_KEYS = ("ad_id", "date_start", "age", "gender")
 CUSTOM_CONVERSION_PREFIX = "offsite_conversion.custom."
@@ -52,7 +52,8 @@ def ad_demographic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts and spend are summed, ratios and unit costs averaged, and names come from the first row
     that has them. Metrics that are missing or not numbers count 0.
     """
-    return daily_ad_rows(read_table(spark, data_dir, "ad_insights"), CodeBook.read(spark, data_dir))
+    insights = spread(read_table(spark, data_dir, "ad_insights"), "ad_id")
+    return daily_ad_rows(insights, CodeBook.read(spark, data_dir))
 
 
 def ad_custom_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
