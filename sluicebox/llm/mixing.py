@@ -37,8 +37,8 @@ class SourceMix:
     exceeds ``max_epochs`` times its source; the excess is shared among the others by weight.
 
     Null is a source like any other, and a null or negative size counts as 0. Rows that agree in
-    source, size and id share a draw and are taken together, so the mix can then miss its target by
-    one such set for each length. The same input and ``seed`` give the same mix.
+    source, size and id, null too, share a draw. Each still counts on its own: if the budget ends
+    among them, only as many are taken as fit. The same input and ``seed`` give the same mix.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -89,14 +89,17 @@ class SourceMix:
                 return left.join(F.broadcast(right), LENGTH_KEY, "left")
             return salted_join(left, right, LENGTH_KEY, ["draw"], "left")
 
-        # Repeated rows that straddle the quota are taken with the chance of the part that fits.
-        chance = F.pmod(F.xxhash64("draw"), F.lit(1024)) / 1024
-        fits = F.col("through") - F.col("count") * (1 - chance) < F.col("quota")
-        chosen = by_length(ranked, quotas).where(fits)
-        cutoffs = chosen.groupBy(LENGTH_KEY).agg(F.max("draw").alias("cutoff"))
+        surplus = F.col("through") - F.col("quota")
+        cutoffs = (
+            by_length(ranked, quotas)
+            .where(surplus < F.col("count"))
+            .groupBy(LENGTH_KEY)
+            .agg(F.max("draw").alias("cutoff"), F.max(surplus).alias("surplus"))
+        )
         plan = materialize(quotas.join(cutoffs, LENGTH_KEY, "left"))
         once_more = F.when(F.col("draw") <= F.col("cutoff"), 1).otherwise(0)
-        return by_length(rows, plan).withColumn("copies", F.col("epochs") + once_more)
+        planned = by_length(rows, plan).withColumn("copies", F.col("epochs") + once_more)
+        return planned if plan.where("surplus > 0").isEmpty() else _without_surplus(planned)
 
     def _quotas(self, draws: DataFrame) -> DataFrame:
         """Per source and length: the whole ``epochs``, and the ``quota`` taken once more."""
@@ -139,3 +142,20 @@ class SourceMix:
                 target = F.least(limit.cast("double"), weight * level)
                 return sources.select("source", "source_size", target.alias("target"))
             level = higher
+
+
+def _without_surplus(planned: DataFrame) -> DataFrame:
+    """Where more rows share the cutoff draw than the quota holds, take the ``surplus`` back.
+
+    Only those rows are shuffled. A stored serial number tells identical ones apart, so that even a
+    billion of them are numbered in many tasks.
+    """
+    is_tied = F.col("draw").eqNullSafe(F.when(F.col("surplus") > 0, F.col("cutoff")))
+    order = {
+        "row_hash": F.xxhash64(F.struct(*planned.columns).cast("string")),
+        "serial": F.monotonically_increasing_id(),
+    }
+    tied = materialize(planned.where(is_tied).withColumns(order))
+    copies = F.col("copies") - (F.col("number") <= F.col("surplus")).cast("int")
+    settled = number_rows(tied, LENGTH_KEY, list(order), "number").withColumn("copies", copies)
+    return planned.where(~is_tied).union(settled.select(planned.columns))

@@ -69,6 +69,21 @@ def test_targets_are_met_to_the_token_with_or_without_a_broadcast(spark, cluster
     assert_rows(mix.counts(docs.repartition(3), "tokens"), counts)
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_a_budget_can_end_among_rows_with_one_id(spark, cluster_like, shared_id):
+    rows = [(shared_id, "repeats", 10, "the same")] * 600
+    rows += [(shared_id, "one id", 10, f"text {number}") for number in range(600)]
+    rows += [(100 + number, "plain", 10, f"text {number}") for number in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, tokens int, text string")
+    mix = SourceMix([1], total_share=1.5, max_epochs=2)
+
+    mixed = mix.apply(docs, "tokens").collect()
+    assert Counter(row.source for row in mixed) == {"repeats": 900, "one id": 900, "plain": 900}
+    assert_rows(mix.apply(docs.repartition(3, "text"), "tokens"), mixed)
+    copies = mix.counts(docs, "tokens").groupBy("source", "copies").count()
+    assert_rows(copies, product(["repeats", "one id", "plain"], [1, 2], [300]))
+
+
 @example_settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(0, 60), st.integers(1, 6), min_size=1, max_size=4), st.data())
 def test_no_choice_comes_nearer_than_the_knapsack(histogram, choose):
