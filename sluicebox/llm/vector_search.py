@@ -50,16 +50,18 @@ def top_inner_products(
     smaller id, and a query never finds its own id. A block holds about ``block_values`` components.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
-    zeros. An id that is repeated counts once, with its greatest vector. It is an error if one of
-    the best scores exceeds a bigint.
+    zeros. Every candidate row competes, also one that repeats a row or an id. A repeated query id
+    asks once, with its greatest vector. It is an error if one of the best scores exceeds a bigint.
     """
     spark = queries.sparkSession
 
     def stored(rows: DataFrame) -> tuple[DataFrame, int, int]:
-        vectors = _one_vector_per_id(rows, id_column, vector_column)
+        vectors = materialize(rows)
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         return vectors, count, width or 1
 
+    queries, candidates = (_usable(x, id_column, vector_column) for x in (queries, candidates))
+    queries = queries.groupBy("id").agg(F.max("vector").alias("vector"))
     sides, counts, widths = zip(*run_each(spark, stored, [queries, candidates]))
     across, down = (max(1, math.ceil(count * max(widths) / block_values)) for count in counts)
     down = max(down, math.ceil(spark.sparkContext.defaultParallelism / across))
@@ -89,14 +91,13 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _one_vector_per_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = rows.select(
         named(id_column).cast("bigint").alias("id"), named(vector_column).alias("vector")
     )
     if (kind := dict(vectors.dtypes)["vector"]) not in ("array<int>", "array<bigint>"):
         raise TypeError(f"{vector_column} is {kind}; quantize it to integers first")
-    usable = vectors.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
-    return materialize(usable.groupBy("id").agg(F.max("vector").alias("vector")))
+    return vectors.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
@@ -113,8 +114,8 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
     offered = [part.compress(~is_query, axis=-1) for part in (ids, columns, masses)]
     found = []
     for at in np.flatnonzero(is_query) if len(offered[0]) else ():
-        best = _branch_and_bound(columns[:, at], masses[:, at], *offered, k + 1)
-        found += [(ids[at], vec_id, int(score)) for vec_id, score in best if vec_id != ids[at]]
+        best = _branch_and_bound(ids[at], columns[:, at], masses[:, at], *offered, k)
+        found += [(ids[at], vec_id, int(score)) for vec_id, score in best]
     results = np.array(found, np.int64).reshape(-1, 3)
     return pa.table(list(results.T), names=["query_id", "vec_id", "score"])
 
@@ -128,6 +129,7 @@ def _vertical(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _branch_and_bound(
+    query_id: int,
     query: np.ndarray,
     query_masses: np.ndarray,
     ids: np.ndarray,
@@ -135,10 +137,11 @@ def _branch_and_bound(
     masses: np.ndarray,
     k: int,
 ) -> list[tuple[int, float]]:
-    """The ``k`` best ids with their scores. Row ``s`` of the masses is the norm from step s on."""
+    """The ``k`` best other ids with their scores. Row s of the masses is the norm from step s."""
     k = min(k, len(ids))
     slack = ROUNDING * query_masses[0] * masses[0].max()
     scores, to_beat = np.zeros(len(ids), columns.dtype), -math.inf
+    scores[ids == query_id] = -math.inf
     for step in range(1, len(masses)):
         scores = scores + query[:DIMENSIONS_PER_STEP] @ columns[:DIMENSIONS_PER_STEP]
         query, columns = query[DIMENSIONS_PER_STEP:], columns[DIMENSIONS_PER_STEP:]
@@ -152,4 +155,4 @@ def _branch_and_bound(
                 part.compress(alive, axis=-1) for part in (ids, scores, columns, masses)
             )
     best = np.lexsort((ids, -scores))[:k]
-    return list(zip(ids[best], scores[best]))
+    return [(ids[at], scores[at]) for at in best if ids[at] != query_id]

@@ -11,12 +11,12 @@ from tests.support.compare import assert_rows, rows_of
 
 
 def brute_force(vectors, k, every):
-    usable = [row for row in vectors if row[0] is not None and None not in (row[1] or [])]
-    by_id = dict(sorted(row for row in usable if row[1] is not None))
+    usable = [row for row in vectors if None not in row and None not in row[1]]
+    by_id = dict(sorted(usable))
     for query_id in (vec_id for vec_id in by_id if vec_id % every == 0):
         scores = [
             (-sum(a * b for a, b in zip(by_id[query_id], vector)), vec_id)
-            for vec_id, vector in by_id.items()
+            for vec_id, vector in usable
             if vec_id != query_id
         ]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
@@ -35,6 +35,10 @@ CASES = {
         (vec_id, [9] * 20 if vec_id % 3 == 0 else vector)
         for vec_id, vector in random_vectors(300, [3] * 20)
     ],
+    "a third share an id": [
+        (10 if vec_id % 3 == 0 else vec_id, vector)
+        for vec_id, vector in random_vectors(301, [30] * 40)
+    ],
     "odd rows": [
         *[(0, [0, 0]), (1, None), (2, [1, None]), (None, [5, 5]), (3, []), (4, [-1])],
         *[(10, [1, 2, 3]), (10, [1, 2, 3]), (20, [1, 1]), (20, [2, -9])],
