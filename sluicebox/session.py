@@ -15,6 +15,10 @@ Result = TypeVar("Result")
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, each stream gets new Python workers and compiles all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job that writes several tables at once has more than the usual 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +30,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small increment can still be much work, such as a file per day, so it keeps several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A batch for Python is held several times over outside the heap, and long texts fill 64 MB.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }

@@ -14,7 +14,7 @@ from sluicebox.operators.documents import NUMBER, STRING, with_json
 from sluicebox.plans.webhooks.events import event_day, is_late
 from sluicebox.sinks.incremental import MergedTable
 from sluicebox.sinks.output import Output
-from sluicebox.sources.tables import spread, stream_table
+from sluicebox.sources.tables import stream_table
 from sluicebox.streaming import runner
 
 _PAYLOAD = {"lead": {"name": STRING, "score": NUMBER}, "conversions": [{"form": STRING}]}
@@ -82,7 +82,7 @@ class EventStore:
         if storage.exists(self._spark, self._path):
             new = new.join(self._scan(days), "event_id", "left_anti")
         by_day = new.withColumn("_batch", F.lit(number).cast("bigint")).hint("rebalance", _DAY)
-        spread(by_day, _DAY, scan=batch).write.parquet(self._path, "append", partitionBy=_DAY)
+        by_day.write.parquet(self._path, "append", partitionBy=_DAY)
         return days
 
     def read(self) -> DataFrame:
