@@ -10,12 +10,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from sluicebox.functions.base import ColumnLike, named, or_else
 from sluicebox.llm.text import map_texts, row_key
@@ -40,7 +41,7 @@ def simhash(text: ColumnLike, shingle_words: int) -> Column:
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         packed = b"".join(_fingerprint(text, shingle_words) for text in texts.to_pylist())
-        return pa.array(np.frombuffer(packed, np.int64))
+        return pa.array(np.frombuffer(packed, ">i8").astype(np.int64))
 
     return map_texts(fingerprints, pa.int64(), or_else(text, "").cast("binary"))
 
@@ -108,11 +109,13 @@ class SimHashDedup:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
+    """The fingerprint's eight bytes, the most significant first, as in a digest."""
     ones, total = np.zeros(64, np.int64), 0
     for shingles in _shingles(text, shingle_words):
-        hashes = np.array([xxh64_intdigest(shingle, HASH_SEED) for shingle in shingles], np.uint64)
-        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        total += len(hashes)
+        digests = b"".join(map(xxh64_digest, shingles, repeat(HASH_SEED)))
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
+        ones += bits.sum(axis=0, dtype=np.int32)
+        total += len(bits)
     return np.packbits(2 * ones > total).tobytes()
 
 
