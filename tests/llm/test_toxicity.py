@@ -15,6 +15,7 @@ from sluicebox.llm.toxicity.classifier import ToxicityClassifier
 from sluicebox.llm.toxicity.label_model import fit_label_model
 from sluicebox.llm.toxicity.terms import match_terms, telling_terms
 from sluicebox.llm.toxicity.training import train_toxicity
+from sluicebox.llm.toxicity.voters import with_votes
 from tests.llm.corpus import CLASHING, documents, prose
 from tests.support.compare import assert_maps, assert_rows
 
@@ -116,6 +117,14 @@ def test_terms_are_learned_where_a_task_has_few_words_or_none(spark):
     assert telling_terms(examples, 10) == ["quib", "quib*"]
 
 
+def test_each_pattern_votes_with_its_own_bit_and_flags(spark):
+    patterns = {"any_case": r"(?i)\bquib\b", "capitals": "^[A-Z]{4}|!!"}
+    cases = {"a Quib": 1, "QUIB": 3, "LOUD": 2, "so!!": 2, "loud quibble": 0, "": 0}
+    texts = spark.createDataFrame([(text,) for text in cases], ["text"])
+    assert_rows(with_votes(texts, patterns, []), cases.items())
+    assert_rows(with_votes(texts, {}, []), [(text, 0) for text in cases])
+
+
 def test_each_word_matches_its_first_term(spark):
     cases = {
         "«Grokle», GROKLES—grok  gro": {"terms": [0, 1, 1], "words": 4},
