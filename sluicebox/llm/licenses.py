@@ -1,11 +1,12 @@
 """Finding licence texts and notices, by the Dice coefficient of word bigrams.
 
 For bigram sets A and B the coefficient is 2 |A & B| / (|A| + |B|). It can reach t only if they
-share t / (2 - t) of the larger set, which prunes twice without losing a match:
+share t / (2 - t) of the larger set, which prunes three times without losing a match:
 
 * A passage is compared only with the templates whose size is within that ratio of its own.
 * A match can lack only so many of a template's bigrams, so it holds one of a few *key* bigrams.
   A document or passage without any is done after one set lookup per word.
+* A window of a template's length is scored only if enough of its bigrams are that template's.
 
 The scan is one SQL expression with the templates as a constant: no shuffle, and no Python in tasks.
 """
@@ -30,7 +31,9 @@ SPELLINGS = {"licence": "license", "https": "http"}
 PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n")
 # A stretch of licence wording ends where more bigrams than this in a row are in no template.
 STRETCH_GAP = 8
-TEMPLATES_TYPE = "array<struct<license: string, kind: string, bigrams: array<string>>>"
+TEMPLATES_TYPE = (
+    "array<struct<license: string, kind: string, bigrams: array<string>, words: int, needed: int>>"
+)
 
 
 def scan_licenses(
@@ -43,7 +46,11 @@ def scan_licenses(
     """One row per input row, with the licences that its text names or quotes.
 
     The whole text is compared, and so is every paragraph, line and sentence, and every stretch of
-    licence wording. A passage matches its most similar template, if that reaches ``min_dice``.
+    licence wording. Each template is also compared with every window of as many words as it has.
+    Windows that reach ``min_dice`` become passages, best first, unless those before cover half
+    their words or more: one quotation does not also count for the licences that resemble it.
+
+    A passage matches its most similar template, if that reaches ``min_dice``.
     ``matches`` lists the distinct normalised passages that match, best first, ``licenses`` their
     sorted identifiers, and ``license``, ``kind`` and ``dice`` are those of the best. Of equal
     coefficients the larger template wins, and then the later identifier.
@@ -67,7 +74,8 @@ class _Matcher:
     """Builds the expressions for one list of templates and one threshold."""
 
     def __init__(self, templates: Sequence[Template], min_dice: float):
-        sets = [_template_bigrams(template.text) for template in templates]
+        texts = [_template_words(template.text) for template in templates]
+        sets = [{" ".join(pair) for pair in pairwise(words)} for words in texts]
         if not 0 < min_dice <= 1 or not sets or not all(sets):
             raise ValueError("min_dice must be in (0, 1], and every template needs two words")
         self.min_dice = min_dice
@@ -76,41 +84,67 @@ class _Matcher:
         self.known = set().union(*sets)
         self.keys = set().union(*map(self._key_bigrams, sets))
         entries = [
-            {"license": template.license, "kind": template.kind, "bigrams": sorted(bigrams)}
-            for template, bigrams in zip(templates, sets)
+            {
+                "license": template.license,
+                "kind": template.kind,
+                "bigrams": sorted(bigrams),
+                "words": len(words),
+                "needed": self._needed(bigrams),
+            }
+            for template, words, bigrams in zip(templates, texts, sets)
         ]
         self.templates = F.from_json(F.lit(json.dumps(entries)), TEMPLATES_TYPE)
 
     def matches(self, text: Column) -> Column:
         pieces = F.concat(F.array(text), *(F.split(text, end) for end in PASSAGE_ENDS))
-        passages = F.concat(F.transform(pieces, _words), _let(_words(text), self._stretches))
+        passages = F.concat(F.transform(pieces, _words), _let(_words(text), self._excerpts))
         suspects = F.transform(F.filter(passages, self._has_key), lambda x: F.array_join(x, " "))
         found = F.array_compact(F.transform(F.array_distinct(suspects), self._best_match))
         matches = F.when(_let(_words(text), self._has_key), F.sort_array(found, asc=False))
         return F.coalesce(matches, F.array())
 
+    def _needed(self, bigrams: set[str]) -> int:
+        """How many of a template's bigrams a match holds at least."""
+        return max(1, math.ceil(self.min_ratio * len(bigrams)))
+
     def _key_bigrams(self, bigrams: set[str]) -> list[str]:
         """One more bigram than a match can lack. Long ones are the rarest in other text."""
-        spare = len(bigrams) - math.ceil(self.min_ratio * len(bigrams))
+        spare = len(bigrams) - self._needed(bigrams)
         return sorted(bigrams, key=lambda bigram: (-len(bigram), bigram))[: spare + 1]
 
     def _has_key(self, words: Column) -> Column:
         return F.exists(_bigrams(words), lambda bigram: _is_in(bigram, self.keys))
 
-    def _stretches(self, words: Column) -> Column:
-        """The runs of words in which bigrams of the templates follow each other closely."""
+    def _excerpts(self, words: Column) -> Column:
+        """The passages that no punctuation marks off: stretches and windows."""
+
+        def search(bigrams: Column) -> Column:
+            def cut(hits: Column) -> Column:
+                windows = _best_windows(words, self._windows(bigrams, hits))
+                return F.concat(_stretches(words, hits), windows)
+
+            return _let(_places(bigrams, self.known), cut)
 
-        def cut(hits: Column) -> Column:
-            def edges(side: int) -> Column:
-                def is_edge(at: Column, index: Column) -> Column:
-                    return or_else(F.abs(F.get(hits, index + side) - at) > STRETCH_GAP + 1, True)
+        return _let(_bigrams(words), search)
 
-                return F.filter(hits, is_edge)
+    def _windows(self, bigrams: Column, hits: Column) -> Column:
+        """Every window that reaches ``min_dice`` with a template of its length."""
 
-            return F.zip_with(edges(-1), edges(1), lambda a, b: F.slice(words, a + 1, b - a + 2))
+        def search(own: Column) -> Column:
+            def of_template(template: Column) -> Column:
+                def slide(shared: Column) -> Column:
+                    places = F.filter(hits, lambda at: F.array_contains(shared, bigrams[at]))
+                    starts = _let(places, lambda x: _starts(x, template, F.size(bigrams) + 1))
+                    windows = F.transform(starts, lambda start: _window(bigrams, start, template))
+                    close = F.filter(windows, lambda window: window["dice"] >= self.min_dice)
+                    return F.when(F.size(shared) >= template["needed"], close)
 
-        places = F.transform(_bigrams(words), lambda x, at: F.when(_is_in(x, self.known), at))
-        return _let(F.array_compact(places), cut)
+                return _let(F.array_intersect(own, template["bigrams"]), slide)
+
+            candidates = F.filter(self.templates, lambda x: x["needed"] <= F.size(own))
+            return F.flatten(F.array_compact(F.transform(candidates, of_template)))
+
+        return _let(F.array_distinct(F.transform(hits, lambda at: bigrams[at])), search)
 
     def _best_match(self, passage: Column) -> Column:
         def best(own: Column) -> Column:
@@ -119,11 +153,9 @@ class _Matcher:
                 return F.least(*sizes) >= F.greatest(*sizes) * self.min_ratio
 
             def scored(template: Column) -> Column:
-                size = F.size(template["bigrams"])
-                shared = F.size(F.array_intersect(own, template["bigrams"]))
                 return F.struct(
-                    (2 * shared / (F.size(own) + size)).alias("dice"),
-                    size.alias("template_size"),
+                    _dice(own, template["bigrams"]).alias("dice"),
+                    F.size(template["bigrams"]).alias("template_size"),
                     template["license"].alias("license"),
                     template["kind"].alias("kind"),
                     passage.alias("passage"),
@@ -135,11 +167,76 @@ class _Matcher:
         return _let(F.array_distinct(_let(F.split(passage, " "), _bigrams)), best)
 
 
-def _template_bigrams(text: str) -> set[str]:
+def _stretches(words: Column, hits: Column) -> Column:
+    """The runs of words in which the bigrams at ``hits`` follow each other closely."""
+
+    def edges(side: int) -> Column:
+        def is_edge(at: Column, index: Column) -> Column:
+            return or_else(F.abs(F.get(hits, index + side) - at) > STRETCH_GAP + 1, True)
+
+        return F.filter(hits, is_edge)
+
+    return F.zip_with(edges(-1), edges(1), lambda a, b: _part(words, a, b - a + 2))
+
+
+def _starts(places: Column, template: Column, word_count: Column) -> Column:
+    """Where the windows start that hold enough of the ``places`` of a template's bigrams."""
+    last_start = F.greatest(word_count - template["words"], F.lit(0))
+
+    def with_first_place(at: Column, index: Column) -> Column:
+        reach = F.get(places, index + template["needed"] - 1)
+        low = F.greatest(or_else(F.get(places, index - 1) + 1, 0), reach + 2 - template["words"])
+        high = F.least(at, last_start)
+        return F.when(reach.isNotNull() & (low <= high), F.sequence(low, high))
+
+    return F.flatten(F.array_compact(F.transform(places, with_first_place)))
+
+
+def _window(bigrams: Column, start: Column, template: Column) -> Column:
+    """A scored window. In a text shorter than the template, it is the whole text."""
+    length = F.least(template["words"], F.size(bigrams) + 1)
+    own = F.array_distinct(_part(bigrams, start, length - 1))
+    return F.struct(
+        _let(own, lambda x: _dice(x, template["bigrams"])).alias("dice"),
+        F.size(template["bigrams"]).alias("template_size"),
+        start.alias("start"),
+        length.alias("length"),
+    )
+
+
+def _best_windows(words: Column, windows: Column) -> Column:
+    """The words of each window, best first, of which those taken before cover less than half."""
+
+    def state(free: Column, taken: Column) -> Column:
+        return F.struct(free.alias("free"), taken.alias("taken"))
+
+    def marks(mark: str, count: Column) -> Column:
+        # One per word. Unlike a string, bytes are cut at a position without counting up to it.
+        return F.repeat(F.lit(mark), count).cast("binary")
+
+    def offer(before: Column, window: Column) -> Column:
+        start, length = window["start"], window["length"]
+        own = F.substring(before["free"], start + 1, length).cast("string")
+        after = state(
+            F.overlay(before["free"], marks("0", length), start + 1),
+            F.array_union(before["taken"], F.array(F.array_join(_part(words, start, length), " "))),
+        )
+        return F.when(2 * F.length(F.replace(own, F.lit("0"))) > length, after).otherwise(before)
+
+    nothing = state(marks("1", F.size(words)), F.array().cast("array<string>"))
+    taken = F.aggregate(F.sort_array(windows, asc=False), nothing, offer)["taken"]
+    return F.transform(taken, lambda passage: F.split(passage, " "))
+
+
+def _dice(own: Column, other: Column) -> Column:
+    return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
+
+
+def _template_words(text: str) -> list[str]:
     text = text.lower()
     for variant, usual in SPELLINGS.items():
         text = text.replace(variant, usual)
-    return {" ".join(pair) for pair in pairwise(re.findall(r"[^\W\d_]+|\d+", text))}
+    return re.findall(r"[^\W\d_]+|\d+", text)
 
 
 def _words(text: Column) -> Column:
@@ -156,6 +253,15 @@ def _bigrams(words: Column) -> Column:
     return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
 
 
+def _part(items: Column, start: Column, count: Column) -> Column:
+    """``count`` items from index ``start`` on. In a lambda, ``slice`` copies the whole array."""
+    return F.transform(F.sequence(start, start + count - 1), lambda at: items[at])
+
+
+def _places(bigrams: Column, wanted: set[str]) -> Column:
+    return F.array_compact(F.transform(bigrams, lambda x, at: F.when(_is_in(x, wanted), at)))
+
+
 def _is_in(bigram: Column, bigrams: set[str]) -> Column:
     return bigram.isin(sorted(bigrams))
 

@@ -12,8 +12,16 @@ from tests.llm.corpus import documents, physical_plan, prose
 from tests.support.compare import assert_rows
 
 
+def words_of(text):
+    return re.findall(r"[a-z]+|[0-9]+", text.lower().replace("https", "http"))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[a-z]+|[0-9]+", text.lower().replace("https", "http"))))
+    return set(pairwise(words_of(text)))
+
+
+def wording(name):
+    return (TEXT_FOLDER / f"{name}.txt").read_text()
 
 
 def brute_force(text, min_dice):
@@ -25,7 +33,22 @@ def brute_force(text, min_dice):
     return (name, dice) if dice >= min_dice else None
 
 
+def best_of_all_windows(text, min_dice):
+    words, windows, covered = words_of(text), [], set()
+    for template, other in TEMPLATES:
+        length = min(len(words_of(template.text)), len(words))
+        for start in range(len(words) - length + 1):
+            own = set(pairwise(words[start : start + length]))
+            dice = 2 * len(own & other) / (len(own) + len(other))
+            windows.append((dice, len(other), start, start + length))
+    for dice, _, start, end in sorted(windows, reverse=True):
+        if dice >= min_dice and 2 * len(covered.intersection(range(start, end))) < end - start:
+            covered.update(range(start, end))
+            yield " ".join(words[start:end])
+
+
 TEMPLATES = [(template, bigrams(template.text)) for template in standard_templates()]
+ENGLISH = "most of the code in the archive is part of the software that we use in any of the labs"
 
 
 @pytest.mark.parametrize("min_dice", [0.6, 0.8])
@@ -64,6 +87,49 @@ def test_licences_are_found_inside_other_text(spark):
     assert_rows(scan_licenses(docs).select("doc_id", "licenses"), enumerate(cases.values()))
 
 
+def test_neighbouring_licences_and_english_hide_no_licence_and_add_none(spark):
+    # The copyright line and the notices are made up for the test.
+    owner = "Copyright 2020 Example Ltd\n"
+    notice = "this project is licensed under the GNU General Public License, version 2"
+    cases = {
+        wording("MIT") + owner + wording("BSD-3-Clause"): ["BSD-3-Clause", "MIT"],
+        wording("GPL-3.0") + wording("Apache-2.0"): ["Apache-2.0", "GPL-3.0"],
+        wording("GPL-2.0") + owner + wording("LGPL-3.0"): ["GPL-2.0", "LGPL-3.0"],
+        (owner + wording("BSD-3-Clause")).replace("\n", " ") * 3: ["BSD-3-Clause"],
+        f"{ENGLISH} released under the MIT License {ENGLISH}": ["MIT"],
+        f"{ENGLISH} {notice} {ENGLISH}": ["GPL-2.0"],
+    }
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(cases)])
+    expected = [(number, names, 1.0) for number, names in enumerate(cases.values())]
+    assert_rows(scan_licenses(docs).select("doc_id", "licenses", "dice"), expected)
+
+
+@pytest.mark.parametrize("min_dice", [0.6, 0.8, 1.0])
+def test_pruning_loses_no_window(spark, min_dice):
+    # Made up for the test: templates in a row, some with words replaced by a run of junk.
+    chance, texts = random.Random(7), []
+    longer = [entry for entry in TEMPLATES if 20 < len(entry[1]) < 300]
+    shorter = [entry for entry in TEMPLATES if len(entry[1]) <= 20]
+    for _ in range(25):
+        parts = [ENGLISH]
+        for template, _ in chance.sample(longer, 2) + chance.sample(shorter, 2):
+            words = words_of(template.text)
+            at = chance.randrange(len(words))
+            words[at : at + chance.choice([0, 0, 3])] = ["zzz"] * chance.choice([0, 0, 1, 12])
+            parts.append(" ".join(words))
+        texts.append(" ".join(chance.sample(parts, len(parts))))
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)])
+
+    matched = 0
+    for row in scan_licenses(docs, min_dice=min_dice).collect():
+        found = {match.passage: (match.license, match.dice) for match in row.matches}
+        windows = set(best_of_all_windows(texts[row.doc_id], min_dice))
+        assert windows <= found.keys()
+        assert all(brute_force(passage, min_dice) == best for passage, best in found.items())
+        matched += len(windows)
+    assert matched > len(texts)
+
+
 def test_odd_rows_match_nothing_without_a_shuffle_or_python(docs, rows):
     scanned = scan_licenses(docs)
     assert_rows(scanned, [(row[0], None, None, None, [], []) for row in rows])
