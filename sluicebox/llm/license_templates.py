@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording by which a licence is granted."""
+    """One wording by which a licence is granted: a notice or short text, or else its long form."""
 
     license: str
     kind: str
     text: str
+    long_form: bool = False
 
 
 # Each licence's SPDX identifier, the kind of its terms, and the names that notices call it by.
@@ -65,14 +66,18 @@ NOTICES = (
 )
 # Holds <identifier>.txt for the licences that have a full text or standard header here.
 TEXT_FOLDER = Path(__file__).with_name("license_texts")
+# Holds the long forms: the full terms behind such a header, without the advice on applying them.
+TERMS_FOLDER = Path(__file__).with_name("license_terms")
 
 
 def standard_templates() -> list[Template]:
-    """For each licence its SPDX tag, its one-line notices, and its text or standard header."""
+    """For each licence its SPDX tag, one-line notices, text or standard header, and long form."""
     templates = []
     for identifier, (kind, *names) in LICENSES.items():
         texts = [f"SPDX-License-Identifier: {identifier}"]
         texts += [notice.format(name=name) for name in names for notice in NOTICES]
         texts += [path.read_text("utf-8") for path in TEXT_FOLDER.glob(f"{identifier}.txt")]
         templates += [Template(identifier, kind, text) for text in texts]
+        for path in TERMS_FOLDER.glob(f"{identifier}.txt"):
+            templates.append(Template(identifier, kind, path.read_text("utf-8"), long_form=True))
     return templates

@@ -82,6 +82,8 @@ class _Matcher:
         # Lowered by a hair, so that rounding never prunes a pair right at the threshold.
         self.min_ratio = min_dice / (2 - min_dice) - 1e-9
         self.known = set().union(*sets)
+        # Long forms hold so much plain English that their stretches run on past a short notice.
+        self.brief = set().union(*(own for own, x in zip(sets, templates) if not x.long_form))
         self.keys = set().union(*map(self._key_bigrams, sets))
         entries = [
             {
@@ -113,7 +115,7 @@ class _Matcher:
         return sorted(bigrams, key=lambda bigram: (-len(bigram), bigram))[: spare + 1]
 
     def _has_key(self, words: Column) -> Column:
-        return F.exists(_bigrams(words), lambda bigram: _is_in(bigram, self.keys))
+        return F.call_function("exists", _bigrams(words), F.expr(f"bigram -> {_is_in(self.keys)}"))
 
     def _excerpts(self, words: Column) -> Column:
         """The passages that no punctuation marks off: stretches and windows."""
@@ -121,7 +123,8 @@ class _Matcher:
         def search(bigrams: Column) -> Column:
             def cut(hits: Column) -> Column:
                 windows = _best_windows(words, self._windows(bigrams, hits))
-                return F.concat(_stretches(words, hits), windows)
+                brief = _let(_places(bigrams, self.brief), lambda x: _stretches(words, x))
+                return F.concat(brief, _stretches(words, hits), windows)
 
             return _let(_places(bigrams, self.known), cut)
 
@@ -259,11 +262,13 @@ def _part(items: Column, start: Column, count: Column) -> Column:
 
 
 def _places(bigrams: Column, wanted: set[str]) -> Column:
-    return F.array_compact(F.transform(bigrams, lambda x, at: F.when(_is_in(x, wanted), at)))
+    place = F.expr(f"(bigram, place) -> IF({_is_in(wanted)}, place, NULL)")
+    return F.array_compact(F.call_function("transform", bigrams, place))
 
 
-def _is_in(bigram: Column, bigrams: set[str]) -> Column:
-    return bigram.isin(sorted(bigrams))
+def _is_in(bigrams: set[str]) -> str:
+    """A test of ``bigram`` in SQL, as ``isin`` calls the JVM per value. Bigrams hold no quotes."""
+    return "bigram IN ('" + "', '".join(sorted(bigrams)) + "')"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from sluicebox.llm.license_templates import TEXT_FOLDER, Template, standard_templates
+from sluicebox.llm.license_templates import TERMS_FOLDER, TEXT_FOLDER, Template, standard_templates
 from sluicebox.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, physical_plan, prose
 from tests.support.compare import assert_rows
@@ -130,6 +130,21 @@ def test_pruning_loses_no_window(spark, min_dice):
     assert matched > len(texts)
 
 
+def test_full_terms_are_found_without_their_header(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    terms = {name: (TERMS_FOLDER / f"{name}.txt").read_text() for name in names}
+    cases = {text: [name] for name, text in terms.items()}
+    cases[f"{ENGLISH} {terms['LGPL-3.0']} {terms['Apache-2.0']}"] = ["Apache-2.0", "LGPL-3.0"]
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(cases)])
+    expected = [(number, found, 1.0) for number, found in enumerate(cases.values())]
+    assert_rows(scan_licenses(docs).select("doc_id", "licenses", "dice"), expected)
+
+
+def test_the_english_of_long_forms_hides_no_shortened_notice(spark):
+    docs = documents(spark, [(0, "For example, our parser ships under the MIT License", None)])
+    assert scan_licenses(docs).first().licenses == ["MIT"]
+
+
 def test_odd_rows_match_nothing_without_a_shuffle_or_python(docs, rows):
     scanned = scan_licenses(docs)
     assert_rows(scanned, [(row[0], None, None, None, [], []) for row in rows])
