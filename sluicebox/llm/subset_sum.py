@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # The last tokens of a budget are fitted by dynamic programming; those before, in proportion.
@@ -11,13 +13,14 @@ EXACT_TOKENS = 2**16
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """How many of the ``counts`` documents of each length to take for a total near ``budget``.
 
-    Up to EXACT_TOKENS no other choice comes nearer. Of a larger budget all but that much is first
-    shared out evenly, so the choice keeps the spread of lengths and the table stays small. The
-    total is never further off than half of the longest document.
+    No other choice comes nearer, whatever the budget. All but EXACT_TOKENS of it is first shared
+    out evenly, so the choice keeps the spread of lengths and the knapsack's table stays small. If
+    the knapsack then misses the budget, documents are swapped, those shared out included.
     """
     random = np.random.default_rng(seed)
     taken = _in_proportion(lengths, counts, max(0, budget - EXACT_TOKENS), random)
-    return taken + _knapsack(lengths, counts - taken, budget - int(lengths @ taken), random)
+    taken += _knapsack(lengths, counts - taken, budget - int(lengths @ taken), random)
+    return taken if budget <= EXACT_TOKENS else _swapped(lengths, counts, taken, budget, random)
 
 
 def _in_proportion(
@@ -68,6 +71,72 @@ def _knapsack(
     return taken
 
 
+def _swapped(
+    lengths: np.ndarray,
+    counts: np.ndarray,
+    taken: np.ndarray,
+    budget: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """``taken`` after the swaps that bring its total nearest to the budget."""
+    # Every total is a multiple of the lengths' common divisor, so the search ends at the nearest.
+    step = int(np.gcd.reduce(lengths)) or 1
+    least = min(budget % step, -budget % step)
+    order = random.permutation(np.flatnonzero(lengths)).tolist()
+    held, spare = (
+        [(at, int(lengths[at]), int(numbers[at])) for at in order if numbers[at]]
+        for numbers in (taken, counts - taken)
+    )
+    nearest, moves = int(lengths @ taken) - budget, None
+    for excess, trail in _balanced_swaps(held, spare, nearest):
+        if abs(excess) < abs(nearest):
+            nearest, moves = excess, trail
+        if abs(nearest) == least:
+            break
+
+    taken = taken.copy()
+    while moves:
+        at, change, moves = moves
+        taken[at] += change
+    return taken
+
+
+def _balanced_swaps(held: list[tuple], spare: list[tuple], start: int) -> Iterator[tuple]:
+    """Each excess over the budget that swaps reach from ``start``, with a linked list of the moves.
+
+    This is Pisinger's balancing, on (index, length, count) of the documents taken and not taken.
+    The best swaps can be ordered so that a document is added only below the budget and given back
+    only above it, so the excess stays within the longest document. Both lists are used in order,
+    and of the ways to one excess only that is kept which has got least far into ``held``.
+    """
+    ways = {}
+
+    def follow(todo: list[tuple], below: set[int]) -> Iterator[tuple]:
+        while todo:
+            excess, place, trail = todo.pop()
+            former, _ = ways.get(excess, ((len(held), 1), None))
+            if place >= former:
+                continue
+            ways[excess] = place, trail
+            yield excess, trail
+            if excess <= 0:
+                below.add(excess)
+                continue
+            first, returned = place
+            for index, (at, length, count) in enumerate(held[first : former[0] + 1], first):
+                number = returned + 1 if index == first else 1
+                if number <= count:
+                    todo.append((excess - length, (index, number), (at, -1, trail)))
+
+    yield from follow([(start, (0, 0), None)], set())
+    for at, length, count in spare:
+        changed = {excess for excess in ways if excess < 0}
+        while count and changed:
+            todo = [(x + length, ways[x][0], (at, 1, ways[x][1])) for x in sorted(changed)]
+            changed, count = set(), count - 1
+            yield from follow(todo, changed)
+
+
 def _powers_of_two(count: int) -> list[int]:
     """1, 2, 4 and so on, and then what is left of ``count``."""
     parts = []

@@ -95,6 +95,26 @@ def test_no_choice_comes_nearer_than_the_knapsack(histogram, choose):
     assert abs(lengths @ taken - budget) == min(abs(lengths @ x - budget) for x in choices)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_few_long_documents_meet_a_budget_that_they_can_make(seed):
+    taken = fit_budget(np.array([90_000, 100_000]), np.array([2, 1]), 180_000, seed)
+    assert taken.tolist() == [2, 0]
+
+
+def test_no_choice_of_long_documents_comes_nearer():
+    chance = random.Random(3)
+    for seed in range(300):
+        lengths = np.array(chance.sample(range(200_000), chance.randint(1, 5)))
+        counts = np.array([chance.randint(1, 9) for _ in lengths])
+        totals = {0}
+        for length in np.repeat(lengths, counts).tolist():
+            totals |= {total + length for total in totals}
+        for budget in (chance.choice(sorted(totals)), chance.randint(0, max(totals))):
+            taken = fit_budget(lengths, counts, budget, seed)
+            assert ((0 <= taken) & (taken <= counts)).all()
+            assert abs(lengths @ taken - budget) == min(abs(total - budget) for total in totals)
+
+
 def test_a_giant_budget_is_met_exactly_and_keeps_the_spread_of_lengths():
     lengths = np.arange(1, 20_000)
     counts = 10**10 // lengths
