ad_incremental_restart: roll up and write with one shuffle

Symptom: Loading 23 MB of ad insights wrote and read 228 MB of shuffle.
Evidence: The rollup shuffled 124 MB while merging only 4% of the rows, and the write shuffled its result again (103 MB) to bring each day together.
Fix: Size the pending days from their key columns, cut them into even tasks, and roll up and write in those tasks. Days with a hot key or many repeats are still reduced before the shuffle.
Effect: at 1 GB of input CPU 663 -> 721 s, shuffle 2.43 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.73 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 218 -> 68 MB; at 6 GB of input CPU 2071 -> 2184 s, shuffle 14.59 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.97 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 601 -> 800 s, shuffle 2.45 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.75 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 252 -> 68 MB.

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.base import ColumnLike, as_column
+from sluicebox.functions.base import ColumnLike, as_column, literal_map
 
 # Texts are first joined within runs of 2 ** PIECE_BITS consecutive values of the order column.
 PIECE_BITS = 20
+# The fewest rows that are worth a task of their own. A key with more than this is hot.
+MIN_TASK_ROWS = 10_000
 
 
 def first_non_null(value: ColumnLike, order_by: ColumnLike) -> Column:
@@ -47,6 +52,51 @@ def rollup(
     )
 
 
+def day_sizes(df: DataFrame, keys: Sequence[str], day: str) -> tuple[dict[date, int], set[date]]:
+    """The rows of each day whose keys seldom repeat, and the days with many repeats or a hot key.
+
+    Only the key columns are read, and only their hashes are shuffled.
+    """
+    per_key = df.dropna(subset=list(keys)).groupBy(day, F.xxhash64(*keys)).count()
+    has_repeats = (F.avg("count") >= 2) | (F.max("count") > MIN_TASK_ROWS)
+    days = per_key.groupBy(day).agg(F.sum("count"), has_repeats).collect()
+    sizes = {value: rows for value, rows, repeats in sorted(days) if not repeats}
+    return sizes, {value for value, _, repeats in days if repeats}
+
+
+def rollup_by_day(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: str,
+    day: str,
+    sizes: Mapping[date, int],
+    **columns: Sequence[str],
+) -> DataFrame:
+    """:func:`rollup` whose only shuffle also brings together the rows of each ``day``, a key.
+
+    The days are laid end to end by their ``sizes`` and cut into tasks of equal size, so a large day
+    gets many. ``repartitionByRange`` would compute all of ``df`` twice for that. Rows are not
+    reduced before the shuffle, so use the plain rollup where :func:`day_sizes` finds repeats.
+    """
+    total = sum(sizes.values())
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_rows = max(MIN_TASK_ROWS, math.ceil(total / partitions))
+    lengths = {value.isoformat(): rows for value, rows in sizes.items()}
+    starts = dict(zip(lengths, accumulate(lengths.values(), initial=0)))
+
+    iso_day = F.col(day).cast("string")
+    within_day = F.pmod(F.xxhash64(*keys), literal_map(lengths, "bigint")[iso_day])
+    place = literal_map(starts, "bigint")[iso_day] + within_day
+    rows = (
+        df.dropna(subset=list(keys))
+        .withColumn("_task", (place / task_rows).cast("int"))
+        .repartitionById(math.ceil(total / task_rows) or 1, "_task")
+    )
+    # With the day first, the aggregate's sort is also the one that a write by day needs.
+    day_first = [day, *(key for key in keys if key != day), "_task"]
+    return rollup(rows, day_first, order_by, **columns).drop("_task")
+
+
 def join_in_order(
     df: DataFrame,
     keys: Sequence[str],

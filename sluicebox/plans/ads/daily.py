@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.functions.text import prefixed_ids
+from sluicebox.operators.aggregates import day_sizes
 from sluicebox.operators.calendars import days_between, missing_days
 from sluicebox.operators.columns import union_tagged
 from sluicebox.operators.joins import salted_join
-from sluicebox.plans.ads.social import DAILY_TABLE_TYPES, daily_ad_rows
+from sluicebox.plans.ads.social import DAILY_KEYS, DAILY_TABLE_TYPES, daily_ad_rows
 from sluicebox.sinks.incremental import BatchTable, DailyTable
 from sluicebox.sinks.output import Output, gold_name
 from sluicebox.sources.codes import CodeBook
@@ -112,9 +114,17 @@ class DailyAds:
         self._table = DailyTable(out.spark, out.path("ads_daily"), "date_start")
 
     def load(self, insights: DataFrame, start: date, through: date, run_no: int) -> None:
-        """Load the period's days that are not done. A day without rows is then done too."""
-        rows = daily_ad_rows(insights, self._codes).withColumn("run_no", F.lit(run_no))
-        failed = self._table.load(rows, days_between(start, through))
+        """Load the period's days that are not done. A day without rows is then done too.
+
+        One shuffle serves both the rollup and the write. Only a day with many repeats or a hot key
+        takes two, because then it pays to reduce its rows in the tasks that read them.
+        """
+        days = self._table.pending(days_between(start, through))
+        new = insights.where(F.col("date_start").isin(days))
+        sizes, repetitive = day_sizes(new, DAILY_KEYS, "date_start")
+        failed = self._write(insights, set(days) - repetitive, run_no, sizes)
+        if repetitive:
+            failed = sorted(failed + self._write(insights, repetitive, run_no))
         self._out.report("ads_daily", success=not failed, run_no=run_no, failed_days=failed)
 
     def publish(self) -> DataFrame:
@@ -122,6 +132,16 @@ class DailyAds:
         finished = self._table.read(_daily_schema())
         return self._out.publish(finished, gold_name("ads", "daily_rebuilt"))
 
+    def _write(
+        self,
+        insights: DataFrame,
+        days: set[date],
+        run_no: int,
+        sizes: Mapping[date, int] | None = None,
+    ) -> list[date]:
+        rows = daily_ad_rows(insights, self._codes, sizes).withColumn("run_no", F.lit(run_no))
+        return self._table.load(rows, days, rebalance=not sizes)
+
 
 def _daily_schema() -> StructType:
     types = {**DAILY_TABLE_TYPES, "run_no": "int"}

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays
 from sluicebox.functions.numbers import number_or_zero, plain_decimal
 from sluicebox.functions.text import last_segment
-from sluicebox.operators.aggregates import rollup
+from sluicebox.operators.aggregates import rollup, rollup_by_day
 from sluicebox.operators.columns import conform
 from sluicebox.sources.codes import CodeBook
 from sluicebox.sources.tables import read_table, spread
 
 AUDIENCE_KEYS = ("ad_id", "date_start", "age", "gender")
+DAILY_KEYS = (*AUDIENCE_KEYS, "account_id")
 CUSTOM_CONVERSION_PREFIX = "offsite_conversion.custom."
 # The action types that get a count and a unit cost column in the daily table.
 REPORTED_ACTIONS = (
@@ -91,8 +96,13 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.where(F.col("numbers") > 0)
 
 
-def daily_ad_rows(insights: DataFrame, codes: CodeBook) -> DataFrame:
-    """Raw insights as rows of DAILY_TABLE_TYPES; those without ad, age or gender are dropped."""
+def daily_ad_rows(
+    insights: DataFrame, codes: CodeBook, sizes: Mapping[date, int] | None = None
+) -> DataFrame:
+    """Raw insights as rows of DAILY_TABLE_TYPES; those without ad, age or gender are dropped.
+
+    Given the ``sizes`` of the days, each day's rows come out together, ready to be written by day.
+    """
     texts = {
         f"{actions}_{suffix}": _action_value(actions, kind)
         for actions in ("actions", "cost_per_action_type")
@@ -105,9 +115,10 @@ def daily_ad_rows(insights: DataFrame, codes: CodeBook) -> DataFrame:
         .withColumns(texts | _conversion_texts())
         .withColumns(numbers | _conversion_numbers() | {"source_rows": F.lit(1)})
     )
-    totals = rollup(
+    roll_up = partial(rollup_by_day, day="date_start", sizes=sizes) if sizes else rollup
+    totals = roll_up(
         rows,
-        [*AUDIENCE_KEYS, "account_id"],
+        DAILY_KEYS,
         order_by="row_seq",
         sums=[*_COUNTS, *_AMOUNTS],
         means=_RATIOS,

@@ -150,13 +150,20 @@ class DailyTable:
         """How many runs have loaded days."""
         return len(self._ledger())
 
-    def load(self, rows: DataFrame, days: Iterable[date]) -> list[date]:
-        """Write those of ``days`` that are not done yet, and return the ones that failed."""
-        pending = sorted(set(days) - self.done_days())
+    def pending(self, days: Iterable[date]) -> list[date]:
+        """Those of ``days`` that are not done yet, ascending."""
+        return sorted(set(days) - self.done_days())
+
+    def load(self, rows: DataFrame, days: Iterable[date], rebalance: bool = True) -> list[date]:
+        """Write those of ``days`` that are not done yet, and return the ones that failed.
+
+        ``rebalance`` is that of :func:`replace_partitions`.
+        """
+        pending = self.pending(days)
         if not pending:
             return []
         wanted = rows.where(self._is_one_of(pending))
-        failed = replace_partitions(wanted, self.path, self.day_column, self.csv)
+        failed = replace_partitions(wanted, self.path, self.day_column, self.csv, rebalance)
         entry = "\n".join(day.isoformat() for day in pending if day not in failed)
         storage.write_text(self.spark, f"{self.path}/_ledger/run-{self.runs() + 1}", entry)
         return failed
@@ -177,18 +184,22 @@ class DailyTable:
         return named(self.day_column).isin([day.isoformat() for day in days])
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, csv: CsvFormat | None = None) -> list:
+def replace_partitions(
+    df: DataFrame, path: str, column: str, csv: CsvFormat | None = None, rebalance: bool = True
+) -> list:
     """Replace the partitions that ``df`` has rows for, and return the values of those that failed.
 
     Everything is written in one job. If that fails, halves are tried until the failing partitions
     stand alone, so one bad day or tenant does not hold back the others. If the target takes no
     write at all, or MAX_FAILED_WRITES have failed, whatever is still unwritten counts as failed.
+
+    Turn ``rebalance`` off to spare a shuffle where each partition's rows lie together already.
     """
 
     def written(rows: DataFrame) -> bool:
         options = (csv.write_options() if csv else {}) | {"partitionOverwriteMode": "dynamic"}
         # Rebalancing keeps a partition's files few, while letting Spark split one that is large.
-        writer = rows.hint("rebalance", column).write
+        writer = (rows.hint("rebalance", column) if rebalance else rows).write
         try:
             writer.save(path, "csv" if csv else "parquet", "overwrite", column, **options)
         except JOB_ERRORS:

@@ -1,13 +1,19 @@
-"""Ad jobs: estimates against exact answers, and which rows count as fetched twice."""
+"""Ad jobs: estimates against exact answers, rows fetched twice, and the stored daily table."""
 
 import random
 from bisect import bisect_left, bisect_right
 from datetime import date
 
+from sluicebox.operators import aggregates
 from sluicebox.plans.ads.campaigns import campaign_cost_per_lead
-from sluicebox.plans.ads.social import approx_spend_quantiles
-from tests.support.compare import assert_rows
-from tests.support.data import DataFolder, land
+from sluicebox.plans.ads.daily import DailyAds, ad_incremental_restart
+from sluicebox.plans.ads.social import ad_demographic_rollup, approx_spend_quantiles
+from sluicebox.sinks.output import Output
+from sluicebox.sources.codes import CodeBook
+from sluicebox.sources.tables import read_table
+from tests.support.compare import assert_rows, rows_of
+from tests.support.data import DataFolder, land, parquet_rows
+from tests.support.executions import count_steps, executed_plans, writes_to
 from tests.support.plain import grouped, match
 
 
@@ -54,3 +60,52 @@ def test_only_rows_equal_in_everything_count_once(spark, tmp_path):
     land(tmp_path, "webhook_events", [])
     spend = campaign_cost_per_lead(spark, str(tmp_path)).select("social_spend")
     assert_rows(spend, [(len(variants),)])
+
+
+def land_ads(folder, ads_by_day):
+    audience = {"account_id": 1, "age": "18-24", "gender": "f", "spend": "2"}
+    rows = [
+        audience | {"date_start": date(2025, 1, day), "ad_id": ad_id}
+        for day, ads in ads_by_day.items()
+        for ad_id in ads
+    ]
+    land(folder, "ad_insights", [row | {"row_seq": n} for n, row in enumerate(rows)])
+    land(folder, "crm_lookups", [])
+
+
+def test_days_are_rolled_up_and_written_with_one_shuffle_and_one_sort(spark, tmp_path):
+    for _ in range(2):
+        land_ads(tmp_path, {1: [0, None]})
+    land_ads(tmp_path, {1: range(1, 20), 2: range(20)})
+    with executed_plans(spark) as plans:
+        totals = ad_incremental_restart(spark, str(tmp_path), str(tmp_path / "out"))
+    first_run = writes_to(plans, "ads_daily")[:1]
+    assert (count_steps(first_run, "Exchange"), count_steps(first_run, "Sort")) == (1, 1)
+    assert_rows(totals.select("source_rows", "totalcost"), [(21, 42.0), (20, 40.0)])
+
+
+def test_neither_a_large_day_nor_a_hot_key_unbalances_the_files(
+    spark, tmp_path, settings, monkeypatch
+):
+    monkeypatch.setattr(aggregates, "MIN_TASK_ROWS", 100)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    land_ads(tmp_path, {1: range(3_900), 2: range(100), 3: [0] * 1_000 + [*range(1, 1_500)]})
+    totals = ad_incremental_restart(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(totals.select("source_rows"), [(3_900,), (100,), (2_499,)])
+
+    large, small, hot = (
+        [len(parquet_rows(file)) for file in day.glob("*.parquet")]
+        for day in sorted((tmp_path / "out" / "ads_daily").glob("date_start=*"))
+    )
+    assert len(large) == 8 and max(large) < 600
+    assert (small, hot) == ([100], [1_500])
+
+
+def test_the_stored_days_equal_the_plain_rollup(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregates, "MIN_TASK_ROWS", 2)
+    ads = DailyAds(Output(spark, str(tmp_path)), CodeBook.read(spark, data.path))
+    period = date(2025, 1, 1), date(2025, 3, 31)
+    ads.load(read_table(spark, data.path, "ad_insights"), *period, run_no=1)
+    plain = ad_demographic_rollup(spark, data.path)
+    expected = rows_of(plain.where(plain["date_start"].between(*period)))
+    assert_rows(ads.publish().drop("run_no"), expected)

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluicebox.operators import bloom, components, timeline
+from sluicebox.operators import aggregates, bloom, components, timeline
 from sluicebox.operators.aggregates import join_in_order
 from sluicebox.operators.dedupe import keep_first, keep_last
 from sluicebox.operators.joins import lookup, salted_join
@@ -42,6 +43,15 @@ def test_salted_join_equals_the_plain_join(spark, skewed, how):
     assert largest_share(salted) < 0.4
 
 
+def test_days_with_a_hot_key_or_many_repeats_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "MIN_TASK_ROWS", 5)
+    even, hot, repeated = (date(2025, 1, day) for day in (1, 2, 3))
+    keys = {even: [1, 1, 2, *[None] * 9], hot: [*[0] * 6, *range(1, 20)], repeated: [1, 2] * 2}
+    rows = [(day, key) for day, of_day in keys.items() for key in of_day]
+    table = spark.createDataFrame([*rows, (None, 1)], "day date, key int")
+    assert aggregates.day_sizes(table, ["key", "day"], "day") == ({even: 3}, {hot, repeated})
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = spark.createDataFrame([(None,), ("a",)], "key string")
     labels = spark.createDataFrame([(None, "none"), ("a", "A")], "code string, label string")
