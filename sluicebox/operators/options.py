deal_custom_field_decode: decode each deal in its own row

Symptom: Decoding under 10 MB of deals wrote and read 62 MB of shuffle.
Evidence: The exploded values were regrouped per field (14 MB) and per deal (12 MB), and whole deals were then shuffled (36 MB) to join them back.
Fix: Join the dictionaries to the distinct option ids in use and apply those labels inside each row; the field definitions bound their number. decode_options now returns the decoded rows beside the per-field ones. Repeated or null row ids are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 305 s, shuffle 0.61 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 109 -> 67 MB; at 6 GB of input CPU 691 -> 650 s, shuffle 3.67 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.86 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 185 -> 101 MB; with hot keys, at 1 GB of input CPU 287 -> 267 s, shuffle 0.61 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 109 -> 67 MB.

@@ -2,39 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions import arrays
-from sluicebox.functions.base import or_else
+from sluicebox.functions.base import literal_map, or_else
 from sluicebox.operators.aggregates import ordered_list
+from sluicebox.storage import materialize
 
 
 def decode_options(
     df: DataFrame, row_id: str, column: str, own: DataFrame, shared: DataFrame
-) -> DataFrame:
-    """One row per ``row_id`` and ``field_key``, with the field's labels joined as ``decoded``.
+) -> tuple[DataFrame, DataFrame]:
+    """Join each field's labels into one text, ``decoded``.
 
     The last entry of a key counts. In a field that has options, a value becomes the label that the
-    field gives it, else the one that ``shared`` does. All other values stay. Spark broadcasts the
-    dictionaries while they are small, and only the entries are shuffled, not the rows around them.
+    field gives it, else the one that ``shared`` does. All other values stay.
+
+    Each row is decoded where it lies. For that the labels in use are collected; the dictionaries
+    bound their number, however many rows there are. Only ids are shuffled, unless ``row_id``
+    repeats or is null: the values of rows that share it are merged, by position.
 
     Args:
-        df: rows with the unique ``row_id`` and ``column``, a list of field keys and values.
+        df: rows with ``row_id`` and ``column``, a list of field keys and values.
         own: ``field_key``, ``option_id`` and ``option_label``.
         shared: a unique ``option_id`` and its ``option_label``.
+
+    Returns:
+        A row per ``row_id`` and ``field_key``, and ``df`` with those texts as a map in ``column``.
+    """
+    known = _labels_in_use(df, column, own, shared)
+    entries = arrays.last_per_key(column, "field_key")
+    fields = F.transform(entries, lambda entry: _labelled_field(entry, known))
+    if _is_key(df, row_id):
+        decoded = F.transform(fields, _decoded_field)
+        rows = df.withColumn(column, F.map_from_entries(decoded))
+        return df.select(row_id, F.inline(decoded)), rows
+
+    merged = materialize(_merged_fields(df.select(row_id, F.inline(fields)), row_id))
+    by_key = F.map_from_entries(F.collect_list(F.struct("field_key", "decoded"))).alias(column)
+    return merged, df.drop(column).join(merged.groupBy(row_id).agg(by_key), row_id, "left")
+
+
+def _labels_in_use(df: DataFrame, column: str, own: DataFrame, shared: DataFrame) -> Column:
+    """A constant map from field key and option id to labels, one per definition of that key.
+
+    Spark searches a map entry by entry, so it gets only the options that occur in ``df``.
     """
     own = own.select("field_key", "option_id", "option_label")
     shared = shared.select("option_id", F.col("option_label").alias("shared"))
-    dropdowns = own.select("field_key", F.lit(True).alias("has_options")).distinct()
-    values = (
-        df.select(row_id, F.inline(arrays.last_per_key(column, "field_key")))
-        .select(row_id, "field_key", F.posexplode_outer("field_values").alias("index", "option_id"))
-        .join(dropdowns, "field_key", "left")
-        .join(own, ["field_key", "option_id"], "left")
+    dropdowns = F.broadcast(own.select("field_key").distinct())
+    in_use = materialize(
+        df.select(F.inline(column))
+        .join(dropdowns, "field_key", "left_semi")
+        .select("field_key", F.explode("field_values").alias("option_id"))
+        .distinct()
+    )
+    label = F.coalesce("option_label", "shared")
+    options = (
+        in_use.join(own, ["field_key", "option_id"], "left")
         .join(shared, "option_id", "left")
+        .where(label.isNotNull())
+        .groupBy("field_key", "option_id")
+        .agg(ordered_list(label))
     )
-    label = F.coalesce("option_label", F.when(F.col("has_options"), F.col("shared")), "option_id")
-    text = F.array_join(ordered_list(label, or_else("index", 0)), ",")
-    decoded = F.when(F.count(label) > 0, text).alias("decoded")
-    return values.groupBy(row_id, "field_key").agg(decoded)
+    by_field = defaultdict(dict)
+    for field_key, option_id, labels in options.collect():
+        by_field[field_key][option_id] = labels
+    return literal_map(by_field, "map<string, array<string> >")
+
+
+def _labelled_field(entry: Column, known: Column) -> Column:
+    key, values = entry["field_key"], entry["field_values"]
+    labels = F.transform(values, lambda value: F.coalesce(known[key][value], F.array(value)))
+    return F.struct(key.alias("field_key"), labels.alias("labels"))
+
+
+def _decoded_field(field: Column) -> Column:
+    labels = F.array_compact(F.flatten(field["labels"]))
+    decoded = F.when(F.array_size(labels) > 0, F.array_join(labels, ","))
+    return F.struct(field["field_key"].alias("field_key"), decoded.alias("decoded"))
+
+
+def _merged_fields(fields: DataFrame, row_id: str) -> DataFrame:
+    values = fields.select(row_id, "field_key", F.posexplode_outer("labels").alias("index", "each"))
+    labels = values.withColumn("label", F.explode_outer("each"))
+    text = F.array_join(ordered_list("label", or_else("index", 0)), ",")
+    decoded = F.when(F.count("label") > 0, text).alias("decoded")
+    return labels.groupBy(row_id, "field_key").agg(decoded)
+
+
+def _is_key(df: DataFrame, column: str) -> bool:
+    counts = df.groupBy(column).count()
+    return counts.where((F.col("count") > 1) | F.col(column).isNull()).isEmpty()

@@ -51,15 +51,14 @@ def deal_custom_field_decode(
         materialize,
         [options.join(deal_fields, "field_id"), keep_last(options, ["option_id"], ["field_id"])],
     )
-    decoded = materialize(decode_options(deals, "row_seq", "custom_fields", own, shared))
+    decoded, rows = decode_options(deals, "row_seq", "custom_fields", own, shared)
 
-    header = _with_names(decoded.select("field_key").distinct(), deal_fields)
+    keys = deals.select(F.explode("custom_fields.field_key").alias("field_key")).dropna()
+    header = _with_names(keys.distinct(), deal_fields)
     header = wide.collect_columns(header.orderBy("column_name", "field_key"))
     column_of = {row.field_key: row.column_name for row in header}
-    by_key = F.map_from_entries(F.collect_list(F.struct("field_key", "decoded"))).alias("by_key")
-    rows = deals.join(decoded.groupBy("row_seq").agg(by_key), "row_seq", "left")
     standard = other_columns(deals, "custom_fields")
-    out.table(wide.widen(rows, "by_key", list(column_of), standard, column_of.get), "deals")
+    out.table(wide.widen(rows, "custom_fields", list(column_of), standard, column_of.get), "deals")
     return _with_names(decoded, deal_fields).select("row_seq", "field_key", "field_name", "decoded")
 
 
