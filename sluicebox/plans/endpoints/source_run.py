@@ -90,17 +90,29 @@ def source_to_gold_run(
 def _write_flat_file(
     flattened: DataFrame, lineage: Sequence[str], out: Output, run: EndpointRun
 ) -> list[str]:
-    """Count the endpoint's pages, write its records if it has any, and return their columns."""
+    """Count the endpoint's pages, write its records if it has any, and return their columns.
+
+    The pages are counted while they are written. Only without a finished write does that take a
+    pass of its own.
+    """
     is_bad, records = F.col("flat").isNull(), pages.record_count("flat")
     landed = flattened.select(*lineage, "flat", is_bad.alias("is_bad"), records.alias("records"))
+    counts = [F.count("*"), F.count_if("is_bad"), or_else(F.sum("records"), 0)]
+    tally, columns = Observation(), []
     with cached(landed):
-        counts = landed.agg(F.count("*"), F.count_if("is_bad"), or_else(F.sum("records"), 0))
-        run.pages, run.bad_pages, run.records = counts.first()
-        if run.pages and run.bad_pages == run.pages:
-            run.status = FAILED
-        if not run.records:
-            return []
-        return out.csv(wide.flat_table(pages.flat_records(landed), lineage), run.endpoint).columns
+        try:
+            profile = wide.filled_columns(pages.flat_records(landed))
+            counted = pages.flat_records(landed.observe(tally, *counts))
+            table = wide.flat_table(counted, lineage, profile)
+            has_values = set(table.columns) - {*lineage, wide.EMPTY_RECORD}
+            if has_values or not landed.where(F.col("records") > 0).isEmpty():
+                columns = out.csv(table, run.endpoint).columns
+        finally:
+            totals = tally.get.values() if columns else landed.agg(*counts).first()
+            run.pages, run.bad_pages, run.records = totals
+    if run.pages and run.bad_pages == run.pages:
+        run.status = FAILED
+    return columns
 
 
 def _publish_flat_file(

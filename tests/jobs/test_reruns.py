@@ -5,6 +5,7 @@ from unittest import mock
 
 import pytest
 
+from sluicebox.operators import wide
 from sluicebox.plans.ads import search
 from sluicebox.plans.ads.daily import ad_daily_load, ad_incremental_restart
 from sluicebox.plans.deals.versions import deal_snapshot_upsert
@@ -16,6 +17,7 @@ from sluicebox.sinks.output import Output
 from tests.support.awkward import Builder
 from tests.support.compare import assert_rows, rows_of
 from tests.support.data import csv_table, land, page, report
+from tests.support.executions import count_steps, executed_plans
 from tests.support.faults import Stopped, stop_after_call
 
 
@@ -172,3 +174,38 @@ def test_source_run_types_repairs_and_isolates_its_endpoints(spark, tmp_path):
         "success": False,
         "failed_endpoints": ["subscription_payments", "transactions"],
     }
+
+
+def test_source_run_counts_its_pages_without_a_pass_of_their_own(spark, tmp_path):
+    twice = [page(1, "payments", {"data": [{"id": 1}, None, {"id": None}]})] * 2
+    others = [page(2, "payments", {"data": []}), page(3, "payments", None) | {"body": None}]
+    land(tmp_path, "api_pages", [*twice, *others, page(4, "payments", {}, http_status=500)])
+    with executed_plans(spark) as plans:
+        summary = source_run.source_to_gold_run(spark, str(tmp_path), endpoints=["payments"])
+    assert_rows(summary, [("payments", 5, 2, 4, "Sucesso", "crm_payments_gold", 4, 1, 0)])
+    assert count_steps(plans, "InMemoryTableScan") == 2
+
+
+@pytest.mark.parametrize("lineage", [(), ("tenant",)])
+def test_source_run_counts_empty_and_unwritable_endpoints(spark, tmp_path, monkeypatch, lineage):
+    monkeypatch.setattr(wide, "WIDEST_TABLE", 2)
+    pages = [
+        page(1, "payments", {"data": [{}, {"id": None}]}),
+        page(2, "subscriptions", {"data": [7]}),
+        page(3, "subscription_payments", {"data": None}),
+        page(4, "transactions", {"data": [{"a": 1, "b": 2, "c": 3}]}),
+    ]
+    land(tmp_path, "api_pages", pages)
+    output = tmp_path / "out"
+    summary = source_run.source_to_gold_run(spark, str(tmp_path), str(output), lineage=lineage)
+    assert_rows(
+        summary.select("endpoint", "pages", "bad_pages", "records", "status", "gold_rows"),
+        [
+            ("payments", 1, 0, 2, "Sucesso", 2),
+            ("subscriptions", 1, 0, 0, "Sucesso", 0),
+            ("subscription_payments", 1, 1, 0, "Falha", 0),
+            ("transactions", 1, 0, 1, "Falha", 0),
+            ("clientes", 0, 0, 0, "Sucesso", 0),
+        ],
+    )
+    assert not (output / "subscriptions").exists()
